@@ -1,0 +1,86 @@
+"""Compose Spark SQL expressions as text.
+
+The milestone rules run to thousands of expression nodes. Text reaches the JVM in one call per
+expression, where the Column API makes several per node, so plans are built in a fraction of the
+time. Use the results with `selectExpr`, `where` or `pyspark.sql.functions.expr`.
+"""
+
+from collections.abc import Iterable, Mapping
+from datetime import date, datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+Sql = str
+Value = int | str | date | None
+
+NO_DATE: Sql = "CAST(NULL AS DATE)"
+NO_NUMBER: Sql = "CAST(NULL AS INT)"
+NO_TEXT: Sql = "CAST(NULL AS STRING)"
+
+
+def literal(value: Value) -> Sql:
+    """A Python value as a safely quoted SQL literal."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, datetime):
+        return f"TIMESTAMP_NTZ '{value.isoformat(' ')}'"
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
+    if isinstance(value, str):
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+        return f"'{escaped}'"
+    return str(int(value))
+
+
+def is_in(expression: Sql, values: Iterable[Value]) -> Sql:
+    """Whether `expression` is one of `values`; false if there are none."""
+    listed = ", ".join(map(literal, values))
+    return f"({expression} IN ({listed}))" if listed else "false"
+
+
+def all_of(*conditions: Sql) -> Sql:
+    """The conjunction of `conditions`; true if there are none."""
+    return f"({' AND '.join(f'({c})' for c in conditions)})" if conditions else "true"
+
+
+def any_of(*conditions: Sql) -> Sql:
+    """The disjunction of `conditions`; false if there are none."""
+    return f"({' OR '.join(f'({c})' for c in conditions)})" if conditions else "false"
+
+
+def holds(condition: Sql) -> Sql:
+    """`condition` with null read as false, which makes it safe to negate."""
+    return f"coalesce({condition}, false)"
+
+
+def case(*branches: tuple[Sql, Sql | int], otherwise: Sql | int = "NULL") -> Sql:
+    """The value of the first (condition, value) branch that holds."""
+    tests = " ".join(f"WHEN {condition} THEN {value}" for condition, value in branches)
+    return f"CASE {tests} ELSE {otherwise} END" if tests else str(otherwise)
+
+
+def only_if(condition: Sql, value: Sql | int) -> Sql:
+    """`value` where `condition` holds, else null."""
+    return case((condition, value))
+
+
+def translate(expression: Sql, mapping: Mapping[Value, Value], data_type: str) -> Sql:
+    """Look `expression` up in a small `mapping`; null if it is not there."""
+    branches = [(f"{expression} = {literal(key)}", literal(to)) for key, to in mapping.items()]
+    return f"CAST({case(*branches)} AS {data_type})"
+
+
+def struct(*columns: Sql, **fields: Sql | int) -> Sql:
+    """A struct of `columns` under their own names, followed by named `fields`."""
+    return f"struct({', '.join([*columns, *aliased(**fields)])})"
+
+
+def aliased(**expressions: Sql | int) -> list[Sql]:
+    """Named expressions for `selectExpr`."""
+    return [f"{expression} AS {name}" for name, expression in expressions.items()]
+
+
+def named(**expressions: Sql) -> list[Column]:
+    """Named expressions for `agg`."""
+    return [F.expr(expression) for expression in aliased(**expressions)]

@@ -1,0 +1,27 @@
+"""The untyped edges between activities. An end gets its meaning from what it is joined to."""
+
+from pyspark.sql import DataFrame
+
+from tenderline.functions.text import matches
+from tenderline.operators.skew import lookup
+
+
+def of_kind(activity: DataFrame, *kinds: str) -> DataFrame:
+    """The activities of one of `kinds`."""
+    return activity.where(matches("kind", *kinds))
+
+
+def edges(relation: DataFrame, parent: str, child: str) -> DataFrame:
+    """The edges that have both ends, as the columns `parent` and `child`."""
+    whole = relation.where("parent_id IS NOT NULL AND child_id IS NOT NULL")
+    return whole.selectExpr(f"parent_id AS {parent}", f"child_id AS {child}")
+
+
+def to_parents(relation: DataFrame, children: DataFrame, child: str, parent: str) -> DataFrame:
+    """One row of `children` per edge into its `child` id, with that edge's start as `parent`."""
+    return lookup(edges(relation, parent, child), children, child)
+
+
+def to_children(relation: DataFrame, parents: DataFrame, parent: str, child: str) -> DataFrame:
+    """One row of `parents` per edge out of its `parent` id, with that edge's end as `child`."""
+    return lookup(edges(relation, parent, child), parents, parent)
