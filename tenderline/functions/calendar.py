@@ -96,9 +96,15 @@ class WorkCalendar:
             (f"{calendar_code} IS NOT NULL", f"date_add({day}, {duration})"),
         )
 
+    def workday_after(self, day: date) -> Sql:
+        """`add(1, day)` for a constant day, as a constant."""
+        position = bisect_right(self._workdays, day)
+        exists = day in self._is_worked and position < len(self._workdays)
+        return literal(self._workdays[position]) if exists else NO_DATE
+
     def bump(self, day: Sql, today: date) -> Sql:
         """Move a `day` that is today or past to the next working day; keep any other."""
-        return case((f"{day} <= {literal(today)}", self._workday_after(today)), otherwise=day)
+        return case((f"{day} <= {literal(today)}", self.workday_after(today)), otherwise=day)
 
     def rebase(self, count: Sql | int, day: Sql, today: date) -> Sql:
         """Add working days to `day`, or to `today` if `day` has passed. Null stays null."""
@@ -108,11 +114,6 @@ class WorkCalendar:
     def _offset(self, day: Sql) -> Sql:
         return f"datediff({day}, {literal(self._first)})"
 
-    def _workday_after(self, day: date) -> Sql:
-        position = bisect_right(self._workdays, day)
-        exists = day in self._is_worked and position < len(self._workdays)
-        return literal(self._workdays[position]) if exists else NO_DATE
-
 
 def _int_array(values: Iterable[int | None]) -> Sql:
     """An array that parses as a single token and that Spark folds into one constant."""

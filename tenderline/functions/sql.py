@@ -56,7 +56,7 @@ def holds(condition: Sql) -> Sql:
 
 def case(*branches: tuple[Sql, Sql | int], otherwise: Sql | int = "NULL") -> Sql:
     """The value of the first (condition, value) branch that holds."""
-    tests = " ".join(f"WHEN {condition} THEN {value}" for condition, value in branches)
+    tests = " ".join(f"WHEN {when} THEN {value}" for when, value in branches if when != "false")
     return f"CASE {tests} ELSE {otherwise} END" if tests else str(otherwise)
 
 
@@ -65,6 +65,11 @@ def only_if(condition: Sql, value: Sql | int) -> Sql:
     return case((condition, value))
 
 
+def bind(name: str, value: Sql, expression: Sql) -> Sql:
+    """`expression` with `name` standing for `value`, which is then written and computed only once."""
+    return f"transform(array({value}), {name} -> {expression})[0]"
+
+
 def translate(expression: Sql, mapping: Mapping[Value, Value], data_type: str) -> Sql:
     """Look `expression` up in a small `mapping`; null if it is not there."""
     branches = [(f"{expression} = {literal(key)}", literal(to)) for key, to in mapping.items()]

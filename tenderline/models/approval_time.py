@@ -1,6 +1,7 @@
 """The working days that a request will take to be agreed."""
 
 from datetime import date
+from math import log1p
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
@@ -15,7 +16,7 @@ from tenderline.operators.amounts import priced_purchases
 from tenderline.operators.relational import pick_one
 from tenderline.operators.relations import of_kind, to_children
 from tenderline.sources.tables import Tables
-from tenderline.vocabulary import State
+from tenderline.vocabulary import STATE_LEAD_DAYS, State
 
 FEATURES = {
     "thread": category("thread_code"),
@@ -64,7 +65,9 @@ def train(requests: DataFrame) -> PipelineModel:
     the median, which a few stuck requests do not move.
     """
     examples = requests.where("is_past").selectExpr("*", "log1p(actual_days) AS label")
-    return fit_ridge(examples, FEATURES, LinearRegression(solver="l-bfgs", tol=1e-5), penalty=2.0)
+    estimator = LinearRegression(solver="l-bfgs", tol=1e-5)
+    allowed = log1p(STATE_LEAD_DAYS[State.DOCUMENTS])
+    return fit_ridge(examples, FEATURES, estimator, penalty=2.0, prior_labels=[allowed])
 
 
 def predict(model: PipelineModel, requests: DataFrame) -> DataFrame:

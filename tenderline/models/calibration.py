@@ -33,7 +33,8 @@ SITUATION = ("card_id", "after_card_id", "is_stalled")
 # Change requests run beside the main line and say nothing about how far a purchase has come.
 SIDE_CARDS = (Card.EARLY_CHANGE, Card.LATE_CHANGE)
 
-# Execution lasts as long as the contract says, so it is measured from its planned end.
+# Execution lasts as long as the contract says. So it is measured from its planned end, and counts
+# as stalled once that has passed.
 IS_EXECUTION: Sql = f"card_id = {Card.EXECUTION}"
 
 
@@ -144,13 +145,14 @@ def _milestones_on(progress: DataFrame, days: Sql) -> DataFrame:
             "*",
             f"{_cards_passed('day')} AS passed",
             "coalesce(get(cards, passed - 1).card_id, 0) AS after_card_id",
-            f"datediff(day, {last_step}) > {STALLED_AFTER_DAYS} AS is_stalled",
+            f"datediff(day, {last_step}) AS idle_days",
         )
         .selectExpr("*", "posexplode(cards) AS (position, card)")
         .selectExpr("*", "card.*")
         .selectExpr(
             "*",
-            f"if({IS_EXECUTION}, planned_end, day) AS origin",
+            f"if({IS_EXECUTION}, greatest(planned_end, day), day) AS origin",
+            f"if({IS_EXECUTION}, planned_end < day, idle_days > {STALLED_AFTER_DAYS}) AS is_stalled",
             "position < passed AND fact_date IS NULL AS is_bypassed",
         )
     )

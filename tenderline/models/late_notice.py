@@ -46,12 +46,12 @@ def train(planned: DataFrame) -> PipelineModel:
     """Fit a logistic regression on the past ones of the `notices`."""
     examples = planned.where("is_past").selectExpr("*", "CAST(is_late AS DOUBLE) AS label")
     estimator = LogisticRegression(family="binomial", tol=1e-5)
-    return fit_ridge(examples, FEATURES, estimator, penalty=1.0)
+    return fit_ridge(examples, FEATURES, estimator, penalty=1.0, prior_labels=[0.0, 1.0])
 
 
 def score(model: PipelineModel, planned: DataFrame) -> DataFrame:
     """The `late_probability` of the `notices` that are not past, beside the truth where known."""
     scored = model.transform(planned.where("NOT is_past"))
     return scored.withColumn("chances", vector_to_array("probability")).selectExpr(
-        "purchase_id", "is_late", "round(1 - chances[0], 6) AS late_probability"
+        "purchase_id", "is_late", "round(chances[1], 6) AS late_probability"
     )

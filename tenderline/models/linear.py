@@ -24,20 +24,24 @@ def magnitude(amount: Sql) -> Sql:
 
 
 def fit_ridge(
-    examples: DataFrame, features: Sequence[str], estimator: Estimator, penalty: float
+    examples: DataFrame,
+    features: Sequence[str],
+    estimator: Estimator,
+    penalty: float,
+    prior_labels: Sequence[float],
 ) -> PipelineModel:
-    """Fit `estimator` on hashed `features` and the column `label`.
+    """Fit `estimator` on the column `label` and on `features`, hashed to a fixed size.
 
-    The `penalty` is that of a fixed prior: it holds the weights back on little data and fades on
-    much. Hashing keeps the model the same size however many codes there are.
+    Two priors matter on little data and fade on much. The `penalty` holds the weights back, and
+    `prior_labels` count as examples without features, so that there is a model even before there
+    is a past.
     """
-    examples = examples.select(*features, "label").persist()
+    labels = ", ".join(f"{label}D" for label in prior_labels)
+    prior = examples.sparkSession.range(0, 1, 1, 1).selectExpr(f"explode(array({labels})) AS label")
+    examples = examples.select(*features, "label").unionByName(prior, allowMissingColumns=True).persist()
     try:
-        count = examples.count()
-        if count == 0:
-            raise ValueError("there are no examples to train on")
         hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-        estimator = estimator.setParams(regParam=penalty / count, standardization=False)
+        estimator = estimator.setParams(regParam=penalty / examples.count(), standardization=False)
         return Pipeline(stages=[hasher, estimator]).fit(examples)
     finally:
         examples.unpersist()

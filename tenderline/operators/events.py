@@ -1,8 +1,11 @@
 """What the activity log says has happened, and whether its author was entitled to it."""
 
-from enum import IntEnum, auto
+from collections.abc import Collection
+from dataclasses import dataclass
+from enum import Enum
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tenderline import vocabulary as v
 from tenderline.functions.dates import day_of
@@ -15,107 +18,96 @@ from tenderline.functions.log import (
     leaves,
     sets_flag,
 )
-from tenderline.functions.sql import Sql, all_of, any_of, case, holds, named, only_if, struct
+from tenderline.functions.sql import NO_DATE, Sql, all_of, any_of, case, holds, named, only_if, struct
 from tenderline.functions.text import fold, matches
-from tenderline.operators.skew import find_hot_keys, lookup
+from tenderline.operators.skew import find_hot_keys, is_small, lookup
 from tenderline.settings import Settings
+from tenderline.sources.tables import Tables
 from tenderline.vocabulary import State
 
 RESTRICTED_FLAGS = (v.CLASSIFIER_FLAG, v.INCLUSION_FLAG)
 
 
-class Event(IntEnum):
+@dataclass(frozen=True)
+class Pattern:
+    """Log rows that set one of `flags`, or change state from `old` or to `new`, and meet `given`."""
+
+    flags: tuple[str, ...] = ()
+    old: State | None = None
+    new: State | None = None
+    given: tuple[Sql, ...] = ()
+
+    @property
+    def condition(self) -> Sql:
+        """Whether a log row is of this pattern."""
+        parts = [
+            self.flags and sets_flag(*self.flags),
+            self.old and leaves(self.old),
+            self.new and enters(self.new),
+        ]
+        return all_of(*self.given, *filter(None, parts))
+
+
+_NOT_SENT_BACK: Sql = f"NOT {holds(matches('new_value', State.PREPARATION))}"
+
+
+class Event(Enum):
     """The logged events that the milestone rules ask about."""
 
-    LEFT_PREPARATION = 0
-    PASSED_BACK_OFFICE = auto()
-    ENTERED_SPECIFICATION = auto()
-    ENTERED_SPECIFICATION_ANYHOW = auto()
-    PASSED_SPECIFICATION = auto()
-    ENTERED_CLASSIFIER_CHECK = auto()
-    CLASSIFIER_CHECKED = auto()
-    ENTERED_PRICE_MATCHING = auto()
-    ENTERED_DOCUMENTS = auto()
-    CHAIR_DECIDED = auto()
-    MANAGEMENT_ACCEPTED = auto()
-    INCLUDED_IN_SCHEDULE = auto()
-    PUBLICATION_APPROVED = auto()
-    AGREED = auto()
-    AGREED_AS_REQUEST = auto()
+    LEFT_PREPARATION = Pattern(old=State.PREPARATION, given=(AS_PURCHASE, IN_STATE_BOX))
+    PASSED_BACK_OFFICE = Pattern(old=State.BACK_OFFICE, given=(AS_PURCHASE, IN_STATE_BOX, _NOT_SENT_BACK))
+    ENTERED_SPECIFICATION = Pattern(new=State.SPECIFICATION_DRAFT, given=(IN_STATE_BOX,))
+    ENTERED_SPECIFICATION_ANYHOW = Pattern(new=State.SPECIFICATION_DRAFT)
+    PASSED_SPECIFICATION = Pattern(old=State.SPECIFICATION_APPROVAL, given=(IN_STATE_BOX,))
+    ENTERED_CLASSIFIER_CHECK = Pattern(new=State.CLASSIFIER_CHECK)
+    CLASSIFIER_CHECKED = Pattern(flags=(v.CLASSIFIER_FLAG,))
+    ENTERED_PRICE_MATCHING = Pattern(new=State.PRICE_MATCHING, given=(IN_STATE_BOX,))
+    ENTERED_DOCUMENTS = Pattern(new=State.DOCUMENTS, given=(IN_STATE_BOX,))
+    CHAIR_DECIDED = Pattern(old=State.FINAL_DECISION, new=State.AGREED, given=(AS_REQUEST,))
+    MANAGEMENT_ACCEPTED = Pattern(flags=(v.CURATOR_FLAG, v.MANAGEMENT_FLAG))
+    INCLUDED_IN_SCHEDULE = Pattern(flags=(v.INCLUSION_FLAG,))
+    PUBLICATION_APPROVED = Pattern(flags=(v.PUBLICATION_FLAG,))
+    AGREED = Pattern(new=State.AGREED)
+    AGREED_AS_REQUEST = Pattern(new=State.AGREED, given=(AS_REQUEST,))
 
     @property
     def last_day(self) -> Sql:
         """The latest day of this event in a row of `event_digest`; null if it was never dated."""
-        return f"events.days[{self.value}]"
+        return f"events.days[{list(Event).index(self)}]"
 
     @property
     def occurred(self) -> Sql:
         """Whether a row of `event_digest` has this event, dated or not; never null."""
-        return holds(self.is_among("events.seen"))
-
-    def is_among(self, bits: Sql) -> Sql:
-        """Whether this event is in a set that is held as one bit per event."""
-        return f"({bits} & {1 << self} != 0)"
-
+        return holds(f"events.seen & {self.bit} != 0")
 
-def event_conditions(settings: Settings) -> dict[Event, Sql]:
-    """The log rows that make up each event, before their authors' rights are checked."""
-    sent_back = holds(matches("new_value", State.PREPARATION))
-    return {
-        Event.LEFT_PREPARATION: all_of(AS_PURCHASE, IN_STATE_BOX, leaves(State.PREPARATION)),
-        Event.PASSED_BACK_OFFICE: all_of(
-            AS_PURCHASE, IN_STATE_BOX, leaves(State.BACK_OFFICE), f"NOT {sent_back}"
-        ),
-        Event.ENTERED_SPECIFICATION: all_of(IN_STATE_BOX, enters(State.SPECIFICATION_DRAFT)),
-        Event.ENTERED_SPECIFICATION_ANYHOW: enters(State.SPECIFICATION_DRAFT),
-        Event.PASSED_SPECIFICATION: all_of(IN_STATE_BOX, leaves(State.SPECIFICATION_APPROVAL)),
-        Event.ENTERED_CLASSIFIER_CHECK: enters(State.CLASSIFIER_CHECK),
-        Event.CLASSIFIER_CHECKED: sets_flag(v.CLASSIFIER_FLAG),
-        Event.ENTERED_PRICE_MATCHING: all_of(IN_STATE_BOX, enters(State.PRICE_MATCHING)),
-        Event.ENTERED_DOCUMENTS: all_of(IN_STATE_BOX, enters(State.DOCUMENTS)),
-        Event.CHAIR_DECIDED: all_of(
-            AS_REQUEST,
-            leaves(State.FINAL_DECISION),
-            enters(State.AGREED),
-            matches("account", *settings.chair_accounts),
-        ),
-        Event.MANAGEMENT_ACCEPTED: sets_flag(v.CURATOR_FLAG, v.MANAGEMENT_FLAG),
-        Event.INCLUDED_IN_SCHEDULE: sets_flag(v.INCLUSION_FLAG),
-        Event.PUBLICATION_APPROVED: sets_flag(v.PUBLICATION_FLAG),
-        Event.AGREED: enters(State.AGREED),
-        Event.AGREED_AS_REQUEST: all_of(AS_REQUEST, enters(State.AGREED)),
-    }
+    @property
+    def bit(self) -> int:
+        """This event's bit in a set of events."""
+        return 1 << list(Event).index(self)
 
 
-def event_digest(log: DataFrame, users: DataFrame, settings: Settings) -> DataFrame:
+def event_digest(tables: Tables, settings: Settings, events: Collection[Event] = tuple(Event)) -> DataFrame:
     """Reduce the log to one row per `activity_id`, to be read with the properties of `Event`.
 
-    Rows are reduced per author before rights are looked up, so no log row is shuffled. The days
-    travel as one array: purchases and requests then need the same aggregate, and Spark serves
-    both from a single scan of the log.
+    Restricted events count only if their author was entitled. No log row is shuffled, and the days
+    travel as one array: purchases and requests then need the same aggregate, and Spark serves both
+    from a single scan of the log.
     """
-    conditions = event_conditions(settings).items()
-    bits = " + ".join(case((condition, 1 << event), otherwise=0) for event, condition in conditions)
+    events = [event for event in Event if event in events]
+    conditions = {event: event.value.condition for event in events}
+    if Event.CHAIR_DECIDED in events:
+        conditions[Event.CHAIR_DECIDED] += f" AND {matches('account', *settings.chair_accounts)}"
+    logged = " + ".join(case((matched, event.bit), otherwise=0) for event, matched in conditions.items())
     author = only_if(matches("field_name", *RESTRICTED_FLAGS), fold("account"))
-    rows = log.where(
-        f"activity_id IS NOT NULL AND {matches('field_name', v.STATE_FIELD, *v.FLAGS)}"
-    ).selectExpr("activity_id", f"{author} AS account", f"{bits} AS logged", "logged_at")
-    by_author = rows.groupBy("activity_id", "account", "logged").agg(
-        *named(day=day_of("max(logged_at)"))
+    rows = tables.activity_log.where(all_of("activity_id IS NOT NULL", _could_be(events))).selectExpr(
+        "activity_id", f"{author} AS account", f"{logged} AS logged", f"{day_of('logged_at')} AS day"
     )
+    if not _permissions(settings).keys().isdisjoint(events):
+        rows = _without_refused(rows, tables, settings, author)
 
-    hot = find_hot_keys(rows, "account")
-    checked = lookup(by_author, account_rights(users, settings), "account", "left", hot)
-    refused = " + ".join(
-        case((is_allowed, 0), otherwise=1 << event)
-        for event, is_allowed in _permissions(settings).items()
-    )
-    days = ", ".join(f"max({only_if(event.is_among('valid'), 'day')})" for event in Event)
-    return (
-        checked.selectExpr("activity_id", "day", f"logged & ~({refused}) AS valid")
-        .groupBy("activity_id")
-        .agg(*named(events=struct(seen="bit_or(valid)", days=f"array({days})")))
-    )
+    days = (f"max({only_if(f'logged & {e.bit} != 0', 'day')})" if e in events else NO_DATE for e in Event)
+    summary = struct(seen="bit_or(logged)", days=f"array({', '.join(days)})")
+    return rows.groupBy("activity_id").agg(*named(events=summary))
 
 
 def account_rights(users: DataFrame, settings: Settings) -> DataFrame:
@@ -201,3 +193,29 @@ def _permissions(settings: Settings) -> dict[Event, Sql]:
         Event.CLASSIFIER_CHECKED: holds("is_classifier"),
         Event.INCLUDED_IN_SCHEDULE: holds(f"is_planner OR {is_listed_planner}"),
     }
+
+
+def _could_be(events: Collection[Event]) -> Sql:
+    """A cheap test that every row of one of `events` passes."""
+    patterns = [event.value for event in events]
+    is_move = any_of(
+        matches("new_value", *(pattern.new for pattern in patterns if pattern.new)),
+        matches("old_value", *(pattern.old for pattern in patterns if pattern.old and not pattern.new)),
+    )
+    flags = (flag for pattern in patterns for flag in pattern.flags)
+    return case((IS_STATE_CHANGE, is_move), otherwise=matches("field_name", *flags))
+
+
+def _without_refused(rows: DataFrame, tables: Tables, settings: Settings, author: Sql) -> DataFrame:
+    """Clear from `logged` the events that the row's `account` was not entitled to."""
+    rights = account_rights(tables.user_account, settings)
+    if is_small(rights):
+        checked = rows.join(F.broadcast(rights), "account", "left")
+    else:
+        hot = find_hot_keys(tables.activity_log.selectExpr(f"{author} AS account"), "account")
+        by_author = rows.groupBy("activity_id", "account", "logged").agg(*named(day="max(day)"))
+        checked = lookup(by_author, rights, "account", "left", hot)
+    refused = " + ".join(
+        case((is_allowed, 0), otherwise=event.bit) for event, is_allowed in _permissions(settings).items()
+    )
+    return checked.selectExpr("activity_id", "day", f"logged & ~({refused}) AS logged")

@@ -12,11 +12,10 @@ from tenderline.functions.sql import NO_DATE, NO_NUMBER, Sql, case, literal, str
 
 @dataclass(frozen=True)
 class Estimate:
-    """A date, its `basis` as a struct of `card_id` and `source`, and the cards that it `reads`."""
+    """A date, and its `basis` as a struct of `card_id` and `source`."""
 
     day: Sql
     basis: Sql
-    reads: frozenset[int] = frozenset()
 
     def moved(self, move: Callable[[Sql], Sql]) -> "Estimate":
         """The date that `move` makes of this one, on the same basis."""
@@ -36,7 +35,6 @@ def choose(*branches: tuple[Sql, Estimate], otherwise: Estimate = UNKNOWN) -> Es
     return Estimate(
         case(*((holds, chosen.day) for holds, chosen in branches), otherwise=otherwise.day),
         case(*((holds, chosen.basis) for holds, chosen in branches), otherwise=otherwise.basis),
-        otherwise.reads.union(*(chosen.reads for _, chosen in branches)),
     )
 
 

@@ -4,19 +4,19 @@ Each source is reduced to one row per purchase before it is joined. All those ag
 partitioned by the purchase id, so joining them shuffles nothing further and no join fans out.
 """
 
-from collections.abc import Iterable, Sequence
-from enum import Flag, auto
+from collections.abc import Collection, Sequence
+from enum import Enum, auto
 
 from pyspark.sql import DataFrame
 
 from tenderline import vocabulary as v
 from tenderline.functions.codes import CodeBook
-from tenderline.functions.sql import Sql, aliased, all_of, any_of, holds, named, only_if, struct
+from tenderline.functions.sql import Sql, aliased, all_of, holds, is_in, named, only_if, struct
 from tenderline.operators import headers, requests
 from tenderline.operators.amounts import amounts
 from tenderline.operators.checkpoints import execution_dates
 from tenderline.operators.events import Event, event_digest
-from tenderline.operators.history import VERSION_ORDER, current_rows
+from tenderline.operators.history import VERSION_ORDER
 from tenderline.operators.lots import with_lots
 from tenderline.operators.relations import to_parents
 from tenderline.settings import Settings
@@ -24,52 +24,63 @@ from tenderline.sources.tables import Tables
 from tenderline.vocabulary import Card
 
 
-class Evidence(Flag):
-    """The sources that can be joined to a purchase."""
+class Source(Enum):
+    """What can be joined to a purchase, beside logged events and stored cards."""
 
     CODE = auto()
     STATE = auto()
     SCHEDULE = auto()
     AMOUNTS = auto()
-    EVENTS = auto()
-    REQUESTS = auto()
     LOTS = auto()
     CHECKPOINTS = auto()
-    HISTORY = auto()
+    REQUESTS = auto()
+
+
+Need = Source | Event
+
+GATE_NEEDS = frozenset({Source.CODE, Source.STATE, Source.SCHEDULE, Source.AMOUNTS})
+ALL_NEEDS = frozenset({*Source, *Event})
 
-    GATES = CODE | STATE | SCHEDULE | AMOUNTS
-    ALL = GATES | EVENTS | REQUESTS | LOTS | CHECKPOINTS | HISTORY
+REQUEST_EVENTS = frozenset({Event.AGREED, Event.AGREED_AS_REQUEST})
+DATE_TYPES = (v.PLAN, v.FORECAST, v.FACT)
 
 
 def gather(
     tables: Tables,
     settings: Settings,
-    needs: Evidence = Evidence.ALL,
+    needs: Collection[Need] = ALL_NEEDS,
+    stored_cards: Collection[int] | None = None,
     stored_values: Sequence[str] = ("estimated_date",),
 ) -> DataFrame:
-    """Every purchase with the evidence in `needs`; other tables are not opened.
+    """Every purchase with the evidence in `needs`. Tables that are not needed are not opened.
 
-    `stored_values` are the history columns to carry for the current row of each series.
+    Args:
+        stored_cards: The cards to read from the history; by default all that a rule can ask for.
+        stored_values: The history columns to carry for the current row of each series.
     """
-    rows = tables.purchase
-    if Evidence.LOTS in needs:
-        rows = with_lots(rows, tables.lot_export)
-    digest = None
-    if needs & (Evidence.EVENTS | Evidence.REQUESTS):
-        digest = event_digest(tables.activity_log, tables.user_account, settings)
-    sources = {
-        Evidence.CODE: lambda: headers.purchase_codes(tables),
-        Evidence.STATE: lambda: headers.purchase_states(tables),
-        Evidence.SCHEDULE: lambda: headers.schedules(tables),
-        Evidence.AMOUNTS: lambda: amounts(tables.financial_value, tables.codes),
-        Evidence.CHECKPOINTS: lambda: execution_dates(tables),
-        Evidence.EVENTS: lambda: digest.withColumnRenamed("activity_id", "purchase_id"),
-        Evidence.REQUESTS: lambda: _governing_requests(tables, digest),
-        Evidence.HISTORY: lambda: _stored_timelines(tables, stored_values),
+    if stored_cards is None:
+        stored_cards = {*Card, *external_review_cards(tables.codes)}
+    own_events = {need for need in needs if isinstance(need, Event)}
+    events = own_events | REQUEST_EVENTS if Source.REQUESTS in needs else own_events
+    digest = event_digest(tables, settings, events) if events else None
+
+    builders = {
+        Source.CODE: lambda: headers.purchase_codes(tables),
+        Source.STATE: lambda: headers.purchase_states(tables),
+        Source.SCHEDULE: lambda: headers.schedules(tables),
+        Source.CHECKPOINTS: lambda: execution_dates(tables),
+        Source.AMOUNTS: lambda: amounts(tables.financial_value, tables.codes),
+        Source.REQUESTS: lambda: _governing_requests(tables, digest),
     }
-    for source, summary in sources.items():
-        if source in needs:
-            rows = rows.join(summary(), "purchase_id", "left")
+    summaries = [build() for source, build in builders.items() if source in needs]
+    if own_events:
+        summaries.insert(0, digest.withColumnRenamed("activity_id", "purchase_id"))
+    if stored_cards:
+        summaries.append(_stored_timelines(tables, stored_cards, stored_values))
+
+    rows = with_lots(tables.purchase, tables.lot_export) if Source.LOTS in needs else tables.purchase
+    for summary in summaries:
+        rows = rows.join(summary, "purchase_id", "left")
     return rows
 
 
@@ -78,9 +89,10 @@ def stored_row(card_id: Sql | int, date_type: Sql | int) -> Sql:
     return f"stored[{_series_key(card_id, date_type)}]"
 
 
-def has_stored_card(cards: Iterable[int]) -> Sql:
+def has_stored_card(cards: Collection[int]) -> Sql:
     """Whether the history holds any row at all for one of `cards`; never null."""
-    return holds(any_of(*(f"array_contains(stored_cards, {card})" for card in cards)))
+    keys = ", ".join(_series_key(card, date_type) for card in cards for date_type in (0, *DATE_TYPES))
+    return holds(f"arrays_overlap(map_keys(stored), array({keys}))")
 
 
 def external_review_cards(codes: CodeBook) -> list[int]:
@@ -92,23 +104,16 @@ def _series_key(card_id: Sql | int, date_type: Sql | int) -> Sql:
     return f"{card_id} * 10L + coalesce({date_type}, 0)"
 
 
-def _stored_timelines(tables: Tables, values: Sequence[str]) -> DataFrame:
-    """A map of each purchase's current rows. It holds at most four entries per known card."""
-    cards = ", ".join(map(str, sorted({*Card, *external_review_cards(tables.codes)})))
-    date_type = only_if(f"date_type IN ({v.PLAN}, {v.FORECAST}, {v.FACT})", "date_type")
-    known = tables.forecast_history.where(f"card_id IN ({cards})").selectExpr(
-        "purchase_id", "card_id", f"{date_type} AS date_type", *VERSION_ORDER, *values
-    )
-    entry = struct(_series_key("card_id", "date_type"), struct("version_no", *values))
+def _stored_timelines(tables: Tables, cards: Collection[int], values: Sequence[str]) -> DataFrame:
+    """A map of each purchase's current rows. It holds at most four entries for each of `cards`."""
+    series = _series_key("card_id", only_if(is_in("date_type", DATE_TYPES), "date_type"))
     return (
-        current_rows(known, values)
+        tables.forecast_history.where(f"purchase_id IS NOT NULL AND {is_in('card_id', sorted(cards))}")
+        .groupBy("purchase_id", *named(series=series))
+        .agg(*named(row=f"max({struct(*VERSION_ORDER, *values)})"))
+        .repartition("purchase_id")
         .groupBy("purchase_id")
-        .agg(
-            *named(
-                stored=f"map_from_entries(collect_list({entry}))",
-                stored_cards="collect_set(card_id)",
-            )
-        )
+        .agg(*named(stored="map_from_entries(collect_list(struct(series, row)))"))
     )
 
 

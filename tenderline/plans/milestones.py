@@ -1,19 +1,17 @@
-"""What a milestone rule states, and how a sequence of rules becomes columns of a purchase's row."""
+"""What a milestone rule states, and how a sequence of rules becomes a purchase's timeline."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
 from tenderline.functions.dates import has_elapsed, plan_distance, plan_indication
 from tenderline.functions.sql import (
     NO_DATE,
     NO_NUMBER,
     NO_TEXT,
     Sql,
-    aliased,
     all_of,
     any_of,
+    bind,
     case,
     holds,
     literal,
@@ -27,13 +25,22 @@ from tenderline.settings import Settings
 from tenderline.sources.tables import Tables
 from tenderline.vocabulary import FACT, FORECAST, PLAN, Card
 
+_BLANK_ROW: dict[str, Sql] = {
+    "date_type": NO_NUMBER,
+    "estimated_date": NO_DATE,
+    "card_url": NO_TEXT,
+    "indication": NO_NUMBER,
+    "deviation_days": NO_NUMBER,
+    "error": NO_TEXT,
+}
+
 
 @dataclass(frozen=True)
 class Plan:
     """The date a milestone is measured against. A `revision` replaces it for a forecast."""
 
     day: Sql
-    revision: Sql | None = None
+    revision: Sql = NO_DATE
     link: Sql = NO_TEXT
 
 
@@ -73,36 +80,60 @@ class Marker:
 
 
 class Run:
-    """The cards of one run, in order. A rule sees the cards added before it and the history."""
+    """The cards of one run, in order. A rule sees the cards added before it and the history.
 
-    def __init__(self, tables: Tables, settings: Settings):
+    The whole run is one expression: a fold over the milestones, in which each appends its fact
+    and its forecast to the array `dates`. A later rule reads an earlier date by its place in that
+    array, so the plan grows by one term per card however deep the cards build on each other.
+    """
+
+    def __init__(self, tables: Tables, settings: Settings, traced: bool = False):
         self.tables = tables
         self.settings = settings
         self.today = literal(settings.today)
-        self._cards: dict[Card, Milestone | Marker] = {}
+        self.stored_cards: set[int] = set()
+        self._blank_row = _BLANK_ROW | ({"basis": UNKNOWN.basis} if traced else {})
+        self._applies: dict[int, Sql] = {}
+        self._steps: dict[int, Sql] = {}
+        self._rows: list[Sql] = []
 
     def add(self, card: Card, statement: Milestone | Marker) -> None:
         """Make `card` the next one of the run."""
-        self._cards[card] = statement
+        if isinstance(statement, Marker):
+            rows = [only_if(f"NOT {self.has_any([card])}", self._row(card))]
+        else:
+            self._steps[card] = self._step(statement)
+            rows = [*self._plan_rows(card, statement), self._outcome_row(card, statement)]
+        self._rows += [only_if(statement.applies, row) for row in rows]
+        self._applies[card] = statement.applies
+
+    def entries(self) -> Sql:
+        """The rows of all cards that apply, in order. One that could not be dated has an `error`."""
+        rows = f"array_compact(array({', '.join(self._rows)}))"
+        if not self._steps:
+            return rows
+        cards = f"array({', '.join(map(literal, self._steps))})"
+        step = case(*((f"card = {card}", dates) for card, dates in self._steps.items()))
+        dates = f"aggregate({cards}, CAST(array() AS ARRAY<DATE>), (dates, card) -> concat(dates, {step}))"
+        return bind("dates", dates, rows)
 
     def estimate(self, card: Card) -> Estimate:
         """The date that later cards build on. Any fact, new or stored, beats any forecast."""
-        is_new = card in self._cards
-        candidates = {
-            "fact": is_new and self._fact(card),
+        self.stored_cards.add(card)
+        fact, forecast = self._dates(card)
+        days = {
+            "fact": fact,
             "stored_fact": f"{stored_row(card, FACT)}.estimated_date",
-            "forecast": is_new and self._forecast(card),
+            "forecast": forecast,
             "stored_forecast": f"{stored_row(card, FORECAST)}.estimated_date",
         }
-        days = {source: day for source, day in candidates.items() if day}
         source = case(*((f"{day} IS NOT NULL", literal(name)) for name, day in days.items()))
-        day = f"coalesce({', '.join(days.values())})"
-        return Estimate(day, struct(card_id=card, source=source), frozenset({card}))
+        return Estimate(f"coalesce({', '.join(days.values())})", struct(card_id=card, source=source))
 
-    def has_any(self, cards: Iterable[int]) -> Sql:
+    def has_any(self, cards: Collection[int]) -> Sql:
         """Whether the history, or this run so far, has a row for one of `cards`."""
-        cards = list(cards)
-        added = (self._cards[card].applies for card in cards if card in self._cards)
+        self.stored_cards.update(cards)
+        added = (self._applies[card] for card in cards if card in self._applies)
         return any_of(has_stored_card(cards), *added)
 
     def after(self, workdays: Sql | int, anchor: Estimate | Card) -> Estimate:
@@ -116,8 +147,8 @@ class Run:
 
     def rebased(self, workdays: Sql | int, anchor: Estimate) -> Estimate:
         """So many working days after `anchor`, or after today if `anchor` has passed."""
-        overdue = observed(self.today, "overdue")
-        return self.after(workdays, choose((f"{anchor.day} <= {self.today}", overdue), otherwise=anchor))
+        has_passed = f"{anchor.day} <= {self.today}"
+        return self.after(workdays, choose((has_passed, observed(self.today, "overdue")), otherwise=anchor))
 
     def is_state(self, state_code: Sql, *names: str) -> Sql:
         """Whether `state_code` goes by one of `names`."""
@@ -127,87 +158,59 @@ class Run:
         """The address of the form with this `code`."""
         return link(code, self.settings.link_prefix, view)
 
-    def evaluate(self, evidence: DataFrame, keep: Iterable[Sql], traced: bool = False) -> DataFrame:
-        """Reduce `evidence` to the expressions `keep` and the array `entries`.
-
-        `entries` lists the rows of all cards that apply, in order. A row that could not be dated
-        has an `error`. With `traced`, each also has the `basis` of its forecast.
-        """
-        for columns in self._waves():
-            evidence = evidence.selectExpr("*", *aliased(**columns))
-        slots = ", ".join(slot for card in self._cards for slot in self._slots(card, traced))
-        # Spark pushes no filter below a generator. Without this one, a filter on the result would
-        # inline the whole chain of cards, which doubles in size with every card.
-        return evidence.selectExpr(*keep, f"explode(array(array_compact(array({slots})))) AS entries")
-
-    def _waves(self) -> list[dict[str, Sql]]:
-        """The dates of all cards, grouped so that each group reads only the groups before it."""
-        waves: list[dict[str, Sql]] = [{}]
-        wave_of: dict[int, int] = {}
-        for card, statement in self._cards.items():
-            if isinstance(statement, Milestone):
-                waves[0][f"fact_{card}"] = only_if(statement.applies, statement.fact)
-                wave = max((wave_of.get(read, -1) for read in statement.forecast.reads), default=-1) + 1
-                if wave == len(waves):
-                    waves.append({})
-                waves[wave][f"due_{card}"] = only_if(statement.applies, statement.forecast.day)
-                wave_of[card] = wave
-        return waves
-
-    def _fact(self, card: Card) -> Sql:
-        if self._cards[card].elapses:
-            return only_if(has_elapsed(f"due_{card}", self.settings.today), f"due_{card}")
-        return f"fact_{card}"
-
-    def _forecast(self, card: Card) -> Sql:
-        bumped = self.tables.calendar.bump(f"due_{card}", self.settings.today)
-        return case((self._cards[card].moves_overdue, bumped), otherwise=f"due_{card}")
-
-    def _slots(self, card: Card, traced: bool) -> list[Sql]:
-        """The rows that `card` can have, each of them null where it does not."""
-        statement = self._cards[card]
-
-        def slot(is_present: Sql, basis: Sql = UNKNOWN.basis, **fields: Sql | int) -> Sql:
-            row = _BLANK_ROW | fields | ({"basis": basis} if traced else {})
-            return only_if(all_of(statement.applies, is_present), struct(card_id=card, **row))
-
-        if isinstance(statement, Marker):
-            return [slot(f"NOT {has_stored_card([card])}")]
-
-        is_fact = f"{self._fact(card)} IS NOT NULL"
-        forecast = only_if(f"NOT {holds(statement.is_done)}", self._forecast(card))
-        day = f"coalesce({self._fact(card)}, {forecast})"
-        reason = case((statement.is_done, "'missing_fact_event'"), otherwise=statement.no_forecast_error)
-        was_moved = f"{forecast} != due_{card}"
-        outcome = {
+    def _dates(self, card: Card) -> tuple[Sql, Sql]:
+        """The fact and the forecast that this run gives `card`."""
+        if card not in self._steps:
+            return NO_DATE, NO_DATE
+        place = 2 * list(self._steps).index(card)
+        return f"dates[{place}]", f"dates[{place + 1}]"
+
+    def _step(self, milestone: Milestone) -> Sql:
+        """The fact and the forecast of `milestone`. At most one of them is set."""
+        today = self.settings.today
+        from_due = case(
+            (has_elapsed("due", today) if milestone.elapses else "false", "array(due, NULL)"),
+            (milestone.moves_overdue, f"array(NULL, {self.tables.calendar.bump('due', today)})"),
+            otherwise="array(NULL, due)",
+        )
+        return case(
+            (f"NOT {holds(milestone.applies)}", "array(NULL, NULL)"),
+            (any_of(f"{milestone.fact} IS NOT NULL", milestone.is_done), f"array({milestone.fact}, NULL)"),
+            otherwise=bind("due", milestone.forecast.day, from_due),
+        )
+
+    def _row(self, card: Card, **values: Sql | int) -> Sql:
+        fields = {name: values.get(name, blank) for name, blank in self._blank_row.items()}
+        return struct(card_id=card, **fields)
+
+    def _plan_rows(self, card: Card, milestone: Milestone) -> list[Sql]:
+        plan, (fact, _) = milestone.plan, self._dates(card)
+        if plan is None:
+            return []
+
+        def planned(day: Sql) -> Sql:
+            return self._row(card, date_type=PLAN, estimated_date=day, card_url=plan.link)
+
+        unplanned = self._row(card, error="'missing_plan'")
+        return [
+            case((f"{plan.day} IS NULL", unplanned), otherwise=planned(plan.day)),
+            only_if(f"{fact} IS NULL AND {plan.revision} IS NOT NULL", planned(plan.revision)),
+        ]
+
+    def _outcome_row(self, card: Card, milestone: Milestone) -> Sql:
+        fact, forecast = self._dates(card)
+        day, is_fact = f"coalesce({fact}, {forecast})", f"{fact} IS NOT NULL"
+        was_moved = f"{forecast} != {milestone.forecast.day}"
+        values = {
             "date_type": case((is_fact, FACT), otherwise=FORECAST),
             "estimated_date": day,
-            "card_url": case((is_fact, statement.fact_link), otherwise=statement.forecast_link),
-            "indication": statement.indication,
-            "error": only_if(f"{day} IS NULL", reason),
-            "basis": choose((was_moved, observed(day, "overdue")), otherwise=statement.forecast).basis,
+            "card_url": case((is_fact, milestone.fact_link), otherwise=milestone.forecast_link),
+            "indication": milestone.indication,
+            "basis": choose((was_moved, observed(day, "overdue")), otherwise=milestone.forecast).basis,
         }
-        plan = statement.plan
-        if plan is None:
-            return [slot("true", **outcome)]
-
-        planned = {"date_type": PLAN, "card_url": plan.link}
-        no_plan = only_if(f"{plan.day} IS NULL", "'missing_plan'")
-        slots, target = [slot("true", **planned, estimated_date=plan.day, error=no_plan)], plan.day
-        if plan.revision:
-            is_revised = f"NOT ({is_fact}) AND {plan.revision} IS NOT NULL"
-            slots.append(slot(is_revised, **planned, estimated_date=plan.revision))
-            target = case((is_revised, plan.revision), otherwise=plan.day)
-        outcome["indication"] = plan_indication(day, target)
-        outcome["deviation_days"] = plan_distance(day, target)
-        return [*slots, slot("true", **outcome)]
-
-
-_BLANK_ROW: dict[str, Sql] = {
-    "date_type": NO_NUMBER,
-    "estimated_date": NO_DATE,
-    "card_url": NO_TEXT,
-    "indication": NO_NUMBER,
-    "deviation_days": NO_NUMBER,
-    "error": NO_TEXT,
-}
+        if plan := milestone.plan:
+            target = case((is_fact, plan.day), otherwise=f"coalesce({plan.revision}, {plan.day})")
+            values["indication"] = plan_indication(day, target)
+            values["deviation_days"] = plan_distance(day, target)
+        error = case((milestone.is_done, "'missing_fact_event'"), otherwise=milestone.no_forecast_error)
+        return case((f"{day} IS NULL", self._row(card, error=error)), otherwise=self._row(card, **values))

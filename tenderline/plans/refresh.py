@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tenderline.functions.sql import Sql, aliased, literal, struct
+from tenderline.functions.sql import Sql, aliased, literal, named, struct
 from tenderline.functions.text import fold
 from tenderline.operators.changes import narrowed
 from tenderline.operators.headers import purchase_codes
@@ -48,6 +48,11 @@ class RunResult:
     status: DataFrame
     appended: DataFrame
 
+    def summary(self) -> DataFrame:
+        """The number of purchases and of appended rows, by status and error."""
+        totals = named(purchases="count(*)", rows_appended="sum(rows_appended)")
+        return self.status.groupBy("status", "error").agg(*totals).orderBy("status", "error")
+
     def raise_on_error(self) -> "RunResult":
         """Raise one `ForecastError` if any purchase has an error. What was written stays."""
         first = struct("purchase_id", "card_id", "error", "message")

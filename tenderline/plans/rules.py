@@ -23,7 +23,7 @@ from tenderline.functions.sql import Sql, all_of, any_of, case, is_in, only_if
 from tenderline.operators.events import Event
 from tenderline.operators.lots import examination_indication
 from tenderline.plans.estimates import Estimate, choose, first_of, latest_of, observed
-from tenderline.plans.evidence import Evidence, external_review_cards
+from tenderline.plans.evidence import Need, Source, external_review_cards
 from tenderline.plans.milestones import Marker, Milestone, Plan, Run
 from tenderline.vocabulary import MILLION, STATE_LEAD_DAYS, Card, State
 
@@ -46,23 +46,23 @@ class Rule:
     """How a card is stated, and the evidence that its statement reads."""
 
     state: Statement
-    needs: Evidence
+    needs: frozenset[Need]
 
 
 RULES: dict[Card, Rule] = {}
 
 
-def rule(card: Card, needs: Evidence) -> Callable[[Statement], Statement]:
-    """Register the decorated function as the rule of `card`."""
+def rule(card: Card, *needs: Need) -> Callable[[Statement], Statement]:
+    """Register the decorated function as the rule of `card`, which reads the evidence in `needs`."""
 
     def register(state: Statement) -> Statement:
-        RULES[card] = Rule(state, needs)
+        RULES[card] = Rule(state, frozenset(needs))
         return state
 
     return register
 
 
-@rule(Card.PREPARATION, Evidence.EVENTS | Evidence.AMOUNTS)
+@rule(Card.PREPARATION, Source.AMOUNTS, Event.LEFT_PREPARATION)
 def preparation(run: Run) -> Milestone:
     """Preparation is timed from the last change of the price."""
     start = observed("start_date", "price_change")
@@ -72,7 +72,7 @@ def preparation(run: Run) -> Milestone:
     )
 
 
-@rule(Card.BACK_OFFICE, Evidence.EVENTS | Evidence.HISTORY)
+@rule(Card.BACK_OFFICE, Event.PASSED_BACK_OFFICE)
 def back_office(run: Run) -> Milestone:
     """The back office is done when it passes the purchase on, not when it sends it back."""
     return Milestone(
@@ -82,7 +82,7 @@ def back_office(run: Run) -> Milestone:
     )
 
 
-@rule(Card.SPECIFICATION, Evidence.EVENTS | Evidence.REQUESTS)
+@rule(Card.SPECIFICATION, Source.REQUESTS, Event.ENTERED_SPECIFICATION, Event.PASSED_SPECIFICATION)
 def specification(run: Run) -> Milestone:
     """A specification that is already being drafted is expected on the next working day."""
     begun = _entry(Event.ENTERED_SPECIFICATION)
@@ -99,7 +99,15 @@ def specification(run: Run) -> Milestone:
     )
 
 
-@rule(Card.CLASSIFIER_CHECK, Evidence.STATE | Evidence.EVENTS | Evidence.REQUESTS | Evidence.HISTORY)
+@rule(
+    Card.CLASSIFIER_CHECK,
+    Source.STATE,
+    Source.REQUESTS,
+    Event.CLASSIFIER_CHECKED,
+    Event.ENTERED_CLASSIFIER_CHECK,
+    Event.ENTERED_SPECIFICATION,
+    Event.ENTERED_SPECIFICATION_ANYHOW,
+)
 def classifier_check(run: Run) -> Milestone:
     """The codes are checked along with the back office's review or the specification, if any."""
     days = STATE_LEAD_DAYS[State.CLASSIFIER_CHECK]
@@ -116,17 +124,14 @@ def classifier_check(run: Run) -> Milestone:
     )
 
 
-@rule(Card.PREPARATION_MARKER, Evidence.HISTORY)
-@rule(Card.PUBLICATION_MARKER, Evidence.HISTORY)
+@rule(Card.PREPARATION_MARKER)
+@rule(Card.PUBLICATION_MARKER)
 def common_marker(run: Run) -> Marker:
     """Every purchase shows these two information cards."""
     return Marker()
 
 
-_APPROVAL = Evidence.STATE | Evidence.AMOUNTS | Evidence.EVENTS | Evidence.REQUESTS | Evidence.HISTORY
-
-
-@rule(Card.PRICE_APPROVAL, _APPROVAL)
+@rule(Card.PRICE_APPROVAL, Source.STATE, Source.AMOUNTS, Source.REQUESTS, Event.ENTERED_PRICE_MATCHING)
 def price_approval(run: Run) -> Milestone:
     """An agreed justification counts even while a newer request is still open."""
 
@@ -156,7 +161,7 @@ def price_approval(run: Run) -> Milestone:
     )
 
 
-@rule(Card.DOCUMENTS, _APPROVAL)
+@rule(Card.DOCUMENTS, Source.STATE, Source.AMOUNTS, Source.REQUESTS, Event.ENTERED_DOCUMENTS)
 def documents(run: Run) -> Milestone:
     """Small purchases wait for the agreement. For large ones an approval without a veto will do."""
 
@@ -190,7 +195,7 @@ def documents(run: Run) -> Milestone:
     )
 
 
-@rule(Card.BUDGET_GROUP, _APPROVAL & ~Evidence.STATE)
+@rule(Card.BUDGET_GROUP, Source.AMOUNTS, Source.REQUESTS, Event.CHAIR_DECIDED)
 def budget_group(run: Run) -> Milestone:
     """The working group decides on the same request as the tender documents."""
     is_deciding = all_of(
@@ -212,13 +217,13 @@ def budget_group(run: Run) -> Milestone:
     )
 
 
-@rule(Card.EARLY_CHANGE, Evidence.REQUESTS)
+@rule(Card.EARLY_CHANGE, Source.REQUESTS)
 def early_change(run: Run) -> Milestone:
     """A change before export takes a day less when it runs beside another open request."""
     return _change_request(run, "early_change", case(("has_other_open_request", 1), otherwise=2))
 
 
-@rule(Card.MANAGEMENT, Evidence.EVENTS | Evidence.HISTORY)
+@rule(Card.MANAGEMENT, Event.MANAGEMENT_ACCEPTED)
 def management(run: Run) -> Milestone:
     """Management accepts on the day of the last approval. A withdrawn acceptance is no fact."""
     approval = first_of(run.estimate(Card.BUDGET_GROUP), run.estimate(Card.DOCUMENTS))
@@ -228,7 +233,7 @@ def management(run: Run) -> Milestone:
     )
 
 
-@rule(Card.SCHEDULE_INCLUSION, Evidence.EVENTS | Evidence.HISTORY)
+@rule(Card.SCHEDULE_INCLUSION, Event.INCLUDED_IN_SCHEDULE)
 def schedule_inclusion(run: Run) -> Milestone:
     """A planner includes the purchase as soon as everything before it is through."""
     earlier = (Card.MANAGEMENT, Card.EARLY_CHANGE, Card.BUDGET_GROUP, Card.DOCUMENTS)
@@ -238,13 +243,13 @@ def schedule_inclusion(run: Run) -> Milestone:
     )
 
 
-@rule(Card.LOT_EXPORT, Evidence.LOTS | Evidence.HISTORY)
+@rule(Card.LOT_EXPORT, Source.LOTS)
 def lot_export(run: Run) -> Milestone:
     """The lot is exported once it appears in the catalog."""
     return Milestone(fact="export_date", forecast=_fixed_lead(run, Card.LOT_EXPORT))
 
 
-@rule(Card.EXECUTIVE_REVIEW, Evidence.AMOUNTS | Evidence.HISTORY)
+@rule(Card.EXECUTIVE_REVIEW, Source.AMOUNTS)
 def executive_review(run: Run) -> Milestone:
     """The executive office sits on the Monday after the export."""
     is_large = f"type_group IS NOT NULL AND amount >= {3 * MILLION}"
@@ -256,7 +261,7 @@ def executive_review(run: Run) -> Milestone:
     )
 
 
-@rule(Card.OVERSIGHT, Evidence.HISTORY)
+@rule(Card.OVERSIGHT)
 def oversight(run: Run) -> Milestone:
     """The oversight committee sits two working days after the export."""
     return Milestone(
@@ -267,7 +272,7 @@ def oversight(run: Run) -> Milestone:
     )
 
 
-@rule(Card.EXAMINATION, Evidence.AMOUNTS | Evidence.LOTS | Evidence.HISTORY)
+@rule(Card.EXAMINATION, Source.AMOUNTS, Source.LOTS)
 def examination(run: Run) -> Milestone:
     """The price examination follows whichever body saw the purchase last."""
     is_executive = any_of(IS_EXECUTIVE_TYPE, f"amount >= {100 * MILLION}")
@@ -285,7 +290,7 @@ def examination(run: Run) -> Milestone:
     )
 
 
-@rule(Card.MAYOR, Evidence.AMOUNTS | Evidence.EVENTS | Evidence.HISTORY)
+@rule(Card.MAYOR, Source.AMOUNTS, Event.PUBLICATION_APPROVED)
 def mayor(run: Run) -> Milestone:
     """The mayor's approval stays a fact even if the flag was cleared afterwards."""
     return Milestone(
@@ -295,19 +300,19 @@ def mayor(run: Run) -> Milestone:
     )
 
 
-@rule(Card.LATE_CHANGE, Evidence.REQUESTS)
+@rule(Card.LATE_CHANGE, Source.REQUESTS)
 def late_change(run: Run) -> Milestone:
     """A change after export, on any of its four threads."""
     return _change_request(run, "late_change", 2)
 
 
-@rule(Card.REVIEW_MARKER, Evidence.HISTORY)
+@rule(Card.REVIEW_MARKER)
 def review_marker(run: Run) -> Marker:
     """Shown once the purchase has any card on the tab of external reviews."""
     return Marker(run.has_any(external_review_cards(run.tables.codes)))
 
 
-@rule(Card.SCHEDULE_PUBLISHED, Evidence.AMOUNTS | Evidence.EVENTS | Evidence.HISTORY)
+@rule(Card.SCHEDULE_PUBLISHED, Source.AMOUNTS, Event.PUBLICATION_APPROVED)
 def schedule_published(run: Run) -> Milestone:
     """The schedule closes on the 1st and the 15th and appears three working days later."""
     is_reviewed = f"amount >= {3 * MILLION}"
@@ -325,7 +330,7 @@ def schedule_published(run: Run) -> Milestone:
     )
 
 
-@rule(Card.NOTICE_PUBLISHED, Evidence.AMOUNTS | Evidence.HISTORY)
+@rule(Card.NOTICE_PUBLISHED, Source.AMOUNTS)
 def notice_published(run: Run) -> Milestone:
     """A mid-sized tender waits for the committee and the schedule, and needs a committee date."""
     committee, schedule = run.estimate(Card.COMMITTEE), run.estimate(Card.SCHEDULE_PUBLISHED)
@@ -342,7 +347,7 @@ def notice_published(run: Run) -> Milestone:
     )
 
 
-@rule(Card.BIDS_CLOSE, Evidence.LOTS | Evidence.HISTORY)
+@rule(Card.BIDS_CLOSE, Source.LOTS)
 def bids_close(run: Run) -> Milestone:
     """A closing date in the catalog is a fact, even if it lies ahead."""
     return Milestone(
@@ -350,7 +355,7 @@ def bids_close(run: Run) -> Milestone:
     )
 
 
-@rule(Card.FINAL_PROTOCOL, Evidence.AMOUNTS | Evidence.HISTORY)
+@rule(Card.FINAL_PROTOCOL, Source.AMOUNTS)
 def final_protocol(run: Run) -> Milestone:
     """Judging the bids takes longest for a large auction and least for a small one."""
     days = case(
@@ -363,13 +368,13 @@ def final_protocol(run: Run) -> Milestone:
     )
 
 
-@rule(Card.TENDER_MARKER, Evidence.HISTORY)
+@rule(Card.TENDER_MARKER)
 def tender_marker(run: Run) -> Marker:
     """Shown on tenders."""
     return Marker(IS_TENDER)
 
 
-@rule(Card.DRAFT_CONTRACT, Evidence.REQUESTS | Evidence.HISTORY)
+@rule(Card.DRAFT_CONTRACT, Source.REQUESTS)
 def draft_contract(run: Run) -> Milestone:
     """A draft on any thread can be the fact; the forecast follows the thread of the method."""
     request = f"if({IS_SINGLE_SUPPLIER}, direct_contract, tender_contract)"
@@ -388,7 +393,7 @@ def draft_contract(run: Run) -> Milestone:
     )
 
 
-@rule(Card.CONTRACT_SIGNED, Evidence.HISTORY)
+@rule(Card.CONTRACT_SIGNED)
 def contract_signed(run: Run) -> Milestone:
     """Signing is timed from the award, however the draft is getting on."""
     _, days = FIXED_LEADS[Card.CONTRACT_SIGNED]
@@ -397,13 +402,13 @@ def contract_signed(run: Run) -> Milestone:
     )
 
 
-@rule(Card.CONTRACT_MARKER, Evidence.HISTORY)
+@rule(Card.CONTRACT_MARKER)
 def contract_marker(run: Run) -> Marker:
     """Shown on purchases that end in a contract."""
     return Marker(ENDS_IN_CONTRACT)
 
 
-@rule(Card.EXECUTION, Evidence.CODE | Evidence.CHECKPOINTS | Evidence.HISTORY)
+@rule(Card.EXECUTION, Source.CODE, Source.CHECKPOINTS)
 def execution(run: Run) -> Milestone:
     """A contract with an end date is forecast by its checkpoints, any other by its duration."""
 

@@ -5,15 +5,12 @@ that need no shuffle.
 """
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 
-from tenderline.functions.sql import Sql, aliased, case, translate
+from tenderline.functions.sql import Sql, aliased, bind, case, struct, translate
 from tenderline.operators.headers import gate
-from tenderline.operators.history import VALUES
-from tenderline.plans.evidence import Evidence, gather
+from tenderline.plans.evidence import GATE_NEEDS, gather
 from tenderline.plans.milestones import Run
 from tenderline.plans.rules import RULES
 from tenderline.settings import Settings
@@ -48,30 +45,24 @@ def judge(
     traced: bool = False,
 ) -> DataFrame:
     """The `outcomes` of evidence that is already gathered, with its columns `carry` kept."""
-    keep = ["purchase_id", "code", f"{gate(tables.codes, settings)} AS gate", *carry]
-    evaluated = _run_of(RULES, tables, settings).evaluate(evidence, keep, traced)
+    entries = _run_of(RULES, tables, settings, traced).entries()
+    only_marker = _run_of([Card.PREPARATION_MARKER], tables, settings, traced).entries()
+    allowed = case(("gate = 'eligible'", entries), ("gate = 'no_price'", only_marker), otherwise="array()")
+    gated = evidence.selectExpr("*", f"{gate(tables.codes, settings)} AS gate")
+    judged = gated.selectExpr("purchase_id", "code", "gate", *carry, _until_first_error(allowed))
 
-    allowed = case(
-        ("gate = 'eligible'", "entries"),
-        ("gate = 'no_price'", f"filter(entries, e -> e.card_id = {Card.PREPARATION_MARKER})"),
-        otherwise="array()",
-    )
-    judged = evaluated.selectExpr(
-        "*",
-        f"{allowed} AS allowed",
-        "get(filter(allowed, e -> e.error IS NOT NULL), 0) AS failure",
-        "coalesce(array_position(allowed, failure) - 1, size(allowed)) AS rows_made",
-        "if(gate = 'not_found', gate, failure.error) AS error",
-    )
-    status = case(("gate != 'eligible'", "gate"), ("failure IS NULL", "'ok'"), otherwise="'failed'")
+    error = "if(gate = 'not_found', gate, failure.error)"
     return judged.selectExpr(
         "purchase_id",
         "code",
-        *aliased(status=status, card_id="failure.card_id"),
-        "error",
-        "rows_made",
-        f"{error_message('error', 'failure.card_id')} AS message",
-        "slice(allowed, 1, rows_made) AS timeline",
+        *aliased(
+            status=case(("gate != 'eligible'", "gate"), ("failure IS NULL", "'ok'"), otherwise="'failed'"),
+            card_id="failure.card_id",
+            error=error,
+            rows_made="CAST(size(timeline) AS BIGINT)",
+            message=error_message(error, "failure.card_id"),
+        ),
+        "timeline",
         *carry,
     )
 
@@ -83,7 +74,7 @@ def timeline(tables: Tables, settings: Settings) -> DataFrame:
 
 def timeline_rows(results: DataFrame) -> DataFrame:
     """Unfold the `timeline` arrays of `outcomes` into rows."""
-    unfolded = results.selectExpr("purchase_id", "posexplode_outer(timeline) AS (position, entry)").where("position IS NOT NULL")
+    unfolded = results.selectExpr("purchase_id", "posexplode(timeline) AS (position, entry)")
     return unfolded.selectExpr("purchase_id", "position + 1 AS seq", "entry.*")
 
 
@@ -94,7 +85,7 @@ def statuses(tables: Tables, settings: Settings) -> DataFrame:
 
 def gates(tables: Tables, settings: Settings) -> DataFrame:
     """The gate `status` of each purchase, with the `start_date` of those that are 'eligible'."""
-    return gather(tables, settings, Evidence.GATES).selectExpr(
+    return gather(tables, settings, GATE_NEEDS).selectExpr(
         "purchase_id",
         f"{gate(tables.codes, settings)} AS status",
         "if(status = 'eligible', start_date, NULL) AS start_date",
@@ -107,21 +98,12 @@ def card_rows(tables: Tables, settings: Settings, cards: Sequence[Card]) -> Data
     Other cards are read from the stored history. A row that cannot be dated holds nothing but
     its `error`, and is the last of its purchase.
     """
-    evidence = gather(tables, settings, reduce(or_, (RULES[card].needs for card in cards)))
-    first_error = "array_position(transform(entries, e -> e.error IS NOT NULL), true)"
-    until_error = f"slice(entries, 1, coalesce(nullif({first_error}, 0), size(entries)))"
-    unfolded = (
-        _run_of(cards, tables, settings)
-        .evaluate(evidence, ["purchase_id"])
-        .selectExpr("purchase_id", f"posexplode({until_error}) AS (position, entry)")
-    )
-    return unfolded.selectExpr(
-        "purchase_id",
-        "position + 1 AS seq",
-        "entry.card_id",
-        *(f"if(entry.error IS NULL, entry.{c}, NULL) AS {c}" for c in ("date_type", *VALUES)),
-        "entry.error",
-    )
+    run = _run_of(cards, tables, settings)
+    needs = {need for card in cards for need in RULES[card].needs}
+    evidence = gather(tables, settings, needs, run.stored_cards)
+    judged = evidence.selectExpr("purchase_id", _until_first_error(run.entries()))
+    with_failure = "if(failure IS NULL, timeline, array_append(timeline, failure)) AS timeline"
+    return timeline_rows(judged.selectExpr("purchase_id", with_failure))
 
 
 def error_message(error: Sql, card_id: Sql) -> Sql:
@@ -130,9 +112,21 @@ def error_message(error: Sql, card_id: Sql) -> Sql:
     return f"concat({translate(error, MESSAGES, 'STRING')}, {at_card})"
 
 
-def _run_of(cards: Iterable[Card], tables: Tables, settings: Settings) -> Run:
-    run, chosen = Run(tables, settings), set(cards)
+def _run_of(cards: Iterable[Card], tables: Tables, settings: Settings, traced: bool = False) -> Run:
+    run, chosen = Run(tables, settings, traced), set(cards)
     for card in Card:
         if card in chosen:
             run.add(card, RULES[card].state(run))
     return run
+
+
+def _until_first_error(entries: Sql) -> Sql:
+    """Split `entries` into the columns `failure`, the first with an error, and the `timeline` before it.
+
+    They come out of a generator, below which Spark moves neither filters nor projections. So the
+    rules run once per purchase, whatever is done with the result.
+    """
+    ends_here = "array_append(transform(entries, e -> e.error IS NOT NULL), true)"
+    good = f"CAST(array_position({ends_here}, true) - 1 AS INT)"
+    split = struct(timeline="slice(entries, 1, good)", failure="get(entries, good)")
+    return f"inline(array({bind('entries', entries, bind('good', good, split))}))"

@@ -43,7 +43,7 @@ def stream_stalled_purchases(
     spark: SparkSession, folder: str, settings: Settings = SETTINGS
 ) -> DataFrame:
     """The stretches of more than 30 days in which nothing was logged on an unfinished purchase."""
-    return _catch_up(spark, folder, monitors.SilencesJob, settings.today)
+    return _catch_up(spark, folder, monitors.SilencesJob, settings)
 
 
 def stream_slip_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,8 +51,10 @@ def stream_slip_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return _catch_up(spark, folder, monitors.SlipAlertsJob)
 
 
-def _catch_up(spark: SparkSession, folder: str, job: type[StreamJob], *arguments) -> DataFrame:
+def _catch_up(
+    spark: SparkSession, folder: str, job: type[StreamJob], settings: Settings = SETTINGS
+) -> DataFrame:
     path = table_path(folder, job.source)
     stream = read_stream(spark, path, job.source, maxBytesPerTrigger=BATCH_BYTES)
     tables = Tables.from_parquet(spark, folder).validate(job.source)
-    return job(tables, scratch_path(spark, "stream"), *arguments).catch_up(stream)
+    return job(tables, scratch_path(spark, "stream"), settings).catch_up(stream)

@@ -1,7 +1,9 @@
 """What differs between one run, or one organisation, and the next."""
 
+import tomllib
 from dataclasses import dataclass
 from datetime import date
+from pathlib import Path
 
 
 @dataclass(frozen=True)
@@ -26,3 +28,10 @@ class Settings:
     planner_groups: tuple[int, ...] = (42,)
     classifier_groups: tuple[int, ...] = (61, 62, 63)
     first_schedule_year: int = 2021
+
+    @classmethod
+    def from_toml(cls, path: str | Path) -> "Settings":
+        """Read the attributes from a TOML file. Without `today`, the run speaks for the present day."""
+        stated = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        values = {name: tuple(value) if isinstance(value, list) else value for name, value in stated.items()}
+        return cls(**{"today": date.today()} | values)

@@ -6,12 +6,14 @@ work out again only the keys that a batch touches.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tenderline.functions.sql import is_in
 from tenderline.operators.skew import is_small, lookup
+from tenderline.settings import Settings
 from tenderline.sources.schemas import SCHEMAS, ddl
 from tenderline.sources.sinks import UpsertTable
 from tenderline.sources.tables import Tables
@@ -39,11 +41,16 @@ class StreamJob(ABC):
     source = "activity_log"
     output_mode = "append"
 
-    def __init__(self, tables: Tables, folder: str):
+    def __init__(self, tables: Tables, folder: str, settings: Settings):
         self.tables = tables
+        self.settings = settings
         self.spark = tables.spark
         self.folder = str(folder).rstrip("/")
 
+    def keyed_table(self, name: str, columns: Mapping[str, str], keys: Sequence[str]) -> UpsertTable:
+        """The job's table `name`."""
+        return UpsertTable(self.spark, f"{self.folder}/{name}", columns, keys)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job."""
         return stream

@@ -6,8 +6,9 @@ from tenderline.functions.dates import day_of
 from tenderline.functions.sql import case, named, struct
 from tenderline.functions.text import fold
 from tenderline.operators.skew import lookup
+from tenderline.settings import Settings
 from tenderline.sources.schemas import SCHEMAS, TIMESTAMP
-from tenderline.sources.sinks import AppendTable, UpsertTable, batch_name
+from tenderline.sources.sinks import AppendTable, batch_name
 from tenderline.sources.tables import Tables
 from tenderline.streaming.job import AggregateJob, StreamJob, matching
 
@@ -30,8 +31,8 @@ class LogIngestJob(StreamJob):
     search to the dates of the batch.
     """
 
-    def __init__(self, tables: Tables, folder: str):
-        super().__init__(tables, folder)
+    def __init__(self, tables: Tables, folder: str, settings: Settings):
+        super().__init__(tables, folder, settings)
         self.accepted = AppendTable(self.spark, f"{folder}/accepted", LANDED_COLUMNS, ["log_date"])
         self.quarantine = AppendTable(
             self.spark, f"{folder}/quarantine", LANDED_COLUMNS | {"outcome": "string"}
@@ -75,10 +76,10 @@ class LogIngestJob(StreamJob):
 class FieldValuesJob(AggregateJob):
     """Keeps the present value of every field of every activity. A late row never wins."""
 
-    def __init__(self, tables: Tables, folder: str):
-        super().__init__(tables, folder)
+    def __init__(self, tables: Tables, folder: str, settings: Settings):
+        super().__init__(tables, folder, settings)
         keys = ["activity_id", "field_name"]
-        self.table = UpsertTable(self.spark, f"{folder}/field_values", FIELD_COLUMNS, keys)
+        self.table = self.keyed_table("field_values", FIELD_COLUMNS, keys)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         change = struct("logged_at", "log_id", "account", current_value="new_value")

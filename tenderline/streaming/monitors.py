@@ -1,7 +1,5 @@
 """Running views of throughput, turnaround and delay, corrected whenever a late row arrives."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 
 from tenderline import vocabulary as v
@@ -13,8 +11,8 @@ from tenderline.operators.history import IS_DATED_FORECAST, MILESTONE, VERSION_O
 from tenderline.operators.relations import of_kind
 from tenderline.operators.sequences import with_previous
 from tenderline.operators.skew import lookup
+from tenderline.settings import Settings
 from tenderline.sources.schemas import TIMESTAMP
-from tenderline.sources.sinks import UpsertTable
 from tenderline.sources.tables import Tables
 from tenderline.streaming.job import AggregateJob, StreamJob, accumulate, matching
 from tenderline.vocabulary import State
@@ -28,12 +26,12 @@ class DailyTransitionsJob(StreamJob):
 
     GROUP = {"log_date": "date", "owner_code": "int", "state_code": "int"}
 
-    def __init__(self, tables: Tables, folder: str):
-        super().__init__(tables, folder)
+    def __init__(self, tables: Tables, folder: str, settings: Settings):
+        super().__init__(tables, folder, settings)
         entry = self.GROUP | {"log_id": "bigint", "purchase_id": "bigint"}
         count = self.GROUP | {"entries": "bigint", "purchases": "bigint"}
-        self.entries = UpsertTable(self.spark, f"{folder}/entries", entry, ["log_date", "log_id"])
-        self.counts = UpsertTable(self.spark, f"{folder}/counts", count, list(self.GROUP))
+        self.entries = self.keyed_table("entries", entry, ["log_date", "log_id"])
+        self.counts = self.keyed_table("counts", count, list(self.GROUP))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return listed_state_entries(stream, self.tables.codes.states.codes).selectExpr(
@@ -68,10 +66,10 @@ class ApprovalTimesJob(StreamJob):
         "turnaround_days": "int",
     }
 
-    def __init__(self, tables: Tables, folder: str):
-        super().__init__(tables, folder)
-        self.events = UpsertTable(self.spark, f"{folder}/events", self.EVENT, ["request_id", "log_id"])
-        self.times = UpsertTable(self.spark, f"{folder}/times", self.TURNAROUND, ["request_id"])
+    def __init__(self, tables: Tables, folder: str, settings: Settings):
+        super().__init__(tables, folder, settings)
+        self.events = self.keyed_table("events", self.EVENT, ["request_id", "log_id"])
+        self.times = self.keyed_table("times", self.TURNAROUND, ["request_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         events = listed_state_entries(stream, [State.ON_AGREEMENT, *self.OUTCOMES])
@@ -119,10 +117,9 @@ class SilencesJob(AggregateJob):
 
     ACTIVITY = {"activity_id": "bigint", "active_days": "array<date>", "ended_on": "date"}
 
-    def __init__(self, tables: Tables, folder: str, today: date, quiet_days: int = 30):
-        super().__init__(tables, folder)
-        self.table = UpsertTable(self.spark, f"{folder}/active_days", self.ACTIVITY, ["activity_id"])
-        self.today = today
+    def __init__(self, tables: Tables, folder: str, settings: Settings, quiet_days: int = 30):
+        super().__init__(tables, folder, settings)
+        self.table = self.keyed_table("active_days", self.ACTIVITY, ["activity_id"])
         self.quiet_days = quiet_days
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -141,7 +138,7 @@ class SilencesJob(AggregateJob):
 
     def result(self) -> DataFrame:
         """One row per silence. `resumed_on` is null for one that lasts until today."""
-        last_day = f"least(ended_on, {literal(self.today)})"
+        last_day = f"least(ended_on, {literal(self.settings.today)})"
         return (
             self.table.read()
             .withColumnRenamed("activity_id", "purchase_id")
@@ -176,11 +173,11 @@ class SlipAlertsJob(StreamJob):
     ALERT = VERSION | {"previous_date": "date", "deviation_days": "int"}
     FORECAST = VERSION | {"version_no": "int", "indication": "int", "deviation_days": "int"}
 
-    def __init__(self, tables: Tables, folder: str):
-        super().__init__(tables, folder)
+    def __init__(self, tables: Tables, folder: str, settings: Settings):
+        super().__init__(tables, folder, settings)
         keys, verdict = ["purchase_id", "history_id"], self.ALERT | {"is_raised": "boolean"}
-        self.forecasts = UpsertTable(self.spark, f"{folder}/forecasts", self.FORECAST, keys)
-        self.alerts = UpsertTable(self.spark, f"{folder}/alerts", verdict, keys)
+        self.forecasts = self.keyed_table("forecasts", self.FORECAST, keys)
+        self.alerts = self.keyed_table("alerts", verdict, keys)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         planned = stream.where(f"{IS_DATED_FORECAST} AND {is_in('card_id', v.PLANNED_CARDS)}")

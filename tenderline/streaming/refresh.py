@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame
 
 from tenderline.operators.changes import touched_by
 from tenderline.plans.refresh import refresh
-from tenderline.settings import Settings
 from tenderline.sources.history_store import HistoryStore
 from tenderline.sources.sinks import batch_name
-from tenderline.sources.tables import Tables
 from tenderline.streaming.job import StreamJob
 
 RUN_PREFIX = "stream-"
@@ -20,10 +18,6 @@ class RefreshJob(StreamJob):
     therefore causes one more refresh, which appends nothing if nothing has changed.
     """
 
-    def __init__(self, tables: Tables, folder: str, settings: Settings):
-        super().__init__(tables, folder)
-        self.settings = settings
-
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where("activity_id IS NOT NULL").select("activity_id")
 

@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "8g",
             "spark.ui.showConsoleProgress": "false",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             # No result may depend on the time zone, so the tests run far from UTC.
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.checkpoint.dir": str(folder / "shared"),
@@ -46,3 +45,10 @@ def data_dir() -> Path:
 @pytest.fixture(scope="session")
 def messy_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("messy"), messy_rows(seed=7), files=3)
+
+
+@pytest.fixture(scope="module")
+def selected_cases(request) -> list[dict]:
+    """The parameters of the module's tests that will run, so that their work can be done side by side."""
+    own = (item for item in request.session.items if item.module is request.module)
+    return [item.callspec.params for item in own if hasattr(item, "callspec")]

@@ -1,6 +1,6 @@
 """Writing tables that a test builds, and comparing results."""
 
-from collections.abc import Callable, Hashable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from math import isclose
 from pathlib import Path
@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from tenderline.sources.schemas import EXAMINATION, SCHEMAS, TIMESTAMP
 
@@ -42,6 +43,15 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, schema)
 
 
+def frame(spark: SparkSession, **columns: Iterable) -> DataFrame:
+    """A DataFrame of the given columns, with types as Arrow infers them."""
+    return spark.createDataFrame(pa.table({name: list(values) for name, values in columns.items()}))
+
+
+def records(rows: DataFrame) -> list[dict]:
+    return rows.toArrow().to_pylist()
+
+
 def write_tables(folder: Path, rows: Mapping[str, list[dict]], files: int = 1) -> str:
     """Write all input tables to `folder`. Those that `rows` does not name are empty."""
     for name in SCHEMAS:

@@ -10,7 +10,7 @@ from tests.support import assert_same, database, fetch, side_by_side
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, cramped_spark, data_dir, messy_dir):
+def results(selected_cases, spark, cramped_spark, data_dir, messy_dir):
     """Both answers for each selected case. The messy tables take the paths meant for large data."""
     inputs = {"sample": (spark, str(data_dir / "sf0.01")), "messy": (cramped_spark, messy_dir)}
 
@@ -18,8 +18,7 @@ def results(request, spark, cramped_spark, data_dir, messy_dir):
         session, folder = inputs[tables]
         return QUERIES[name](session, folder).toArrow(), fetch(database(folder), plain_sql(name))
 
-    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
-    return side_by_side({(case["tables"], case["name"]): partial(answers, **case) for case in cases})
+    return side_by_side({(case["tables"], case["name"]): partial(answers, **case) for case in selected_cases})
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_plain_sql(name)])
