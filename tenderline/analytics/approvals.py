@@ -6,31 +6,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderline import vocabulary as v
-from tenderline.functions.dates import day_of
+from tenderline.functions.columns import named
 from tenderline.functions.log import enters
-from tenderline.functions.sql import aliased, literal, named, only_if
-from tenderline.operators.relations import of_kind
+from tenderline.operators.requests import all_requests
 from tenderline.sources.tables import Tables
 
 
 def workload(tables: Tables, today: date) -> DataFrame:
     """Each user's queue of reviews, and by how many working days their late approvals were late."""
-    due, approved = day_of("deadline_at"), day_of("approved_at")
-    is_late = f"verdict = {v.APPROVED} AND {approved} > {due}"
+    due, approved, verdict = F.to_date("deadline_at"), F.to_date("approved_at"), F.col("verdict")
+    is_waiting, is_late = verdict == v.WAITING, (verdict == v.APPROVED) & (approved > due)
     measures = {
-        "reviews": "count(*)",
-        "waiting": f"count_if(verdict = {v.WAITING})",
-        "overdue": f"count_if(verdict = {v.WAITING} AND {due} <= {literal(today)})",
-        "rejections": f"count_if(verdict = {v.REJECTED})",
-        "late_approvals": f"count_if({is_late})",
-        "mean_late_workdays": f"avg({only_if(is_late, tables.calendar.between(due, approved))})",
+        "reviews": F.count("*"),
+        "waiting": F.count_if(is_waiting),
+        "overdue": F.count_if(is_waiting & (due <= today)),
+        "rejections": F.count_if(verdict == v.REJECTED),
+        "late_approvals": F.count_if(is_late),
+        "mean_late_workdays": F.avg(F.when(is_late, tables.calendar.between(due, approved))),
     }
     return (
         tables.request_reviewer.where("user_id IS NOT NULL AND NOT is_deleted")
         .groupBy("user_id")
         .agg(*named(**measures))
         .join(tables.user_account, "user_id", "left")
-        .selectExpr("user_id", "account", *measures)
+        .select("user_id", "account", *measures)
     )
 
 
@@ -40,32 +39,27 @@ def survival(tables: Tables, today: date) -> DataFrame:
     An open request counts as at risk for as long as it has existed, so slow approvals are not
     left out just because they have not ended.
     """
-    now, threads = literal(today), tables.codes.threads.live()
+    threads, logged, created = tables.codes.threads.live(), F.to_date("logged_at"), F.col("created_date")
     # A request has at most one entry per day here, however often it was logged.
     decisions = (
-        tables.activity_log.where(f"{day_of('logged_at')} <= {now} AND {enters(*v.REQUEST_DECISIONS)}")
-        .groupBy("activity_id")
-        .agg(*named(days=f"collect_set({day_of('logged_at')})"))
+        tables.activity_log.where(enters(*v.REQUEST_DECISIONS) & (logged <= today))
+        .groupBy(F.col("activity_id").alias("request_id"))
+        .agg(F.collect_set(logged).alias("days"))
     )
-    created = day_of("created_at")
-    ages = (
-        of_kind(tables.activity, "request")
-        .where(f"{threads.contains('thread_code')} AND {created} <= {now}")
-        .join(decisions, "activity_id", "left")
-        .selectExpr(
-            *aliased(
-                thread_name=threads.text("thread_code", "folded_name"),
-                decided_on=f"array_min(filter(days, day -> day >= {created}))",
-                age_days=f"datediff(coalesce(decided_on, {now}), {created})",
-            )
-        )
+    age = F.datediff(F.coalesce("decided_on", F.lit(today)), created)
+    by_age = (
+        all_requests(tables.activity)
+        .where(threads.contains() & (created <= today))
+        .join(decisions, "request_id", "left")
+        .withColumn("decided_on", F.array_min(F.filter("days", lambda day: day >= created)))
+        .groupBy(named(thread_name=threads.folded_name(), age_days=age))
+        .agg(F.count("*").alias("requests"), F.count("decided_on").alias("decided"))
     )
-    at_risk = "sum(requests) OVER (PARTITION BY thread_name ORDER BY age_days DESC) AS at_risk"
-    so_far = Window.partitionBy("thread_name").orderBy("age_days")
+    thread = Window.partitionBy("thread_name")
+    at_risk = F.sum("requests").over(thread.orderBy(F.desc("age_days")))
+    still_open = F.product(1 - F.col("decided") / F.col("at_risk")).over(thread.orderBy("age_days"))
     return (
-        ages.groupBy("thread_name", "age_days")
-        .agg(*named(requests="count(*)", decided="count(decided_on)"))
-        .selectExpr("thread_name", "age_days", at_risk, "decided")
+        by_age.select("thread_name", "age_days", at_risk.alias("at_risk"), "decided")
         .where("decided > 0")
-        .withColumn("still_open", F.product(F.expr("1 - decided / at_risk")).over(so_far))
+        .withColumn("still_open", still_open)
     )

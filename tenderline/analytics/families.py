@@ -1,12 +1,12 @@
 """Purchases that hang together and should be planned together."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tenderline.functions.sql import named
 from tenderline.operators.graph import connected_components
+from tenderline.operators.hierarchy import ids_of_kind
 from tenderline.operators.relational import union_all
-from tenderline.operators.relations import of_kind, to_children
-from tenderline.operators.skew import find_hot_keys, lookup
+from tenderline.operators.skew import HotKeys, find_hot_keys, lookup
 from tenderline.sources.tables import Tables
 
 
@@ -15,29 +15,28 @@ def families(tables: Tables) -> DataFrame:
 
     A family goes by its lowest purchase id, and ends with its latest planned execution.
     """
-    ids = tables.purchase.select("purchase_id")
-    children = to_children(tables.activity_relation, ids, "purchase_id", "other")
-    requests = of_kind(tables.activity, "request").selectExpr("activity_id AS other")
-    lots = tables.purchase.where("lot_entity_id IS NOT NULL")
-    links = union_all(
-        [
-            lookup(children, ids.toDF("other"), "other").selectExpr("purchase_id AS a", "other AS b"),
-            _stars(lookup(children, requests, "other")),
-            _stars(lots.selectExpr("purchase_id", "lot_entity_id AS other")),
-        ]
-    )
-    roots = connected_components(links).selectExpr("node AS purchase_id", "root AS family_id")
-    members = tables.purchase.join(roots, "purchase_id", "left").selectExpr(
-        "purchase_id", "coalesce(family_id, purchase_id) AS family_id", "execution_date"
+    hierarchy, ids = tables.hierarchy, tables.purchase.select("purchase_id")
+    requests = ids_of_kind(tables.activity, "request", "request_id")
+    by_request = hierarchy.between(ids, "purchase_id", requests, "request_id")
+    by_lot = tables.purchase.where("lot_entity_id IS NOT NULL")
+    links = [
+        hierarchy.between(ids.toDF("a"), "a", ids.toDF("b"), "b"),
+        _stars(by_request, "request_id", hierarchy.hot_children.on("request_id")),
+        _stars(by_lot, "lot_entity_id"),
+    ]
+    roots = connected_components(union_all(links)).toDF("purchase_id", "root")
+    members = tables.purchase.join(roots, "purchase_id", "left").select(
+        "purchase_id", F.coalesce("root", "purchase_id").alias("family_id"), "execution_date"
     )
     totals = members.groupBy("family_id").agg(
-        *named(family_size="count(*)", family_end="max(execution_date)")
+        F.count("*").alias("family_size"), F.max("execution_date").alias("family_end")
     )
-    described = lookup(members, totals, "family_id", hot=find_hot_keys(roots, "family_id"))
+    described = lookup(members, totals, "family_id", hot=find_hot_keys(roots, "root").on("family_id"))
     return described.select("purchase_id", "family_id", "family_size", "family_end")
 
 
-def _stars(sharing: DataFrame) -> DataFrame:
-    """Link the purchases that share an `other` to the lowest of them, not each to each."""
-    centres = sharing.groupBy("other").agg(*named(b="min(purchase_id)", last="max(purchase_id)"))
-    return lookup(sharing, centres.where("b != last"), "other").selectExpr("purchase_id AS a", "b")
+def _stars(sharing: DataFrame, key: str, hot: HotKeys | None = None) -> DataFrame:
+    """Link the purchases that share a `key` to the lowest of them, not each to each."""
+    centres = sharing.groupBy(key).agg(F.min("purchase_id").alias("first"), F.max("purchase_id").alias("last"))
+    linked = lookup(sharing, centres.where("first != last"), key, hot=hot)
+    return linked.select("purchase_id", "first").toDF("a", "b")

@@ -2,152 +2,145 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tenderline.functions.dates import day_of, plan_distance, plan_indication
-from tenderline.functions.purchases import IS_COMPETITIVE
-from tenderline.functions.sql import aliased, case, holds, is_in, literal, named, only_if, translate
+from tenderline import vocabulary as v
+from tenderline.functions.columns import constant_array, holds, named, or_zero
+from tenderline.functions.dates import plan_distance, plan_indication
+from tenderline.functions.purchases import is_single_supplier
 from tenderline.operators.amounts import money_total, priced_purchases
 from tenderline.operators.headers import purchase_states
 from tenderline.operators.history import (
-    IS_DATED_FORECAST,
     MILESTONE,
     VERSION_ORDER,
     current_facts,
+    dated_forecasts,
     last_estimates,
+    of_cards,
 )
 from tenderline.operators.sequences import with_previous
 from tenderline.operators.skew import lookup
 from tenderline.plans.rules import FIXED_LEADS
 from tenderline.sources.tables import Tables
-from tenderline.vocabulary import (
-    CANCELLED_PURCHASE_STATES,
-    COMMITTEE_CARDS,
-    FORECAST,
-    MILLION,
-    PLANNED_CARDS,
-    Card,
-)
+from tenderline.vocabulary import FORECAST, MILLION, Card
 
 
 def accuracy(history: DataFrame) -> DataFrame:
-    """The errors, in calendar days, of all forecasts whose fact is known, by card and horizon."""
-    ahead = f"datediff(estimated_date, {day_of('created_at')})"
-    horizon = case((f"{ahead} <= 7", "'week'"), (f"{ahead} <= 30", "'month'"), otherwise="'longer'")
-    forecasts = history.where(f"{IS_DATED_FORECAST} AND created_at IS NOT NULL")
+    """The errors, in calendar days, of all forecasts whose fact is known, by card and horizon.
+
+    The errors are counted by value first, so the exact median holds days in memory and not rows.
+    """
+    ahead = F.datediff("estimated_date", F.to_date("created_at"))
+    horizon = F.when(ahead <= 7, "week").when(ahead <= 30, "month").otherwise("longer")
     histogram = (
-        lookup(forecasts, current_facts(history), MILESTONE)
-        .groupBy("card_id", *named(horizon=horizon, error="datediff(fact_date, estimated_date)"))
+        lookup(dated_forecasts(history).where("created_at IS NOT NULL"), current_facts(history), MILESTONE)
+        .groupBy("card_id", *named(horizon=horizon, error=F.datediff("fact_date", "estimated_date")))
         .count()
     )
+    error, count = F.col("error"), F.col("count")
     return histogram.groupBy("card_id", "horizon").agg(
-        *named(
-            forecasts="sum(count)",
-            mean_error="sum(error * count) / sum(count)",
-            mean_abs_error="sum(abs(error) * count) / sum(count)",
-            median_abs_error="percentile(abs(error), 0.5, count)",
-            share_within_3="sum(if(abs(error) <= 3, count, 0)) / sum(count)",
-        )
+        F.sum(count).alias("forecasts"),
+        (F.sum(error * count) / F.sum(count)).alias("mean_error"),
+        (F.sum(F.abs(error) * count) / F.sum(count)).alias("mean_abs_error"),
+        F.percentile(F.abs(error), 0.5, count).alias("median_abs_error"),
+        (F.sum(F.when(F.abs(error) <= 3, count).otherwise(0)) / F.sum(count)).alias("share_within_3"),
     )
 
 
 def drift(history: DataFrame) -> DataFrame:
     """How often and how far the forecast of each purchase and card has moved between versions."""
-    forecasts = history.where(IS_DATED_FORECAST).select(*MILESTONE, *VERSION_ORDER, "estimated_date")
-    move = "datediff(estimated_date, previous.estimated_date)"
-    first_date = f"max({only_if('previous IS NULL', 'estimated_date')})"
-    net_days = f"CAST(coalesce(sum({move}), 0) AS INT)"
+    forecasts = dated_forecasts(history).select(*MILESTONE, *VERSION_ORDER, "estimated_date")
+    move = F.datediff("estimated_date", "previous.estimated_date")
+    first_date = F.max(F.when(F.isnull("previous"), F.col("estimated_date")))
+    net_days = or_zero(F.sum(move)).cast("int")
     return (
         with_previous(forecasts, MILESTONE, VERSION_ORDER, ["estimated_date"])
         .groupBy(*MILESTONE)
         .agg(
-            *named(
-                versions="count(*)",
-                first_date=first_date,
-                last_date=f"date_add({first_date}, {net_days})",
-                net_days=net_days,
-                postponements=f"count_if({move} > 0)",
-                advances=f"count_if({move} < 0)",
-                largest_slip=f"greatest(max({move}), 0)",
-            )
+            F.count("*").alias("versions"),
+            first_date.alias("first_date"),
+            F.date_add(first_date, net_days).alias("last_date"),
+            net_days.alias("net_days"),
+            F.count_if(move > 0).alias("postponements"),
+            F.count_if(move < 0).alias("advances"),
+            F.greatest(F.max(move), F.lit(0)).alias("largest_slip"),
         )
     )
 
 
 def plan_deviations(tables: Tables) -> DataFrame:
     """The stored notice and execution dates against the plans that the purchases have now."""
-    plan_date = case(
-        (f"card_id = {Card.NOTICE_PUBLISHED}", "limit_date"),
-        (f"date_type = {FORECAST}", "coalesce(contract_end_date, execution_date)"),
-        otherwise="execution_date",
+    day = F.col("estimated_date")
+    plan = (
+        F.when(F.col("card_id") == Card.NOTICE_PUBLISHED, F.col("limit_date"))
+        .when(F.col("date_type") == FORECAST, F.coalesce("contract_end_date", "execution_date"))
+        .otherwise(F.col("execution_date"))
     )
     return (
-        last_estimates(tables.forecast_history.where(is_in("card_id", PLANNED_CARDS)))
+        last_estimates(of_cards(tables.forecast_history, *v.PLANNED_CARDS))
         .join(tables.purchase, "purchase_id")
-        .selectExpr(
+        .where(plan.isNotNull())
+        .select(
             *MILESTONE,
             "date_type",
-            f"{plan_date} AS plan_date",
-            "estimated_date",
-            f"{plan_indication('estimated_date', 'plan_date')} AS indication",
-            f"{plan_distance('estimated_date', 'plan_date')} AS deviation_days",
+            plan.alias("plan_date"),
+            day,
+            plan_indication(day, plan).alias("indication"),
+            plan_distance(day, plan).alias("deviation_days"),
         )
-        .where("plan_date IS NOT NULL")
     )
 
 
 def committee_coverage(tables: Tables) -> DataFrame:
     """The committee dates that another system supplied, and the large purchases that lack one."""
-    supplied = last_estimates(tables.forecast_history.where(is_in("card_id", COMMITTEE_CARDS)))
-    cards = ", ".join(map(literal, COMMITTEE_CARDS))
+    supplied = last_estimates(of_cards(tables.forecast_history, *v.COMMITTEE_CARDS))
+    is_missing = F.isnull("estimated_date")
     return (
         priced_purchases(tables)
-        .selectExpr("purchase_id", "amount", f"explode(array({cards})) AS card_id")
+        .select("purchase_id", "amount", F.explode(constant_array(v.COMMITTEE_CARDS, "int")).alias("card_id"))
         .join(supplied, list(MILESTONE), "left")
-        .where(f"estimated_date IS NOT NULL OR amount >= {3 * MILLION}")
-        .selectExpr(*MILESTONE, "date_type", "estimated_date", "estimated_date IS NULL AS is_missing")
+        .where(~is_missing | (F.col("amount") >= 3 * MILLION))
+        .select(*MILESTONE, "date_type", "estimated_date", is_missing.alias("is_missing"))
     )
 
 
 def weekly_load(tables: Tables, today: date) -> DataFrame:
     """The purchases and the money expected at each milestone in each week, overdue ones first."""
-    is_cancelled = holds(tables.codes.is_state("state_code", *CANCELLED_PURCHASE_STATES))
-    running = priced_purchases(tables).join(purchase_states(tables), "purchase_id", "left")
-    expected = tables.calendar.bump("estimated_date", today)
+    is_cancelled = holds(tables.codes.is_state(*v.CANCELLED_PURCHASE_STATES))
+    purchases = priced_purchases(tables).join(purchase_states(tables), "purchase_id", "left")
+    due = F.col("estimated_date")
     return (
         last_estimates(tables.forecast_history)
-        .join(running, "purchase_id")
-        .where(f"date_type = {FORECAST} AND NOT {is_cancelled}")
-        .groupBy("card_id", *named(week_start=f"trunc({expected}, 'week')"))
+        .where(F.col("date_type") == FORECAST)
+        .join(purchases.where(~is_cancelled), "purchase_id")
+        .groupBy("card_id", F.trunc(tables.calendar.bump(due, today), "week").alias("week_start"))
         .agg(
-            *named(
-                purchases="count(*)",
-                overdue=f"count_if(estimated_date <= {literal(today)})",
-                total_amount=money_total("amount"),
-            )
+            F.count("*").alias("purchases"),
+            F.count_if(due <= today).alias("overdue"),
+            money_total("amount").alias("total_amount"),
         )
     )
 
 
 def late_notices(tables: Tables) -> DataFrame:
     """Late tender notices and their money by budget holder and method, with subtotals by `level`."""
-    notices = last_estimates(tables.forecast_history.where(f"card_id = {Card.NOTICE_PUBLISHED}"))
-    delay = "datediff(coalesce(publishing_date, estimated_date), limit_date)"
+    notices = last_estimates(of_cards(tables.forecast_history, Card.NOTICE_PUBLISHED))
+    delay = F.datediff(F.coalesce("publishing_date", "estimated_date"), "limit_date")
     measures = {
-        "purchases": "count(*)",
-        "late_purchases": "count_if(delay > 0)",
-        "late_amount": money_total(only_if("delay > 0", "amount")),
-        "mean_late_days": f"avg({only_if('delay > 0', 'delay')})",
+        "purchases": F.count("*"),
+        "late_purchases": F.count_if(delay > 0),
+        "late_amount": money_total(F.when(delay > 0, F.col("amount"))),
+        "mean_late_days": F.avg(F.when(delay > 0, delay)),
     }
-    level = "CAST(2 - grouping(owner_code) - grouping(placing_method) AS INT)"
+    level = 2 - F.grouping("owner_code") - F.grouping("placing_method")
     return (
         priced_purchases(tables)
         .join(notices, "purchase_id", "left")
-        .selectExpr("owner_code", "placing_method", "amount", f"{delay} AS delay")
-        .where(f"{IS_COMPETITIVE} AND delay IS NOT NULL")
+        .where(~is_single_supplier() & delay.isNotNull())
         .rollup("owner_code", "placing_method")
-        .agg(*named(level=level, **measures))
-        .selectExpr("level", "owner_code", "placing_method", *measures)
+        .agg(*named(level=level.cast("int"), **measures))
+        .select("level", "owner_code", "placing_method", *measures)
     )
 
 
@@ -158,27 +151,25 @@ def observed_lead_times(tables: Tables, prior_weight: int = 10) -> DataFrame:
     observations there, so that a holder with few purchases gets no extreme figure.
     """
     cards = sorted({*FIXED_LEADS, *(anchor for anchor, _ in FIXED_LEADS.values())})
-    fact_dates = {f"day_{card}": f"max({only_if(f'card_id = {card}', 'fact_date')})" for card in cards}
-    steps = ", ".join(f"{card}, day_{anchor}, day_{card}" for card, (anchor, _) in FIXED_LEADS.items())
-    overall = "sum(total) OVER (PARTITION BY card_id) / sum(observations) OVER (PARTITION BY card_id)"
-    rule_days = {card: days for card, (_, days) in FIXED_LEADS.items()}
-    return (
-        current_facts(tables.forecast_history.where(is_in("card_id", cards)))
+    done_on = {card: F.max(F.when(F.col("card_id") == card, F.col("fact_date"))) for card in cards}
+    steps = [
+        F.struct(named(card_id=F.lit(card), rule_days=F.lit(days), began=done_on[anchor], ended=done_on[card]))
+        for card, (anchor, days) in FIXED_LEADS.items()
+    ]
+    by_owner = (
+        current_facts(of_cards(tables.forecast_history, *cards))
         .groupBy("purchase_id")
-        .agg(*named(**fact_dates))
+        .agg(F.array(steps).alias("steps"))
         .join(tables.purchase, "purchase_id")
-        .selectExpr("owner_code", f"stack({len(FIXED_LEADS)}, {steps}) AS (card_id, began, ended)")
+        .select("owner_code", F.inline("steps"))
         .where("ended >= began")
-        .groupBy("card_id", "owner_code")
-        .agg(*named(observations="count(*)", total=f"sum({tables.calendar.between('began', 'ended')})"))
-        .selectExpr(
-            "card_id",
-            "owner_code",
-            f"{translate('card_id', rule_days, 'INT')} AS rule_days",
-            "observations",
-            *aliased(
-                mean_days="total / observations",
-                learned_days=f"(total + {prior_weight} * {overall}) / (observations + {prior_weight})",
-            ),
+        .groupBy("card_id", "owner_code", "rule_days")
+        .agg(
+            F.count("*").alias("observations"),
+            F.sum(tables.calendar.between(F.col("began"), F.col("ended"))).alias("total"),
         )
     )
+    total, observations, of_card = F.col("total"), F.col("observations"), Window.partitionBy("card_id")
+    overall = F.sum(total).over(of_card) / F.sum(observations).over(of_card)
+    learned = (total + prior_weight * overall) / (observations + prior_weight)
+    return by_owner.withColumns({"mean_days": total / observations, "learned_days": learned}).drop("total")

@@ -1,20 +1,21 @@
 """Checks on the extracted tables, for finding out why a forecast stops or misleads."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tenderline.functions.log import IS_STATE_CHANGE, enters, sets_flag
-from tenderline.functions.purchases import ENDS_IN_CONTRACT, IS_COMPETITIVE
-from tenderline.functions.sql import aliased, all_of, any_of, literal, named, only_if, struct
-from tenderline.functions.text import fold, matches
+from tenderline.functions.columns import constant_array, holds, named, null, or_zero
+from tenderline.functions.log import enters, is_state_change, sets_flag
+from tenderline.functions.purchases import ends_in_contract, is_single_supplier
+from tenderline.functions.text import matches
+from tenderline.operators.hierarchy import of_kind
 from tenderline.operators.relational import union_all
-from tenderline.operators.relations import of_kind
 from tenderline.operators.skew import lookup
-from tenderline.operators.states import current_states, has_state
+from tenderline.operators.states import current_states
 from tenderline.sources.schemas import SCHEMAS, source_of
 from tenderline.sources.scratch import materialize
 from tenderline.sources.sinks import AppendTable
 from tenderline.sources.tables import Tables
-from tenderline.vocabulary import PUBLICATION_FLAG, State
+from tenderline.vocabulary import PUBLICATION_FLAG, State, StateName
 
 # Each referring column, and the column that its values should be found in.
 REFERENCES = {
@@ -31,7 +32,7 @@ REFERENCES = {
 }
 
 ORPHAN_COLUMNS = {"reference": "string", "missing_id": "bigint", "row_json": "string"}
-EXACT_JSON = "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
+EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def input_profile(tables: Tables) -> DataFrame:
@@ -39,16 +40,14 @@ def input_profile(tables: Tables) -> DataFrame:
 
     def profile(name: str) -> DataFrame:
         key = next(iter(SCHEMAS[name]))
-        is_deletable = "is_deleted" in SCHEMAS[name]
-        return tables[name].selectExpr(
-            *aliased(
-                table_name=literal(name),
-                source=literal(source_of(name)),
-                row_count="count(*)",
-                null_keys=f"count(*) - count({key})",
-                distinct_keys=f"count(DISTINCT {key})",
-                not_live="count_if(is_deleted IS NOT FALSE)" if is_deletable else "CAST(NULL AS BIGINT)",
-            )
+        not_live = F.count_if(~holds(~F.col("is_deleted"))) if "is_deleted" in SCHEMAS[name] else null("bigint")
+        return tables[name].agg(
+            F.lit(name).alias("table_name"),
+            F.lit(source_of(name)).alias("source"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(key)).alias("null_keys"),
+            F.count_distinct(key).alias("distinct_keys"),
+            not_live.alias("not_live"),
         )
 
     return union_all(map(profile, SCHEMAS))
@@ -56,49 +55,29 @@ def input_profile(tables: Tables) -> DataFrame:
 
 def evidence_findings(tables: Tables) -> DataFrame:
     """Every gap or contradiction in the evidence, as one row per activity and `finding`."""
-    codes = tables.codes
-    is_published = sets_flag(PUBLICATION_FLAG)
-    last_change = only_if(IS_STATE_CHANGE, struct("logged_at", "log_id", value=fold("new_value")))
-    logged = (
-        tables.activity_log.where(f"logged_at IS NOT NULL AND {any_of(IS_STATE_CHANGE, is_published)}")
-        .groupBy("activity_id")
-        .agg(
-            *named(
-                was_published=f"bool_or({is_published})",
-                was_agreed=f"bool_or({enters(State.AGREED)})",
-                last_change=f"max({last_change})",
-            )
-        )
-    )
+    last_records = tables.activity_record.where("is_last").groupBy("activity_id").count()
     subjects = (
-        tables.purchase.selectExpr("purchase_id AS activity_id", "*")
+        tables.purchase.withColumn("activity_id", F.col("purchase_id"))
         .join(of_kind(tables.activity, "purchase", "request"), "activity_id", "full")
-        .join(current_states(tables.activity_record, codes), "activity_id", "left")
-        .join(tables.activity_record.where("is_last").groupBy("activity_id").count(), "activity_id", "left")
-        .join(logged, "activity_id", "left")
+        .join(current_states(tables.activity_record, tables.codes), "activity_id", "left")
+        .join(last_records, "activity_id", "left")
+        .join(_logged_progress(tables.activity_log), "activity_id", "left")
     )
-    is_purchase, is_in_workflow = "purchase_id IS NOT NULL", "kind IS NOT NULL"
+    is_purchase, is_in_workflow = F.isnotnull("purchase_id"), F.isnotnull("kind")
+    is_agreed = matches("kind", "request") & tables.codes.is_state(StateName.AGREED)
+    has_state = tables.codes.has_state()
+    logged_another = F.isnotnull("last_change") & ~F.equal_null("last_change.code", "state_code")
     findings = {
-        "plan_flag_without_event": "is_approved_plan AND was_published IS NOT TRUE",
-        "no_notice_plan": all_of(is_purchase, IS_COMPETITIVE, "limit_date IS NULL"),
-        "no_execution_plan": all_of(ENDS_IN_CONTRACT, "execution_date IS NULL"),
-        "agreed_without_event": all_of(
-            matches("kind", "request"),
-            codes.is_state("state_code", "StateAgreed"),
-            "was_agreed IS NOT TRUE",
-        ),
-        "no_state": all_of(is_in_workflow, f"NOT {has_state(codes)}"),
-        "several_last": all_of(is_in_workflow, "count > 1"),
-        "log_disagrees": all_of(
-            is_in_workflow,
-            has_state(codes),
-            "last_change IS NOT NULL",
-            "NOT last_change.value <=> CAST(state_code AS STRING)",
-        ),
+        "plan_flag_without_event": F.col("is_approved_plan") & ~holds("was_published"),
+        "no_notice_plan": is_purchase & ~is_single_supplier() & F.isnull("limit_date"),
+        "no_execution_plan": ends_in_contract() & F.isnull("execution_date"),
+        "agreed_without_event": is_agreed & ~holds("was_agreed"),
+        "no_state": is_in_workflow & ~has_state,
+        "several_last": is_in_workflow & (F.col("count") > 1),
+        "log_disagrees": is_in_workflow & has_state & logged_another,
     }
-    found = ", ".join(only_if(condition, literal(name)) for name, condition in findings.items())
-    listed = subjects.selectExpr("activity_id", f"explode(array({found})) AS finding")
-    return listed.where("finding IS NOT NULL")
+    found = F.array([F.when(condition, name) for name, condition in findings.items()])
+    return subjects.select("activity_id", F.explode(found).alias("finding")).where("finding IS NOT NULL")
 
 
 def check_references(tables: Tables, quarantine_path: str, batch: str) -> DataFrame:
@@ -108,28 +87,45 @@ def check_references(tables: Tables, quarantine_path: str, batch: str) -> DataFr
     The quarantine keeps each as JSON, beside the `reference` that failed.
     """
     tally = materialize(union_all(_tally(tables, reference) for reference in REFERENCES), "tally")
+    is_orphan, rows = F.isnotnull("missing_id"), F.col("row_count")
 
     def orphans(reference: str) -> DataFrame:
         table, column = reference.split(".")
-        missing = tally.where(f"reference = {literal(reference)} AND missing_id IS NOT NULL")
-        rows = lookup(tables[table], missing.selectExpr(f"missing_id AS {column}"), column, "left_semi")
-        as_json = f"to_json({struct(*SCHEMAS[table])}, {EXACT_JSON})"
-        return rows.selectExpr(*aliased(reference=literal(reference), missing_id=column, row_json=as_json))
+        missing = tally.where((F.col("reference") == reference) & is_orphan).select("missing_id")
+        return lookup(tables[table], missing.toDF(column), column, "left_semi").select(
+            F.lit(reference).alias("reference"),
+            F.col(column).alias("missing_id"),
+            F.to_json(F.struct("*"), EXACT_JSON).alias("row_json"),
+        )
 
     quarantine = AppendTable(tables.spark, quarantine_path, ORPHAN_COLUMNS, ["reference"])
     quarantine.append(batch, union_all(map(orphans, REFERENCES)))
 
-    names = f"explode(array({', '.join(map(literal, REFERENCES))})) AS reference"
+    names = F.explode(constant_array(REFERENCES, "string")).alias("reference")
     return (
-        tally.unionByName(tables.spark.range(0, 1, 1, 1).selectExpr(names), allowMissingColumns=True)
+        tally.unionByName(tables.spark.range(1, numPartitions=1).select(names), allowMissingColumns=True)
         .groupBy("reference")
         .agg(
-            *named(
-                row_count="coalesce(sum(row_count), 0)",
-                null_rows="sum(if(is_null, row_count, 0))",
-                orphan_rows="sum(if(missing_id IS NULL, 0, row_count))",
-                orphan_ids="count(missing_id)",
-            )
+            or_zero(F.sum(rows)).alias("row_count"),
+            or_zero(F.sum(F.when(F.col("is_null"), rows))).alias("null_rows"),
+            or_zero(F.sum(F.when(is_orphan, rows))).alias("orphan_rows"),
+            F.count("missing_id").alias("orphan_ids"),
+        )
+    )
+
+
+def _logged_progress(log: DataFrame) -> DataFrame:
+    """Per activity: whether the log has it published or agreed, and the state `code` that it ends on."""
+    is_published, is_move = sets_flag(PUBLICATION_FLAG), is_state_change()
+    number = F.col("new_value").try_cast("int")
+    code = F.when(number.cast("string") == F.rtrim("new_value"), number)
+    return (
+        log.where(F.isnotnull("logged_at") & (is_move | is_published))
+        .groupBy("activity_id")
+        .agg(
+            F.bool_or(is_published).alias("was_published"),
+            F.bool_or(enters(State.AGREED)).alias("was_agreed"),
+            F.max(F.when(is_move, F.struct("logged_at", "log_id", code.alias("code")))).alias("last_change"),
         )
     )
 
@@ -138,13 +134,13 @@ def _tally(tables: Tables, reference: str) -> DataFrame:
     """Row counts of a referring column: one for its nulls, one for its hits, one per missing id."""
     table, column = reference.split(".")
     target, key = REFERENCES[reference].split(".")
-    known = tables[target].selectExpr(f"{key} AS id", "true AS is_known").distinct()
-    missing_id = only_if("is_known IS NULL", "id")
+    known = tables[target].select(key).distinct().toDF("known_id")
+    missing_id = F.when(F.isnull("known_id"), F.col("id"))
     return (
         tables[table]
-        .groupBy(*named(id=column))
+        .groupBy(F.col(column).alias("id"))
         .count()
-        .join(known, "id", "left")
-        .groupBy(*named(reference=literal(reference), is_null="id IS NULL", missing_id=missing_id))
-        .agg(*named(row_count="sum(count)"))
+        .join(known, F.col("id") == F.col("known_id"), "left")
+        .groupBy(named(reference=F.lit(reference), is_null=F.isnull("id"), missing_id=missing_id))
+        .agg(F.sum("count").alias("row_count"))
     )

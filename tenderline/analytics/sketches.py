@@ -2,10 +2,10 @@
 
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tenderline.functions.dates import day_of
-from tenderline.functions.sql import Sql, aliased, named, only_if
+from tenderline.functions.columns import named
 from tenderline.functions.text import fold
 from tenderline.operators.events import listed_state_entries
 from tenderline.operators.skew import find_hot_keys, lookup
@@ -15,6 +15,7 @@ from tenderline.sources.tables import Tables
 QUANTILE_ACCURACY = 1_000
 HLL_BITS = 14
 
+QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 MERGE_GROUPS = 256
 MICROSECONDS_PER_HOUR = 3_600_000_000
 
@@ -23,19 +24,12 @@ def lead_time_quantiles(tables: Tables) -> DataFrame:
     """Quantiles of the hours from an activity's creation to each state, per month."""
     entries = listed_state_entries(tables.activity_log, tables.codes.states.codes)
     created = tables.activity.where("created_at IS NOT NULL").select("activity_id", "created_at")
-    hours = f"timestampdiff(MICROSECOND, created_at, logged_at) / {MICROSECONDS_PER_HOUR}"
-    quantiles = f"approx_percentile({hours}, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
+    hours = F.timestamp_diff("MICROSECOND", "created_at", "logged_at") / MICROSECONDS_PER_HOUR
+    quantiles = F.approx_percentile(hours, list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         lookup(entries.distinct(), created, "activity_id", hot=find_hot_keys(entries, "activity_id"))
-        .groupBy("state_code", *named(log_month=f"trunc({day_of('logged_at')}, 'month')"))
-        .agg(
-            *named(
-                entries="count(*)",
-                p50_hours=f"{quantiles}[0]",
-                p90_hours=f"{quantiles}[1]",
-                p99_hours=f"{quantiles}[2]",
-            )
-        )
+        .groupBy("state_code", F.trunc(F.to_date("logged_at"), "month").alias("log_month"))
+        .agg(F.count("*").alias("entries"), *(quantiles[i].alias(name) for i, name in enumerate(QUANTILES)))
     )
 
 
@@ -45,26 +39,24 @@ def active_counts(log: DataFrame, window_days: int = 30) -> DataFrame:
     The log is sketched once per day, and only the sketches are copied into their windows.
     """
 
-    def sketch(value: Sql) -> Sql:
-        return f"hll_sketch_agg({value}, {HLL_BITS})"
-
-    def estimate(sketches: Sql) -> Sql:
-        return f"hll_sketch_estimate(hll_union_agg({sketches}, true))"
+    def estimate(sketches: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_union_agg(sketches, True))
 
     # The sketch would skip an empty account, which its hash does not.
-    account = only_if("account IS NOT NULL", f"xxhash64({fold('account')})")
+    account = F.when(F.isnotnull("account"), F.xxhash64(fold("account")))
     return (
         log.where("logged_at IS NOT NULL")
-        .groupBy(*named(day=day_of("logged_at")))
-        .agg(*named(activities=sketch("activity_id"), accounts=sketch(account)))
-        .selectExpr("*", f"explode(sequence(0, {window_days - 1})) AS age")
-        .groupBy(*named(log_date="date_add(day, age)"))
+        .groupBy(F.to_date("logged_at").alias("day"))
         .agg(
-            *named(
-                active_activities=estimate("activities"),
-                active_accounts=estimate("accounts"),
-                was_logged="min(age) = 0",
-            )
+            F.hll_sketch_agg("activity_id", HLL_BITS).alias("activities"),
+            F.hll_sketch_agg(account, HLL_BITS).alias("accounts"),
+        )
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(window_days - 1))))
+        .groupBy(F.date_add("day", "age").alias("log_date"))
+        .agg(
+            estimate("activities").alias("active_activities"),
+            estimate("accounts").alias("active_accounts"),
+            (F.min("age") == 0).alias("was_logged"),
         )
         .where("was_logged")
         .drop("was_logged")
@@ -77,20 +69,21 @@ def heavy_hitters(log: DataFrame, share: float = 0.005) -> DataFrame:
     One scan feeds a frequent-items sketch per task, whose error stays under a quarter of `share`.
     The sketches merge in two steps, so that no task has to take all of them.
     """
-    tracked = ceil(16 / share)
-    keys = {"activity": "CAST(activity_id AS STRING)", "account": fold("account")}
-    sketches = {name: f"approx_top_k_accumulate({key}, {tracked})" for name, key in keys.items()}
-    merged = {
-        name: f"approx_top_k_estimate(approx_top_k_combine({name}, {tracked}), {ceil(2 / share)})"
-        for name in keys
-    }
+    tracked, reported = F.lit(ceil(16 / share)), F.lit(ceil(2 / share))
+    keys = {"activity": F.col("activity_id").cast("string"), "account": fold("account")}
+    sketches = {name: F.call_function("approx_top_k_accumulate", key, tracked) for name, key in keys.items()}
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (
-        log.selectExpr("*", f"spark_partition_id() % {MERGE_GROUPS} AS merge_group")
+        log.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("merge_group")
-        .agg(*named(log_rows="count(*)", **sketches))
-        .agg(*named(log_rows="sum(log_rows)", **merged))
-        .unpivot("log_rows", list(keys), "dimension", "items")
-        .selectExpr("dimension", "log_rows", "inline_outer(items)")
-        .where(f"item IS NOT NULL AND count >= log_rows * {share * 0.75}")
-        .selectExpr("dimension", *aliased(hot_key="item", est_rows="count"))
+        .agg(*named(log_rows=F.count("*"), **sketches))
+        .unpivot("log_rows", list(keys), "dimension", "sketch")
+        .groupBy("dimension")
+        .agg(
+            F.sum("log_rows").alias("log_rows"),
+            F.call_function("approx_top_k_estimate", merged, reported).alias("items"),
+        )
+        .select("dimension", "log_rows", F.inline_outer("items").alias("hot_key", "est_rows"))
+        .where(F.isnotnull("hot_key") & (F.col("est_rows") >= F.col("log_rows") * share * 0.75))
+        .drop("log_rows")
     )

@@ -2,39 +2,38 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tenderline.functions.dates import day_of
-from tenderline.functions.log import IS_STATE_CHANGE
-from tenderline.functions.sql import Sql, aliased, is_in, literal, named, only_if, struct
+from tenderline.functions.columns import is_in, named, or_zero
+from tenderline.functions.log import is_state_change
 from tenderline.functions.text import fold
 from tenderline.operators.events import listed_state_entries, state_entries
-from tenderline.operators.relations import of_kind
+from tenderline.operators.hierarchy import of_kind
 from tenderline.operators.sequences import Sequencer, in_sequence, with_previous
-from tenderline.operators.skew import find_hot_keys, lookup
+from tenderline.operators.skew import HotKeys, find_hot_keys, lookup
 from tenderline.sources.scratch import materialize
 from tenderline.sources.tables import Tables
 from tenderline.vocabulary import PURCHASE_ENDINGS
 
 ACTIVITY = ["activity_id"]
 LOG_ORDER = ["logged_at", "log_id"]
-STARTS_STAY: Sql = "NOT state <=> previous.state"
 
 
 def stays(log: DataFrame) -> DataFrame:
     """Each activity's uninterrupted stays in a state. A `visit_no` above 1 shows rework."""
 
     def number_stays(entries: DataFrame, sequencer: Sequencer) -> DataFrame:
-        starts = sequencer.walk(entries, previous=["state"]).where(STARTS_STAY).drop("previous")
+        starts = sequencer.walk(entries, previous=["state"]).where(_starts_stay()).drop("previous")
         numbered = sequencer.walk(starts, following=["logged_at"], position="stay_no")
         return sequencer.within("state").walk(numbered, position="visit_no")
 
-    return in_sequence(state_entries(log), ACTIVITY, LOG_ORDER, number_stays).selectExpr(
+    return in_sequence(state_entries(log), ACTIVITY, LOG_ORDER, number_stays, _busiest(log)).select(
         "activity_id",
         "stay_no",
         "state",
-        "logged_at AS entered_at",
-        "following.logged_at AS left_at",
+        F.col("logged_at").alias("entered_at"),
+        F.col("following.logged_at").alias("left_at"),
         "visit_no",
     )
 
@@ -44,55 +43,49 @@ def dwell_times(tables: Tables) -> DataFrame:
 
     The quantiles are exact. They are read off a histogram, which the calendar keeps short.
     """
-    entries = state_entries(tables.activity_log)
-    hot = find_hot_keys(entries, *ACTIVITY)
-    spent = tables.calendar.between(day_of("previous.logged_at"), day_of("logged_at"))
+    hot = _busiest(tables.activity_log)
+    spent = tables.calendar.between(F.to_date("previous.logged_at"), F.to_date("logged_at"))
     per_purchase = (
-        with_previous(entries, ACTIVITY, LOG_ORDER, ["state", *LOG_ORDER], hot)
+        with_previous(state_entries(tables.activity_log), ACTIVITY, LOG_ORDER, ["state", *LOG_ORDER], hot)
         .where("previous.log_id != log_id")
-        .groupBy("activity_id", *named(state="previous.state"))
-        .agg(*named(days=f"sum({spent})"))
+        .groupBy("activity_id", F.col("previous.state").alias("state"))
+        .agg(F.sum(spent).alias("days"))
     )
-    group = "PARTITION BY owner_code, state"
+    days, count, group = F.col("days"), F.col("count"), Window.partitionBy("owner_code", "state")
     histogram = (
         lookup(per_purchase, _owners(tables), "activity_id", hot=hot)
         .groupBy("owner_code", "state", "days")
         .count()
-        .selectExpr(
-            "*",
-            f"sum(count) OVER ({group} ORDER BY days) AS at_or_below",
-            f"sum(count) OVER ({group}) AS total",
-        )
+        .withColumns({"so_far": F.sum(count).over(group.orderBy(days)), "total": F.sum(count).over(group)})
     )
 
-    def quantile(percent: int) -> Sql:
-        return f"min({only_if(f'at_or_below * 100 >= total * {percent}', 'days')})"
+    def quantile(percent: int) -> Column:
+        return F.min(F.when(F.col("so_far") * 100 >= F.col("total") * percent, days))
 
     return histogram.groupBy("owner_code", "state").agg(
-        *named(
-            purchases="sum(count)",
-            mean_days="sum(days * count) / sum(count)",
-            median_days=quantile(50),
-            p90_days=quantile(90),
-            max_days="max(days)",
-        )
+        F.sum(count).alias("purchases"),
+        (F.sum(days * count) / F.sum(count)).alias("mean_days"),
+        quantile(50).alias("median_days"),
+        quantile(90).alias("p90_days"),
+        F.max(days).alias("max_days"),
     )
 
 
 def transitions(tables: Tables) -> DataFrame:
     """How often purchases and requests move from each state to each other."""
-    changes = tables.activity_log.where(f"activity_id IS NOT NULL AND {IS_STATE_CHANGE}").selectExpr(
-        "log_id", "activity_id", *aliased(from_state=fold("old_value"), to_state=fold("new_value"))
-    )
-    per_activity = changes.distinct().groupBy("activity_id", "from_state", "to_state").count()
-    kinds = of_kind(tables.activity, "purchase", "request").selectExpr(
-        "activity_id", f"{fold('kind')} AS kind"
+    per_activity = (
+        tables.activity_log.where(F.isnotnull("activity_id") & is_state_change())
+        .select("log_id", "activity_id", *named(from_state=fold("old_value"), to_state=fold("new_value")))
+        .distinct()
+        .groupBy("activity_id", "from_state", "to_state")
+        .count()
     )
+    kinds = of_kind(tables.activity, "purchase", "request").select("activity_id", fold("kind").alias("kind"))
     return (
-        lookup(per_activity, kinds, "activity_id", hot=find_hot_keys(changes, *ACTIVITY))
+        lookup(per_activity, kinds, "activity_id", hot=_busiest(tables.activity_log))
         .groupBy("kind", "from_state", "to_state")
-        .agg(*named(moves="sum(count)", activities="count(*)"))
-        .selectExpr("*", "moves / sum(moves) OVER (PARTITION BY kind, from_state) AS share")
+        .agg(F.sum("count").alias("moves"), F.count("*").alias("activities"))
+        .withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("kind", "from_state")))
     )
 
 
@@ -103,58 +96,57 @@ def backlog(tables: Tables, today: date) -> DataFrame:
     log and not with purchases times days. No window holds more rows than there are working days.
     """
     calendar = tables.calendar
-    last_day = calendar.ordinal(literal(today))
-    shows_on = calendar.ordinal(f"date_sub({day_of('logged_at')}, 1)") + " + 1"
+    last_day = calendar.ordinal(F.lit(today))
+    shows_on = calendar.ordinal(F.date_sub(F.to_date("logged_at"), 1)) + 1
     day_ends = (
         state_entries(tables.activity_log)
-        .groupBy("activity_id", *named(day=shows_on))
-        .agg(*named(state=f"max({struct(*LOG_ORDER, 'state')}).state"))
+        .groupBy("activity_id", shows_on.alias("day"))
+        .agg(F.max_by("state", F.struct(*LOG_ORDER)).alias("state"))
         .join(_owners(tables), "activity_id")
-        .selectExpr("*", "lag(state) OVER (PARTITION BY activity_id ORDER BY day) AS earlier")
-        .where(f"day <= {last_day}")
+        .withColumn("earlier", F.lag("state").over(Window.partitionBy("activity_id").orderBy("day")))
+        .where(F.col("day") <= last_day)
     )
-    by_state = "OVER (PARTITION BY state ORDER BY day)"
+    over_time = Window.partitionBy("state").orderBy("day")
     levels = (
         day_ends.selectExpr("day", "stack(2, state, 1, earlier, -1) AS (state, change)")
         .where("state IS NOT NULL")
         .groupBy("state", "day")
-        .agg(*named(change="sum(change)"))
-        .selectExpr(
-            "*",
-            f"sum(change) {by_state} AS purchases",
-            f"coalesce(lead(day) {by_state} - 1, {last_day}) AS until_day",
-        )
+        .agg(F.sum("change").alias("change"))
+        .withColumn("purchases", F.sum("change").over(over_time))
+        .withColumn("until_day", F.coalesce(F.lead("day").over(over_time) - 1, last_day))
     )
     return (
         levels.where("purchases > 0")
-        .selectExpr("explode(sequence(day, until_day)) AS day", "state", "purchases")
-        .selectExpr(f"{calendar.workday('day')} AS calendar_date", "state", "purchases")
+        .withColumn("day", F.explode(F.sequence("day", "until_day")))
+        .select(calendar.workday(F.col("day")).alias("calendar_date"), "state", "purchases")
     )
 
 
 def variants(tables: Tables) -> DataFrame:
     """The routes that purchases take, ranked by use, with the returns to an earlier state on each."""
+    log = tables.activity_log
     per_state = (
-        with_previous(state_entries(tables.activity_log), ACTIVITY, LOG_ORDER, ["state"])
-        .where(STARTS_STAY)
+        with_previous(state_entries(log), ACTIVITY, LOG_ORDER, ["state"], _busiest(log))
+        .where(_starts_stay())
         .groupBy("activity_id", "state")
-        .agg(*named(first_entry=f"min({struct(*LOG_ORDER)})", returns="count(*) - 1"))
+        .agg(F.min(F.struct(*LOG_ORDER)).alias("first_entry"), (F.count("*") - 1).alias("returns"))
     )
-    route = "array_join(sort_array(collect_list(struct(first_entry, state))).state, '>')"
+    in_order = F.sort_array(F.collect_list(F.struct("first_entry", "state")))
     routes = materialize(
-        per_state.groupBy("activity_id")
-        .agg(*named(variant=route, returns="sum(returns)"))
-        .join(_owners(tables), "activity_id", "left_semi")
+        per_state.join(_owners(tables), "activity_id")
+        .groupBy("activity_id")
+        .agg(F.array_join(in_order.state, ">").alias("variant"), F.sum("returns").alias("returns"))
         .groupBy("variant")
-        .agg(*named(purchases="count(*)", reworked="count_if(returns > 0)", return_count="sum(returns)")),
+        .agg(
+            F.count("*").alias("purchases"),
+            F.count_if(F.col("returns") > 0).alias("reworked"),
+            F.sum("returns").alias("return_count"),
+        ),
         "variants",
     )
     # n purchases give fewer than sqrt(2n) different counts, so one task can rank the counts.
-    ranks = (
-        routes.groupBy("purchases")
-        .count()
-        .selectExpr("purchases", "sum(count) OVER (ORDER BY purchases DESC) - count + 1 AS variant_rank")
-    )
+    more_used = F.sum("count").over(Window.orderBy(F.desc("purchases"))) - F.col("count")
+    ranks = routes.groupBy("purchases").count().select("purchases", (more_used + 1).alias("variant_rank"))
     return lookup(routes, ranks, "purchases").select(*routes.columns, "variant_rank")
 
 
@@ -166,36 +158,54 @@ def remaining_days(tables: Tables, sweeps: int = 50) -> DataFrame:
     entry per pair of listed states, and is solved in its own row by `sweeps` value iterations.
     """
     entries = listed_state_entries(tables.activity_log, tables.codes.states.codes)
-    days = f"datediff({day_of('logged_at')}, {day_of('previous.logged_at')})"
-    has_ended = is_in("previous.state_code", PURCHASE_ENDINGS)
+    source, target = F.col("previous.state_code"), F.col("state_code")
+    days = F.datediff(F.to_date("logged_at"), F.to_date("previous.logged_at"))
+    first_moves = (
+        with_previous(entries, ACTIVITY, LOG_ORDER, ["state_code", "logged_at"], _busiest(tables.activity_log))
+        .where((source != target) & ~is_in(source, PURCHASE_ENDINGS))
+        .groupBy("activity_id", *named(source=source, target=target))
+        .agg(F.min_by(days, F.struct(*LOG_ORDER)).alias("days"))
+    )
     chains = (
-        with_previous(entries, ACTIVITY, LOG_ORDER, ["state_code", "logged_at"])
-        .where(f"state_code != previous.state_code AND NOT {has_ended}")
-        .groupBy("activity_id", *named(source="previous.state_code", target="state_code"))
-        .agg(*named(days=f"min_by({days}, {struct(*LOG_ORDER)})"))
-        .join(_owners(tables), "activity_id")
+        first_moves.join(_owners(tables), "activity_id")
         .groupBy("owner_code", "source", "target")
-        .agg(*named(moves="count(*)", days="sum(days)"))
+        .agg(F.count("*").alias("moves"), F.sum("days").alias("days"))
         .groupBy("owner_code", "source")
         .agg(
-            *named(
-                moves="sum(moves)",
-                days="CAST(sum(days) AS DOUBLE)",
-                targets="sort_array(collect_list(struct(target, moves)))",
-            )
+            F.sum("moves").alias("moves"),
+            F.sum("days").cast("double").alias("days"),
+            F.sort_array(F.collect_list(F.struct("target", "moves"))).alias("exits"),
         )
         .groupBy("owner_code")
-        .agg(*named(states="collect_list(struct(source, moves, days, targets))"))
+        .agg(F.collect_list(F.struct("source", "moves", "days", "exits")).alias("states"))
     )
-    onward = "aggregate(s.targets, s.days, (total, t) -> total + t.moves * coalesce(known[t.target], 0))"
-    sweep = f"map_from_entries(transform(states, s -> struct(s.source, {onward} / s.moves)))"
-    solved = f"aggregate(sequence(1, {sweeps}), CAST(map() AS MAP<INT, DOUBLE>), (known, n) -> {sweep})"
+
+    def sweep(known: Column, _: Column) -> Column:
+        def with_onward_days(total: Column, way_out: Column) -> Column:
+            return total + way_out.moves * or_zero(known[way_out.target])
+
+        def mean_days(state: Column) -> Column:
+            return F.aggregate(state.exits, state.days, with_onward_days) / state.moves
+
+        return F.map_from_arrays("states.source", F.transform("states", mean_days))
+
+    nothing_known = F.create_map().cast("map<int,double>")
     return (
-        chains.selectExpr("*", f"{solved} AS expected")
-        .selectExpr("owner_code", "expected", "inline(states)")
-        .selectExpr("owner_code", "source AS state_code", "moves", "expected[source] AS expected_days")
+        chains.withColumn("expected", F.aggregate(F.array_repeat(F.lit(0), sweeps), nothing_known, sweep))
+        .select("owner_code", "expected", F.inline("states"))
+        .withColumn("expected_days", F.col("expected")[F.col("source")])
+        .select("owner_code", F.col("source").alias("state_code"), "moves", "expected_days")
     )
 
 
+def _starts_stay() -> Column:
+    return ~F.equal_null("state", "previous.state")
+
+
+def _busiest(log: DataFrame) -> HotKeys:
+    """The activities that flood the log. Finding them reads nothing but the id column."""
+    return find_hot_keys(log.where("activity_id IS NOT NULL"), *ACTIVITY)
+
+
 def _owners(tables: Tables) -> DataFrame:
-    return tables.purchase.selectExpr("purchase_id AS activity_id", "owner_code")
+    return tables.purchase.select(F.col("purchase_id").alias("activity_id"), "owner_code")

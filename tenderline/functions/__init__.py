@@ -1 +1 @@
-"""Scalar building blocks. Each takes and returns Spark SQL expressions as text."""
+"""Column expressions for text, dates, working days, dictionary codes and log rows."""

@@ -1,13 +1,15 @@
 """Working-day arithmetic as constant-time array lookups."""
 
 from bisect import bisect_right
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Mapping
+from copy import copy
 from datetime import date, timedelta
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tenderline.functions.sql import NO_DATE, Sql, case, literal, only_if
+from tenderline.functions.columns import constant_array, named, using
 from tenderline.vocabulary import WORKDAY_CALENDAR
 
 MAX_CALENDAR_DAYS = 200 * 366
@@ -17,105 +19,108 @@ EPOCH = date(1970, 1, 1)
 class WorkCalendar:
     """Expressions over a calendar of working days and days off.
 
-    The calendar is indexed into two constant arrays: how many working days have passed by each
-    day, and the date of each working day. Adding working days is then one lookup in each, so a
-    chain of milestones needs neither a join nor a shuffle. The arrays grow with the years covered
-    and never with the data.
+    The calendar is indexed into constant arrays: how many working days have passed by each day,
+    and the date of each working day. Adding working days is then one lookup in each, so a chain
+    of milestones needs neither a join nor a shuffle. The arrays grow with the years covered and
+    never with the data.
     """
 
     def __init__(self, is_worked: Mapping[date, bool]):
         self._is_worked = dict(is_worked)
         self._workdays = sorted(day for day, worked in is_worked.items() if worked)
-        self._first = min(is_worked, default=EPOCH)
-        self._length = (max(is_worked, default=EPOCH) - self._first).days + 1
+        first = min(is_worked, default=EPOCH)
+        self._length = (max(is_worked, default=EPOCH) - first).days + 1
         if self._length > MAX_CALENDAR_DAYS:
             raise ValueError(f"work_calendar spans more than {MAX_CALENDAR_DAYS} days")
 
-        days = [self._first + timedelta(offset) for offset in range(self._length)]
+        # Place 0 of each array stands for the time before the calendar begins.
+        days = [first + timedelta(offset) for offset in range(-1, self._length)]
         passed = list(accumulate(int(is_worked.get(day, False)) for day in days))
-        self._passed_before = _int_array([0, *passed])
-        self._passed_by_listed = _int_array(
-            count if day in is_worked else None for day, count in zip(days, passed)
-        )
-        self._epoch_days = _int_array((day - EPOCH).days for day in self._workdays)
+        arrays = {
+            "passed": passed,
+            "passed_if_listed": [count if day in is_worked else None for day, count in zip(days, passed)],
+            "epoch_days": [None, *((day - EPOCH).days for day in self._workdays)],
+        }
+        self._index = F.struct(named(**{name: constant_array(arrays[name], "int") for name in arrays}))
+        self._origin = F.lit(days[0])
 
     @classmethod
     def read(cls, work_calendar: DataFrame) -> "WorkCalendar":
         """Index the `work_calendar` table, in which a working day is its own `working_date`."""
-        days = work_calendar.selectExpr("calendar_date", "calendar_date <=> working_date")
+        days = work_calendar.select("calendar_date", F.equal_null("calendar_date", "working_date"))
         return cls(dict(days.take(MAX_CALENDAR_DAYS + 1)))
 
-    def ordinal(self, day: Sql) -> Sql:
+    def shared_by(self, build: Callable[["WorkCalendar"], Column]) -> Column:
+        """The expression that `build` makes, holding the arrays once and not once per lookup."""
+
+        def with_index(index: Column) -> Column:
+            calendar = copy(self)
+            calendar._index = index
+            return build(calendar)
+
+        return using(self._index, with_index)
+
+    def ordinal(self, day: Column) -> Column:
         """The number of working days up to and including `day`, which need not be listed."""
-        offset = f"least(greatest({self._offset(day)} + 1, 0), {self._length})"
-        return only_if(f"{day} IS NOT NULL", f"get({self._passed_before}, {offset})")
+        place = F.least(F.greatest(F.datediff(day, self._origin), F.lit(0)), F.lit(self._length))
+        return F.when(day.isNotNull(), F.get(self._index.passed, place))
 
-    def workday(self, ordinal: Sql) -> Sql:
+    def workday(self, ordinal: Column) -> Column:
         """The working day with this `ordinal`, counted from 1; null beyond the calendar."""
-        return f"date_from_unix_date(get({self._epoch_days}, {ordinal} - 1))"
+        return F.date_from_unix_date(F.get(self._index.epoch_days, ordinal))
 
-    def add(self, count: Sql | int, day: Sql) -> Sql:
-        """The `count`-th working day after `day`, and `day` itself for 0.
+    def after(self, count: Column | int, day: Column) -> Column:
+        """The `count`-th working day after `day`, for a `count` that is known to be positive.
 
-        Null if `count` is negative, `day` is not listed or too few working days follow.
+        Null if `day` is not listed or too few working days follow.
         """
-        passed = f"get({self._passed_by_listed}, {self._offset(day)})"
-        later = self.workday(f"{passed} + ({count})")
-        if isinstance(count, int) and 0 < count <= self._length:
-            return later
-        return case(
-            (f"({count}) > 0 AND ({count}) <= {self._length}", later),
-            (f"({count}) = 0 AND {passed} IS NOT NULL", day),
-        )
-
-    def between(self, start: Sql, end: Sql) -> Sql:
+        return self.workday(self._listed_ordinal(day) + count)
+
+    def add(self, count: Column | int, day: Column) -> Column:
+        """Like `after` for any `count`: 0 gives a listed `day` itself, and a negative one null."""
+        count = F.lit(count)
+        stays = (count == 0) & self.is_listed(day)
+        return F.when(count.between(1, self._length), self.after(count, day)).when(stays, day)
+
+    def is_listed(self, day: Column) -> Column:
+        """Whether the calendar knows `day`, as a working day or as a day off; never null."""
+        return self._listed_ordinal(day).isNotNull()
+
+    def between(self, start: Column, end: Column) -> Column:
         """The working days after `start`, up to and including `end`; 0 if `end` is not later."""
-        return case(
-            (f"{end} > {start}", f"{self.ordinal(end)} - {self.ordinal(start)}"),
-            (f"{end} <= {start}", 0),
-        )
+        return F.when(end > start, self.ordinal(end) - self.ordinal(start)).when(end <= start, 0)
 
-    def roll(self, day: Sql) -> Sql:
+    def roll(self, day: Column) -> Column:
         """The first working day on or after `day`, or `day` itself if there is none."""
-        return f"coalesce({self.workday(self.ordinal(f'date_sub({day}, 1)') + ' + 1')}, {day})"
+        return F.coalesce(self.workday(self.ordinal(F.date_sub(day, 1)) + 1), day)
 
-    def next_weekly_slot(self, day: Sql, weekday: str = "Monday") -> Sql:
+    def next_weekly_slot(self, day: Column, weekday: str = "Monday") -> Column:
         """The `weekday` strictly after `day`, rolled to a working day."""
-        return self.roll(f"next_day({day}, {literal(weekday)})")
+        return self.roll(F.next_day(day, weekday))
 
-    def next_half_month_slot(self, day: Sql) -> Sql:
+    def next_half_month_slot(self, day: Column) -> Column:
         """The 1st or 15th of a month strictly after `day`, rolled to a working day."""
-        fifteenth = f"date_add(trunc({day}, 'month'), 14)"
-        next_first = f"date_add(last_day({day}), 1)"
-        return self.roll(case((f"dayofmonth({day}) < 15", fifteenth), otherwise=next_first))
+        next_first = F.date_add(F.last_day(day), 1)
+        next_fifteenth = F.date_add(F.last_day(F.date_sub(day, 14)), 15)
+        return self.roll(F.least(next_first, next_fifteenth))
 
-    def add_duration(self, day: Sql, duration: Sql, calendar_code: Sql) -> Sql:
+    def add_duration(self, day: Column, duration: Column, calendar_code: Column) -> Column:
         """`day` plus `duration`, in working or calendar days as `calendar_code` says."""
-        return case(
-            (f"{calendar_code} = {WORKDAY_CALENDAR}", self.add(duration, day)),
-            (f"{calendar_code} IS NOT NULL", f"date_add({day}, {duration})"),
-        )
+        in_workdays = F.when(calendar_code == WORKDAY_CALENDAR, self.add(duration, day))
+        return in_workdays.when(calendar_code.isNotNull(), F.date_add(day, duration))
 
-    def workday_after(self, day: date) -> Sql:
-        """`add(1, day)` for a constant day, as a constant."""
-        position = bisect_right(self._workdays, day)
-        exists = day in self._is_worked and position < len(self._workdays)
-        return literal(self._workdays[position]) if exists else NO_DATE
-
-    def bump(self, day: Sql, today: date) -> Sql:
+    def bump(self, day: Column, today: date) -> Column:
         """Move a `day` that is today or past to the next working day; keep any other."""
-        return case((f"{day} <= {literal(today)}", self.workday_after(today)), otherwise=day)
+        return F.when(day <= today, self._workday_after(today)).otherwise(day)
 
-    def rebase(self, count: Sql | int, day: Sql, today: date) -> Sql:
+    def rebase(self, count: Column | int, day: Column, today: date) -> Column:
         """Add working days to `day`, or to `today` if `day` has passed. Null stays null."""
-        now = literal(today)
-        return self.add(count, case((f"{day} <= {now}", now), otherwise=day))
+        return self.add(count, F.when(day <= today, today).otherwise(day))
 
-    def _offset(self, day: Sql) -> Sql:
-        return f"datediff({day}, {literal(self._first)})"
+    def _listed_ordinal(self, day: Column) -> Column:
+        return F.get(self._index.passed_if_listed, F.datediff(day, self._origin))
 
-
-def _int_array(values: Iterable[int | None]) -> Sql:
-    """An array that parses as a single token and that Spark folds into one constant."""
-    packed = ",".join("" if value is None else str(value) for value in values)
-    return f"try_cast(split('{packed}', ',') AS ARRAY<INT>)"
+    def _workday_after(self, day: date) -> date | None:
+        position = bisect_right(self._workdays, day)
+        exists = day in self._is_worked and position < len(self._workdays)
+        return self._workdays[position] if exists else None

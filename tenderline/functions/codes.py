@@ -2,23 +2,25 @@
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
-from tenderline.functions.sql import Sql, is_in, translate
+from tenderline.functions.columns import holds, is_in, translate
 from tenderline.functions.text import fold, folded
 
 MAX_CODES = 10_000
 
 
 class CodeList:
-    """Entries of one dictionary.
+    """Entries of one dictionary, and expressions over the `column` that holds their codes.
 
     Names are resolved to codes while the plan is built. The large tables are then filtered by
     integer, which reaches the Parquet scan, instead of being joined to the dictionary.
     """
 
-    def __init__(self, entries: Iterable[Row]):
+    def __init__(self, entries: Iterable[Row], column: str):
         self._entries = sorted(entries, key=lambda entry: entry.code)
+        self._column = column
 
     @property
     def codes(self) -> list[int]:
@@ -27,7 +29,7 @@ class CodeList:
 
     def where(self, keep: Callable[[Row], bool]) -> "CodeList":
         """The entries that `keep` accepts."""
-        return CodeList(filter(keep, self._entries))
+        return CodeList(filter(keep, self._entries), self._column)
 
     def live(self) -> "CodeList":
         """The entries known not to be deleted. A null flag is not live."""
@@ -38,46 +40,62 @@ class CodeList:
         wanted = set(map(folded, names))
         return self.where(lambda entry: entry.folded_name in wanted)
 
-    def contains(self, code: Sql) -> Sql:
-        """Whether `code` is that of one of these entries."""
-        return is_in(code, self.codes)
+    def not_named(self, *names: str) -> "CodeList":
+        """The entries that have a name, and none of `names`."""
+        unwanted = {None, *map(folded, names)}
+        return self.where(lambda entry: entry.folded_name not in unwanted)
 
-    def text(self, code: Sql, attribute: str = "sys_name") -> Sql:
-        """The `sys_name` or `folded_name` of `code`; null if it is not among these entries."""
-        return translate(code, {entry.code: entry[attribute] for entry in self._entries}, "STRING")
+    def contains(self, code: Column | None = None) -> Column:
+        """Whether a row's code, or else `code`, is that of one of these entries."""
+        return is_in(self._column if code is None else code, self.codes)
 
-    def number(self, code: Sql, attribute: str) -> Sql:
-        """A numeric attribute of `code`; null if it is not among these entries."""
-        return translate(code, {entry.code: entry[attribute] for entry in self._entries}, "INT")
+    def name(self) -> Column:
+        """The name of a row's code as it is stored; null if the code is not among these entries."""
+        return self._attribute("sys_name", "string")
+
+    def folded_name(self) -> Column:
+        """Like `name`, but folded, so that codes which share a name fall together."""
+        return self._attribute("folded_name", "string")
+
+    def number(self, attribute: str, code: Column | None = None) -> Column:
+        """A numeric `attribute` of a row's code, or else of `code`."""
+        return self._attribute(attribute, "int", code)
+
+    def _attribute(self, attribute: str, data_type: str, code: Column | None = None) -> Column:
+        values = {entry.code: entry[attribute] for entry in self._entries}
+        return translate(F.col(self._column) if code is None else code, values, data_type)
 
 
 class CodeBook:
     """The five dictionaries of the `code_list` table."""
 
     def __init__(self, entries: list[Row]):
-        def listed(name: str) -> CodeList:
-            return CodeList(entry for entry in entries if entry.folded_list == name)
+        def listed(name: str, column: str) -> CodeList:
+            return CodeList((entry for entry in entries if entry.folded_list == name), column)
 
-        self.states = listed("state")
-        self.configs = listed("config")
-        self.threads = listed("thread")
-        self.cards = listed("card")
-        self.examination_statuses = listed("exam_status")
+        self.states = listed("state", "state_code")
+        self.configs = listed("config", "config_code")
+        self.threads = listed("thread", "thread_code")
+        self.cards = listed("card", "card_id")
+        self.examination_statuses = listed("exam_status", "status_code")
 
     @classmethod
     def read(cls, code_list: DataFrame) -> "CodeBook":
         """Load the dictionaries, refusing a table that is too large to be one."""
-        entries = code_list.selectExpr(
-            "*", f"{fold('list_name')} AS folded_list", f"{fold('sys_name')} AS folded_name"
-        ).take(MAX_CODES + 1)
+        comparable = {"folded_list": fold("list_name"), "folded_name": fold("sys_name")}
+        entries = code_list.withColumns(comparable).take(MAX_CODES + 1)
         if len(entries) > MAX_CODES:
             raise ValueError(f"code_list has more than {MAX_CODES} entries")
         return cls(entries)
 
-    def is_state(self, state_code: Sql, *names: str) -> Sql:
-        """Whether `state_code` goes by one of `names`."""
-        return self.states.named(*names).contains(state_code)
+    def is_state(self, *names: str) -> Column:
+        """Whether a row's `state_code` goes by one of `names`."""
+        return self.states.named(*names).contains()
+
+    def has_state(self) -> Column:
+        """Whether a row's `state_code` stands for a state; never null. One without a name does not."""
+        return holds(self.states.not_named().contains())
 
-    def is_thread(self, thread_code: Sql, *names: str) -> Sql:
-        """Whether `thread_code` goes by one of `names`."""
-        return self.threads.named(*names).contains(thread_code)
+    def is_thread(self, *names: str) -> Column:
+        """Whether a row's `thread_code` goes by one of `names`."""
+        return self.threads.named(*names).contains()

@@ -2,25 +2,27 @@
 
 from datetime import date
 
-from tenderline.functions.sql import Sql, case, literal
-from tenderline.vocabulary import LATER_THAN_PLAN, WITHIN_PLAN
-
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def day_of(timestamp: Sql) -> Sql:
-    """The date of a timestamp without zone."""
-    return f"CAST({timestamp} AS DATE)"
+from tenderline.vocabulary import LATER_THAN_PLAN, WITHIN_PLAN
 
 
-def has_elapsed(day: Sql, today: date, is_confirmed: Sql = "false") -> Sql:
+def has_elapsed(day: Column, today: date, is_confirmed: Column) -> Column:
     """Whether a sitting on `day` has taken place: it is past, or it is today and confirmed."""
-    return f"({day} < {literal(today)} OR ({day} = {literal(today)} AND {is_confirmed}))"
+    return (day < today) | ((day == today) & is_confirmed)
 
 
-def plan_indication(day: Sql, plan: Sql) -> Sql:
+def plan_indication(day: Column, plan: Column) -> Column:
     """Whether `day` is later than `plan`, as an indication code. The plan day itself is on time."""
-    return case((f"{day} > {plan}", LATER_THAN_PLAN), (f"{day} <= {plan}", WITHIN_PLAN))
+    return F.when(day > plan, LATER_THAN_PLAN).when(day <= plan, WITHIN_PLAN)
 
 
-def plan_distance(day: Sql, plan: Sql) -> Sql:
+def plan_distance(day: Column, plan: Column) -> Column:
     """The unsigned calendar days between `day` and `plan`."""
-    return f"abs(datediff({day}, {plan}))"
+    return F.abs(F.datediff(day, plan))
+
+
+def wall_clock(moment: date) -> Column:
+    """A `datetime`, or the start of a `date`, as a timestamp that no time zone shifts."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")

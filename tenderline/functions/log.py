@@ -4,26 +4,61 @@ One text column carries state codes, flags and free text, so values are matched
 cast: '0413' and '413.0' are not state 413.
 """
 
-from tenderline.functions.sql import Sql, all_of
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tenderline.functions.columns import all_of, holds
 from tenderline.functions.text import matches
-from tenderline.vocabulary import PURCHASE_TYPE, REQUEST_TYPE, STATE_BOX, STATE_FIELD
+from tenderline.vocabulary import STATE_FIELD
 
-IS_STATE_CHANGE: Sql = matches("field_name", STATE_FIELD)
-IN_STATE_BOX: Sql = f"element_code = {STATE_BOX}"
-AS_PURCHASE: Sql = f"activity_type = {PURCHASE_TYPE}"
-AS_REQUEST: Sql = f"activity_type = {REQUEST_TYPE}"
 
+def is_state_change() -> Column:
+    """A change of an activity's state."""
+    return matches("field_name", STATE_FIELD)
 
-def enters(*states: int) -> Sql:
+
+def enters(*states: int) -> Column:
     """A state change into one of `states`."""
-    return all_of(IS_STATE_CHANGE, matches("new_value", *states))
+    return is_state_change() & matches("new_value", *states)
+
 
+def sets_flag(*flags: str) -> Column:
+    """A row that switches one of `flags` on."""
+    return matches("field_name", *flags) & matches("new_value", "1", "true")
 
-def leaves(*states: int) -> Sql:
-    """A state change out of one of `states`."""
-    return all_of(IS_STATE_CHANGE, matches("old_value", *states))
 
+@dataclass(frozen=True)
+class LogPattern:
+    """Log rows that set one of `flags` or, without flags, the state changes that meet all else given.
 
-def sets_flag(*flags: str) -> Sql:
-    """A row that switches one of `flags` on."""
-    return all_of(matches("field_name", *flags), matches("new_value", "1", "true"))
+    Attributes:
+        old: The state that is left.
+        new: The state that is entered.
+        not_new: A state that must not be entered. A null new value is not that state.
+        activity_type: The type of entity that the row is logged under.
+        element: The form element in which the change was made.
+    """
+
+    flags: tuple[str, ...] = ()
+    old: int | None = None
+    new: int | None = None
+    not_new: int | None = None
+    activity_type: int | None = None
+    element: int | None = None
+
+    def condition(self) -> Column:
+        """Whether a log row is of this pattern."""
+        conditions = [sets_flag(*self.flags) if self.flags else is_state_change()]
+        if self.old is not None:
+            conditions.append(matches("old_value", self.old))
+        if self.new is not None:
+            conditions.append(matches("new_value", self.new))
+        if self.not_new is not None:
+            conditions.append(~holds(matches("new_value", self.not_new)))
+        if self.activity_type is not None:
+            conditions.append(F.col("activity_type") == self.activity_type)
+        if self.element is not None:
+            conditions.append(F.col("element_code") == self.element)
+        return all_of(conditions)

@@ -1,35 +1,65 @@
 """Kinds of purchase, and the lead times that follow from an amount."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from tenderline import vocabulary as v
-from tenderline.functions.sql import Sql, all_of, case, holds, is_in
+from tenderline.functions.columns import holds, is_in
+from tenderline.vocabulary import MILLION
+
+
+def is_special() -> Column:
+    """A type of contract that goes through a specification instead of the back office; never null."""
+    return holds(is_in("contract_type", v.SPECIAL_CONTRACT_TYPES))
+
+
+def is_single_supplier() -> Column:
+    """The supplier is chosen without competition; never null."""
+    return F.col("placing_method").eqNullSafe(v.SINGLE_SUPPLIER)
+
+
+def is_tender() -> Column:
+    """The supplier is chosen by a contest or an auction."""
+    return is_in("placing_method", (v.CONTEST, v.AUCTION))
+
+
+def ends_in_contract() -> Column:
+    """The timeline goes on to a contract and its execution."""
+    return is_in("placing_method", (v.CONTEST, v.AUCTION, v.SINGLE_SUPPLIER))
+
+
+def has_back_office() -> Column:
+    """The back office looks at the purchase after its preparation."""
+    return (F.col("back_office") == 1) & ~is_special()
+
+
+def needs_oversight() -> Column:
+    """A single supplier on the ground that the oversight committee has to accept."""
+    return is_single_supplier() & (F.col("supplier_basis") == v.OVERSIGHT_BASIS)
+
 
-IS_SPECIAL: Sql = holds(is_in("contract_type", v.SPECIAL_CONTRACT_TYPES))
-IS_SINGLE_SUPPLIER: Sql = f"(placing_method <=> {v.SINGLE_SUPPLIER})"
-IS_COMPETITIVE: Sql = f"(NOT {IS_SINGLE_SUPPLIER})"
-IS_TENDER: Sql = is_in("placing_method", (v.CONTEST, v.AUCTION))
-ENDS_IN_CONTRACT: Sql = is_in("placing_method", (v.CONTEST, v.AUCTION, v.SINGLE_SUPPLIER))
-HAS_BACK_OFFICE: Sql = all_of("back_office = 1", f"NOT {IS_SPECIAL}")
-NEEDS_OVERSIGHT: Sql = all_of(IS_SINGLE_SUPPLIER, f"supplier_basis = {v.OVERSIGHT_BASIS}")
-IS_EXECUTIVE_TYPE: Sql = is_in("type_group", v.EXECUTIVE_TYPE_GROUPS)
+def is_executive_type() -> Column:
+    """A type of purchase that the executive office looks at whatever its amount."""
+    return is_in("type_group", v.EXECUTIVE_TYPE_GROUPS)
 
 
-def amount_band(amount: Sql) -> Sql:
+def amount_band(amount: Column) -> Column:
     """The band of `amount`, from 1 to 6. Each threshold but the last opens the band above it."""
-    return case(
-        (f"{amount} < {3 * v.MILLION}", 1),
-        (f"{amount} < {10 * v.MILLION}", 2),
-        (f"{amount} < {50 * v.MILLION}", 3),
-        (f"{amount} < {100 * v.MILLION}", 4),
-        (f"{amount} <= {500 * v.MILLION}", 5),
-        (f"{amount} IS NOT NULL", 6),
+    return (
+        F.when(amount < 3 * MILLION, 1)
+        .when(amount < 10 * MILLION, 2)
+        .when(amount < 50 * MILLION, 3)
+        .when(amount < 100 * MILLION, 4)
+        .when(amount <= 500 * MILLION, 5)
+        .when(amount.isNotNull(), 6)
     )
 
 
-def examination_days(amount: Sql) -> Sql:
+def examination_days(amount: Column) -> Column:
     """Working days for the price examination; null if the amount is too small to need one."""
-    return case((f"{amount} >= {50 * v.MILLION}", 13), (f"{amount} >= {10 * v.MILLION}", 7))
+    return F.when(amount >= 50 * MILLION, 13).when(amount >= 10 * MILLION, 7)
 
 
-def notice_days(amount: Sql) -> Sql:
+def notice_days(amount: Column) -> Column:
     """Working days from the last approval to the tender notice."""
-    return case((f"{amount} >= {50 * v.MILLION} AND {amount} < {100 * v.MILLION}", 10), otherwise=6)
+    return F.when((amount >= 50 * MILLION) & (amount < 100 * MILLION), 10).otherwise(6)

@@ -1,11 +1,14 @@
 """Text as the source databases compare it: ignoring case and trailing spaces."""
 
-from tenderline.functions.sql import Sql, is_in, literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from tenderline.functions.columns import is_in
 
-def fold(text: Sql) -> Sql:
+
+def fold(text: Column | str) -> Column:
     """`text` in lower case without trailing spaces. Leading spaces stay."""
-    return f"lower(rtrim({text}))"
+    return F.lower(F.rtrim(text))
 
 
 def folded(value: str | int) -> str:
@@ -13,11 +16,11 @@ def folded(value: str | int) -> str:
     return str(value).rstrip(" ").lower()
 
 
-def matches(text: Sql, *values: str | int) -> Sql:
+def matches(text: Column | str, *values: str | int) -> Column:
     """Whether `text` is one of `values`, once both are folded."""
     return is_in(fold(text), map(folded, values))
 
 
-def link(code: Sql, prefix: str, suffix: str = "") -> Sql:
+def link(code: Column | str, prefix: str, suffix: str = "") -> Column:
     """The address of the form with this `code`; null without a code."""
-    return f"concat({literal(prefix)}, {code}, {literal(suffix)})"
+    return F.concat(F.lit(prefix), code, F.lit(suffix))

@@ -6,25 +6,18 @@ from math import log1p
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tenderline.functions.dates import day_of
-from tenderline.functions.log import enters
 from tenderline.functions.purchases import amount_band
-from tenderline.functions.sql import aliased, literal, named
 from tenderline.models.linear import category, fit_ridge, magnitude
 from tenderline.operators.amounts import priced_purchases
+from tenderline.operators.events import Event, last_days
 from tenderline.operators.relational import pick_one
-from tenderline.operators.relations import of_kind, to_children
+from tenderline.operators.requests import all_requests
 from tenderline.sources.tables import Tables
 from tenderline.vocabulary import STATE_LEAD_DAYS, State
 
-FEATURES = {
-    "thread": category("thread_code"),
-    "owner": category("owner_code"),
-    "method": category("placing_method"),
-    "band": category(amount_band("amount")),
-    "magnitude": magnitude("amount"),
-}
+FEATURES = ("thread", "owner", "method", "band", "magnitude")
 
 
 def approvals(tables: Tables, split_day: date) -> DataFrame:
@@ -33,27 +26,25 @@ def approvals(tables: Tables, split_day: date) -> DataFrame:
     A request `is_past` if it was created and agreed before `split_day`, and `is_new` if it was
     created on that day or later. One under several purchases takes after the largest.
     """
-    agreements = (
-        tables.activity_log.where(enters(State.AGREED))
-        .groupBy("activity_id")
-        .agg(*named(agreed_date=day_of("max(logged_at)")))
-    )
+    agreements = last_days(tables.activity_log, "request_id", agreed_date=Event.AGREED.value)
     purchases = priced_purchases(tables).select("purchase_id", "owner_code", "placing_method", "amount")
-    parents = to_children(tables.activity_relation, purchases, "purchase_id", "activity_id")
-    created, split = day_of("created_at"), literal(split_day)
+    parents = tables.hierarchy.to_children(purchases, "purchase_id", "request_id")
+    created, agreed, amount = F.col("created_date"), F.col("agreed_date"), F.col("amount")
     return (
-        of_kind(tables.activity, "request")
-        .where("created_at IS NOT NULL")
-        .join(agreements, "activity_id", "left")
-        .join(pick_one(parents, ["activity_id"], ["amount", "purchase_id"]), "activity_id", "left")
-        .selectExpr(
-            *aliased(
-                request_id="activity_id",
-                actual_days=tables.calendar.between(created, "agreed_date"),
-                is_past=f"{created} < {split} AND agreed_date < {split}",
-                is_new=f"{created} >= {split}",
-                **FEATURES,
-            )
+        all_requests(tables.activity)
+        .where(created.isNotNull())
+        .join(agreements, "request_id", "left")
+        .join(pick_one(parents, ["request_id"], ["amount", "purchase_id"]), "request_id", "left")
+        .select(
+            "request_id",
+            tables.calendar.between(created, agreed).alias("actual_days"),
+            ((created < split_day) & (agreed < split_day)).alias("is_past"),
+            (created >= split_day).alias("is_new"),
+            category(F.col("thread_code")).alias("thread"),
+            category(F.col("owner_code")).alias("owner"),
+            category(F.col("placing_method")).alias("method"),
+            category(amount_band(amount)).alias("band"),
+            magnitude(amount).alias("magnitude"),
         )
     )
 
@@ -64,7 +55,7 @@ def train(requests: DataFrame) -> PipelineModel:
     It works on the logarithm of the days: causes of delay multiply, and the result then aims at
     the median, which a few stuck requests do not move.
     """
-    examples = requests.where("is_past").selectExpr("*", "log1p(actual_days) AS label")
+    examples = requests.where("is_past").withColumn("label", F.log1p("actual_days"))
     estimator = LinearRegression(solver="l-bfgs", tol=1e-5)
     allowed = log1p(STATE_LEAD_DAYS[State.DOCUMENTS])
     return fit_ridge(examples, FEATURES, estimator, penalty=2.0, prior_labels=[allowed])
@@ -72,6 +63,6 @@ def train(requests: DataFrame) -> PipelineModel:
 
 def predict(model: PipelineModel, requests: DataFrame) -> DataFrame:
     """The `predicted_days` of the new ones of the `approvals`, beside the truth where known."""
-    return model.transform(requests.where("is_new")).selectExpr(
-        "request_id", "actual_days", "round(greatest(expm1(prediction), 0D), 4) AS predicted_days"
-    )
+    days = F.round(F.greatest(F.expm1("prediction"), F.lit(0.0)), 4)
+    predicted = model.transform(requests.where("is_new"))
+    return predicted.select("request_id", "actual_days", days.alias("predicted_days"))

@@ -7,15 +7,16 @@ the same card, the same last finished card, and stalled or not. Milestones that
 day count as lasting at least this long (Kaplan-Meier), and each budget holder has its own pace.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from tenderline.functions.calendar import WorkCalendar
-from tenderline.functions.sql import Sql, aliased, case, holds, is_in, literal, named, only_if, struct
-from tenderline.operators.skew import find_hot_keys, lookup
-from tenderline.plans.evidence import gather
-from tenderline.plans.timeline import judge
+from tenderline.functions.columns import all_of, holds, named, or_zero
+from tenderline.operators.history import MILESTONE
+from tenderline.operators.skew import lookup
+from tenderline.plans.timeline import outcomes
 from tenderline.settings import Settings
 from tenderline.sources.scratch import materialize
 from tenderline.sources.tables import Tables
@@ -33,26 +34,26 @@ SITUATION = ("card_id", "after_card_id", "is_stalled")
 # Change requests run beside the main line and say nothing about how far a purchase has come.
 SIDE_CARDS = (Card.EARLY_CHANGE, Card.LATE_CHANGE)
 
-# Execution lasts as long as the contract says. So it is measured from its planned end, and counts
-# as stalled once that has passed.
-IS_EXECUTION: Sql = f"card_id = {Card.EXECUTION}"
-
 
 def purchase_progress(tables: Tables, settings: Settings) -> DataFrame:
     """One row per purchase with the `cards` of its timeline, each with a fact or a rule's date."""
-    carried = ["owner_code", "start_date", "last_plan_date", "contract_end_date", "execution_date"]
-    card = struct(
-        card_id="e.card_id",
-        fact_date=only_if(f"e.date_type = {FACT}", "e.estimated_date"),
-        rule_date=only_if(f"e.date_type = {FORECAST}", "e.estimated_date"),
-    )
-    dated = f"filter(timeline, e -> e.date_type IN ({FORECAST}, {FACT}))"
-    progress = judge(gather(tables, settings), tables, settings, carried).selectExpr(
-        "purchase_id",
-        "owner_code",
-        "coalesce(last_plan_date, contract_end_date, execution_date) AS planned_end",
-        f"transform({dated}, e -> {card}) AS cards",
-        "least(start_date, array_min(cards.fact_date)) AS begun_on",
+
+    def card(entry: Column) -> Column:
+        is_fact, day = entry.date_type == FACT, entry.estimated_date
+        dates = named(fact_date=F.when(is_fact, day), rule_date=F.when(~is_fact, day))
+        return F.struct(entry.card_id.alias("card_id"), *dates)
+
+    dated = F.filter("timeline", lambda entry: entry.date_type.isin(FORECAST, FACT))
+    progress = (
+        outcomes(tables, settings)
+        .withColumn("cards", F.transform(dated, card))
+        .select(
+            "purchase_id",
+            "owner_code",
+            "cards",
+            F.coalesce("last_plan_date", "contract_end_date", "execution_date").alias("planned_end"),
+            F.least("start_date", F.array_min("cards.fact_date")).alias("begun_on"),
+        )
     )
     return materialize(progress, "progress")
 
@@ -64,34 +65,34 @@ def ranged_forecasts(progress: DataFrame, calendar: WorkCalendar, today: date) -
     milestone has already happened, and 'too_few_observations' otherwise.
     """
     histogram = materialize(_waits(progress, calendar, today), "waits")
-    paces = materialize(_paces(histogram), "paces")
-    ranges = _ranges(histogram, paces)
-
+    paces = _paces(histogram)
     paced = lookup(progress, paces, "owner_code", "left")
-    waiting = _milestones_on(paced, f"array({literal(today)})").where("fact_date IS NULL")
-    hot = find_hot_keys(progress.selectExpr("explode(cards.card_id) AS card_id"), "card_id")
-    fits = " AND ".join(f"coalesce(r.{name} = {name}, true)" for name in SITUATION[1:])
-
-    def date_at(quantile: str) -> Sql:
-        workdays = f"CAST(round(learned.{quantile} * {_PACE}) AS INT)"
-        reached = f"{calendar.ordinal('origin')} + {workdays}"
-        return calendar.workday(f"greatest({reached}, {calendar.ordinal('day')} + 1)")
-
-    ranged = lookup(waiting, ranges, "card_id", "left", hot).selectExpr(
-        "*",
-        f"get(filter(ranges, r -> {fits}), 0) AS learned",
-        *aliased(**{name: date_at(name) for name in QUANTILES}),
-    )
+    waiting = _milestones_on(paced, F.lit([today])).where("fact_date IS NULL")
+
+    def fits(candidate: Column) -> Column:
+        return all_of(~holds(candidate[name] != F.col(name)) for name in SITUATION[1:])
+
+    def date_at(quantile: str) -> Column:
+        workdays = F.round(F.col("learned")[quantile] * _pace()).cast("int")
+        reached = calendar.ordinal(F.col("origin")) + workdays
+        return calendar.workday(F.greatest(reached, calendar.ordinal(F.lit(today)) + 1))
+
     # A planned end beyond the calendar cannot be counted from.
-    is_learned = f"learned IS NOT NULL AND latest IS NOT NULL AND {calendar.add(0, 'origin')} IS NOT NULL"
-    basis = case(("is_bypassed", "'bypassed'"), (is_learned, "'learned'"), otherwise="'too_few_observations'")
-    return ranged.selectExpr("*", f"{basis} AS basis").selectExpr(
-        "purchase_id",
-        "card_id",
-        "rule_date",
-        *(f"if(basis = 'learned', {name}, rule_date) AS {name}_date" for name in QUANTILES),
-        "basis",
-        "if(basis = 'learned', learned.observations, 0) AS observations",
+    has_range = F.isnotnull("learned") & F.isnotnull("latest") & calendar.is_listed(F.col("origin"))
+    is_bypassed, rule_date = F.col("is_bypassed"), F.col("rule_date")
+    is_learned = has_range & ~is_bypassed
+    basis = F.when(is_learned, "learned").when(is_bypassed, "bypassed").otherwise("too_few_observations")
+    return (
+        waiting.join(F.broadcast(_ranges(histogram, paces)), "card_id", "left")
+        .withColumn("learned", F.get(F.filter("ranges", fits), 0))
+        .withColumns({name: date_at(name) for name in QUANTILES})
+        .select(
+            *MILESTONE,
+            rule_date,
+            *(F.when(is_learned, F.col(q)).otherwise(rule_date).alias(f"{q}_date") for q in QUANTILES),
+            basis.alias("basis"),
+            F.when(is_learned, F.col("learned.observations")).otherwise(0).alias("observations"),
+        )
     )
 
 
@@ -100,120 +101,129 @@ def backtest(progress: DataFrame, calendar: WorkCalendar, cutoff: date, today: d
 
     A range is judged once it lies wholly before `today`; a milestone still open by then missed it.
     """
-    known = struct(
-        card_id="c.card_id",
-        fact_date=only_if(f"c.fact_date <= {literal(cutoff)}", "c.fact_date"),
-        rule_date="c.rule_date",
-    )
-    rewound = progress.where(f"begun_on <= {literal(cutoff)}").selectExpr(
-        "* EXCEPT (cards)", f"transform(cards, c -> {known}) AS cards"
-    )
-    outcomes = _milestones_on(progress, f"array({literal(today)})").where("NOT is_bypassed")
+
+    def as_known_then(card: Column) -> Column:
+        return card.withField("fact_date", F.when(card.fact_date <= cutoff, card.fact_date))
+
+    begun = progress.where(F.col("begun_on") <= cutoff)
+    rewound = begun.withColumn("cards", F.transform("cards", as_known_then))
+    results = _milestones_on(progress, F.lit([today])).where("NOT is_bypassed")
+    fact, earliest, likely, latest = (F.col(f"{name}_date") for name in ("fact", *QUANTILES))
     return (
         ranged_forecasts(rewound, calendar, cutoff)
-        .join(outcomes.select("purchase_id", "card_id", "fact_date"), ["purchase_id", "card_id"])
-        .where(f"basis = 'learned' AND latest_date <= {literal(today)}")
+        .join(results.select(*MILESTONE, fact), list(MILESTONE))
+        .where((F.col("basis") == "learned") & (latest <= today))
         .groupBy("card_id")
         .agg(
-            *named(
-                forecasts="count(*)",
-                share_early="count_if(fact_date < earliest_date) / count(*)",
-                share_in_range="count_if(fact_date BETWEEN earliest_date AND latest_date) / count(*)",
-                share_by_likely_date="count_if(fact_date <= likely_date) / count(*)",
-                mean_abs_error="avg(abs(datediff(fact_date, likely_date)))",
-                mean_range_days="avg(datediff(latest_date, earliest_date))",
-            )
+            F.count("*").alias("forecasts"),
+            (F.count_if(fact < earliest) / F.count("*")).alias("share_early"),
+            (F.count_if(fact.between(earliest, latest)) / F.count("*")).alias("share_in_range"),
+            (F.count_if(fact <= likely) / F.count("*")).alias("share_by_likely_date"),
+            F.avg(F.abs(F.datediff(fact, likely))).alias("mean_abs_error"),
+            F.avg(F.datediff(latest, earliest)).alias("mean_range_days"),
         )
     )
 
 
-_PACE: Sql = f"if({IS_EXECUTION}, 1D, coalesce(pace, 1D))"
+def _is_execution() -> Column:
+    """Execution lasts as long as the contract says, so it is measured from its planned end."""
+    return F.col("card_id") == Card.EXECUTION
 
 
-def _cards_passed(day: Sql) -> Sql:
+def _pace() -> Column:
+    return F.when(~_is_execution() & F.isnotnull("pace"), F.col("pace")).otherwise(1.0)
+
+
+def _cards_passed(day: Column) -> Column:
     """How many of `cards` lie at or before the last one on the main line that was done by `day`."""
-    is_done = f"c.fact_date <= {day} AND NOT {is_in('c.card_id', SIDE_CARDS)}"
-    return f"array_max(transform(cards, (c, i) -> if({is_done}, i + 1, 0)))"
 
+    def place_if_done(card: Column, place: Column) -> Column:
+        return F.when((card.fact_date <= day) & ~card.card_id.isin(*SIDE_CARDS), place + 1).otherwise(0)
+
+    return F.array_max(F.transform("cards", place_if_done))
 
-def _milestones_on(progress: DataFrame, days: Sql) -> DataFrame:
+
+def _milestones_on(progress: DataFrame, days: Column) -> DataFrame:
     """Every milestone on each `day` of the array `days`, with the situation that it was in."""
-    last_step = "greatest(begun_on, array_max(filter(cards.fact_date, d -> d <= day)))"
+    day, passed, planned_end = F.col("day"), F.col("passed"), F.col("planned_end")
+    last_step = F.greatest("begun_on", F.array_max(F.filter("cards.fact_date", lambda done: done <= day)))
+    is_idle = F.col("idle_days") > STALLED_AFTER_DAYS
     return (
-        progress.selectExpr("*", f"explode({days}) AS day")
-        .selectExpr(
-            "*",
-            f"{_cards_passed('day')} AS passed",
-            "coalesce(get(cards, passed - 1).card_id, 0) AS after_card_id",
-            f"datediff(day, {last_step}) AS idle_days",
-        )
-        .selectExpr("*", "posexplode(cards) AS (position, card)")
-        .selectExpr("*", "card.*")
-        .selectExpr(
-            "*",
-            f"if({IS_EXECUTION}, greatest(planned_end, day), day) AS origin",
-            f"if({IS_EXECUTION}, planned_end < day, idle_days > {STALLED_AFTER_DAYS}) AS is_stalled",
-            "position < passed AND fact_date IS NULL AS is_bypassed",
+        progress.withColumn("day", F.explode(days))
+        .withColumns({"passed": _cards_passed(day), "idle_days": F.datediff(day, last_step)})
+        .withColumn("after_card_id", or_zero(F.get("cards", passed - 1).card_id))
+        .select("*", F.posexplode("cards").alias("position", "card"))
+        .select("*", "card.*")
+        .withColumns(
+            {
+                "origin": F.when(_is_execution(), F.greatest(planned_end, day)).otherwise(day),
+                "is_stalled": F.when(_is_execution(), planned_end < day).otherwise(is_idle),
+                "is_bypassed": (F.col("position") < passed) & F.isnull("fact_date"),
+            }
         )
     )
 
 
 def _waits(progress: DataFrame, calendar: WorkCalendar, today: date) -> DataFrame:
     """Count, by situation, the working `days` that milestones open on past days went on to take."""
-    now = literal(today)
-    replays = f"transform(sequence(1, {REPLAYS}), n -> date_sub({now}, n * {REPLAY_EVERY_DAYS}))"
-    unfinished = holds("try_element_at(cards, -1).fact_date <= d")
-    active = f"filter({replays}, d -> d >= begun_on AND NOT {unfinished})"
-    was_open = f"position >= passed AND NOT {holds('fact_date <= day')}"
-    can_happen = "fact_date IS NOT NULL OR position >= passed_today"
-    days = f"{calendar.ordinal(f'least(fact_date, {now})')} - {calendar.ordinal('origin')}"
+    now, fact, position = F.lit(today), F.col("fact_date"), F.col("position")
+    first, last = (F.lit(today - timedelta(back * REPLAY_EVERY_DAYS)) for back in (REPLAYS, 1))
+    replays = F.sequence(first, last, F.make_dt_interval(F.lit(REPLAY_EVERY_DAYS)))
+    finished_on = F.try_element_at("cards", F.lit(-1)).fact_date
+    under_way = F.filter(replays, lambda day: (day >= F.col("begun_on")) & ~holds(finished_on <= day))
+
+    was_open = (position >= F.col("passed")) & ~holds(fact <= F.col("day"))
+    can_happen = fact.isNotNull() | (position >= F.col("passed_today"))
+    days = calendar.ordinal(F.least(fact, now)) - calendar.ordinal(F.col("origin"))
     return (
-        _milestones_on(progress.selectExpr("*", f"{_cards_passed(now)} AS passed_today"), active)
-        .where(f"{was_open} AND ({can_happen})")
-        .groupBy("owner_code", *SITUATION, *named(days=days, has_ended=holds(f"fact_date <= {now}")))
+        _milestones_on(progress.withColumn("passed_today", _cards_passed(now)), under_way)
+        .where(was_open & can_happen)
+        .groupBy("owner_code", *SITUATION, *named(days=days, has_ended=holds(fact <= now)))
         .count()
     )
 
 
 def _paces(histogram: DataFrame) -> DataFrame:
     """How many times longer than others in the same situation each budget holder takes."""
-    situation = f"OVER (PARTITION BY {', '.join(SITUATION)})"
-    usual = f"sum(log_days) {situation} / sum(count) {situation}"
+    situation, count, log_days = Window.partitionBy(*SITUATION), F.col("count"), F.col("log_days")
+    usual = F.sum(log_days).over(situation) / F.sum(count).over(situation)
     return (
-        histogram.where(f"has_ended AND NOT {IS_EXECUTION}")
+        histogram.where(F.col("has_ended") & ~_is_execution())
         .groupBy("owner_code", *SITUATION)
-        .agg(*named(log_days="sum(log1p(days) * count)", count="sum(count)"))
-        .selectExpr("*", f"log_days - count * {usual} AS excess")
+        .agg(F.sum(F.log1p("days") * count).alias("log_days"), F.sum(count).alias("count"))
+        .withColumn("excess", log_days - count * usual)
         .groupBy("owner_code")
-        .agg(*named(pace=f"round(exp(sum(excess) / (sum(count) + {PACE_PRIOR_WEIGHT})), 4)"))
+        .agg(F.round(F.exp(F.sum("excess") / (F.sum(count) + PACE_PRIOR_WEIGHT)), 4).alias("pace"))
     )
 
 
 def _ranges(histogram: DataFrame, paces: DataFrame) -> DataFrame:
-    """Per card, the quantiles of its wait at the usual pace, the most specific situations first.
+    """One row per card, with the quantiles of its wait at the usual pace in each situation.
 
-    A null in a situation stands for any value. There are at most three situations per other card.
+    The most specific situations come first, and a null in one stands for any value. There are at
+    most three situations per other card, so the result stays small whatever the data.
     """
-    by_days = f"OVER (PARTITION BY {', '.join(SITUATION)} ORDER BY days"
+    situation, days, count = Window.partitionBy(*SITUATION), F.col("days"), F.col("count")
+    at_risk = F.sum("seen").over(situation.orderBy(days.desc()))
     coarser = [[*SITUATION[:size], "days"] for size in (3, 2, 1)]
     curves = (
         histogram.join(paces, "owner_code", "left")
-        .selectExpr(*SITUATION, f"round(days / {_PACE}) AS days", "has_ended", "count")
+        .withColumn("days", F.round(days / _pace()))
         .groupingSets(coarser, *SITUATION, "days")
-        .agg(*named(seen="sum(count)", ended="sum(if(has_ended, count, 0))"))
-        .selectExpr("*", f"ln(greatest(1 - ended / sum(seen) {by_days} DESC), 1e-9)) AS log_stayed")
-        .selectExpr("*", f"1 - exp(sum(log_stayed) {by_days})) AS share_ended")
+        .agg(F.sum(count).alias("seen"), or_zero(F.sum(F.when(F.col("has_ended"), count))).alias("ended"))
+        .withColumn("stayed", 1 - F.col("ended") / at_risk)
+        .withColumn("share_ended", 1 - F.product("stayed").over(situation.orderBy(days)))
     )
     # A curve that never gets as far as a quantile gives the longest wait seen.
     quantiles = {
-        name: f"coalesce(min({only_if(f'share_ended >= {share}', 'days')}), max(days))"
+        name: F.coalesce(F.min(F.when(F.col("share_ended") >= share, days)), F.max(days))
         for name, share in QUANTILES.items()
     }
-    entry = struct(*SITUATION[1:], "observations", *QUANTILES)
+    entry = F.struct(*SITUATION[1:], "observations", *QUANTILES)
     return (
         curves.groupBy(*SITUATION)
-        .agg(*named(observations="sum(ended)", **quantiles))
-        .where(f"observations >= {MIN_OBSERVATIONS}")
+        .agg(*named(observations=F.sum("ended"), **quantiles))
+        .where(F.col("observations") >= MIN_OBSERVATIONS)
         .groupBy("card_id")
-        .agg(*named(ranges=f"sort_array(collect_list({entry}), false)"))
+        .agg(F.sort_array(F.collect_list(entry), asc=False).alias("ranges"))
     )

@@ -5,53 +5,54 @@ from datetime import date
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tenderline.functions.dates import day_of
-from tenderline.functions.purchases import IS_COMPETITIVE
-from tenderline.functions.sql import aliased, holds, literal
+from tenderline.functions.columns import holds, or_zero
+from tenderline.functions.purchases import is_single_supplier
 from tenderline.models.linear import category, fit_ridge, magnitude
 from tenderline.operators.amounts import priced_purchases
 from tenderline.sources.tables import Tables
 
-# The days allowed for the notice count in multiples of two months, capped against mistyped years.
-ALLOWED_DAYS = f"coalesce(datediff(limit_date, {day_of('created_at')}), 60)"
-FEATURES = {
-    "owner": category("owner_code"),
-    "method": category("placing_method"),
-    "magnitude": magnitude("amount"),
-    "time_allowed": f"ln(least(greatest({ALLOWED_DAYS}, 15), 240) / 60)",
-}
+FEATURES = ("owner", "method", "magnitude", "time_allowed")
+USUAL_DAYS_ALLOWED = 60
 
 
 def notices(tables: Tables, split_day: date) -> DataFrame:
     """The planned notices with their features. Those published before `split_day` are `is_past`."""
-    created = tables.activity.selectExpr("activity_id AS purchase_id", "created_at")
+    created = tables.activity.select(F.col("activity_id").alias("purchase_id"), "created_at")
+    planned, published = F.col("limit_date"), F.col("publishing_date")
     return (
         priced_purchases(tables)
-        .where(f"{IS_COMPETITIVE} AND limit_date IS NOT NULL")
+        .where(~is_single_supplier() & planned.isNotNull())
         .join(created, "purchase_id", "left")
-        .selectExpr(
+        .select(
             "purchase_id",
-            *aliased(
-                is_late="publishing_date > limit_date",
-                is_past=holds(f"publishing_date < {literal(split_day)}"),
-                **FEATURES,
-            ),
+            (published > planned).alias("is_late"),
+            holds(published < split_day).alias("is_past"),
+            category(F.col("owner_code")).alias("owner"),
+            category(F.col("placing_method")).alias("method"),
+            magnitude(F.col("amount")).alias("magnitude"),
+            _relative_time(F.datediff(planned, F.to_date("created_at"))).alias("time_allowed"),
         )
     )
 
 
 def train(planned: DataFrame) -> PipelineModel:
     """Fit a logistic regression on the past ones of the `notices`."""
-    examples = planned.where("is_past").selectExpr("*", "CAST(is_late AS DOUBLE) AS label")
+    examples = planned.where("is_past").withColumn("label", F.col("is_late").cast("double"))
     estimator = LogisticRegression(family="binomial", tol=1e-5)
     return fit_ridge(examples, FEATURES, estimator, penalty=1.0, prior_labels=[0.0, 1.0])
 
 
 def score(model: PipelineModel, planned: DataFrame) -> DataFrame:
     """The `late_probability` of the `notices` that are not past, beside the truth where known."""
+    chance = F.round(vector_to_array(F.col("probability"))[1], 6)
     scored = model.transform(planned.where("NOT is_past"))
-    return scored.withColumn("chances", vector_to_array("probability")).selectExpr(
-        "purchase_id", "is_late", "round(chances[1], 6) AS late_probability"
-    )
+    return scored.select("purchase_id", "is_late", chance.alias("late_probability"))
+
+
+def _relative_time(days: Column) -> Column:
+    """The logarithm of `days` over the usual, capped at four times either way against mistyped years."""
+    ratio = days / USUAL_DAYS_ALLOWED
+    return or_zero(F.ln(F.when(ratio < 0.25, 0.25).when(ratio > 4, 4.0).otherwise(ratio)))

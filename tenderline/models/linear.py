@@ -5,22 +5,24 @@ from uuid import uuid4
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tenderline.functions.sql import Sql
+from tenderline.functions.columns import or_zero
 from tenderline.sources.folders import Folder
 
 HASHED_FEATURES = 2**15
+TYPICAL_MAGNITUDE = 6.5
 
 
-def category(code: Sql) -> Sql:
+def category(code: Column) -> Column:
     """A code as a categorical feature. A null or unseen code then adds nothing to a prediction."""
-    return f"CAST({code} AS STRING)"
+    return code.cast("string")
 
 
-def magnitude(amount: Sql) -> Sql:
+def magnitude(amount: Column) -> Column:
     """An amount as a numeric feature: its powers of ten above a typical purchase, 0 if unknown."""
-    return f"coalesce(log10({amount}) - 6.5, 0D)"
+    return or_zero(F.log10(amount) - TYPICAL_MAGNITUDE)
 
 
 def fit_ridge(
@@ -36,8 +38,8 @@ def fit_ridge(
     `prior_labels` count as examples without features, so that there is a model even before there
     is a past.
     """
-    labels = ", ".join(f"{label}D" for label in prior_labels)
-    prior = examples.sparkSession.range(0, 1, 1, 1).selectExpr(f"explode(array({labels})) AS label")
+    labels = F.explode(F.lit(list(prior_labels))).alias("label")
+    prior = examples.sparkSession.range(1, numPartitions=1).select(labels)
     examples = examples.select(*features, "label").unionByName(prior, allowMissingColumns=True).persist()
     try:
         hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)

@@ -1,57 +1,46 @@
 """Named sums of money, and the price that governs a purchase."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tenderline.functions.codes import CodeBook
-from tenderline.functions.dates import day_of
-from tenderline.functions.sql import Sql, aliased, case, holds, literal, named, only_if
+from tenderline.functions.columns import or_zero
 from tenderline.sources.tables import Tables
 from tenderline.vocabulary import COST_ESTIMATE, FORECAST_PRICE, PLAN_PRICE
 
-MONEY = "DECIMAL(38, 8)"
-
-# The price that changed last governs, and the plan price wins a tie.
-PLAN_PRICE_GOVERNS: Sql = holds("plan_changed_at = price_changed_at")
-AMOUNT_NAME: Sql = case((PLAN_PRICE_GOVERNS, literal(PLAN_PRICE)), otherwise=literal(FORECAST_PRICE))
+MONEY = "decimal(38,8)"
+PRICES = (PLAN_PRICE, FORECAST_PRICE)
 
 
 def amounts(values: DataFrame, codes: CodeBook) -> DataFrame:
     """One row per `purchase_id` that has a price or a cost estimate.
 
     The totals are exact sums over live configs, and null rather than 0 without a value. `amount`
-    is the total of the governing price and `start_date` the day a price last changed.
-    `has_price` also counts prices under deleted configs.
+    is the total of the price that changed last, which on a tie is the plan price, and `start_date`
+    the day of that change. `has_price` also counts prices under deleted configs.
     """
-
-    def is_live(*names: str) -> Sql:
-        return codes.configs.live().named(*names).contains("config_code")
-
-    def total(name: str) -> Sql:
-        return f"sum({only_if(is_live(name), 'money_value')})"
-
-    prices = (PLAN_PRICE, FORECAST_PRICE)
-    totals = (
-        values.where(codes.configs.named(*prices, COST_ESTIMATE).contains("config_code"))
-        .groupBy(*named(purchase_id="activity_id"))
+    live = codes.configs.live()
+    is_plan, is_forecast = live.named(PLAN_PRICE).contains(), live.named(FORECAST_PRICE).contains()
+    is_estimate = live.named(COST_ESTIMATE).contains()
+    money, changed_at = F.col("money_value"), F.col("changed_at")
+
+    plan_total, forecast_total = F.sum(F.when(is_plan, money)), F.sum(F.when(is_forecast, money))
+    last_change = F.max(F.when(is_plan | is_forecast, changed_at))
+    plan_governs = F.max(F.when(is_plan, changed_at)) == last_change
+    return (
+        values.where(codes.configs.named(*PRICES, COST_ESTIMATE).contains())
+        .groupBy(F.col("activity_id").alias("purchase_id"))
         .agg(
-            *named(
-                plan_total=total(PLAN_PRICE),
-                forecast_total=total(FORECAST_PRICE),
-                estimate_total=total(COST_ESTIMATE),
-                value_rows=f"count_if({is_live(*prices, COST_ESTIMATE)})",
-                has_price=f"bool_or({codes.configs.named(*prices).contains('config_code')})",
-                plan_changed_at=f"max({only_if(is_live(PLAN_PRICE), 'changed_at')})",
-                price_changed_at=f"max({only_if(is_live(*prices), 'changed_at')})",
-            )
+            plan_total.alias("plan_total"),
+            forecast_total.alias("forecast_total"),
+            F.sum(F.when(is_estimate, money)).alias("estimate_total"),
+            F.count_if(is_plan | is_forecast | is_estimate).alias("value_rows"),
+            F.bool_or(codes.configs.named(*PRICES).contains()).alias("has_price"),
+            plan_governs.alias("plan_governs"),
+            F.when(plan_governs, plan_total).otherwise(forecast_total).alias("amount"),
+            F.to_date(last_change).alias("start_date"),
         )
     )
-    return totals.selectExpr(
-        "*",
-        *aliased(
-            amount=case((PLAN_PRICE_GOVERNS, "plan_total"), otherwise="forecast_total"),
-            start_date=day_of("price_changed_at"),
-        ),
-    )
 
 
 def priced_purchases(tables: Tables) -> DataFrame:
@@ -59,6 +48,6 @@ def priced_purchases(tables: Tables) -> DataFrame:
     return tables.purchase.join(amounts(tables.financial_value, tables.codes), "purchase_id", "left")
 
 
-def money_total(amount: Sql) -> Sql:
+def money_total(amount: Column | str) -> Column:
     """The exact sum of `amount` over a group; 0 if there is nothing to add."""
-    return f"CAST(coalesce(sum({amount}), 0) AS {MONEY})"
+    return or_zero(F.sum(amount)).cast(MONEY)

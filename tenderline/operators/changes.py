@@ -5,9 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderline.functions.sql import literal, named
+from tenderline.functions.dates import wall_clock
 from tenderline.operators.relational import union_all
-from tenderline.operators.relations import to_children, to_parents
 from tenderline.operators.skew import is_small, lookup
 from tenderline.sources.scratch import materialize
 from tenderline.sources.tables import Tables
@@ -31,34 +30,30 @@ ACTIVITY_KEYS = {
 def changed_since(tables: Tables, since: datetime) -> DataFrame:
     """The purchases with a change at or after `since`, with a flag for each source of change."""
 
-    def latest(table: DataFrame, key: str, time: str, name: str = "id") -> DataFrame:
-        recent = table.where(f"{time} >= {literal(since)}")
-        return recent.groupBy(*named(**{name: key})).agg(*named(changed_at=f"max({time})"))
+    def latest(rows: DataFrame, key: str, time: str) -> DataFrame:
+        recent = rows.where(F.isnotnull(key) & (F.col(time) >= wall_clock(since)))
+        return recent.groupBy(key).agg(F.max(time)).toDF("id", "changed_at")
 
     def handed_up(changes: DataFrame) -> DataFrame:
-        parents = to_parents(tables.activity_relation, changes, "id", "parent")
-        return parents.groupBy(*named(id="parent")).agg(*named(changed_at="max(changed_at)"))
+        return latest(tables.hierarchy.to_parents(changes, "id", "parent"), "parent", "changed_at")
 
-    logged = [latest(tables.activity_log.where("activity_id IS NOT NULL"), "activity_id", "logged_at")]
+    logged = [latest(tables.activity_log, "activity_id", "logged_at")]
     for _ in range(DEPENDENCY_DEPTH):
         logged.append(handed_up(logged[-1]))
-    exports = latest(tables.lot_export, "lot_entity_id", "created_at", name="lot_entity_id")
+    exports = latest(tables.lot_export, "lot_entity_id", "created_at").toDF("lot_entity_id", "changed_at")
     sources = {
         "by_log": union_all(logged),
         "by_money": latest(tables.financial_value, "activity_id", "changed_at"),
         "by_review": handed_up(latest(tables.request_reviewer, "request_id", "approved_at")),
-        "by_lot": lookup(tables.purchase, exports, "lot_entity_id").selectExpr(
-            "purchase_id AS id", "changed_at"
-        ),
+        "by_lot": lookup(tables.purchase, exports, "lot_entity_id").withColumnRenamed("purchase_id", "id"),
     }
     changes = union_all(
-        rows.selectExpr("id AS purchase_id", "changed_at", f"'{flag}' AS source")
-        for flag, rows in sources.items()
+        rows.select("id", "changed_at", F.lit(flag).alias("source")) for flag, rows in sources.items()
     )
-    flags = {flag: f"bool_or(source = '{flag}')" for flag in sources}
+    flags = [F.bool_or(F.col("source") == flag).alias(flag) for flag in sources]
     return (
-        changes.groupBy("purchase_id")
-        .agg(*named(**flags, last_change_at="max(changed_at)"))
+        changes.groupBy(F.col("id").alias("purchase_id"))
+        .agg(*flags, F.max("changed_at").alias("last_change_at"))
         .join(tables.purchase.select("purchase_id"), "purchase_id")
     )
 
@@ -66,7 +61,7 @@ def changed_since(tables: Tables, since: datetime) -> DataFrame:
 def touched_by(tables: Tables, log: DataFrame) -> DataFrame:
     """The ids that rows of `log` are about, and their direct parents, as `purchase_id`."""
     logged = log.select("activity_id").distinct()
-    parents = to_parents(tables.activity_relation, logged, "activity_id", "purchase_id")
+    parents = tables.hierarchy.to_parents(logged, "activity_id", "purchase_id")
     return logged.toDF("purchase_id").unionByName(parents.select("purchase_id"))
 
 
@@ -76,34 +71,33 @@ def narrowed(tables: Tables, purchase_ids: DataFrame) -> Tables:
     If those purchases depend on few enough activities, the large tables are cut down to them
     before any shuffle. Otherwise the large tables are aggregated whole, as in a full run.
     """
-    chosen = materialize(purchase_ids.select("purchase_id").distinct(), "chosen")
-    purchases = tables.purchase.join(chosen, "purchase_id", "left_semi")
+    chosen = purchase_ids.select("purchase_id").distinct()
+    purchases = materialize(tables.purchase.join(chosen, "purchase_id", "left_semi"), "chosen")
     tables = tables.replace(purchase=purchases)
-    if is_small(tables.activity_log) or chosen.count() > MAX_BROADCAST_IDS:
+    if is_small(tables.activity_log) or purchases.count() > MAX_BROADCAST_IDS:
         return tables
 
     scope = materialize(_dependencies(tables), "scope")
-    count, lowest, highest = scope.selectExpr("count(*)", "min(id)", "max(id)").first()
+    count, lowest, highest = scope.agg(F.count("*"), F.min("id"), F.max("id")).first()
     if count > MAX_BROADCAST_IDS:
         return tables
 
-    def within_scope(name: str, key: str) -> DataFrame:
-        in_range = tables[name].where(f"{key} BETWEEN {literal(lowest)} AND {literal(highest)}")
-        return in_range.join(F.broadcast(scope), F.expr(f"{key} = id"), "left_semi")
+    def among(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(ids.toDF(key)), key, "left_semi")
 
-    lots = F.broadcast(purchases.selectExpr("lot_entity_id AS id"))
-    return tables.replace(
-        lot_export=tables.lot_export.join(lots, F.expr("lot_entity_id = id"), "left_semi"),
-        **{name: within_scope(name, key) for name, key in ACTIVITY_KEYS.items()},
-    )
+    within_scope = {
+        name: among(tables[name].where(F.col(key).between(lowest, highest)), key, scope)
+        for name, key in ACTIVITY_KEYS.items()
+    }
+    lots = among(tables.lot_export, "lot_entity_id", purchases.select("lot_entity_id"))
+    return tables.replace(lot_export=lots, **within_scope)
 
 
 def _dependencies(tables: Tables) -> DataFrame:
     """The `id` of each purchase, of its parents and of what lies within reach below it."""
-    relation = tables.activity_relation
-    levels = [tables.purchase.selectExpr("purchase_id AS id")]
-    parents = to_parents(relation, levels[0], "id", "parent").selectExpr("parent AS id")
+    levels = [tables.purchase.select("purchase_id").toDF("id")]
+    parents = tables.hierarchy.to_parents(levels[0], "id", "parent").select("parent").toDF("id")
     for _ in range(DEPENDENCY_DEPTH):
-        children = to_children(relation, levels[-1], "id", "child")
-        levels.append(children.selectExpr("child AS id").distinct())
+        children = tables.hierarchy.to_children(levels[-1], "id", "child")
+        levels.append(children.select("child").distinct().toDF("id"))
     return union_all([parents, *levels]).distinct()

@@ -4,60 +4,56 @@ The forecast sees a checkpoint under a stage or a sub-stage of the purchase, and
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tenderline.functions.sql import named, only_if
 from tenderline.operators.graph import shortest_depths
-from tenderline.operators.relations import edges, of_kind, to_children, to_parents
-from tenderline.operators.skew import find_hot_keys, lookup
+from tenderline.operators.hierarchy import ids_of_kind, of_kind
+from tenderline.operators.skew import find_hot_keys, join_many, lookup
 from tenderline.sources.tables import Tables
 from tenderline.vocabulary import CHECKPOINT_TEMPLATE, PAID
 
 VISIBLE_DEPTH = 2
 
 
-def checkpoint_paths(tables: Tables) -> DataFrame:
+def checkpoint_paths(tables: Tables, keep_repeats: bool = True) -> DataFrame:
     """One row per path of edges from a purchase to a checkpoint that the forecast sees.
 
-    A repeated edge repeats its paths. `stage_id` is the last stage of the path and `depth` the
-    number of stages on it.
+    `stage_id` is the last stage of the path and `depth` the number of stages on it. A repeated
+    edge repeats its paths, unless `keep_repeats` is off.
     """
-    relation = tables.activity_relation
-    top = _top_stages(tables)
-    below = to_children(relation, top.withColumnRenamed("stage_id", "top_id"), "top_id", "stage_id")
-    nested = lookup(below, _stages(tables), "stage_id", "left_semi")
-    stages = top.selectExpr("purchase_id", "stage_id", "1 AS depth").unionByName(
-        nested.selectExpr("purchase_id", "stage_id", "2 AS depth")
-    )
-    ends = to_children(relation, stages, "stage_id", "checkpoint_id")
-    return lookup(ends, _checkpoints(tables), "checkpoint_id").select(
-        "purchase_id", "stage_id", "checkpoint_id", "depth", "plan_date", "fact_date"
+    hierarchy = tables.hierarchy
+
+    def extended(upper: DataFrame, lower: DataFrame, via: str) -> DataFrame:
+        if not keep_repeats:
+            upper, lower = upper.distinct(), lower.distinct()
+        return join_many(upper, lower, via, hierarchy.hot_children, hierarchy.hot_parents)
+
+    direct = hierarchy.to_parents(_checkpoints(tables), "checkpoint_id", "stage_id")
+    nested = extended(hierarchy.to_parents(_stages(tables), "stage_id", "top_id"), direct, "stage_id")
+    below_top = direct.withColumns({"top_id": F.col("stage_id"), "depth": F.lit(1)}).unionByName(
+        nested.withColumn("depth", F.lit(VISIBLE_DEPTH))
     )
+    paths = extended(_top_stages(tables, "top_id"), below_top, "top_id")
+    return paths.select("purchase_id", "stage_id", "checkpoint_id", "depth", "plan_date", "fact_date")
 
 
 def checkpoint_counts(tables: Tables) -> DataFrame:
     """For every purchase: its distinct checkpoints, how many are open, and their latest dates."""
     summary = (
-        checkpoint_paths(tables)
+        checkpoint_paths(tables, keep_repeats=False)
         .drop("stage_id", "depth")
         .distinct()
         .groupBy("purchase_id")
         .agg(
-            *named(
-                total="count(*)",
-                done="count(fact_date)",
-                last_fact_date="max(fact_date)",
-                last_plan_date="max(plan_date)",
-            )
+            F.count("*").alias("checkpoint_count"),
+            F.count_if(F.isnull("fact_date")).alias("open_count"),
+            F.bool_and(F.isnotnull("fact_date")).alias("is_complete"),
+            F.max("fact_date").alias("last_fact_date"),
+            F.max("plan_date").alias("last_plan_date"),
         )
     )
-    return tables.purchase.join(summary, "purchase_id", "left").selectExpr(
-        "purchase_id",
-        "coalesce(total, 0) AS checkpoint_count",
-        "coalesce(total - done, 0) AS open_count",
-        "coalesce(total = done, false) AS is_complete",
-        "last_fact_date",
-        "last_plan_date",
-    )
+    counted = tables.purchase.select("purchase_id").join(summary, "purchase_id", "left")
+    return counted.fillna({"checkpoint_count": 0, "open_count": 0, "is_complete": False})
 
 
 def execution_dates(tables: Tables) -> DataFrame:
@@ -66,28 +62,20 @@ def execution_dates(tables: Tables) -> DataFrame:
     Seeing a checkpoint twice changes neither, so each stage is reduced to one row and handed up.
     The work grows with the edges and not with the paths.
     """
-    relation = tables.activity_relation
-    latest = named(
-        is_open="bool_or(is_open)", fact_date="max(fact_date)", plan_date="max(plan_date)"
-    )
-
-    def stages_above(children: DataFrame) -> DataFrame:
-        reduced = to_parents(relation, children, "child", "stage_id").groupBy("stage_id").agg(*latest)
-        return reduced.join(_stages(tables), "stage_id").withColumnRenamed("stage_id", "child")
-
-    checkpoints = _checkpoints(tables).selectExpr(
-        "checkpoint_id AS child", "fact_date IS NULL AS is_open", "fact_date", "plan_date"
-    )
-    nearest = stages_above(checkpoints)
-    return (
-        to_parents(relation, nearest.unionByName(stages_above(nearest)), "child", "purchase_id")
-        .groupBy("purchase_id")
-        .agg(
-            *named(
-                completed_date=only_if("NOT bool_or(is_open)", "max(fact_date)"),
-                last_plan_date="max(plan_date)",
-            )
-        )
+    stages = _stages(tables, "id")
+    latest = [F.max(column).alias(column) for column in ("is_open", "fact_date", "plan_date")]
+
+    def handed_up(children: DataFrame) -> DataFrame:
+        edges = tables.hierarchy.to_parents(children, "id", "parent")
+        return edges.groupBy("parent").agg(*latest).withColumnRenamed("parent", "id")
+
+    checkpoints = _checkpoints(tables, "id").withColumn("is_open", F.isnull("fact_date"))
+    nearest = handed_up(checkpoints).join(stages, "id")
+    above = handed_up(nearest).join(stages, "id")
+    return handed_up(nearest.unionByName(above)).select(
+        F.col("id").alias("purchase_id"),
+        F.when(~F.col("is_open"), F.col("fact_date")).alias("completed_date"),
+        F.col("plan_date").alias("last_plan_date"),
     )
 
 
@@ -96,67 +84,55 @@ def stage_tree_totals(tables: Tables) -> DataFrame:
 
     `hidden_count` counts the checkpoints that lie too deep for the forecast to see.
     """
-    relation, stages = tables.activity_relation, _stages(tables)
-    links = edges(relation, "node", "stage_id")
-    nested = lookup(
-        lookup(links, stages, "stage_id", "left_semi"),
-        stages.toDF("node"),
-        "node",
-        "left_semi",
-        hot=find_hot_keys(links, "node"),
-    )
-    reached = shortest_depths(
-        _top_stages(tables).selectExpr("purchase_id AS origin", "stage_id AS node"),
-        nested.selectExpr("node", "stage_id AS target"),
-    ).selectExpr("origin AS purchase_id", "node AS stage_id", "depth")
+    hierarchy = tables.hierarchy
+    nesting = hierarchy.between(_stages(tables, "node"), "node", _stages(tables, "target"), "target")
+    seeds = _top_stages(tables, "node").withColumnRenamed("purchase_id", "origin")
+    reached = shortest_depths(seeds, nesting).toDF("purchase_id", "stage_id", "depth")
+    shared_stages = find_hot_keys(reached, "stage_id")
 
-    is_payment = tables.codes.configs.live().named(PAID).contains("config_code")
     payments = (
-        tables.financial_value.where(is_payment)
-        .groupBy(*named(stage_id="activity_id"))
-        .agg(*named(paid="sum(money_value)"))
+        tables.financial_value.where(tables.codes.configs.live().named(PAID).contains())
+        .groupBy(F.col("activity_id").alias("stage_id"))
+        .agg(F.sum("money_value").alias("paid"))
     )
     trees = (
-        lookup(reached, payments, "stage_id", "left")
+        lookup(reached, payments, "stage_id", "left", shared_stages)
         .groupBy("purchase_id")
-        .agg(*named(stage_count="count(*)", max_depth="max(depth)", paid_total="sum(paid)"))
+        .agg(
+            F.count("*").alias("stage_count"),
+            F.max("depth").cast("int").alias("max_depth"),
+            F.sum("paid").alias("paid_total"),
+        )
     )
-    placed = to_parents(relation, _checkpoints(tables), "checkpoint_id", "stage_id")
+    placed = hierarchy.to_parents(_checkpoints(tables), "checkpoint_id", "stage_id").distinct()
     counts = (
-        lookup(placed, reached, "stage_id")
+        join_many(reached, placed, "stage_id", shared_stages, hierarchy.hot_parents)
         .groupBy("purchase_id", "checkpoint_id", "fact_date")
-        .agg(*named(depth="min(depth)"))
+        .agg(F.min("depth").alias("depth"))
         .groupBy("purchase_id")
         .agg(
-            *named(
-                total="count(*)", done="count(fact_date)", hidden=f"count_if(depth > {VISIBLE_DEPTH})"
-            )
+            F.count("*").alias("checkpoint_count"),
+            F.count_if(F.isnull("fact_date")).alias("open_count"),
+            F.count_if(F.col("depth") > VISIBLE_DEPTH).alias("hidden_count"),
         )
     )
-    return trees.join(counts, "purchase_id", "left").selectExpr(
-        "purchase_id",
-        "stage_count",
-        "CAST(max_depth AS INT) AS max_depth",
-        "coalesce(total, 0) AS checkpoint_count",
-        "coalesce(total - done, 0) AS open_count",
-        "coalesce(hidden, 0) AS hidden_count",
-        "paid_total",
-    )
+    counted = ["checkpoint_count", "open_count", "hidden_count"]
+    totals = trees.join(counts, "purchase_id", "left").fillna(0, counted)
+    return totals.select("purchase_id", "stage_count", "max_depth", *counted, "paid_total")
 
 
-def _stages(tables: Tables) -> DataFrame:
-    return of_kind(tables.activity, "stage").selectExpr("activity_id AS stage_id")
+def _stages(tables: Tables, name: str = "stage_id") -> DataFrame:
+    return ids_of_kind(tables.activity, "stage", name)
 
 
-def _top_stages(tables: Tables) -> DataFrame:
+def _top_stages(tables: Tables, name: str) -> DataFrame:
     purchases = tables.purchase.select("purchase_id")
-    children = to_children(tables.activity_relation, purchases, "purchase_id", "stage_id")
-    return lookup(children, _stages(tables), "stage_id", "left_semi")
+    return tables.hierarchy.between(purchases, "purchase_id", _stages(tables, name), name)
 
 
-def _checkpoints(tables: Tables) -> DataFrame:
+def _checkpoints(tables: Tables, name: str = "checkpoint_id") -> DataFrame:
     return (
         of_kind(tables.activity, "checkpoint")
-        .where(f"template_code = {CHECKPOINT_TEMPLATE}")
-        .selectExpr("activity_id AS checkpoint_id", "plan_date", "fact_date")
+        .where(F.col("template_code") == CHECKPOINT_TEMPLATE)
+        .select(F.col("activity_id").alias(name), "plan_date", "fact_date")
     )

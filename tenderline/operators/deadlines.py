@@ -3,65 +3,64 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tenderline.functions.calendar import WorkCalendar
-from tenderline.functions.dates import day_of
+from tenderline.functions.columns import holds, translate
 from tenderline.functions.log import enters
-from tenderline.functions.sql import aliased, case, holds, literal, translate
-from tenderline.vocabulary import STATE_LEAD_DAYS, WAITING
+from tenderline.vocabulary import STATE_LEAD_DAYS, WAITING, Error
 
 DECISION_DAYS = 2
 
 
 def state_due_dates(log: DataFrame, calendar: WorkCalendar) -> DataFrame:
     """Each logged entry into a timed state, once, with the day by which it should be left."""
-    entries = log.where(enters(*STATE_LEAD_DAYS)).selectExpr(
-        "log_id",
-        "activity_id",
-        *aliased(state_code="try_cast(new_value AS INT)", entered_date=day_of("logged_at")),
-    )
-    return entries.distinct().selectExpr(
-        "log_id",
-        "activity_id",
-        "state_code",
-        f"{translate('state_code', STATE_LEAD_DAYS, 'INT')} AS lead_days",
-        "entered_date",
-        f"{calendar.add('lead_days', 'entered_date')} AS due_date",
+    state_code = F.col("new_value").try_cast("int")
+    return (
+        log.where(enters(*STATE_LEAD_DAYS))
+        .select(
+            "log_id",
+            "activity_id",
+            state_code.alias("state_code"),
+            translate(state_code, STATE_LEAD_DAYS, "int").alias("lead_days"),
+            F.to_date("logged_at").alias("entered_date"),
+        )
+        .distinct()
+        .withColumn("due_date", calendar.after(F.col("lead_days"), F.col("entered_date")))
     )
 
 
 def contract_ends(purchases: DataFrame, calendar: WorkCalendar) -> DataFrame:
     """When each signed contract ends by its own duration, or the `error` that prevents telling."""
-    error = case(
-        ("calendar_code IS NULL", "'missing_calendar_id'"), ("end_date IS NULL", "'missing_anchor'")
+    end_date = calendar.add_duration(F.col("finish_date"), F.col("duration_days"), F.col("calendar_code"))
+    error = F.when(F.isnull("calendar_code"), Error.MISSING_CALENDAR_ID).otherwise(Error.MISSING_ANCHOR)
+    return (
+        purchases.where("finish_date IS NOT NULL")
+        .withColumn("end_date", end_date)
+        .select("purchase_id", "end_date", F.when(F.isnull("end_date"), error).alias("error"))
     )
-    end_date = calendar.add_duration("finish_date", "duration_days", "calendar_code")
-    signed = purchases.where("finish_date IS NOT NULL")
-    return signed.selectExpr("purchase_id", *aliased(end_date=end_date, error=error))
 
 
 def lot_slots(lots: DataFrame, calendar: WorkCalendar) -> DataFrame:
     """The working day, weekly review and half-monthly publication that each export falls to."""
-    return lots.selectExpr(
+    exported = F.to_date("created_at")
+    return lots.select(
         "lot_id",
-        *aliased(
-            export_date=day_of("created_at"),
-            workday=calendar.roll("export_date"),
-            weekly_slot=calendar.next_weekly_slot("export_date"),
-            half_month_slot=calendar.next_half_month_slot("export_date"),
-        ),
+        exported.alias("export_date"),
+        calendar.roll(exported).alias("workday"),
+        calendar.next_weekly_slot(exported).alias("weekly_slot"),
+        calendar.next_half_month_slot(exported).alias("half_month_slot"),
     )
 
 
 def rescheduled_reviews(reviews: DataFrame, calendar: WorkCalendar, today: date) -> DataFrame:
     """Each waiting review with its deadline moved past `today`, and the decision that follows."""
-    return reviews.where(f"NOT is_deleted AND verdict = {WAITING}").selectExpr(
+    deadline = F.to_date("deadline_at")
+    return reviews.where(~F.col("is_deleted") & (F.col("verdict") == WAITING)).select(
         "review_id",
         "request_id",
-        *aliased(
-            deadline_date=day_of("deadline_at"),
-            is_overdue=holds(f"deadline_date <= {literal(today)}"),
-            expected_date=calendar.bump("deadline_date", today),
-            decision_date=calendar.rebase(DECISION_DAYS, "deadline_date", today),
-        ),
+        deadline.alias("deadline_date"),
+        holds(deadline <= today).alias("is_overdue"),
+        calendar.bump(deadline, today).alias("expected_date"),
+        calendar.rebase(DECISION_DAYS, deadline, today).alias("decision_date"),
     )

@@ -1,169 +1,134 @@
 """What the activity log says has happened, and whether its author was entitled to it."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderline import vocabulary as v
-from tenderline.functions.dates import day_of
-from tenderline.functions.log import (
-    AS_PURCHASE,
-    AS_REQUEST,
-    IN_STATE_BOX,
-    IS_STATE_CHANGE,
-    enters,
-    leaves,
-    sets_flag,
-)
-from tenderline.functions.sql import NO_DATE, Sql, all_of, any_of, case, holds, named, only_if, struct
+from tenderline.functions.columns import any_of, holds, named, null
+from tenderline.functions.log import LogPattern, enters, is_state_change, sets_flag
 from tenderline.functions.text import fold, matches
 from tenderline.operators.skew import find_hot_keys, is_small, lookup
 from tenderline.settings import Settings
 from tenderline.sources.tables import Tables
-from tenderline.vocabulary import State
+from tenderline.vocabulary import PURCHASE_TYPE, REQUEST_TYPE, STATE_BOX, State
 
 RESTRICTED_FLAGS = (v.CLASSIFIER_FLAG, v.INCLUSION_FLAG)
 
 
-@dataclass(frozen=True)
-class Pattern:
-    """Log rows that set one of `flags`, or change state from `old` or to `new`, and meet `given`."""
-
-    flags: tuple[str, ...] = ()
-    old: State | None = None
-    new: State | None = None
-    given: tuple[Sql, ...] = ()
-
-    @property
-    def condition(self) -> Sql:
-        """Whether a log row is of this pattern."""
-        parts = [
-            self.flags and sets_flag(*self.flags),
-            self.old and leaves(self.old),
-            self.new and enters(self.new),
-        ]
-        return all_of(*self.given, *filter(None, parts))
-
-
-_NOT_SENT_BACK: Sql = f"NOT {holds(matches('new_value', State.PREPARATION))}"
-
-
 class Event(Enum):
     """The logged events that the milestone rules ask about."""
 
-    LEFT_PREPARATION = Pattern(old=State.PREPARATION, given=(AS_PURCHASE, IN_STATE_BOX))
-    PASSED_BACK_OFFICE = Pattern(old=State.BACK_OFFICE, given=(AS_PURCHASE, IN_STATE_BOX, _NOT_SENT_BACK))
-    ENTERED_SPECIFICATION = Pattern(new=State.SPECIFICATION_DRAFT, given=(IN_STATE_BOX,))
-    ENTERED_SPECIFICATION_ANYHOW = Pattern(new=State.SPECIFICATION_DRAFT)
-    PASSED_SPECIFICATION = Pattern(old=State.SPECIFICATION_APPROVAL, given=(IN_STATE_BOX,))
-    ENTERED_CLASSIFIER_CHECK = Pattern(new=State.CLASSIFIER_CHECK)
-    CLASSIFIER_CHECKED = Pattern(flags=(v.CLASSIFIER_FLAG,))
-    ENTERED_PRICE_MATCHING = Pattern(new=State.PRICE_MATCHING, given=(IN_STATE_BOX,))
-    ENTERED_DOCUMENTS = Pattern(new=State.DOCUMENTS, given=(IN_STATE_BOX,))
-    CHAIR_DECIDED = Pattern(old=State.FINAL_DECISION, new=State.AGREED, given=(AS_REQUEST,))
-    MANAGEMENT_ACCEPTED = Pattern(flags=(v.CURATOR_FLAG, v.MANAGEMENT_FLAG))
-    INCLUDED_IN_SCHEDULE = Pattern(flags=(v.INCLUSION_FLAG,))
-    PUBLICATION_APPROVED = Pattern(flags=(v.PUBLICATION_FLAG,))
-    AGREED = Pattern(new=State.AGREED)
-    AGREED_AS_REQUEST = Pattern(new=State.AGREED, given=(AS_REQUEST,))
-
-    @property
-    def last_day(self) -> Sql:
+    LEFT_PREPARATION = LogPattern(old=State.PREPARATION, activity_type=PURCHASE_TYPE, element=STATE_BOX)
+    PASSED_BACK_OFFICE = LogPattern(
+        old=State.BACK_OFFICE, not_new=State.PREPARATION, activity_type=PURCHASE_TYPE, element=STATE_BOX
+    )
+    ENTERED_SPECIFICATION = LogPattern(new=State.SPECIFICATION_DRAFT, element=STATE_BOX)
+    ENTERED_SPECIFICATION_ANYHOW = LogPattern(new=State.SPECIFICATION_DRAFT)
+    PASSED_SPECIFICATION = LogPattern(old=State.SPECIFICATION_APPROVAL, element=STATE_BOX)
+    ENTERED_CLASSIFIER_CHECK = LogPattern(new=State.CLASSIFIER_CHECK)
+    CLASSIFIER_CHECKED = LogPattern(flags=(v.CLASSIFIER_FLAG,))
+    ENTERED_PRICE_MATCHING = LogPattern(new=State.PRICE_MATCHING, element=STATE_BOX)
+    ENTERED_DOCUMENTS = LogPattern(new=State.DOCUMENTS, element=STATE_BOX)
+    CHAIR_DECIDED = LogPattern(old=State.FINAL_DECISION, new=State.AGREED, activity_type=REQUEST_TYPE)
+    MANAGEMENT_ACCEPTED = LogPattern(flags=(v.CURATOR_FLAG, v.MANAGEMENT_FLAG))
+    INCLUDED_IN_SCHEDULE = LogPattern(flags=(v.INCLUSION_FLAG,))
+    PUBLICATION_APPROVED = LogPattern(flags=(v.PUBLICATION_FLAG,))
+    AGREED = LogPattern(new=State.AGREED)
+    AGREED_AS_REQUEST = LogPattern(new=State.AGREED, activity_type=REQUEST_TYPE)
+
+    def last_day(self) -> Column:
         """The latest day of this event in a row of `event_digest`; null if it was never dated."""
-        return f"events.days[{list(Event).index(self)}]"
+        return F.get("events.days", list(Event).index(self))
 
-    @property
-    def occurred(self) -> Sql:
+    def occurred(self) -> Column:
         """Whether a row of `event_digest` has this event, dated or not; never null."""
-        return holds(f"events.seen & {self.bit} != 0")
+        return holds(self.is_among(F.col("events.seen")))
 
     @property
     def bit(self) -> int:
         """This event's bit in a set of events."""
         return 1 << list(Event).index(self)
 
+    def is_among(self, bits: Column) -> Column:
+        """Whether this event is in the set `bits`."""
+        return bits.bitwiseAND(self.bit) != 0
+
 
 def event_digest(tables: Tables, settings: Settings, events: Collection[Event] = tuple(Event)) -> DataFrame:
-    """Reduce the log to one row per `activity_id`, to be read with the properties of `Event`.
+    """Reduce the log to one row per `activity_id`, to be read with the methods of `Event`.
 
     Restricted events count only if their author was entitled. No log row is shuffled, and the days
     travel as one array: purchases and requests then need the same aggregate, and Spark serves both
     from a single scan of the log.
     """
-    events = [event for event in Event if event in events]
-    conditions = {event: event.value.condition for event in events}
+    conditions = {event: event.value.condition() for event in Event if event in events}
     if Event.CHAIR_DECIDED in events:
-        conditions[Event.CHAIR_DECIDED] += f" AND {matches('account', *settings.chair_accounts)}"
-    logged = " + ".join(case((matched, event.bit), otherwise=0) for event, matched in conditions.items())
-    author = only_if(matches("field_name", *RESTRICTED_FLAGS), fold("account"))
-    rows = tables.activity_log.where(all_of("activity_id IS NOT NULL", _could_be(events))).selectExpr(
-        "activity_id", f"{author} AS account", f"{logged} AS logged", f"{day_of('logged_at')} AS day"
+        conditions[Event.CHAIR_DECIDED] &= matches("account", *settings.chair_accounts)
+    rows = tables.activity_log.where(F.isnotnull("activity_id") & _could_be(conditions)).select(
+        "activity_id",
+        F.when(matches("field_name", *RESTRICTED_FLAGS), fold("account")).alias("account"),
+        sum(F.when(matched, event.bit).otherwise(0) for event, matched in conditions.items()).alias("bits"),
+        F.to_date("logged_at").alias("day"),
     )
-    if not _permissions(settings).keys().isdisjoint(events):
-        rows = _without_refused(rows, tables, settings, author)
+    if any(flag in RESTRICTED_FLAGS for event in events for flag in event.value.flags):
+        rows = _without_refused(rows, tables.user_account, settings)
 
-    days = (f"max({only_if(f'logged & {e.bit} != 0', 'day')})" if e in events else NO_DATE for e in Event)
-    summary = struct(seen="bit_or(logged)", days=f"array({', '.join(days)})")
-    return rows.groupBy("activity_id").agg(*named(events=summary))
+    bits, day = F.col("bits"), F.col("day")
+    days = [F.max(F.when(event.is_among(bits), day)) if event in events else null("date") for event in Event]
+    summary = F.struct(named(seen=F.bit_or(bits), days=F.array(days)))
+    return rows.groupBy("activity_id").agg(summary.alias("events"))
 
 
-def account_rights(users: DataFrame, settings: Settings) -> DataFrame:
-    """One row per folded `account` with a live user row in a classifier or a planner group."""
+def last_days(log: DataFrame, key: str, **patterns: LogPattern) -> DataFrame:
+    """The latest day of each of `patterns`, per activity that has any, with its id as `key`."""
+    conditions = {name: pattern.condition() for name, pattern in patterns.items()}
+    days = {name: F.max(F.when(matched, F.to_date("logged_at"))) for name, matched in conditions.items()}
+    return log.where(any_of(conditions.values())).groupBy(F.col("activity_id").alias(key)).agg(*named(**days))
 
-    def is_member(groups: tuple[int, ...]) -> Sql:
-        return any_of(*(f"array_contains(group_codes, {group})" for group in groups))
 
-    classifies, plans = is_member(settings.classifier_groups), is_member(settings.planner_groups)
+def account_rights(users: DataFrame, settings: Settings) -> DataFrame:
+    """One row per folded `account` with a live user row in a classifier or a planner group."""
+    classifies = any_of(F.array_contains("group_codes", group) for group in settings.classifier_groups)
+    plans = any_of(F.array_contains("group_codes", group) for group in settings.planner_groups)
     return (
-        users.where(f"NOT is_deleted AND ({classifies} OR {plans})")
-        .groupBy(*named(account=fold("account")))
-        .agg(*named(is_classifier=f"bool_or({classifies})", is_planner=f"bool_or({plans})"))
+        users.where(~F.col("is_deleted") & (classifies | plans))
+        .groupBy(fold("account").alias("account"))
+        .agg(F.bool_or(classifies).alias("is_classifier"), F.bool_or(plans).alias("is_planner"))
     )
 
 
 def restricted_approvals(log: DataFrame, users: DataFrame, settings: Settings) -> DataFrame:
     """Each log row that sets a restricted flag, once, with `is_authorized`."""
-    rows = log.where(sets_flag(*RESTRICTED_FLAGS)).selectExpr(
-        "log_id",
-        "activity_id",
-        f"{fold('field_name')} AS flag",
-        f"{fold('account')} AS account",
-        "logged_at",
-    )
-    permissions = _permissions(settings)
-    is_authorized = case(
-        (matches("flag", v.CLASSIFIER_FLAG), permissions[Event.CLASSIFIER_CHECKED]),
-        otherwise=permissions[Event.INCLUDED_IN_SCHEDULE],
+    rows = log.where(sets_flag(*RESTRICTED_FLAGS)).select(
+        "log_id", "activity_id", *named(flag=fold("field_name"), account=fold("account")), "logged_at"
     )
+    may = _permissions(settings)
+    is_check = matches("flag", v.CLASSIFIER_FLAG)
+    is_authorized = F.when(is_check, may[Event.CLASSIFIER_CHECKED]).otherwise(may[Event.INCLUDED_IN_SCHEDULE])
     hot = find_hot_keys(rows, "account")
     checked = lookup(rows.distinct(), account_rights(users, settings), "account", "left", hot)
-    return checked.selectExpr(*rows.columns, f"{is_authorized} AS is_authorized")
+    return checked.select(*rows.columns, is_authorized.alias("is_authorized"))
 
 
 def last_events(log: DataFrame) -> DataFrame:
     """How often, and when last, each activity entered or left each state or set each flag."""
+    is_move = is_state_change()
     subjects = {
-        "entered": only_if(IS_STATE_CHANGE, fold("new_value")),
-        "left": only_if(IS_STATE_CHANGE, fold("old_value")),
-        "set": only_if(f"NOT {IS_STATE_CHANGE}", fold("field_name")),
+        "entered": F.when(is_move, fold("new_value")),
+        "left": F.when(is_move, fold("old_value")),
+        "set": F.when(~is_move, fold("field_name")),
     }
-    rows = log.where(
-        f"activity_id IS NOT NULL AND {any_of(IS_STATE_CHANGE, sets_flag(*v.FLAGS))}"
-    ).selectExpr(
-        "log_id",
-        "activity_id",
-        f"{day_of('logged_at')} AS day",
-        *(f"{subject} AS `{event}`" for event, subject in subjects.items()),
-    )
     return (
-        rows.distinct()
+        log.where(F.isnotnull("activity_id") & (is_move | sets_flag(*v.FLAGS)))
+        .select("log_id", "activity_id", *named(day=F.to_date("logged_at"), **subjects))
+        .distinct()
         .unpivot(["activity_id", "day"], list(subjects), "event", "subject")
         .where("subject IS NOT NULL")
         .groupBy("activity_id", "event", "subject")
-        .agg(*named(occurrences="count(*)", last_date="max(day)"))
+        .agg(F.count("*").alias("occurrences"), F.max("day").alias("last_date"))
     )
 
 
@@ -172,50 +137,46 @@ def state_entries(log: DataFrame) -> DataFrame:
 
     Rows that were delivered twice are still there twice.
     """
-    is_usable = "activity_id IS NOT NULL AND logged_at IS NOT NULL AND new_value IS NOT NULL"
-    return log.where(all_of(is_usable, IS_STATE_CHANGE)).selectExpr(
-        "activity_id", "logged_at", "log_id", f"{fold('new_value')} AS state"
-    )
+    moves = _dated(log).where(is_state_change() & F.isnotnull("new_value"))
+    return moves.select("activity_id", "logged_at", "log_id", fold("new_value").alias("state"))
 
 
-def listed_state_entries(log: DataFrame, state_codes: list[int]) -> DataFrame:
+def listed_state_entries(log: DataFrame, state_codes: Collection[int]) -> DataFrame:
     """Like `state_entries`, but only into one of `state_codes`, given as the int `state_code`."""
-    is_usable = "activity_id IS NOT NULL AND logged_at IS NOT NULL"
-    return log.where(all_of(is_usable, enters(*state_codes))).selectExpr(
-        "activity_id", "logged_at", "log_id", "try_cast(new_value AS INT) AS state_code"
-    )
+    state_code = F.col("new_value").try_cast("int").alias("state_code")
+    return _dated(log).where(enters(*state_codes)).select("activity_id", "logged_at", "log_id", state_code)
+
 
+def _dated(log: DataFrame) -> DataFrame:
+    return log.where("activity_id IS NOT NULL AND logged_at IS NOT NULL")
 
-def _permissions(settings: Settings) -> dict[Event, Sql]:
+
+def _permissions(settings: Settings) -> dict[Event, Column]:
     """Whether an `account`, joined to its rights, may cause each restricted event."""
     is_listed_planner = matches("account", *settings.planner_accounts)
     return {
         Event.CLASSIFIER_CHECKED: holds("is_classifier"),
-        Event.INCLUDED_IN_SCHEDULE: holds(f"is_planner OR {is_listed_planner}"),
+        Event.INCLUDED_IN_SCHEDULE: holds(F.col("is_planner") | is_listed_planner),
     }
 
 
-def _could_be(events: Collection[Event]) -> Sql:
+def _could_be(events: Collection[Event]) -> Column:
     """A cheap test that every row of one of `events` passes."""
     patterns = [event.value for event in events]
-    is_move = any_of(
-        matches("new_value", *(pattern.new for pattern in patterns if pattern.new)),
-        matches("old_value", *(pattern.old for pattern in patterns if pattern.old and not pattern.new)),
-    )
-    flags = (flag for pattern in patterns for flag in pattern.flags)
-    return case((IS_STATE_CHANGE, is_move), otherwise=matches("field_name", *flags))
+    entered = sorted({pattern.new for pattern in patterns if pattern.new})
+    left = sorted({pattern.old for pattern in patterns if pattern.old and not pattern.new})
+    flags = [flag for pattern in patterns for flag in pattern.flags]
+    is_wanted_move = matches("new_value", *entered) | matches("old_value", *left)
+    return F.when(is_state_change(), is_wanted_move).otherwise(matches("field_name", *flags))
 
 
-def _without_refused(rows: DataFrame, tables: Tables, settings: Settings, author: Sql) -> DataFrame:
-    """Clear from `logged` the events that the row's `account` was not entitled to."""
-    rights = account_rights(tables.user_account, settings)
+def _without_refused(rows: DataFrame, users: DataFrame, settings: Settings) -> DataFrame:
+    """Clear from `bits` the events that the row's `account` was not entitled to."""
+    rights = account_rights(users, settings)
     if is_small(rights):
         checked = rows.join(F.broadcast(rights), "account", "left")
     else:
-        hot = find_hot_keys(tables.activity_log.selectExpr(f"{author} AS account"), "account")
-        by_author = rows.groupBy("activity_id", "account", "logged").agg(*named(day="max(day)"))
-        checked = lookup(by_author, rights, "account", "left", hot)
-    refused = " + ".join(
-        case((is_allowed, 0), otherwise=event.bit) for event, is_allowed in _permissions(settings).items()
-    )
-    return checked.selectExpr("activity_id", "day", f"logged & ~({refused}) AS logged")
+        by_author = rows.groupBy("activity_id", "account", "bits").agg(F.max("day").alias("day"))
+        checked = lookup(by_author, rights, "account", "left", find_hot_keys(rows, "account"))
+    refused = sum(F.when(may, 0).otherwise(event.bit) for event, may in _permissions(settings).items())
+    return checked.withColumn("bits", F.col("bits").bitwiseAND(F.bitwise_not(refused)))

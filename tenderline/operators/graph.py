@@ -1,9 +1,10 @@
 """Graph algorithms as repeated joins. Every pass is written to the shared folder."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tenderline.functions.sql import named, only_if
-from tenderline.operators.skew import find_hot_keys, lookup
+from tenderline.functions.columns import named
+from tenderline.operators.skew import find_hot_keys, join_many, lookup
 from tenderline.sources.scratch import materialize
 
 LONGEST_SHORTCUT = 2**30
@@ -16,7 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     and small-star method of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
     The number of links never grows, and a chain takes about the logarithm of its length in passes.
     """
-    ordered = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    ordered = links.where("a != b").select(named(node=F.greatest("a", "b"), root=F.least("a", "b")))
     links = materialize(ordered.distinct(), "links")
     while not _are_stars(links):
         links = materialize(_regroup(links), "links")
@@ -24,21 +25,21 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def shortest_depths(seeds: DataFrame, steps: DataFrame) -> DataFrame:
-    """The fewest edges, `depth`, from each `origin` to every `node` that it reaches.
+    """Each `origin`, every `node` that it reaches, and the fewest edges between them as `depth`.
 
     `seeds` holds the nodes one edge from an `origin`; `steps` holds the further edges from `node`
     to `target`, and may have cycles. Each pass follows every edge once. It also follows shortcuts,
     at most one into each node, that double in length, so deep trees take few passes.
     """
-    steps = steps.where("node != target").distinct().selectExpr("node", "target", "1L AS length")
-    steps = materialize(steps, "steps")
-    shortcuts = steps.groupBy("target", "length").agg(*named(node="min(node)"))
-    reached = seeds.selectExpr("origin", "node", "1L AS depth")
-    reached, moves, length = materialize(reached.distinct(), "reached"), steps, 1
+    one_edge = F.lit(1).cast("bigint")
+    steps = materialize(steps.where("node != target").distinct().withColumn("length", one_edge), "steps")
+    shortcuts = steps.groupBy("target", "length").agg(F.min("node").alias("node"))
+    reached = materialize(seeds.distinct().withColumn("depth", one_edge), "reached")
+    moves, length = steps, 1
     while True:
         reached = materialize(_advance(reached, moves), "reached")
         if reached.where("is_closer").isEmpty():
-            return reached.drop("is_closer")
+            return reached.select("origin", "node", "depth")
         moves, length = steps, length * 2
         if length <= LONGEST_SHORTCUT:
             shortcuts = materialize(_doubled(shortcuts), "shortcuts")
@@ -51,7 +52,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node with a lower neighbour has no other neighbour."""
-    nodes = _both_ways(links).groupBy("node").agg(*named(lowest="min(neighbour)", degree="count(*)"))
+    nodes = _both_ways(links).groupBy("node").agg(*named(lowest=F.min("neighbour"), degree=F.count("*")))
     return nodes.where("lowest < node AND degree > 1").isEmpty()
 
 
@@ -59,30 +60,28 @@ def _regroup(links: DataFrame) -> DataFrame:
     """Tie each node's higher neighbours, and then its lower ones, to the lowest node around it."""
     around = _both_ways(links)
     hubs = find_hot_keys(around, "node")
-    lowest = around.groupBy("node").agg(*named(lowest="least(node, min(neighbour))"))
+    lowest = around.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("lowest"))
     higher = lookup(around.where("neighbour > node"), lowest, "node", hot=hubs)
-    higher = higher.selectExpr("neighbour AS node", "lowest AS root")
+    higher = higher.select("neighbour", "lowest").toDF("node", "root")
 
-    lowest = higher.groupBy("node").agg(*named(lowest="min(root)"))
-    lower = lookup(higher, lowest, "node", hot=hubs)
-    return lower.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
+    lowest = higher.groupBy("node").agg(F.min("root").alias("lowest"))
+    tied = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
+    return lookup(higher, lowest, "node", hot=hubs).select(tied, "lowest").toDF("node", "root").distinct()
 
 
 def _advance(reached: DataFrame, moves: DataFrame) -> DataFrame:
     """Make one move from every reached node, and mark the nodes that it finds or brings closer."""
-    known = reached.selectExpr("origin", "node", "depth", "true AS was_known")
-    found = lookup(moves, reached, "node").selectExpr(
-        "origin", "target AS node", "depth + length AS depth", "false AS was_known"
-    )
-    known_depth = f"min({only_if('was_known', 'depth')})"
+    known = reached.select("origin", "node", "depth", F.col("depth").alias("known_depth"))
+    onward = join_many(reached, moves, "node", find_hot_keys(reached, "node"), find_hot_keys(moves, "node"))
+    found = onward.select("origin", *named(node=F.col("target"), depth=F.col("depth") + F.col("length")))
     return (
-        known.unionByName(found)
+        known.unionByName(found, allowMissingColumns=True)
         .groupBy("origin", "node")
-        .agg(*named(depth="min(depth)", is_closer=f"NOT min(depth) <=> {known_depth}"))
+        .agg(*named(depth=F.min("depth"), is_closer=~F.min("depth").eqNullSafe(F.min("known_depth"))))
     )
 
 
 def _doubled(shortcuts: DataFrame) -> DataFrame:
-    earlier = shortcuts.selectExpr("target AS node", "node AS start")
+    earlier = shortcuts.select("node", "target").toDF("start", "node")
     joined = lookup(shortcuts, earlier, "node").where("start != target")
-    return joined.selectExpr("start AS node", "target", "2 * length AS length")
+    return joined.select("start", "target", 2 * F.col("length")).toDF("node", "target", "length")

@@ -1,60 +1,76 @@
 """Who a purchase is, and whether it gets a forecast at all."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tenderline.functions.codes import CodeBook
-from tenderline.functions.sql import Sql, any_of, case, holds, is_in, named
-from tenderline.operators.relations import of_kind, to_children
-from tenderline.operators.states import current_states, has_state
+from tenderline.functions.columns import holds, is_in, or_zero
+from tenderline.functions.purchases import is_special
+from tenderline.operators.hierarchy import of_kind
+from tenderline.operators.states import current_states
 from tenderline.settings import Settings
 from tenderline.sources.tables import Tables
-from tenderline.vocabulary import EXCLUDED_CONTRACT_TYPES, EXCLUDED_PLACING_METHODS
+from tenderline.vocabulary import EXCLUDED_CONTRACT_TYPES, EXCLUDED_PLACING_METHODS, Status
 
 
 def purchase_codes(tables: Tables) -> DataFrame:
     """The `code` by which callers name each `purchase_id`."""
-    return tables.activity.selectExpr("activity_id AS purchase_id", "code")
+    return tables.activity.select(F.col("activity_id").alias("purchase_id"), "code")
 
 
 def purchase_states(tables: Tables) -> DataFrame:
     """`current_states`, keyed by `purchase_id`."""
-    states = current_states(tables.activity_record, tables.codes)
-    return states.withColumnRenamed("activity_id", "purchase_id")
+    return current_states(tables.activity_record, tables.codes, "purchase_id")
 
 
 def schedules(tables: Tables) -> DataFrame:
     """For each `purchase_id` under a schedule: how many it is under, and the one that ends last."""
-    parents = of_kind(tables.activity, "schedule").selectExpr(
-        "activity_id AS schedule_id", "schedule_end"
-    )
+    parents = of_kind(tables.activity, "schedule").withColumnRenamed("activity_id", "schedule_id")
     return (
-        to_children(tables.activity_relation, parents, "schedule_id", "purchase_id")
+        tables.hierarchy.to_children(parents, "schedule_id", "purchase_id")
         .groupBy("purchase_id")
         .agg(
-            *named(
-                schedule_count="count(DISTINCT schedule_id)",
-                schedule_id="max_by(schedule_id, struct(schedule_end, schedule_id))",
-                schedule_end="max(schedule_end)",
-            )
+            F.count_distinct("schedule_id").alias("schedule_count"),
+            F.max_by("schedule_id", F.struct("schedule_end", "schedule_id")).alias("schedule_id"),
+            F.max("schedule_end").alias("schedule_end"),
         )
     )
 
 
-def gate(codes: CodeBook, settings: Settings) -> Sql:
+def purchase_headers(tables: Tables) -> DataFrame:
+    """Each purchase that has an activity and a state, with its code, state and last schedule."""
+    return (
+        tables.purchase.join(purchase_codes(tables), "purchase_id")
+        .join(purchase_states(tables).where(tables.codes.has_state()), "purchase_id")
+        .join(schedules(tables), "purchase_id", "left")
+        .select(
+            "purchase_id",
+            "code",
+            tables.codes.states.name().alias("state_name"),
+            or_zero("placing_method").alias("placing_method"),
+            is_special().alias("is_special"),
+            or_zero("schedule_count").alias("schedule_count"),
+            "schedule_id",
+            "schedule_end",
+        )
+    )
+
+
+def gate(codes: CodeBook, settings: Settings) -> Column:
     """The first gate that stops a purchase, or 'eligible'.
 
     It reads the purchase together with its code, state, schedule and amounts.
     """
-    is_out_of_scope = any_of(
-        is_in("contract_type", EXCLUDED_CONTRACT_TYPES),
-        is_in("placing_method", EXCLUDED_PLACING_METHODS),
-        f"year(schedule_end) < {settings.first_schedule_year}",
+    is_out_of_scope = (
+        is_in("contract_type", EXCLUDED_CONTRACT_TYPES)
+        | is_in("placing_method", EXCLUDED_PLACING_METHODS)
+        | (F.year("schedule_end") < settings.first_schedule_year)
     )
-    return case(
-        (f"code IS NULL OR NOT {has_state(codes)}", "'not_found'"),
-        (is_out_of_scope, "'excluded'"),
-        (f"NOT {holds('has_price')}", "'no_price'"),
-        ("is_cancelled", "'cancelled'"),
-        ("start_date IS NULL", "'no_start'"),
-        otherwise="'eligible'",
+    return (
+        F.when(F.isnull("code") | ~codes.has_state(), Status.NOT_FOUND)
+        .when(is_out_of_scope, Status.EXCLUDED)
+        .when(~holds("has_price"), Status.NO_PRICE)
+        .when(F.col("is_cancelled"), Status.CANCELLED)
+        .when(F.isnull("start_date"), Status.NO_START)
+        .otherwise(Status.ELIGIBLE)
     )

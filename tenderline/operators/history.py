@@ -7,11 +7,12 @@ nulls lowest, and then the highest id.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tenderline.functions.codes import CodeBook
-from tenderline.functions.dates import day_of
-from tenderline.functions.sql import Sql, all_of, case, holds, literal, named, only_if, struct
+from tenderline.functions.columns import all_of, holds, is_in, named, or_zero
+from tenderline.functions.dates import wall_clock
 from tenderline.operators.relational import pick_one
 from tenderline.operators.sequences import Sequencer, in_sequence
 from tenderline.operators.skew import find_hot_keys, lookup
@@ -23,64 +24,84 @@ VERSION_ORDER = ("version_no", "history_id")
 VALUES = ("estimated_date", "card_url", "indication", "deviation_days")
 VERSION_COLUMNS = (*SERIES, "version_no", *VALUES)
 
-HAS_MILESTONE: Sql = "(purchase_id IS NOT NULL AND card_id IS NOT NULL)"
-IS_DATED_FORECAST: Sql = f"({HAS_MILESTONE} AND date_type = {FORECAST} AND estimated_date IS NOT NULL)"
 
+def has_milestone() -> Column:
+    """Whether a history row names its purchase and its card; never null."""
+    return F.isnotnull("purchase_id") & F.isnotnull("card_id")
 
-def same_values(left: str, right: str) -> Sql:
-    """Whether two rows, given by the prefixes of their columns, say the same. Null equals null."""
-    return all_of(*(f"{left}{column} <=> {right}{column}" for column in VALUES))
+
+def same_values(left: Column, right: Column) -> Column:
+    """Whether two rows, given as structs, both exist and say the same; never null."""
+    equal = (left[column].eqNullSafe(right[column]) for column in VALUES)
+    return left.isNotNull() & right.isNotNull() & all_of(equal)
+
+
+def of_cards(history: DataFrame, *cards: int) -> DataFrame:
+    """The rows of `cards`."""
+    return history.where(is_in("card_id", cards))
+
+
+def of_types(history: DataFrame, *date_types: int) -> DataFrame:
+    """The rows of `date_types` that belong to a milestone."""
+    return history.where(has_milestone() & F.col("date_type").isin(*date_types))
+
+
+def dated_forecasts(history: DataFrame) -> DataFrame:
+    """Every version of every forecast that has a date."""
+    return of_types(history, FORECAST).where("estimated_date IS NOT NULL")
 
 
 def current_rows(history: DataFrame, values: Sequence[str] = VALUES) -> DataFrame:
     """The current row of every series, with the columns `values`."""
-    rows = history.where(HAS_MILESTONE).selectExpr(*SERIES, *VERSION_ORDER, *values)
+    rows = history.where(has_milestone()).select(*SERIES, *VERSION_ORDER, *values)
     return pick_one(rows, SERIES, VERSION_ORDER)
 
 
+def current_row(among: Column, values: Sequence[str] = VALUES) -> Column:
+    """An aggregate for the current one of the rows for which `among` holds, as a struct."""
+    return F.max(F.when(among, F.struct(*VERSION_ORDER, *values)))
+
+
 def current_facts(history: DataFrame) -> DataFrame:
     """The `fact_date` of each purchase and card whose current fact has one."""
-    facts = current_rows(history.where(f"date_type = {FACT}"), ["estimated_date"])
-    return facts.where("estimated_date IS NOT NULL").selectExpr(
-        *MILESTONE, "estimated_date AS fact_date"
-    )
+    facts = current_rows(of_types(history, FACT), ["estimated_date"]).where("estimated_date IS NOT NULL")
+    return facts.select(*MILESTONE, F.col("estimated_date").alias("fact_date"))
 
 
-def named_timeline(history: DataFrame, codes: CodeBook) -> DataFrame:
-    """The current rows of the live cards, with each card's name and tab."""
+def named_timeline(history: DataFrame, codes: CodeBook, card_state: DataFrame | None = None) -> DataFrame:
+    """The current rows of the live cards, with each card's name and tab, and its `state_id` if given."""
     cards = codes.cards.live()
-    return current_rows(history.where(cards.contains("card_id"))).selectExpr(
-        *VERSION_COLUMNS,
-        f"{cards.text('card_id')} AS card_name",
-        f"{cards.number('card_id', 'tab_no')} AS tab_no",
-    )
+    described = named(card_name=cards.name(), tab_no=cards.number("tab_no"))
+    rows = current_rows(history.where(cards.contains())).select(*VERSION_COLUMNS, *described)
+    if card_state is None:
+        return rows
+    states = card_state.groupBy(*MILESTONE).agg(F.max("state_id").alias("state_id"))
+    return rows.join(states, list(MILESTONE), "left")
 
 
 def last_estimates(history: DataFrame) -> DataFrame:
     """Per purchase and card, the current fact if it has a date, else the current forecast."""
     return (
-        _facts_and_forecasts(history)
+        of_types(history, FORECAST, FACT)
         .groupBy(*MILESTONE)
-        .agg(*named(estimate=_best_estimate(among="true")))
+        .agg(_best_estimate(among=F.lit(True)).alias("estimate"))
         .where("estimate IS NOT NULL")
-        .selectExpr(*MILESTONE, "estimate.*")
+        .select(*MILESTONE, "estimate.*")
     )
 
 
 def estimates_as_of(history: DataFrame, days: Sequence[date]) -> DataFrame:
     """`last_estimates` as they stood when each of `days` began, from one pass over the history."""
-    snapshots = ", ".join(
-        f"{literal(day)}, {_best_estimate(among=day_of('created_at') + ' < ' + literal(day))}"
-        for day in sorted(set(days))
-    )
+    days, created_at = sorted(set(days)), F.col("created_at")
+    estimates = F.array([_best_estimate(among=created_at < wall_clock(day)) for day in days])
     return (
-        _facts_and_forecasts(history)
-        .where(f"{day_of('created_at')} < {literal(max(days))}")
+        of_types(history, FORECAST, FACT)
+        .where(created_at < wall_clock(days[-1]))
         .groupBy(*MILESTONE)
-        .agg(*named(snapshots=f"map({snapshots})"))
-        .selectExpr(*MILESTONE, "explode(snapshots) AS (snapshot_date, estimate)")
+        .agg(estimates.alias("estimates"))
+        .select(*MILESTONE, F.posexplode_outer("estimates").alias("place", "estimate"))
         .where("estimate IS NOT NULL")
-        .selectExpr("snapshot_date", *MILESTONE, "estimate.*")
+        .select(F.get(F.lit(days), "place").alias("snapshot_date"), *MILESTONE, "estimate.*")
     )
 
 
@@ -89,22 +110,18 @@ def new_versions(history: DataFrame, writes: DataFrame) -> DataFrame:
 
     Writes apply in the order of `created_at`, then `history_id`, and their own version is ignored.
     """
-    stored = current_rows(history).selectExpr(*SERIES, f"{struct('version_no', *VALUES)} AS stored")
+    stored = current_rows(history).select(*SERIES, "version_no", F.struct(*VALUES).alias("stored"))
+    is_repeat = same_values(F.struct(*VALUES), F.coalesce("previous", "stored"))
 
     def number_changes(rows: DataFrame, sequencer: Sequencer) -> DataFrame:
-        is_repeat = case(
-            ("previous IS NOT NULL", same_values("", "previous.")),
-            ("stored IS NOT NULL", same_values("", "stored.")),
-            otherwise="false",
-        )
-        changes = sequencer.walk(rows, previous=VALUES).where(f"NOT {is_repeat}").drop("previous")
+        changes = sequencer.walk(rows, previous=VALUES).where(~is_repeat).drop("previous", "stored")
         return sequencer.walk(changes, position="change_no")
 
     hot = find_hot_keys(writes, *SERIES)
     compared = lookup(writes.drop("version_no"), stored, SERIES, "left", hot)
     changes = in_sequence(compared, SERIES, ["created_at", "history_id"], number_changes, hot)
-    version_no = "CAST(coalesce(stored.version_no, 0) + change_no AS INT) AS version_no"
-    return changes.selectExpr("history_id", *SERIES, version_no, *VALUES, "created_at")
+    version_no = (or_zero("version_no") + F.col("change_no")).cast("int")
+    return changes.withColumn("version_no", version_no).select("history_id", *VERSION_COLUMNS, "created_at")
 
 
 def compacted(history: DataFrame) -> DataFrame:
@@ -115,42 +132,36 @@ def compacted(history: DataFrame) -> DataFrame:
     """
 
     def keep_changes(rows: DataFrame, sequencer: Sequencer) -> DataFrame:
-        walked = sequencer.walk(rows, previous=VALUES, following=["history_id"], position="row_no")
-        is_change = f"previous IS NULL OR NOT {same_values('', 'previous.')}"
         # The last row of a series stays for now: it tells the last change how far it reaches.
-        landmarks = walked.where(f"{is_change} OR following IS NULL").selectExpr(
-            *rows.columns, "row_no", f"{is_change} AS is_change"
+        landmarks = (
+            sequencer.walk(rows, previous=VALUES, following=["history_id"], position="row_no")
+            .withColumn("is_change", ~same_values(F.struct(*VALUES), F.col("previous")))
+            .where("is_change OR following IS NULL")
+            .drop("previous", "following")
         )
         spans = sequencer.walk(landmarks, following=["row_no", "is_change"], position="change_no")
         return spans.where("is_change")
 
-    changes = in_sequence(history.where(HAS_MILESTONE), SERIES, VERSION_ORDER, keep_changes)
-    return changes.selectExpr(
+    is_current = ~holds("following.is_change")
+    rows_to_next = or_zero(F.col("following.row_no") - F.col("row_no"))
+    return in_sequence(history.where(has_milestone()), SERIES, VERSION_ORDER, keep_changes).select(
         "history_id",
         *SERIES,
-        "CAST(change_no AS INT) AS version_no",
+        F.col("change_no").cast("int").alias("version_no"),
         *VALUES,
         "created_at",
-        "coalesce(following.row_no - row_no + if(following.is_change, 0, 1), 1) AS merged_rows",
-        f"NOT {holds('following.is_change')} AS is_current",
+        (rows_to_next + is_current.cast("int")).alias("merged_rows"),
+        is_current.alias("is_current"),
     )
 
 
-def _facts_and_forecasts(history: DataFrame) -> DataFrame:
-    return history.where(f"{HAS_MILESTONE} AND date_type IN ({FORECAST}, {FACT})")
-
-
-def _best_estimate(among: Sql) -> Sql:
+def _best_estimate(among: Column) -> Column:
     """An aggregate for a card's estimate that sees only the rows for which `among` holds."""
 
-    def current(date_type: int) -> tuple[Sql, Sql]:
-        ranked = struct(*VERSION_ORDER, "estimated_date")
-        row = f"max({only_if(f'date_type = {date_type} AND {among}', ranked)})"
-        estimate = struct(
-            date_type=date_type,
-            version_no=f"{row}.version_no",
-            estimated_date=f"{row}.estimated_date",
-        )
-        return f"{row}.estimated_date IS NOT NULL", estimate
+    def current(date_type: int) -> Column:
+        row = current_row(among & (F.col("date_type") == date_type), ["estimated_date"])
+        day = row.estimated_date
+        estimate = named(date_type=F.lit(date_type), version_no=row.version_no, estimated_date=day)
+        return F.when(day.isNotNull(), F.struct(estimate))
 
-    return case(current(FACT), current(FORECAST))
+    return F.coalesce(current(FACT), current(FORECAST))

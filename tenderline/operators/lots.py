@@ -1,10 +1,9 @@
 """Export, bidding and price examination, from the lot catalog."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tenderline.functions.codes import CodeBook
-from tenderline.functions.dates import day_of
-from tenderline.functions.sql import Sql, named, only_if
 from tenderline.operators.skew import lookup
 from tenderline.vocabulary import EXAMINATION_CATEGORY, HAS_REMARKS, REMARKS_STATUS
 
@@ -15,18 +14,17 @@ def lot_summaries(lots: DataFrame) -> DataFrame:
     `last_examination` is the one that is due last, then has the highest id, then the highest
     status code.
     """
-    examinations = "array_compact(examinations)"
-    ranked = f"transform({examinations}, e -> struct(e.expected_end, e.examination_id, e.status_code))"
-    conclusions = "flatten(array_compact(examinations.conclusion_times))"
+    examinations = F.array_compact("examinations")
+    rank = ("expected_end", "examination_id", "status_code")
+    ranked = F.transform(examinations, lambda e: F.struct([e[field].alias(field) for field in rank]))
+    conclusions = F.flatten(F.array_compact("examinations.conclusion_times"))
     return lots.groupBy("lot_entity_id").agg(
-        *named(
-            lot_count="count(*)",
-            export_date=day_of("max(created_at)"),
-            bids_close_date=day_of("max(tender.request_end)"),
-            conclusion_date=day_of(f"max(array_max({conclusions}))"),
-            examination_count=f"sum(array_size({examinations}))",
-            last_examination=f"max(array_max({ranked}))",
-        )
+        F.count("*").alias("lot_count"),
+        F.to_date(F.max("created_at")).alias("export_date"),
+        F.to_date(F.max("tender.request_end")).alias("bids_close_date"),
+        F.to_date(F.max(F.array_max(conclusions))).alias("conclusion_date"),
+        F.sum(F.array_size(examinations)).alias("examination_count"),
+        F.max(F.array_max(ranked)).alias("last_examination"),
     )
 
 
@@ -35,12 +33,12 @@ def with_lots(purchases: DataFrame, lots: DataFrame) -> DataFrame:
     return lookup(purchases, lot_summaries(lots), "lot_entity_id", "left")
 
 
-def examination_status_no(codes: CodeBook) -> Sql:
+def examination_status_no(codes: CodeBook) -> Column:
     """The status number of `last_examination`; null if it is not an examination's status."""
-    statuses = codes.examination_statuses.where(lambda s: s.category == EXAMINATION_CATEGORY)
-    return statuses.number("last_examination.status_code", "status_no")
+    statuses = codes.examination_statuses.where(lambda status: status.category == EXAMINATION_CATEGORY)
+    return statuses.number("status_no", F.col("last_examination.status_code"))
 
 
-def examination_indication(codes: CodeBook) -> Sql:
+def examination_indication(codes: CodeBook) -> Column:
     """The indication for a `last_examination` that stands at remarks, else null."""
-    return only_if(f"{examination_status_no(codes)} = {REMARKS_STATUS}", HAS_REMARKS)
+    return F.when(examination_status_no(codes) == REMARKS_STATUS, HAS_REMARKS)

@@ -4,8 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-
-from tenderline.functions.sql import named, struct
+from pyspark.sql import functions as F
 
 
 def pick_one(rows: DataFrame, keys: Sequence[str], rank: Sequence[str]) -> DataFrame:
@@ -14,8 +13,8 @@ def pick_one(rows: DataFrame, keys: Sequence[str], rank: Sequence[str]) -> DataF
     It is an aggregate and not a window, so a hot key shrinks to one row per task before the shuffle.
     """
     rest = [column for column in rows.columns if column not in (*keys, *rank)]
-    best = rows.groupBy(*keys).agg(*named(best=f"max({struct(*rank, *rest)})"))
-    return best.selectExpr(*(c if c in keys else f"best.{c} AS {c}" for c in rows.columns))
+    best = F.max(F.struct(*rank, *rest))
+    return rows.groupBy(*keys).agg(best.alias("best")).select(*keys, "best.*")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

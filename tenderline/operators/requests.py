@@ -1,48 +1,43 @@
 """Approval requests, their review steps and the purchases they belong to."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from tenderline import vocabulary as v
 from tenderline.functions.codes import CodeBook
-from tenderline.functions.dates import day_of
-from tenderline.functions.log import AS_REQUEST, enters
-from tenderline.functions.sql import Sql, all_of, case, holds, named, only_if
-from tenderline.operators.relations import edges, of_kind, to_parents
-from tenderline.operators.skew import HotKeys, find_hot_keys, lookup
-from tenderline.operators.states import current_states, has_state
+from tenderline.functions.columns import first_match, holds
+from tenderline.operators.events import Event, last_days
+from tenderline.operators.hierarchy import of_kind
+from tenderline.operators.skew import lookup
+from tenderline.operators.states import current_states
 from tenderline.sources.tables import Tables
-from tenderline.vocabulary import Card, State
+from tenderline.vocabulary import Card, StateName
 
 
 def all_requests(activity: DataFrame) -> DataFrame:
     """One row per `request_id`. `vote_date` is the last day of its votes."""
-    return of_kind(activity, "request").selectExpr(
-        "activity_id AS request_id",
+    return of_kind(activity, "request").select(
+        F.col("activity_id").alias("request_id"),
         "thread_code",
         "card_version",
         "code",
-        f"{day_of('created_at')} AS created_date",
-        f"{day_of('array_max(vote_deadlines)')} AS vote_date",
+        F.to_date("created_at").alias("created_date"),
+        F.to_date(F.array_max("vote_deadlines")).alias("vote_date"),
     )
 
 
 def live_requests(tables: Tables) -> DataFrame:
     """The requests that have a live thread and a state, with their `state_code`."""
     codes = tables.codes
-    states = current_states(tables.activity_record, codes)
-    return (
-        all_requests(tables.activity)
-        .join(states.selectExpr("activity_id AS request_id", "state_code"), "request_id")
-        .where(all_of(codes.threads.live().contains("thread_code"), has_state(codes)))
-    )
+    states = current_states(tables.activity_record, codes, "request_id").select("request_id", "state_code")
+    on_live_thread = all_requests(tables.activity).where(codes.threads.live().contains())
+    return on_live_thread.join(states.where(codes.has_state()), "request_id")
 
 
-def purchase_requests(tables: Tables, hot: HotKeys | None = None) -> DataFrame:
-    """One row per purchase and live request under it, however many edges join the two."""
-    links = edges(tables.activity_relation, "purchase_id", "request_id")
+def purchase_requests(tables: Tables, requests: DataFrame) -> DataFrame:
+    """One row per purchase and row of `requests` under it, however many edges join the two."""
     purchases = tables.purchase.select("purchase_id")
-    owned = lookup(links, purchases, "purchase_id", "left_semi", hot).distinct()
-    return lookup(owned, live_requests(tables), "request_id", hot=find_hot_keys(links, "request_id"))
+    return tables.hierarchy.between(purchases, "purchase_id", requests, "request_id").distinct()
 
 
 def review_summaries(reviews: DataFrame) -> DataFrame:
@@ -52,94 +47,73 @@ def review_summaries(reviews: DataFrame) -> DataFrame:
     if an earlier step is due later. `pending_steps` counts the steps that have not opened yet.
     `last_step_rejected` finds the last step among all rows, deleted ones too.
     """
-
-    def among_live(condition: Sql, value: Sql) -> Sql:
-        return only_if(f"NOT is_deleted AND {condition}", value)
-
+    is_live, verdict, step_no = ~F.col("is_deleted"), F.col("verdict"), F.col("step_no")
     steps = reviews.groupBy("request_id", "step_no").agg(
-        *named(
-            due_at=f"max({among_live(f'verdict >= {v.WAITING}', 'deadline_at')})",
-            approved_at=f"max({among_live(f'verdict = {v.APPROVED}', 'approved_at')})",
-            is_pending="bool_or(NOT is_deleted AND deadline_at IS NULL)",
-            is_vetoed=f"bool_or(NOT is_deleted AND verdict = {v.REJECTED})",
-            is_negative=f"bool_or(NOT is_deleted AND verdict < {v.WAITING})",
-        )
+        F.max(F.when(is_live & (verdict >= v.WAITING), F.col("deadline_at"))).alias("due_at"),
+        F.max(F.when(is_live & (verdict == v.APPROVED), F.col("approved_at"))).alias("approved_at"),
+        F.bool_or(is_live & F.isnull("deadline_at")).alias("is_pending"),
+        F.bool_or(is_live & (verdict == v.REJECTED)).alias("is_vetoed"),
+        F.bool_or(is_live & (verdict < v.WAITING)).alias("is_negative"),
     )
-    due_on_highest_step = f"max_by(due_at, {only_if('due_at IS NOT NULL', 'step_no')})"
+    due_on_highest_step = F.max_by("due_at", F.when(F.isnotnull("due_at"), step_no))
     return steps.groupBy("request_id").agg(
-        *named(
-            deadline_date=day_of(f"coalesce({due_on_highest_step}, max(due_at))"),
-            pending_steps=f"count({only_if('is_pending', 'step_no')})",
-            approved_date=day_of("max(approved_at)"),
-            is_vetoed=holds("bool_or(is_vetoed)"),
-            last_step_rejected=holds("max_by(is_negative, step_no)"),
-        )
+        F.to_date(F.coalesce(due_on_highest_step, F.max("due_at"))).alias("deadline_date"),
+        F.count(F.when(F.col("is_pending"), step_no)).alias("pending_steps"),
+        F.to_date(F.max("approved_at")).alias("approved_date"),
+        holds(F.bool_or("is_vetoed")).alias("is_vetoed"),
+        holds(F.max_by("is_negative", step_no)).alias("last_step_rejected"),
     )
 
 
-def is_open(codes: CodeBook) -> Sql:
+def is_open(codes: CodeBook) -> Column:
     """Whether a live request still waits for its decision."""
-    return f"(NOT {codes.is_state('state_code', *v.CLOSED_REQUEST_STATES)})"
+    return ~codes.is_state(*v.CLOSED_REQUEST_STATES)
 
 
-def card_threads(codes: CodeBook) -> dict[Card, Sql]:
+def card_threads(codes: CodeBook) -> dict[Card, Column]:
     """For each approval card, whether a live request is one of those that it chooses from."""
-
-    def on(*threads: str) -> Sql:
-        return codes.is_thread("thread_code", *threads)
-
-    is_abandoned = codes.is_state("state_code", *v.ABANDONED_REQUEST_STATES)
+    is_abandoned = codes.is_state(*v.ABANDONED_REQUEST_STATES)
     return {
-        Card.SPECIFICATION: all_of(on(*v.SPECIFICATION_THREADS), f"NOT {is_abandoned}"),
-        Card.PRICE_APPROVAL: on(*v.PRICE_THREADS),
-        Card.DOCUMENTS: on(*v.DOCUMENT_THREADS),
-        Card.EARLY_CHANGE: on(*v.EARLY_CHANGE_THREADS),
-        Card.LATE_CHANGE: on(*v.LATE_CHANGE_THREADS),
-        Card.DRAFT_CONTRACT: on(*v.TENDER_CONTRACT_THREADS, *v.DIRECT_CONTRACT_THREADS),
+        Card.SPECIFICATION: codes.is_thread(*v.SPECIFICATION_THREADS) & ~is_abandoned,
+        Card.PRICE_APPROVAL: codes.is_thread(*v.PRICE_THREADS),
+        Card.DOCUMENTS: codes.is_thread(*v.DOCUMENT_THREADS),
+        Card.EARLY_CHANGE: codes.is_thread(*v.EARLY_CHANGE_THREADS),
+        Card.LATE_CHANGE: codes.is_thread(*v.LATE_CHANGE_THREADS),
+        Card.DRAFT_CONTRACT: codes.is_thread(*v.TENDER_CONTRACT_THREADS, *v.DIRECT_CONTRACT_THREADS),
     }
 
 
 def latest_requests(tables: Tables) -> DataFrame:
     """The newest request, which is the one with the highest id, per purchase and approval card."""
+    card_id = first_match((belongs, card) for card, belongs in card_threads(tables.codes).items())
+    requests = live_requests(tables).select("request_id", "thread_code", "state_code")
     return (
-        purchase_requests(tables)
-        .selectExpr("*", f"{case(*((on, card) for card, on in card_threads(tables.codes).items()))} AS card_id")
-        .where("card_id IS NOT NULL")
+        purchase_requests(tables, requests.withColumn("card_id", card_id).where("card_id IS NOT NULL"))
         .groupBy("purchase_id", "card_id")
         .agg(
-            *named(
-                request_id="max(request_id)",
-                thread_code="max_by(thread_code, request_id)",
-                state_code="max_by(state_code, request_id)",
-                request_count="count(*)",
-            )
+            F.max("request_id").alias("request_id"),
+            F.max_by("thread_code", "request_id").alias("thread_code"),
+            F.max_by("state_code", "request_id").alias("state_code"),
+            F.count("*").alias("request_count"),
         )
     )
 
 
 def agreed_requests(tables: Tables) -> DataFrame:
     """Per purchase and thread name, the newest request that is agreed in both state and log."""
-    codes = tables.codes
-    agreements = (
-        tables.activity_log.where(all_of(AS_REQUEST, enters(State.AGREED)))
-        .groupBy(*named(request_id="activity_id"))
-        .agg(*named(agreed_date=day_of("max(logged_at)")))
-    )
-    is_proven = all_of(codes.is_state("state_code", "StateAgreed"), "agreed_date IS NOT NULL")
+    agreements = last_days(tables.activity_log, "request_id", agreed_date=Event.AGREED_AS_REQUEST.value)
     requests = live_requests(tables).join(agreements, "request_id", "left")
-    proven_id = only_if(is_proven, "request_id")
+    is_proven = tables.codes.is_state(StateName.AGREED) & F.isnotnull("agreed_date")
+    proven_id = F.when(is_proven, F.col("request_id"))
     return (
-        to_parents(tables.activity_relation, requests, "request_id", "purchase_id")
-        .groupBy("purchase_id", *named(thread_name=codes.threads.text("thread_code", "folded_name")))
+        tables.hierarchy.between(tables.purchase, "purchase_id", requests, "request_id")
+        .groupBy("purchase_id", tables.codes.threads.folded_name().alias("thread_name"))
         .agg(
-            *named(
-                request_id=f"max({proven_id})",
-                agreed_date=f"max_by(agreed_date, {proven_id})",
-                has_newer=f"max(request_id) > max({proven_id})",
-            )
+            F.max(proven_id).alias("request_id"),
+            F.max_by("agreed_date", proven_id).alias("agreed_date"),
+            (F.max("request_id") > F.max(proven_id)).alias("has_newer"),
         )
         .where("request_id IS NOT NULL")
-        .join(tables.purchase, "purchase_id", "left_semi")
     )
 
 
@@ -149,23 +123,16 @@ def open_requests(tables: Tables) -> DataFrame:
     The number is a difference of two counts, so requests are never paired with each other. A thread
     without a name differs from none.
     """
-    codes = tables.codes
-    hot = find_hot_keys(edges(tables.activity_relation, "purchase_id", "request_id"), "purchase_id")
-    thread_name = codes.threads.text("thread_code", "folded_name")
-    requests = (
-        purchase_requests(tables, hot)
-        .where(is_open(codes))
-        .selectExpr("purchase_id", "request_id", f"{thread_name} AS thread_name")
-    )
+    thread_name = tables.codes.threads.folded_name().alias("thread_name")
+    waiting = live_requests(tables).where(is_open(tables.codes)).select("request_id", thread_name)
+    requests = purchase_requests(tables, waiting)
+    on_all_threads = F.sum("count").over(Window.partitionBy("purchase_id"))
     elsewhere = (
         requests.where("thread_name IS NOT NULL")
         .groupBy("purchase_id", "thread_name")
         .count()
-        .selectExpr(
-            "purchase_id",
-            "thread_name",
-            "sum(count) OVER (PARTITION BY purchase_id) - count AS open_siblings",
-        )
+        .select("purchase_id", "thread_name", (on_all_threads - F.col("count")).alias("open_siblings"))
     )
+    hot = tables.hierarchy.hot_parents.on("purchase_id")
     counted = lookup(requests, elsewhere, ["purchase_id", "thread_name"], "left", hot)
-    return counted.fillna(0, ["open_siblings"])
+    return counted.fillna({"open_siblings": 0})

@@ -8,10 +8,9 @@ Each block is windowed on its own and then learns what lies beyond its two ends.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderline.functions.sql import Sql, aliased, named, struct
 from tenderline.operators.skew import HotKeys, find_hot_keys
 from tenderline.sources.scratch import materialize
 
@@ -31,11 +30,7 @@ class Sequencer:
         return replace(self, keys=[*self.keys, *columns])
 
     def walk(
-        self,
-        rows: DataFrame,
-        previous: Names = (),
-        following: Names = (),
-        position: str | None = None,
+        self, rows: DataFrame, previous: Names = (), following: Names = (), position: str | None = None
     ) -> DataFrame:
         """Tell each row about its neighbours and its place.
 
@@ -45,59 +40,49 @@ class Sequencer:
             following: Likewise from the row after, into the struct `following`.
             position: The name of a column that numbers the rows of a sequence from 1.
         """
-        if self.blocks is None:
-            return self._window(rows, self.keys, previous, following, position)
-        blocks = self._cut(rows)
-        inside = self._window(blocks, ["_block"], previous, following, position)
-        beyond = self._beyond_blocks(blocks, previous or self.order, following or self.order)
-        stitched = {}
+        window = Window.partitionBy(*(["_block"] if self.blocks else self.keys)).orderBy(*self.order)
+        added: dict[str, Column] = {}
         if previous:
-            stitched["previous"] = F.expr("coalesce(previous, _before)")
+            added["previous"] = F.lag(F.struct(*previous)).over(window)
         if following:
-            stitched["following"] = F.expr("coalesce(following, _after)")
+            added["following"] = F.lead(F.struct(*following)).over(window)
         if position:
-            stitched[position] = F.expr(f"{position} + _offset")
-        # One row per block and hot key, both of which are capped.
-        joined = inside.join(F.broadcast(beyond), "_block")
-        return joined.withColumns(stitched).drop(*beyond.columns)
+            added[position] = F.row_number().over(window).cast("bigint")
+        if not self.blocks:
+            return rows.withColumns(added)
 
-    def _window(
-        self, rows: DataFrame, keys: Names, previous: Names, following: Names, position: str | None
-    ) -> DataFrame:
-        window = _over(keys, self.order)
-        added = {}
+        blocks = self._cut(rows)
+        beyond = self._beyond_blocks(blocks, previous or self.order, following or self.order)
+        # One row per block and hot key, both of which are capped.
+        walked = blocks.withColumns(added).join(F.broadcast(beyond), "_block")
         if previous:
-            added["previous"] = f"lag({struct(*previous)}) {window}"
+            walked = walked.withColumn("previous", F.coalesce("previous", "_before"))
         if following:
-            added["following"] = f"lead({struct(*following)}) {window}"
+            walked = walked.withColumn("following", F.coalesce("following", "_after"))
         if position:
-            added[position] = f"CAST(row_number() {window} AS BIGINT)"
-        kept = [column for column in rows.columns if column not in added]
-        return rows.selectExpr(*kept, *aliased(**added))
+            walked = walked.withColumn(position, F.col(position) + F.col("_offset"))
+        return walked.drop(*beyond.columns)
 
     def _cut(self, rows: DataFrame) -> DataFrame:
         """Label the rows with consecutive blocks. Ranges are sampled, so they are fixed on disk."""
-        ranges = rows.withColumn("_tie", F.spark_partition_id()).repartitionByRange(
-            self.blocks, *self.keys, *self.order, "_tie"
-        )
-        block = struct(*self.keys, _number="spark_partition_id()")
-        return materialize(ranges.selectExpr(*rows.columns, f"{block} AS _block"), "blocks")
+        parted = rows.withColumn("_tie", F.spark_partition_id())
+        ranges = parted.repartitionByRange(self.blocks, *self.keys, *self.order, "_tie")
+        block = F.struct(*self.keys, F.spark_partition_id().alias("_number"))
+        return materialize(ranges.select(*rows.columns, block.alias("_block")), "blocks")
 
     def _beyond_blocks(self, blocks: DataFrame, previous: Names, following: Names) -> DataFrame:
         """For each block, the row before it, the row after it and the number of rows before it."""
         ends = blocks.groupBy("_block").agg(
-            *named(
-                size="count(*)",
-                head=f"min_by({struct(*following)}, {struct(*self.order)})",
-                tail=f"max_by({struct(*previous)}, {struct(*self.order)})",
-            )
+            F.count("*").alias("size"),
+            F.min_by(F.struct(*following), F.struct(*self.order)).alias("head"),
+            F.max_by(F.struct(*previous), F.struct(*self.order)).alias("tail"),
         )
-        window = _over([f"_block.{key}" for key in self.keys], ["_block._number"])
-        return ends.selectExpr(
+        window = Window.partitionBy([f"_block.{key}" for key in self.keys]).orderBy("_block._number")
+        return ends.select(
             "_block",
-            f"lag(tail) {window} AS _before",
-            f"lead(head) {window} AS _after",
-            f"sum(size) {window} - size AS _offset",
+            F.lag("tail").over(window).alias("_before"),
+            F.lead("head").over(window).alias("_after"),
+            (F.sum("size").over(window) - F.col("size")).alias("_offset"),
         )
 
 
@@ -115,7 +100,7 @@ def in_sequence(
     hot = find_hot_keys(rows, *keys) if hot is None else hot
     if not hot:
         return work(rows, Sequencer(keys, order))
-    ordinary = work(rows.where(f"NOT {hot.is_hot}"), Sequencer(keys, order))
+    ordinary = work(rows.where(~hot.is_hot), Sequencer(keys, order))
     blocked = work(rows.where(hot.is_hot), Sequencer(keys, order, sum(hot.pieces.values())))
     return ordinary.unionByName(blocked)
 
@@ -124,10 +109,4 @@ def with_previous(
     rows: DataFrame, keys: Names, order: Names, columns: Names, hot: HotKeys | None = None
 ) -> DataFrame:
     """Add the struct `previous` with `columns` of the row before; null on the first of a key."""
-    return in_sequence(
-        rows, keys, order, lambda part, sequencer: sequencer.walk(part, previous=columns), hot
-    )
-
-
-def _over(keys: Names, order: Names) -> Sql:
-    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+    return in_sequence(rows, keys, order, lambda part, sequencer: sequencer.walk(part, previous=columns), hot)

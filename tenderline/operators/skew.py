@@ -5,12 +5,14 @@ joins here read an aggregate on one side, so they salt their hot keys themselves
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import cached_property
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tenderline.functions.sql import Sql, case, is_in
+from tenderline.functions.columns import translate
 
 ROWS_PER_TASK_SETTING = "spark.tenderline.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
@@ -37,21 +39,19 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
-    @property
-    def key_hash(self) -> Sql:
-        """The hash of a row's key. Null is a key like any other."""
-        return f"xxhash64({', '.join(self.keys)})"
+    def on(self, *keys: str) -> "HotKeys":
+        """The same values, in columns that go by other names."""
+        return replace(self, keys=keys)
 
-    @property
-    def is_hot(self) -> Sql:
-        """Whether a row has a hot key; never null."""
-        return is_in(self.key_hash, self.pieces)
+    @cached_property
+    def is_hot(self) -> Column:
+        """Whether a row has a hot key; never null. Null is a key like any other."""
+        return F.xxhash64(*self.keys).isin(*self.pieces)
 
-    @property
-    def piece_count(self) -> Sql:
+    @cached_property
+    def piece_count(self) -> Column:
         """The number of pieces of a row's key."""
-        entries = ", ".join(f"{key}L, {pieces}" for key, pieces in self.pieces.items())
-        return case((self.is_hot, f"map({entries})[{self.key_hash}]"), otherwise=1)
+        return F.when(self.is_hot, translate(F.xxhash64(*self.keys), self.pieces, "int")).otherwise(1)
 
 
 def find_hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
@@ -65,11 +65,10 @@ def find_hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
     fraction = min(1.0, SAMPLES_PER_TASK / limit)
     largest = (
         rows.sample(fraction, seed=0)
-        .selectExpr(f"{HotKeys(keys).key_hash} AS key_hash")
-        .groupBy("key_hash")
+        .groupBy(F.xxhash64(*keys).alias("key_hash"))
         .count()
-        .where(f"count > {limit * fraction}")
-        .orderBy("count", ascending=False)
+        .where(F.col("count") > limit * fraction)
+        .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )
     per_piece = max(limit * fraction, sum(count for _, count in largest) / MAX_PIECES)
@@ -83,7 +82,7 @@ def lookup(
     how: str = "inner",
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Join `rows` to `other`, spreading each hot key of `rows` over several tasks.
+    """Join `rows` to `other`, which has few rows per key, spreading each hot key over several tasks.
 
     Only the rows of `other` that match a hot key are copied. Whether `other` is small enough to
     broadcast is left to Spark's own size check.
@@ -98,10 +97,20 @@ def lookup(
     hot = find_hot_keys(rows, *keys) if hot is None else hot
     if not hot:
         return rows.join(other, keys, how)
-    # The partition id parts even identical rows and, unlike a random salt, is the same on a retry.
-    salted = rows.selectExpr("*", f"pmod(spark_partition_id(), {hot.piece_count}) AS _salt")
-    copies = other.selectExpr("*", f"explode(sequence(0, {hot.piece_count} - 1)) AS _salt")
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    rows, other = _salted(rows, other, hot, "_salt")
+    return rows.join(other, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_many(left: DataFrame, right: DataFrame, on: str, left_hot: HotKeys, right_hot: HotKeys) -> DataFrame:
+    """An inner join in which either side may have hot keys, as when paths are extended by edges."""
+    salts = []
+    if left_hot:
+        salts.append("_left_salt")
+        left, right = _salted(left, right, left_hot.on(on), salts[-1])
+    if right_hot:
+        salts.append("_right_salt")
+        right, left = _salted(right, left, right_hot.on(on), salts[-1])
+    return left.join(right, [on, *salts]).drop(*salts)
 
 
 def rows_per_task(rows: DataFrame) -> int:
@@ -114,3 +123,11 @@ def is_small(rows: DataFrame) -> bool:
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
     return max(sizes) <= rows_per_task(rows) * STORED_BYTES_PER_ROW
+
+
+def _salted(split: DataFrame, copied: DataFrame, hot: HotKeys, salt: str) -> tuple[DataFrame, DataFrame]:
+    """Give each row of `split` one piece of its key, and each row of `copied` all of them."""
+    # The partition id parts even identical rows and, unlike a random salt, is the same on a retry.
+    one_piece = F.spark_partition_id() % hot.piece_count
+    every_piece = F.explode(F.sequence(F.lit(0), hot.piece_count - 1))
+    return split.withColumn(salt, one_piece), copied.withColumn(salt, every_piece)

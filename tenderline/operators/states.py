@@ -1,38 +1,27 @@
 """The present state of purchases and requests."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tenderline.functions.codes import CodeBook
-from tenderline.functions.sql import Sql, holds, named
-from tenderline.vocabulary import CANCELLED_PURCHASE_STATES
+from tenderline.vocabulary import CANCELLED_PURCHASE_STATES, StateName
 
 
-def current_states(records: DataFrame, codes: CodeBook) -> DataFrame:
-    """One row per activity that has a last record with a listed state.
+def current_states(records: DataFrame, codes: CodeBook, key: str = "activity_id") -> DataFrame:
+    """One row per activity that has a last record with a listed state, with its id as `key`.
 
     Of several last records the highest id gives `state_code`, and `last_records` shows the
     conflict. `is_cancelled` and `awaits_classifier` hold if any one of them says so.
     """
-
-    def any_is(*names: str) -> Sql:
-        return f"bool_or({codes.is_state('state_code', *names)})"
-
-    listed = codes.states.contains("state_code")
     return (
-        records.where(f"is_last AND activity_id IS NOT NULL AND {listed}")
-        .groupBy("activity_id")
+        records.where("is_last AND activity_id IS NOT NULL")
+        .where(codes.states.contains())
+        .groupBy(F.col("activity_id").alias(key))
         .agg(
-            *named(
-                record_id="max(record_id)",
-                state_code="max_by(state_code, record_id)",
-                last_records="count(*)",
-                is_cancelled=any_is(*CANCELLED_PURCHASE_STATES),
-                awaits_classifier=any_is("StateCheckClassificatorsCodes"),
-            )
+            F.max("record_id").alias("record_id"),
+            F.max_by("state_code", "record_id").alias("state_code"),
+            F.count("*").alias("last_records"),
+            F.bool_or(codes.is_state(*CANCELLED_PURCHASE_STATES)).alias("is_cancelled"),
+            F.bool_or(codes.is_state(StateName.CLASSIFIER_CHECK)).alias("awaits_classifier"),
         )
     )
-
-
-def has_state(codes: CodeBook) -> Sql:
-    """Whether `state_code` stands for a state. A code without a name does not."""
-    return holds(codes.states.where(lambda state: state.sys_name is not None).contains("state_code"))

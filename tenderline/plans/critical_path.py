@@ -1,12 +1,12 @@
 """Why a purchase ends when it does."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tenderline.functions.sql import case, only_if
 from tenderline.plans.timeline import outcomes
 from tenderline.settings import Settings
 from tenderline.sources.tables import Tables
-from tenderline.vocabulary import FORECAST
+from tenderline.vocabulary import FORECAST, Status
 
 
 def critical_paths(tables: Tables, settings: Settings) -> DataFrame:
@@ -17,30 +17,32 @@ def critical_paths(tables: Tables, settings: Settings) -> DataFrame:
     'stored_forecast' of `after_card_id`, or other evidence such as a 'review_deadline'. Every later
     step has the cause 'forecast' and adds `workdays_added` to the one before.
     """
-    follows_from = "path[0].basis.source = 'forecast' AND path[0].basis.card_id = e.card_id"
-    prepend = case(
-        (f"size(path) = 0 OR {follows_from}", "array_prepend(path, e)"), otherwise="path"
-    )
+
+    def extend_backwards(chain: Column, earlier: Column) -> Column:
+        basis = F.get(chain, 0).basis
+        is_its_anchor = (basis.source == "forecast") & (basis.card_id == earlier.card_id)
+        return F.when((F.size(chain) == 0) | is_its_anchor, F.array_prepend(chain, earlier)).otherwise(chain)
+
     # A card builds only on earlier ones, so one backward sweep finds the whole chain.
-    forecasts = f"reverse(filter(timeline, e -> e.date_type = {FORECAST}))"
-    chain = f"aggregate({forecasts}, array_repeat(get(timeline, 0), 0), (path, e) -> {prepend})"
+    forecasts = F.reverse(F.filter("timeline", lambda entry: entry.date_type == FORECAST))
+    no_steps = F.array_repeat(F.get("timeline", 0), 0)
 
-    steps = (
+    position, day, final = F.col("position"), F.col("step.estimated_date"), F.element_at("chain", -1)
+    return (
         outcomes(tables, settings, traced=True)
-        .selectExpr("purchase_id", "status", f"{chain} AS chain")
-        .selectExpr("*", "posexplode_outer(chain) AS (position, step)")
-        .where("position IS NOT NULL")
-    )
-    added = tables.calendar.between("get(chain, position - 1).estimated_date", "step.estimated_date")
-    return steps.selectExpr(
-        "purchase_id",
-        "position + 1 AS step_no",
-        "step.card_id",
-        "step.estimated_date",
-        "step.basis.source AS cause",
-        "step.basis.card_id AS after_card_id",
-        f"{only_if('position > 0', added)} AS workdays_added",
-        "element_at(chain, -1).card_id AS final_card_id",
-        "element_at(chain, -1).estimated_date AS final_date",
-        "status = 'ok' AS is_whole_timeline",
+        .select("purchase_id", "status", F.aggregate(forecasts, no_steps, extend_backwards).alias("chain"))
+        .select("*", F.posexplode_outer("chain").alias("position", "step"))
+        .where(position.isNotNull())
+        .select(
+            "purchase_id",
+            (position + 1).alias("step_no"),
+            "step.card_id",
+            day,
+            F.col("step.basis.source").alias("cause"),
+            F.col("step.basis.card_id").alias("after_card_id"),
+            tables.calendar.between(F.get("chain", position - 1).estimated_date, day).alias("workdays_added"),
+            final.card_id.alias("final_card_id"),
+            final.estimated_date.alias("final_date"),
+            (F.col("status") == Status.OK).alias("is_whole_timeline"),
+        )
     )

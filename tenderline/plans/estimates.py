@@ -5,49 +5,50 @@ for the critical path, the card or evidence that drives it.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from tenderline.functions.sql import NO_DATE, NO_NUMBER, Sql, case, literal, struct
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tenderline.functions.columns import first_match, named, null
 
 
 @dataclass(frozen=True)
 class Estimate:
-    """A date, and its `basis` as a struct of `card_id` and `source`."""
+    """A date, and on request its `basis` as a struct of `card_id` and `source`."""
 
-    day: Sql
-    basis: Sql
+    day: Column
+    basis: Callable[[], Column]
 
-    def moved(self, move: Callable[[Sql], Sql]) -> "Estimate":
+    def moved(self, move: Callable[[Column], Column]) -> "Estimate":
         """The date that `move` makes of this one, on the same basis."""
-        return replace(self, day=move(self.day))
+        return Estimate(move(self.day), self.basis)
 
 
-def observed(day: Sql, source: str) -> Estimate:
+def observed(day: Column, source: str) -> Estimate:
     """A date that is read from evidence and owes nothing to another card."""
-    return Estimate(day, struct(card_id=NO_NUMBER, source=literal(source)))
+    return Estimate(day, lambda: F.struct(named(card_id=null("int"), source=F.lit(source))))
 
 
-UNKNOWN = observed(NO_DATE, "unknown")
+def choose(*branches: tuple[Column, Estimate], otherwise: Estimate | None = None) -> Estimate:
+    """The estimate of the first (condition, estimate) branch that holds. By default, none."""
 
+    def chosen(part: Callable[[Estimate], Column]) -> Column:
+        matched = first_match((condition, part(estimate)) for condition, estimate in branches)
+        return matched.otherwise(part(otherwise)) if otherwise else matched
 
-def choose(*branches: tuple[Sql, Estimate], otherwise: Estimate = UNKNOWN) -> Estimate:
-    """The estimate of the first (condition, estimate) branch that holds."""
-    return Estimate(
-        case(*((holds, chosen.day) for holds, chosen in branches), otherwise=otherwise.day),
-        case(*((holds, chosen.basis) for holds, chosen in branches), otherwise=otherwise.basis),
-    )
+    return Estimate(chosen(lambda estimate: estimate.day), lambda: chosen(lambda estimate: estimate.basis()))
 
 
 def first_of(*estimates: Estimate) -> Estimate:
     """The first of `estimates` that has a date."""
-    return _picked("coalesce", estimates)
+    return _one_of(estimates, F.coalesce(*(estimate.day for estimate in estimates)))
 
 
 def latest_of(*estimates: Estimate) -> Estimate:
     """The latest of those `estimates` that have a date. The first one listed wins a tie."""
-    return _picked("greatest", estimates)
+    return _one_of(estimates, F.greatest(*(estimate.day for estimate in estimates)))
 
 
-def _picked(function: str, estimates: tuple[Estimate, ...]) -> Estimate:
-    day = f"{function}({', '.join(estimate.day for estimate in estimates)})"
-    return replace(choose(*((f"{e.day} = {day}", e) for e in estimates)), day=day)
+def _one_of(estimates: tuple[Estimate, ...], day: Column) -> Estimate:
+    return Estimate(day, lambda: first_match((each.day == day, each.basis()) for each in estimates))

@@ -2,30 +2,29 @@
 
 Each source is reduced to one row per purchase before it is joined. All those aggregates end up
 partitioned by the purchase id, so joining them shuffles nothing further and no join fans out.
+The evidence depends on neither the history, the calendar nor the day of the run.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from enum import Enum, auto
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tenderline import vocabulary as v
-from tenderline.functions.codes import CodeBook
-from tenderline.functions.sql import Sql, aliased, all_of, holds, is_in, named, only_if, struct
+from tenderline.functions.columns import is_in, named
 from tenderline.operators import headers, requests
 from tenderline.operators.amounts import amounts
 from tenderline.operators.checkpoints import execution_dates
 from tenderline.operators.events import Event, event_digest
-from tenderline.operators.history import VERSION_ORDER
 from tenderline.operators.lots import with_lots
-from tenderline.operators.relations import to_parents
 from tenderline.settings import Settings
 from tenderline.sources.tables import Tables
-from tenderline.vocabulary import Card
+from tenderline.vocabulary import Card, StateName
 
 
 class Source(Enum):
-    """What can be joined to a purchase, beside logged events and stored cards."""
+    """What can be joined to a purchase, beside logged events and requests."""
 
     CODE = auto()
     STATE = auto()
@@ -33,50 +32,72 @@ class Source(Enum):
     AMOUNTS = auto()
     LOTS = auto()
     CHECKPOINTS = auto()
-    REQUESTS = auto()
+    SITTINGS = auto()
+
+
+class Request(Enum):
+    """The kinds of request of which a rule looks at the purchase's newest."""
+
+    SPECIFICATION = auto()
+    PRICE = auto()
+    AGREED_PRICE = auto()
+    DOCUMENTS = auto()
+    EARLY_CHANGE = auto()
+    LATE_CHANGE = auto()
+    ANY_CONTRACT = auto()
+    TENDER_CONTRACT = auto()
+    DIRECT_CONTRACT = auto()
+
+    def newest(self) -> Column:
+        """That request, as a struct of `REQUEST_FIELDS`; null if the purchase has none."""
+        return F.get("requests", list(Request).index(self))
+
+
+REQUEST_FIELDS = (
+    "code",
+    "state_code",
+    "card_version",
+    "created_date",
+    "vote_date",
+    "agreed_date",
+    "proven_date",
+    "deadline_date",
+    "pending_steps",
+    "approved_date",
+    "is_vetoed",
+    "last_step_rejected",
+)
+
+Need = Source | Event | Request
 
+GATE_NEEDS = frozenset({Source.CODE, Source.STATE, Source.SCHEDULE, Source.AMOUNTS})
+ALL_NEEDS = frozenset({*Source, *Event, *Request})
 
-Need = Source | Event
 
-GATE_NEEDS = frozenset({Source.CODE, Source.STATE, Source.SCHEDULE, Source.AMOUNTS})
-ALL_NEEDS = frozenset({*Source, *Event})
-
-REQUEST_EVENTS = frozenset({Event.AGREED, Event.AGREED_AS_REQUEST})
-DATE_TYPES = (v.PLAN, v.FORECAST, v.FACT)
-
-
-def gather(
-    tables: Tables,
-    settings: Settings,
-    needs: Collection[Need] = ALL_NEEDS,
-    stored_cards: Collection[int] | None = None,
-    stored_values: Sequence[str] = ("estimated_date",),
-) -> DataFrame:
-    """Every purchase with the evidence in `needs`. Tables that are not needed are not opened.
-
-    Args:
-        stored_cards: The cards to read from the history; by default all that a rule can ask for.
-        stored_values: The history columns to carry for the current row of each series.
-    """
-    if stored_cards is None:
-        stored_cards = {*Card, *external_review_cards(tables.codes)}
+def gather(tables: Tables, settings: Settings, needs: Collection[Need] = ALL_NEEDS) -> DataFrame:
+    """Every purchase with the evidence in `needs`. Tables that are not needed are not opened."""
     own_events = {need for need in needs if isinstance(need, Event)}
-    events = own_events | REQUEST_EVENTS if Source.REQUESTS in needs else own_events
+    kinds = {need for need in needs if isinstance(need, Request)}
+    events = own_events | {Event.AGREED, Event.AGREED_AS_REQUEST} if kinds else own_events
     digest = event_digest(tables, settings, events) if events else None
 
-    builders = {
-        Source.CODE: lambda: headers.purchase_codes(tables),
-        Source.STATE: lambda: headers.purchase_states(tables),
-        Source.SCHEDULE: lambda: headers.schedules(tables),
-        Source.CHECKPOINTS: lambda: execution_dates(tables),
-        Source.AMOUNTS: lambda: amounts(tables.financial_value, tables.codes),
-        Source.REQUESTS: lambda: _governing_requests(tables, digest),
-    }
-    summaries = [build() for source, build in builders.items() if source in needs]
+    summaries = []
+    if Source.CODE in needs:
+        summaries.append(headers.purchase_codes(tables))
+    if Source.STATE in needs:
+        summaries.append(headers.purchase_states(tables))
+    if Source.SCHEDULE in needs:
+        summaries.append(headers.schedules(tables).select("purchase_id", "schedule_end"))
+    if Source.CHECKPOINTS in needs:
+        summaries.append(execution_dates(tables))
+    if Source.AMOUNTS in needs:
+        summaries.append(amounts(tables.financial_value, tables.codes))
+    if Source.SITTINGS in needs and tables.card_state is not None:
+        summaries.append(_confirmed_sittings(tables.card_state))
     if own_events:
-        summaries.insert(0, digest.withColumnRenamed("activity_id", "purchase_id"))
-    if stored_cards:
-        summaries.append(_stored_timelines(tables, stored_cards, stored_values))
+        summaries.append(digest.withColumnRenamed("activity_id", "purchase_id"))
+    if kinds:
+        summaries.append(_newest_requests(tables, digest, kinds))
 
     rows = with_lots(tables.purchase, tables.lot_export) if Source.LOTS in needs else tables.purchase
     for summary in summaries:
@@ -84,48 +105,26 @@ def gather(
     return rows
 
 
-def stored_row(card_id: Sql | int, date_type: Sql | int) -> Sql:
-    """The current history row of a card and date type; null if the series is empty."""
-    return f"stored[{_series_key(card_id, date_type)}]"
-
-
-def has_stored_card(cards: Collection[int]) -> Sql:
-    """Whether the history holds any row at all for one of `cards`; never null."""
-    keys = ", ".join(_series_key(card, date_type) for card in cards for date_type in (0, *DATE_TYPES))
-    return holds(f"arrays_overlap(map_keys(stored), array({keys}))")
-
-
-def external_review_cards(codes: CodeBook) -> list[int]:
-    """The live cards on the tab of external reviews."""
-    return codes.cards.live().where(lambda card: card.tab_no == v.EXTERNAL_REVIEW_TAB).codes
+def is_confirmed(tables: Tables, sitting: Card) -> Column:
+    """Whether someone has confirmed that `sitting` took place. Without card states, nobody has."""
+    return F.lit(False) if tables.card_state is None else F.array_contains("confirmed_sittings", sitting)
 
 
-def _series_key(card_id: Sql | int, date_type: Sql | int) -> Sql:
-    return f"{card_id} * 10L + coalesce({date_type}, 0)"
-
-
-def _stored_timelines(tables: Tables, cards: Collection[int], values: Sequence[str]) -> DataFrame:
-    """A map of each purchase's current rows. It holds at most four entries for each of `cards`."""
-    series = _series_key("card_id", only_if(is_in("date_type", DATE_TYPES), "date_type"))
+def _confirmed_sittings(card_state: DataFrame) -> DataFrame:
     return (
-        tables.forecast_history.where(f"purchase_id IS NOT NULL AND {is_in('card_id', sorted(cards))}")
-        .groupBy("purchase_id", *named(series=series))
-        .agg(*named(row=f"max({struct(*VERSION_ORDER, *values)})"))
-        .repartition("purchase_id")
+        card_state.where(is_in("card_id", v.SITTING_CARDS))
+        .where(F.col("state_id") == v.CONFIRMED_CARD_STATE)
         .groupBy("purchase_id")
-        .agg(*named(stored="map_from_entries(collect_list(struct(series, row)))"))
+        .agg(F.collect_set("card_id").alias("confirmed_sittings"))
     )
 
 
-def _governing_requests(tables: Tables, digest: DataFrame) -> DataFrame:
-    """For each purchase, the newest request of every kind that a rule looks at, as structs."""
+def _newest_requests(tables: Tables, digest: DataFrame, kinds: Collection[Request]) -> DataFrame:
+    """Per purchase, the array that `Request.newest` reads, and `has_other_open_request`."""
     codes = tables.codes
-    agreements = digest.selectExpr(
-        *aliased(
-            request_id="activity_id",
-            agreed_date=Event.AGREED.last_day,
-            proven_date=Event.AGREED_AS_REQUEST.last_day,
-        )
+    agreements = digest.select(
+        F.col("activity_id").alias("request_id"),
+        *named(agreed_date=Event.AGREED.last_day(), proven_date=Event.AGREED_AS_REQUEST.last_day()),
     )
     summaries = (
         requests.live_requests(tables)
@@ -133,40 +132,27 @@ def _governing_requests(tables: Tables, digest: DataFrame) -> DataFrame:
         .join(requests.review_summaries(tables.request_reviewer), "request_id", "left")
     )
 
-    def newest(among: Sql, *fields: str) -> Sql:
-        return f"max_by({struct('code', 'state_code', *fields)}, {only_if(among, 'request_id')})"
-
-    def on(threads: tuple[str, ...]) -> Sql:
-        return codes.is_thread("thread_code", *threads)
-
     of_card = requests.card_threads(codes)
-    is_proven = all_of(codes.is_state("state_code", "StateAgreed"), "proven_date IS NOT NULL")
-    progress = ("card_version", "created_date", "deadline_date", "agreed_date")
-    review = ("pending_steps", "approved_date", "is_vetoed", "last_step_rejected", "vote_date")
+    is_proven = codes.is_state(StateName.AGREED) & F.isnotnull("proven_date")
+    is_of_kind = {
+        Request.SPECIFICATION: of_card[Card.SPECIFICATION],
+        Request.PRICE: of_card[Card.PRICE_APPROVAL],
+        Request.AGREED_PRICE: of_card[Card.PRICE_APPROVAL] & is_proven,
+        Request.DOCUMENTS: of_card[Card.DOCUMENTS],
+        Request.EARLY_CHANGE: of_card[Card.EARLY_CHANGE],
+        Request.LATE_CHANGE: of_card[Card.LATE_CHANGE],
+        Request.ANY_CONTRACT: of_card[Card.DRAFT_CONTRACT],
+        Request.TENDER_CONTRACT: codes.is_thread(*v.TENDER_CONTRACT_THREADS),
+        Request.DIRECT_CONTRACT: codes.is_thread(*v.DIRECT_CONTRACT_THREADS),
+    }
+    request, request_id = F.struct(*REQUEST_FIELDS), F.col("request_id")
+    newest = [
+        F.max_by(request, F.when(is_of_kind[kind], request_id)) if kind in kinds else F.lit(None)
+        for kind in Request
+    ]
+    is_other_open = requests.is_open(codes) & codes.threads.not_named(*v.EARLY_CHANGE_THREADS).contains()
     return (
-        to_parents(tables.activity_relation, summaries, "request_id", "purchase_id")
+        tables.hierarchy.to_parents(summaries, "request_id", "purchase_id")
         .groupBy("purchase_id")
-        .agg(
-            *named(
-                specification=newest(of_card[Card.SPECIFICATION]),
-                price=newest(of_card[Card.PRICE_APPROVAL], "deadline_date"),
-                agreed_price=newest(all_of(of_card[Card.PRICE_APPROVAL], is_proven), "proven_date"),
-                documents=newest(of_card[Card.DOCUMENTS], "deadline_date", "agreed_date", *review),
-                early_change=newest(of_card[Card.EARLY_CHANGE], *progress),
-                late_change=newest(of_card[Card.LATE_CHANGE], *progress),
-                any_contract=newest(of_card[Card.DRAFT_CONTRACT], "agreed_date"),
-                tender_contract=newest(on(v.TENDER_CONTRACT_THREADS), *progress),
-                direct_contract=newest(on(v.DIRECT_CONTRACT_THREADS), *progress),
-                has_other_open_request=(
-                    f"bool_or({requests.is_open(codes)} AND {_is_other_thread(codes)})"
-                ),
-            )
-        )
+        .agg(*named(requests=F.array(newest), has_other_open_request=F.bool_or(is_other_open)))
     )
-
-
-def _is_other_thread(codes: CodeBook) -> Sql:
-    """Whether a request's thread has a name, and not that of early change requests."""
-    early = codes.threads.named(*v.EARLY_CHANGE_THREADS).codes
-    others = codes.threads.where(lambda t: t.sys_name is not None and t.code not in early)
-    return others.contains("thread_code")

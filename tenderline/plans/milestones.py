@@ -1,47 +1,42 @@
 """What a milestone rule states, and how a sequence of rules becomes a purchase's timeline."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tenderline.functions.calendar import WorkCalendar
+from tenderline.functions.columns import any_of, constant_array, named, nth, null, using
 from tenderline.functions.dates import has_elapsed, plan_distance, plan_indication
-from tenderline.functions.sql import (
-    NO_DATE,
-    NO_NUMBER,
-    NO_TEXT,
-    Sql,
-    all_of,
-    any_of,
-    bind,
-    case,
-    holds,
-    literal,
-    only_if,
-    struct,
-)
 from tenderline.functions.text import link
-from tenderline.plans.estimates import UNKNOWN, Estimate, choose, observed
-from tenderline.plans.evidence import has_stored_card, stored_row
+from tenderline.plans.estimates import Estimate, choose, observed
+from tenderline.plans.evidence import is_confirmed
+from tenderline.plans.stored import has_stored_card, stored_card
 from tenderline.settings import Settings
+from tenderline.sources.schemas import ddl
 from tenderline.sources.tables import Tables
-from tenderline.vocabulary import FACT, FORECAST, PLAN, Card
-
-_BLANK_ROW: dict[str, Sql] = {
-    "date_type": NO_NUMBER,
-    "estimated_date": NO_DATE,
-    "card_url": NO_TEXT,
-    "indication": NO_NUMBER,
-    "deviation_days": NO_NUMBER,
-    "error": NO_TEXT,
+from tenderline.vocabulary import FACT, FORECAST, PLAN, Card, Error
+
+ENTRY_FIELDS = {
+    "card_id": "int",
+    "date_type": "int",
+    "estimated_date": "date",
+    "card_url": "string",
+    "indication": "int",
+    "deviation_days": "int",
+    "error": "string",
 }
+TRACE_FIELDS = {"basis": "struct<card_id:int,source:string>"}
 
 
 @dataclass(frozen=True)
 class Plan:
     """The date a milestone is measured against. A `revision` replaces it for a forecast."""
 
-    day: Sql
-    revision: Sql = NO_DATE
-    link: Sql = NO_TEXT
+    day: Column
+    revision: Column | None = None
+    link: Column | None = None
 
 
 @dataclass(frozen=True)
@@ -49,168 +44,189 @@ class Milestone:
     """A dated card: a fact if there is evidence of it, else a forecast, else an error.
 
     Attributes:
-        forecast: When it is due, going by earlier cards or by work in progress.
         fact: The day it happened, if that is known.
-        applies: Whether the purchase has this milestone.
+        forecast: When it is due, going by earlier cards or by work in progress.
+        applies: Whether the purchase has this milestone. By default all have it.
         is_done: The purchase claims that it happened, so a missing fact is an error.
         moves_overdue: Whether a forecast that is due today or earlier moves to the next workday.
-        elapses: It is a scheduled sitting, which becomes a fact once its day has passed.
         plan: Written before the fact or forecast, which then carries its deviation.
         no_forecast_error: The error for a forecast that cannot be dated.
     """
 
+    fact: Column
     forecast: Estimate
-    fact: Sql = NO_DATE
-    applies: Sql = "true"
-    is_done: Sql = "false"
-    moves_overdue: Sql = "true"
-    elapses: bool = False
-    fact_link: Sql = NO_TEXT
-    forecast_link: Sql = NO_TEXT
-    indication: Sql = NO_NUMBER
+    applies: Column | None = None
+    is_done: Column | None = None
+    moves_overdue: Column | bool = True
+    fact_link: Column | None = None
+    forecast_link: Column | None = None
+    indication: Column | None = None
     plan: Plan | None = None
-    no_forecast_error: Sql = "'missing_anchor'"
+    no_forecast_error: Column | Error = Error.MISSING_ANCHOR
+
+
+@dataclass(frozen=True)
+class Sitting:
+    """A scheduled meeting, which leaves no evidence. It is a fact once its day has passed."""
+
+    scheduled: Estimate
+    applies: Column | None = None
 
 
 @dataclass(frozen=True)
 class Marker:
     """An information card without a date, written once for a purchase to which it `applies`."""
 
-    applies: Sql = "true"
+    applies: Column | None = None
+
+
+RuleFunction = Callable[["Run"], Milestone | Sitting | Marker]
 
 
 class Run:
-    """The cards of one run, in order. A rule sees the cards added before it and the history.
+    """Works through `rules` in order. A rule sees the cards before it and the stored history.
 
-    The whole run is one expression: a fold over the milestones, in which each appends its fact
-    and its forecast to the array `dates`. A later rule reads an earlier date by its place in that
-    array, so the plan grows by one term per card however deep the cards build on each other.
+    The run is one expression: a fold in which each card appends its entries to an array, where a
+    later card finds them by their place. So the plan grows by one term per card, however deep the
+    cards build on each other. A projection per card runs no faster, and Spark would plan the whole
+    stack of them again after every stage.
+
+    Attributes:
+        entries: The array of what the cards write, with a null where a card writes nothing. An
+            entry that could not be dated has an `error`.
+        stored_cards: The cards that `entries` reads from the history.
     """
 
-    def __init__(self, tables: Tables, settings: Settings, traced: bool = False):
-        self.tables = tables
-        self.settings = settings
-        self.today = literal(settings.today)
+    def __init__(
+        self, rules: Mapping[Card, RuleFunction], tables: Tables, settings: Settings, traced: bool = False
+    ):
+        self.codes = tables.codes
+        self.today = F.lit(settings.today)
         self.stored_cards: set[int] = set()
-        self._blank_row = _BLANK_ROW | ({"basis": UNKNOWN.basis} if traced else {})
-        self._applies: dict[int, Sql] = {}
-        self._steps: dict[int, Sql] = {}
-        self._rows: list[Sql] = []
-
-    def add(self, card: Card, statement: Milestone | Marker) -> None:
-        """Make `card` the next one of the run."""
-        if isinstance(statement, Marker):
-            rows = [only_if(f"NOT {self.has_any([card])}", self._row(card))]
-        else:
-            self._steps[card] = self._step(statement)
-            rows = [*self._plan_rows(card, statement), self._outcome_row(card, statement)]
-        self._rows += [only_if(statement.applies, row) for row in rows]
-        self._applies[card] = statement.applies
-
-    def entries(self) -> Sql:
-        """The rows of all cards that apply, in order. One that could not be dated has an `error`."""
-        rows = f"array_compact(array({', '.join(self._rows)}))"
-        if not self._steps:
-            return rows
-        cards = f"array({', '.join(map(literal, self._steps))})"
-        step = case(*((f"card = {card}", dates) for card, dates in self._steps.items()))
-        dates = f"aggregate({cards}, CAST(array() AS ARRAY<DATE>), (dates, card) -> concat(dates, {step}))"
-        return bind("dates", dates, rows)
+        self._tables, self._settings, self._traced = tables, settings, traced
+        fields = ENTRY_FIELDS | TRACE_FIELDS if traced else ENTRY_FIELDS
+        self._blank = {name: null(data_type).alias(name) for name, data_type in fields.items()}
+        self._last_place: dict[int, int] = {}
+
+        def add_card(earlier: Column, step: Column) -> Column:
+            self._earlier = earlier
+            return F.concat(earlier, nth(step, [self._written(card, rules[card](self)) for card in rules]))
+
+        def all_cards(calendar: WorkCalendar) -> Column:
+            self.calendar = calendar
+            nothing = F.array().cast(f"array<struct<{ddl(fields)}>>")
+            return F.aggregate(constant_array(range(len(rules)), "int"), nothing, add_card)
+
+        self.entries = tables.calendar.shared_by(all_cards)
 
     def estimate(self, card: Card) -> Estimate:
         """The date that later cards build on. Any fact, new or stored, beats any forecast."""
         self.stored_cards.add(card)
-        fact, forecast = self._dates(card)
-        days = {
-            "fact": fact,
-            "stored_fact": f"{stored_row(card, FACT)}.estimated_date",
-            "forecast": forecast,
-            "stored_forecast": f"{stored_row(card, FORECAST)}.estimated_date",
-        }
-        source = case(*((f"{day} IS NOT NULL", literal(name)) for name, day in days.items()))
-        return Estimate(f"coalesce({', '.join(days.values())})", struct(card_id=card, source=source))
-
-    def has_any(self, cards: Collection[int]) -> Sql:
+        stored = stored_card(card)
+        days = {"stored_fact": stored.fact, "stored_forecast": stored.forecast}
+        if card in self._last_place:
+            entry = self._earlier[self._last_place[card]]
+            day = entry.estimated_date
+            days = {"fact": F.when(entry.date_type == FACT, day), "forecast": day, **days}
+        sources = [name for name in ("fact", "stored_fact", "forecast", "stored_forecast") if name in days]
+
+        def basis() -> Column:
+            source = F.coalesce(*(F.when(days[name].isNotNull(), name) for name in sources))
+            return F.struct(named(card_id=F.lit(card), source=source))
+
+        return Estimate(F.coalesce(*(days[name] for name in sources)), basis)
+
+    def has_any(self, cards: Collection[int]) -> Column:
         """Whether the history, or this run so far, has a row for one of `cards`."""
         self.stored_cards.update(cards)
-        added = (self._applies[card] for card in cards if card in self._applies)
-        return any_of(has_stored_card(cards), *added)
+        written = (self._earlier[place] for card, place in self._last_place.items() if card in cards)
+        return any_of([*(entry.isNotNull() for entry in written), has_stored_card(cards)])
 
-    def after(self, workdays: Sql | int, anchor: Estimate | Card) -> Estimate:
-        """So many working days after `anchor`."""
+    def after(self, workdays: Column | int, anchor: Estimate | Card) -> Estimate:
+        """One or more working days after `anchor`."""
         anchor = self.estimate(anchor) if isinstance(anchor, Card) else anchor
-        return anchor.moved(lambda day: self.tables.calendar.add(workdays, day))
+        return anchor.moved(lambda day: self.calendar.after(workdays, day))
 
-    def from_today(self, workdays: Sql | int) -> Estimate:
-        """So many working days from today, for work that is under way and has no deadline."""
+    def from_today(self, workdays: Column | int) -> Estimate:
+        """One or more working days from today, for work that is under way and has no deadline."""
         return self.after(workdays, observed(self.today, "work_in_progress"))
 
-    def rebased(self, workdays: Sql | int, anchor: Estimate) -> Estimate:
-        """So many working days after `anchor`, or after today if `anchor` has passed."""
-        has_passed = f"{anchor.day} <= {self.today}"
-        return self.after(workdays, choose((has_passed, observed(self.today, "overdue")), otherwise=anchor))
+    def not_before_today(self, anchor: Estimate) -> Estimate:
+        """`anchor`, or today if it has passed."""
+        return choose((anchor.day <= self.today, observed(self.today, "overdue")), otherwise=anchor)
 
-    def is_state(self, state_code: Sql, *names: str) -> Sql:
-        """Whether `state_code` goes by one of `names`."""
-        return self.tables.codes.is_state(state_code, *names)
+    def is_in(self, request: Column, *states: str) -> Column:
+        """Whether `request` is in one of `states`."""
+        return self.codes.states.named(*states).contains(request.state_code)
 
-    def link(self, code: Sql, view: str = "") -> Sql:
+    def link(self, code: Column | str, view: str = "") -> Column:
         """The address of the form with this `code`."""
-        return link(code, self.settings.link_prefix, view)
-
-    def _dates(self, card: Card) -> tuple[Sql, Sql]:
-        """The fact and the forecast that this run gives `card`."""
-        if card not in self._steps:
-            return NO_DATE, NO_DATE
-        place = 2 * list(self._steps).index(card)
-        return f"dates[{place}]", f"dates[{place + 1}]"
-
-    def _step(self, milestone: Milestone) -> Sql:
-        """The fact and the forecast of `milestone`. At most one of them is set."""
-        today = self.settings.today
-        from_due = case(
-            (has_elapsed("due", today) if milestone.elapses else "false", "array(due, NULL)"),
-            (milestone.moves_overdue, f"array(NULL, {self.tables.calendar.bump('due', today)})"),
-            otherwise="array(NULL, due)",
-        )
-        return case(
-            (f"NOT {holds(milestone.applies)}", "array(NULL, NULL)"),
-            (any_of(f"{milestone.fact} IS NOT NULL", milestone.is_done), f"array({milestone.fact}, NULL)"),
-            otherwise=bind("due", milestone.forecast.day, from_due),
-        )
-
-    def _row(self, card: Card, **values: Sql | int) -> Sql:
-        fields = {name: values.get(name, blank) for name, blank in self._blank_row.items()}
-        return struct(card_id=card, **fields)
-
-    def _plan_rows(self, card: Card, milestone: Milestone) -> list[Sql]:
-        plan, (fact, _) = milestone.plan, self._dates(card)
+        return link(code, self._settings.link_prefix, view)
+
+    def _written(self, card: Card, statement: Milestone | Sitting | Marker) -> Column:
+        """The entries of `card`. Their number is fixed, so that every card keeps its place."""
+        match statement:
+            case Marker():
+                entries = [F.when(~self.has_any([card]), self._entry(card))]
+            case Sitting():
+                entries = [self._sitting_entry(card, statement)]
+            case Milestone():
+                entries = [*self._plan_entries(card, statement), self._outcome_entry(card, statement)]
+        self._last_place[card] = max(self._last_place.values(), default=-1) + len(entries)
+        if statement.applies is not None:
+            entries = [F.when(statement.applies, entry) for entry in entries]
+        return F.array(entries)
+
+    def _entry(self, card: Card, **values: Column | int | str | None) -> Column:
+        given = {"card_id": card} | {name: value for name, value in values.items() if value is not None}
+        return F.struct(*(self._blank | {name: F.lit(given[name]).alias(name) for name in given}).values())
+
+    def _sitting_entry(self, card: Card, sitting: Sitting) -> Column:
+        def entry(day: Column) -> Column:
+            is_over = has_elapsed(day, self._settings.today, is_confirmed(self._tables, card))
+            return self._entry(
+                card,
+                date_type=F.when(is_over, FACT).otherwise(FORECAST),
+                estimated_date=day,
+                error=F.when(day.isNull(), Error.MISSING_ANCHOR),
+                basis=sitting.scheduled.basis() if self._traced else None,
+            )
+
+        return using(sitting.scheduled.day, entry)
+
+    def _plan_entries(self, card: Card, milestone: Milestone) -> list[Column]:
+        plan = milestone.plan
         if plan is None:
             return []
 
-        def planned(day: Sql) -> Sql:
-            return self._row(card, date_type=PLAN, estimated_date=day, card_url=plan.link)
-
-        unplanned = self._row(card, error="'missing_plan'")
-        return [
-            case((f"{plan.day} IS NULL", unplanned), otherwise=planned(plan.day)),
-            only_if(f"{fact} IS NULL AND {plan.revision} IS NOT NULL", planned(plan.revision)),
-        ]
-
-    def _outcome_row(self, card: Card, milestone: Milestone) -> Sql:
-        fact, forecast = self._dates(card)
-        day, is_fact = f"coalesce({fact}, {forecast})", f"{fact} IS NOT NULL"
-        was_moved = f"{forecast} != {milestone.forecast.day}"
-        values = {
-            "date_type": case((is_fact, FACT), otherwise=FORECAST),
-            "estimated_date": day,
-            "card_url": case((is_fact, milestone.fact_link), otherwise=milestone.forecast_link),
-            "indication": milestone.indication,
-            "basis": choose((was_moved, observed(day, "overdue")), otherwise=milestone.forecast).basis,
-        }
-        if plan := milestone.plan:
-            target = case((is_fact, plan.day), otherwise=f"coalesce({plan.revision}, {plan.day})")
-            values["indication"] = plan_indication(day, target)
-            values["deviation_days"] = plan_distance(day, target)
-        error = case((milestone.is_done, "'missing_fact_event'"), otherwise=milestone.no_forecast_error)
-        return case((f"{day} IS NULL", self._row(card, error=error)), otherwise=self._row(card, **values))
+        def planned(day: Column) -> Column:
+            error = F.when(day.isNull(), Error.MISSING_PLAN)
+            return self._entry(card, date_type=PLAN, estimated_date=day, card_url=plan.link, error=error)
+
+        if plan.revision is None:
+            return [planned(plan.day)]
+        is_revised = milestone.fact.isNull() & plan.revision.isNotNull()
+        return [planned(plan.day), F.when(is_revised, planned(plan.revision))]
+
+    def _outcome_entry(self, card: Card, milestone: Milestone) -> Column:
+        def dated(date_type: int, day: Column, **values: Column | None) -> Column:
+            values["indication"] = milestone.indication
+            if plan := milestone.plan:
+                target = plan.day if date_type == FACT else F.coalesce(F.lit(plan.revision), plan.day)
+                values["indication"] = plan_indication(day, target)
+                values["deviation_days"] = plan_distance(day, target)
+            return self._entry(card, date_type=date_type, estimated_date=day, **values)
+
+        def forecast(due: Column) -> Column:
+            day, basis = self.calendar.bump(due, self._settings.today), None
+            if milestone.moves_overdue is not True:
+                day = F.when(F.lit(milestone.moves_overdue), day).otherwise(due)
+            if self._traced:
+                basis = choose((day != due, observed(day, "overdue")), otherwise=milestone.forecast).basis()
+            error = F.when(day.isNull(), milestone.no_forecast_error)
+            return dated(FORECAST, day, card_url=milestone.forecast_link, error=error, basis=basis)
+
+        outcome = F.when(milestone.fact.isNotNull(), dated(FACT, milestone.fact, card_url=milestone.fact_link))
+        if milestone.is_done is not None:
+            outcome = outcome.when(milestone.is_done, self._entry(card, error=Error.MISSING_FACT_EVENT))
+        return outcome.otherwise(using(milestone.forecast.day, forecast))

@@ -1,23 +1,29 @@
 """Recompute timelines and append what changed to the history."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tenderline.functions.sql import Sql, aliased, literal, named, struct
+from tenderline.functions.columns import named, or_zero
+from tenderline.functions.dates import wall_clock
 from tenderline.functions.text import fold
 from tenderline.operators.changes import narrowed
 from tenderline.operators.headers import purchase_codes
 from tenderline.operators.history import VALUES, same_values
 from tenderline.operators.relational import union_all
 from tenderline.operators.skew import lookup
-from tenderline.plans.evidence import gather, stored_row
-from tenderline.plans.timeline import STATUS_COLUMNS, error_message, judge
+from tenderline.plans.evidence import gather
+from tenderline.plans.stored import stored_row
+from tenderline.plans.timeline import MESSAGES, STATUS_COLUMNS, outcomes
 from tenderline.settings import Settings
 from tenderline.sources.history_store import HistoryStore
+from tenderline.sources.scratch import materialize
 from tenderline.sources.tables import Tables
+from tenderline.vocabulary import Error, Status
 
 DEFAULT_MESSAGE = "The forecast could not be made"
 
@@ -50,14 +56,13 @@ class RunResult:
 
     def summary(self) -> DataFrame:
         """The number of purchases and of appended rows, by status and error."""
-        totals = named(purchases="count(*)", rows_appended="sum(rows_appended)")
+        totals = named(purchases=F.count("*"), rows_appended=F.sum("rows_appended"))
         return self.status.groupBy("status", "error").agg(*totals).orderBy("status", "error")
 
     def raise_on_error(self) -> "RunResult":
         """Raise one `ForecastError` if any purchase has an error. What was written stays."""
-        first = struct("purchase_id", "card_id", "error", "message")
-        failed = self.status.where("error IS NOT NULL")
-        failures, failure = failed.selectExpr("count(*)", f"min({first})").first()
+        first = F.min(F.struct("purchase_id", "card_id", "error", "message"))
+        failures, failure = self.status.where("error IS NOT NULL").agg(F.count("*"), first).first()
         if failures:
             raise ForecastError(failures, *failure)
         return self
@@ -75,20 +80,12 @@ def refresh(
     `run_id` names the run. Calling again with the same id finishes a run that was stopped, and
     only reads back one that was not. A purchase with bad data gets a status and stops no other.
     """
-    store.finish_runs()
-    if not store.runs.has(run_id):
-        tables = tables.replace(forecast_history=store.read())
-        if purchase_ids is not None:
-            tables = narrowed(tables, purchase_ids)
-        evidence = gather(tables, settings, stored_values=VALUES)
-        results = judge(evidence, tables, settings, carry=["stored"]).selectExpr(
-            *STATUS_COLUMNS, *aliased(created_at=literal(settings.today), versions=_changed_rows())
-        )
-        store.record_run(run_id, results)
-    status = store.runs.read([run_id]).selectExpr(
-        *STATUS_COLUMNS, "CAST(size(versions) AS BIGINT) AS rows_appended"
-    )
-    return RunResult(status, store.added.read([run_id]))
+
+    def work_out(history: DataFrame) -> DataFrame:
+        inputs = tables.replace(forecast_history=history)
+        return _run_rows(inputs if purchase_ids is None else narrowed(inputs, purchase_ids), settings)
+
+    return _run_once(store, run_id, work_out)
 
 
 def refresh_codes(
@@ -106,35 +103,59 @@ def refresh_codes(
     if not isinstance(codes, DataFrame):
         listed = [codes] if isinstance(codes, str) else codes
         codes = tables.spark.createDataFrame([(code,) for code in listed], "code string")
-    wanted = codes.where("code IS NOT NULL").selectExpr(f"{fold('code')} AS code").distinct()
-    known = purchase_codes(tables).selectExpr("purchase_id", f"{fold('code')} AS code")
+    wanted = codes.where("code IS NOT NULL").select(fold("code").alias("code")).distinct()
+    wanted = materialize(wanted, "codes")
+    known = purchase_codes(tables).withColumn("code", fold("code"))
     result = refresh(tables, settings, store, run_id, lookup(known, wanted, "code", "left_semi"))
 
-    found = result.status.selectExpr(f"{fold('code')} AS code", "* EXCEPT (code)")
-    unknown = wanted.join(found.select("code").distinct(), "code", "left_anti").selectExpr(
-        "code",
-        *aliased(status="'not_found'", error="'not_found'", rows_made="0L", rows_appended="0L"),
-        f"{error_message(literal('not_found'), 'NULL')} AS message",
-    )
+    found = result.status.withColumn("code", fold("code"))
+    not_found = {
+        "status": Status.NOT_FOUND,
+        "error": Error.NOT_FOUND,
+        "message": MESSAGES[Error.NOT_FOUND],
+        "rows_made": 0,
+        "rows_appended": 0,
+    }
+    unknown = wanted.join(found.select("code").distinct(), "code", "left_anti")
+    unknown = unknown.withColumns({name: F.lit(value) for name, value in not_found.items()})
     answers = found.unionByName(unknown, allowMissingColumns=True)
-    return replace(result, status=answers.selectExpr("*", "if(error IS NULL, 0, -1) AS return_code"))
+    return_code = F.when(F.isnull("error"), 0).otherwise(-1)
+    return replace(result, status=answers.withColumn("return_code", return_code))
 
 
-def refresh_days(
-    tables: Tables, settings: Settings, store: HistoryStore, days: Iterable[date]
-) -> DataFrame:
+def refresh_days(tables: Tables, settings: Settings, store: HistoryStore, days: Iterable[date]) -> DataFrame:
     """Refresh once for each of `days`, in order, and return the appended rows with `run_date`.
 
-    Each day builds on the history that the one before left. Days that are done are skipped.
+    Each day builds on the history that the one before left. Days that are done are skipped, and
+    the evidence is gathered once for all the others.
     """
-    appended = []
-    for day in sorted(set(days)):
-        result = refresh(tables, replace(settings, today=day), store, day.isoformat())
-        appended.append(result.appended.selectExpr(f"{literal(day)} AS run_date", "*"))
-    return union_all(appended)
 
+    @cache
+    def evidence() -> DataFrame:
+        return materialize(gather(tables, settings), "evidence")
+
+    def run_day(day: date) -> DataFrame:
+        def work_out(history: DataFrame) -> DataFrame:
+            return _run_rows(tables.replace(forecast_history=history), replace(settings, today=day), evidence())
 
-def _changed_rows() -> Sql:
+        appended = _run_once(store, day.isoformat(), work_out).appended
+        return appended.select(F.lit(day).alias("run_date"), "*")
+
+    return union_all([run_day(day) for day in sorted(set(days))])
+
+
+def _run_once(store: HistoryStore, run_id: str, work_out: Callable[[DataFrame], DataFrame]) -> RunResult:
+    run = store.record_run(run_id, work_out)
+    status = run.select(*STATUS_COLUMNS, F.size("versions").cast("bigint").alias("rows_appended"))
+    return RunResult(status, store.added.read([run_id]))
+
+
+def _run_rows(tables: Tables, settings: Settings, evidence: DataFrame | None = None) -> DataFrame:
+    results = outcomes(tables, settings, evidence, whole_rows=True)
+    return results.select(*STATUS_COLUMNS, *named(created_at=wall_clock(settings.today), versions=_changes()))
+
+
+def _changes() -> Column:
     """The rows of `timeline` that the history lacks, with their version numbers.
 
     The comparison happens inside each purchase's row, so the history is read only once. A series
@@ -142,22 +163,23 @@ def _changed_rows() -> Sql:
     going by the second.
     """
 
-    def shares_series(offset: int) -> Sql:
-        other = f"get(timeline, i + {offset})"
-        return f"{other}.card_id = e.card_id AND {other}.date_type = e.date_type"
-
-    compared = struct(
-        entry="e",
-        last_entry=f"if({shares_series(1)}, get(timeline, i + 1), e)",
-        step=f"if({shares_series(-1)}, 2, 1)",
-        old=stored_row("e.card_id", "e.date_type"),
-    )
-    is_new = f"c.old IS NULL OR NOT {same_values('c.last_entry.', 'c.old.')}"
-    version = struct(
-        card_id="c.entry.card_id",
-        date_type="c.entry.date_type",
-        version_no="coalesce(c.old.version_no, 0) + c.step",
-        **{column: f"c.entry.{column}" for column in VALUES},
-    )
-    changes = f"filter(transform(timeline, (e, i) -> {compared}), c -> {is_new})"
-    return f"transform({changes}, c -> {version})"
+    def in_context(entry: Column, place: Column) -> Column:
+        def shares_series(other: Column) -> Column:
+            return (other.card_id == entry.card_id) & (other.date_type == entry.date_type)
+
+        before, after = F.get("timeline", place - 1), F.get("timeline", place + 1)
+        return F.struct(
+            entry.alias("entry"),
+            F.when(shares_series(after), after).otherwise(entry).alias("last_entry"),
+            F.when(shares_series(before), 2).otherwise(1).alias("step"),
+            stored_row(entry.card_id, entry.date_type).alias("old"),
+        )
+
+    def as_version(change: Column) -> Column:
+        entry = change.entry
+        version_no = F.try_add(or_zero(change.old.version_no), change.step)
+        series = named(card_id=entry.card_id, date_type=entry.date_type, version_no=version_no)
+        return F.struct(*series, *(entry[column].alias(column) for column in VALUES))
+
+    compared = F.transform("timeline", in_context)
+    return F.transform(F.filter(compared, lambda row: ~same_values(row.last_entry, row.old)), as_version)

@@ -6,28 +6,28 @@ Rules read the columns that `evidence.gather` provides. A condition that is null
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from tenderline import vocabulary as v
+from tenderline.functions.columns import is_in, or_zero
 from tenderline.functions.purchases import (
-    ENDS_IN_CONTRACT,
-    HAS_BACK_OFFICE,
-    IS_COMPETITIVE,
-    IS_EXECUTIVE_TYPE,
-    IS_SINGLE_SUPPLIER,
-    IS_SPECIAL,
-    IS_TENDER,
-    NEEDS_OVERSIGHT,
+    ends_in_contract,
     examination_days,
+    has_back_office,
+    is_executive_type,
+    is_single_supplier,
+    is_special,
+    is_tender,
+    needs_oversight,
     notice_days,
 )
-from tenderline.functions.sql import Sql, all_of, any_of, case, is_in, only_if
 from tenderline.operators.events import Event
 from tenderline.operators.lots import examination_indication
 from tenderline.plans.estimates import Estimate, choose, first_of, latest_of, observed
-from tenderline.plans.evidence import Need, Source, external_review_cards
-from tenderline.plans.milestones import Marker, Milestone, Plan, Run
-from tenderline.vocabulary import MILLION, STATE_LEAD_DAYS, Card, State
-
-Statement = Callable[[Run], Milestone | Marker]
+from tenderline.plans.evidence import Need, Request, Source
+from tenderline.plans.milestones import Marker, Milestone, Plan, RuleFunction, Run, Sitting
+from tenderline.vocabulary import MILLION, STATE_LEAD_DAYS, Card, Error, State, StateName
 
 # Cards that follow one other card after a fixed number of working days: (anchor, days).
 FIXED_LEADS = {
@@ -38,24 +38,22 @@ FIXED_LEADS = {
     Card.CONTRACT_SIGNED: (Card.FINAL_PROTOCOL, 11),
 }
 
-HAS_SPECIFICATION: Sql = all_of(IS_SPECIAL, Event.ENTERED_SPECIFICATION.occurred)
-
 
 @dataclass(frozen=True)
 class Rule:
     """How a card is stated, and the evidence that its statement reads."""
 
-    state: Statement
+    state: RuleFunction
     needs: frozenset[Need]
 
 
 RULES: dict[Card, Rule] = {}
 
 
-def rule(card: Card, *needs: Need) -> Callable[[Statement], Statement]:
+def rule(card: Card, *needs: Need) -> Callable[[RuleFunction], RuleFunction]:
     """Register the decorated function as the rule of `card`, which reads the evidence in `needs`."""
 
-    def register(state: Statement) -> Statement:
+    def register(state: RuleFunction) -> RuleFunction:
         RULES[card] = Rule(state, frozenset(needs))
         return state
 
@@ -65,9 +63,9 @@ def rule(card: Card, *needs: Need) -> Callable[[Statement], Statement]:
 @rule(Card.PREPARATION, Source.AMOUNTS, Event.LEFT_PREPARATION)
 def preparation(run: Run) -> Milestone:
     """Preparation is timed from the last change of the price."""
-    start = observed("start_date", "price_change")
+    start = observed(F.col("start_date"), "price_change")
     return Milestone(
-        fact=Event.LEFT_PREPARATION.last_day,
+        fact=Event.LEFT_PREPARATION.last_day(),
         forecast=run.after(STATE_LEAD_DAYS[State.PREPARATION], start),
     )
 
@@ -76,22 +74,22 @@ def preparation(run: Run) -> Milestone:
 def back_office(run: Run) -> Milestone:
     """The back office is done when it passes the purchase on, not when it sends it back."""
     return Milestone(
-        applies=HAS_BACK_OFFICE,
-        fact=Event.PASSED_BACK_OFFICE.last_day,
+        applies=has_back_office(),
+        fact=Event.PASSED_BACK_OFFICE.last_day(),
         forecast=_fixed_lead(run, Card.BACK_OFFICE),
     )
 
 
-@rule(Card.SPECIFICATION, Source.REQUESTS, Event.ENTERED_SPECIFICATION, Event.PASSED_SPECIFICATION)
+@rule(Card.SPECIFICATION, Request.SPECIFICATION, Event.ENTERED_SPECIFICATION, Event.PASSED_SPECIFICATION)
 def specification(run: Run) -> Milestone:
     """A specification that is already being drafted is expected on the next working day."""
     begun = _entry(Event.ENTERED_SPECIFICATION)
-    request_link = run.link("specification.code")
+    request_link = run.link(Request.SPECIFICATION.newest().code)
     return Milestone(
-        applies=HAS_SPECIFICATION,
-        fact=Event.PASSED_SPECIFICATION.last_day,
+        applies=_has_specification(),
+        fact=Event.PASSED_SPECIFICATION.last_day(),
         forecast=choose(
-            (f"{begun.day} <= {run.today}", run.from_today(1)),
+            (begun.day <= run.today, run.from_today(1)),
             otherwise=run.after(STATE_LEAD_DAYS[State.SPECIFICATION_DRAFT], begun),
         ),
         fact_link=request_link,
@@ -102,7 +100,7 @@ def specification(run: Run) -> Milestone:
 @rule(
     Card.CLASSIFIER_CHECK,
     Source.STATE,
-    Source.REQUESTS,
+    Request.SPECIFICATION,
     Event.CLASSIFIER_CHECKED,
     Event.ENTERED_CLASSIFIER_CHECK,
     Event.ENTERED_SPECIFICATION,
@@ -111,16 +109,16 @@ def specification(run: Run) -> Milestone:
 def classifier_check(run: Run) -> Milestone:
     """The codes are checked along with the back office's review or the specification, if any."""
     days = STATE_LEAD_DAYS[State.CLASSIFIER_CHECK]
-    was_specified = all_of(IS_SPECIAL, Event.ENTERED_SPECIFICATION_ANYHOW.occurred)
+    was_specified = is_special() & Event.ENTERED_SPECIFICATION_ANYHOW.occurred()
     return Milestone(
-        fact=Event.CLASSIFIER_CHECKED.last_day,
+        fact=Event.CLASSIFIER_CHECKED.last_day(),
         forecast=choose(
-            ("awaits_classifier", run.after(days, _entry(Event.ENTERED_CLASSIFIER_CHECK))),
-            (HAS_BACK_OFFICE, run.estimate(Card.BACK_OFFICE)),
+            (F.col("awaits_classifier"), run.after(days, _entry(Event.ENTERED_CLASSIFIER_CHECK))),
+            (has_back_office(), run.estimate(Card.BACK_OFFICE)),
             (was_specified, run.estimate(Card.SPECIFICATION)),
             otherwise=run.after(days, Card.PREPARATION),
         ),
-        fact_link=only_if(HAS_SPECIFICATION, run.link("specification.code")),
+        fact_link=F.when(_has_specification(), run.link(Request.SPECIFICATION.newest().code)),
     )
 
 
@@ -131,85 +129,87 @@ def common_marker(run: Run) -> Marker:
     return Marker()
 
 
-@rule(Card.PRICE_APPROVAL, Source.STATE, Source.AMOUNTS, Source.REQUESTS, Event.ENTERED_PRICE_MATCHING)
+@rule(
+    Card.PRICE_APPROVAL,
+    Source.STATE,
+    Source.AMOUNTS,
+    Request.PRICE,
+    Request.AGREED_PRICE,
+    Event.ENTERED_PRICE_MATCHING,
+)
 def price_approval(run: Run) -> Milestone:
     """An agreed justification counts even while a newer request is still open."""
-
-    def request_is(*states: str) -> Sql:
-        return run.is_state("price.state_code", *states)
-
+    request, agreed = Request.PRICE.newest(), Request.AGREED_PRICE.newest()
     not_requested = choose(
-        (run.is_state("state_code", "StateMatchingJIP"), _entry(Event.ENTERED_PRICE_MATCHING)),
-        (HAS_BACK_OFFICE, run.estimate(Card.BACK_OFFICE)),
+        (run.codes.is_state(StateName.PRICE_MATCHING), _entry(Event.ENTERED_PRICE_MATCHING)),
+        (has_back_office(), run.estimate(Card.BACK_OFFICE)),
         otherwise=run.estimate(Card.CLASSIFIER_CHECK),
     )
     return Milestone(
-        applies=all_of(
-            f"plan_total > {3 * MILLION}",
-            f"determination_method != {v.UNREVIEWED_PRICE_METHOD}",
-            any_of(IS_COMPETITIVE, is_in("supplier_basis", v.PRICE_APPROVAL_BASES)),
+        applies=(
+            (F.col("plan_total") > 3 * MILLION)
+            & (F.col("determination_method") != v.UNREVIEWED_PRICE_METHOD)
+            & (~is_single_supplier() | is_in("supplier_basis", v.PRICE_APPROVAL_BASES))
         ),
-        fact="agreed_price.proven_date",
+        fact=agreed.proven_date,
         forecast=choose(
-            ("price IS NULL", run.after(STATE_LEAD_DAYS[State.PRICE_MATCHING], not_requested)),
-            (request_is("StateInitiation"), run.from_today(5)),
-            (request_is("StateOnAgreement", "StateCheckFixRemarks"), _deadline("price")),
-            (request_is("StatePaused", "StateAgreedWithComments"), run.from_today(2)),
+            (request.isNull(), run.after(STATE_LEAD_DAYS[State.PRICE_MATCHING], not_requested)),
+            (run.is_in(request, StateName.DRAFT), run.from_today(5)),
+            (run.is_in(request, StateName.ON_AGREEMENT, StateName.FIXING_REMARKS), _deadline(request)),
+            (run.is_in(request, *v.REWORKED_REQUEST_STATES), run.from_today(2)),
         ),
-        fact_link=run.link("agreed_price.code"),
-        forecast_link=run.link("price.code"),
+        fact_link=run.link(agreed.code),
+        forecast_link=run.link(request.code),
     )
 
 
-@rule(Card.DOCUMENTS, Source.STATE, Source.AMOUNTS, Source.REQUESTS, Event.ENTERED_DOCUMENTS)
+@rule(Card.DOCUMENTS, Source.STATE, Source.AMOUNTS, Request.DOCUMENTS, Event.ENTERED_DOCUMENTS)
 def documents(run: Run) -> Milestone:
     """Small purchases wait for the agreement. For large ones an approval without a veto will do."""
-
-    def request_is(*states: str) -> Sql:
-        return run.is_state("documents.state_code", *states)
-
-    is_small = f"owner_code = {v.SELF_APPROVING_OWNER} OR coalesce(amount, 0) < {3 * MILLION}"
-    usual_days = STATE_LEAD_DAYS[State.DOCUMENTS]
-    days = case((is_in("owner_code", v.LONG_APPROVAL_OWNERS), 9), otherwise=usual_days)
+    request, owner = Request.DOCUMENTS.newest(), F.col("owner_code")
+    is_small = (owner == v.SELF_APPROVING_OWNER) | (or_zero("amount") < 3 * MILLION)
+    days = F.when(owner.isin(*v.LONG_APPROVAL_OWNERS), 9).otherwise(STATE_LEAD_DAYS[State.DOCUMENTS])
     earlier = (Card.PRICE_APPROVAL, Card.BACK_OFFICE, Card.SPECIFICATION, Card.CLASSIFIER_CHECK)
     not_requested = choose(
-        (run.is_state("state_code", "StatePrepareSetOfDocuments"), _entry(Event.ENTERED_DOCUMENTS)),
+        (run.codes.is_state(StateName.DOCUMENTS), _entry(Event.ENTERED_DOCUMENTS)),
         otherwise=first_of(*map(run.estimate, earlier)),
     )
-    deadline, request_link = _deadline("documents"), run.link("documents.code")
+
+    def after_pending_steps(day: Column) -> Column:
+        return run.calendar.add(2 * request.pending_steps.cast("int"), day)
+
+    deadline, request_link = run.not_before_today(_deadline(request)), run.link(request.code)
     return Milestone(
-        fact=case(
-            (is_small, only_if(request_is("StateAgreed"), "documents.agreed_date")),
-            ("documents.is_vetoed", "documents.agreed_date"),
-            otherwise="documents.approved_date",
+        fact=(
+            F.when(is_small, F.when(run.is_in(request, StateName.AGREED), request.agreed_date))
+            .when(request.is_vetoed, request.agreed_date)
+            .otherwise(request.approved_date)
         ),
         forecast=choose(
-            ("documents IS NULL", run.after(days, not_requested)),
-            (request_is("StateInitiation"), run.from_today(f"{days} - 1")),
-            (request_is("StatePaused", "StateAgreedWithComments"), run.from_today(f"{days} - 3")),
-            (request_is("StateOnAgreement"), run.rebased(f"{days} - 3", deadline)),
-            (request_is("StateFinalDecision"), run.rebased("2 * documents.pending_steps", deadline)),
+            (request.isNull(), run.after(days, not_requested)),
+            (run.is_in(request, StateName.DRAFT), run.from_today(days - 1)),
+            (run.is_in(request, *v.REWORKED_REQUEST_STATES), run.from_today(days - 3)),
+            (run.is_in(request, StateName.ON_AGREEMENT), run.after(days - 3, deadline)),
+            (run.is_in(request, StateName.FINAL_DECISION), deadline.moved(after_pending_steps)),
         ),
         fact_link=request_link,
         forecast_link=request_link,
     )
 
 
-@rule(Card.BUDGET_GROUP, Source.AMOUNTS, Source.REQUESTS, Event.CHAIR_DECIDED)
+@rule(Card.BUDGET_GROUP, Source.AMOUNTS, Request.DOCUMENTS, Event.CHAIR_DECIDED)
 def budget_group(run: Run) -> Milestone:
     """The working group decides on the same request as the tender documents."""
-    is_deciding = all_of(
-        run.is_state("documents.state_code", "StateFinalDecision"),
-        "documents.last_step_rejected IS NOT TRUE",
-    )
-    is_voting = run.is_state("documents.state_code", "StateVoteRG")
-    request_link = run.link("documents.code")
+    request = Request.DOCUMENTS.newest()
+    is_rejected = request.last_step_rejected.eqNullSafe(True)
+    is_deciding = run.is_in(request, StateName.FINAL_DECISION) & ~is_rejected
+    request_link = run.link(request.code)
     return Milestone(
-        applies=f"estimate_total >= {3 * MILLION} AND owner_code != {v.SELF_APPROVING_OWNER}",
-        fact=Event.CHAIR_DECIDED.last_day,
+        applies=(F.col("estimate_total") >= 3 * MILLION) & (F.col("owner_code") != v.SELF_APPROVING_OWNER),
+        fact=Event.CHAIR_DECIDED.last_day(),
         forecast=choose(
-            (is_deciding, run.rebased(2, _deadline("documents"))),
-            (is_voting, observed("documents.vote_date", "vote_deadline")),
+            (is_deciding, run.after(2, run.not_before_today(_deadline(request)))),
+            (run.is_in(request, StateName.VOTING), observed(request.vote_date, "vote_deadline")),
             otherwise=run.after(2, Card.DOCUMENTS),
         ),
         fact_link=request_link,
@@ -217,18 +217,20 @@ def budget_group(run: Run) -> Milestone:
     )
 
 
-@rule(Card.EARLY_CHANGE, Source.REQUESTS)
+@rule(Card.EARLY_CHANGE, Request.EARLY_CHANGE)
 def early_change(run: Run) -> Milestone:
     """A change before export takes a day less when it runs beside another open request."""
-    return _change_request(run, "early_change", case(("has_other_open_request", 1), otherwise=2))
+    days = F.when(F.col("has_other_open_request"), 1).otherwise(2)
+    return _change_request(run, Request.EARLY_CHANGE.newest(), days)
 
 
 @rule(Card.MANAGEMENT, Event.MANAGEMENT_ACCEPTED)
 def management(run: Run) -> Milestone:
     """Management accepts on the day of the last approval. A withdrawn acceptance is no fact."""
+    is_accepted = F.col("is_approved_ave") | F.col("is_approved_curator")
     approval = first_of(run.estimate(Card.BUDGET_GROUP), run.estimate(Card.DOCUMENTS))
     return Milestone(
-        fact=only_if("is_approved_ave OR is_approved_curator", Event.MANAGEMENT_ACCEPTED.last_day),
+        fact=F.when(is_accepted, Event.MANAGEMENT_ACCEPTED.last_day()),
         forecast=latest_of(approval, run.estimate(Card.EARLY_CHANGE)),
     )
 
@@ -238,7 +240,7 @@ def schedule_inclusion(run: Run) -> Milestone:
     """A planner includes the purchase as soon as everything before it is through."""
     earlier = (Card.MANAGEMENT, Card.EARLY_CHANGE, Card.BUDGET_GROUP, Card.DOCUMENTS)
     return Milestone(
-        fact=only_if("is_approved_plan_purchase", Event.INCLUDED_IN_SCHEDULE.last_day),
+        fact=F.when(F.col("is_approved_plan_purchase"), Event.INCLUDED_IN_SCHEDULE.last_day()),
         forecast=latest_of(*map(run.estimate, earlier)),
     )
 
@@ -246,47 +248,40 @@ def schedule_inclusion(run: Run) -> Milestone:
 @rule(Card.LOT_EXPORT, Source.LOTS)
 def lot_export(run: Run) -> Milestone:
     """The lot is exported once it appears in the catalog."""
-    return Milestone(fact="export_date", forecast=_fixed_lead(run, Card.LOT_EXPORT))
+    return Milestone(fact=F.col("export_date"), forecast=_fixed_lead(run, Card.LOT_EXPORT))
 
 
-@rule(Card.EXECUTIVE_REVIEW, Source.AMOUNTS)
-def executive_review(run: Run) -> Milestone:
+@rule(Card.EXECUTIVE_REVIEW, Source.AMOUNTS, Source.SITTINGS)
+def executive_review(run: Run) -> Sitting:
     """The executive office sits on the Monday after the export."""
-    is_large = f"type_group IS NOT NULL AND amount >= {3 * MILLION}"
-    return Milestone(
-        applies=all_of(IS_COMPETITIVE, any_of(IS_EXECUTIVE_TYPE, is_large)),
-        forecast=run.estimate(Card.LOT_EXPORT).moved(run.tables.calendar.next_weekly_slot),
-        moves_overdue="false",
-        elapses=True,
+    is_large = F.isnotnull("type_group") & (F.col("amount") >= 3 * MILLION)
+    return Sitting(
+        applies=~is_single_supplier() & (is_executive_type() | is_large),
+        scheduled=run.estimate(Card.LOT_EXPORT).moved(run.calendar.next_weekly_slot),
     )
 
 
-@rule(Card.OVERSIGHT)
-def oversight(run: Run) -> Milestone:
+@rule(Card.OVERSIGHT, Source.SITTINGS)
+def oversight(run: Run) -> Sitting:
     """The oversight committee sits two working days after the export."""
-    return Milestone(
-        applies=NEEDS_OVERSIGHT,
-        forecast=run.after(2, Card.LOT_EXPORT),
-        moves_overdue="false",
-        elapses=True,
-    )
+    return Sitting(applies=needs_oversight(), scheduled=run.after(2, Card.LOT_EXPORT))
 
 
 @rule(Card.EXAMINATION, Source.AMOUNTS, Source.LOTS)
 def examination(run: Run) -> Milestone:
     """The price examination follows whichever body saw the purchase last."""
-    is_executive = any_of(IS_EXECUTIVE_TYPE, f"amount >= {100 * MILLION}")
+    amount = F.col("amount")
     last_body = choose(
-        (NEEDS_OVERSIGHT, run.estimate(Card.OVERSIGHT)),
-        (IS_SINGLE_SUPPLIER, run.estimate(Card.LOT_EXPORT)),
-        (is_executive, run.estimate(Card.EXECUTIVE_REVIEW)),
+        (needs_oversight(), run.estimate(Card.OVERSIGHT)),
+        (is_single_supplier(), run.estimate(Card.LOT_EXPORT)),
+        (is_executive_type() | (amount >= 100 * MILLION), run.estimate(Card.EXECUTIVE_REVIEW)),
         otherwise=run.estimate(Card.COMMITTEE_GROUP),
     )
     return Milestone(
-        applies=f"amount >= {10 * MILLION}",
-        fact="conclusion_date",
-        forecast=run.after(examination_days("amount"), last_body),
-        indication=examination_indication(run.tables.codes),
+        applies=amount >= 10 * MILLION,
+        fact=F.col("conclusion_date"),
+        forecast=run.after(examination_days(amount), last_body),
+        indication=examination_indication(run.codes),
     )
 
 
@@ -294,56 +289,59 @@ def examination(run: Run) -> Milestone:
 def mayor(run: Run) -> Milestone:
     """The mayor's approval stays a fact even if the flag was cleared afterwards."""
     return Milestone(
-        applies=f"amount > {500 * MILLION}",
-        fact=Event.PUBLICATION_APPROVED.last_day,
+        applies=F.col("amount") > 500 * MILLION,
+        fact=Event.PUBLICATION_APPROVED.last_day(),
         forecast=_fixed_lead(run, Card.MAYOR),
     )
 
 
-@rule(Card.LATE_CHANGE, Source.REQUESTS)
+@rule(Card.LATE_CHANGE, Request.LATE_CHANGE)
 def late_change(run: Run) -> Milestone:
     """A change after export, on any of its four threads."""
-    return _change_request(run, "late_change", 2)
+    return _change_request(run, Request.LATE_CHANGE.newest(), 2)
 
 
 @rule(Card.REVIEW_MARKER)
 def review_marker(run: Run) -> Marker:
-    """Shown once the purchase has any card on the tab of external reviews."""
-    return Marker(run.has_any(external_review_cards(run.tables.codes)))
+    """Shown once the purchase has any live card on the tab of external reviews."""
+    on_tab = run.codes.cards.live().where(lambda card: card.tab_no == v.EXTERNAL_REVIEW_TAB)
+    return Marker(run.has_any(on_tab.codes))
 
 
 @rule(Card.SCHEDULE_PUBLISHED, Source.AMOUNTS, Event.PUBLICATION_APPROVED)
 def schedule_published(run: Run) -> Milestone:
     """The schedule closes on the 1st and the 15th and appears three working days later."""
-    is_reviewed = f"amount >= {3 * MILLION}"
+    amount, is_published = F.col("amount"), F.col("is_approved_plan")
+    is_reviewed = amount >= 3 * MILLION
     last_review = choose(
-        (f"amount >= {10 * MILLION}", run.estimate(Card.EXAMINATION)),
-        (NEEDS_OVERSIGHT, run.estimate(Card.OVERSIGHT)),
-        (all_of(is_reviewed, IS_EXECUTIVE_TYPE), run.estimate(Card.EXECUTIVE_REVIEW)),
+        (amount >= 10 * MILLION, run.estimate(Card.EXAMINATION)),
+        (needs_oversight(), run.estimate(Card.OVERSIGHT)),
+        (is_reviewed & is_executive_type(), run.estimate(Card.EXECUTIVE_REVIEW)),
         (is_reviewed, run.estimate(Card.COMMITTEE_GROUP)),
         otherwise=run.estimate(Card.LOT_EXPORT),
     )
     return Milestone(
-        is_done="is_approved_plan",
-        fact=only_if("is_approved_plan", Event.PUBLICATION_APPROVED.last_day),
-        forecast=run.after(3, last_review.moved(run.tables.calendar.next_half_month_slot)),
+        is_done=is_published,
+        fact=F.when(is_published, Event.PUBLICATION_APPROVED.last_day()),
+        forecast=run.after(3, last_review.moved(run.calendar.next_half_month_slot)),
     )
 
 
 @rule(Card.NOTICE_PUBLISHED, Source.AMOUNTS)
 def notice_published(run: Run) -> Milestone:
     """A mid-sized tender waits for the committee and the schedule, and needs a committee date."""
+    amount = F.col("amount")
     committee, schedule = run.estimate(Card.COMMITTEE), run.estimate(Card.SCHEDULE_PUBLISHED)
     cleared = choose(
-        (f"amount > {500 * MILLION}", run.estimate(Card.MAYOR)),
-        (f"amount < {3 * MILLION} OR {schedule.day} > {committee.day}", schedule),
+        (amount > 500 * MILLION, run.estimate(Card.MAYOR)),
+        ((amount < 3 * MILLION) | (schedule.day > committee.day), schedule),
         otherwise=committee,
     )
     return Milestone(
-        applies=IS_COMPETITIVE,
-        plan=Plan("limit_date"),
-        fact="publishing_date",
-        forecast=run.after(notice_days("amount"), cleared),
+        applies=~is_single_supplier(),
+        plan=Plan(F.col("limit_date")),
+        fact=F.col("publishing_date"),
+        forecast=run.after(notice_days(amount), cleared),
     )
 
 
@@ -351,45 +349,49 @@ def notice_published(run: Run) -> Milestone:
 def bids_close(run: Run) -> Milestone:
     """A closing date in the catalog is a fact, even if it lies ahead."""
     return Milestone(
-        applies=IS_TENDER, fact="bids_close_date", forecast=_fixed_lead(run, Card.BIDS_CLOSE)
+        applies=is_tender(),
+        fact=F.col("bids_close_date"),
+        forecast=_fixed_lead(run, Card.BIDS_CLOSE),
     )
 
 
 @rule(Card.FINAL_PROTOCOL, Source.AMOUNTS)
 def final_protocol(run: Run) -> Milestone:
     """Judging the bids takes longest for a large auction and least for a small one."""
-    days = case(
-        (f"placing_method = {v.CONTEST}", 7),
-        (f"coalesce(plan_total, forecast_total) > {MILLION}", 9),
-        otherwise=3,
+    days = (
+        F.when(F.col("placing_method") == v.CONTEST, 7)
+        .when(F.coalesce("plan_total", "forecast_total") > MILLION, 9)
+        .otherwise(3)
     )
     return Milestone(
-        applies=IS_TENDER, fact="final_protocol_date", forecast=run.after(days, Card.BIDS_CLOSE)
+        applies=is_tender(),
+        fact=F.col("final_protocol_date"),
+        forecast=run.after(days, Card.BIDS_CLOSE),
     )
 
 
 @rule(Card.TENDER_MARKER)
 def tender_marker(run: Run) -> Marker:
     """Shown on tenders."""
-    return Marker(IS_TENDER)
+    return Marker(is_tender())
 
 
-@rule(Card.DRAFT_CONTRACT, Source.REQUESTS)
+@rule(Card.DRAFT_CONTRACT, Request.ANY_CONTRACT, Request.TENDER_CONTRACT, Request.DIRECT_CONTRACT)
 def draft_contract(run: Run) -> Milestone:
     """A draft on any thread can be the fact; the forecast follows the thread of the method."""
-    request = f"if({IS_SINGLE_SUPPLIER}, direct_contract, tender_contract)"
-    is_agreed = run.is_state("any_contract.state_code", "StateAgreed")
-    not_requested = run.after(case((IS_SINGLE_SUPPLIER, 1), otherwise=3), _award(run))
+    is_direct, latest = is_single_supplier(), Request.ANY_CONTRACT.newest()
+    request = F.when(is_direct, Request.DIRECT_CONTRACT.newest()).otherwise(Request.TENDER_CONTRACT.newest())
+    is_agreed = run.is_in(latest, StateName.AGREED)
     return Milestone(
-        applies=ENDS_IN_CONTRACT,
+        applies=ends_in_contract(),
         is_done=is_agreed,
-        fact=only_if(is_agreed, "any_contract.agreed_date"),
+        fact=F.when(is_agreed, latest.agreed_date),
         forecast=choose(
-            (f"{request} IS NULL", not_requested),
-            otherwise=_request_decision(run, request, case((IS_SINGLE_SUPPLIER, 1), otherwise=2)),
+            (request.isNull(), run.after(F.when(is_direct, 1).otherwise(3), _award(run))),
+            otherwise=_request_decision(run, request, F.when(is_direct, 1).otherwise(2)),
         ),
-        moves_overdue=any_of(f"{request} IS NULL", _is_on_agreement(run, request)),
-        forecast_link=run.link(f"{request}.code"),
+        moves_overdue=request.isNull() | run.is_in(request, StateName.ON_AGREEMENT),
+        forecast_link=run.link(request.code),
     )
 
 
@@ -398,45 +400,50 @@ def contract_signed(run: Run) -> Milestone:
     """Signing is timed from the award, however the draft is getting on."""
     _, days = FIXED_LEADS[Card.CONTRACT_SIGNED]
     return Milestone(
-        applies=ENDS_IN_CONTRACT, fact="finish_date", forecast=run.after(days, _award(run))
+        applies=ends_in_contract(),
+        fact=F.col("finish_date"),
+        forecast=run.after(days, _award(run)),
     )
 
 
 @rule(Card.CONTRACT_MARKER)
 def contract_marker(run: Run) -> Marker:
     """Shown on purchases that end in a contract."""
-    return Marker(ENDS_IN_CONTRACT)
+    return Marker(ends_in_contract())
 
 
 @rule(Card.EXECUTION, Source.CODE, Source.CHECKPOINTS)
 def execution(run: Run) -> Milestone:
     """A contract with an end date is forecast by its checkpoints, any other by its duration."""
+    contract_end, calendar_code = F.col("contract_end_date"), F.col("calendar_code")
+    lacks_calendar = contract_end.isNull() & calendar_code.isNull()
 
-    def add_duration(day: Sql) -> Sql:
-        return run.tables.calendar.add_duration(day, "duration_days", "calendar_code")
+    def add_duration(day: Column) -> Column:
+        return run.calendar.add_duration(day, F.col("duration_days"), calendar_code)
 
-    lacks_calendar = "contract_end_date IS NULL AND calendar_code IS NULL"
     return Milestone(
-        applies=ENDS_IN_CONTRACT,
-        plan=Plan("execution_date", "contract_end_date", run.link("code", v.PLAN_VIEW)),
-        fact="completed_date",
+        applies=ends_in_contract(),
+        plan=Plan(F.col("execution_date"), revision=contract_end, link=run.link("code", v.PLAN_VIEW)),
+        fact=F.col("completed_date"),
         forecast=choose(
-            ("contract_end_date IS NOT NULL", observed("last_plan_date", "checkpoint_plan")),
+            (contract_end.isNotNull(), observed(F.col("last_plan_date"), "checkpoint_plan")),
             otherwise=run.estimate(Card.CONTRACT_SIGNED).moved(add_duration),
         ),
-        moves_overdue="false",
-        no_forecast_error=case(
-            (lacks_calendar, "'missing_calendar_id'"), otherwise="'missing_anchor'"
-        ),
+        moves_overdue=False,
+        no_forecast_error=F.when(lacks_calendar, Error.MISSING_CALENDAR_ID).otherwise(Error.MISSING_ANCHOR),
     )
 
 
+def _has_specification() -> Column:
+    return is_special() & Event.ENTERED_SPECIFICATION.occurred()
+
+
 def _entry(event: Event) -> Estimate:
-    return observed(event.last_day, "state_entry")
+    return observed(event.last_day(), "state_entry")
 
 
-def _deadline(request: Sql) -> Estimate:
-    return observed(f"{request}.deadline_date", "review_deadline")
+def _deadline(request: Column) -> Estimate:
+    return observed(request.deadline_date, "review_deadline")
 
 
 def _fixed_lead(run: Run, card: Card) -> Estimate:
@@ -447,36 +454,31 @@ def _fixed_lead(run: Run, card: Card) -> Estimate:
 def _award(run: Run) -> Estimate:
     """When the supplier is settled: by the published schedule, or by the tender's protocol."""
     return choose(
-        (IS_SINGLE_SUPPLIER, run.estimate(Card.SCHEDULE_PUBLISHED)),
+        (is_single_supplier(), run.estimate(Card.SCHEDULE_PUBLISHED)),
         otherwise=run.estimate(Card.FINAL_PROTOCOL),
     )
 
 
-def _is_on_agreement(run: Run, request: Sql) -> Sql:
-    return run.is_state(f"{request}.state_code", "StateOnAgreement")
-
-
-def _request_decision(run: Run, request: Sql, days: Sql | int) -> Estimate:
+def _request_decision(run: Run, request: Column, days: Column | int) -> Estimate:
     """When a change or a draft will be decided. One that is not moving keeps its creation day."""
-    created = observed(f"{request}.created_date", "request_created")
-    is_draft = run.is_state(f"{request}.state_code", "StateInitiation")
+    created, version = observed(request.created_date, "request_created"), request.card_version
+    is_draft = run.is_in(request, StateName.DRAFT)
     return choose(
-        (_is_on_agreement(run, request), first_of(_deadline(request), created)),
-        (f"{is_draft} AND {request}.card_version > 1", run.from_today(days)),
-        (f"{is_draft} AND {request}.card_version = 1", run.rebased(days, created)),
+        (run.is_in(request, StateName.ON_AGREEMENT), first_of(_deadline(request), created)),
+        (is_draft & (version > 1), run.from_today(days)),
+        (is_draft & (version == 1), run.after(days, run.not_before_today(created))),
         otherwise=created,
     )
 
 
-def _change_request(run: Run, request: Sql, days: Sql | int) -> Milestone:
-    is_agreed = run.is_state(f"{request}.state_code", "StateAgreed")
-    request_link = run.link(f"{request}.code")
+def _change_request(run: Run, request: Column, days: Column | int) -> Milestone:
+    is_agreed, request_link = run.is_in(request, StateName.AGREED), run.link(request.code)
     return Milestone(
-        applies=f"{request} IS NOT NULL",
+        applies=request.isNotNull(),
         is_done=is_agreed,
-        fact=only_if(is_agreed, f"{request}.agreed_date"),
+        fact=F.when(is_agreed, request.agreed_date),
         forecast=_request_decision(run, request, days),
-        moves_overdue=_is_on_agreement(run, request),
+        moves_overdue=run.is_in(request, StateName.ON_AGREEMENT),
         fact_link=request_link,
         forecast_link=request_link,
     )

@@ -1,132 +1,140 @@
 """Apply the rules to all purchases at once.
 
-No rule reads another purchase, so once the evidence is gathered the cards are plain projections
-that need no shuffle.
+No rule reads another purchase, so once the evidence is gathered the cards need no shuffle.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tenderline.functions.sql import Sql, aliased, bind, case, struct, translate
+from tenderline.functions.columns import first_match, named, using
 from tenderline.operators.headers import gate
+from tenderline.operators.history import VALUES
 from tenderline.plans.evidence import GATE_NEEDS, gather
 from tenderline.plans.milestones import Run
 from tenderline.plans.rules import RULES
+from tenderline.plans.stored import with_stored
 from tenderline.settings import Settings
 from tenderline.sources.tables import Tables
-from tenderline.vocabulary import Card
+from tenderline.vocabulary import Card, Error, Status
 
 STATUS_COLUMNS = ("purchase_id", "code", "status", "card_id", "error", "rows_made", "message")
 
 MESSAGES = {
-    "not_found": "No purchase with a code and a state was found",
-    "missing_anchor": "There is no date to forecast from",
-    "missing_fact_event": "The step is marked as done, but the log has no dated event for it",
-    "missing_plan": "The planned date is not filled in",
-    "missing_calendar_id": "The contract does not say which calendar its duration counts in",
+    Error.NOT_FOUND: "No purchase with a code and a state was found",
+    Error.MISSING_ANCHOR: "There is no date to forecast from",
+    Error.MISSING_FACT_EVENT: "The step is marked as done, but the log has no dated event for it",
+    Error.MISSING_PLAN: "The planned date is not filled in",
+    Error.MISSING_CALENDAR_ID: "The contract does not say which calendar its duration counts in",
 }
 
 
-def outcomes(tables: Tables, settings: Settings, traced: bool = False) -> DataFrame:
-    """One row per purchase: `STATUS_COLUMNS` and the array `timeline` of the rows it gets.
-
-    A purchase's first error ends its timeline; the rows before it stay, and no other purchase is
-    affected. `traced` gives each row the basis of its forecast.
-    """
-    return judge(gather(tables, settings), tables, settings, traced=traced)
-
-
-def judge(
-    evidence: DataFrame,
+def outcomes(
     tables: Tables,
     settings: Settings,
-    carry: Sequence[str] = (),
+    evidence: DataFrame | None = None,
     traced: bool = False,
+    whole_rows: bool = False,
 ) -> DataFrame:
-    """The `outcomes` of evidence that is already gathered, with its columns `carry` kept."""
-    entries = _run_of(RULES, tables, settings, traced).entries()
-    only_marker = _run_of([Card.PREPARATION_MARKER], tables, settings, traced).entries()
-    allowed = case(("gate = 'eligible'", entries), ("gate = 'no_price'", only_marker), otherwise="array()")
-    gated = evidence.selectExpr("*", f"{gate(tables.codes, settings)} AS gate")
-    judged = gated.selectExpr("purchase_id", "code", "gate", *carry, _until_first_error(allowed))
-
-    error = "if(gate = 'not_found', gate, failure.error)"
-    return judged.selectExpr(
-        "purchase_id",
-        "code",
-        *aliased(
-            status=case(("gate != 'eligible'", "gate"), ("failure IS NULL", "'ok'"), otherwise="'failed'"),
-            card_id="failure.card_id",
-            error=error,
-            rows_made="CAST(size(timeline) AS BIGINT)",
-            message=error_message(error, "failure.card_id"),
-        ),
-        "timeline",
-        *carry,
+    """One row per purchase: its evidence, `STATUS_COLUMNS` and the array `timeline` of its rows.
+
+    A purchase's first error ends its timeline; the rows before it stay, and no other purchase is
+    affected.
+
+    Args:
+        evidence: What `gather` gave, if several runs share it.
+        traced: Give each row the `basis` of its forecast.
+        whole_rows: Keep the current history rows in `stored`, and not only their dates.
+    """
+    evidence = gather(tables, settings) if evidence is None else evidence
+    run = _run_of(RULES, tables, settings, traced)
+    rows = with_stored(evidence, tables.forecast_history, {*RULES, *run.stored_cards}, whole_rows)
+
+    passed, failure = F.col("gate"), F.col("failure")
+    entries = (
+        F.when(passed == Status.ELIGIBLE, run.entries)
+        .when(passed == Status.NO_PRICE, _run_of([Card.PREPARATION_MARKER], tables, settings, traced).entries)
+        .otherwise(F.array())
+    )
+    ending = F.when(failure.isNull(), Status.OK).otherwise(Status.FAILED)
+    error = F.when(passed == Status.NOT_FOUND, Error.NOT_FOUND).otherwise(failure.error)
+    gated = rows.withColumn("gate", gate(tables.codes, settings))
+    return gated.select("*", _until_first_error(entries)).withColumns(
+        {
+            "status": F.when(passed == Status.ELIGIBLE, ending).otherwise(passed),
+            "card_id": failure.card_id,
+            "error": error,
+            "rows_made": F.size("timeline").cast("bigint"),
+            "message": error_message(error, failure.card_id),
+        }
     )
 
 
 def timeline(tables: Tables, settings: Settings) -> DataFrame:
     """One row per plan, forecast, fact or new marker, numbered by `seq` within its purchase."""
-    return timeline_rows(outcomes(tables, settings))
-
-
-def timeline_rows(results: DataFrame) -> DataFrame:
-    """Unfold the `timeline` arrays of `outcomes` into rows."""
-    unfolded = results.selectExpr("purchase_id", "posexplode(timeline) AS (position, entry)")
-    return unfolded.selectExpr("purchase_id", "position + 1 AS seq", "entry.*")
+    return _unfolded(outcomes(tables, settings), F.col("timeline")).drop("error")
 
 
 def statuses(tables: Tables, settings: Settings) -> DataFrame:
     """How a run ends for each purchase: 'ok', 'failed', or the gate that stopped it."""
-    return outcomes(tables, settings).selectExpr(*STATUS_COLUMNS)
+    return outcomes(tables, settings).select(*STATUS_COLUMNS)
 
 
 def gates(tables: Tables, settings: Settings) -> DataFrame:
     """The gate `status` of each purchase, with the `start_date` of those that are 'eligible'."""
-    return gather(tables, settings, GATE_NEEDS).selectExpr(
-        "purchase_id",
-        f"{gate(tables.codes, settings)} AS status",
-        "if(status = 'eligible', start_date, NULL) AS start_date",
+    start_date = F.when(F.col("status") == Status.ELIGIBLE, F.col("start_date"))
+    return (
+        gather(tables, settings, GATE_NEEDS)
+        .withColumn("status", gate(tables.codes, settings))
+        .select("purchase_id", "status", start_date.alias("start_date"))
     )
 
 
-def card_rows(tables: Tables, settings: Settings, cards: Sequence[Card]) -> DataFrame:
+def card_rows(tables: Tables, settings: Settings, cards: Collection[Card]) -> DataFrame:
     """The rows of only `cards`, for all purchases to which they apply, whatever the gates say.
 
     Other cards are read from the stored history. A row that cannot be dated holds nothing but
     its `error`, and is the last of its purchase.
     """
     run = _run_of(cards, tables, settings)
-    needs = {need for card in cards for need in RULES[card].needs}
-    evidence = gather(tables, settings, needs, run.stored_cards)
-    judged = evidence.selectExpr("purchase_id", _until_first_error(run.entries()))
-    with_failure = "if(failure IS NULL, timeline, array_append(timeline, failure)) AS timeline"
-    return timeline_rows(judged.selectExpr("purchase_id", with_failure))
+    evidence = gather(tables, settings, {need for card in cards for need in RULES[card].needs})
+    purchases = with_stored(evidence, tables.forecast_history, run.stored_cards)
+    with_failure = F.when(F.isnull("failure"), F.col("timeline")).otherwise(
+        F.array_append("timeline", F.col("failure"))
+    )
+    rows = _unfolded(purchases.select("purchase_id", _until_first_error(run.entries)), with_failure)
+    return rows.withColumns({name: F.when(F.isnull("error"), F.col(name)) for name in ("date_type", *VALUES)})
 
 
-def error_message(error: Sql, card_id: Sql) -> Sql:
+def error_message(error: Column, card_id: Column) -> Column:
     """A sentence for a person about `error`; null without an error."""
-    at_card = f"coalesce(concat(' (card ', CAST({card_id} AS STRING), ')'), '')"
-    return f"concat({translate(error, MESSAGES, 'STRING')}, {at_card})"
+    sentence = first_match((error == known, F.lit(text)) for known, text in MESSAGES.items())
+    return F.coalesce(F.concat(sentence, F.lit(" (card "), card_id.cast("string"), F.lit(")")), sentence)
 
 
-def _run_of(cards: Iterable[Card], tables: Tables, settings: Settings, traced: bool = False) -> Run:
-    run, chosen = Run(tables, settings, traced), set(cards)
-    for card in Card:
-        if card in chosen:
-            run.add(card, RULES[card].state(run))
-    return run
+def _run_of(cards: Collection[Card], tables: Tables, settings: Settings, traced: bool = False) -> Run:
+    return Run({card: RULES[card].state for card in Card if card in cards}, tables, settings, traced)
 
 
-def _until_first_error(entries: Sql) -> Sql:
+def _until_first_error(entries: Column) -> Column:
     """Split `entries` into the columns `failure`, the first with an error, and the `timeline` before it.
 
     They come out of a generator, below which Spark moves neither filters nor projections. So the
     rules run once per purchase, whatever is done with the result.
     """
-    ends_here = "array_append(transform(entries, e -> e.error IS NOT NULL), true)"
-    good = f"CAST(array_position({ends_here}, true) - 1 AS INT)"
-    split = struct(timeline="slice(entries, 1, good)", failure="get(entries, good)")
-    return f"inline(array({bind('entries', entries, bind('good', good, split))}))"
+
+    def split(written: Column) -> Column:
+        def parts(sound: Column) -> Column:
+            before = F.array_compact(F.slice(written, 1, sound))
+            return F.struct(named(timeline=before, failure=F.get(written, sound)))
+
+        ends_here = F.array_append(F.transform(written, lambda entry: entry.error.isNotNull()), True)
+        return using((F.array_position(ends_here, True) - 1).cast("int"), parts)
+
+    return F.inline(F.array(using(entries, split)))
+
+
+def _unfolded(purchases: DataFrame, entries: Column) -> DataFrame:
+    rows = purchases.select("purchase_id", F.posexplode(entries).alias("position", "entry"))
+    return rows.select("purchase_id", (F.col("position") + 1).alias("seq"), "entry.*")

@@ -1,9 +1,10 @@
 """Jobs that look after the stored history between refreshes."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tenderline.functions.sql import literal
-from tenderline.operators.history import HAS_MILESTONE, SERIES, VALUES, compacted, new_versions
+from tenderline.functions.dates import wall_clock
+from tenderline.operators.history import compacted, has_milestone, new_versions
 from tenderline.plans.timeline import card_rows
 from tenderline.settings import Settings
 from tenderline.sources.history_store import HISTORY_COLUMNS, HistoryStore
@@ -27,8 +28,7 @@ def insert_markers(tables: Tables, settings: Settings, store: HistoryStore, batc
 
     def missing(history: DataFrame) -> DataFrame:
         markers = card_rows(tables.replace(forecast_history=history), settings, MARKER_CARDS)
-        created_at = f"{literal(settings.today)} AS created_at"
-        return markers.selectExpr(*SERIES, "1 AS version_no", *VALUES, created_at)
+        return markers.withColumns({"version_no": F.lit(1), "created_at": wall_clock(settings.today)})
 
     return store.append(batch, missing)
 
@@ -41,7 +41,7 @@ def compact(history: DataFrame, path: str) -> DataFrame:
     """
     spark = history.sparkSession
     set_aside = AppendTable(spark, f"{path}/set_aside", HISTORY_COLUMNS)
-    set_aside.append("compacted", history.where(f"NOT {HAS_MILESTONE}"))
+    set_aside.append("compacted", history.where(~has_milestone()))
     kept = AppendTable(spark, f"{path}/history", COMPACTED_COLUMNS)
     if not kept.has("compacted"):
         kept.append("compacted", compacted(history))

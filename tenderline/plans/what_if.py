@@ -1,13 +1,14 @@
-"""Compare the timelines that two versions of the inputs give, writing nothing."""
+"""Compare the timelines that two versions of the inputs give, without touching the history."""
 
 from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tenderline.functions.sql import is_in, only_if, struct
+from tenderline.functions.columns import named
 from tenderline.plans.evidence import gather
-from tenderline.plans.timeline import judge
+from tenderline.plans.timeline import outcomes
 from tenderline.settings import Settings
 from tenderline.sources.scratch import materialize
 from tenderline.sources.tables import Tables
@@ -19,22 +20,20 @@ def days_off_impact(tables: Tables, settings: Settings, days_off: Iterable[date]
 
     No evidence depends on the calendar, so it is gathered once for both runs.
     """
-    still_worked = only_if(f"NOT {is_in('calendar_date', days_off)}", "working_date")
-    closed = tables.work_calendar.selectExpr("calendar_date", f"{still_worked} AS working_date")
+    still_worked = F.when(~F.col("calendar_date").isin(list(days_off)), F.col("working_date"))
+    closed = tables.replace(work_calendar=tables.work_calendar.withColumn("working_date", still_worked))
     evidence = materialize(gather(tables, settings), "evidence")
 
-    def dates(inputs: Tables, name: str) -> DataFrame:
-        dated = f"filter(timeline, e -> e.date_type IN ({FORECAST}, {FACT}))"
-        by_card = f"map_from_entries(transform({dated}, e -> struct(e.card_id, e.estimated_date)))"
-        return judge(evidence, inputs, settings).selectExpr("purchase_id", f"{by_card} AS {name}")
+    dated = F.filter("timeline", lambda entry: entry.date_type.isin(FORECAST, FACT))
+    by_card = F.map_from_entries(F.transform(dated, lambda entry: F.struct(entry.card_id, entry.estimated_date)))
+    before = outcomes(tables, settings, evidence).select("purchase_id", by_card.alias("before"))
+    after = outcomes(closed, settings, evidence).select("purchase_id", by_card.alias("after"))
 
-    both = f"map_zip_with(before, after, (card, a, b) -> {struct(old_date='a', new_date='b')})"
-    moved = f"map_filter({both}, (card, pair) -> NOT pair.old_date <=> pair.new_date)"
+    both = F.map_zip_with("before", "after", lambda _, old, new: F.struct(named(old_date=old, new_date=new)))
     return (
-        dates(tables, "before")
-        .join(dates(tables.replace(work_calendar=closed), "after"), "purchase_id")
-        .selectExpr("purchase_id", f"explode({moved}) AS (card_id, pair)")
-        .selectExpr(
-            "purchase_id", "card_id", "pair.*", "datediff(pair.new_date, pair.old_date) AS shift_days"
-        )
+        before.join(after, "purchase_id")
+        .select("purchase_id", F.explode(both).alias("card_id", "dates"))
+        .select("purchase_id", "card_id", "dates.*")
+        .where(~F.equal_null("old_date", "new_date"))
+        .withColumn("shift_days", F.datediff("new_date", "old_date"))
     )

@@ -19,37 +19,27 @@ LINKED = (*DATED, "card_url")
 DEVIATION = ("indication", "deviation_days")
 
 
-def card_01_preparation(
-    spark: SparkSession, folder: str, settings: Settings = SETTINGS
-) -> DataFrame:
+def card_01_preparation(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """When each purchase finished, or will finish, its initial preparation."""
     return _card(spark, folder, settings, Card.PREPARATION, DATED)
 
 
-def card_02_back_office(
-    spark: SparkSession, folder: str, settings: Settings = SETTINGS
-) -> DataFrame:
+def card_02_back_office(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """When the back office finished, or will finish, its review."""
     return _card(spark, folder, settings, Card.BACK_OFFICE, DATED)
 
 
-def card_03_specification(
-    spark: SparkSession, folder: str, settings: Settings = SETTINGS
-) -> DataFrame:
+def card_03_specification(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """When the specification of a special purchase was, or will be, approved."""
     return _card(spark, folder, settings, Card.SPECIFICATION, LINKED)
 
 
-def card_04_classifier_check(
-    spark: SparkSession, folder: str, settings: Settings = SETTINGS
-) -> DataFrame:
+def card_04_classifier_check(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """When an entitled user checked, or will check, the classifier codes."""
     return _card(spark, folder, settings, Card.CLASSIFIER_CHECK, LINKED)
 
 
-def card_06_price_approval(
-    spark: SparkSession, folder: str, settings: Settings = SETTINGS
-) -> DataFrame:
+def card_06_price_approval(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """When the price justification was, or will be, approved."""
     return _card(spark, folder, settings, Card.PRICE_APPROVAL, LINKED)
 
@@ -59,44 +49,32 @@ def card_07_documents(spark: SparkSession, folder: str, settings: Settings = SET
     return _card(spark, folder, settings, Card.DOCUMENTS, LINKED)
 
 
-def card_08_budget_group(
-    spark: SparkSession, folder: str, settings: Settings = SETTINGS
-) -> DataFrame:
+def card_08_budget_group(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """When the budget holder's working group decided, or will decide."""
     return _card(spark, folder, settings, Card.BUDGET_GROUP, LINKED)
 
 
-def card_09_management(
-    spark: SparkSession, folder: str, settings: Settings = SETTINGS
-) -> DataFrame:
+def card_09_management(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """When management accepted, or will accept, the purchase."""
     return _card(spark, folder, settings, Card.MANAGEMENT, DATED)
 
 
-def card_10_schedule_inclusion(
-    spark: SparkSession, folder: str, settings: Settings = SETTINGS
-) -> DataFrame:
+def card_10_schedule_inclusion(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """When a planner included, or will include, the purchase in the schedule."""
     return _card(spark, folder, settings, Card.SCHEDULE_INCLUSION, DATED)
 
 
-def card_11_lot_export(
-    spark: SparkSession, folder: str, settings: Settings = SETTINGS
-) -> DataFrame:
+def card_11_lot_export(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """When the lot was, or will be, exported to the catalog."""
     return _card(spark, folder, settings, Card.LOT_EXPORT, DATED)
 
 
-def card_12_change_request(
-    spark: SparkSession, folder: str, settings: Settings = SETTINGS
-) -> DataFrame:
+def card_12_change_request(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """When the change requested before export was, or will be, agreed."""
     return _card(spark, folder, settings, Card.EARLY_CHANGE, LINKED)
 
 
-def card_14_executive_review(
-    spark: SparkSession, folder: str, settings: Settings = SETTINGS
-) -> DataFrame:
+def card_14_executive_review(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """The weekly executive review that follows a lot's export."""
     return _card(spark, folder, settings, Card.EXECUTIVE_REVIEW, DATED)
 
@@ -106,9 +84,7 @@ def card_15_oversight(spark: SparkSession, folder: str, settings: Settings = SET
     return _card(spark, folder, settings, Card.OVERSIGHT, DATED)
 
 
-def card_16_examination(
-    spark: SparkSession, folder: str, settings: Settings = SETTINGS
-) -> DataFrame:
+def card_16_examination(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """When the price examination of a large purchase ended, or will end, and if it has remarks."""
     return _card(spark, folder, settings, Card.EXAMINATION, (*DATED, "indication"))
 
@@ -118,51 +94,37 @@ def card_19_mayor(spark: SparkSession, folder: str, settings: Settings = SETTING
     return _card(spark, folder, settings, Card.MAYOR, DATED)
 
 
-def card_20_change_request(
-    spark: SparkSession, folder: str, settings: Settings = SETTINGS
-) -> DataFrame:
+def card_20_change_request(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """When the change requested after export was, or will be, agreed."""
     return _card(spark, folder, settings, Card.LATE_CHANGE, LINKED)
 
 
-def card_22_schedule_published(
-    spark: SparkSession, folder: str, settings: Settings = SETTINGS
-) -> DataFrame:
+def card_22_schedule_published(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """When the purchase was, or will be, published in the half-monthly schedule."""
     return _card(spark, folder, settings, Card.SCHEDULE_PUBLISHED, DATED)
 
 
-def card_23_notice_published(
-    spark: SparkSession, folder: str, settings: Settings = SETTINGS
-) -> DataFrame:
+def card_23_notice_published(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """The planned date of the tender notice, its actual or forecast date, and the deviation."""
     return _card(spark, folder, settings, Card.NOTICE_PUBLISHED, ("seq", *DATED, *DEVIATION))
 
 
-def card_26_bids_close(
-    spark: SparkSession, folder: str, settings: Settings = SETTINGS
-) -> DataFrame:
+def card_26_bids_close(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """When bidding on a tender closes."""
     return _card(spark, folder, settings, Card.BIDS_CLOSE, DATED)
 
 
-def card_27_final_protocol(
-    spark: SparkSession, folder: str, settings: Settings = SETTINGS
-) -> DataFrame:
+def card_27_final_protocol(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """When a tender's final protocol was, or will be, published."""
     return _card(spark, folder, settings, Card.FINAL_PROTOCOL, DATED)
 
 
-def card_29_draft_contract(
-    spark: SparkSession, folder: str, settings: Settings = SETTINGS
-) -> DataFrame:
+def card_29_draft_contract(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """When the draft contract was, or will be, approved."""
     return _card(spark, folder, settings, Card.DRAFT_CONTRACT, LINKED)
 
 
-def card_30_contract_signed(
-    spark: SparkSession, folder: str, settings: Settings = SETTINGS
-) -> DataFrame:
+def card_30_contract_signed(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """When the contract was, or will be, signed."""
     return _card(spark, folder, settings, Card.CONTRACT_SIGNED, DATED)
 
@@ -176,4 +138,4 @@ def _card(
     spark: SparkSession, folder: str, settings: Settings, card: Card, columns: Sequence[str]
 ) -> DataFrame:
     rows = card_rows(Tables.from_parquet(spark, folder), settings, [card])
-    return rows.selectExpr("purchase_id", *columns, "error")
+    return rows.select("purchase_id", *columns, "error")

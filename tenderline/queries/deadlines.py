@@ -26,9 +26,7 @@ def next_slots(spark: SparkSession, folder: str) -> DataFrame:
     return deadlines.lot_slots(tables.lot_export, tables.calendar)
 
 
-def reschedule_overdue(
-    spark: SparkSession, folder: str, settings: Settings = SETTINGS
-) -> DataFrame:
+def reschedule_overdue(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """The waiting reviews with overdue deadlines moved past today, and their decision dates."""
     tables = Tables.from_parquet(spark, folder)
     return deadlines.rescheduled_reviews(tables.request_reviewer, tables.calendar, settings.today)

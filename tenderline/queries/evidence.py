@@ -2,70 +2,56 @@
 
 from datetime import datetime, time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tenderline.functions.purchases import IS_SPECIAL, amount_band, examination_days, notice_days
-from tenderline.functions.sql import aliased, holds
+from tenderline.functions.columns import named, or_zero
+from tenderline.functions.purchases import amount_band, examination_days, notice_days
 from tenderline.functions.text import link
 from tenderline.operators import checkpoints, events, headers, lots, requests
-from tenderline.operators.amounts import AMOUNT_NAME, priced_purchases
+from tenderline.operators.amounts import priced_purchases
 from tenderline.operators.changes import changed_since
-from tenderline.operators.states import current_states, has_state
+from tenderline.operators.states import current_states
 from tenderline.queries.defaults import RECENT, SETTINGS
 from tenderline.settings import Settings
 from tenderline.sources.tables import Tables
+from tenderline.vocabulary import FORECAST_PRICE, PLAN_PRICE
 
 
 def purchase_header(spark: SparkSession, folder: str) -> DataFrame:
     """Each purchase with its code, its present state and the schedule that ends last."""
-    tables = Tables.from_parquet(spark, folder)
-    return (
-        tables.purchase.join(headers.purchase_codes(tables), "purchase_id")
-        .join(headers.purchase_states(tables).where(has_state(tables.codes)), "purchase_id")
-        .join(headers.schedules(tables), "purchase_id", "left")
-        .selectExpr(
-            "purchase_id",
-            "code",
-            f"{tables.codes.states.text('state_code')} AS state_name",
-            "coalesce(placing_method, 0) AS placing_method",
-            f"{IS_SPECIAL} AS is_special",
-            "coalesce(schedule_count, 0) AS schedule_count",
-            "schedule_id",
-            "schedule_end",
-        )
-    )
+    return headers.purchase_headers(Tables.from_parquet(spark, folder))
 
 
 def current_state(spark: SparkSession, folder: str) -> DataFrame:
     """The present state of every activity, and how many records claim to be its last."""
     tables = Tables.from_parquet(spark, folder)
-    state_name = f"{tables.codes.states.text('state_code')} AS state_name"
+    state_name = tables.codes.states.name().alias("state_name")
     states = current_states(tables.activity_record, tables.codes)
-    return states.selectExpr("activity_id", "record_id", "state_code", state_name, "last_records")
+    return states.select("activity_id", "record_id", "state_code", state_name, "last_records")
 
 
 def amount_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The exact totals of each purchase's two prices and its cost estimate."""
-    return priced_purchases(Tables.from_parquet(spark, folder)).selectExpr(
+    return priced_purchases(Tables.from_parquet(spark, folder)).select(
         "purchase_id",
         "plan_total",
         "forecast_total",
         "estimate_total",
-        "coalesce(value_rows, 0) AS value_rows",
+        or_zero("value_rows").alias("value_rows"),
     )
 
 
 def effective_amount(spark: SparkSession, folder: str) -> DataFrame:
     """The price that governs each purchase, its band and the lead times that follow from it."""
-    return priced_purchases(Tables.from_parquet(spark, folder)).selectExpr(
+    amount = F.col("amount")
+    return priced_purchases(Tables.from_parquet(spark, folder)).select(
         "purchase_id",
-        *aliased(
-            amount_name=AMOUNT_NAME,
-            amount="amount",
-            band=amount_band("amount"),
-            examination_days=examination_days("amount"),
-            notice_days=notice_days("amount"),
-        ),
+        F.when(F.col("plan_governs"), PLAN_PRICE).otherwise(FORECAST_PRICE).alias("amount_name"),
+        amount,
+        amount_band(amount).alias("band"),
+        examination_days(amount).alias("examination_days"),
+        notice_days(amount).alias("notice_days"),
     )
 
 
@@ -83,9 +69,9 @@ def authorized_events(spark: SparkSession, folder: str, settings: Settings = SET
 def lot_dates(spark: SparkSession, folder: str) -> DataFrame:
     """The export, bidding and examination dates of each purchase, from the lot catalog."""
     tables = Tables.from_parquet(spark, folder)
-    return lots.with_lots(tables.purchase, tables.lot_export).selectExpr(
+    return lots.with_lots(tables.purchase, tables.lot_export).select(
         "purchase_id",
-        "coalesce(lot_count, 0) AS lot_count",
+        or_zero("lot_count").alias("lot_count"),
         "export_date",
         "bids_close_date",
         "conclusion_date",
@@ -96,33 +82,36 @@ def examination_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each purchase's price examination that is due last, and whether it stands at remarks."""
     tables = Tables.from_parquet(spark, folder)
     examined = lots.with_lots(tables.purchase, tables.lot_export).where("examination_count > 0")
-    return examined.selectExpr(
+    return examined.select(
         "purchase_id",
         "examination_count",
         "last_examination.examination_id",
         "last_examination.expected_end",
-        f"{lots.examination_status_no(tables.codes)} AS status_no",
-        f"{lots.examination_indication(tables.codes)} AS indication",
+        lots.examination_status_no(tables.codes).alias("status_no"),
+        lots.examination_indication(tables.codes).alias("indication"),
     )
 
 
 def linked_requests(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """Each purchase's approval requests with thread, state, version and link."""
     tables = Tables.from_parquet(spark, folder)
-    return requests.purchase_requests(tables).selectExpr(
+    described = requests.live_requests(tables).select(
+        "request_id", "thread_code", "state_code", "card_version", "created_date", "code"
+    )
+    return requests.purchase_requests(tables, described).select(
         "purchase_id",
         "request_id",
         *_request_names(tables),
         "card_version",
         "created_date",
-        f"{link('code', settings.link_prefix)} AS card_url",
+        link("code", settings.link_prefix).alias("card_url"),
     )
 
 
 def latest_request(spark: SparkSession, folder: str) -> DataFrame:
     """For each purchase and approval card, the newest request on that card's threads."""
     tables = Tables.from_parquet(spark, folder)
-    return requests.latest_requests(tables).selectExpr(
+    return requests.latest_requests(tables).select(
         "purchase_id", "card_id", "request_id", *_request_names(tables), "request_count"
     )
 
@@ -134,29 +123,24 @@ def agreed_request(spark: SparkSession, folder: str) -> DataFrame:
 
 def parallel_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Each open request, and whether its purchase has open requests on other threads."""
-    return requests.open_requests(Tables.from_parquet(spark, folder)).selectExpr(
+    return requests.open_requests(Tables.from_parquet(spark, folder)).select(
         "purchase_id",
         "request_id",
         "thread_name",
         "open_siblings",
-        "open_siblings > 0 AS has_open_sibling",
+        (F.col("open_siblings") > 0).alias("has_open_sibling"),
     )
 
 
 def review_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each request's governing deadline, pending steps, latest approval, rejections and vote."""
     tables = Tables.from_parquet(spark, folder)
+    summaries = requests.review_summaries(tables.request_reviewer)
     return (
         requests.all_requests(tables.activity)
-        .join(requests.review_summaries(tables.request_reviewer), "request_id", "left")
-        .selectExpr(
-            "request_id",
-            "deadline_date",
-            "coalesce(pending_steps, 0) AS pending_steps",
-            "approved_date",
-            *aliased(is_vetoed=holds("is_vetoed"), last_step_rejected=holds("last_step_rejected")),
-            "vote_date",
-        )
+        .join(summaries, "request_id", "left")
+        .select(*summaries.columns, "vote_date")
+        .fillna({"pending_steps": 0, "is_vetoed": False, "last_step_rejected": False})
     )
 
 
@@ -181,8 +165,5 @@ def changed_purchases(spark: SparkSession, folder: str, settings: Settings = SET
     return changed_since(Tables.from_parquet(spark, folder), since)
 
 
-def _request_names(tables: Tables) -> list[str]:
-    return aliased(
-        thread_name=tables.codes.threads.text("thread_code"),
-        state_name=tables.codes.states.text("state_code"),
-    )
+def _request_names(tables: Tables) -> list[Column]:
+    return named(thread_name=tables.codes.threads.name(), state_name=tables.codes.states.name())

@@ -3,10 +3,10 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tenderline.functions.dates import day_of
-from tenderline.functions.sql import literal
-from tenderline.operators.history import VALUES, VERSION_COLUMNS
+from tenderline.functions.dates import wall_clock
+from tenderline.operators.history import VERSION_COLUMNS
 from tenderline.plans.critical_path import critical_paths
 from tenderline.plans.refresh import ForecastError, refresh, refresh_codes, refresh_days
 from tenderline.plans.timeline import gates, statuses, timeline
@@ -25,8 +25,7 @@ def eligibility(spark: SparkSession, folder: str, settings: Settings = SETTINGS)
 
 def forecast_timeline(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """The plan, forecast and fact dates of all milestones of every purchase."""
-    rows = timeline(Tables.from_parquet(spark, folder), settings)
-    return rows.selectExpr("purchase_id", "seq", "card_id", "date_type", *VALUES)
+    return timeline(Tables.from_parquet(spark, folder), settings)
 
 
 def forecast_status(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
@@ -38,16 +37,16 @@ def forecast_refresh(spark: SparkSession, folder: str, settings: Settings = SETT
     """Refresh every purchase in a copy of the history, and return the versions that it gained."""
     tables = Tables.from_parquet(spark, folder).validate()
     result = refresh(tables, settings, scratch_history(tables), settings.today.isoformat())
-    return result.appended.selectExpr(*VERSION_COLUMNS)
+    return result.appended.select(*VERSION_COLUMNS)
 
 
 def forecast_by_code(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """Refresh by the codes of all recently logged activities, and answer each without raising."""
     tables = Tables.from_parquet(spark, folder).validate()
-    recent = tables.activity_log.where(f"{day_of('logged_at')} >= {literal(settings.today - RECENT)}")
+    recent = tables.activity_log.where(F.col("logged_at") >= wall_clock(settings.today - RECENT))
     codes = tables.activity.join(recent.select("activity_id").distinct(), "activity_id", "left_semi")
     result = refresh_codes(tables, settings, scratch_history(tables), "recent-codes", codes)
-    return result.status.selectExpr(
+    return result.status.select(
         "code", "purchase_id", "status", "card_id", "error", "return_code", "rows_appended", "message"
     )
 
@@ -62,14 +61,14 @@ def forecast_strict(spark: SparkSession, folder: str, settings: Settings = SETTI
     except ForecastError as raised:
         failures, purchase_id, card_id = raised.failures, raised.purchase_id, raised.card_id
         error, message = raised.error, str(raised)
-    return store.added.read().selectExpr(
-        f"{failures} > 0 AS raised",
-        f"{failures}L AS failures",
-        f"CAST({literal(purchase_id)} AS BIGINT) AS purchase_id",
-        f"CAST({literal(card_id)} AS INT) AS card_id",
-        f"CAST({literal(error)} AS STRING) AS error",
-        "count(*) AS rows_appended",
-        f"CAST({literal(message)} AS STRING) AS message",
+    return store.added.read().agg(
+        F.lit(failures > 0).alias("raised"),
+        F.lit(failures).cast("bigint").alias("failures"),
+        F.lit(purchase_id).cast("bigint").alias("purchase_id"),
+        F.lit(card_id).cast("int").alias("card_id"),
+        F.lit(error).cast("string").alias("error"),
+        F.count("*").alias("rows_appended"),
+        F.lit(message).cast("string").alias("message"),
     )
 
 
@@ -80,7 +79,7 @@ def forecast_daily_reruns(
     tables = Tables.from_parquet(spark, folder).validate()
     days = [settings.today, *_weekdays_after(settings.today, further_days)]
     appended = refresh_days(tables, settings, scratch_history(tables), days)
-    return appended.selectExpr("run_date", *VERSION_COLUMNS)
+    return appended.select("run_date", *VERSION_COLUMNS)
 
 
 def calendar_change_impact(

@@ -3,11 +3,12 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tenderline.functions.dates import day_of
-from tenderline.functions.sql import holds, literal
+from tenderline.functions.columns import holds
+from tenderline.functions.dates import wall_clock
 from tenderline.operators.history import (
-    HAS_MILESTONE,
+    SERIES,
     VERSION_COLUMNS,
     estimates_as_of,
     last_estimates,
@@ -32,9 +33,7 @@ def last_estimate(spark: SparkSession, folder: str) -> DataFrame:
     return last_estimates(Tables.from_parquet(spark, folder).forecast_history)
 
 
-def timeline_snapshots(
-    spark: SparkSession, folder: str, settings: Settings = SETTINGS
-) -> DataFrame:
+def timeline_snapshots(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """Every timeline as it stood at the start of each quarter of this year and the last."""
     history = Tables.from_parquet(spark, folder).forecast_history
     return estimates_as_of(history, _quarter_starts(settings.today))
@@ -43,19 +42,19 @@ def timeline_snapshots(
 def history_append(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """Replay this quarter's writes onto the earlier history, and return those that changed it."""
     history = Tables.from_parquet(spark, folder).validate("forecast_history").forecast_history
-    dated = history.where(f"{HAS_MILESTONE} AND date_type IS NOT NULL")
-    is_recent = holds(f"{day_of('created_at')} >= {literal(_quarter_starts(settings.today)[-1])}")
+    dated = history.dropna(subset=SERIES)
+    is_recent = holds(F.col("created_at") >= wall_clock(_quarter_starts(settings.today)[-1]))
     store = HistoryStore(spark, scratch_path(spark, "history"))
-    store.append("earlier", lambda _: dated.where(f"NOT {is_recent}"))
+    store.append("earlier", lambda _: dated.where(~is_recent))
     appended = write_versions(store, "recent", dated.where(is_recent))
-    return appended.selectExpr("history_id", *VERSION_COLUMNS)
+    return appended.select("history_id", *VERSION_COLUMNS)
 
 
 def marker_cards(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """Insert the information cards that purchases lack into a copy of the history."""
     tables = Tables.from_parquet(spark, folder).validate("purchase", "forecast_history", "code_list")
     inserted = insert_markers(tables, settings, scratch_history(tables), "markers")
-    return inserted.selectExpr("purchase_id", "card_id", "version_no")
+    return inserted.select("purchase_id", "card_id", "version_no")
 
 
 def history_compaction(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,9 +38,7 @@ def approval_time_model(
     return approval_time.predict(model, requests)
 
 
-def calibrated_forecast(
-    spark: SparkSession, folder: str, settings: Settings = SETTINGS
-) -> DataFrame:
+def calibrated_forecast(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """A likely date and an 80% range for every open milestone, learned from past facts."""
     tables = Tables.from_parquet(spark, folder)
     progress = calibration.purchase_progress(tables, settings)

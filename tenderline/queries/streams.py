@@ -16,7 +16,7 @@ BATCH_BYTES = 256 * 2**30
 
 def stream_refresh(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """Refresh purchases as their changes arrive, and return the versions the history gained."""
-    return _catch_up(spark, folder, RefreshJob, settings).selectExpr(*VERSION_COLUMNS)
+    return _catch_up(spark, folder, RefreshJob, settings).select(*VERSION_COLUMNS)
 
 
 def stream_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,9 +39,7 @@ def stream_approval_times(spark: SparkSession, folder: str) -> DataFrame:
     return _catch_up(spark, folder, monitors.ApprovalTimesJob)
 
 
-def stream_stalled_purchases(
-    spark: SparkSession, folder: str, settings: Settings = SETTINGS
-) -> DataFrame:
+def stream_stalled_purchases(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """The stretches of more than 30 days in which nothing was logged on an unfinished purchase."""
     return _catch_up(spark, folder, monitors.SilencesJob, settings)
 

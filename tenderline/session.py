@@ -11,6 +11,8 @@ DEFAULT_CONFIG = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One forecast generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column takes longer than planning the rules.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
 }
 

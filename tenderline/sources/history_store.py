@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenderline.sources.schemas import SCHEMAS, TIMESTAMP
 from tenderline.sources.sinks import AppendTable
@@ -25,7 +26,9 @@ RUN_COLUMNS = {
     "versions": f"array<struct<{','.join(map(':'.join, VERSION_FIELDS.items()))}>>",
 }
 
-ID_LANES = 65_536
+# The most tasks that may write one batch, and the rows that Spark can number within one task.
+MAX_TASKS = 2**20
+MAX_ROWS_IN_TASK = 2**33
 
 
 class HistoryStore:
@@ -61,28 +64,41 @@ class HistoryStore:
             self.added.append(batch, rows if "history_id" in rows.columns else self._with_new_ids(rows))
         return self.added.read([batch])
 
-    def record_run(self, run_id: str, results: DataFrame) -> None:
-        """Store a run's `RUN_COLUMNS` and add its versions to the history."""
-        if self.added.has(run_id) and not self.runs.has(run_id):
-            raise ValueError(f"the history already has a batch named {run_id!r}")
-        self.runs.append(run_id, results)
+    def record_run(self, run_id: str, work_out: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Store, once, the `RUN_COLUMNS` that `work_out` makes of the present history, and return them.
+
+        The versions of the run are added to the history.
+        """
         self.finish_runs()
+        if not self.runs.has(run_id):
+            if self.added.has(run_id):
+                raise ValueError(f"the history already has a batch named {run_id!r}")
+            self.runs.append(run_id, work_out(self.read()))
+            self.finish_runs()
+        return self.runs.read([run_id])
 
     def finish_runs(self) -> None:
         """Add the versions of every recorded run that is not in the history yet."""
         for run_id in sorted(set(self.runs.batches()) - set(self.added.batches())):
             run = self.runs.read([run_id])
-            rows = run.selectExpr("purchase_id", "created_at", "inline(versions)")
+            rows = run.select("purchase_id", "created_at", F.inline("versions"))
             self.added.append(run_id, self._with_new_ids(rows))
 
     def _with_new_ids(self, rows: DataFrame) -> DataFrame:
-        """Number `rows` above every id in use.
+        """Number `rows` above every id in use, without a shuffle.
 
-        Rows are hashed to lanes that count on their own, so no task sees them all and a retried
-        task hands out the same ids.
+        The tasks take turns along the ids, so even one that is retried cannot repeat another's.
         """
-        highest = self.read().selectExpr("coalesce(max(history_id), 0)").first()[0]
-        identity = "purchase_id, card_id, date_type, version_no"
-        place = f"row_number() OVER (PARTITION BY lane ORDER BY {identity}) - 1"
-        lanes = rows.selectExpr("*", f"pmod(xxhash64({identity}), {ID_LANES}) AS lane")
-        return lanes.selectExpr("*", f"{highest + 1} + lane + {ID_LANES}L * ({place}) AS history_id")
+        task = F.spark_partition_id()
+        turn = F.when(task < MAX_TASKS, task).otherwise(F.raise_error("too many tasks for one batch"))
+        row_in_task = F.monotonically_increasing_id() % MAX_ROWS_IN_TASK
+        return rows.withColumn("history_id", row_in_task * MAX_TASKS + turn + (self._highest_id() + 1))
+
+    def _highest_id(self) -> int:
+        """The highest id in use. That of one added batch lets the scan skip all older files."""
+
+        def highest(rows: DataFrame, known: int) -> int:
+            return rows.where(F.col("history_id") > known).agg(F.max("history_id")).first()[0] or known
+
+        last_batch = self.added.batches()[-1:]
+        return highest(self.read(), highest(self.added.read(last_batch), 0) if last_batch else 0)

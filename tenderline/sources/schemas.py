@@ -118,6 +118,11 @@ SCHEMAS: dict[str, dict[str, str]] = {
     },
 }
 
+# Tables that a run uses if they are supplied.
+OPTIONAL_SCHEMAS: dict[str, dict[str, str]] = {
+    "card_state": {"purchase_id": "bigint", "card_id": "int", "state_id": "int"},
+}
+
 
 def source_of(table: str) -> str:
     """The database a table comes from: the lot 'catalog' or the 'main' one."""

@@ -9,8 +9,9 @@ from collections.abc import Callable, Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tenderline.functions.sql import named, struct
+from tenderline.functions.columns import null
 from tenderline.sources.folders import Folder
 from tenderline.sources.schemas import ddl
 
@@ -54,21 +55,21 @@ class AppendTable:
         if self.has(batch):
             return
         draft = f"_draft-{uuid4().hex}"
-        typed = rows.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in self.columns.items()))
+        typed = rows.select([F.col(name).cast(data_type) for name, data_type in self.columns.items()])
         typed.write.partitionBy(self._partition_by).parquet(f"{self._folder.path}/{draft}")
         self._folder.publish(draft, BATCH_PREFIX + batch)
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """The rows of `batches`, or of all batches published so far."""
-        return self.read_with_batch(batches).selectExpr(*self.columns)
+        return self.read_with_batch(batches).select(*self.columns)
 
     def read_with_batch(self, batches: Sequence[str] | None = None) -> DataFrame:
         """Like `read`, with the name of each row's batch in a further column, `batch`."""
         columns = self.columns | {"batch": "string"}
         batches = self.batches() if batches is None else batches
         if not batches:
-            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
-            return self.spark.range(1).where("false").selectExpr(*nulls)
+            nulls = [null(data_type).alias(name) for name, data_type in columns.items()]
+            return self.spark.range(1).select(nulls).where("false")
         paths = [f"{self._folder.path}/{BATCH_PREFIX}{batch}" for batch in batches]
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self._folder.path)
         return reader.parquet(*paths)
@@ -116,9 +117,9 @@ class UpsertTable:
         live = self._live_batches()
         rows = restrict(self._table.read_with_batch(live))
         if len(live) <= 1:
-            return rows.selectExpr(*self._table.columns)
-        latest = f"max_by({struct(*self._table.columns)}, batch)"
-        return rows.groupBy(*self._keys).agg(*named(latest=latest)).selectExpr("latest.*")
+            return rows.drop("batch")
+        latest = F.max_by(F.struct(*self._table.columns), "batch")
+        return rows.groupBy(*self._keys).agg(latest.alias("latest")).select("latest.*")
 
     def _live_batches(self) -> list[str]:
         batches = self._table.batches()

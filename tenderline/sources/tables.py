@@ -1,16 +1,19 @@
 """The typed input tables of the main database and the lot catalog."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any, TypeVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderline.functions.calendar import WorkCalendar
 from tenderline.functions.codes import CodeBook
-from tenderline.sources.schemas import SCHEMAS, ddl, source_of
+from tenderline.operators.hierarchy import Hierarchy
+from tenderline.sources.schemas import OPTIONAL_SCHEMAS, SCHEMAS, ddl, source_of
 
 Reader = Callable[[str], DataFrame]
+Index = TypeVar("Index")
 
 
 class InputError(ValueError):
@@ -24,15 +27,24 @@ class Tables:
         spark: The session to read with.
         read: Opens a table, by name, under its declared schema.
         inspect: Opens a table under the schema it is stored with, if that can differ.
+        given: DataFrames that stand in for stored tables, or supply the optional ones.
     """
 
-    def __init__(self, spark: SparkSession, read: Reader, inspect: Reader | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        read: Reader,
+        inspect: Reader | None = None,
+        given: Mapping[str, DataFrame] | None = None,
+    ):
         self.spark = spark
         self._read = read
         self._inspect = inspect or read
-        self._frames: dict[str, DataFrame] = {}
-        self._calendar: WorkCalendar | None = None
-        self._codes: CodeBook | None = None
+        self._given = dict(given or {})
+        self._opened = dict(self._given)
+        self._indexes: dict[str, Any] = {}
+        if unknown := self._given.keys() - SCHEMAS.keys() - OPTIONAL_SCHEMAS.keys():
+            raise InputError(f"unknown tables: {', '.join(sorted(unknown))}")
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, main: str, catalog: str | None = None) -> "Tables":
@@ -59,44 +71,45 @@ class Tables:
         return cls(spark, read=lambda name: stored(name).select(*SCHEMAS[name]), inspect=stored)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._frames:
-            self._frames[name] = self._read(name)
-        return self._frames[name]
+        if name not in self._opened:
+            self._opened[name] = self._read(name)
+        return self._opened[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return self[name]
 
+    @property
+    def card_state(self) -> DataFrame | None:
+        """The states that people have given to cards, if `replace` has supplied them."""
+        return self._given.get("card_state")
+
     @property
     def calendar(self) -> WorkCalendar:
         """Working-day arithmetic over `work_calendar`."""
-        self._calendar = self._calendar or WorkCalendar.read(self["work_calendar"])
-        return self._calendar
+        return self._indexed("work_calendar", WorkCalendar.read)
 
     @property
     def codes(self) -> CodeBook:
         """The dictionaries in `code_list`."""
-        self._codes = self._codes or CodeBook.read(self["code_list"])
-        return self._codes
+        return self._indexed("code_list", CodeBook.read)
+
+    @property
+    def hierarchy(self) -> Hierarchy:
+        """Joins along the edges in `activity_relation`."""
+        return self._indexed("activity_relation", Hierarchy)
 
     def replace(self, **frames: DataFrame) -> "Tables":
         """The same tables with some of them exchanged for `frames`."""
-        if unknown := frames.keys() - SCHEMAS.keys():
-            raise InputError(f"unknown tables: {', '.join(sorted(unknown))}")
-
-        def exchanged(reader: Reader) -> Reader:
-            return lambda name: frames[name] if name in frames else reader(name)
-
-        other = Tables(self.spark, exchanged(self._read), exchanged(self._inspect))
-        other._frames = self._frames | frames
-        other._calendar = None if "work_calendar" in frames else self._calendar
-        other._codes = None if "code_list" in frames else self._codes
+        other = Tables(self.spark, self._read, self._inspect, self._given | frames)
+        other._opened = self._opened | frames
+        other._indexes = {name: index for name, index in self._indexes.items() if name not in frames}
         return other
 
     def reopened(self) -> "Tables":
         """The same tables opened afresh, so that a long-running job sees files added since."""
-        return Tables(self.spark, self._read, self._inspect)
+        return Tables(self.spark, self._read, self._inspect, self._given)
 
     def validate(self, *names: str) -> "Tables":
         """Check the stored schemas of `names`, or of all tables, and raise one `InputError`.
@@ -104,19 +117,24 @@ class Tables:
         Parquet reads a missing column as nulls, so jobs that write should call this first.
         """
         with ThreadPoolExecutor(len(SCHEMAS)) as pool:
-            found = [text for texts in pool.map(self._problems, names or SCHEMAS) for text in texts]
-        if found:
-            raise InputError("; ".join(found))
+            by_table = pool.map(self._problems, names or [*(SCHEMAS | self._given)])
+        if problems := [problem for found in by_table for problem in found]:
+            raise InputError("; ".join(problems))
         return self
 
+    def _indexed(self, name: str, index: Callable[[DataFrame], Index]) -> Index:
+        if name not in self._indexes:
+            self._indexes[name] = index(self[name])
+        return self._indexes[name]
+
     def _problems(self, name: str) -> list[str]:
         try:
-            stored = dict(self._inspect(name).dtypes)
+            stored = dict((self._given[name] if name in self._given else self._inspect(name)).dtypes)
         except AnalysisException as error:
             return [f"table {name} cannot be read ({error.getCondition()})"]
         return [
             f"column {name}.{column} is {stored.get(column, 'missing')}, expected {declared}"
-            for column, declared in SCHEMAS[name].items()
+            for column, declared in (SCHEMAS | OPTIONAL_SCHEMAS)[name].items()
             if stored.get(column) != declared
         ]
 

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tenderline.functions.sql import is_in
+from tenderline.functions.columns import is_in
 from tenderline.operators.skew import is_small, lookup
 from tenderline.settings import Settings
 from tenderline.sources.schemas import SCHEMAS, ddl

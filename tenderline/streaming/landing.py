@@ -1,9 +1,8 @@
 """Turn the arriving log into clean tables."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tenderline.functions.dates import day_of
-from tenderline.functions.sql import case, named, struct
 from tenderline.functions.text import fold
 from tenderline.operators.skew import lookup
 from tenderline.settings import Settings
@@ -39,7 +38,7 @@ class LogIngestJob(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.selectExpr("*", f"{day_of('logged_at')} AS log_date")
+        return stream.withColumn("log_date", F.to_date("logged_at"))
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         name = batch_name(batch_id)
@@ -54,20 +53,20 @@ class LogIngestJob(StreamJob):
 
     def result(self) -> DataFrame:
         """The number of landed rows per day and outcome."""
-        accepted = self.accepted.read().selectExpr("log_date", "'accepted' AS outcome")
+        accepted = self.accepted.read().select("log_date", F.lit("accepted").alias("outcome"))
         landed = accepted.unionByName(self.quarantine.read().select("log_date", "outcome"))
-        return landed.groupBy("log_date", "outcome").agg(*named(log_rows="count(*)"))
+        return landed.groupBy("log_date", "outcome").agg(F.count("*").alias("log_rows"))
 
     def _refused(self, rows: DataFrame, batch: DataFrame) -> DataFrame:
-        activities = self.tables.reopened().activity.selectExpr("activity_id", "true AS is_known")
-        outcome = case(
-            ("activity_id IS NULL", "'no_activity_id'"),
-            ("logged_at IS NULL", "'no_time'"),
-            ("coalesce(rtrim(field_name), '') = ''", "'no_field'"),
-            ("is_known IS NULL", "'unknown_activity'"),
+        activities = self.tables.reopened().activity.select("activity_id", F.lit(True).alias("is_known"))
+        outcome = (
+            F.when(F.isnull("activity_id"), "no_activity_id")
+            .when(F.isnull("logged_at"), "no_time")
+            .when(F.isnull("field_name") | (F.rtrim("field_name") == ""), "no_field")
+            .when(F.isnull("is_known"), "unknown_activity")
         )
         checked = lookup(rows, matching(activities, batch, "activity_id"), "activity_id", "left")
-        return checked.selectExpr(*LANDED_COLUMNS, f"{outcome} AS outcome").where("outcome IS NOT NULL")
+        return checked.select(*LANDED_COLUMNS, outcome.alias("outcome")).where("outcome IS NOT NULL")
 
     def _not_quarantined(self, rows: DataFrame) -> DataFrame:
         return rows.distinct().join(self.quarantine.read(), "log_id", "left_anti")
@@ -82,12 +81,12 @@ class FieldValuesJob(AggregateJob):
         self.table = self.keyed_table("field_values", FIELD_COLUMNS, keys)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        change = struct("logged_at", "log_id", "account", current_value="new_value")
+        change = F.struct("logged_at", "log_id", "account", F.col("new_value").alias("current_value"))
         return (
             stream.where("activity_id IS NOT NULL AND field_name IS NOT NULL")
-            .groupBy("activity_id", *named(field_name=fold("field_name")))
-            .agg(*named(latest=f"max({change})"))
-            .selectExpr("activity_id", "field_name", "latest.*")
+            .groupBy("activity_id", fold("field_name").alias("field_name"))
+            .agg(F.max(change).alias("latest"))
+            .select("activity_id", "field_name", "latest.*")
         )
 
     def result(self) -> DataFrame:

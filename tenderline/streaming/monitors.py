@@ -1,14 +1,14 @@
 """Running views of throughput, turnaround and delay, corrected whenever a late row arrives."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tenderline import vocabulary as v
-from tenderline.functions.dates import day_of
+from tenderline.functions.columns import named, translate
 from tenderline.functions.log import enters
-from tenderline.functions.sql import aliased, is_in, literal, named, only_if, struct, translate
 from tenderline.operators.events import listed_state_entries
-from tenderline.operators.history import IS_DATED_FORECAST, MILESTONE, VERSION_ORDER
-from tenderline.operators.relations import of_kind
+from tenderline.operators.hierarchy import ids_of_kind
+from tenderline.operators.history import MILESTONE, VERSION_ORDER, dated_forecasts, of_cards
 from tenderline.operators.sequences import with_previous
 from tenderline.operators.skew import lookup
 from tenderline.settings import Settings
@@ -34,15 +34,15 @@ class DailyTransitionsJob(StreamJob):
         self.counts = self.keyed_table("counts", count, list(self.GROUP))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return listed_state_entries(stream, self.tables.codes.states.codes).selectExpr(
-            "log_id", "state_code", *aliased(purchase_id="activity_id", log_date=day_of("logged_at"))
+        return listed_state_entries(stream, self.tables.codes.states.codes).select(
+            "log_id", "state_code", *named(purchase_id=F.col("activity_id"), log_date=F.to_date("logged_at"))
         )
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         owners = self.tables.reopened().purchase.select("purchase_id", "owner_code")
         entries = accumulate(self.entries, batch_id, lookup(batch, owners, "purchase_id"), "log_date")
         counts = entries.groupBy(*self.GROUP).agg(
-            *named(entries="count(*)", purchases="count(DISTINCT purchase_id)")
+            F.count("*").alias("entries"), F.count_distinct("purchase_id").alias("purchases")
         )
         self.counts.upsert(batch_id, counts)
 
@@ -77,28 +77,22 @@ class ApprovalTimesJob(StreamJob):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         events = accumulate(self.events, batch_id, batch, "request_id")
-        sent = (
-            events.where(f"state_code = {State.ON_AGREEMENT}")
-            .groupBy("request_id")
-            .agg(*named(sent_at="min(logged_at)"))
-        )
-        is_decision = f"state_code != {State.ON_AGREEMENT} AND logged_at >= sent_at"
-        decision = only_if(is_decision, struct("logged_at", "log_id", "state_code"))
-        requests = of_kind(self.tables.reopened().activity, "request").selectExpr(
-            "activity_id AS request_id"
-        )
-        outcome = translate("decision.state_code", self.OUTCOMES, "STRING")
+        is_sent = F.col("state_code") == State.ON_AGREEMENT
+        sent = events.where(is_sent).groupBy("request_id").agg(F.min("logged_at").alias("sent_at"))
+        is_decision = ~is_sent & (F.col("logged_at") >= F.col("sent_at"))
+        requests = ids_of_kind(self.tables.reopened().activity, "request", "request_id")
+        outcome = translate(F.col("decision.state_code"), self.OUTCOMES, "string")
         times = (
             lookup(events, sent, "request_id")
             .groupBy("request_id", "sent_at")
-            .agg(*named(decision=f"min({decision})"))
+            .agg(F.min(F.when(is_decision, F.struct("logged_at", "log_id", "state_code"))).alias("decision"))
             .join(matching(requests, batch, "request_id"), "request_id")
-            .selectExpr(
+            .select(
                 "request_id",
                 "sent_at",
-                "decision.logged_at AS decided_at",
-                f"coalesce({outcome}, 'open') AS outcome",
-                f"datediff({day_of('decided_at')}, {day_of('sent_at')}) AS turnaround_days",
+                F.col("decision.logged_at").alias("decided_at"),
+                F.coalesce(outcome, F.lit("open")).alias("outcome"),
+                F.datediff(F.to_date("decision.logged_at"), F.to_date("sent_at")).alias("turnaround_days"),
             )
         )
         self.times.upsert(batch_id, times)
@@ -123,35 +117,27 @@ class SilencesJob(AggregateJob):
         self.quiet_days = quiet_days
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        day = day_of("logged_at")
+        day = F.to_date("logged_at")
         return (
             stream.where("activity_id IS NOT NULL AND logged_at IS NOT NULL")
-            .selectExpr("activity_id", *aliased(day=day, is_ending=enters(*v.PURCHASE_ENDINGS)))
+            .select("activity_id", *named(day=day, ended_on=F.when(enters(*v.PURCHASE_ENDINGS), day)))
             .groupBy("activity_id")
-            .agg(
-                *named(
-                    active_days="sort_array(collect_set(day))",
-                    ended_on=f"min({only_if('is_ending', 'day')})",
-                )
-            )
+            .agg(F.sort_array(F.collect_set("day")).alias("active_days"), F.min("ended_on").alias("ended_on"))
         )
 
     def result(self) -> DataFrame:
         """One row per silence. `resumed_on` is null for one that lasts until today."""
-        last_day = f"least(ended_on, {literal(self.settings.today)})"
+        last_day = F.least("ended_on", F.lit(self.settings.today))
+        resumed_on = F.get("days", F.col("position") + 1)
+        quiet_days = F.datediff(F.coalesce(resumed_on, last_day), "quiet_since")
         return (
             self.table.read()
             .withColumnRenamed("activity_id", "purchase_id")
             .join(self.tables.reopened().purchase, "purchase_id", "left_semi")
-            .selectExpr("*", f"filter(active_days, day -> day <= {last_day}) AS days")
-            .selectExpr("*", "posexplode_outer(days) AS (position, quiet_since)")
-            .selectExpr(
-                "purchase_id",
-                "quiet_since",
-                "get(days, position + 1) AS resumed_on",
-                f"datediff(coalesce(resumed_on, {last_day}), quiet_since) AS quiet_days",
-            )
-            .where(f"quiet_days > {self.quiet_days}")
+            .withColumn("days", F.filter("active_days", lambda day: day <= last_day))
+            .select("*", F.posexplode_outer("days").alias("position", "quiet_since"))
+            .where(quiet_days > self.quiet_days)
+            .select("purchase_id", "quiet_since", *named(resumed_on=resumed_on, quiet_days=quiet_days))
         )
 
 
@@ -180,19 +166,15 @@ class SlipAlertsJob(StreamJob):
         self.alerts = self.keyed_table("alerts", verdict, keys)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        planned = stream.where(f"{IS_DATED_FORECAST} AND {is_in('card_id', v.PLANNED_CARDS)}")
-        return planned.select(*self.FORECAST)
+        return dated_forecasts(of_cards(stream, *v.PLANNED_CARDS)).select(*self.FORECAST)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         forecasts = accumulate(self.forecasts, batch_id, batch, "purchase_id")
         verdicts = (
             with_previous(forecasts, MILESTONE, VERSION_ORDER, ["estimated_date", "indication"])
-            .where(f"indication = {v.LATER_THAN_PLAN}")
-            .selectExpr(
-                "*",
-                "previous.estimated_date AS previous_date",
-                "NOT previous.indication <=> indication AS is_raised",
-            )
+            .where(F.col("indication") == v.LATER_THAN_PLAN)
+            .withColumn("previous_date", F.col("previous.estimated_date"))
+            .withColumn("is_raised", ~F.equal_null("previous.indication", "indication"))
         )
         self.alerts.upsert(batch_id, verdicts)
 

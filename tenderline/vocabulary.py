@@ -1,6 +1,6 @@
 """The fixed codes and names of the purchase workflow."""
 
-from enum import IntEnum
+from enum import IntEnum, StrEnum, auto
 
 MILLION = 1_000_000
 
@@ -66,11 +66,6 @@ LATE_CHANGE_THREADS = ("zni34", "zniExpert34Negative", "zniExpert34Positive", "z
 TENDER_CONTRACT_THREADS = ("zni45ProektGk", "zni45ProektGkDisagreements")
 DIRECT_CONTRACT_THREADS = ("zniEP34",)
 
-# Names of the states in which a purchase or a request is over.
-CANCELLED_PURCHASE_STATES = ("StateBasket", "StateCancelPurchase")
-ABANDONED_REQUEST_STATES = ("StateCanceled", "StateRejected")
-CLOSED_REQUEST_STATES = (*ABANDONED_REQUEST_STATES, "StateAgreed")
-
 # Verdicts on a request.
 WAITING = 0
 APPROVED = 1
@@ -85,6 +80,35 @@ CHECKPOINT_TEMPLATE = 50
 EXTERNAL_REVIEW_TAB = 3
 PLAN_VIEW = "?view=ContractCalendarPlanView"
 
+# The state of a card whose sitting is known to have taken place.
+CONFIRMED_CARD_STATE = 2
+
+
+class StateName(StrEnum):
+    """Names of the states of purchases and requests. Several codes may share one."""
+
+    CLASSIFIER_CHECK = "StateCheckClassificatorsCodes"
+    PRICE_MATCHING = "StateMatchingJIP"
+    DOCUMENTS = "StatePrepareSetOfDocuments"
+    BASKET = "StateBasket"
+    CANCELLED = "StateCancelPurchase"
+    DRAFT = "StateInitiation"
+    ON_AGREEMENT = "StateOnAgreement"
+    FIXING_REMARKS = "StateCheckFixRemarks"
+    AGREED_WITH_COMMENTS = "StateAgreedWithComments"
+    PAUSED = "StatePaused"
+    FINAL_DECISION = "StateFinalDecision"
+    VOTING = "StateVoteRG"
+    REJECTED = "StateRejected"
+    WITHDRAWN = "StateCanceled"
+    AGREED = "StateAgreed"
+
+
+CANCELLED_PURCHASE_STATES = (StateName.BASKET, StateName.CANCELLED)
+REWORKED_REQUEST_STATES = (StateName.PAUSED, StateName.AGREED_WITH_COMMENTS)
+ABANDONED_REQUEST_STATES = (StateName.WITHDRAWN, StateName.REJECTED)
+CLOSED_REQUEST_STATES = (*ABANDONED_REQUEST_STATES, StateName.AGREED)
+
 
 class State(IntEnum):
     """State codes, as the log records them."""
@@ -158,6 +182,9 @@ class Card(IntEnum):
 # Another system dates these two cards and writes them to the history.
 COMMITTEE_CARDS = (Card.COMMITTEE_GROUP, Card.COMMITTEE)
 
+# The scheduled sittings, which leave no evidence and become facts as their day passes.
+SITTING_CARDS = (Card.EXECUTIVE_REVIEW, Card.OVERSIGHT)
+
 # The cards that are measured against a plan.
 PLANNED_CARDS = (Card.NOTICE_PUBLISHED, Card.EXECUTION)
 
@@ -169,3 +196,26 @@ MARKER_CARDS = (
     Card.TENDER_MARKER,
     Card.CONTRACT_MARKER,
 )
+
+
+class Status(StrEnum):
+    """The five gates that can stop a purchase, and how a run ends for one that passes them."""
+
+    NOT_FOUND = auto()
+    EXCLUDED = auto()
+    CANCELLED = auto()
+    NO_PRICE = auto()
+    NO_START = auto()
+    ELIGIBLE = auto()
+    OK = auto()
+    FAILED = auto()
+
+
+class Error(StrEnum):
+    """Why a purchase's timeline breaks off."""
+
+    NOT_FOUND = auto()
+    MISSING_ANCHOR = auto()
+    MISSING_FACT_EVENT = auto()
+    MISSING_PLAN = auto()
+    MISSING_CALENDAR_ID = auto()

@@ -2,10 +2,12 @@ from datetime import date, datetime, timedelta
 from itertools import product
 
 import pytest
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tenderline.functions.calendar import WorkCalendar
-from tenderline.functions.dates import has_elapsed
-from tenderline.functions.sql import NO_DATE, aliased, bind, case, is_in, literal
+from tenderline.functions.columns import all_of, any_of, constant_array, is_in, nth, null, translate, using
+from tenderline.functions.dates import has_elapsed, wall_clock
 from tenderline.functions.text import link, matches
 from tests.dictionaries import calendar_rows
 from tests.support import frame, records
@@ -17,47 +19,49 @@ def calendar_of(rows: list[dict]) -> WorkCalendar:
     return WorkCalendar({row["calendar_date"]: row["working_date"] is not None for row in rows})
 
 
-def evaluate(spark, *expressions: str) -> list:
-    return list(spark.range(1).selectExpr(*expressions).first())
+def evaluate(spark, *columns: Column) -> list:
+    return list(spark.range(1).select([column.alias(f"c{n}") for n, column in enumerate(columns)]).first())
 
 
-def day(text: str) -> str:
-    return f"DATE '2021-{text}'"
+def day(text: str) -> Column:
+    return F.lit(date.fromisoformat(f"2021-{text}"))
 
 
 def test_calendar_gives_the_hand_worked_dates(spark):
     calendar = calendar_of(calendar_rows(date(2021, 1, 1), date(2022, 12, 31), [date(2021, 6, 14)]))
-    expected = {
-        calendar.add(1, day("05-21")): "2021-05-24",
-        calendar.add(1, day("05-22")): "2021-05-24",
-        calendar.add(1, day("06-11")): "2021-06-15",
-        calendar.add(0, day("05-22")): "2021-05-22",
-        calendar.bump(day("05-21"), TODAY): "2021-05-24",
-        calendar.bump(day("05-22"), TODAY): "2021-05-22",
-        calendar.rebase(2, day("05-10"), TODAY): "2021-05-25",
-        calendar.rebase(2, day("05-26"), TODAY): "2021-05-28",
-        calendar.next_weekly_slot(day("05-24")): "2021-05-31",
-        calendar.next_weekly_slot(day("06-13")): "2021-06-15",
-        calendar.next_half_month_slot(day("05-14")): "2021-05-17",
-        calendar.next_half_month_slot(day("05-15")): "2021-06-01",
-        calendar.next_half_month_slot(day("12-31")): "2022-01-03",
-        calendar.add_duration(day("05-21"), "3", "1"): "2021-05-26",
-        calendar.add_duration(day("05-21"), "-3", "2"): "2021-05-18",
-    }
-    assert [str(found) for found in evaluate(spark, *expected)] == list(expected.values())
+    cases = [
+        (calendar.add(1, day("05-21")), "2021-05-24"),
+        (calendar.add(1, day("05-22")), "2021-05-24"),
+        (calendar.add(1, day("06-11")), "2021-06-15"),
+        (calendar.add(0, day("05-22")), "2021-05-22"),
+        (calendar.bump(day("05-21"), TODAY), "2021-05-24"),
+        (calendar.bump(day("05-22"), TODAY), "2021-05-22"),
+        (calendar.rebase(2, day("05-10"), TODAY), "2021-05-25"),
+        (calendar.rebase(2, day("05-26"), TODAY), "2021-05-28"),
+        (calendar.next_weekly_slot(day("05-24")), "2021-05-31"),
+        (calendar.next_weekly_slot(day("06-13")), "2021-06-15"),
+        (calendar.next_half_month_slot(day("05-14")), "2021-05-17"),
+        (calendar.next_half_month_slot(day("05-15")), "2021-06-01"),
+        (calendar.next_half_month_slot(day("12-31")), "2022-01-03"),
+        (calendar.add_duration(day("05-21"), F.lit(3), F.lit(1)), "2021-05-26"),
+        (calendar.add_duration(day("05-21"), F.lit(-3), F.lit(2)), "2021-05-18"),
+        (calendar.shared_by(lambda shared: shared.after(1, shared.roll(day("06-12")))), "2021-06-16"),
+    ]
+    columns, expected = zip(*cases)
+    assert [str(found) for found in evaluate(spark, *columns)] == list(expected)
 
 
 def test_calendar_keeps_a_null_date_null(spark):
-    calendar = calendar_of(calendar_rows(date(2021, 1, 1), date(2021, 12, 31)))
+    calendar, no_date = calendar_of(calendar_rows(date(2021, 1, 1), date(2021, 12, 31))), null("date")
     results = evaluate(
         spark,
-        calendar.add(1, NO_DATE),
-        calendar.roll(NO_DATE),
-        calendar.bump(NO_DATE, TODAY),
-        calendar.rebase(2, NO_DATE, TODAY),
-        calendar.next_weekly_slot(NO_DATE),
-        calendar.next_half_month_slot(NO_DATE),
-        calendar.between(NO_DATE, day("05-21")),
+        calendar.add(1, no_date),
+        calendar.roll(no_date),
+        calendar.bump(no_date, TODAY),
+        calendar.rebase(2, no_date, TODAY),
+        calendar.next_weekly_slot(no_date),
+        calendar.next_half_month_slot(no_date),
+        calendar.between(no_date, day("05-21")),
     )
     assert set(results) == {None}
 
@@ -70,14 +74,13 @@ def test_calendar_agrees_with_counting_days_one_by_one(spark, has_workdays):
     calendar, worked = WorkCalendar(listed), [d for d, is_worked in listed.items() if is_worked]
     days = [date(2021, 4, 25) + timedelta(offset) for offset in range(65)]
     starts, counts = zip(*product(days, [None, -1, 0, 1, 2, 30, 2**31 - 1]))
-    found = frame(spark, d=starts, n=counts).selectExpr(
-        "*",
-        *aliased(
-            added=calendar.add("CAST(n AS INT)", "d"),
-            rolled=calendar.roll("d"),
-            since=calendar.between(literal(TODAY), "d"),
-            until=calendar.between("d", literal(TODAY)),
-        ),
+    found = frame(spark, d=starts, n=counts).withColumns(
+        {
+            "added": calendar.add(F.col("n").cast("int"), F.col("d")),
+            "rolled": calendar.roll(F.col("d")),
+            "since": calendar.between(F.lit(TODAY), F.col("d")),
+            "until": calendar.between(F.col("d"), F.lit(TODAY)),
+        }
     )
     for row in records(found):
         start, count = row["d"], row["n"]
@@ -95,26 +98,44 @@ def test_calendar_refuses_a_span_too_long_to_index():
 
 
 def test_a_sitting_of_today_has_elapsed_only_once_confirmed(spark):
-    cases = [("05-20", "false"), ("05-21", "false"), ("05-21", "true"), ("05-22", "true")]
-    results = evaluate(spark, *(has_elapsed(day(text), TODAY, confirmed) for text, confirmed in cases))
+    cases = [("05-20", False), ("05-21", False), ("05-21", True), ("05-22", True)]
+    results = evaluate(spark, *(has_elapsed(day(text), TODAY, F.lit(confirmed)) for text, confirmed in cases))
     assert results == [True, False, True, False]
 
 
-def test_literals_survive_quotes_backslashes_and_variables(spark):
+def test_constants_survive_quotes_backslashes_and_variables(spark):
     # Made-up text that would break out of a carelessly quoted literal.
-    texts = ["ORG\\new\\table", "it's", "'); --", "${spark.app.name}", "100%_\\%", "Ünï\ncode"]
-    values = [*texts, -(2**63), TODAY, datetime(2021, 5, 21, 2, 30, 0, 1), None]
-    assert evaluate(spark, *map(literal, values)) == values
+    texts = ["ORG\\new\\table", "it's", "'); --", '"]', "${spark.app.name}", "100%_\\%", "Ünï\ncode", None]
+    numbers = [-(2**63), 2**63 - 1]
+    found = evaluate(spark, constant_array(texts, "string"), constant_array(numbers, "bigint"))
+    assert found == [texts, numbers]
+
+
+def test_a_wall_clock_time_is_not_shifted_by_the_time_zone(spark):
+    skipped_hour = datetime(2020, 9, 27, 2, 30, 0, 1)
+    found = evaluate(spark, wall_clock(skipped_hour), wall_clock(TODAY))
+    assert found == [skipped_hour, datetime(2021, 5, 21)]
 
 
 def test_text_matches_ignoring_case_and_trailing_spaces_only(spark):
-    texts = ["True", "TRUE  ", " true", "true\t", None]
-    assert evaluate(spark, *(matches(literal(text), "true") for text in texts)) == [True, True, False, False, None]
+    expected = {"True": True, "TRUE  ": True, " true": False, "true\t": False, None: None}
+    assert evaluate(spark, *(matches(F.lit(text), "true") for text in expected)) == list(expected.values())
 
 
 def test_a_link_needs_a_code(spark):
-    assert evaluate(spark, link("'A 1'", "forms/", "?view"), link("NULL", "forms/")) == ["forms/A 1?view", None]
+    links = evaluate(spark, link(F.lit("A 1"), "forms/", "?view"), link(null("string"), "forms/"))
+    assert links == ["forms/A 1?view", None]
 
 
 def test_combinators_handle_their_empty_cases(spark):
-    assert evaluate(spark, is_in("1", []), case(otherwise=3), bind("x", "2 + 3", "x * x")) == [False, 3, 25]
+    results = evaluate(spark, is_in("id", []), all_of([]), any_of([]), translate(F.lit(1), {}, "string"))
+    assert results == [False, True, False, None]
+
+
+def test_a_value_in_use_is_evaluated_once(spark):
+    assert evaluate(spark, using(F.rand(), lambda drawn: drawn - drawn)) == [0.0]
+
+
+def test_nth_evaluates_only_the_chosen_option(spark):
+    options = [*map(F.lit, "abcd"), F.raise_error("evaluated")]
+    assert [row[0] for row in spark.range(4).select(nth(F.col("id"), options)).collect()] == list("abcd")
