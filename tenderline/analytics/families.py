@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderline.functions.columns import named
 from tenderline.operators.graph import connected_components
 from tenderline.operators.hierarchy import ids_of_kind
 from tenderline.operators.relational import union_all
@@ -37,6 +38,6 @@ def families(tables: Tables) -> DataFrame:
 
 def _stars(sharing: DataFrame, key: str, hot: HotKeys | None = None) -> DataFrame:
     """Link the purchases that share a `key` to the lowest of them, not each to each."""
-    centres = sharing.groupBy(key).agg(F.min("purchase_id").alias("first"), F.max("purchase_id").alias("last"))
+    centres = sharing.groupBy(key).agg(*named(first=F.min("purchase_id"), last=F.max("purchase_id")))
     linked = lookup(sharing, centres.where("first != last"), key, hot=hot)
     return linked.select("purchase_id", "first").toDF("a", "b")

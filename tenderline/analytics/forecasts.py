@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderline import vocabulary as v
-from tenderline.functions.columns import constant_array, holds, named, or_zero
+from tenderline.functions.columns import constant_array, holds, named, or_zero, translate
 from tenderline.functions.dates import plan_distance, plan_indication
 from tenderline.functions.purchases import is_single_supplier
 from tenderline.operators.amounts import money_total, priced_purchases
@@ -153,9 +153,10 @@ def observed_lead_times(tables: Tables, prior_weight: int = 10) -> DataFrame:
     cards = sorted({*FIXED_LEADS, *(anchor for anchor, _ in FIXED_LEADS.values())})
     done_on = {card: F.max(F.when(F.col("card_id") == card, F.col("fact_date"))) for card in cards}
     steps = [
-        F.struct(named(card_id=F.lit(card), rule_days=F.lit(days), began=done_on[anchor], ended=done_on[card]))
-        for card, (anchor, days) in FIXED_LEADS.items()
+        F.struct(named(card_id=F.lit(card), began=done_on[anchor], ended=done_on[card]))
+        for card, (anchor, _) in FIXED_LEADS.items()
     ]
+    rule_days = translate(F.col("card_id"), {card: days for card, (_, days) in FIXED_LEADS.items()}, "int")
     by_owner = (
         current_facts(of_cards(tables.forecast_history, *cards))
         .groupBy("purchase_id")
@@ -163,7 +164,7 @@ def observed_lead_times(tables: Tables, prior_weight: int = 10) -> DataFrame:
         .join(tables.purchase, "purchase_id")
         .select("owner_code", F.inline("steps"))
         .where("ended >= began")
-        .groupBy("card_id", "owner_code", "rule_days")
+        .groupBy("card_id", "owner_code", rule_days.alias("rule_days"))
         .agg(
             F.count("*").alias("observations"),
             F.sum(tables.calendar.between(F.col("began"), F.col("ended"))).alias("total"),

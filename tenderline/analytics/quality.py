@@ -40,7 +40,8 @@ def input_profile(tables: Tables) -> DataFrame:
 
     def profile(name: str) -> DataFrame:
         key = next(iter(SCHEMAS[name]))
-        not_live = F.count_if(~holds(~F.col("is_deleted"))) if "is_deleted" in SCHEMAS[name] else null("bigint")
+        is_live = holds(~F.col("is_deleted"))
+        not_live = F.count_if(~is_live) if "is_deleted" in SCHEMAS[name] else null("bigint")
         return tables[name].agg(
             F.lit(name).alias("table_name"),
             F.lit(source_of(name)).alias("source"),

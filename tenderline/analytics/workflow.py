@@ -157,11 +157,12 @@ def remaining_days(tables: Tables, sweeps: int = 50) -> DataFrame:
     between two states once so that a looping purchase cannot dominate. A chain has at most one
     entry per pair of listed states, and is solved in its own row by `sweeps` value iterations.
     """
-    entries = listed_state_entries(tables.activity_log, tables.codes.states.codes)
+    log = tables.activity_log
+    entries = listed_state_entries(log, tables.codes.states.codes)
     source, target = F.col("previous.state_code"), F.col("state_code")
     days = F.datediff(F.to_date("logged_at"), F.to_date("previous.logged_at"))
     first_moves = (
-        with_previous(entries, ACTIVITY, LOG_ORDER, ["state_code", "logged_at"], _busiest(tables.activity_log))
+        with_previous(entries, ACTIVITY, LOG_ORDER, ["state_code", "logged_at"], _busiest(log))
         .where((source != target) & ~is_in(source, PURCHASE_ENDINGS))
         .groupBy("activity_id", *named(source=source, target=target))
         .agg(F.min_by(days, F.struct(*LOG_ORDER)).alias("days"))

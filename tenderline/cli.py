@@ -7,8 +7,13 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime
 
+from pyspark.sql import DataFrame
+
 from tenderline.analytics.quality import check_references, input_profile
+from tenderline.functions.text import matches
 from tenderline.operators.changes import changed_since
+from tenderline.operators.headers import purchase_codes
+from tenderline.operators.history import SERIES, named_timeline
 from tenderline.plans.refresh import ForecastError, refresh, refresh_codes
 from tenderline.plans.upkeep import compact
 from tenderline.queries.catalog import QUERIES
@@ -53,7 +58,8 @@ def _query(options: Namespace) -> None:
     """Run a ready-made query."""
     query = QUERIES[options.name]
     takes_settings = "settings" in inspect.signature(query).parameters
-    rows = query(build_session(), options.input, **({"settings": _settings(options)} if takes_settings else {}))
+    parameters = {"settings": _settings(options)} if takes_settings else {}
+    rows = query(build_session(), options.input, **parameters)
     if options.output:
         rows.write.parquet(options.output)
     else:
@@ -82,6 +88,15 @@ def _refresh(options: Namespace) -> None:
         result.raise_on_error()
 
 
+def _show(options: Namespace) -> None:
+    """Print the stored timeline of the purchase with a code."""
+    tables = _tables(options)
+    chosen = purchase_codes(tables).where(matches("code", options.code))
+    history = _history(tables, options).join(chosen, "purchase_id", "left_semi")
+    timeline = named_timeline(history, tables.codes, tables.card_state)
+    timeline.orderBy(*SERIES).show(options.rows, truncate=False)
+
+
 def _stream(options: Namespace) -> None:
     """Start or resume a streaming job."""
     tables = _tables(options)
@@ -93,20 +108,25 @@ def _stream(options: Namespace) -> None:
 
 def _compact(options: Namespace) -> None:
     """Write the history without its repeated versions as a new store."""
-    tables = _tables(options)
+    kept = compact(_history(_tables(options), options), options.output)
+    print(f"{kept.count()} rows kept")
+
+
+def _history(tables: Tables, options: Namespace) -> DataFrame:
     history = tables.forecast_history
-    if options.store:
-        history = HistoryStore(tables.spark, options.store, history).read()
-    print(f"{compact(history, options.output).count()} rows kept")
+    return HistoryStore(tables.spark, options.store, history).read() if options.store else history
 
 
 def _tables(options: Namespace) -> Tables:
-    return Tables.from_parquet(build_session(), options.input, options.catalog).validate()
+    tables = Tables.from_parquet(build_session(), options.input, options.catalog)
+    if options.card_state:
+        tables = tables.replace(card_state=tables.spark.read.parquet(options.card_state))
+    return tables.validate()
 
 
 def _settings(options: Namespace) -> Settings:
     settings = Settings.from_toml(options.settings) if options.settings else SETTINGS
-    return replace(settings, today=options.today or settings.today)
+    return replace(settings, today=options.today, follows_clock=False) if options.today else settings
 
 
 def _parser() -> ArgumentParser:
@@ -124,6 +144,7 @@ def _parser() -> ArgumentParser:
     inputs.add_argument("--today", type=date.fromisoformat, help="the day to run for")
     two_sources = ArgumentParser(add_help=False, parents=[inputs])
     two_sources.add_argument("--catalog", help="folder of the lot catalog, if it is not in --input")
+    two_sources.add_argument("--card-state", help="Parquet table of card states that confirm sittings")
 
     command(_list)
 
@@ -141,10 +162,15 @@ def _parser() -> ArgumentParser:
     chosen.add_argument("--code", action="append", help="only the purchase with this code; may be repeated")
     chosen.add_argument("--changed-since", type=datetime.fromisoformat, help="only purchases changed since")
 
+    show = command(_show, two_sources)
+    show.add_argument("code")
+    show.add_argument("--store", help="history store whose added rows are included")
+    show.add_argument("--rows", type=int, default=200, help="the most rows to print")
+
     stream = command(_stream, two_sources)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--folder", required=True, help="folder of the job's checkpoint and tables")
-    stream.add_argument("--every", help="time between batches, such as '1 minute'; default: catch up and stop")
+    stream.add_argument("--every", help="time between batches, as '1 minute'; default: catch up and stop")
     stream.add_argument("--files-per-batch", type=int, default=1000)
 
     compacting = command(_compact, two_sources)

@@ -1,6 +1,5 @@
 """Working-day arithmetic as constant-time array lookups."""
 
-from bisect import bisect_right
 from collections.abc import Callable, Mapping
 from copy import copy
 from datetime import date, timedelta
@@ -26,8 +25,7 @@ class WorkCalendar:
     """
 
     def __init__(self, is_worked: Mapping[date, bool]):
-        self._is_worked = dict(is_worked)
-        self._workdays = sorted(day for day, worked in is_worked.items() if worked)
+        self._days = frozenset(is_worked.items())
         first = min(is_worked, default=EPOCH)
         self._length = (max(is_worked, default=EPOCH) - first).days + 1
         if self._length > MAX_CALENDAR_DAYS:
@@ -39,11 +37,17 @@ class WorkCalendar:
         arrays = {
             "passed": passed,
             "passed_if_listed": [count if day in is_worked else None for day, count in zip(days, passed)],
-            "epoch_days": [None, *((day - EPOCH).days for day in self._workdays)],
+            "epoch_days": [None, *((day - EPOCH).days for day in days if is_worked.get(day))],
         }
         self._index = F.struct(named(**{name: constant_array(arrays[name], "int") for name in arrays}))
         self._origin = F.lit(days[0])
 
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, WorkCalendar) and self._days == other._days
+
+    def __hash__(self) -> int:
+        return hash(self._days)
+
     @classmethod
     def read(cls, work_calendar: DataFrame) -> "WorkCalendar":
         """Index the `work_calendar` table, in which a working day is its own `working_date`."""
@@ -109,18 +113,13 @@ class WorkCalendar:
         in_workdays = F.when(calendar_code == WORKDAY_CALENDAR, self.add(duration, day))
         return in_workdays.when(calendar_code.isNotNull(), F.date_add(day, duration))
 
-    def bump(self, day: Column, today: date) -> Column:
+    def bump(self, day: Column, today: Column | date) -> Column:
         """Move a `day` that is today or past to the next working day; keep any other."""
-        return F.when(day <= today, self._workday_after(today)).otherwise(day)
+        return F.when(day <= today, self.after(1, F.lit(today))).otherwise(day)
 
-    def rebase(self, count: Column | int, day: Column, today: date) -> Column:
+    def rebase(self, count: Column | int, day: Column, today: Column | date) -> Column:
         """Add working days to `day`, or to `today` if `day` has passed. Null stays null."""
         return self.add(count, F.when(day <= today, today).otherwise(day))
 
     def _listed_ordinal(self, day: Column) -> Column:
         return F.get(self._index.passed_if_listed, F.datediff(day, self._origin))
-
-    def _workday_after(self, day: date) -> date | None:
-        position = bisect_right(self._workdays, day)
-        exists = day in self._is_worked and position < len(self._workdays)
-        return self._workdays[position] if exists else None

@@ -1,6 +1,7 @@
 """The dictionaries of states, money configs, threads, cards and examination statuses."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -11,25 +12,25 @@ from tenderline.functions.text import fold, folded
 MAX_CODES = 10_000
 
 
+@dataclass(frozen=True)
 class CodeList:
-    """Entries of one dictionary, and expressions over the `column` that holds their codes.
+    """The `entries` of one dictionary, and expressions over the `column` that holds their codes.
 
     Names are resolved to codes while the plan is built. The large tables are then filtered by
     integer, which reaches the Parquet scan, instead of being joined to the dictionary.
     """
 
-    def __init__(self, entries: Iterable[Row], column: str):
-        self._entries = sorted(entries, key=lambda entry: entry.code)
-        self._column = column
+    entries: tuple[Row, ...]
+    column: str
 
     @property
     def codes(self) -> list[int]:
-        """The codes of these entries, in ascending order."""
-        return [entry.code for entry in self._entries]
+        """The codes of these entries."""
+        return [entry.code for entry in self.entries]
 
     def where(self, keep: Callable[[Row], bool]) -> "CodeList":
         """The entries that `keep` accepts."""
-        return CodeList(filter(keep, self._entries), self._column)
+        return CodeList(tuple(filter(keep, self.entries)), self.column)
 
     def live(self) -> "CodeList":
         """The entries known not to be deleted. A null flag is not live."""
@@ -47,7 +48,7 @@ class CodeList:
 
     def contains(self, code: Column | None = None) -> Column:
         """Whether a row's code, or else `code`, is that of one of these entries."""
-        return is_in(self._column if code is None else code, self.codes)
+        return is_in(self.column if code is None else code, self.codes)
 
     def name(self) -> Column:
         """The name of a row's code as it is stored; null if the code is not among these entries."""
@@ -62,22 +63,19 @@ class CodeList:
         return self._attribute(attribute, "int", code)
 
     def _attribute(self, attribute: str, data_type: str, code: Column | None = None) -> Column:
-        values = {entry.code: entry[attribute] for entry in self._entries}
-        return translate(F.col(self._column) if code is None else code, values, data_type)
+        values = {entry.code: entry[attribute] for entry in self.entries}
+        return translate(F.col(self.column) if code is None else code, values, data_type)
 
 
+@dataclass(frozen=True)
 class CodeBook:
     """The five dictionaries of the `code_list` table."""
 
-    def __init__(self, entries: list[Row]):
-        def listed(name: str, column: str) -> CodeList:
-            return CodeList((entry for entry in entries if entry.folded_list == name), column)
-
-        self.states = listed("state", "state_code")
-        self.configs = listed("config", "config_code")
-        self.threads = listed("thread", "thread_code")
-        self.cards = listed("card", "card_id")
-        self.examination_statuses = listed("exam_status", "status_code")
+    states: CodeList
+    configs: CodeList
+    threads: CodeList
+    cards: CodeList
+    examination_statuses: CodeList
 
     @classmethod
     def read(cls, code_list: DataFrame) -> "CodeBook":
@@ -86,7 +84,18 @@ class CodeBook:
         entries = code_list.withColumns(comparable).take(MAX_CODES + 1)
         if len(entries) > MAX_CODES:
             raise ValueError(f"code_list has more than {MAX_CODES} entries")
-        return cls(entries)
+        entries.sort(key=lambda entry: entry.code)
+
+        def listed(name: str, column: str) -> CodeList:
+            return CodeList(tuple(entry for entry in entries if entry.folded_list == name), column)
+
+        return cls(
+            states=listed("state", "state_code"),
+            configs=listed("config", "config_code"),
+            threads=listed("thread", "thread_code"),
+            cards=listed("card", "card_id"),
+            examination_statuses=listed("exam_status", "status_code"),
+        )
 
     def is_state(self, *names: str) -> Column:
         """Whether a row's `state_code` goes by one of `names`."""
@@ -94,7 +103,7 @@ class CodeBook:
 
     def has_state(self) -> Column:
         """Whether a row's `state_code` stands for a state; never null. One without a name does not."""
-        return holds(self.states.not_named().contains())
+        return holds(self.states.where(lambda state: state.sys_name is not None).contains())
 
     def is_thread(self, *names: str) -> Column:
         """Whether a row's `thread_code` goes by one of `names`."""

@@ -66,7 +66,7 @@ def nth(place: Column, options: Sequence[Column], first: int = 0) -> Column:
 
 def using(value: Column, build: Callable[[Column], Column]) -> Column:
     """What `build` makes of `value`, which is planned and evaluated once however often it is used."""
-    return F.transform(F.array(value), lambda bound: build(bound))[0]
+    return F.aggregate(F.array(), value, lambda kept, _: kept, lambda kept: build(kept))
 
 
 def constant_array(values: Iterable[int | str | None], element_type: str) -> Column:

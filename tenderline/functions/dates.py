@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tenderline.vocabulary import LATER_THAN_PLAN, WITHIN_PLAN
 
 
-def has_elapsed(day: Column, today: date, is_confirmed: Column) -> Column:
+def has_elapsed(day: Column, today: Column | date, is_confirmed: Column) -> Column:
     """Whether a sitting on `day` has taken place: it is past, or it is today and confirmed."""
     return (day < today) | ((day == today) & is_confirmed)
 

@@ -16,11 +16,11 @@ from tenderline.functions.calendar import WorkCalendar
 from tenderline.functions.columns import all_of, holds, named, or_zero
 from tenderline.operators.history import MILESTONE
 from tenderline.operators.skew import lookup
-from tenderline.plans.timeline import outcomes
+from tenderline.plans.timeline import case_files, entries
 from tenderline.settings import Settings
 from tenderline.sources.scratch import materialize
 from tenderline.sources.tables import Tables
-from tenderline.vocabulary import FACT, FORECAST, Card
+from tenderline.vocabulary import FACT, FORECAST, SIDE_CARDS, Card
 
 REPLAY_EVERY_DAYS = 14
 REPLAYS = 52
@@ -31,9 +31,6 @@ PACE_PRIOR_WEIGHT = 50
 QUANTILES = {"earliest": 0.1, "likely": 0.5, "latest": 0.9}
 SITUATION = ("card_id", "after_card_id", "is_stalled")
 
-# Change requests run beside the main line and say nothing about how far a purchase has come.
-SIDE_CARDS = (Card.EARLY_CHANGE, Card.LATE_CHANGE)
-
 
 def purchase_progress(tables: Tables, settings: Settings) -> DataFrame:
     """One row per purchase with the `cards` of its timeline, each with a fact or a rule's date."""
@@ -43,9 +40,9 @@ def purchase_progress(tables: Tables, settings: Settings) -> DataFrame:
         dates = named(fact_date=F.when(is_fact, day), rule_date=F.when(~is_fact, day))
         return F.struct(entry.card_id.alias("card_id"), *dates)
 
-    dated = F.filter("timeline", lambda entry: entry.date_type.isin(FORECAST, FACT))
+    dated = F.filter(entries(tables, settings), lambda entry: entry.date_type.isin(FORECAST, FACT))
     progress = (
-        outcomes(tables, settings)
+        case_files(tables, settings)
         .withColumn("cards", F.transform(dated, card))
         .select(
             "purchase_id",

@@ -1,6 +1,6 @@
 """Which purchases a change affects, and which rows a refresh of those purchases reads."""
 
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +27,8 @@ ACTIVITY_KEYS = {
 }
 
 
-def changed_since(tables: Tables, since: datetime) -> DataFrame:
-    """The purchases with a change at or after `since`, with a flag for each source of change."""
+def changed_since(tables: Tables, since: date) -> DataFrame:
+    """The purchases with a change from the day or time `since` on, with a flag for each source."""
 
     def latest(rows: DataFrame, key: str, time: str) -> DataFrame:
         recent = rows.where(F.isnotnull(key) & (F.col(time) >= wall_clock(since)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tenderline.functions.columns import named
 from tenderline.operators.skew import find_hot_keys, join_many, lookup
-from tenderline.sources.scratch import materialize
+from tenderline.sources.scratch import materialize, materialize_all
 
 LONGEST_SHORTCUT = 2**30
 
@@ -32,18 +32,21 @@ def shortest_depths(seeds: DataFrame, steps: DataFrame) -> DataFrame:
     at most one into each node, that double in length, so deep trees take few passes.
     """
     one_edge = F.lit(1).cast("bigint")
-    steps = materialize(steps.where("node != target").distinct().withColumn("length", one_edge), "steps")
+    seeds, steps = materialize_all(
+        seeds=seeds.distinct().withColumn("depth", one_edge),
+        steps=steps.where("node != target").distinct().withColumn("length", one_edge),
+    )
+    # Most seeds lead nowhere, and stay out of the passes.
+    reached = lookup(seeds, steps.select("node").distinct(), "node", "left_semi")
     shortcuts = steps.groupBy("target", "length").agg(F.min("node").alias("node"))
-    reached = materialize(seeds.distinct().withColumn("depth", one_edge), "reached")
-    moves, length = steps, 1
+    moves = steps
     while True:
-        reached = materialize(_advance(reached, moves), "reached")
+        reached, shortcuts = materialize_all(reached=_advance(reached, moves), shortcuts=_doubled(shortcuts))
         if reached.where("is_closer").isEmpty():
-            return reached.select("origin", "node", "depth")
-        moves, length = steps, length * 2
-        if length <= LONGEST_SHORTCUT:
-            shortcuts = materialize(_doubled(shortcuts), "shortcuts")
-            moves = steps.unionByName(shortcuts)
+            break
+        moves = steps.unionByName(shortcuts)
+    found = seeds.unionByName(reached.drop("is_closer"))
+    return found.groupBy("origin", "node").agg(F.min("depth").alias("depth"))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -83,5 +86,6 @@ def _advance(reached: DataFrame, moves: DataFrame) -> DataFrame:
 
 def _doubled(shortcuts: DataFrame) -> DataFrame:
     earlier = shortcuts.select("node", "target").toDF("start", "node")
-    joined = lookup(shortcuts, earlier, "node").where("start != target")
-    return joined.select("start", "target", 2 * F.col("length")).toDF("node", "target", "length")
+    joined = lookup(shortcuts.where(F.col("length") < LONGEST_SHORTCUT), earlier, "node")
+    longer = joined.where("start != target")
+    return longer.select("start", "target", 2 * F.col("length")).toDF("node", "target", "length")

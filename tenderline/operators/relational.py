@@ -17,6 +17,17 @@ def pick_one(rows: DataFrame, keys: Sequence[str], rank: Sequence[str]) -> DataF
     return rows.groupBy(*keys).agg(best.alias("best")).select(*keys, "best.*")
 
 
+def attach(rows: DataFrame, key: str, *summaries: DataFrame) -> DataFrame:
+    """Left-join `summaries`, which like `rows` hold one row per `key`, in a single stage.
+
+    An aggregate is already partitioned by its key, so merging it costs no shuffle. A broadcast would
+    add a stage for each, and leave all the work that follows to the few tasks that read `rows`.
+    """
+    for summary in summaries:
+        rows = rows.join(summary.hint("merge"), key, "left")
+    return rows
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of `frames`, with columns matched by name."""
     return reduce(lambda left, right: left.unionByName(right), frames)

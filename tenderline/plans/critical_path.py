@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderline.plans.timeline import outcomes
+from tenderline.plans.timeline import case_files, entries, outcomes
 from tenderline.settings import Settings
 from tenderline.sources.tables import Tables
 from tenderline.vocabulary import FORECAST, Status
@@ -29,7 +29,7 @@ def critical_paths(tables: Tables, settings: Settings) -> DataFrame:
 
     position, day, final = F.col("position"), F.col("step.estimated_date"), F.element_at("chain", -1)
     return (
-        outcomes(tables, settings, traced=True)
+        outcomes(case_files(tables, settings), entries(tables, settings, traced=True))
         .select("purchase_id", "status", F.aggregate(forecasts, no_steps, extend_backwards).alias("chain"))
         .select("*", F.posexplode_outer("chain").alias("position", "step"))
         .where(position.isNotNull())

@@ -18,6 +18,7 @@ from tenderline.operators.amounts import amounts
 from tenderline.operators.checkpoints import execution_dates
 from tenderline.operators.events import Event, event_digest
 from tenderline.operators.lots import with_lots
+from tenderline.operators.relational import attach
 from tenderline.settings import Settings
 from tenderline.sources.tables import Tables
 from tenderline.vocabulary import Card, StateName
@@ -100,14 +101,7 @@ def gather(tables: Tables, settings: Settings, needs: Collection[Need] = ALL_NEE
         summaries.append(_newest_requests(tables, digest, kinds))
 
     rows = with_lots(tables.purchase, tables.lot_export) if Source.LOTS in needs else tables.purchase
-    for summary in summaries:
-        rows = rows.join(summary, "purchase_id", "left")
-    return rows
-
-
-def is_confirmed(tables: Tables, sitting: Card) -> Column:
-    """Whether someone has confirmed that `sitting` took place. Without card states, nobody has."""
-    return F.lit(False) if tables.card_state is None else F.array_contains("confirmed_sittings", sitting)
+    return attach(rows, "purchase_id", *summaries)
 
 
 def _confirmed_sittings(card_state: DataFrame) -> DataFrame:
@@ -126,11 +120,8 @@ def _newest_requests(tables: Tables, digest: DataFrame, kinds: Collection[Reques
         F.col("activity_id").alias("request_id"),
         *named(agreed_date=Event.AGREED.last_day(), proven_date=Event.AGREED_AS_REQUEST.last_day()),
     )
-    summaries = (
-        requests.live_requests(tables)
-        .join(agreements, "request_id", "left")
-        .join(requests.review_summaries(tables.request_reviewer), "request_id", "left")
-    )
+    reviews = requests.review_summaries(tables.request_reviewer)
+    summaries = attach(requests.live_requests(tables), "request_id", agreements, reviews)
 
     of_card = requests.card_threads(codes)
     is_proven = codes.is_state(StateName.AGREED) & F.isnotnull("proven_date")

@@ -7,11 +7,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tenderline.functions.calendar import WorkCalendar
-from tenderline.functions.columns import any_of, constant_array, named, nth, null, using
+from tenderline.functions.codes import CodeBook
+from tenderline.functions.columns import any_of, constant_array, first_match, named, nth, null, using
 from tenderline.functions.dates import has_elapsed, plan_distance, plan_indication
 from tenderline.functions.text import link
 from tenderline.plans.estimates import Estimate, choose, observed
-from tenderline.plans.evidence import is_confirmed
 from tenderline.plans.stored import has_stored_card, stored_card
 from tenderline.settings import Settings
 from tenderline.sources.schemas import ddl
@@ -75,49 +75,68 @@ class Sitting:
 
 @dataclass(frozen=True)
 class Marker:
-    """An information card without a date, written once for a purchase to which it `applies`."""
+    """An information card without a date, written once it `is_due` for a purchase to which it `applies`."""
 
     applies: Column | None = None
+    is_due: Column | bool = True
 
 
 RuleFunction = Callable[["Run"], Milestone | Sitting | Marker]
 
 
+@dataclass(frozen=True)
+class RunContext:
+    """All that the rules depend on beside the rows that they are applied to."""
+
+    link_prefix: str
+    codes: CodeBook
+    calendar: WorkCalendar
+    has_card_state: bool
+    traced: bool
+
+    @classmethod
+    def of(cls, tables: Tables, settings: Settings, traced: bool = False) -> "RunContext":
+        """The context of a run over `tables`. A `traced` run records the basis of each forecast."""
+        return cls(settings.link_prefix, tables.codes, tables.calendar, tables.card_state is not None, traced)
+
+
 class Run:
-    """Works through `rules` in order. A rule sees the cards before it and the stored history.
+    """Works through `rules` in order. A rule sees the cards before it, the stored ones and `today`.
 
     The run is one expression: a fold in which each card appends its entries to an array, where a
     later card finds them by their place. So the plan grows by one term per card, however deep the
-    cards build on each other. A projection per card runs no faster, and Spark would plan the whole
-    stack of them again after every stage.
+    cards build on each other. With a projection per card, Spark would plan the whole stack of them
+    again after every stage, and fuse it into a method too large for the JVM to optimise.
 
     Attributes:
-        entries: The array of what the cards write, with a null where a card writes nothing. An
-            entry that could not be dated has an `error`.
+        entries: The array of what the cards write. An entry with an `error` ends it.
+        applies: Whether any of the cards applies to a purchase.
         stored_cards: The cards that `entries` reads from the history.
     """
 
-    def __init__(
-        self, rules: Mapping[Card, RuleFunction], tables: Tables, settings: Settings, traced: bool = False
-    ):
-        self.codes = tables.codes
-        self.today = F.lit(settings.today)
+    def __init__(self, rules: Mapping[Card, RuleFunction], context: RunContext):
+        self.codes = context.codes
+        self.today = F.col("today")
         self.stored_cards: set[int] = set()
-        self._tables, self._settings, self._traced = tables, settings, traced
-        fields = ENTRY_FIELDS | TRACE_FIELDS if traced else ENTRY_FIELDS
+        self._context = context
+        fields = ENTRY_FIELDS | TRACE_FIELDS if context.traced else ENTRY_FIELDS
         self._blank = {name: null(data_type).alias(name) for name, data_type in fields.items()}
         self._last_place: dict[int, int] = {}
+        self._conditions: list[Column] = []
 
         def add_card(earlier: Column, step: Column) -> Column:
             self._earlier = earlier
-            return F.concat(earlier, nth(step, [self._written(card, rules[card](self)) for card in rules]))
+            written = nth(step, [self._written(card, state(self)) for card, state in rules.items()])
+            has_failed = F.try_element_at(earlier, F.lit(-1)).error.isNotNull()
+            return F.when(has_failed, earlier).otherwise(F.concat(earlier, written))
 
         def all_cards(calendar: WorkCalendar) -> Column:
             self.calendar = calendar
             nothing = F.array().cast(f"array<struct<{ddl(fields)}>>")
             return F.aggregate(constant_array(range(len(rules)), "int"), nothing, add_card)
 
-        self.entries = tables.calendar.shared_by(all_cards)
+        self.entries = F.array_compact(context.calendar.shared_by(all_cards))
+        self.applies = any_of(self._conditions) if len(self._conditions) == len(rules) else F.lit(True)
 
     def estimate(self, card: Card) -> Estimate:
         """The date that later cards build on. Any fact, new or stored, beats any forecast."""
@@ -161,36 +180,35 @@ class Run:
 
     def link(self, code: Column | str, view: str = "") -> Column:
         """The address of the form with this `code`."""
-        return link(code, self._settings.link_prefix, view)
+        return link(code, self._context.link_prefix, view)
 
     def _written(self, card: Card, statement: Milestone | Sitting | Marker) -> Column:
-        """The entries of `card`. Their number is fixed, so that every card keeps its place."""
+        """The entries of `card`. Their number is fixed, with nulls for those it leaves out."""
         match statement:
             case Marker():
-                entries = [F.when(~self.has_any([card]), self._entry(card))]
+                entries = [F.when(~self.has_any([card]) & statement.is_due, self._entry(card))]
             case Sitting():
                 entries = [self._sitting_entry(card, statement)]
             case Milestone():
                 entries = [*self._plan_entries(card, statement), self._outcome_entry(card, statement)]
         self._last_place[card] = max(self._last_place.values(), default=-1) + len(entries)
-        if statement.applies is not None:
-            entries = [F.when(statement.applies, entry) for entry in entries]
-        return F.array(entries)
+        if statement.applies is None:
+            return F.array(entries)
+        self._conditions.append(statement.applies)
+        return F.array([F.when(statement.applies, entry) for entry in entries])
 
     def _entry(self, card: Card, **values: Column | int | str | None) -> Column:
         given = {"card_id": card} | {name: value for name, value in values.items() if value is not None}
         return F.struct(*(self._blank | {name: F.lit(given[name]).alias(name) for name in given}).values())
 
     def _sitting_entry(self, card: Card, sitting: Sitting) -> Column:
+        is_confirmed = F.lit(self._context.has_card_state and F.array_contains("confirmed_sittings", card))
+        basis = sitting.scheduled.basis() if self._context.traced else None
+
         def entry(day: Column) -> Column:
-            is_over = has_elapsed(day, self._settings.today, is_confirmed(self._tables, card))
-            return self._entry(
-                card,
-                date_type=F.when(is_over, FACT).otherwise(FORECAST),
-                estimated_date=day,
-                error=F.when(day.isNull(), Error.MISSING_ANCHOR),
-                basis=sitting.scheduled.basis() if self._traced else None,
-            )
+            date_type = F.when(has_elapsed(day, self.today, is_confirmed), FACT).otherwise(FORECAST)
+            dated = self._entry(card, date_type=date_type, estimated_date=day, basis=basis)
+            return F.when(day.isNotNull(), dated).otherwise(self._entry(card, error=Error.MISSING_ANCHOR))
 
         return using(sitting.scheduled.day, entry)
 
@@ -200,33 +218,38 @@ class Run:
             return []
 
         def planned(day: Column) -> Column:
-            error = F.when(day.isNull(), Error.MISSING_PLAN)
-            return self._entry(card, date_type=PLAN, estimated_date=day, card_url=plan.link, error=error)
+            entry = self._entry(card, date_type=PLAN, estimated_date=day, card_url=plan.link)
+            return F.when(day.isNotNull(), entry)
 
         if plan.revision is None:
             return [planned(plan.day)]
-        is_revised = milestone.fact.isNull() & plan.revision.isNotNull()
-        return [planned(plan.day), F.when(is_revised, planned(plan.revision))]
+        is_pending = plan.day.isNotNull() & milestone.fact.isNull()
+        return [planned(plan.day), F.when(is_pending, planned(plan.revision))]
 
     def _outcome_entry(self, card: Card, milestone: Milestone) -> Column:
+        plan, fact = milestone.plan, milestone.fact
+
         def dated(date_type: int, day: Column, **values: Column | None) -> Column:
             values["indication"] = milestone.indication
-            if plan := milestone.plan:
+            if plan:
                 target = plan.day if date_type == FACT else F.coalesce(F.lit(plan.revision), plan.day)
                 values["indication"] = plan_indication(day, target)
                 values["deviation_days"] = plan_distance(day, target)
             return self._entry(card, date_type=date_type, estimated_date=day, **values)
 
         def forecast(due: Column) -> Column:
-            day, basis = self.calendar.bump(due, self._settings.today), None
+            day, basis = self.calendar.bump(due, self.today), None
             if milestone.moves_overdue is not True:
                 day = F.when(F.lit(milestone.moves_overdue), day).otherwise(due)
-            if self._traced:
+            if self._context.traced:
                 basis = choose((day != due, observed(day, "overdue")), otherwise=milestone.forecast).basis()
-            error = F.when(day.isNull(), milestone.no_forecast_error)
-            return dated(FORECAST, day, card_url=milestone.forecast_link, error=error, basis=basis)
+            entry = dated(FORECAST, day, card_url=milestone.forecast_link, basis=basis)
+            return F.when(day.isNull(), self._entry(card, error=milestone.no_forecast_error)).otherwise(entry)
 
-        outcome = F.when(milestone.fact.isNotNull(), dated(FACT, milestone.fact, card_url=milestone.fact_link))
+        branches = []
+        if plan:
+            branches.append((plan.day.isNull(), self._entry(card, error=Error.MISSING_PLAN)))
+        branches.append((fact.isNotNull(), dated(FACT, fact, card_url=milestone.fact_link)))
         if milestone.is_done is not None:
-            outcome = outcome.when(milestone.is_done, self._entry(card, error=Error.MISSING_FACT_EVENT))
-        return outcome.otherwise(using(milestone.forecast.day, forecast))
+            branches.append((milestone.is_done, self._entry(card, error=Error.MISSING_FACT_EVENT)))
+        return first_match(branches).otherwise(using(milestone.forecast.day, forecast))

@@ -12,13 +12,12 @@ from tenderline.functions.columns import named, or_zero
 from tenderline.functions.dates import wall_clock
 from tenderline.functions.text import fold
 from tenderline.operators.changes import narrowed
-from tenderline.operators.headers import purchase_codes
+from tenderline.operators.headers import named_by
 from tenderline.operators.history import VALUES, same_values
 from tenderline.operators.relational import union_all
-from tenderline.operators.skew import lookup
 from tenderline.plans.evidence import gather
 from tenderline.plans.stored import stored_row
-from tenderline.plans.timeline import MESSAGES, STATUS_COLUMNS, outcomes
+from tenderline.plans.timeline import MESSAGES, STATUS_COLUMNS, case_files, entries, outcomes
 from tenderline.settings import Settings
 from tenderline.sources.history_store import HistoryStore
 from tenderline.sources.scratch import materialize
@@ -105,8 +104,7 @@ def refresh_codes(
         codes = tables.spark.createDataFrame([(code,) for code in listed], "code string")
     wanted = codes.where("code IS NOT NULL").select(fold("code").alias("code")).distinct()
     wanted = materialize(wanted, "codes")
-    known = purchase_codes(tables).withColumn("code", fold("code"))
-    result = refresh(tables, settings, store, run_id, lookup(known, wanted, "code", "left_semi"))
+    result = refresh(tables, settings, store, run_id, named_by(tables, wanted))
 
     found = result.status.withColumn("code", fold("code"))
     not_found = {
@@ -136,7 +134,8 @@ def refresh_days(tables: Tables, settings: Settings, store: HistoryStore, days:
 
     def run_day(day: date) -> DataFrame:
         def work_out(history: DataFrame) -> DataFrame:
-            return _run_rows(tables.replace(forecast_history=history), replace(settings, today=day), evidence())
+            gathered = evidence()
+            return _run_rows(tables.replace(forecast_history=history), replace(settings, today=day), gathered)
 
         appended = _run_once(store, day.isoformat(), work_out).appended
         return appended.select(F.lit(day).alias("run_date"), "*")
@@ -151,7 +150,7 @@ def _run_once(store: HistoryStore, run_id: str, work_out: Callable[[DataFrame],
 
 
 def _run_rows(tables: Tables, settings: Settings, evidence: DataFrame | None = None) -> DataFrame:
-    results = outcomes(tables, settings, evidence, whole_rows=True)
+    results = outcomes(case_files(tables, settings, evidence, whole_rows=True), entries(tables, settings))
     return results.select(*STATUS_COLUMNS, *named(created_at=wall_clock(settings.today), versions=_changes()))
 
 

@@ -305,7 +305,7 @@ def late_change(run: Run) -> Milestone:
 def review_marker(run: Run) -> Marker:
     """Shown once the purchase has any live card on the tab of external reviews."""
     on_tab = run.codes.cards.live().where(lambda card: card.tab_no == v.EXTERNAL_REVIEW_TAB)
-    return Marker(run.has_any(on_tab.codes))
+    return Marker(is_due=run.has_any(on_tab.codes))
 
 
 @rule(Card.SCHEDULE_PUBLISHED, Source.AMOUNTS, Event.PUBLICATION_APPROVED)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tenderline.functions.columns import holds, is_in, named
 from tenderline.operators.history import MILESTONE, VALUES, current_row, of_cards
+from tenderline.operators.relational import attach
 from tenderline.vocabulary import FACT, FORECAST, PLAN
 
 
@@ -34,7 +35,7 @@ def with_stored(
         .groupBy("purchase_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("card_id", "entry"))).alias("stored"))
     )
-    return purchases.join(timelines, "purchase_id", "left")
+    return attach(purchases, "purchase_id", timelines)
 
 
 def stored_card(card_id: Column | int) -> Column:

@@ -4,20 +4,20 @@ No rule reads another purchase, so once the evidence is gathered the cards need
 """
 
 from collections.abc import Collection
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderline.functions.columns import first_match, named, using
+from tenderline.functions.columns import first_match
 from tenderline.operators.headers import gate
-from tenderline.operators.history import VALUES
 from tenderline.plans.evidence import GATE_NEEDS, gather
-from tenderline.plans.milestones import Run
+from tenderline.plans.milestones import Run, RunContext
 from tenderline.plans.rules import RULES
 from tenderline.plans.stored import with_stored
 from tenderline.settings import Settings
 from tenderline.sources.tables import Tables
-from tenderline.vocabulary import Card, Error, Status
+from tenderline.vocabulary import FACT, FORECAST, Card, Error, Status
 
 STATUS_COLUMNS = ("purchase_id", "code", "status", "card_id", "error", "rows_made", "message")
 
@@ -30,55 +30,15 @@ MESSAGES = {
 }
 
 
-def outcomes(
-    tables: Tables,
-    settings: Settings,
-    evidence: DataFrame | None = None,
-    traced: bool = False,
-    whole_rows: bool = False,
-) -> DataFrame:
-    """One row per purchase: its evidence, `STATUS_COLUMNS` and the array `timeline` of its rows.
-
-    A purchase's first error ends its timeline; the rows before it stay, and no other purchase is
-    affected.
-
-    Args:
-        evidence: What `gather` gave, if several runs share it.
-        traced: Give each row the `basis` of its forecast.
-        whole_rows: Keep the current history rows in `stored`, and not only their dates.
-    """
-    evidence = gather(tables, settings) if evidence is None else evidence
-    run = _run_of(RULES, tables, settings, traced)
-    rows = with_stored(evidence, tables.forecast_history, {*RULES, *run.stored_cards}, whole_rows)
-
-    passed, failure = F.col("gate"), F.col("failure")
-    entries = (
-        F.when(passed == Status.ELIGIBLE, run.entries)
-        .when(passed == Status.NO_PRICE, _run_of([Card.PREPARATION_MARKER], tables, settings, traced).entries)
-        .otherwise(F.array())
-    )
-    ending = F.when(failure.isNull(), Status.OK).otherwise(Status.FAILED)
-    error = F.when(passed == Status.NOT_FOUND, Error.NOT_FOUND).otherwise(failure.error)
-    gated = rows.withColumn("gate", gate(tables.codes, settings))
-    return gated.select("*", _until_first_error(entries)).withColumns(
-        {
-            "status": F.when(passed == Status.ELIGIBLE, ending).otherwise(passed),
-            "card_id": failure.card_id,
-            "error": error,
-            "rows_made": F.size("timeline").cast("bigint"),
-            "message": error_message(error, failure.card_id),
-        }
-    )
-
-
 def timeline(tables: Tables, settings: Settings) -> DataFrame:
     """One row per plan, forecast, fact or new marker, numbered by `seq` within its purchase."""
-    return _unfolded(outcomes(tables, settings), F.col("timeline")).drop("error")
+    rows = _unfolded(case_files(tables, settings), entries(tables, settings))
+    return rows.where("error IS NULL").drop("error")
 
 
 def statuses(tables: Tables, settings: Settings) -> DataFrame:
     """How a run ends for each purchase: 'ok', 'failed', or the gate that stopped it."""
-    return outcomes(tables, settings).select(*STATUS_COLUMNS)
+    return outcomes(case_files(tables, settings), entries(tables, settings)).select(*STATUS_COLUMNS)
 
 
 def gates(tables: Tables, settings: Settings) -> DataFrame:
@@ -97,44 +57,82 @@ def card_rows(tables: Tables, settings: Settings, cards: Collection[Card]) -> Da
     Other cards are read from the stored history. A row that cannot be dated holds nothing but
     its `error`, and is the last of its purchase.
     """
-    run = _run_of(cards, tables, settings)
+    run = _run_of(frozenset(cards), RunContext.of(tables, settings))
     evidence = gather(tables, settings, {need for card in cards for need in RULES[card].needs})
-    purchases = with_stored(evidence, tables.forecast_history, run.stored_cards)
-    with_failure = F.when(F.isnull("failure"), F.col("timeline")).otherwise(
-        F.array_append("timeline", F.col("failure"))
-    )
-    rows = _unfolded(purchases.select("purchase_id", _until_first_error(run.entries)), with_failure)
-    return rows.withColumns({name: F.when(F.isnull("error"), F.col(name)) for name in ("date_type", *VALUES)})
+    purchases = with_stored(evidence.where(run.applies), tables.forecast_history, run.stored_cards)
+    return _unfolded(purchases.withColumn("today", F.lit(settings.today)), run.entries)
 
 
-def error_message(error: Column, card_id: Column) -> Column:
-    """A sentence for a person about `error`; null without an error."""
-    sentence = first_match((error == known, F.lit(text)) for known, text in MESSAGES.items())
-    return F.coalesce(F.concat(sentence, F.lit(" (card "), card_id.cast("string"), F.lit(")")), sentence)
+def case_files(
+    tables: Tables, settings: Settings, evidence: DataFrame | None = None, whole_rows: bool = False
+) -> DataFrame:
+    """One row per purchase with all that `entries` reads: its evidence, stored cards, `gate` and `today`.
+
+    Args:
+        evidence: What `gather` gave, if several runs share it.
+        whole_rows: Keep the current history rows of the stored cards, and not only their dates.
+    """
+    evidence = gather(tables, settings) if evidence is None else evidence
+    cards = {*Card, *tables.codes.cards.codes}
+    stored = with_stored(evidence, tables.forecast_history, cards, whole_rows)
+    return stored.withColumns({"today": F.lit(settings.today), "gate": gate(tables.codes, settings)})
 
 
-def _run_of(cards: Collection[Card], tables: Tables, settings: Settings, traced: bool = False) -> Run:
-    return Run({card: RULES[card].state for card in Card if card in cards}, tables, settings, traced)
+def entries(tables: Tables, settings: Settings, traced: bool = False) -> Column:
+    """The array of what a run writes for a row of `case_files`.
+
+    An entry with an `error` ends the array; the entries before it stay, and no other purchase is
+    affected. `traced` gives each forecast the `basis` that it was derived from.
+    """
+    context, passed = RunContext.of(tables, settings, traced), F.col("gate")
+    return (
+        F.when(passed == Status.ELIGIBLE, _run_of(frozenset(RULES), context).entries)
+        .when(passed == Status.NO_PRICE, _run_of(frozenset({Card.PREPARATION_MARKER}), context).entries)
+        .otherwise(F.array())
+    )
 
 
-def _until_first_error(entries: Column) -> Column:
-    """Split `entries` into the columns `failure`, the first with an error, and the `timeline` before it.
+def outcomes(purchases: DataFrame, written: Column) -> DataFrame:
+    """Add to `case_files` the `STATUS_COLUMNS` that its `entries` lead to, and the sound ones as `timeline`.
 
-    They come out of a generator, below which Spark moves neither filters nor projections. So the
-    rules run once per purchase, whatever is done with the result.
+    The entries come out of a generator, below which Spark moves neither filters nor projections.
+    So the rules run once per purchase, whatever is done with the result.
     """
+    passed, last = F.col("gate"), F.try_element_at("entries", F.lit(-1))
+    has_failed = last.error.isNotNull()
+    card_id = F.when(has_failed, last.card_id)
+    error = F.when(passed == Status.NOT_FOUND, Error.NOT_FOUND).otherwise(last.error)
+    status = F.when(passed != Status.ELIGIBLE, passed).when(has_failed, Status.FAILED).otherwise(Status.OK)
+    rows_made = F.size("entries") - has_failed.cast("int")
+    return purchases.withColumn("entries", F.explode(F.array(written))).withColumns(
+        {
+            "status": status,
+            "card_id": card_id,
+            "error": error,
+            "rows_made": rows_made.cast("bigint"),
+            "message": _message(error, card_id),
+            "timeline": F.slice("entries", 1, rows_made),
+        }
+    )
+
 
-    def split(written: Column) -> Column:
-        def parts(sound: Column) -> Column:
-            before = F.array_compact(F.slice(written, 1, sound))
-            return F.struct(named(timeline=before, failure=F.get(written, sound)))
+def by_card(written: Column) -> Column:
+    """The facts and forecasts of an array of entries, as a map from their card."""
+    dated = F.filter(written, lambda entry: entry.date_type.isin(FORECAST, FACT))
+    return F.map_from_entries(F.transform(dated, lambda entry: F.struct(entry.card_id, entry)))
 
-        ends_here = F.array_append(F.transform(written, lambda entry: entry.error.isNotNull()), True)
-        return using((F.array_position(ends_here, True) - 1).cast("int"), parts)
 
-    return F.inline(F.array(using(entries, split)))
+@lru_cache(maxsize=16)
+def _run_of(cards: frozenset[Card], context: RunContext) -> Run:
+    """Stating all rules takes seconds, which a stream should not spend on every batch."""
+    return Run({card: RULES[card].state for card in Card if card in cards}, context)
+
+
+def _message(error: Column, card_id: Column) -> Column:
+    sentence = first_match((error == known, F.lit(text)) for known, text in MESSAGES.items())
+    return F.coalesce(F.concat(sentence, F.lit(" (card "), card_id.cast("string"), F.lit(")")), sentence)
 
 
-def _unfolded(purchases: DataFrame, entries: Column) -> DataFrame:
-    rows = purchases.select("purchase_id", F.posexplode(entries).alias("position", "entry"))
+def _unfolded(purchases: DataFrame, written: Column) -> DataFrame:
+    rows = purchases.select("purchase_id", F.posexplode(written).alias("position", "entry"))
     return rows.select("purchase_id", (F.col("position") + 1).alias("seq"), "entry.*")

@@ -3,36 +3,30 @@
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderline.functions.columns import named
-from tenderline.plans.evidence import gather
-from tenderline.plans.timeline import outcomes
+from tenderline.plans.timeline import by_card, case_files, entries
 from tenderline.settings import Settings
-from tenderline.sources.scratch import materialize
 from tenderline.sources.tables import Tables
-from tenderline.vocabulary import FACT, FORECAST
 
 
 def days_off_impact(tables: Tables, settings: Settings, days_off: Iterable[date]) -> DataFrame:
     """The milestones whose date changes, appears or vanishes if `days_off` are not worked.
 
-    No evidence depends on the calendar, so it is gathered once for both runs.
+    No evidence depends on the calendar, so both runs are worked out and compared in the same row.
     """
+    purchases = case_files(tables, settings)
     still_worked = F.when(~F.col("calendar_date").isin(list(days_off)), F.col("working_date"))
     closed = tables.replace(work_calendar=tables.work_calendar.withColumn("working_date", still_worked))
-    evidence = materialize(gather(tables, settings), "evidence")
 
-    dated = F.filter("timeline", lambda entry: entry.date_type.isin(FORECAST, FACT))
-    by_card = F.map_from_entries(F.transform(dated, lambda entry: F.struct(entry.card_id, entry.estimated_date)))
-    before = outcomes(tables, settings, evidence).select("purchase_id", by_card.alias("before"))
-    after = outcomes(closed, settings, evidence).select("purchase_id", by_card.alias("after"))
+    def dates(card_id: Column, old: Column, new: Column) -> Column:
+        return F.struct(named(old_date=old.estimated_date, new_date=new.estimated_date))
 
-    both = F.map_zip_with("before", "after", lambda _, old, new: F.struct(named(old_date=old, new_date=new)))
+    both = F.map_zip_with(by_card(entries(tables, settings)), by_card(entries(closed, settings)), dates)
     return (
-        before.join(after, "purchase_id")
-        .select("purchase_id", F.explode(both).alias("card_id", "dates"))
+        purchases.select("purchase_id", F.explode(both).alias("card_id", "dates"))
         .select("purchase_id", "card_id", "dates.*")
         .where(~F.equal_null("old_date", "new_date"))
         .withColumn("shift_days", F.datediff("new_date", "old_date"))

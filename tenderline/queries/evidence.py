@@ -1,7 +1,5 @@
 """The evidence behind the milestones, one source at a time."""
 
-from datetime import datetime, time
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -161,8 +159,7 @@ def hierarchy_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def changed_purchases(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """The purchases that need a refresh because something they depend on changed recently."""
-    since = datetime.combine(settings.today - RECENT, time.min)
-    return changed_since(Tables.from_parquet(spark, folder), since)
+    return changed_since(Tables.from_parquet(spark, folder), settings.today - RECENT)
 
 
 def _request_names(tables: Tables) -> list[Column]:

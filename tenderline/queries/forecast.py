@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderline.functions.dates import wall_clock
+from tenderline.operators.changes import changed_since
 from tenderline.operators.history import VERSION_COLUMNS
+from tenderline.plans import worklists
 from tenderline.plans.critical_path import critical_paths
 from tenderline.plans.refresh import ForecastError, refresh, refresh_codes, refresh_days
 from tenderline.plans.timeline import gates, statuses, timeline
@@ -40,6 +42,14 @@ def forecast_refresh(spark: SparkSession, folder: str, settings: Settings = SETT
     return result.appended.select(*VERSION_COLUMNS)
 
 
+def forecast_incremental(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
+    """Refresh only the purchases that changed recently, and return the versions that the history gained."""
+    tables = Tables.from_parquet(spark, folder).validate()
+    changed = changed_since(tables, settings.today - RECENT)
+    result = refresh(tables, settings, scratch_history(tables), "recent-changes", changed)
+    return result.appended.select(*VERSION_COLUMNS)
+
+
 def forecast_by_code(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """Refresh by the codes of all recently logged activities, and answer each without raising."""
     tables = Tables.from_parquet(spark, folder).validate()
@@ -97,6 +107,21 @@ def critical_path(spark: SparkSession, folder: str, settings: Settings = SETTING
     return critical_paths(Tables.from_parquet(spark, folder), settings)
 
 
+def forecast_blockers(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
+    """Which gaps in the data stop the most forecasts and the most money, by budget holder."""
+    return worklists.blockers(Tables.from_parquet(spark, folder), settings)
+
+
+def next_milestone(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
+    """How far each unfinished purchase has come, what is due next and when."""
+    return worklists.next_steps(Tables.from_parquet(spark, folder), settings)
+
+
+def stale_milestones(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
+    """The stored dates that the evidence no longer supports but that still steer forecasts."""
+    return worklists.leftovers(Tables.from_parquet(spark, folder), settings)
+
+
 def _weekdays_after(day: date, count: int) -> list[date]:
     following = (day + timedelta(days) for days in range(1, 2 * count + 3))
     return [candidate for candidate in following if candidate.weekday() < 5][:count]

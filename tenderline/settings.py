@@ -1,7 +1,7 @@
 """What differs between one run, or one organisation, and the next."""
 
 import tomllib
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from pathlib import Path
 
@@ -19,6 +19,7 @@ class Settings:
         planner_groups: User groups that may include a purchase in the schedule.
         classifier_groups: User groups that may confirm the classifier codes.
         first_schedule_year: Purchases whose schedule ended before this year get no forecast.
+        follows_clock: Whether a job that keeps running moves `today` on as the days pass.
     """
 
     today: date
@@ -28,10 +29,15 @@ class Settings:
     planner_groups: tuple[int, ...] = (42,)
     classifier_groups: tuple[int, ...] = (61, 62, 63)
     first_schedule_year: int = 2021
+    follows_clock: bool = False
 
     @classmethod
     def from_toml(cls, path: str | Path) -> "Settings":
         """Read the attributes from a TOML file. Without `today`, the run speaks for the present day."""
         stated = tomllib.loads(Path(path).read_text(encoding="utf-8"))
         values = {name: tuple(value) if isinstance(value, list) else value for name, value in stated.items()}
-        return cls(**{"today": date.today()} | values)
+        return cls(**{"today": date.today(), "follows_clock": "today" not in stated} | values)
+
+    def current(self) -> "Settings":
+        """These settings for a run that starts now."""
+        return replace(self, today=date.today()) if self.follows_clock else self

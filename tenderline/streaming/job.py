@@ -99,7 +99,7 @@ def matching(rows: DataFrame, batch: DataFrame, column: str) -> DataFrame:
 
     A few values become a filter, which lets the scan of a large table skip files.
     """
-    values = batch.select(column).distinct()
+    values = batch.select(column).dropna().distinct()
     if not is_small(rows) and len(listed := values.take(MAX_LISTED_VALUES + 1)) <= MAX_LISTED_VALUES:
         return rows.where(is_in(column, (value for (value,) in listed)))
     return lookup(rows, values, column, "left_semi")

@@ -42,14 +42,11 @@ class LogIngestJob(StreamJob):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         name = batch_name(batch_id)
-        fresh = batch
-        if self.accepted.batches():
-            landed = matching(self.accepted.read(), batch, "log_date")
-            fresh = batch.join(landed, "log_id", "left_anti")
         # The quarantine is settled first, and the rest is accepted. So a retry cannot lose a row
         # whose activity has become known in the meantime.
-        self.quarantine.append(name, self._not_quarantined(self._refused(fresh, batch)))
-        self.accepted.append(name, self._not_quarantined(fresh).hint("rebalance", "log_date"))
+        if not self.quarantine.has(name):
+            self.quarantine.append(name, self._not_landed(self._refused(batch), batch))
+        self.accepted.append(name, self._not_landed(batch, batch).hint("rebalance", "log_date"))
 
     def result(self) -> DataFrame:
         """The number of landed rows per day and outcome."""
@@ -57,7 +54,7 @@ class LogIngestJob(StreamJob):
         landed = accepted.unionByName(self.quarantine.read().select("log_date", "outcome"))
         return landed.groupBy("log_date", "outcome").agg(F.count("*").alias("log_rows"))
 
-    def _refused(self, rows: DataFrame, batch: DataFrame) -> DataFrame:
+    def _refused(self, batch: DataFrame) -> DataFrame:
         activities = self.tables.reopened().activity.select("activity_id", F.lit(True).alias("is_known"))
         outcome = (
             F.when(F.isnull("activity_id"), "no_activity_id")
@@ -65,11 +62,14 @@ class LogIngestJob(StreamJob):
             .when(F.isnull("field_name") | (F.rtrim("field_name") == ""), "no_field")
             .when(F.isnull("is_known"), "unknown_activity")
         )
-        checked = lookup(rows, matching(activities, batch, "activity_id"), "activity_id", "left")
+        checked = lookup(batch, matching(activities, batch, "activity_id"), "activity_id", "left")
         return checked.select(*LANDED_COLUMNS, outcome.alias("outcome")).where("outcome IS NOT NULL")
 
-    def _not_quarantined(self, rows: DataFrame) -> DataFrame:
-        return rows.distinct().join(self.quarantine.read(), "log_id", "left_anti")
+    def _not_landed(self, rows: DataFrame, batch: DataFrame) -> DataFrame:
+        """One copy of each of `rows` that is in neither table. Both steps share one shuffle by id."""
+        accepted = matching(self.accepted.read(), batch, "log_date").select("log_id")
+        landed = accepted.unionByName(self.quarantine.read().select("log_id"))
+        return rows.dropDuplicates(["log_id"]).join(landed, "log_id", "left_anti")
 
 
 class FieldValuesJob(AggregateJob):

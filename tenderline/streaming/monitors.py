@@ -127,7 +127,7 @@ class SilencesJob(AggregateJob):
 
     def result(self) -> DataFrame:
         """One row per silence. `resumed_on` is null for one that lasts until today."""
-        last_day = F.least("ended_on", F.lit(self.settings.today))
+        last_day = F.least("ended_on", F.lit(self.settings.current().today))
         resumed_on = F.get("days", F.col("position") + 1)
         quiet_days = F.datediff(F.coalesce(resumed_on, last_day), "quiet_since")
         return (

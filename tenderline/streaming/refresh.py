@@ -25,7 +25,7 @@ class RefreshJob(StreamJob):
         tables = self.tables.reopened()
         store = HistoryStore(self.spark, self.folder, tables.forecast_history)
         run_id = RUN_PREFIX + batch_name(batch_id)
-        refresh(tables, self.settings, store, run_id, touched_by(tables, batch))
+        refresh(tables, self.settings.current(), store, run_id, touched_by(tables, batch))
 
     def result(self) -> DataFrame:
         """The history rows that the stream has appended."""

@@ -54,9 +54,10 @@ def code_rows() -> list[dict]:
         return {"list_name": list_name, "code": code, "sys_name": name, "is_deleted": is_deleted, **more}
 
     lists = {"state": PURCHASE_STATES | REQUEST_STATES, "thread": THREADS, "config": CONFIGS}
+    tabs = {card: 3 if 13 <= card <= 21 else 1 for card in range(1, 33)}
     return [
         *(entry(name, *item) for name, items in lists.items() for item in items.items()),
-        *(entry("card", n, f"Card{n}", n in (13, 24), tab_no=3 if 13 <= n <= 21 else 1) for n in range(1, 33)),
+        *(entry("card", card, f"Card{card}", card in (13, 24), tab_no=tab) for card, tab in tabs.items()),
         entry("card", 40, "ExtraReview", tab_no=3),
         entry("state", NAMELESS_STATE, None),
         entry("config", DELETED_CONFIG, v.PLAN_PRICE, True),

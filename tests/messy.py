@@ -79,8 +79,8 @@ class _Messy(Random):
 
     def user(self, account: str) -> int:
         groups = [self.choice([42, 61, 62, 63, 7, 7, None]) for _ in self.several(3)]
-        is_deleted = self.random() < 0.25
-        return self.add("user_account", account=self.untidy(account), is_deleted=is_deleted, group_codes=groups)
+        is_deleted, account = self.random() < 0.25, self.untidy(account)
+        return self.add("user_account", account=account, is_deleted=is_deleted, group_codes=groups)
 
     def activity(self, kind: str, parent: int | None = None, **values) -> int:
         identity = next(self.ids)
@@ -129,10 +129,8 @@ class _Messy(Random):
     def money(self, activity: int, config: int) -> None:
         value = self.choice(THRESHOLDS) * MILLION + self.choice([0, 0, Decimal("1e-8"), Decimal("-1e-8")])
         signed = Decimal(-value if self.random() < 0.03 else value)
-        changed_at = self.moment(back=4, ahead=1)
-        self.add(
-            "financial_value", activity_id=activity, config_code=config, money_value=signed, changed_at=changed_at
-        )
+        change = {"money_value": signed, "changed_at": self.moment(back=4, ahead=1)}
+        self.add("financial_value", activity_id=activity, config_code=config, **change)
 
     def review(self, request: int) -> None:
         self.add(
@@ -286,3 +284,5 @@ class _Messy(Random):
             self.checkpoint(stage)
             self.log(request, [975, 998, 999])
             self.edge(parent, request)
+        for parent in self.sample(self.kinds["purchase"], 50):
+            self.edge(parent, stage)

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -6,7 +7,9 @@ import pytest
 from tenderline.cli import main
 from tenderline.queries.catalog import QUERIES
 from tenderline.queries.defaults import SETTINGS
+from tenderline.queries.plain_sql import plain_sql
 from tenderline.settings import Settings
+from tests.support import database
 
 EXAMPLE = Path(__file__).parent.parent / "settings.example.toml"
 
@@ -20,6 +23,12 @@ def test_the_example_settings_are_the_defaults():
     assert Settings.from_toml(EXAMPLE) == SETTINGS
 
 
+def test_settings_without_a_day_follow_the_clock(tmp_path):
+    (tmp_path / "settings.toml").write_text("first_schedule_year = 2020")
+    started_long_ago = replace(Settings.from_toml(tmp_path / "settings.toml"), today=SETTINGS.today)
+    assert started_long_ago.current().today > SETTINGS.today == SETTINGS.current().today
+
+
 def test_list_describes_every_query(capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
@@ -37,6 +46,16 @@ def test_a_strict_refresh_fails_and_keeps_what_it_wrote(spark, run, tmp_path, ca
     assert spark.read.parquet(str(tmp_path / "history")).count() > 0
 
 
+def test_show_prints_the_timeline_of_one_code(run, data_dir, capsys):
+    stored = database(data_dir / "sf0.001").sql(
+        f"SELECT code, purchase_id, count(*) FROM ({plain_sql('current_timeline')}) "
+        "JOIN activity ON activity_id = purchase_id WHERE code IS NOT NULL GROUP BY ALL ORDER BY ALL"
+    )
+    code, purchase_id, rows = stored.fetchall()[0]
+    assert run("show", code.swapcase()) == 0
+    assert capsys.readouterr().out.count(f"|{purchase_id}") == rows
+
+
 def test_a_stream_catches_up_and_stops(spark, run, tmp_path):
     assert run("stream", "slip-alerts", "--folder", tmp_path) == 0
     assert spark.read.parquet(str(tmp_path / "alerts")).count() > 0

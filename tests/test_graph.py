@@ -5,14 +5,20 @@ from random import Random
 import pytest
 
 from tenderline.operators import graph
+from tenderline.sources import scratch
 from tests.support import frame, records
 
 
 @pytest.fixture
 def passes(monkeypatch):
     """The labels of the tables that the algorithm under test writes."""
-    labels, materialize = [], graph.materialize
-    monkeypatch.setattr(graph, "materialize", lambda rows, label: labels.append(label) or materialize(rows, label))
+    labels, scratch_path = [], scratch.scratch_path
+
+    def recorded(spark, label: str) -> str:
+        labels.append(label)
+        return scratch_path(spark, label)
+
+    monkeypatch.setattr(scratch, "scratch_path", recorded)
     return labels
 
 
@@ -69,6 +75,7 @@ def test_depths_through_a_deep_tree_with_cycles_and_shortcuts(spark, passes):
     ]
 
     (origins, firsts), (nodes, targets) = zip(*seeds), zip(*steps)
-    found = graph.shortest_depths(frame(spark, origin=origins, node=firsts), frame(spark, node=nodes, target=targets))
+    edges = frame(spark, node=nodes, target=targets)
+    found = graph.shortest_depths(frame(spark, origin=origins, node=firsts), edges)
     assert sorted((row["origin"], row["node"], row["depth"]) for row in records(found)) == sorted(expected)
     assert passes.count("reached") <= 20

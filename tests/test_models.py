@@ -5,7 +5,7 @@ from functools import partial
 
 import pytest
 
-from tenderline.models import approval_time, calibration, late_notice
+from tenderline.models import calibration, late_notice
 from tenderline.queries.defaults import SETTINGS
 from tenderline.queries.plain_sql import plain_sql
 from tenderline.queries.predictions import approval_time_model, calibrated_forecast, late_notice_model
@@ -18,7 +18,8 @@ APPROVAL_DAYS = f"""
     SELECT activity_id AS request_id, created_at, agreed,
            if(agreed IS NULL, NULL, (
                SELECT count(*) FROM work_calendar
-               WHERE working_date = calendar_date AND calendar_date > created_at::DATE AND calendar_date <= agreed
+               WHERE working_date = calendar_date
+                 AND calendar_date > created_at::DATE AND calendar_date <= agreed
            ))::INT AS actual_days
     FROM activity
     LEFT JOIN (
@@ -57,14 +58,15 @@ def the_scored_labels_play_no_role(spark, sample, messy, home):
 
     tables = Tables.from_parquet(spark, messy)
     unpublished = tables.purchase.selectExpr(
-        "* EXCEPT (publishing_date)", "if(year(publishing_date) < 2021, publishing_date, NULL) AS publishing_date"
+        "* EXCEPT (publishing_date)",
+        "if(year(publishing_date) < 2021, publishing_date, NULL) AS publishing_date",
     )
     assert_same(chances(tables.replace(purchase=unpublished)), chances(tables))
 
 
 def approval_times_beat_the_training_median(spark, sample, messy, home):
-    past = f"SELECT median(actual_days) FROM ({APPROVAL_DAYS}) WHERE greatest(created_at, agreed) < '2021-01-01'"
-    (median,) = database(sample).sql(past + " AND created_at IS NOT NULL").fetchall()[0]
+    past = f"FROM ({APPROVAL_DAYS}) WHERE created_at < '{SPLIT_DAY}' AND agreed < '{SPLIT_DAY}'"
+    (median,) = database(sample).sql(f"SELECT median(actual_days) {past}").fetchall()[0]
     known = approval_time_model(spark, sample).toArrow().to_pandas().dropna()
     error = (known.actual_days - known.predicted_days).abs().mean()
     assert error <= 0.85 * (known.actual_days - median).abs().mean()
@@ -81,7 +83,8 @@ def every_new_request_is_predicted_and_the_same_by_a_saved_model(spark, sample,
 def about_four_in_five_ranges_hold(spark, sample, messy, home):
     tables = Tables.from_parquet(spark, sample)
     progress, today = calibration.purchase_progress(tables, SETTINGS), SETTINGS.today
-    cards = calibration.backtest(progress, tables.calendar, today - timedelta(120), today).toArrow().to_pandas()
+    scores = calibration.backtest(progress, tables.calendar, today - timedelta(120), today)
+    cards = scores.toArrow().to_pandas()
     assert cards.forecasts.sum() >= 2000
     overall = cards.mul(cards.forecasts, axis=0).sum() / cards.forecasts.sum()
     assert overall.share_in_range == pytest.approx(0.8, abs=0.06)
@@ -115,7 +118,8 @@ SCENARIOS = [
 @pytest.fixture(scope="module")
 def played(selected_cases, spark, data_dir, messy_dir, tmp_path_factory):
     def prepared(scenario):
-        return partial(scenario, spark, str(data_dir / "sf0.1"), messy_dir, str(tmp_path_factory.mktemp("model")))
+        home = str(tmp_path_factory.mktemp("model"))
+        return partial(scenario, spark, str(data_dir / "sf0.1"), messy_dir, home)
 
     return side_by_side({case["scenario"]: prepared(**case) for case in selected_cases})
 

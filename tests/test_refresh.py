@@ -66,6 +66,7 @@ def a_stopped_run_is_finished_exactly_once(tables, store, folder):
         appended = refresh_days(tables, SETTINGS, reopened, RUN_DAYS[:2])
     assert_same(appended.select("run_date", *VERSION_COLUMNS).toArrow(), expected_days(folder, RUN_DAYS[:2]))
     assert reopened.added.read().count() == appended.count()
+    assert reopened.read().groupBy("history_id").count().where("count > 1").isEmpty()
 
 
 def each_day_builds_on_the_one_before(tables, store, folder):
@@ -99,7 +100,8 @@ def days_off_move_milestones_as_two_runs_would(tables, store, folder):
     dated = f"SELECT * FROM ({plain_sql('forecast_timeline')}) WHERE date_type IN (2, 3)"
     connection.sql(f"CREATE TABLE old_run AS {dated}")
     connection.sql(
-        "UPDATE work_calendar SET working_date = NULL WHERE calendar_date BETWEEN '2021-05-31' AND '2021-06-04'"
+        "UPDATE work_calendar SET working_date = NULL "
+        "WHERE calendar_date BETWEEN '2021-05-31' AND '2021-06-04'"
     )
     expected = fetch(
         connection,
@@ -113,7 +115,7 @@ def days_off_move_milestones_as_two_runs_would(tables, store, folder):
 def markers_are_inserted_once(tables, store, folder):
     inserted = insert_markers(tables, SETTINGS, store, "first")
     assert inserted.count() > 0
-    assert inserted.where("date_type IS NOT NULL OR estimated_date IS NOT NULL OR card_url IS NOT NULL").isEmpty()
+    assert inserted.dropna(how="all", subset=["date_type", "estimated_date", "card_url"]).isEmpty()
     assert insert_markers(tables, SETTINGS, store, "second").isEmpty()
 
 

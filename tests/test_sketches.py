@@ -61,7 +61,7 @@ def test_heavy_hitters_are_all_found_and_none_invented(inputs):
         "SELECT 'account', lower(rtrim(account)), count(*) FROM activity_log GROUP BY ALL"
     )
     counts = {(dimension, key): count for dimension, key, count in exact.fetchall() if key is not None}
-    reported = {(row["dimension"], row["hot_key"]): row["est_rows"] for row in records(approx_hot_keys(*inputs))}
+    reported = {(dimension, key): rows for dimension, key, rows in approx_hot_keys(*inputs).collect()}
     assert {key for key, count in counts.items() if count >= 0.005 * total} <= reported.keys()
     for key, estimate in reported.items():
         assert counts[key] >= 0.0025 * total

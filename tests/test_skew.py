@@ -7,7 +7,7 @@ import pytest
 
 from tenderline.operators.relational import pick_one
 from tenderline.operators.sequences import in_sequence
-from tenderline.operators.skew import find_hot_keys, lookup
+from tenderline.operators.skew import find_hot_keys, join_many, lookup
 from tests.support import assert_same, frame, records
 
 ROWS = 3000
@@ -61,8 +61,20 @@ def test_lookup_spreads_even_identical_rows(uncoalesced, skewed):
     assert largest_task_share(lookup(copies, other, "key", "left")) < 0.25
 
 
+def test_a_join_with_hot_keys_on_both_sides_is_spread_and_exact(uncoalesced, skewed):
+    keys = [*[7] * 100, *[8] * 300, *range(500), None]
+    other = frame(uncoalesced, key=keys, value=range(len(keys))).repartition(32, "value")
+    joined = join_many(skewed, other, "key", find_hot_keys(skewed, "key"), find_hot_keys(other, "key"))
+    expected = skewed.join(other, "key").toArrow()
+    assert_same(joined.toArrow(), expected)
+    assert largest_task_share(joined) * ROWS < 0.25 * expected.num_rows
+
+
 def walked(rows):
-    return in_sequence(rows, ["key"], ["rank", "id"], lambda part, walker: walker.walk(part, ["id"], ["id"], "n"))
+    def walk(part, sequencer):
+        return sequencer.walk(part, previous=["id"], following=["id"], position="n")
+
+    return in_sequence(rows, ["key"], ["rank", "id"], walk)
 
 
 def test_sequences_are_stitched_across_blocks(skewed):
@@ -87,6 +99,7 @@ def test_copies_of_one_row_are_split_and_still_numbered(skewed):
 
 
 def test_pick_one_ranks_null_lowest_and_keeps_the_row_whole(spark):
-    rows = frame(spark, key=[1, 1, 1, None], rank=[None, 2, 2, None], id=[9, 1, 2, 3], value=["a", "b", None, "d"])
-    picked = {row["key"]: (row["id"], row["value"]) for row in records(pick_one(rows, ["key"], ["rank", "id"]))}
-    assert picked == {1: (2, None), None: (3, "d")}
+    values = ["a", "b", None, "d"]
+    rows = frame(spark, key=[1, 1, 1, None], rank=[None, 2, 2, None], id=[9, 1, 2, 3], value=values)
+    picked = records(pick_one(rows, ["key"], ["rank", "id"]))
+    assert {row["key"]: (row["id"], row["value"]) for row in picked} == {1: (2, None), None: (3, "d")}

@@ -71,9 +71,9 @@ def test_a_batch_is_appended_whole_and_once(spark, tmp_path):
     assert pairs(table) == {}
     table.append("a", frame(spark, key=[1], value=["first"]))
     table.append("a", frame(spark, key=[1], value=["retried"]))
-    half_written = spark.range(8).selectExpr("id AS key", "if(id < 7, 'x', raise_error('disk gone')) AS value")
+    broken = spark.range(8).selectExpr("id AS key", "if(id < 7, 'x', raise_error('disk gone')) AS value")
     with pytest.raises(Exception, match="disk gone"):
-        table.append("b", half_written)
+        table.append("b", broken)
     assert pairs(table) == {1: "first"}
 
     table.append("b", frame(spark, key=[2], value=["second"]))
@@ -115,7 +115,8 @@ def test_orphans_are_quarantined_whole_with_their_reference(spark, tmp_path):
         "financial_value": [PAYMENT, {"value_id": 2, "activity_id": 1}, {"value_id": 3}],
     }
     tables = Tables.from_parquet(spark, write_tables(tmp_path / "input", rows))
-    report = {row.pop("reference"): row for row in records(check_references(tables, tmp_path / "out", "monday"))}
+    counts = records(check_references(tables, tmp_path / "out", "monday"))
+    report = {row.pop("reference"): row for row in counts}
     assert list(report.pop("financial_value.activity_id").values()) == [3, 1, 1, 1]
     assert [list(row.values()) for row in report.values()] == [[0, 0, 0, 0]] * 9
 

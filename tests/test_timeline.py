@@ -10,13 +10,14 @@ from itertools import count
 
 import pytest
 
+from tenderline.operators.history import named_timeline
 from tenderline.plans.critical_path import critical_paths
-from tenderline.plans.timeline import outcomes
+from tenderline.plans.timeline import STATUS_COLUMNS, card_rows, case_files, entries, outcomes
 from tenderline.queries.defaults import SETTINGS
 from tenderline.sources.tables import Tables
-from tenderline.vocabulary import FACT, FORECAST, MILLION, PLAN
+from tenderline.vocabulary import FACT, FORECAST, MILLION, PLAN, Card
 from tests.dictionaries import DELETED_CONFIG, NAMELESS_STATE, calendar_rows, code_rows
-from tests.support import records, write_tables
+from tests.support import frame, records, write_tables
 
 HAIR = Decimal("1e-8")
 COMMITTEES = [(17, FORECAST, "07-05"), (18, FORECAST, "07-20")]
@@ -36,6 +37,8 @@ PURCHASES = {
     "needs a review it never gets": dict(price=5 * MILLION, placing_method=7, supplier_basis=1, type_group=1),
     "old fact": dict(stored=[(1, FACT, "05-03")]),
     "stale card": dict(stored=[(6, FORECAST, "08-02")]),
+    "sits today": dict(placing_method=7, supplier_basis=9, stored=[(11, FACT, "05-19")]),
+    "has sat today": dict(placing_method=7, supplier_basis=9, stored=[(11, FACT, "05-19")]),
     "no plan": dict(limit_date=None),
     "no calendar": dict(calendar_code=None),
     "no checkpoints": dict(contract_end_date=date(2021, 11, 1)),
@@ -65,7 +68,14 @@ def in_2021(text: str) -> date:
 
 
 def purchase_rows(
-    identity: int, price=MILLION, price_config=1, cost_estimate=None, state=413, schedule_end=None, stored=(), **own
+    identity: int,
+    price=MILLION,
+    price_config=1,
+    cost_estimate=None,
+    state=413,
+    schedule_end=None,
+    stored=(),
+    **own,
 ):
     usual = {
         "contract_type": 1,
@@ -85,8 +95,8 @@ def purchase_rows(
     yield "activity_record", {"activity_id": identity, "state_code": state, "is_last": True}
     for config, value in ((price_config, price), (3, cost_estimate)):
         if value is not None:
-            money = {"config_code": config, "money_value": Decimal(value), "changed_at": datetime(2021, 5, 20, 9)}
-            yield "financial_value", {"activity_id": identity} | money
+            money = {"config_code": config, "money_value": Decimal(value)}
+            yield "financial_value", {"activity_id": identity, "changed_at": datetime(2021, 5, 20, 9)} | money
     for card, date_type, day in stored:
         row = {"card_id": card, "date_type": date_type, "version_no": 1, "estimated_date": in_2021(day)}
         yield "forecast_history", {"purchase_id": identity} | row
@@ -103,12 +113,14 @@ def tables(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(tables):
-    by_id = {row["purchase_id"]: row for row in records(outcomes(tables, SETTINGS))}
+    rows = outcomes(case_files(tables, SETTINGS), entries(tables, SETTINGS))
+    by_id = {row["purchase_id"]: row for row in records(rows.select(*STATUS_COLUMNS, "timeline"))}
     return {name: by_id[identity] for name, identity in IDS.items()}
 
 
 def dates(result: dict, date_type: int = FORECAST) -> dict[int, date]:
-    return {row["card_id"]: row["estimated_date"] for row in result["timeline"] if row["date_type"] == date_type}
+    rows = (row for row in result["timeline"] if row["date_type"] == date_type)
+    return {row["card_id"]: row["estimated_date"] for row in rows}
 
 
 def workdays(result: dict, start_card: int, end_card: int) -> int:
@@ -121,7 +133,8 @@ def shorthand(result: dict) -> str:
         if row["date_type"] is None:
             return str(row["card_id"])
         kind = {PLAN: "plan", FORECAST: "", FACT: "fact"}[row["date_type"]]
-        deviation = {None: "", 2: f"+{row['deviation_days']}", 3: f"~{row['deviation_days']}"}[row["indication"]]
+        days = row["deviation_days"]
+        deviation = {None: "", 2: f"+{days}", 3: f"~{days}"}[row["indication"]]
         return f"{row['card_id']}{kind}={row['estimated_date']:%m-%d}{deviation}"
 
     return " ".join(map(entry, result["timeline"]))
@@ -132,18 +145,19 @@ def shorthand(result: dict) -> str:
     [
         (
             "small tender",
-            "1=05-25 2=06-03 4=06-03 5 7=06-15 9=06-15 10=06-15 11=06-16 22=07-06 23plan=07-01 23=07-14+13 25 "
-            "26=08-04 27=08-17 28 29=08-20 30=09-01 31 32plan=12-31 32=11-30~31",
+            "1=05-25 2=06-03 4=06-03 5 7=06-15 9=06-15 10=06-15 11=06-16 22=07-06 23plan=07-01 23=07-14+13 "
+            "25 26=08-04 27=08-17 28 29=08-20 30=09-01 31 32plan=12-31 32=11-30~31",
         ),
         (
             "single supplier",
-            "1=05-25 4=05-26 5 6=06-03 7=06-15 8=06-17 9=06-17 10=06-17 11=06-18 15=06-22 16=07-01 21 22=07-20 "
-            "25 29=07-21 30=08-04 31 32plan=08-31 32=09-01+1",
+            "1=05-25 4=05-26 5 6=06-03 7=06-15 8=06-17 9=06-17 10=06-17 11=06-18 15=06-22 16=07-01 21 "
+            "22=07-20 25 29=07-21 30=08-04 31 32plan=08-31 32=09-01+1",
         ),
         (
             "very large tender",
-            "1=05-25 4=05-26 5 6=06-03 7=06-15 9=06-15 10=06-15 11=06-16 14=06-21 16=07-08 19=08-09 21 22=07-20 "
-            "23plan=07-01 23=08-17+47 25 26=09-07 27=09-16 28 29=09-21 30=10-01 31 32plan=12-31 32=12-30~1",
+            "1=05-25 4=05-26 5 6=06-03 7=06-15 9=06-15 10=06-15 11=06-16 14=06-21 16=07-08 19=08-09 21 "
+            "22=07-20 23plan=07-01 23=08-17+47 25 26=09-07 27=09-16 28 29=09-21 30=10-01 31 "
+            "32plan=12-31 32=12-30~1",
         ),
         ("needs a review it never gets", "1=05-25 4=05-26 5 7=06-04 9=06-04 10=06-04 11=06-07"),
     ],
@@ -234,3 +248,23 @@ def test_critical_path_follows_the_cards_that_drive_the_final_date(tables):
     assert [step["workdays_added"] for step in paths[IDS["very large tender"]]] == [None, 6, 15, 7, 11, 64]
     assert {step["is_whole_timeline"] for step in paths[IDS["no plan"]]} == {False}
     assert IDS["cancelled"] not in paths
+
+
+def test_a_card_state_confirms_a_sitting_of_today(spark, tables):
+    waiting, confirmed = IDS["sits today"], IDS["has sat today"]
+    states = frame(
+        spark,
+        purchase_id=[waiting, waiting, confirmed, confirmed, None],
+        card_id=[15, 11, 15, 15, 15],
+        state_id=[1, 2, 2, 2, 2],
+    )
+
+    def date_types(inputs: Tables) -> list[int]:
+        rows = {row["purchase_id"]: row for row in records(card_rows(inputs, SETTINGS, [Card.OVERSIGHT]))}
+        assert rows[waiting]["estimated_date"] == rows[confirmed]["estimated_date"] == SETTINGS.today
+        return [rows[waiting]["date_type"], rows[confirmed]["date_type"]]
+
+    assert date_types(tables) == [FORECAST, FORECAST]
+    assert date_types(tables.replace(card_state=states)) == [FORECAST, FACT]
+    stated = named_timeline(tables.forecast_history, tables.codes, states).dropna(subset="state_id")
+    assert stated.select("purchase_id", "card_id", "state_id").collect() == [(waiting, 11, 2)]
