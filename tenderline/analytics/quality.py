@@ -84,7 +84,7 @@ def evidence_findings(tables: Tables) -> DataFrame:
 def check_references(tables: Tables, quarantine_path: str, batch: str) -> DataFrame:
     """Count the values of each referring column that lead nowhere, and quarantine their rows.
 
-    The tables are first reduced to counts per value, so whole rows move only if they are orphans.
+    The tables are first reduced to counts per value, so only those with orphans are read whole.
     The quarantine keeps each as JSON, beside the `reference` that failed.
     """
     tally = materialize(union_all(_tally(tables, reference) for reference in REFERENCES), "tally")
@@ -99,8 +99,9 @@ def check_references(tables: Tables, quarantine_path: str, batch: str) -> DataFr
             F.to_json(F.struct("*"), EXACT_JSON).alias("row_json"),
         )
 
-    quarantine = AppendTable(tables.spark, quarantine_path, ORPHAN_COLUMNS, ["reference"])
-    quarantine.append(batch, union_all(map(orphans, REFERENCES)))
+    if broken := tally.where(is_orphan).select("reference").distinct().take(len(REFERENCES)):
+        quarantine = AppendTable(tables.spark, quarantine_path, ORPHAN_COLUMNS, ["reference"])
+        quarantine.append(batch, union_all(orphans(reference) for (reference,) in broken))
 
     names = F.explode(constant_array(REFERENCES, "string")).alias("reference")
     return (

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tenderline.functions.columns import named
 from tenderline.functions.text import fold
-from tenderline.operators.events import listed_state_entries
-from tenderline.operators.skew import find_hot_keys, lookup
+from tenderline.operators.events import busiest_activities, listed_state_entries
+from tenderline.operators.skew import lookup
 from tenderline.sources.tables import Tables
 
 # A rank error of 0.1%, and a standard error of 0.8% on distinct counts.
@@ -27,7 +27,7 @@ def lead_time_quantiles(tables: Tables) -> DataFrame:
     hours = F.timestamp_diff("MICROSECOND", "created_at", "logged_at") / MICROSECONDS_PER_HOUR
     quantiles = F.approx_percentile(hours, list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        lookup(entries.distinct(), created, "activity_id", hot=find_hot_keys(entries, "activity_id"))
+        lookup(entries.distinct(), created, "activity_id", hot=busiest_activities(tables.activity_log))
         .groupBy("state_code", F.trunc(F.to_date("logged_at"), "month").alias("log_month"))
         .agg(F.count("*").alias("entries"), *(quantiles[i].alias(name) for i, name in enumerate(QUANTILES)))
     )

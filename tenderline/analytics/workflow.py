@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tenderline.functions.columns import is_in, named, or_zero
 from tenderline.functions.log import is_state_change
 from tenderline.functions.text import fold
-from tenderline.operators.events import listed_state_entries, state_entries
+from tenderline.operators.events import busiest_activities, listed_state_entries, state_entries
 from tenderline.operators.hierarchy import of_kind
 from tenderline.operators.sequences import Sequencer, in_sequence, with_previous
-from tenderline.operators.skew import HotKeys, find_hot_keys, lookup
+from tenderline.operators.skew import lookup
 from tenderline.sources.scratch import materialize
 from tenderline.sources.tables import Tables
 from tenderline.vocabulary import PURCHASE_ENDINGS
@@ -28,7 +28,7 @@ def stays(log: DataFrame) -> DataFrame:
         numbered = sequencer.walk(starts, following=["logged_at"], position="stay_no")
         return sequencer.within("state").walk(numbered, position="visit_no")
 
-    return in_sequence(state_entries(log), ACTIVITY, LOG_ORDER, number_stays, _busiest(log)).select(
+    return in_sequence(state_entries(log), ACTIVITY, LOG_ORDER, number_stays, busiest_activities(log)).select(
         "activity_id",
         "stay_no",
         "state",
@@ -43,7 +43,7 @@ def dwell_times(tables: Tables) -> DataFrame:
 
     The quantiles are exact. They are read off a histogram, which the calendar keeps short.
     """
-    hot = _busiest(tables.activity_log)
+    hot = busiest_activities(tables.activity_log)
     spent = tables.calendar.between(F.to_date("previous.logged_at"), F.to_date("logged_at"))
     per_purchase = (
         with_previous(state_entries(tables.activity_log), ACTIVITY, LOG_ORDER, ["state", *LOG_ORDER], hot)
@@ -82,7 +82,7 @@ def transitions(tables: Tables) -> DataFrame:
     )
     kinds = of_kind(tables.activity, "purchase", "request").select("activity_id", fold("kind").alias("kind"))
     return (
-        lookup(per_activity, kinds, "activity_id", hot=_busiest(tables.activity_log))
+        lookup(per_activity, kinds, "activity_id", hot=busiest_activities(tables.activity_log))
         .groupBy("kind", "from_state", "to_state")
         .agg(F.sum("count").alias("moves"), F.count("*").alias("activities"))
         .withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("kind", "from_state")))
@@ -126,7 +126,7 @@ def variants(tables: Tables) -> DataFrame:
     """The routes that purchases take, ranked by use, with the returns to an earlier state on each."""
     log = tables.activity_log
     per_state = (
-        with_previous(state_entries(log), ACTIVITY, LOG_ORDER, ["state"], _busiest(log))
+        with_previous(state_entries(log), ACTIVITY, LOG_ORDER, ["state"], busiest_activities(log))
         .where(_starts_stay())
         .groupBy("activity_id", "state")
         .agg(F.min(F.struct(*LOG_ORDER)).alias("first_entry"), (F.count("*") - 1).alias("returns"))
@@ -162,7 +162,7 @@ def remaining_days(tables: Tables, sweeps: int = 50) -> DataFrame:
     source, target = F.col("previous.state_code"), F.col("state_code")
     days = F.datediff(F.to_date("logged_at"), F.to_date("previous.logged_at"))
     first_moves = (
-        with_previous(entries, ACTIVITY, LOG_ORDER, ["state_code", "logged_at"], _busiest(log))
+        with_previous(entries, ACTIVITY, LOG_ORDER, ["state_code", "logged_at"], busiest_activities(log))
         .where((source != target) & ~is_in(source, PURCHASE_ENDINGS))
         .groupBy("activity_id", *named(source=source, target=target))
         .agg(F.min_by(days, F.struct(*LOG_ORDER)).alias("days"))
@@ -203,10 +203,5 @@ def _starts_stay() -> Column:
     return ~F.equal_null("state", "previous.state")
 
 
-def _busiest(log: DataFrame) -> HotKeys:
-    """The activities that flood the log. Finding them reads nothing but the id column."""
-    return find_hot_keys(log.where("activity_id IS NOT NULL"), *ACTIVITY)
-
-
 def _owners(tables: Tables) -> DataFrame:
     return tables.purchase.select(F.col("purchase_id").alias("activity_id"), "owner_code")

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderline.functions.dates import wall_clock
+from tenderline.operators.key_sets import KeySet, relevant
 from tenderline.operators.relational import union_all
 from tenderline.operators.skew import is_small, lookup
-from tenderline.sources.scratch import materialize
+from tenderline.sources.scratch import materialize, materialize_all
 from tenderline.sources.tables import Tables
 
 # The rules read as far down as a checkpoint under a sub-stage.
 DEPENDENCY_DEPTH = 3
 
-MAX_BROADCAST_IDS = 2_000_000
-
 ACTIVITY_KEYS = {
     "activity": "activity_id",
     "activity_relation": "child_id",
@@ -74,30 +73,27 @@ def narrowed(tables: Tables, purchase_ids: DataFrame) -> Tables:
     chosen = purchase_ids.select("purchase_id").distinct()
     purchases = materialize(tables.purchase.join(chosen, "purchase_id", "left_semi"), "chosen")
     tables = tables.replace(purchase=purchases)
-    if is_small(tables.activity_log) or purchases.count() > MAX_BROADCAST_IDS:
-        return tables
-
-    scope = materialize(_dependencies(tables), "scope")
-    count, lowest, highest = scope.agg(F.count("*"), F.min("id"), F.max("id")).first()
-    if count > MAX_BROADCAST_IDS:
+    scope = None if is_small(tables.activity_log) else _dependencies(tables)
+    if scope is None:
         return tables
 
-    def among(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(ids.toDF(key)), key, "left_semi")
-
-    within_scope = {
-        name: among(tables[name].where(F.col(key).between(lowest, highest)), key, scope)
-        for name, key in ACTIVITY_KEYS.items()
-    }
-    lots = among(tables.lot_export, "lot_entity_id", purchases.select("lot_entity_id"))
-    return tables.replace(lot_export=lots, **within_scope)
+    cut = {name: scope.restrict(tables[name], key) for name, key in ACTIVITY_KEYS.items()}
+    # A run reads these two several times.
+    cut["activity"], cut["activity_relation"] = materialize_all(
+        activities=cut["activity"], edges=cut["activity_relation"].distinct()
+    )
+    lots = relevant(tables.lot_export, purchases, "lot_entity_id")
+    return tables.replace(lot_export=lots, **cut)
 
 
-def _dependencies(tables: Tables) -> DataFrame:
-    """The `id` of each purchase, of its parents and of what lies within reach below it."""
-    levels = [tables.purchase.select("purchase_id").toDF("id")]
-    parents = tables.hierarchy.to_parents(levels[0], "id", "parent").select("parent").toDF("id")
+def _dependencies(tables: Tables) -> KeySet | None:
+    """The ids of the purchases, their parents and what is within reach below them, if they are few."""
+    relation = tables.activity_relation
+    levels = [KeySet(tables.purchase.select("purchase_id"))]
     for _ in range(DEPENDENCY_DEPTH):
-        children = tables.hierarchy.to_children(levels[-1], "id", "child")
-        levels.append(children.select("child").distinct().toDF("id"))
-    return union_all([parents, *levels]).distinct()
+        if not levels[-1].is_narrow:
+            return None
+        levels.append(KeySet(levels[-1].restrict(relation, "parent_id").select("child_id")))
+    parents = levels[0].restrict(relation, "child_id").select("parent_id").toDF("key")
+    scope = KeySet(union_all([parents, *(level.keys for level in levels)]))
+    return scope if scope.is_narrow else None

@@ -10,7 +10,7 @@ from tenderline import vocabulary as v
 from tenderline.functions.columns import any_of, holds, named, null
 from tenderline.functions.log import LogPattern, enters, is_state_change, sets_flag
 from tenderline.functions.text import fold, matches
-from tenderline.operators.skew import find_hot_keys, is_small, lookup
+from tenderline.operators.skew import HotKeys, find_hot_keys, is_small, lookup
 from tenderline.settings import Settings
 from tenderline.sources.tables import Tables
 from tenderline.vocabulary import PURCHASE_TYPE, REQUEST_TYPE, STATE_BOX, State
@@ -69,12 +69,12 @@ def event_digest(tables: Tables, settings: Settings, events: Collection[Event] =
         conditions[Event.CHAIR_DECIDED] &= matches("account", *settings.chair_accounts)
     rows = tables.activity_log.where(F.isnotnull("activity_id") & _could_be(conditions)).select(
         "activity_id",
-        F.when(matches("field_name", *RESTRICTED_FLAGS), fold("account")).alias("account"),
+        _approver(),
         sum(F.when(matched, event.bit).otherwise(0) for event, matched in conditions.items()).alias("bits"),
         F.to_date("logged_at").alias("day"),
     )
     if any(flag in RESTRICTED_FLAGS for event in events for flag in event.value.flags):
-        rows = _without_refused(rows, tables.user_account, settings)
+        rows = _without_refused(rows, tables, settings)
 
     bits, day = F.col("bits"), F.col("day")
     days = [F.max(F.when(event.is_among(bits), day)) if event in events else null("date") for event in Event]
@@ -108,7 +108,7 @@ def restricted_approvals(log: DataFrame, users: DataFrame, settings: Settings) -
     may = _permissions(settings)
     is_check = matches("flag", v.CLASSIFIER_FLAG)
     is_authorized = F.when(is_check, may[Event.CLASSIFIER_CHECKED]).otherwise(may[Event.INCLUDED_IN_SCHEDULE])
-    hot = find_hot_keys(rows, "account")
+    hot = _busiest_approvers(log)
     checked = lookup(rows.distinct(), account_rights(users, settings), "account", "left", hot)
     return checked.select(*rows.columns, is_authorized.alias("is_authorized"))
 
@@ -147,6 +147,20 @@ def listed_state_entries(log: DataFrame, state_codes: Collection[int]) -> DataFr
     return _dated(log).where(enters(*state_codes)).select("activity_id", "logged_at", "log_id", state_code)
 
 
+def busiest_activities(log: DataFrame) -> HotKeys:
+    """The activities that flood the log. Finding them reads nothing but the id column."""
+    return find_hot_keys(log.where("activity_id IS NOT NULL"), "activity_id")
+
+
+def _busiest_approvers(log: DataFrame) -> HotKeys:
+    return find_hot_keys(log.select(_approver()), "account")
+
+
+def _approver() -> Column:
+    """The folded `account` of a row on a restricted flag; null where the author does not matter."""
+    return F.when(matches("field_name", *RESTRICTED_FLAGS), fold("account")).alias("account")
+
+
 def _dated(log: DataFrame) -> DataFrame:
     return log.where("activity_id IS NOT NULL AND logged_at IS NOT NULL")
 
@@ -170,13 +184,13 @@ def _could_be(events: Collection[Event]) -> Column:
     return F.when(is_state_change(), is_wanted_move).otherwise(matches("field_name", *flags))
 
 
-def _without_refused(rows: DataFrame, users: DataFrame, settings: Settings) -> DataFrame:
+def _without_refused(rows: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
     """Clear from `bits` the events that the row's `account` was not entitled to."""
-    rights = account_rights(users, settings)
+    rights = account_rights(tables.user_account, settings)
     if is_small(rights):
         checked = rows.join(F.broadcast(rights), "account", "left")
     else:
         by_author = rows.groupBy("activity_id", "account", "bits").agg(F.max("day").alias("day"))
-        checked = lookup(by_author, rights, "account", "left", find_hot_keys(rows, "account"))
+        checked = lookup(by_author, rights, "account", "left", _busiest_approvers(tables.activity_log))
     refused = sum(F.when(may, 0).otherwise(event.bit) for event, may in _permissions(settings).items())
     return checked.withColumn("bits", F.col("bits").bitwiseAND(F.bitwise_not(refused)))

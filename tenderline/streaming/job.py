@@ -11,15 +11,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tenderline.functions.columns import is_in
-from tenderline.operators.skew import is_small, lookup
+from tenderline.operators.key_sets import relevant
 from tenderline.settings import Settings
 from tenderline.sources.schemas import SCHEMAS, ddl
 from tenderline.sources.sinks import UpsertTable
 from tenderline.sources.tables import Tables
 
-MAX_LISTED_VALUES = 1_000
-
 
 def read_stream(spark: SparkSession, path: str, table: str, **options: str | int) -> DataFrame:
     """The Parquet file or folder at `path` as a stream with the declared schema of `table`.
@@ -94,19 +91,8 @@ class AggregateJob(StreamJob):
         self.table.upsert(batch_id, batch)
 
 
-def matching(rows: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The `rows` whose `column` has a value found in `batch`.
-
-    A few values become a filter, which lets the scan of a large table skip files.
-    """
-    values = batch.select(column).dropna().distinct()
-    if not is_small(rows) and len(listed := values.take(MAX_LISTED_VALUES + 1)) <= MAX_LISTED_VALUES:
-        return rows.where(is_in(column, (value for (value,) in listed)))
-    return lookup(rows, values, column, "left_semi")
-
-
 def accumulate(evidence: UpsertTable, batch_id: int, rows: DataFrame, key: str) -> DataFrame:
-    """Add `rows` to `evidence`, and return all that it holds on the values of `key` they touch."""
+    """Add `rows` to `evidence`, and return at least all it holds on the values of `key` they touch."""
     evidence.upsert(batch_id, rows.distinct())
     added = evidence.read_batch(batch_id)
-    return added if batch_id == 0 else evidence.read(lambda stored: matching(stored, added, key))
+    return added if batch_id == 0 else evidence.read(lambda stored: relevant(stored, added, key))

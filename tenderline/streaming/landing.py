@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderline.functions.text import fold
+from tenderline.operators.key_sets import relevant
 from tenderline.operators.skew import lookup
 from tenderline.settings import Settings
 from tenderline.sources.schemas import SCHEMAS, TIMESTAMP
+from tenderline.sources.scratch import materialize
 from tenderline.sources.sinks import AppendTable, batch_name
 from tenderline.sources.tables import Tables
-from tenderline.streaming.job import AggregateJob, StreamJob, matching
+from tenderline.streaming.job import AggregateJob, StreamJob
 
 LANDED_COLUMNS = SCHEMAS["activity_log"] | {"log_date": "date"}
 FIELD_COLUMNS = {
@@ -42,11 +44,12 @@ class LogIngestJob(StreamJob):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         name = batch_name(batch_id)
+        accepted = relevant(self.accepted.read(), batch, "log_date")
         # The quarantine is settled first, and the rest is accepted. So a retry cannot lose a row
         # whose activity has become known in the meantime.
         if not self.quarantine.has(name):
-            self.quarantine.append(name, self._not_landed(self._refused(batch), batch))
-        self.accepted.append(name, self._not_landed(batch, batch).hint("rebalance", "log_date"))
+            self.quarantine.append(name, self._not_landed(self._refused(batch), accepted))
+        self.accepted.append(name, self._not_landed(batch, accepted).hint("rebalance", "log_date"))
 
     def result(self) -> DataFrame:
         """The number of landed rows per day and outcome."""
@@ -55,20 +58,22 @@ class LogIngestJob(StreamJob):
         return landed.groupBy("log_date", "outcome").agg(F.count("*").alias("log_rows"))
 
     def _refused(self, batch: DataFrame) -> DataFrame:
-        activities = self.tables.reopened().activity.select("activity_id", F.lit(True).alias("is_known"))
+        known = relevant(self.tables.reopened().activity, batch, "activity_id")
+        unknown = batch.select("activity_id").distinct().join(known, "activity_id", "left_anti")
+        # Written out, the unknown ids have a size. While they are few, the log is not shuffled for them.
+        unknown = materialize(unknown.withColumn("is_unknown", F.lit(True)), "unknown")
         outcome = (
             F.when(F.isnull("activity_id"), "no_activity_id")
             .when(F.isnull("logged_at"), "no_time")
             .when(F.isnull("field_name") | (F.rtrim("field_name") == ""), "no_field")
-            .when(F.isnull("is_known"), "unknown_activity")
+            .when(F.col("is_unknown"), "unknown_activity")
         )
-        checked = lookup(batch, matching(activities, batch, "activity_id"), "activity_id", "left")
+        checked = lookup(batch, unknown, "activity_id", "left")
         return checked.select(*LANDED_COLUMNS, outcome.alias("outcome")).where("outcome IS NOT NULL")
 
-    def _not_landed(self, rows: DataFrame, batch: DataFrame) -> DataFrame:
+    def _not_landed(self, rows: DataFrame, accepted: DataFrame) -> DataFrame:
         """One copy of each of `rows` that is in neither table. Both steps share one shuffle by id."""
-        accepted = matching(self.accepted.read(), batch, "log_date").select("log_id")
-        landed = accepted.unionByName(self.quarantine.read().select("log_id"))
+        landed = accepted.select("log_id").unionByName(self.quarantine.read().select("log_id"))
         return rows.dropDuplicates(["log_id"]).join(landed, "log_id", "left_anti")
 
 

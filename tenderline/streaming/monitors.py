@@ -9,12 +9,13 @@ from tenderline.functions.log import enters
 from tenderline.operators.events import listed_state_entries
 from tenderline.operators.hierarchy import ids_of_kind
 from tenderline.operators.history import MILESTONE, VERSION_ORDER, dated_forecasts, of_cards
+from tenderline.operators.key_sets import relevant
 from tenderline.operators.sequences import with_previous
 from tenderline.operators.skew import lookup
 from tenderline.settings import Settings
 from tenderline.sources.schemas import TIMESTAMP
 from tenderline.sources.tables import Tables
-from tenderline.streaming.job import AggregateJob, StreamJob, accumulate, matching
+from tenderline.streaming.job import AggregateJob, StreamJob, accumulate
 from tenderline.vocabulary import State
 
 
@@ -86,7 +87,7 @@ class ApprovalTimesJob(StreamJob):
             lookup(events, sent, "request_id")
             .groupBy("request_id", "sent_at")
             .agg(F.min(F.when(is_decision, F.struct("logged_at", "log_id", "state_code"))).alias("decision"))
-            .join(matching(requests, batch, "request_id"), "request_id")
+            .join(relevant(requests, events, "request_id"), "request_id")
             .select(
                 "request_id",
                 "sent_at",

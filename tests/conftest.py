@@ -17,6 +17,10 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "8g",
+            # Hundreds of small queries end before the JVM's optimising compiler could pay off.
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the time zone, so the tests run far from UTC.
             "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -154,13 +154,15 @@ SCENARIOS = [
     supplied_dates_become_versions_unless_unchanged,
     compaction_accounts_for_every_row_and_is_final,
 ]
+ON_LARGE_TABLES = [one_code_refreshes_only_its_purchase, unknown_codes_are_answered_and_raise_only_on_request]
 
 
 @pytest.fixture(scope="module")
-def played(selected_cases, spark, messy_dir, tmp_path_factory):
+def played(selected_cases, spark, cramped_spark, messy_dir, tmp_path_factory):
     def prepared(scenario):
-        tables = Tables.from_parquet(spark, messy_dir)
-        store = HistoryStore(spark, tmp_path_factory.mktemp("store") / "history", tables.forecast_history)
+        session = cramped_spark if scenario in ON_LARGE_TABLES else spark
+        tables = Tables.from_parquet(session, messy_dir)
+        store = HistoryStore(session, tmp_path_factory.mktemp("store") / "history", tables.forecast_history)
         return partial(scenario, tables, store, messy_dir)
 
     return side_by_side({case["scenario"]: prepared(**case) for case in selected_cases})

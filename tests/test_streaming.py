@@ -53,8 +53,8 @@ def run_with_interruptions(spark, folder: str, home: Path, name: str):
 
 
 @pytest.fixture(scope="module")
-def finished(selected_cases, spark, messy_dir, tmp_path_factory):
-    run = partial(run_with_interruptions, spark, messy_dir)
+def finished(selected_cases, cramped_spark, messy_dir, tmp_path_factory):
+    run = partial(run_with_interruptions, cramped_spark, messy_dir)
     names = {case["name"]: tmp_path_factory.mktemp("stream") for case in selected_cases}
     return side_by_side({name: partial(run, home, name) for name, home in names.items()})
 
