@@ -9,7 +9,7 @@ from tenderline.functions.dates import wall_clock
 from tenderline.operators.key_sets import KeySet, relevant
 from tenderline.operators.relational import union_all
 from tenderline.operators.skew import is_small, lookup
-from tenderline.sources.scratch import materialize, materialize_all
+from tenderline.sources.scratch import materialize_all
 from tenderline.sources.tables import Tables
 
 # The rules read as far down as a checkpoint under a sub-stage.
@@ -70,10 +70,9 @@ def narrowed(tables: Tables, purchase_ids: DataFrame) -> Tables:
     If those purchases depend on few enough activities, the large tables are cut down to them
     before any shuffle. Otherwise the large tables are aggregated whole, as in a full run.
     """
-    chosen = purchase_ids.select("purchase_id").distinct()
-    purchases = materialize(tables.purchase.join(chosen, "purchase_id", "left_semi"), "chosen")
-    tables = tables.replace(purchase=purchases)
-    scope = None if is_small(tables.activity_log) else _dependencies(tables)
+    chosen = KeySet(purchase_ids.select("purchase_id"))
+    tables = tables.replace(purchase=chosen.restrict(tables.purchase, "purchase_id"))
+    scope = _dependencies(tables) if chosen.is_narrow and not is_small(tables.activity_log) else None
     if scope is None:
         return tables
 
@@ -82,7 +81,7 @@ def narrowed(tables: Tables, purchase_ids: DataFrame) -> Tables:
     cut["activity"], cut["activity_relation"] = materialize_all(
         activities=cut["activity"], edges=cut["activity_relation"].distinct()
     )
-    lots = relevant(tables.lot_export, purchases, "lot_entity_id")
+    lots = relevant(tables.lot_export, tables.purchase, "lot_entity_id")
     return tables.replace(lot_export=lots, **cut)
 
 

@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from tenderline.functions.codes import CodeBook
 from tenderline.functions.columns import holds, is_in, or_zero
 from tenderline.functions.purchases import is_special
-from tenderline.functions.text import fold
 from tenderline.operators.hierarchy import of_kind
-from tenderline.operators.skew import lookup
 from tenderline.operators.states import current_states
 from tenderline.settings import Settings
 from tenderline.sources.tables import Tables
@@ -20,11 +18,6 @@ def purchase_codes(tables: Tables) -> DataFrame:
     return tables.activity.select(F.col("activity_id").alias("purchase_id"), "code")
 
 
-def named_by(tables: Tables, codes: DataFrame) -> DataFrame:
-    """The `purchase_id` and folded `code` of every activity that one of the distinct folded `codes` names."""
-    return lookup(purchase_codes(tables).withColumn("code", fold("code")), codes, "code", "left_semi")
-
-
 def purchase_states(tables: Tables) -> DataFrame:
     """`current_states`, keyed by `purchase_id`."""
     return current_states(tables.activity_record, tables.codes, "purchase_id")

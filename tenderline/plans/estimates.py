@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tenderline.functions.columns import first_match, named, null
+from tenderline.functions.columns import first_match, named, null, using
 
 
 @dataclass(frozen=True)
@@ -22,7 +22,7 @@ class Estimate:
 
     def moved(self, move: Callable[[Column], Column]) -> "Estimate":
         """The date that `move` makes of this one, on the same basis."""
-        return Estimate(move(self.day), self.basis)
+        return Estimate(using(self.day, move), self.basis)
 
 
 def observed(day: Column, source: str) -> Estimate:

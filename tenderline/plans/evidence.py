@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderline import vocabulary as v
-from tenderline.functions.columns import is_in, named
+from tenderline.functions.columns import any_of, is_in, named
 from tenderline.operators import headers, requests
 from tenderline.operators.amounts import amounts
 from tenderline.operators.checkpoints import execution_dates
@@ -50,25 +50,10 @@ class Request(Enum):
     DIRECT_CONTRACT = auto()
 
     def newest(self) -> Column:
-        """That request, as a struct of `REQUEST_FIELDS`; null if the purchase has none."""
+        """That request, as a struct of what is known about it; null if the purchase has none."""
         return F.get("requests", list(Request).index(self))
 
 
-REQUEST_FIELDS = (
-    "code",
-    "state_code",
-    "card_version",
-    "created_date",
-    "vote_date",
-    "agreed_date",
-    "proven_date",
-    "deadline_date",
-    "pending_steps",
-    "approved_date",
-    "is_vetoed",
-    "last_step_rejected",
-)
-
 Need = Source | Event | Request
 
 GATE_NEEDS = frozenset({Source.CODE, Source.STATE, Source.SCHEDULE, Source.AMOUNTS})
@@ -79,7 +64,9 @@ def gather(tables: Tables, settings: Settings, needs: Collection[Need] = ALL_NEE
     """Every purchase with the evidence in `needs`. Tables that are not needed are not opened."""
     own_events = {need for need in needs if isinstance(need, Event)}
     kinds = {need for need in needs if isinstance(need, Request)}
-    events = own_events | {Event.AGREED, Event.AGREED_AS_REQUEST} if kinds else own_events
+    # Of a specification's request only the link is used.
+    needs_progress = bool(kinds - {Request.SPECIFICATION})
+    events = own_events | {Event.AGREED, Event.AGREED_AS_REQUEST} if needs_progress else own_events
     digest = event_digest(tables, settings, events) if events else None
 
     summaries = []
@@ -98,7 +85,8 @@ def gather(tables: Tables, settings: Settings, needs: Collection[Need] = ALL_NEE
     if own_events:
         summaries.append(digest.withColumnRenamed("activity_id", "purchase_id"))
     if kinds:
-        summaries.append(_newest_requests(tables, digest, kinds))
+        candidates = _with_progress(tables, digest) if needs_progress else requests.live_requests(tables)
+        summaries.append(_newest_requests(tables, candidates, kinds))
 
     rows = with_lots(tables.purchase, tables.lot_export) if Source.LOTS in needs else tables.purchase
     return attach(rows, "purchase_id", *summaries)
@@ -113,16 +101,22 @@ def _confirmed_sittings(card_state: DataFrame) -> DataFrame:
     )
 
 
-def _newest_requests(tables: Tables, digest: DataFrame, kinds: Collection[Request]) -> DataFrame:
-    """Per purchase, the array that `Request.newest` reads, and `has_other_open_request`."""
-    codes = tables.codes
+def _with_progress(tables: Tables, digest: DataFrame) -> DataFrame:
+    """The live requests with the summary of their reviews and the day that the log has them agreed.
+
+    `proven_date` counts only agreements that were logged as those of a request.
+    """
     agreements = digest.select(
         F.col("activity_id").alias("request_id"),
         *named(agreed_date=Event.AGREED.last_day(), proven_date=Event.AGREED_AS_REQUEST.last_day()),
     )
     reviews = requests.review_summaries(tables.request_reviewer)
-    summaries = attach(requests.live_requests(tables), "request_id", agreements, reviews)
+    return attach(requests.live_requests(tables), "request_id", agreements, reviews)
+
 
+def _newest_requests(tables: Tables, candidates: DataFrame, kinds: Collection[Request]) -> DataFrame:
+    """Per purchase, the array that `Request.newest` reads, and for changes `has_other_open_request`."""
+    codes = tables.codes
     of_card = requests.card_threads(codes)
     is_proven = codes.is_state(StateName.AGREED) & F.isnotnull("proven_date")
     is_of_kind = {
@@ -136,14 +130,17 @@ def _newest_requests(tables: Tables, digest: DataFrame, kinds: Collection[Reques
         Request.TENDER_CONTRACT: codes.is_thread(*v.TENDER_CONTRACT_THREADS),
         Request.DIRECT_CONTRACT: codes.is_thread(*v.DIRECT_CONTRACT_THREADS),
     }
-    request, request_id = F.struct(*REQUEST_FIELDS), F.col("request_id")
+    is_other_open = requests.is_open(codes) & codes.threads.not_named(*v.EARLY_CHANGE_THREADS).contains()
+    if Request.EARLY_CHANGE not in kinds:
+        candidates = candidates.where(any_of(is_of_kind[kind] for kind in Request if kind in kinds))
+
+    request = F.struct(*candidates.drop("request_id", "thread_code").columns)
     newest = [
-        F.max_by(request, F.when(is_of_kind[kind], request_id)) if kind in kinds else F.lit(None)
+        F.max_by(request, F.when(is_of_kind[kind], F.col("request_id"))) if kind in kinds else F.lit(None)
         for kind in Request
     ]
-    is_other_open = requests.is_open(codes) & codes.threads.not_named(*v.EARLY_CHANGE_THREADS).contains()
     return (
-        tables.hierarchy.to_parents(summaries, "request_id", "purchase_id")
+        tables.hierarchy.to_parents(candidates, "request_id", "purchase_id")
         .groupBy("purchase_id")
         .agg(*named(requests=F.array(newest), has_other_open_request=F.bool_or(is_other_open)))
     )

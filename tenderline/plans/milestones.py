@@ -1,34 +1,16 @@
-"""What a milestone rule states, and how a sequence of rules becomes a purchase's timeline."""
+"""The three kinds of card that a rule can state, and what each writes to the timeline."""
 
-from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tenderline.functions.calendar import WorkCalendar
-from tenderline.functions.codes import CodeBook
-from tenderline.functions.columns import any_of, constant_array, first_match, named, nth, null, using
+from tenderline.functions.columns import first_match, using
 from tenderline.functions.dates import has_elapsed, plan_distance, plan_indication
-from tenderline.functions.text import link
 from tenderline.plans.estimates import Estimate, choose, observed
-from tenderline.plans.stored import has_stored_card, stored_card
-from tenderline.settings import Settings
-from tenderline.sources.schemas import ddl
-from tenderline.sources.tables import Tables
+from tenderline.plans.run import Run
 from tenderline.vocabulary import FACT, FORECAST, PLAN, Card, Error
 
-ENTRY_FIELDS = {
-    "card_id": "int",
-    "date_type": "int",
-    "estimated_date": "date",
-    "card_url": "string",
-    "indication": "int",
-    "deviation_days": "int",
-    "error": "string",
-}
-TRACE_FIELDS = {"basis": "struct<card_id:int,source:string>"}
-
 
 @dataclass(frozen=True)
 class Plan:
@@ -38,6 +20,10 @@ class Plan:
     revision: Column | None = None
     link: Column | None = None
 
+    def target(self, date_type: int) -> Column:
+        """The date that a fact or a forecast is measured against."""
+        return self.day if date_type == FACT or self.revision is None else F.coalesce(self.revision, self.day)
+
 
 @dataclass(frozen=True)
 class Milestone:
@@ -64,6 +50,47 @@ class Milestone:
     plan: Plan | None = None
     no_forecast_error: Column | Error = Error.MISSING_ANCHOR
 
+    def entries(self, card: Card, run: Run) -> list[Column]:
+        """The plans, if any, and then the fact, the forecast or the error."""
+        settled = []
+        if self.plan:
+            settled.append((self.plan.day.isNull(), run.entry(card, error=Error.MISSING_PLAN)))
+        fact = run.entry(card, card_url=self.fact_link, **self._dated(FACT, self.fact))
+        settled.append((self.fact.isNotNull(), fact))
+        if self.is_done is not None:
+            settled.append((self.is_done, run.entry(card, error=Error.MISSING_FACT_EVENT)))
+        forecast = using(self.forecast.day, lambda due: self._forecast_entry(card, run, due))
+        return [*self._plan_entries(card, run), first_match(settled).otherwise(forecast)]
+
+    def _plan_entries(self, card: Card, run: Run) -> list[Column]:
+        if self.plan is None:
+            return []
+
+        def planned(day: Column) -> Column:
+            entry = run.entry(card, date_type=PLAN, estimated_date=day, card_url=self.plan.link)
+            return F.when(day.isNotNull(), entry)
+
+        if self.plan.revision is None:
+            return [planned(self.plan.day)]
+        is_pending = self.plan.day.isNotNull() & self.fact.isNull()
+        return [planned(self.plan.day), F.when(is_pending, planned(self.plan.revision))]
+
+    def _forecast_entry(self, card: Card, run: Run, due: Column) -> Column:
+        day = F.when(F.lit(self.moves_overdue), run.calendar.bump(due, run.today)).otherwise(due)
+        values = self._dated(FORECAST, day)
+        if run.traced:
+            values["basis"] = choose((day != due, observed(day, "overdue")), otherwise=self.forecast).basis()
+        forecast = run.entry(card, card_url=self.forecast_link, **values)
+        return F.when(day.isNotNull(), forecast).otherwise(run.entry(card, error=self.no_forecast_error))
+
+    def _dated(self, date_type: int, day: Column) -> dict[str, Column | int | None]:
+        values = {"date_type": date_type, "estimated_date": day, "indication": self.indication}
+        if self.plan:
+            target = self.plan.target(date_type)
+            values["indication"] = plan_indication(day, target)
+            values["deviation_days"] = plan_distance(day, target)
+        return values
+
 
 @dataclass(frozen=True)
 class Sitting:
@@ -72,6 +99,17 @@ class Sitting:
     scheduled: Estimate
     applies: Column | None = None
 
+    def entries(self, card: Card, run: Run) -> list[Column]:
+        """The fact or the forecast, which is never moved, or the error."""
+        basis = self.scheduled.basis() if run.traced else None
+
+        def entry(day: Column) -> Column:
+            date_type = F.when(has_elapsed(day, run.today, run.is_confirmed(card)), FACT).otherwise(FORECAST)
+            dated = run.entry(card, date_type=date_type, estimated_date=day, basis=basis)
+            return F.when(day.isNotNull(), dated).otherwise(run.entry(card, error=Error.MISSING_ANCHOR))
+
+        return [using(self.scheduled.day, entry)]
+
 
 @dataclass(frozen=True)
 class Marker:
@@ -80,176 +118,6 @@ class Marker:
     applies: Column | None = None
     is_due: Column | bool = True
 
-
-RuleFunction = Callable[["Run"], Milestone | Sitting | Marker]
-
-
-@dataclass(frozen=True)
-class RunContext:
-    """All that the rules depend on beside the rows that they are applied to."""
-
-    link_prefix: str
-    codes: CodeBook
-    calendar: WorkCalendar
-    has_card_state: bool
-    traced: bool
-
-    @classmethod
-    def of(cls, tables: Tables, settings: Settings, traced: bool = False) -> "RunContext":
-        """The context of a run over `tables`. A `traced` run records the basis of each forecast."""
-        return cls(settings.link_prefix, tables.codes, tables.calendar, tables.card_state is not None, traced)
-
-
-class Run:
-    """Works through `rules` in order. A rule sees the cards before it, the stored ones and `today`.
-
-    The run is one expression: a fold in which each card appends its entries to an array, where a
-    later card finds them by their place. So the plan grows by one term per card, however deep the
-    cards build on each other. With a projection per card, Spark would plan the whole stack of them
-    again after every stage, and fuse it into a method too large for the JVM to optimise.
-
-    Attributes:
-        entries: The array of what the cards write. An entry with an `error` ends it.
-        applies: Whether any of the cards applies to a purchase.
-        stored_cards: The cards that `entries` reads from the history.
-    """
-
-    def __init__(self, rules: Mapping[Card, RuleFunction], context: RunContext):
-        self.codes = context.codes
-        self.today = F.col("today")
-        self.stored_cards: set[int] = set()
-        self._context = context
-        fields = ENTRY_FIELDS | TRACE_FIELDS if context.traced else ENTRY_FIELDS
-        self._blank = {name: null(data_type).alias(name) for name, data_type in fields.items()}
-        self._last_place: dict[int, int] = {}
-        self._conditions: list[Column] = []
-
-        def add_card(earlier: Column, step: Column) -> Column:
-            self._earlier = earlier
-            written = nth(step, [self._written(card, state(self)) for card, state in rules.items()])
-            has_failed = F.try_element_at(earlier, F.lit(-1)).error.isNotNull()
-            return F.when(has_failed, earlier).otherwise(F.concat(earlier, written))
-
-        def all_cards(calendar: WorkCalendar) -> Column:
-            self.calendar = calendar
-            nothing = F.array().cast(f"array<struct<{ddl(fields)}>>")
-            return F.aggregate(constant_array(range(len(rules)), "int"), nothing, add_card)
-
-        self.entries = F.array_compact(context.calendar.shared_by(all_cards))
-        self.applies = any_of(self._conditions) if len(self._conditions) == len(rules) else F.lit(True)
-
-    def estimate(self, card: Card) -> Estimate:
-        """The date that later cards build on. Any fact, new or stored, beats any forecast."""
-        self.stored_cards.add(card)
-        stored = stored_card(card)
-        days = {"stored_fact": stored.fact, "stored_forecast": stored.forecast}
-        if card in self._last_place:
-            entry = self._earlier[self._last_place[card]]
-            day = entry.estimated_date
-            days = {"fact": F.when(entry.date_type == FACT, day), "forecast": day, **days}
-        sources = [name for name in ("fact", "stored_fact", "forecast", "stored_forecast") if name in days]
-
-        def basis() -> Column:
-            source = F.coalesce(*(F.when(days[name].isNotNull(), name) for name in sources))
-            return F.struct(named(card_id=F.lit(card), source=source))
-
-        return Estimate(F.coalesce(*(days[name] for name in sources)), basis)
-
-    def has_any(self, cards: Collection[int]) -> Column:
-        """Whether the history, or this run so far, has a row for one of `cards`."""
-        self.stored_cards.update(cards)
-        written = (self._earlier[place] for card, place in self._last_place.items() if card in cards)
-        return any_of([*(entry.isNotNull() for entry in written), has_stored_card(cards)])
-
-    def after(self, workdays: Column | int, anchor: Estimate | Card) -> Estimate:
-        """One or more working days after `anchor`."""
-        anchor = self.estimate(anchor) if isinstance(anchor, Card) else anchor
-        return anchor.moved(lambda day: self.calendar.after(workdays, day))
-
-    def from_today(self, workdays: Column | int) -> Estimate:
-        """One or more working days from today, for work that is under way and has no deadline."""
-        return self.after(workdays, observed(self.today, "work_in_progress"))
-
-    def not_before_today(self, anchor: Estimate) -> Estimate:
-        """`anchor`, or today if it has passed."""
-        return choose((anchor.day <= self.today, observed(self.today, "overdue")), otherwise=anchor)
-
-    def is_in(self, request: Column, *states: str) -> Column:
-        """Whether `request` is in one of `states`."""
-        return self.codes.states.named(*states).contains(request.state_code)
-
-    def link(self, code: Column | str, view: str = "") -> Column:
-        """The address of the form with this `code`."""
-        return link(code, self._context.link_prefix, view)
-
-    def _written(self, card: Card, statement: Milestone | Sitting | Marker) -> Column:
-        """The entries of `card`. Their number is fixed, with nulls for those it leaves out."""
-        match statement:
-            case Marker():
-                entries = [F.when(~self.has_any([card]) & statement.is_due, self._entry(card))]
-            case Sitting():
-                entries = [self._sitting_entry(card, statement)]
-            case Milestone():
-                entries = [*self._plan_entries(card, statement), self._outcome_entry(card, statement)]
-        self._last_place[card] = max(self._last_place.values(), default=-1) + len(entries)
-        if statement.applies is None:
-            return F.array(entries)
-        self._conditions.append(statement.applies)
-        return F.array([F.when(statement.applies, entry) for entry in entries])
-
-    def _entry(self, card: Card, **values: Column | int | str | None) -> Column:
-        given = {"card_id": card} | {name: value for name, value in values.items() if value is not None}
-        return F.struct(*(self._blank | {name: F.lit(given[name]).alias(name) for name in given}).values())
-
-    def _sitting_entry(self, card: Card, sitting: Sitting) -> Column:
-        is_confirmed = F.lit(self._context.has_card_state and F.array_contains("confirmed_sittings", card))
-        basis = sitting.scheduled.basis() if self._context.traced else None
-
-        def entry(day: Column) -> Column:
-            date_type = F.when(has_elapsed(day, self.today, is_confirmed), FACT).otherwise(FORECAST)
-            dated = self._entry(card, date_type=date_type, estimated_date=day, basis=basis)
-            return F.when(day.isNotNull(), dated).otherwise(self._entry(card, error=Error.MISSING_ANCHOR))
-
-        return using(sitting.scheduled.day, entry)
-
-    def _plan_entries(self, card: Card, milestone: Milestone) -> list[Column]:
-        plan = milestone.plan
-        if plan is None:
-            return []
-
-        def planned(day: Column) -> Column:
-            entry = self._entry(card, date_type=PLAN, estimated_date=day, card_url=plan.link)
-            return F.when(day.isNotNull(), entry)
-
-        if plan.revision is None:
-            return [planned(plan.day)]
-        is_pending = plan.day.isNotNull() & milestone.fact.isNull()
-        return [planned(plan.day), F.when(is_pending, planned(plan.revision))]
-
-    def _outcome_entry(self, card: Card, milestone: Milestone) -> Column:
-        plan, fact = milestone.plan, milestone.fact
-
-        def dated(date_type: int, day: Column, **values: Column | None) -> Column:
-            values["indication"] = milestone.indication
-            if plan:
-                target = plan.day if date_type == FACT else F.coalesce(F.lit(plan.revision), plan.day)
-                values["indication"] = plan_indication(day, target)
-                values["deviation_days"] = plan_distance(day, target)
-            return self._entry(card, date_type=date_type, estimated_date=day, **values)
-
-        def forecast(due: Column) -> Column:
-            day, basis = self.calendar.bump(due, self.today), None
-            if milestone.moves_overdue is not True:
-                day = F.when(F.lit(milestone.moves_overdue), day).otherwise(due)
-            if self._context.traced:
-                basis = choose((day != due, observed(day, "overdue")), otherwise=milestone.forecast).basis()
-            entry = dated(FORECAST, day, card_url=milestone.forecast_link, basis=basis)
-            return F.when(day.isNull(), self._entry(card, error=milestone.no_forecast_error)).otherwise(entry)
-
-        branches = []
-        if plan:
-            branches.append((plan.day.isNull(), self._entry(card, error=Error.MISSING_PLAN)))
-        branches.append((fact.isNotNull(), dated(FACT, fact, card_url=milestone.fact_link)))
-        if milestone.is_done is not None:
-            branches.append((milestone.is_done, self._entry(card, error=Error.MISSING_FACT_EVENT)))
-        return first_match(branches).otherwise(using(milestone.forecast.day, forecast))
+    def entries(self, card: Card, run: Run) -> list[Column]:
+        """The marker, unless the history already has a row for the card."""
+        return [F.when(~run.has_any([card]) & self.is_due, run.entry(card))]

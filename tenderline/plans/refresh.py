@@ -8,12 +8,13 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderline.functions.columns import named, or_zero
+from tenderline.functions.columns import constant_array, named, or_zero
 from tenderline.functions.dates import wall_clock
 from tenderline.functions.text import fold
 from tenderline.operators.changes import narrowed
-from tenderline.operators.headers import named_by
+from tenderline.operators.headers import purchase_codes
 from tenderline.operators.history import VALUES, same_values
+from tenderline.operators.key_sets import KeySet
 from tenderline.operators.relational import union_all
 from tenderline.plans.evidence import gather
 from tenderline.plans.stored import stored_row
@@ -38,7 +39,7 @@ class ForecastError(RuntimeError):
         error: str,
         message: str | None = None,
     ):
-        subject = "an unknown code" if purchase_id is None else f"purchase {purchase_id}"
+        subject = "unknown code" if purchase_id is None else f"purchase {purchase_id}"
         super().__init__(f"{failures} failed; first {subject}: {message or DEFAULT_MESSAGE}")
         self.failures = failures
         self.purchase_id = purchase_id
@@ -100,11 +101,11 @@ def refresh_codes(
     `return_code` of 0, or -1 for an error.
     """
     if not isinstance(codes, DataFrame):
-        listed = [codes] if isinstance(codes, str) else codes
-        codes = tables.spark.createDataFrame([(code,) for code in listed], "code string")
-    wanted = codes.where("code IS NOT NULL").select(fold("code").alias("code")).distinct()
-    wanted = materialize(wanted, "codes")
-    result = refresh(tables, settings, store, run_id, named_by(tables, wanted))
+        listed = constant_array([codes] if isinstance(codes, str) else codes, "string")
+        codes = tables.spark.range(1, numPartitions=1).select(F.explode(listed).alias("code"))
+    wanted = KeySet(codes.select(fold("code").alias("code")))
+    known = purchase_codes(tables).withColumn("code", fold("code"))
+    result = refresh(tables, settings, store, run_id, wanted.restrict(known, "code"))
 
     found = result.status.withColumn("code", fold("code"))
     not_found = {
@@ -114,7 +115,7 @@ def refresh_codes(
         "rows_made": 0,
         "rows_appended": 0,
     }
-    unknown = wanted.join(found.select("code").distinct(), "code", "left_anti")
+    unknown = wanted.keys.toDF("code").join(found.select("code").distinct(), "code", "left_anti")
     unknown = unknown.withColumns({name: F.lit(value) for name, value in not_found.items()})
     answers = found.unionByName(unknown, allowMissingColumns=True)
     return_code = F.when(F.isnull("error"), 0).otherwise(-1)

@@ -26,7 +26,8 @@ from tenderline.operators.events import Event
 from tenderline.operators.lots import examination_indication
 from tenderline.plans.estimates import Estimate, choose, first_of, latest_of, observed
 from tenderline.plans.evidence import Need, Request, Source
-from tenderline.plans.milestones import Marker, Milestone, Plan, RuleFunction, Run, Sitting
+from tenderline.plans.milestones import Marker, Milestone, Plan, Sitting
+from tenderline.plans.run import RuleFunction, Run
 from tenderline.vocabulary import MILLION, STATE_LEAD_DAYS, Card, Error, State, StateName
 
 # Cards that follow one other card after a fixed number of working days: (anchor, days).

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tenderline.functions.columns import first_match
 from tenderline.operators.headers import gate
 from tenderline.plans.evidence import GATE_NEEDS, gather
-from tenderline.plans.milestones import Run, RunContext
 from tenderline.plans.rules import RULES
+from tenderline.plans.run import Chain, RunContext, chain
 from tenderline.plans.stored import with_stored
 from tenderline.settings import Settings
 from tenderline.sources.tables import Tables
@@ -57,10 +57,10 @@ def card_rows(tables: Tables, settings: Settings, cards: Collection[Card]) -> Da
     Other cards are read from the stored history. A row that cannot be dated holds nothing but
     its `error`, and is the last of its purchase.
     """
-    run = _run_of(frozenset(cards), RunContext.of(tables, settings))
+    rules = _chained(frozenset(cards), RunContext.of(tables, settings))
     evidence = gather(tables, settings, {need for card in cards for need in RULES[card].needs})
-    purchases = with_stored(evidence.where(run.applies), tables.forecast_history, run.stored_cards)
-    return _unfolded(purchases.withColumn("today", F.lit(settings.today)), run.entries)
+    purchases = with_stored(evidence.where(rules.applies), tables.forecast_history, rules.stored_cards)
+    return _unfolded(purchases.withColumn("today", F.lit(settings.today)), rules.entries)
 
 
 def case_files(
@@ -86,8 +86,8 @@ def entries(tables: Tables, settings: Settings, traced: bool = False) -> Column:
     """
     context, passed = RunContext.of(tables, settings, traced), F.col("gate")
     return (
-        F.when(passed == Status.ELIGIBLE, _run_of(frozenset(RULES), context).entries)
-        .when(passed == Status.NO_PRICE, _run_of(frozenset({Card.PREPARATION_MARKER}), context).entries)
+        F.when(passed == Status.ELIGIBLE, _chained(frozenset(RULES), context).entries)
+        .when(passed == Status.NO_PRICE, _chained(frozenset({Card.PREPARATION_MARKER}), context).entries)
         .otherwise(F.array())
     )
 
@@ -123,9 +123,9 @@ def by_card(written: Column) -> Column:
 
 
 @lru_cache(maxsize=16)
-def _run_of(cards: frozenset[Card], context: RunContext) -> Run:
+def _chained(cards: frozenset[Card], context: RunContext) -> Chain:
     """Stating all rules takes seconds, which a stream should not spend on every batch."""
-    return Run({card: RULES[card].state for card in Card if card in cards}, context)
+    return chain({card: RULES[card].state for card in Card if card in cards}, context)
 
 
 def _message(error: Column, card_id: Column) -> Column:

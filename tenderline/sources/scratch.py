@@ -1,12 +1,11 @@
 """Intermediate tables in the cluster's shared folder, where losing an executor cannot lose them."""
 
 import tempfile
-from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tenderline.sources.concurrency import map_concurrently
 from tenderline.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -45,9 +44,5 @@ def materialize(frame: DataFrame, label: str = "table") -> DataFrame:
 
 def materialize_all(**frames: DataFrame) -> list[DataFrame]:
     """`materialize` independent `frames` at the same time, labelled by their keywords."""
-    with ThreadPoolExecutor(len(frames)) as pool:
-        jobs = [
-            pool.submit(inheritable_thread_target(frame.sparkSession)(materialize), frame, label)
-            for label, frame in frames.items()
-        ]
-    return [job.result() for job in jobs]
+    spark = next(iter(frames.values())).sparkSession
+    return map_concurrently(spark, lambda label: materialize(frames[label], label), frames)

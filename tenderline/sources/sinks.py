@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderline.functions.columns import null
+from tenderline.operators.relational import pick_one
 from tenderline.sources.folders import Folder
 from tenderline.sources.schemas import ddl
 
@@ -76,11 +77,12 @@ class AppendTable:
 
 
 class UpsertTable:
-    """A table with one row per key, in which a later batch replaces the row of an earlier one.
+    """A table with one row per key, in which the row that is highest by `rank` wins.
 
-    A batch writes only its own rows, and readers pick the latest row per key. Every
-    `merge_every` batches the table is written out whole, which bounds the work of a reader. Files
-    are sorted by key, so a filter on the first key skips most of them.
+    By default that is the row of the latest batch. A batch writes only its own rows, and readers
+    pick the winner of each key. Every `merge_every` batches the table is written out whole, which
+    bounds the work of a reader. Files are sorted by key, so a filter on the first key skips most
+    of them.
     """
 
     WHOLE = "-whole"
@@ -91,10 +93,12 @@ class UpsertTable:
         path: str,
         columns: Mapping[str, str],
         keys: Sequence[str],
+        rank: Sequence[str] = ("batch",),
         merge_every: int = 50,
     ):
         self._table = AppendTable(spark, path, columns)
         self._keys = list(keys)
+        self._rank = list(rank)
         self._merge_every = merge_every
 
     def has(self, batch_id: int) -> bool:
@@ -116,10 +120,9 @@ class UpsertTable:
         """The present row of every key. `restrict` may drop whole keys before they are merged."""
         live = self._live_batches()
         rows = restrict(self._table.read_with_batch(live))
-        if len(live) <= 1:
-            return rows.drop("batch")
-        latest = F.max_by(F.struct(*self._table.columns), "batch")
-        return rows.groupBy(*self._keys).agg(latest.alias("latest")).select("latest.*")
+        if len(live) > 1:
+            rows = pick_one(rows, self._keys, self._rank)
+        return rows.select(*self._table.columns)
 
     def _live_batches(self) -> list[str]:
         batches = self._table.batches()

@@ -1,7 +1,6 @@
 """The typed input tables of the main database and the lot catalog."""
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 from pyspark.errors import AnalysisException
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tenderline.functions.calendar import WorkCalendar
 from tenderline.functions.codes import CodeBook
 from tenderline.operators.hierarchy import Hierarchy
+from tenderline.sources.concurrency import map_concurrently
 from tenderline.sources.schemas import OPTIONAL_SCHEMAS, SCHEMAS, ddl, source_of
 
 Reader = Callable[[str], DataFrame]
@@ -116,8 +116,7 @@ class Tables:
 
         Parquet reads a missing column as nulls, so jobs that write should call this first.
         """
-        with ThreadPoolExecutor(len(SCHEMAS)) as pool:
-            by_table = pool.map(self._problems, names or [*(SCHEMAS | self._given)])
+        by_table = map_concurrently(self.spark, self._problems, names or SCHEMAS | self._given)
         if problems := [problem for found in by_table for problem in found]:
             raise InputError("; ".join(problems))
         return self

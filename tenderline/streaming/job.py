@@ -78,19 +78,6 @@ class StreamJob(ABC):
         return self.result()
 
 
-class AggregateJob(StreamJob):
-    """A job that aggregates in the state store and upserts the changed rows into `table`."""
-
-    output_mode = "update"
-    table: UpsertTable
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.has(batch_id):
-            # The state store moves on only when its batch is read to the end.
-            batch.write.format("noop").mode("append").save()
-        self.table.upsert(batch_id, batch)
-
-
 def accumulate(evidence: UpsertTable, batch_id: int, rows: DataFrame, key: str) -> DataFrame:
     """Add `rows` to `evidence`, and return at least all it holds on the values of `key` they touch."""
     evidence.upsert(batch_id, rows.distinct())

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from tenderline.functions.text import fold
 from tenderline.operators.key_sets import relevant
+from tenderline.operators.relational import pick_one
 from tenderline.operators.skew import lookup
 from tenderline.settings import Settings
 from tenderline.sources.schemas import SCHEMAS, TIMESTAMP
 from tenderline.sources.scratch import materialize
-from tenderline.sources.sinks import AppendTable, batch_name
+from tenderline.sources.sinks import AppendTable, UpsertTable, batch_name
 from tenderline.sources.tables import Tables
-from tenderline.streaming.job import AggregateJob, StreamJob
+from tenderline.streaming.job import StreamJob
 
 LANDED_COLUMNS = SCHEMAS["activity_log"] | {"log_date": "date"}
 FIELD_COLUMNS = {
@@ -77,22 +78,26 @@ class LogIngestJob(StreamJob):
         return rows.dropDuplicates(["log_id"]).join(landed, "log_id", "left_anti")
 
 
-class FieldValuesJob(AggregateJob):
-    """Keeps the present value of every field of every activity. A late row never wins."""
+class FieldValuesJob(StreamJob):
+    """Keeps the present value of every field of every activity.
+
+    The table ranks changes by their time and not by their arrival, so a late row never wins and
+    the job needs no state beside the table.
+    """
+
+    KEYS = ("activity_id", "field_name")
+    RANK = ("logged_at", "log_id")
 
     def __init__(self, tables: Tables, folder: str, settings: Settings):
         super().__init__(tables, folder, settings)
-        keys = ["activity_id", "field_name"]
-        self.table = self.keyed_table("field_values", FIELD_COLUMNS, keys)
+        self.table = UpsertTable(self.spark, f"{folder}/field_values", FIELD_COLUMNS, self.KEYS, self.RANK)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        change = F.struct("logged_at", "log_id", "account", F.col("new_value").alias("current_value"))
-        return (
-            stream.where("activity_id IS NOT NULL AND field_name IS NOT NULL")
-            .groupBy("activity_id", fold("field_name").alias("field_name"))
-            .agg(F.max(change).alias("latest"))
-            .select("activity_id", "field_name", "latest.*")
-        )
+        changes = stream.withColumns({"field_name": fold("field_name"), "current_value": F.col("new_value")})
+        return changes.dropna(subset=self.KEYS).select(*FIELD_COLUMNS)
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.upsert(batch_id, pick_one(batch, self.KEYS, self.RANK))
 
     def result(self) -> DataFrame:
         return self.table.read()

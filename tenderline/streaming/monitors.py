@@ -15,7 +15,7 @@ from tenderline.operators.skew import lookup
 from tenderline.settings import Settings
 from tenderline.sources.schemas import TIMESTAMP
 from tenderline.sources.tables import Tables
-from tenderline.streaming.job import AggregateJob, StreamJob, accumulate
+from tenderline.streaming.job import StreamJob, accumulate
 from tenderline.vocabulary import State
 
 
@@ -102,7 +102,7 @@ class ApprovalTimesJob(StreamJob):
         return self.times.read()
 
 
-class SilencesJob(AggregateJob):
+class SilencesJob(StreamJob):
     """Finds the stretches of more than `quiet_days` in which nothing was logged on a purchase.
 
     The state of an activity is the set of its active days, which stays small however many rows
@@ -110,6 +110,8 @@ class SilencesJob(AggregateJob):
     and the same stored state answers for any `today`.
     """
 
+    output_mode = "update"
+
     ACTIVITY = {"activity_id": "bigint", "active_days": "array<date>", "ended_on": "date"}
 
     def __init__(self, tables: Tables, folder: str, settings: Settings, quiet_days: int = 30):
@@ -126,6 +128,12 @@ class SilencesJob(AggregateJob):
             .agg(F.sort_array(F.collect_set("day")).alias("active_days"), F.min("ended_on").alias("ended_on"))
         )
 
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        if self.table.has(batch_id):
+            # The state store moves on only when its batch is read to the end.
+            batch.write.format("noop").mode("append").save()
+        self.table.upsert(batch_id, batch)
+
     def result(self) -> DataFrame:
         """One row per silence. `resumed_on` is null for one that lasts until today."""
         last_day = F.least("ended_on", F.lit(self.settings.current().today))

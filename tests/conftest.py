@@ -21,7 +21,6 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": (
                 "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
             ),
-            "spark.ui.showConsoleProgress": "false",
             # No result may depend on the time zone, so the tests run far from UTC.
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.checkpoint.dir": str(folder / "shared"),
