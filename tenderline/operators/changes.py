@@ -59,9 +59,9 @@ def changed_since(tables: Tables, since: date) -> DataFrame:
 
 def touched_by(tables: Tables, log: DataFrame) -> DataFrame:
     """The ids that rows of `log` are about, and their direct parents, as `purchase_id`."""
-    logged = log.select("activity_id").distinct()
-    parents = tables.hierarchy.to_parents(logged, "activity_id", "purchase_id")
-    return logged.toDF("purchase_id").unionByName(parents.select("purchase_id"))
+    logged = KeySet(log.select("activity_id"))
+    parents = logged.restrict(tables.activity_relation, "child_id").select("parent_id")
+    return logged.keys.union(parents).toDF("purchase_id")
 
 
 def narrowed(tables: Tables, purchase_ids: DataFrame) -> Tables:

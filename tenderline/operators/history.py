@@ -120,7 +120,7 @@ def new_versions(history: DataFrame, writes: DataFrame) -> DataFrame:
     hot = find_hot_keys(writes, *SERIES)
     compared = lookup(writes.drop("version_no"), stored, SERIES, "left", hot)
     changes = in_sequence(compared, SERIES, ["created_at", "history_id"], number_changes, hot)
-    version_no = (or_zero("version_no") + F.col("change_no")).cast("int")
+    version_no = (or_zero("version_no") + F.col("change_no")).try_cast("int")
     return changes.withColumn("version_no", version_no).select("history_id", *VERSION_COLUMNS, "created_at")
 
 

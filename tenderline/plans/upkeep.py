@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tenderline.functions.dates import wall_clock
 from tenderline.operators.history import compacted, has_milestone, new_versions
+from tenderline.operators.key_sets import relevant
 from tenderline.plans.timeline import card_rows
 from tenderline.settings import Settings
 from tenderline.sources.history_store import HISTORY_COLUMNS, HistoryStore
@@ -20,7 +21,7 @@ def write_versions(store: HistoryStore, batch: str, writes: DataFrame) -> DataFr
 
     `writes` has the columns of the history and brings its own ids. A retried `batch` adds nothing.
     """
-    return store.append(batch, lambda history: new_versions(history, writes))
+    return store.append(batch, lambda history: new_versions(relevant(history, writes, "purchase_id"), writes))
 
 
 def insert_markers(tables: Tables, settings: Settings, store: HistoryStore, batch: str) -> DataFrame:

@@ -40,7 +40,8 @@ class DailyTransitionsJob(StreamJob):
         )
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        owners = self.tables.reopened().purchase.select("purchase_id", "owner_code")
+        purchases = relevant(self.tables.reopened().purchase, batch, "purchase_id")
+        owners = purchases.select("purchase_id", "owner_code")
         entries = accumulate(self.entries, batch_id, lookup(batch, owners, "purchase_id"), "log_date")
         counts = entries.groupBy(*self.GROUP).agg(
             F.count("*").alias("entries"), F.count_distinct("purchase_id").alias("purchases")
