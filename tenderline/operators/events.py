@@ -41,11 +41,11 @@ class Event(Enum):
 
     def last_day(self) -> Column:
         """The latest day of this event in a row of `event_digest`; null if it was never dated."""
-        return F.get("events.days", list(Event).index(self))
+        return F.date_from_unix_date(F.get("events", list(Event).index(self)))
 
     def occurred(self) -> Column:
         """Whether a row of `event_digest` has this event, dated or not; never null."""
-        return holds(self.is_among(F.col("events.seen")))
+        return holds(self.is_among(F.get("events", len(Event))))
 
     @property
     def bit(self) -> int:
@@ -60,9 +60,9 @@ class Event(Enum):
 def event_digest(tables: Tables, settings: Settings, events: Collection[Event] = tuple(Event)) -> DataFrame:
     """Reduce the log to one row per `activity_id`, to be read with the methods of `Event`.
 
-    Restricted events count only if their author was entitled. No log row is shuffled, and the days
-    travel as one array: purchases and requests then need the same aggregate, and Spark serves both
-    from a single scan of the log.
+    Restricted events count only if their author was entitled. The last day of each event, and then
+    the set of those that occurred, travel as one array that Spark cannot prune. Purchases and
+    requests therefore need the same aggregate, and a single scan of the log serves both.
     """
     conditions = {event: event.value.condition() for event in Event if event in events}
     if Event.CHAIR_DECIDED in events:
@@ -71,15 +71,14 @@ def event_digest(tables: Tables, settings: Settings, events: Collection[Event] =
         "activity_id",
         _approver(),
         sum(F.when(matched, event.bit).otherwise(0) for event, matched in conditions.items()).alias("bits"),
-        F.to_date("logged_at").alias("day"),
+        F.unix_date(F.to_date("logged_at")).alias("day"),
     )
     if any(flag in RESTRICTED_FLAGS for event in events for flag in event.value.flags):
         rows = _without_refused(rows, tables, settings)
 
     bits, day = F.col("bits"), F.col("day")
-    days = [F.max(F.when(event.is_among(bits), day)) if event in events else null("date") for event in Event]
-    summary = F.struct(named(seen=F.bit_or(bits), days=F.array(days)))
-    return rows.groupBy("activity_id").agg(summary.alias("events"))
+    days = [F.max(F.when(event.is_among(bits), day)) if event in events else null("int") for event in Event]
+    return rows.groupBy("activity_id").agg(F.array_append(F.array(days), F.bit_or(bits)).alias("events"))
 
 
 def last_days(log: DataFrame, key: str, **patterns: LogPattern) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderline.functions.columns import is_in
+from tenderline.functions.columns import holds, is_in
 from tenderline.operators.skew import is_small, lookup
 from tenderline.sources.scratch import materialize
 
@@ -28,9 +28,19 @@ class KeySet:
         """The `rows` whose `column` is in this set."""
         if self._is_listed:
             return rows.where(is_in(column, self._listed))
+        return self._joined(rows, self.keys.toDF(column), column, "left_semi")
+
+    def mark(self, rows: DataFrame, column: str, flag: str) -> DataFrame:
+        """All `rows`, with a `flag` that tells whether their `column` is in this set."""
+        if self._is_listed:
+            return rows.withColumn(flag, holds(is_in(column, self._listed)))
+        flags = self.keys.toDF(column).withColumn(flag, F.lit(True))
+        return self._joined(rows, flags, column, "left").fillna({flag: False})
+
+    def _joined(self, rows: DataFrame, keys: DataFrame, column: str, how: str) -> DataFrame:
         if self.is_narrow:
-            return rows.join(F.broadcast(self.keys.toDF(column)), column, "left_semi")
-        return lookup(rows, self.keys.toDF(column), column, "left_semi")
+            return rows.join(F.broadcast(keys), column, how)
+        return lookup(rows, keys, column, how)
 
 
 def relevant(rows: DataFrame, batch: DataFrame, column: str) -> DataFrame:

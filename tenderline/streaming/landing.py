@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderline.functions.text import fold
-from tenderline.operators.key_sets import relevant
+from tenderline.operators.key_sets import KeySet, relevant
 from tenderline.operators.relational import pick_one
-from tenderline.operators.skew import lookup
 from tenderline.settings import Settings
 from tenderline.sources.schemas import SCHEMAS, TIMESTAMP
-from tenderline.sources.scratch import materialize
 from tenderline.sources.sinks import AppendTable, UpsertTable, batch_name
 from tenderline.sources.tables import Tables
 from tenderline.streaming.job import StreamJob
@@ -59,17 +57,16 @@ class LogIngestJob(StreamJob):
         return landed.groupBy("log_date", "outcome").agg(F.count("*").alias("log_rows"))
 
     def _refused(self, batch: DataFrame) -> DataFrame:
-        known = relevant(self.tables.reopened().activity, batch, "activity_id")
-        unknown = batch.select("activity_id").distinct().join(known, "activity_id", "left_anti")
-        # Written out, the unknown ids have a size. While they are few, the log is not shuffled for them.
-        unknown = materialize(unknown.withColumn("is_unknown", F.lit(True)), "unknown")
+        logged = KeySet(batch.select("activity_id"))
+        known = logged.restrict(self.tables.reopened().activity, "activity_id").select("activity_id")
+        unknown = KeySet(logged.keys.join(known.toDF("key"), "key", "left_anti"))
         outcome = (
             F.when(F.isnull("activity_id"), "no_activity_id")
             .when(F.isnull("logged_at"), "no_time")
             .when(F.isnull("field_name") | (F.rtrim("field_name") == ""), "no_field")
             .when(F.col("is_unknown"), "unknown_activity")
         )
-        checked = lookup(batch, unknown, "activity_id", "left")
+        checked = unknown.mark(batch, "activity_id", "is_unknown")
         return checked.select(*LANDED_COLUMNS, outcome.alias("outcome")).where("outcome IS NOT NULL")
 
     def _not_landed(self, rows: DataFrame, accepted: DataFrame) -> DataFrame:

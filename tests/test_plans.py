@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from tenderline.queries.cards import card_03_specification, card_20_change_request, card_30_contract_signed
+from tenderline.queries import cards
 from tenderline.queries.forecast import forecast_status, forecast_timeline
 
 
@@ -44,14 +44,20 @@ def test_a_filter_on_the_result_does_not_repeat_the_rules(shuffling_spark, messy
 
 
 def test_one_card_reads_only_what_its_rule_needs(shuffling_spark, messy_dir, capsys):
-    plan = explained(card_30_contract_signed(shuffling_spark, messy_dir), capsys)
+    plan = explained(cards.card_30_contract_signed(shuffling_spark, messy_dir), capsys)
     assert scans(plan) == {"purchase": 1, "forecast_history": 1}
     assert "In(card_id, [22,27])" in plan
     assert "card_url:string" not in plan
 
 
 def test_requests_are_read_only_as_far_as_a_card_uses_them(shuffling_spark, messy_dir, capsys):
-    specification = explained(card_03_specification(shuffling_spark, messy_dir), capsys)
+    specification = explained(cards.card_03_specification(shuffling_spark, messy_dir), capsys)
     assert "request_reviewer" not in scans(specification)
-    late_change = explained(card_20_change_request(shuffling_spark, messy_dir), capsys)
+    late_change = explained(cards.card_20_change_request(shuffling_spark, messy_dir), capsys)
     assert "In(thread_code, [5,6,7,8])" in late_change
+
+
+def test_one_scan_of_the_log_serves_a_purchase_and_its_requests(shuffling_spark, messy_dir, capsys):
+    rows = cards.card_07_documents(shuffling_spark, messy_dir)
+    rows.collect()
+    assert scans(explained(rows, capsys))["activity_log"] == 1
