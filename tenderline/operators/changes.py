@@ -15,6 +15,9 @@ from tenderline.sources.tables import Tables
 # The rules read as far down as a checkpoint under a sub-stage.
 DEPENDENCY_DEPTH = 3
 
+# Beyond this share of all purchases, cutting the tables down costs more than it saves.
+MAX_NARROWED_SHARE = 0.5
+
 ACTIVITY_KEYS = {
     "activity": "activity_id",
     "activity_relation": "child_id",
@@ -70,9 +73,9 @@ def narrowed(tables: Tables, purchase_ids: DataFrame) -> Tables:
     If those purchases depend on few enough activities, the large tables are cut down to them
     before any shuffle. Otherwise the large tables are aggregated whole, as in a full run.
     """
-    chosen = KeySet(purchase_ids.select("purchase_id"))
-    tables = tables.replace(purchase=chosen.restrict(tables.purchase, "purchase_id"))
-    scope = _dependencies(tables) if chosen.is_narrow and not is_small(tables.activity_log) else None
+    chosen = KeySet(purchase_ids.select("purchase_id")).restrict(tables.purchase, "purchase_id")
+    scope = None if is_small(tables.activity_log) else _dependencies(tables, chosen)
+    tables = tables.replace(purchase=chosen)
     if scope is None:
         return tables
 
@@ -85,10 +88,12 @@ def narrowed(tables: Tables, purchase_ids: DataFrame) -> Tables:
     return tables.replace(lot_export=lots, **cut)
 
 
-def _dependencies(tables: Tables) -> KeySet | None:
-    """The ids of the purchases, their parents and what is within reach below them, if they are few."""
+def _dependencies(tables: Tables, chosen: DataFrame) -> KeySet | None:
+    """The ids of the `chosen` purchases, their parents and what the rules read below them, if few."""
     relation = tables.activity_relation
-    levels = [KeySet(tables.purchase.select("purchase_id"))]
+    levels = [KeySet(chosen.select("purchase_id"))]
+    if levels[0].size > MAX_NARROWED_SHARE * tables.purchase.count():
+        return None
     for _ in range(DEPENDENCY_DEPTH):
         if not levels[-1].is_narrow:
             return None

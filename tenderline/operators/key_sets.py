@@ -22,7 +22,8 @@ class KeySet:
         self.keys = materialize(values.toDF("key").dropna().distinct(), "keys")
         self._listed = [key for (key,) in self.keys.take(MAX_LISTED_KEYS + 1)]
         self._is_listed = len(self._listed) <= MAX_LISTED_KEYS
-        self.is_narrow = self._is_listed or self.keys.count() <= MAX_BROADCAST_KEYS
+        self.size = len(self._listed) if self._is_listed else self.keys.count()
+        self.is_narrow = self.size <= MAX_BROADCAST_KEYS
 
     def restrict(self, rows: DataFrame, column: str) -> DataFrame:
         """The `rows` whose `column` is in this set."""

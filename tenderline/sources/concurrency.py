@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,5 +17,7 @@ def map_concurrently(
 ) -> list[Result]:
     """The results of `work` on each of a few `items`. The jobs keep the caller's group and tags."""
     with ThreadPoolExecutor(len(items)) as pool:
-        jobs = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        jobs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items
+        ]
     return [job.result() for job in jobs]

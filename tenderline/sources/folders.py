@@ -1,5 +1,9 @@
 """Folders on any file system that the Spark session can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -27,13 +31,26 @@ class Folder:
         if self.holds(name) or not self._file_system.rename(self._child(draft), self._child(name)):
             raise OSError(f"cannot publish {self.path}/{name}; is another writer running?")
 
-    def make_temporary(self, name: str) -> str:
-        """Create the new subfolder `name`, which is removed when this application ends."""
-        if self.holds(name):
-            raise FileExistsError(f"{self.path}/{name}")
-        self._file_system.mkdirs(self._child(name))
+    def make_until_exit(self) -> str:
+        """Create a new subfolder, which is removed when this application ends, and return its path."""
+        name = self._make_new()
         self._file_system.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def temporary(self) -> Iterator[str]:
+        """Create a new subfolder, give its path, and remove it afterwards."""
+        name = self._make_new()
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._file_system.delete(self._child(name), True)
+
+    def _make_new(self) -> str:
+        name = f"tenderline-{uuid4().hex}"
+        if self.holds(name) or not self._file_system.mkdirs(self._child(name)):
+            raise OSError(f"cannot create {self.path}/{name}")
+        return name
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderline.sources.schemas import SCHEMAS, TIMESTAMP
+from tenderline.sources.schemas import SCHEMAS, TIMESTAMP, ddl
 from tenderline.sources.sinks import AppendTable
 
 HISTORY_COLUMNS = SCHEMAS["forecast_history"]
@@ -23,7 +23,7 @@ RUN_COLUMNS = {
     "rows_made": "bigint",
     "message": "string",
     "created_at": TIMESTAMP,
-    "versions": f"array<struct<{','.join(map(':'.join, VERSION_FIELDS.items()))}>>",
+    "versions": f"array<struct<{ddl(VERSION_FIELDS)}>>",
 }
 
 # The most tasks that may write one batch, and the rows that Spark can number within one task.

@@ -1,6 +1,9 @@
 """Intermediate tables in the cluster's shared folder, where losing an executor cannot lose them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +13,8 @@ from tenderline.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_own_folders: dict[str, str] = {}
+_application_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,11 +32,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path for something that is needed only until this application ends."""
-    shared = shared_folder(spark)
-    if shared not in _own_folders:
-        _own_folders[shared] = Folder(spark, shared).make_temporary(f"tenderline-{uuid4().hex}")
-    return f"{_own_folders[shared]}/{label}-{uuid4().hex}"
+    """An unused path for something that is needed only until the application, or a `scratch_scope`, ends."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put what is made inside into a new folder that goes with the scope, so that a stream leaves no pile."""
+    with Folder(spark, _application_folder(spark)).temporary() as path:
+        outer = _scope_folder.set(path)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(frame: DataFrame, label: str = "table") -> DataFrame:
@@ -46,3 +58,10 @@ def materialize_all(**frames: DataFrame) -> list[DataFrame]:
     """`materialize` independent `frames` at the same time, labelled by their keywords."""
     spark = next(iter(frames.values())).sparkSession
     return map_concurrently(spark, lambda label: materialize(frames[label], label), frames)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    if shared not in _application_folders:
+        _application_folders[shared] = Folder(spark, shared).make_until_exit()
+    return _application_folders[shared]

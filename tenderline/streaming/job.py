@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tenderline.operators.key_sets import relevant
 from tenderline.settings import Settings
 from tenderline.sources.schemas import SCHEMAS, ddl
+from tenderline.sources.scratch import scratch_scope
 from tenderline.sources.sinks import UpsertTable
 from tenderline.sources.tables import Tables
 
@@ -62,10 +63,15 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Take a batch `every` so often, such as '1 minute', or else stop when all is read."""
+
+        def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                self.write(batch, batch_id)
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.transform(stream)
-            .writeStream.foreachBatch(self.write)
+            .writeStream.foreachBatch(write_and_tidy)
             .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)

@@ -43,7 +43,7 @@ class LogIngestJob(StreamJob):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         name = batch_name(batch_id)
-        accepted = relevant(self.accepted.read(), batch, "log_date")
+        accepted = relevant(relevant(self.accepted.read(), batch, "log_date"), batch, "log_id")
         # The quarantine is settled first, and the rest is accepted. So a retry cannot lose a row
         # whose activity has become known in the meantime.
         if not self.quarantine.has(name):

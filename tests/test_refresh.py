@@ -7,6 +7,7 @@ import pyarrow.compute as pc
 import pytest
 
 from tenderline import ForecastError, HistoryStore, Tables, refresh, refresh_codes, refresh_days
+from tenderline.operators.changes import narrowed
 from tenderline.operators.history import VERSION_COLUMNS
 from tenderline.plans.refresh import DEFAULT_MESSAGE
 from tenderline.plans.upkeep import compact, insert_markers, write_versions
@@ -86,6 +87,15 @@ def one_code_refreshes_only_its_purchase(tables, store, folder):
     assert_same(versions(store.added.read()), everything.filter(pc.field("purchase_id") == purchase_id))
 
 
+def some_purchases_get_the_rows_of_a_full_run(tables, store, folder):
+    everything = fetch(database(folder), plain_sql("forecast_refresh"))
+    chosen = tables.purchase.where("owner_code = 12").select("purchase_id")
+    assert narrowed(tables, chosen).activity.count() < tables.activity.count() * 0.6
+
+    expected = everything.filter(pc.field("purchase_id").isin(chosen.toArrow()["purchase_id"].to_pylist()))
+    assert_same(versions(refresh(tables, SETTINGS, store, "some", chosen).appended), expected)
+
+
 def unknown_codes_are_answered_and_raise_only_on_request(tables, store, folder):
     result = refresh_codes(tables, SETTINGS, store, "unknown", ["Nowhere", "NOWHERE ", None])
     (answer,) = records(result.status)
@@ -147,6 +157,7 @@ SCENARIOS = [
     each_day_builds_on_the_one_before,
     a_second_run_appends_nothing,
     a_stopped_run_is_finished_exactly_once,
+    some_purchases_get_the_rows_of_a_full_run,
     one_code_refreshes_only_its_purchase,
     unknown_codes_are_answered_and_raise_only_on_request,
     days_off_move_milestones_as_two_runs_would,
@@ -154,7 +165,11 @@ SCENARIOS = [
     supplied_dates_become_versions_unless_unchanged,
     compaction_accounts_for_every_row_and_is_final,
 ]
-ON_LARGE_TABLES = [one_code_refreshes_only_its_purchase, unknown_codes_are_answered_and_raise_only_on_request]
+ON_LARGE_TABLES = [
+    some_purchases_get_the_rows_of_a_full_run,
+    one_code_refreshes_only_its_purchase,
+    unknown_codes_are_answered_and_raise_only_on_request,
+]
 
 
 @pytest.fixture(scope="module")

@@ -3,13 +3,14 @@ from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tenderline.analytics.quality import check_references
-from tenderline.sources.scratch import materialize, shared_folder
+from tenderline.sources.scratch import materialize, materialize_all, scratch_scope, shared_folder
 from tenderline.sources.sinks import AppendTable, UpsertTable
 from tenderline.sources.tables import InputError, Tables
 from tests.support import arrow_table, frame, records, write_tables
@@ -103,6 +104,19 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_scope_removes_only_the_tables_made_inside_it(spark):
+    def file_of(table) -> Path:
+        return Path(urlparse(table.inputFiles()[0]).path)
+
+    rows = spark.range(1).coalesce(1)
+    before = file_of(materialize(rows))
+    with scratch_scope(spark):
+        inside = [file_of(table) for table in (materialize(rows), *materialize_all(a=rows, b=rows))]
+        assert all(file.exists() for file in inside)
+    assert not any(file.exists() for file in inside)
+    assert before.exists() and file_of(materialize(rows)).parents[1] == before.parents[1]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
