@@ -57,8 +57,8 @@ def _list(options: Namespace) -> None:
 def _query(options: Namespace) -> None:
     """Run a ready-made query."""
     query = QUERIES[options.name]
-    takes_settings = "settings" in inspect.signature(query).parameters
-    parameters = {"settings": _settings(options)} if takes_settings else {}
+    offered = {"settings": _settings(options), "model_path": options.model}
+    parameters = {name: offered[name] for name in inspect.signature(query).parameters if name in offered}
     rows = query(build_session(), options.input, **parameters)
     if options.output:
         rows.write.parquet(options.output)
@@ -151,6 +151,7 @@ def _parser() -> ArgumentParser:
     query = command(_query, inputs)
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--output", help="new folder for the result; default: print the first rows")
+    query.add_argument("--model", help="folder in which a prediction saves its model, or finds it")
 
     command(_check, two_sources).add_argument("--quarantine", required=True, help="folder for orphan rows")
 

@@ -8,7 +8,7 @@ from tenderline.operators.history import compacted, has_milestone, new_versions
 from tenderline.operators.key_sets import relevant
 from tenderline.plans.timeline import card_rows
 from tenderline.settings import Settings
-from tenderline.sources.history_store import HISTORY_COLUMNS, HistoryStore
+from tenderline.sources.history_store import COMPACTED, HISTORY_COLUMNS, HistoryStore
 from tenderline.sources.sinks import AppendTable
 from tenderline.sources.tables import Tables
 from tenderline.vocabulary import MARKER_CARDS
@@ -37,13 +37,14 @@ def insert_markers(tables: Tables, settings: Settings, store: HistoryStore, batc
 def compact(history: DataFrame, path: str) -> DataFrame:
     """Write `history` without its repeated versions as a new store at `path`, and return it.
 
-    Rows without a purchase or a card go to the table `set_aside` there. The old history is only
-    read, so a stop leaves it as it was, and calling again finishes the job.
+    The new store is complete and no longer reads a base. Rows without a purchase or a card go to
+    its table `set_aside`. The old history is only read, so a stop leaves it as it was, and calling
+    again finishes the job.
     """
     spark = history.sparkSession
     set_aside = AppendTable(spark, f"{path}/set_aside", HISTORY_COLUMNS)
-    set_aside.append("compacted", history.where(~has_milestone()))
+    set_aside.append(COMPACTED, history.where(~has_milestone()))
     kept = AppendTable(spark, f"{path}/history", COMPACTED_COLUMNS)
-    if not kept.has("compacted"):
-        kept.append("compacted", compacted(history))
-    return kept.read(["compacted"])
+    if not kept.has(COMPACTED):
+        kept.append(COMPACTED, compacted(history))
+    return kept.read([COMPACTED])

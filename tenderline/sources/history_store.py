@@ -26,6 +26,9 @@ RUN_COLUMNS = {
     "versions": f"array<struct<{ddl(VERSION_FIELDS)}>>",
 }
 
+# A batch of this name holds all that came before it, and so takes the place of the base.
+COMPACTED = "compacted"
+
 # The most tasks that may write one batch, and the rows that Spark can number within one task.
 MAX_TASKS = 2**20
 MAX_ROWS_IN_TASK = 2**33
@@ -49,7 +52,7 @@ class HistoryStore:
     def read(self) -> DataFrame:
         """The history as it stands now. Later appends do not change the returned DataFrame."""
         batches = self.added.batches()
-        if self._base is None:
+        if self._base is None or COMPACTED in batches:
             return self.added.read(batches)
         return self._base.unionByName(self.added.read(batches)) if batches else self._base
 

@@ -40,6 +40,11 @@ def test_a_query_takes_the_day_and_writes_its_result(spark, run, tmp_path):
     assert {row.expected_date for row in moved.collect()} == {date(2021, 9, 2)}
 
 
+def test_a_prediction_keeps_its_model_where_it_is_told(run, tmp_path):
+    assert run("query", "late_notice_model", "--model", tmp_path) == 0
+    assert (tmp_path / "model" / "metadata").is_dir()
+
+
 def test_a_strict_refresh_fails_and_keeps_what_it_wrote(spark, run, tmp_path, capsys):
     assert run("refresh", "--store", tmp_path, "--settings", EXAMPLE, "--strict") == 1
     assert "failed; first purchase" in capsys.readouterr().err

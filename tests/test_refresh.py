@@ -8,7 +8,7 @@ import pytest
 
 from tenderline import ForecastError, HistoryStore, Tables, refresh, refresh_codes, refresh_days
 from tenderline.operators.changes import narrowed
-from tenderline.operators.history import VERSION_COLUMNS
+from tenderline.operators.history import VERSION_COLUMNS, VERSION_ORDER, current_rows
 from tenderline.plans.refresh import DEFAULT_MESSAGE
 from tenderline.plans.upkeep import compact, insert_markers, write_versions
 from tenderline.queries.defaults import SETTINGS
@@ -153,6 +153,13 @@ def compaction_accounts_for_every_row_and_is_final(tables, store, folder):
     assert_same(versions(again), versions(kept))
 
 
+def a_compacted_store_stands_in_for_its_base(tables, store, folder):
+    compact(store.read(), f"{store.path}-new")
+    renewed = HistoryStore(tables.spark, f"{store.path}-new", tables.forecast_history).read()
+    assert renewed.count() == renewed.select("history_id").distinct().count()
+    assert_same(*(current_rows(rows).drop(*VERSION_ORDER).toArrow() for rows in (renewed, store.read())))
+
+
 SCENARIOS = [
     each_day_builds_on_the_one_before,
     a_second_run_appends_nothing,
@@ -164,6 +171,7 @@ SCENARIOS = [
     markers_are_inserted_once,
     supplied_dates_become_versions_unless_unchanged,
     compaction_accounts_for_every_row_and_is_final,
+    a_compacted_store_stands_in_for_its_base,
 ]
 ON_LARGE_TABLES = [
     some_purchases_get_the_rows_of_a_full_run,
