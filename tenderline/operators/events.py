@@ -17,6 +17,9 @@ from tenderline.vocabulary import PURCHASE_TYPE, REQUEST_TYPE, STATE_BOX, State
 
 RESTRICTED_FLAGS = (v.CLASSIFIER_FLAG, v.INCLUSION_FLAG)
 
+# The day number of an event without a time. Any real day is later.
+UNDATED = -(2**31)
+
 
 class Event(Enum):
     """The logged events that the milestone rules ask about."""
@@ -41,44 +44,37 @@ class Event(Enum):
 
     def last_day(self) -> Column:
         """The latest day of this event in a row of `event_digest`; null if it was never dated."""
-        return F.date_from_unix_date(F.get("events", list(Event).index(self)))
+        day = self._digested()
+        return F.when(day != UNDATED, F.date_from_unix_date(day))
 
     def occurred(self) -> Column:
         """Whether a row of `event_digest` has this event, dated or not; never null."""
-        return holds(self.is_among(F.get("events", len(Event))))
-
-    @property
-    def bit(self) -> int:
-        """This event's bit in a set of events."""
-        return 1 << list(Event).index(self)
+        return self._digested().isNotNull()
 
-    def is_among(self, bits: Column) -> Column:
-        """Whether this event is in the set `bits`."""
-        return bits.bitwiseAND(self.bit) != 0
+    def _digested(self) -> Column:
+        return F.get("events", list(Event).index(self))
 
 
 def event_digest(tables: Tables, settings: Settings, events: Collection[Event] = tuple(Event)) -> DataFrame:
     """Reduce the log to one row per `activity_id`, to be read with the methods of `Event`.
 
-    Restricted events count only if their author was entitled. The last day of each event, and then
-    the set of those that occurred, travel as one array that Spark cannot prune. Purchases and
-    requests therefore need the same aggregate, and a single scan of the log serves both.
+    Restricted events count only if their author was entitled.
     """
     conditions = {event: event.value.condition() for event in Event if event in events}
     if Event.CHAIR_DECIDED in events:
         conditions[Event.CHAIR_DECIDED] &= matches("account", *settings.chair_accounts)
-    rows = tables.activity_log.where(F.isnotnull("activity_id") & _could_be(conditions)).select(
-        "activity_id",
-        _approver(),
-        sum(F.when(matched, event.bit).otherwise(0) for event, matched in conditions.items()).alias("bits"),
-        F.unix_date(F.to_date("logged_at")).alias("day"),
-    )
-    if any(flag in RESTRICTED_FLAGS for event in events for flag in event.value.flags):
-        rows = _without_refused(rows, tables, settings)
+    day = F.coalesce(F.unix_date(F.to_date("logged_at")), F.lit(UNDATED))
+    logged = {event.name: F.when(matched, day) for event, matched in conditions.items()}
+    rows = tables.activity_log.where(F.isnotnull("activity_id") & _could_be(conditions))
+    rows = rows.select("activity_id", _approver(), *named(**logged))
+    if restricted := {event.name: may for event, may in _permissions(settings).items() if event in events}:
+        entitled = {name: F.when(may, F.col(name)) for name, may in restricted.items()}
+        rows = _with_rights(rows, logged, tables, settings).withColumns(entitled)
 
-    bits, day = F.col("bits"), F.col("day")
-    days = [F.max(F.when(event.is_among(bits), day)) if event in events else null("int") for event in Event]
-    return rows.groupBy("activity_id").agg(F.array_append(F.array(days), F.bit_or(bits)).alias("events"))
+    # Spark does not prune the elements of a flattened array. Purchases and requests, which read
+    # different ones, therefore need the same aggregate, and a single scan of the log serves both.
+    days = F.array([F.max(event.name) if event in events else null("int") for event in Event])
+    return rows.groupBy("activity_id").agg(F.flatten(F.array(days)).alias("events"))
 
 
 def last_days(log: DataFrame, key: str, **patterns: LogPattern) -> DataFrame:
@@ -183,13 +179,10 @@ def _could_be(events: Collection[Event]) -> Column:
     return F.when(is_state_change(), is_wanted_move).otherwise(matches("field_name", *flags))
 
 
-def _without_refused(rows: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
-    """Clear from `bits` the events that the row's `account` was not entitled to."""
+def _with_rights(rows: DataFrame, days: Collection[str], tables: Tables, settings: Settings) -> DataFrame:
+    """Join each `account` to its rights. If that takes a shuffle, only its latest `days` make the trip."""
     rights = account_rights(tables.user_account, settings)
     if is_small(rights):
-        checked = rows.join(F.broadcast(rights), "account", "left")
-    else:
-        by_author = rows.groupBy("activity_id", "account", "bits").agg(F.max("day").alias("day"))
-        checked = lookup(by_author, rights, "account", "left", _busiest_approvers(tables.activity_log))
-    refused = sum(F.when(may, 0).otherwise(event.bit) for event, may in _permissions(settings).items())
-    return checked.withColumn("bits", F.col("bits").bitwiseAND(F.bitwise_not(refused)))
+        return rows.join(F.broadcast(rights), "account", "left")
+    by_author = rows.groupBy("activity_id", "account").agg(*(F.max(day).alias(day) for day in days))
+    return lookup(by_author, rights, "account", "left", _busiest_approvers(tables.activity_log))

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from tenderline.operators.skew import ROWS_PER_TASK_SETTING
 from tenderline.queries import cards
 from tenderline.queries.forecast import forecast_status, forecast_timeline
 
@@ -19,14 +20,18 @@ def scans(plan: str) -> Counter:
     return Counter(re.findall(r"FileScan parquet .*?/(\w+)\.parquet\]", plan))
 
 
-@pytest.fixture(scope="module")
-def shuffling_spark(spark):
+def without_broadcasts(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
     return session
 
 
+@pytest.fixture(scope="module")
+def shuffling_spark(spark):
+    return without_broadcasts(spark)
+
+
 def test_a_whole_run_reads_the_large_tables_once_and_stays_in_the_jvm(shuffling_spark, messy_dir, capsys):
     rows = forecast_timeline(shuffling_spark, messy_dir)
     rows.collect()
@@ -61,3 +66,13 @@ def test_one_scan_of_the_log_serves_a_purchase_and_its_requests(shuffling_spark,
     rows = cards.card_07_documents(shuffling_spark, messy_dir)
     rows.collect()
     assert scans(explained(rows, capsys))["activity_log"] == 1
+
+
+def test_a_run_on_large_tables_broadcasts_nothing_and_scans_the_log_once(spark, messy_dir, capsys):
+    session = without_broadcasts(spark)
+    session.conf.set(ROWS_PER_TASK_SETTING, "40")
+    rows = forecast_timeline(session, messy_dir)
+    rows.collect()
+    plan = explained(rows, capsys)
+    assert "_salt" in plan and "Broadcast" not in plan
+    assert scans(plan)["activity_log"] == scans(plan)["forecast_history"] == 1
