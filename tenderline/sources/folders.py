@@ -26,6 +26,10 @@ class Folder:
         """Whether the folder holds `name`."""
         return self._file_system.exists(self._child(name))
 
+    def holds_file(self, name: str) -> bool:
+        """Whether `name` is a single file in the folder."""
+        return self._file_system.isFile(self._child(name))
+
     def publish(self, draft: str, name: str) -> None:
         """Rename the subfolder `draft` to `name`, which must be free."""
         if self.holds(name) or not self._file_system.rename(self._child(draft), self._child(name)):

@@ -56,7 +56,7 @@ class Tables:
 
         return cls(
             spark,
-            read=lambda name: spark.read.schema(ddl(SCHEMAS[name])).parquet(path(name)),
+            read=lambda name: declared(spark.read.schema(ddl(SCHEMAS[name])).parquet(path(name)), name),
             inspect=lambda name: spark.read.parquet(path(name)),
         )
 
@@ -68,7 +68,7 @@ class Tables:
         def stored(name: str) -> DataFrame:
             return spark.table(f"{databases[source_of(name)]}.{name}")
 
-        return cls(spark, read=lambda name: stored(name).select(*SCHEMAS[name]), inspect=stored)
+        return cls(spark, read=lambda name: declared(stored(name), name), inspect=stored)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -138,6 +138,12 @@ class Tables:
         ]
 
 
+def declared(rows: DataFrame, name: str) -> DataFrame:
+    """Only the declared columns of table `name`, in order. Partitioning can add or move some."""
+    columns = list(SCHEMAS[name])
+    return rows if rows.columns == columns else rows.select(columns)
+
+
 def table_path(folder: str, name: str) -> str:
     """Where the Parquet file or folder of table `name` lies."""
     return f"{str(folder).rstrip('/')}/{name}.parquet"

@@ -5,6 +5,7 @@ per key is small keeps it in Spark's state store. The others keep their evidence
 work out again only the keys that a batch touches.
 """
 
+import posixpath
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
@@ -13,10 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tenderline.operators.key_sets import relevant
 from tenderline.settings import Settings
+from tenderline.sources.folders import Folder
 from tenderline.sources.schemas import SCHEMAS, ddl
 from tenderline.sources.scratch import scratch_scope
 from tenderline.sources.sinks import UpsertTable
-from tenderline.sources.tables import Tables
+from tenderline.sources.tables import Tables, declared
 
 
 def read_stream(spark: SparkSession, path: str, table: str, **options: str | int) -> DataFrame:
@@ -24,10 +26,12 @@ def read_stream(spark: SparkSession, path: str, table: str, **options: str | int
 
     `options` go to the file source, such as `maxFilesPerTrigger` or `maxBytesPerTrigger`.
     """
-    folder, slash, name = str(path).rstrip("/").rpartition("/")
+    parent, name = posixpath.split(str(path).rstrip("/"))
+    if Folder(spark, parent or ".").holds_file(name):
+        # The source takes a single file only if it is named by a pattern.
+        name = f"{{{name}}}"
     reader = spark.readStream.schema(ddl(SCHEMAS[table])).options(**options)
-    # The source takes a single file only if it is named by a pattern.
-    return reader.parquet(f"{folder}{slash}{{{name}}}")
+    return declared(reader.parquet(posixpath.join(parent, name)), table)
 
 
 class StreamJob(ABC):
