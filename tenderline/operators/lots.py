@@ -29,8 +29,14 @@ def lot_summaries(lots: DataFrame) -> DataFrame:
 
 
 def with_lots(purchases: DataFrame, lots: DataFrame) -> DataFrame:
-    """Every purchase with the summary of its lots. Purchases may share a lot or have none."""
-    return lookup(purchases, lot_summaries(lots), "lot_entity_id", "left")
+    """Every purchase with the summary of its lots.
+
+    Purchases may share a lot. The many that have none go around the join.
+    """
+    has_lot = F.col("lot_entity_id").isNotNull()
+    summaries = lot_summaries(lots)
+    joined = lookup(purchases.where(has_lot), summaries, "lot_entity_id", "left", row_id="purchase_id")
+    return joined.unionByName(purchases.where(~has_lot), allowMissingColumns=True)
 
 
 def examination_status_no(codes: CodeBook) -> Column:

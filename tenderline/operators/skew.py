@@ -17,8 +17,8 @@ from tenderline.functions.columns import translate
 ROWS_PER_TASK_SETTING = "spark.tenderline.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
 
-# A key outside the largest thousand holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
+# A key outside the largest ten thousand holds less than a ten-thousandth of the rows.
+MAX_HOT_KEYS = 10_000
 MAX_PIECES = 20_000
 
 SAMPLES_PER_TASK = 200
@@ -46,7 +46,8 @@ class HotKeys:
     @cached_property
     def is_hot(self) -> Column:
         """Whether a row has a hot key; never null. Null is a key like any other."""
-        return F.xxhash64(*self.keys).isin(*self.pieces)
+        key_hash = f"xxhash64({', '.join(f'`{key}`' for key in self.keys)})"
+        return F.expr(f"{key_hash} IN ({', '.join(map(str, self.pieces))})") if self else F.lit(False)
 
     @cached_property
     def piece_count(self) -> Column:
@@ -81,6 +82,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     hot: HotKeys | None = None,
+    row_id: str | None = None,
 ) -> DataFrame:
     """Join `rows` to `other`, which has few rows per key, spreading each hot key over several tasks.
 
@@ -90,6 +92,8 @@ def lookup(
     Args:
         how: 'inner', 'left', 'left_semi' or 'left_anti'.
         hot: The hot keys, if they are known or cheaper to find in another table than in `rows`.
+        row_id: A column that tells the rows of a key apart. With it, later filters and projections
+            still reach the scan of `rows`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
@@ -97,7 +101,7 @@ def lookup(
     hot = find_hot_keys(rows, *keys) if hot is None else hot
     if not hot:
         return rows.join(other, keys, how)
-    rows, other = _salted(rows, other, hot, "_salt")
+    rows, other = _salted(rows, other, hot, "_salt", row_id)
     return rows.join(other, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -125,9 +129,19 @@ def is_small(rows: DataFrame) -> bool:
     return max(sizes) <= rows_per_task(rows) * STORED_BYTES_PER_ROW
 
 
-def _salted(split: DataFrame, copied: DataFrame, hot: HotKeys, salt: str) -> tuple[DataFrame, DataFrame]:
+def _salted(
+    split: DataFrame, copied: DataFrame, hot: HotKeys, salt: str, row_id: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Give each row of `split` one piece of its key, and each row of `copied` all of them."""
-    # The partition id parts even identical rows and, unlike a random salt, is the same on a retry.
-    one_piece = F.spark_partition_id() % hot.piece_count
+    one_piece = F.pmod(F.xxhash64(row_id) if row_id else _row_hash(split), hot.piece_count).cast("int")
     every_piece = F.explode(F.sequence(F.lit(0), hot.piece_count - 1))
     return split.withColumn(salt, one_piece), copied.withColumn(salt, every_piece)
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash that parts the different rows of a partition and the copies in different partitions.
+
+    Unlike a random salt or a row counter, it is the same when a lost task is run again.
+    """
+    hashable = [f"`{name}`" for name, data_type in rows.dtypes if "map<" not in data_type]
+    return F.xxhash64(F.spark_partition_id(), *hashable)

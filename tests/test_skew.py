@@ -61,6 +61,12 @@ def test_lookup_spreads_even_identical_rows(uncoalesced, skewed):
     assert largest_task_share(lookup(copies, other, "key", "left")) < 0.25
 
 
+@pytest.mark.parametrize("row_id", [None, "id"])
+def test_lookup_spreads_a_hot_key_that_arrives_in_one_partition(uncoalesced, skewed, row_id):
+    other = frame(uncoalesced, key=range(500), value=range(500))
+    assert largest_task_share(lookup(skewed.repartition(1), other, "key", "left", row_id=row_id)) < 0.25
+
+
 def test_a_join_with_hot_keys_on_both_sides_is_spread_and_exact(uncoalesced, skewed):
     keys = [*[7] * 100, *[8] * 300, *range(500), None]
     other = frame(uncoalesced, key=keys, value=range(len(keys))).repartition(32, "value")
