@@ -31,6 +31,12 @@ class KeySet:
             return rows.where(is_in(column, self._listed))
         return self._joined(rows, self.keys.toDF(column), column, "left_semi")
 
+    def exclude(self, rows: DataFrame, column: str) -> DataFrame:
+        """The `rows` whose `column` is null or not in this set."""
+        if self._is_listed:
+            return rows.where(~holds(is_in(column, self._listed)))
+        return self._joined(rows, self.keys.toDF(column), column, "left_anti")
+
     def mark(self, rows: DataFrame, column: str, flag: str) -> DataFrame:
         """All `rows`, with a `flag` that tells whether their `column` is in this set."""
         if self._is_listed:

@@ -1,7 +1,7 @@
 """Folders on any file system that the Spark session can reach."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -16,6 +16,11 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._file_system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The full address of the folder, with its file system."""
+        return self._file_system.makeQualified(self._root).toUri().toString()
+
     def names(self) -> list[str]:
         """What the folder holds, sorted; nothing if it does not exist yet."""
         if not self._file_system.exists(self._root):
@@ -30,8 +35,22 @@ class Folder:
         """Whether `name` is a single file in the folder."""
         return self._file_system.isFile(self._child(name))
 
+    def write(self, name: str, content: bytes) -> str:
+        """Write the new file `name`, which appears whole or not at all, and return its path."""
+        with self.publishing(name) as draft:
+            with closing(self._file_system.create(self._hadoop_path(draft), False)) as stream:
+                stream.write(content)
+        return f"{self.path}/{name}"
+
+    @contextmanager
+    def publishing(self, name: str) -> Iterator[str]:
+        """Give a path that readers ignore, and `publish` what was written there as `name`."""
+        draft = f"_draft-{uuid4().hex}"
+        yield f"{self.path}/{draft}"
+        self.publish(draft, name)
+
     def publish(self, draft: str, name: str) -> None:
-        """Rename the subfolder `draft` to `name`, which must be free."""
+        """Rename `draft` to `name`, which must be free."""
         if self.holds(name) or not self._file_system.rename(self._child(draft), self._child(name)):
             raise OSError(f"cannot publish {self.path}/{name}; is another writer running?")
 

@@ -20,26 +20,33 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
 
-    Only a session on a single machine falls back to a temporary folder.
+    Only a session that runs in a single process falls back to the machine's temporary folder.
     """
     context = spark.sparkContext
     if named := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return named
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tenderline-"))
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
+
+
+def application_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder, which is removed when the application ends."""
+    shared = shared_folder(spark)
+    if shared not in _application_folders:
+        _application_folders[shared] = Folder(spark, shared).make_until_exit()
+    return _application_folders[shared]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path for something that is needed only until the application, or a `scratch_scope`, ends."""
-    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+    return f"{_scope_folder.get() or application_folder(spark)}/{label}-{uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Put what is made inside into a new folder that goes with the scope, so that a stream leaves no pile."""
-    with Folder(spark, _application_folder(spark)).temporary() as path:
+    with Folder(spark, application_folder(spark)).temporary() as path:
         outer = _scope_folder.set(path)
         try:
             yield
@@ -47,10 +54,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(outer)
 
 
-def materialize(frame: DataFrame, label: str = "table") -> DataFrame:
+def materialize(frame: DataFrame, label: str = "table", compression: str | None = None) -> DataFrame:
     """Write `frame` and read it back, which cuts its lineage and tells Spark its true size."""
     path = scratch_path(frame.sparkSession, label)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -58,10 +65,3 @@ def materialize_all(**frames: DataFrame) -> list[DataFrame]:
     """`materialize` independent `frames` at the same time, labelled by their keywords."""
     spark = next(iter(frames.values())).sparkSession
     return map_concurrently(spark, lambda label: materialize(frames[label], label), frames)
-
-
-def _application_folder(spark: SparkSession) -> str:
-    shared = shared_folder(spark)
-    if shared not in _application_folders:
-        _application_folders[shared] = Folder(spark, shared).make_until_exit()
-    return _application_folders[shared]

@@ -6,7 +6,6 @@ Nothing that has been published is ever changed or removed.
 
 import re
 from collections.abc import Callable, Mapping, Sequence
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,10 +54,9 @@ class AppendTable:
         """Publish `rows` as `batch`, unless that has been done."""
         if self.has(batch):
             return
-        draft = f"_draft-{uuid4().hex}"
         typed = rows.select([F.col(name).cast(data_type) for name, data_type in self.columns.items()])
-        typed.write.partitionBy(self._partition_by).parquet(f"{self._folder.path}/{draft}")
-        self._folder.publish(draft, BATCH_PREFIX + batch)
+        with self._folder.publishing(BATCH_PREFIX + batch) as draft:
+            typed.write.partitionBy(self._partition_by).parquet(draft)
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """The rows of `batches`, or of all batches published so far."""

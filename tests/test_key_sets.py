@@ -20,6 +20,7 @@ def test_the_number_of_keys_decides_the_method_and_not_the_result(
     table = materialize(frame(cramped_spark, activity_id=[None, 1, 1, 2, 2**40]))
     kept = keys.restrict(table, "activity_id")
     assert sorted(kept.collect()) == [(1,), (1,), (2**40,)]
+    assert set(keys.exclude(table, "activity_id").collect()) == {(None,), (2,)}
     marked = keys.mark(table, "activity_id", "is_in").collect()
     assert len(marked) == 5
     assert dict(marked) == {None: False, 1: True, 2: False, 2**40: True}
