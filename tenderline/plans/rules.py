@@ -172,8 +172,8 @@ def documents(run: Run) -> Milestone:
     days = F.when(owner.isin(*v.LONG_APPROVAL_OWNERS), 9).otherwise(STATE_LEAD_DAYS[State.DOCUMENTS])
     earlier = (Card.PRICE_APPROVAL, Card.BACK_OFFICE, Card.SPECIFICATION, Card.CLASSIFIER_CHECK)
     not_requested = choose(
-        (run.codes.is_state(StateName.DOCUMENTS), _entry(Event.ENTERED_DOCUMENTS)),
-        otherwise=first_of(*map(run.estimate, earlier)),
+        (run.codes.is_state(StateName.DOCUMENTS), run.after(days, _entry(Event.ENTERED_DOCUMENTS))),
+        otherwise=first_of(*(run.after(days, card) for card in earlier)),
     )
 
     def after_pending_steps(day: Column) -> Column:
@@ -187,7 +187,7 @@ def documents(run: Run) -> Milestone:
             .otherwise(request.approved_date)
         ),
         forecast=choose(
-            (request.isNull(), run.after(days, not_requested)),
+            (request.isNull(), not_requested),
             (run.is_in(request, StateName.DRAFT), run.from_today(days - 1)),
             (run.is_in(request, *v.REWORKED_REQUEST_STATES), run.from_today(days - 3)),
             (run.is_in(request, StateName.ON_AGREEMENT), run.after(days - 3, deadline)),

@@ -14,7 +14,12 @@ WITH rule AS (
                    SELECT max(day) FROM {state_changes} c
                    WHERE c.activity_id = p.purchase_id AND new_text = '420' AND element_code = 1022
                )
-               ELSE coalesce(est[6], est[2], est[3], est[4])
+               ELSE (
+                   SELECT arg_min(d.day, list_position([est[6], est[2], est[3], est[4]], d.day))
+                   FROM {listed_days} d
+                   WHERE d.day IN (est[6], est[2], est[3], est[4])
+                     AND d.passed + if(owner_code IN (37, 257), 9, 7) <= (SELECT max(n) FROM {workdays})
+               )
            END AS anchor,
            if(owner_code IN (37, 257), 9, 7) AS whole_days,
            CASE
