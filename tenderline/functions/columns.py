@@ -69,6 +69,14 @@ def using(value: Column, build: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.array(), value, lambda kept, _: kept, lambda kept: build(kept))
 
 
+def unprunable(aggregates: Sequence[Column]) -> Column:
+    """An array of `aggregates` that Spark computes whole, whichever of them are read.
+
+    Readers of different ones then need the same aggregation, and one scan and shuffle serves them all.
+    """
+    return F.flatten(F.array(F.array(*aggregates)))
+
+
 def constant_array(values: Iterable[int | str | None], element_type: str) -> Column:
     """A literal array. Unlike `lit`, it costs one call to the JVM however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -7,16 +7,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderline import vocabulary as v
-from tenderline.functions.columns import any_of, holds, named, null
+from tenderline.functions.columns import any_of, holds, named, null, unprunable
 from tenderline.functions.log import LogPattern, enters, is_state_change, sets_flag
 from tenderline.functions.text import fold, matches
 from tenderline.operators.skew import HotKeys, find_hot_keys, is_small, lookup
 from tenderline.settings import Settings
+from tenderline.sources.scratch import materialize
 from tenderline.sources.tables import Tables
 from tenderline.vocabulary import PURCHASE_TYPE, REQUEST_TYPE, STATE_BOX, State
 
 RESTRICTED_FLAGS = (v.CLASSIFIER_FLAG, v.INCLUSION_FLAG)
 
+# All that decides which events a log row is.
+EVENT_COLUMNS = (
+    "activity_id",
+    "activity_type",
+    "element_code",
+    "field_name",
+    "old_value",
+    "new_value",
+    "account",
+)
+
 # The day number of an event without a time. Any real day is later.
 UNDATED = -(2**31)
 
@@ -71,10 +83,14 @@ def event_digest(tables: Tables, settings: Settings, events: Collection[Event] =
         entitled = {name: F.when(may, F.col(name)) for name, may in restricted.items()}
         rows = _with_rights(rows, logged, tables, settings).withColumns(entitled)
 
-    # Spark does not prune the elements of a flattened array. Purchases and requests, which read
-    # different ones, therefore need the same aggregate, and a single scan of the log serves both.
-    days = F.array([F.max(event.name) if event in events else null("int") for event in Event])
-    return rows.groupBy("activity_id").agg(F.flatten(F.array(days)).alias("events"))
+    days = unprunable([F.max(event.name) if event in events else null("int") for event in Event])
+    return rows.groupBy("activity_id").agg(days.alias("events"))
+
+
+def possible_events(log: DataFrame) -> DataFrame:
+    """The rows that `event_digest` can use, with their text folded. It gives the same on these alone."""
+    texts = {name: fold(name) for name in ("field_name", "old_value", "new_value", "account")}
+    return log.where(F.isnotnull("activity_id") & _could_be(Event)).withColumns(texts)
 
 
 def last_days(log: DataFrame, key: str, **patterns: LogPattern) -> DataFrame:
@@ -103,8 +119,8 @@ def restricted_approvals(log: DataFrame, users: DataFrame, settings: Settings) -
     may = _permissions(settings)
     is_check = matches("flag", v.CLASSIFIER_FLAG)
     is_authorized = F.when(is_check, may[Event.CLASSIFIER_CHECKED]).otherwise(may[Event.INCLUDED_IN_SCHEDULE])
-    hot = _busiest_approvers(log)
-    checked = lookup(rows.distinct(), account_rights(users, settings), "account", "left", hot)
+    hot = find_hot_keys(rows, "account")
+    checked = lookup(rows.distinct(), account_rights(users, settings), "account", "left", hot, "log_id")
     return checked.select(*rows.columns, is_authorized.alias("is_authorized"))
 
 
@@ -147,10 +163,6 @@ def busiest_activities(log: DataFrame) -> HotKeys:
     return find_hot_keys(log.where("activity_id IS NOT NULL"), "activity_id")
 
 
-def _busiest_approvers(log: DataFrame) -> HotKeys:
-    return find_hot_keys(log.select(_approver()), "account")
-
-
 def _approver() -> Column:
     """The folded `account` of a row on a restricted flag; null where the author does not matter."""
     return F.when(matches("field_name", *RESTRICTED_FLAGS), fold("account")).alias("account")
@@ -180,9 +192,15 @@ def _could_be(events: Collection[Event]) -> Column:
 
 
 def _with_rights(rows: DataFrame, days: Collection[str], tables: Tables, settings: Settings) -> DataFrame:
-    """Join each `account` to its rights. If that takes a shuffle, only its latest `days` make the trip."""
+    """Join each `account` to its rights.
+
+    If that takes a shuffle, the log is first reduced to the latest `days` by author, in its one scan.
+    The hot accounts are found there, and rows whose author does not matter go around the join.
+    """
     rights = account_rights(tables.user_account, settings)
     if is_small(rights):
         return rows.join(F.broadcast(rights), "account", "left")
     by_author = rows.groupBy("activity_id", "account").agg(*(F.max(day).alias(day) for day in days))
-    return lookup(by_author, rights, "account", "left", _busiest_approvers(tables.activity_log))
+    by_author = materialize(by_author, "authors")
+    checked = lookup(by_author.where("account IS NOT NULL"), rights, "account", "left", row_id="activity_id")
+    return checked.unionByName(by_author.where("account IS NULL"), allowMissingColumns=True)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderline.functions.codes import CodeBook
+from tenderline.functions.columns import named, unprunable
 from tenderline.vocabulary import CANCELLED_PURCHASE_STATES, StateName
 
 
@@ -13,15 +14,19 @@ def current_states(records: DataFrame, codes: CodeBook, key: str = "activity_id"
     Of several last records the highest id gives `state_code`, and `last_records` shows the
     conflict. `is_cancelled` and `awaits_classifier` hold if any one of them says so.
     """
+    measures = {
+        "record_id": (F.max("record_id"), "bigint"),
+        "state_code": (F.max_by("state_code", "record_id"), "int"),
+        "last_records": (F.count("*"), "bigint"),
+        "is_cancelled": (F.bool_or(codes.is_state(*CANCELLED_PURCHASE_STATES)), "boolean"),
+        "awaits_classifier": (F.bool_or(codes.is_state(StateName.CLASSIFIER_CHECK)), "boolean"),
+    }
+    packed = unprunable([measure.cast("bigint") for measure, _ in measures.values()])
+    unpacked = {name: F.get("packed", place).cast(measures[name][1]) for place, name in enumerate(measures)}
     return (
         records.where("is_last AND activity_id IS NOT NULL")
         .where(codes.states.contains())
         .groupBy(F.col("activity_id").alias(key))
-        .agg(
-            F.max("record_id").alias("record_id"),
-            F.max_by("state_code", "record_id").alias("state_code"),
-            F.count("*").alias("last_records"),
-            F.bool_or(codes.is_state(*CANCELLED_PURCHASE_STATES)).alias("is_cancelled"),
-            F.bool_or(codes.is_state(StateName.CLASSIFIER_CHECK)).alias("awaits_classifier"),
-        )
+        .agg(packed.alias("packed"))
+        .select(key, *named(**unpacked))
     )

@@ -5,8 +5,10 @@ from collections import Counter
 
 import pytest
 
+from tenderline import Tables, timeline
 from tenderline.operators.skew import ROWS_PER_TASK_SETTING
 from tenderline.queries import cards
+from tenderline.queries.defaults import SETTINGS
 from tenderline.queries.forecast import forecast_status, forecast_timeline
 
 
@@ -36,8 +38,11 @@ def test_a_whole_run_reads_the_large_tables_once_and_stays_in_the_jvm(shuffling_
     rows = forecast_timeline(shuffling_spark, messy_dir)
     rows.collect()
     plan = explained(rows, capsys)
-    for table in ("activity_log", "forecast_history", "request_reviewer", "financial_value", "purchase"):
+    for table in ("activity_log", "forecast_history", "request_reviewer", "financial_value"):
         assert scans(plan)[table] == 1
+    assert scans(plan)["activity_record"] == 1
+    # Purchases are read in two disjoint parts: with a lot and without.
+    assert scans(plan)["purchase"] == 2 and "IsNull(lot_entity_id)" in plan
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition|Window", plan)
 
 
@@ -71,8 +76,25 @@ def test_one_scan_of_the_log_serves_a_purchase_and_its_requests(shuffling_spark,
 def test_a_run_on_large_tables_broadcasts_nothing_and_scans_the_log_once(spark, messy_dir, capsys):
     session = without_broadcasts(spark)
     session.conf.set(ROWS_PER_TASK_SETTING, "40")
-    rows = forecast_timeline(session, messy_dir)
+    tables, rows_read = Tables.from_parquet(session, messy_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    log = tables.activity_log
+    rows = timeline(tables.replace(activity_log=log.mapInArrow(counted, log.schema)), SETTINGS)
     rows.collect()
     plan = explained(rows, capsys)
     assert "_salt" in plan and "Broadcast" not in plan
-    assert scans(plan)["activity_log"] == scans(plan)["forecast_history"] == 1
+    assert rows_read.value == log.count()
+    assert scans(plan)["forecast_history"] == scans(plan)["activity_record"] == 1
+
+
+def test_a_salted_lot_join_lets_the_filter_for_tenders_reach_the_scan(spark, messy_dir, capsys):
+    session = without_broadcasts(spark)
+    session.conf.set(ROWS_PER_TASK_SETTING, "1")
+    plan = explained(cards.card_26_bids_close(session, messy_dir), capsys)
+    assert "_salt" in plan
+    assert len(re.findall(r"PushedFilters: \[[^\n]*In\(placing_method", plan)) == scans(plan)["purchase"]
