@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderline.functions.columns import named
-from tenderline.operators.skew import find_hot_keys, join_many, lookup
+from tenderline.operators.skew import HotKeys, find_hot_keys, join_many, lookup
 from tenderline.sources.scratch import materialize, materialize_all
 
 LONGEST_SHORTCUT = 2**30
@@ -28,8 +28,9 @@ def shortest_depths(seeds: DataFrame, steps: DataFrame) -> DataFrame:
     """Each `origin`, every `node` that it reaches, and the fewest edges between them as `depth`.
 
     `seeds` holds the nodes one edge from an `origin`; `steps` holds the further edges from `node`
-    to `target`, and may have cycles. Each pass follows every edge once. It also follows shortcuts,
-    at most one into each node, that double in length, so deep trees take few passes.
+    to `target`, and may have cycles. Each pass follows the edges of the nodes that have just come
+    closer. From all nodes it follows shortcuts, at most one into each node, that double in length, so
+    deep trees take few passes.
     """
     one_edge = F.lit(1).cast("bigint")
     seeds, steps = materialize_all(
@@ -37,14 +38,18 @@ def shortest_depths(seeds: DataFrame, steps: DataFrame) -> DataFrame:
         steps=steps.where("node != target").distinct().withColumn("length", one_edge),
     )
     # Most seeds lead nowhere, and stay out of the passes.
-    reached = lookup(seeds, steps.select("node").distinct(), "node", "left_semi")
+    leading_on = lookup(seeds, steps.select("node").distinct(), "node", "left_semi", row_id="origin")
     shortcuts = steps.groupBy("target", "length").agg(F.min("node").alias("node"))
-    moves = steps
+    forks = find_hot_keys(steps, "node")
+    reached, found = leading_on, _moved(leading_on, steps, find_hot_keys(seeds, "node"), forks)
     while True:
-        reached, shortcuts = materialize_all(reached=_advance(reached, moves), shortcuts=_doubled(shortcuts))
-        if reached.where("is_closer").isEmpty():
+        reached, shortcuts = materialize_all(reached=_closest(reached, found), shortcuts=_doubled(shortcuts))
+        closer = reached.where("is_closer")
+        if closer.isEmpty():
             break
-        moves = steps.unionByName(shortcuts)
+        crowded = find_hot_keys(reached, "node")
+        leaps = _moved(reached, shortcuts, crowded, find_hot_keys(shortcuts, "node"))
+        found = _moved(closer, steps, crowded, forks).unionByName(leaps)
     found = seeds.unionByName(reached.drop("is_closer"))
     return found.groupBy("origin", "node").agg(F.min("depth").alias("depth"))
 
@@ -72,11 +77,14 @@ def _regroup(links: DataFrame) -> DataFrame:
     return lookup(higher, lowest, "node", hot=hubs).select(tied, "lowest").toDF("node", "root").distinct()
 
 
-def _advance(reached: DataFrame, moves: DataFrame) -> DataFrame:
-    """Make one move from every reached node, and mark the nodes that it finds or brings closer."""
+def _moved(reached: DataFrame, moves: DataFrame, crowded: HotKeys, forks: HotKeys) -> DataFrame:
+    onward = join_many(reached, moves, "node", crowded, forks)
+    return onward.select("origin", *named(node=F.col("target"), depth=F.col("depth") + F.col("length")))
+
+
+def _closest(reached: DataFrame, found: DataFrame) -> DataFrame:
+    """Merge what a pass has `found` into what was `reached`, and mark what is new or has come closer."""
     known = reached.select("origin", "node", "depth", F.col("depth").alias("known_depth"))
-    onward = join_many(reached, moves, "node", find_hot_keys(reached, "node"), find_hot_keys(moves, "node"))
-    found = onward.select("origin", *named(node=F.col("target"), depth=F.col("depth") + F.col("length")))
     return (
         known.unionByName(found, allowMissingColumns=True)
         .groupBy("origin", "node")
