@@ -1,7 +1,6 @@
 """What the two linear models share."""
 
 from collections.abc import Callable, Sequence
-from uuid import uuid4
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher
@@ -54,7 +53,7 @@ def saved_model(spark: SparkSession, path: str, train: Callable[[], PipelineMode
     folder = Folder(spark, path)
     if folder.holds("model"):
         return PipelineModel.load(f"{folder.path}/model")
-    model, draft = train(), f"draft-{uuid4().hex}"
-    model.save(f"{folder.path}/{draft}")
-    folder.publish(draft, "model")
+    model = train()
+    with folder.publishing("model") as draft:
+        model.save(draft)
     return model

@@ -1,5 +1,9 @@
 """Cut large tables down to the keys that a small piece of work is about."""
 
+from functools import cached_property
+from heapq import nlargest
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +13,8 @@ from tenderline.sources.scratch import materialize
 
 MAX_LISTED_KEYS = 500
 MAX_BROADCAST_KEYS = 2_000_000
+MAX_RANGES = 48
+RANGE_CELLS = 10_000
 
 
 class KeySet:
@@ -31,6 +37,16 @@ class KeySet:
             return rows.where(is_in(column, self._listed))
         return self._joined(rows, self.keys.toDF(column), column, "left_semi")
 
+    def seek(self, rows: DataFrame, column: str) -> DataFrame:
+        """Like `restrict`, for a table that is more or less sorted by `column`.
+
+        Ids that are too many to list are covered by a few ranges, which still reach the scan.
+        """
+        if self._is_listed or not isinstance(self._listed[0], int) or is_small(rows):
+            return self.restrict(rows, column)
+        near = " OR ".join(f"`{column}` >= {low} AND `{column}` <= {high}" for low, high in self._ranges)
+        return self.restrict(rows.where(near), column)
+
     def exclude(self, rows: DataFrame, column: str) -> DataFrame:
         """The `rows` whose `column` is null or not in this set."""
         if self._is_listed:
@@ -44,6 +60,17 @@ class KeySet:
         flags = self.keys.toDF(column).withColumn(flag, F.lit(True))
         return self._joined(rows, flags, column, "left").fillna({flag: False})
 
+    @cached_property
+    def _ranges(self) -> list[tuple[int, int]]:
+        """Ranges that hold all keys and leave out the widest gaps between them."""
+        extremes = F.min("key"), F.max("key")
+        lowest, highest = self.keys.agg(*extremes).first()
+        cell = F.expr(f"key DIV {(highest - lowest) // RANGE_CELLS + 1}")
+        cells = sorted(self.keys.groupBy(cell).agg(*extremes).collect())
+        cuts = nlargest(MAX_RANGES - 1, range(1, len(cells)), lambda at: cells[at][1] - cells[at - 1][2])
+        bounds = [0, *sorted(cuts), len(cells)]
+        return [(cells[first][1], cells[end - 1][2]) for first, end in pairwise(bounds)]
+
     def _joined(self, rows: DataFrame, keys: DataFrame, column: str, how: str) -> DataFrame:
         if self.is_narrow:
             return rows.join(F.broadcast(keys), column, how)
@@ -51,5 +78,8 @@ class KeySet:
 
 
 def relevant(rows: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """At least the `rows` whose `column` has a value found in `batch`. A small table stays whole."""
-    return rows if is_small(rows) else KeySet(batch.select(column)).restrict(rows, column)
+    """At least the `rows` whose `column` has a value found in `batch`. A small table stays whole.
+
+    So this is only for `rows` that are then joined to `batch`, where the others change nothing.
+    """
+    return rows if is_small(rows) else KeySet(batch.select(column)).seek(rows, column)

@@ -2,8 +2,6 @@
 
 from pyspark.sql import SparkSession
 
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 DEFAULT_CONFIG = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -14,7 +12,6 @@ DEFAULT_CONFIG = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column takes longer than planning the rules.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
 }
 
 

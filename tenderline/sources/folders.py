@@ -15,6 +15,7 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.path)
         self._file_system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._published: set[str] = set()
 
     @property
     def uri(self) -> str:
@@ -35,6 +36,10 @@ class Folder:
         """Whether `name` is a single file in the folder."""
         return self._file_system.isFile(self._child(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files under `name`."""
+        return self._file_system.getContentSummary(self._child(name)).getLength()
+
     def write(self, name: str, content: bytes) -> str:
         """Write the new file `name`, which appears whole or not at all, and return its path."""
         with self.publishing(name) as draft:
@@ -44,10 +49,22 @@ class Folder:
 
     @contextmanager
     def publishing(self, name: str) -> Iterator[str]:
-        """Give a path that readers ignore, and `publish` what was written there as `name`."""
+        """Give a path that readers ignore, and rename what was written there to the free `name`."""
         draft = f"_draft-{uuid4().hex}"
         yield f"{self.path}/{draft}"
         self.publish(draft, name)
+        self._published.add(name)
+
+    def retire(self, name: str) -> None:
+        """Hide `name` from readers, and remove it if it was written through this very object.
+
+        What an earlier run wrote stays on disk, under a name that begins with `_retired-`.
+        """
+        if name in self._published:
+            self._published.remove(name)
+            self._file_system.delete(self._child(name), True)
+        else:
+            self.publish(name, f"_retired-{uuid4().hex}")
 
     def publish(self, draft: str, name: str) -> None:
         """Rename `draft` to `name`, which must be free."""

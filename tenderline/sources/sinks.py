@@ -1,7 +1,7 @@
 """Parquet tables that a job can write to again after a stop, without losing or doubling rows.
 
 Each table has one writer at a time and needs a file system that renames a folder atomically.
-Nothing that has been published is ever changed or removed.
+A published folder is never changed, and goes only once a merged one holds all its rows.
 """
 
 import re
@@ -58,6 +58,14 @@ class AppendTable:
         with self._folder.publishing(BATCH_PREFIX + batch) as draft:
             typed.write.partitionBy(self._partition_by).parquet(draft)
 
+    def size(self, batch: str) -> int:
+        """The bytes that `batch` takes on disk."""
+        return self._folder.size(BATCH_PREFIX + batch)
+
+    def retire(self, batch: str) -> None:
+        """Take `batch` out of the table."""
+        self._folder.retire(BATCH_PREFIX + batch)
+
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """The rows of `batches`, or of all batches published so far."""
         return self.read_with_batch(batches).select(*self.columns)
@@ -74,58 +82,121 @@ class AppendTable:
         return reader.parquet(*paths)
 
 
-class UpsertTable:
-    """A table with one row per key, in which the row that is highest by `rank` wins.
+class GrowingTable:
+    """A table that a stream adds numbered batches to, in a number of folders that stays small.
 
-    By default that is the row of the latest batch. A batch writes only its own rows, and readers
-    pick the winner of each key. Every `merge_every` batches the table is written out whole, which
-    bounds the work of a reader. Files are sorted by key, so a filter on the first key skips most
-    of them.
+    Once `merge_every` folders have gathered of which the oldest is no larger than the rest, they are
+    rewritten as one. Sizes at least double from folder to folder, so a row is rewritten a logarithmic
+    number of times, and a large old folder is left alone until as much again has arrived.
     """
 
-    WHOLE = "-whole"
+    MERGED = "-from-"
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         columns: Mapping[str, str],
-        keys: Sequence[str],
-        rank: Sequence[str] = ("batch",),
-        merge_every: int = 50,
+        partition_by: Sequence[str] = (),
+        merge_every: int = 8,
     ):
-        self._table = AppendTable(spark, path, columns)
-        self._keys = list(keys)
-        self._rank = list(rank)
+        self.columns = dict(columns)
+        self._table = AppendTable(spark, path, columns, partition_by)
+        self._partition_by = list(partition_by)
         self._merge_every = merge_every
 
+    def next_batch_id(self) -> int:
+        """One more than the id of the last batch stored."""
+        return 1 + max((self._span(batch)[1] for batch in self._table.batches()), default=-1)
+
     def has(self, batch_id: int) -> bool:
-        """Whether the batch with this id has been stored."""
-        return self._table.has(batch_name(batch_id))
+        """Whether the batch with this id, or a later one, has been stored."""
+        return batch_id < self.next_batch_id()
 
-    def upsert(self, batch_id: int, rows: DataFrame) -> None:
-        """Store `rows`, which hold each key once. Batch ids must rise; a repeated one is skipped."""
-        self._table.append(batch_name(batch_id), rows.sortWithinPartitions(*self._keys))
-        live = self._live_batches()
-        if len(live) > self._merge_every:
-            self._table.append(live[-1] + self.WHOLE, self.read().orderBy(*self._keys))
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Store `rows`. Batch ids must rise; a repeated one is skipped.
+
+        Older batches may be merged, after which what was read from them has to be read again.
+        """
+        if not self.has(batch_id):
+            self._table.append(batch_name(batch_id), rows)
+            self._merge(self._live_batches()[:-1])
+        for batch in set(self._table.batches()) - set(self._live_batches()):
+            self._table.retire(batch)
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that the batch with this id brought."""
+        """The rows that the latest batch, which has this id, brought."""
         return self._table.read([batch_name(batch_id)])
 
     def read(self, restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The present row of every key. `restrict` may drop whole keys before they are merged."""
+        """The present rows. `restrict` may drop whole keys as the folders are scanned."""
         live = self._live_batches()
         rows = restrict(self._table.read_with_batch(live))
-        if len(live) > 1:
-            rows = pick_one(rows, self._keys, self._rank)
-        return rows.select(*self._table.columns)
+        return (self._combined(rows) if len(live) > 1 else rows).select(*self.columns)
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *self._partition_by)
+
+    def _merge(self, batches: list[str]) -> None:
+        if len(batches) < self._merge_every:
+            return
+        sizes = [self._table.size(batch) for batch in batches]
+        for start in range(len(batches) - self._merge_every + 1):
+            if sizes[start] <= sum(sizes[start + 1 :]):
+                first, last = self._span(batches[start])[0], self._span(batches[-1])[1]
+                rows = self._combined(self._table.read_with_batch(batches[start:]))
+                self._table.append(batch_name(last) + self.MERGED + batch_name(first), self._arranged(rows))
+                return
+
+    def _span(self, batch: str) -> tuple[int, int]:
+        """The ids of the first and the last batch that a folder holds."""
+        last, _, first = batch.partition(self.MERGED)
+        return int(first or last), int(last)
 
     def _live_batches(self) -> list[str]:
-        batches = self._table.batches()
-        whole = [index for index, batch in enumerate(batches) if batch.endswith(self.WHOLE)]
-        return batches[max(whole, default=0) :]
+        """The folders that no other one includes, oldest first."""
+        spans = {batch: self._span(batch) for batch in self._table.batches()}
+        live, reached = [], -1
+        for batch, (_, last) in sorted(spans.items(), key=lambda item: (item[1][0], -item[1][1])):
+            if last > reached:
+                live.append(batch)
+                reached = last
+        return live
+
+
+class UpsertTable(GrowingTable):
+    """A table with one row per key, in which the row that is highest by `rank` wins.
+
+    By default that is the row of the latest batch. A batch writes only its own rows, and readers
+    pick the winner of each key. Files are sorted by key, so a filter on the first key skips most
+    of them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: Mapping[str, str],
+        keys: Sequence[str],
+        rank: Sequence[str] = ("batch",),
+        merge_every: int = 8,
+    ):
+        super().__init__(spark, path, columns, merge_every=merge_every)
+        self._keys = list(keys)
+        self._rank = list(rank)
+
+    def upsert(self, batch_id: int, rows: DataFrame) -> None:
+        """`append` `rows`, which hold each key once."""
+        self.append(batch_id, rows.sortWithinPartitions(*self._keys))
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return pick_one(rows, self._keys, self._rank)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(*self._keys)
 
 
 def batch_name(batch_id: int) -> str:

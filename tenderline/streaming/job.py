@@ -1,8 +1,8 @@
 """What the streaming jobs share.
 
-Log rows arrive weeks late and still have to count, so no job sets a watermark. A job whose memory
-per key is small keeps it in Spark's state store. The others keep their evidence in a table and
-work out again only the keys that a batch touches.
+Log rows arrive weeks late and still have to count, so no job sets a watermark, and a state store
+could never forget a key. The jobs keep their evidence in tables instead, and work out again only
+the keys that a batch touches.
 """
 
 import posixpath
@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tenderline.operators.key_sets import relevant
+from tenderline.operators.key_sets import KeySet
 from tenderline.settings import Settings
 from tenderline.sources.folders import Folder
 from tenderline.sources.schemas import SCHEMAS, ddl
@@ -41,7 +41,6 @@ class StreamJob(ABC):
     """
 
     source = "activity_log"
-    output_mode = "append"
 
     def __init__(self, tables: Tables, folder: str, settings: Settings):
         self.tables = tables
@@ -76,7 +75,6 @@ class StreamJob(ABC):
         return (
             self.transform(stream)
             .writeStream.foreachBatch(write_and_tidy)
-            .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -89,7 +87,10 @@ class StreamJob(ABC):
 
 
 def accumulate(evidence: UpsertTable, batch_id: int, rows: DataFrame, key: str) -> DataFrame:
-    """Add `rows` to `evidence`, and return at least all it holds on the values of `key` they touch."""
+    """Add `rows` to `evidence`, and return all that it holds on the values of `key` they touch."""
     evidence.upsert(batch_id, rows.distinct())
     added = evidence.read_batch(batch_id)
-    return added if batch_id == 0 else evidence.read(lambda stored: relevant(stored, added, key))
+    if batch_id == 0:
+        return added
+    touched = KeySet(added.select(key))
+    return evidence.read(lambda stored: touched.seek(stored, key))

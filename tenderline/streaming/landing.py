@@ -1,14 +1,17 @@
 """Turn the arriving log into clean tables."""
 
+from functools import cache, partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderline.functions.text import fold
-from tenderline.operators.key_sets import KeySet, relevant
+from tenderline.operators.key_sets import KeySet
 from tenderline.operators.relational import pick_one
+from tenderline.operators.skew import is_small
 from tenderline.settings import Settings
 from tenderline.sources.schemas import SCHEMAS, TIMESTAMP
-from tenderline.sources.sinks import AppendTable, UpsertTable, batch_name
+from tenderline.sources.sinks import GrowingTable, UpsertTable
 from tenderline.sources.tables import Tables
 from tenderline.streaming.job import StreamJob
 
@@ -24,7 +27,7 @@ FIELD_COLUMNS = {
 
 
 class LogIngestJob(StreamJob):
-    """Lands each log row once: in `accepted`, divided by date, or in `quarantine` with a reason.
+    """Lands each log row once, divided by date: in `accepted`, or in `quarantine` with a reason.
 
     Copies may arrive any time apart, so they are found in the landed tables and not in a state
     store that would have to hold every id. A copy has the date of its original, which limits the
@@ -33,22 +36,30 @@ class LogIngestJob(StreamJob):
 
     def __init__(self, tables: Tables, folder: str, settings: Settings):
         super().__init__(tables, folder, settings)
-        self.accepted = AppendTable(self.spark, f"{folder}/accepted", LANDED_COLUMNS, ["log_date"])
-        self.quarantine = AppendTable(
-            self.spark, f"{folder}/quarantine", LANDED_COLUMNS | {"outcome": "string"}
-        )
+        self.accepted = GrowingTable(self.spark, f"{folder}/accepted", LANDED_COLUMNS, ["log_date"])
+        with_reason = LANDED_COLUMNS | {"outcome": "string"}
+        self.quarantine = GrowingTable(self.spark, f"{folder}/quarantine", with_reason, ["log_date"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("log_date", F.to_date("logged_at"))
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        name = batch_name(batch_id)
-        accepted = relevant(relevant(self.accepted.read(), batch, "log_date"), batch, "log_id")
+        dates, ids = (cache(partial(KeySet, batch.select(column))) for column in ("log_date", "log_id"))
+
+        def not_landed(rows: DataFrame) -> DataFrame:
+            """One copy of each of `rows` that is in neither table. Both steps share one shuffle by id."""
+            landed = self.accepted.read().unionByName(self.quarantine.read().drop("outcome"))
+            if not is_small(landed):
+                dated, undated = dates().restrict(landed, "log_date"), landed.where("log_date IS NULL")
+                landed = ids().seek(dated.unionByName(undated), "log_id")
+            unseen = rows.dropDuplicates(["log_id"]).join(landed, "log_id", "left_anti")
+            return unseen.hint("rebalance", "log_date")
+
         # The quarantine is settled first, and the rest is accepted. So a retry cannot lose a row
         # whose activity has become known in the meantime.
-        if not self.quarantine.has(name):
-            self.quarantine.append(name, self._not_landed(self._refused(batch), accepted))
-        self.accepted.append(name, self._not_landed(batch, accepted).hint("rebalance", "log_date"))
+        if not self.quarantine.has(batch_id):
+            self.quarantine.append(batch_id, not_landed(self._refused(batch)))
+        self.accepted.append(batch_id, not_landed(batch))
 
     def result(self) -> DataFrame:
         """The number of landed rows per day and outcome."""
@@ -58,7 +69,7 @@ class LogIngestJob(StreamJob):
 
     def _refused(self, batch: DataFrame) -> DataFrame:
         logged = KeySet(batch.select("activity_id"))
-        known = logged.restrict(self.tables.reopened().activity, "activity_id").select("activity_id")
+        known = logged.seek(self.tables.reopened().activity, "activity_id").select("activity_id")
         unknown = KeySet(logged.keys.join(known.toDF("key"), "key", "left_anti"))
         outcome = (
             F.when(F.isnull("activity_id"), "no_activity_id")
@@ -69,11 +80,6 @@ class LogIngestJob(StreamJob):
         checked = unknown.mark(batch, "activity_id", "is_unknown")
         return checked.select(*LANDED_COLUMNS, outcome.alias("outcome")).where("outcome IS NOT NULL")
 
-    def _not_landed(self, rows: DataFrame, accepted: DataFrame) -> DataFrame:
-        """One copy of each of `rows` that is in neither table. Both steps share one shuffle by id."""
-        landed = accepted.select("log_id").unionByName(self.quarantine.read().select("log_id"))
-        return rows.dropDuplicates(["log_id"]).join(landed, "log_id", "left_anti")
-
 
 class FieldValuesJob(StreamJob):
     """Keeps the present value of every field of every activity.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tenderline import vocabulary as v
 from tenderline.functions.columns import named, translate
 from tenderline.functions.log import enters
+from tenderline.functions.text import matches
 from tenderline.operators.events import listed_state_entries
 from tenderline.operators.hierarchy import ids_of_kind
 from tenderline.operators.history import MILESTONE, VERSION_ORDER, dated_forecasts, of_cards
@@ -14,6 +15,8 @@ from tenderline.operators.sequences import with_previous
 from tenderline.operators.skew import lookup
 from tenderline.settings import Settings
 from tenderline.sources.schemas import TIMESTAMP
+from tenderline.sources.scratch import materialize
+from tenderline.sources.sinks import UpsertTable
 from tenderline.sources.tables import Tables
 from tenderline.streaming.job import StreamJob, accumulate
 from tenderline.vocabulary import State
@@ -42,7 +45,8 @@ class DailyTransitionsJob(StreamJob):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         purchases = relevant(self.tables.reopened().purchase, batch, "purchase_id")
         owners = purchases.select("purchase_id", "owner_code")
-        entries = accumulate(self.entries, batch_id, lookup(batch, owners, "purchase_id"), "log_date")
+        owned = lookup(batch, owners, "purchase_id", row_id="log_id")
+        entries = accumulate(self.entries, batch_id, owned, "log_date")
         counts = entries.groupBy(*self.GROUP).agg(
             F.count("*").alias("entries"), F.count_distinct("purchase_id").alias("purchases")
         )
@@ -56,6 +60,7 @@ class ApprovalTimesJob(StreamJob):
     """Pairs each request's first submission with the first decision at or after it.
 
     All submissions and decisions are kept, since a late submission can revive an early decision.
+    Which ids are requests is settled when the result is read, so an activity may arrive after its log.
     """
 
     OUTCOMES = {State.AGREED: "agreed", State.REJECTED: "rejected", State.WITHDRAWN: "canceled"}
@@ -82,13 +87,11 @@ class ApprovalTimesJob(StreamJob):
         is_sent = F.col("state_code") == State.ON_AGREEMENT
         sent = events.where(is_sent).groupBy("request_id").agg(F.min("logged_at").alias("sent_at"))
         is_decision = ~is_sent & (F.col("logged_at") >= F.col("sent_at"))
-        requests = ids_of_kind(self.tables.reopened().activity, "request", "request_id")
         outcome = translate(F.col("decision.state_code"), self.OUTCOMES, "string")
         times = (
-            lookup(events, sent, "request_id")
+            lookup(events, sent, "request_id", row_id="log_id")
             .groupBy("request_id", "sent_at")
             .agg(F.min(F.when(is_decision, F.struct("logged_at", "log_id", "state_code"))).alias("decision"))
-            .join(relevant(requests, events, "request_id"), "request_id")
             .select(
                 "request_id",
                 "sent_at",
@@ -100,49 +103,49 @@ class ApprovalTimesJob(StreamJob):
         self.times.upsert(batch_id, times)
 
     def result(self) -> DataFrame:
-        return self.times.read()
+        requests = ids_of_kind(self.tables.reopened().activity, "request", "request_id")
+        return self.times.read().join(requests, "request_id", "left_semi")
 
 
 class SilencesJob(StreamJob):
     """Finds the stretches of more than `quiet_days` in which nothing was logged on a purchase.
 
-    The state of an activity is the set of its active days, which stays small however many rows
-    it has. Silences are read from those days, so a late row splits or withdraws one by itself,
-    and the same stored state answers for any `today`.
+    The job keeps one row per purchase and active day, however many log rows that day has. Silences
+    are read from those days, so a late row splits or withdraws one by itself, and the same table
+    answers for any `today`. An id that is not known yet is kept too, as it may turn out a purchase.
     """
 
-    output_mode = "update"
-
-    ACTIVITY = {"activity_id": "bigint", "active_days": "array<date>", "ended_on": "date"}
+    KEYS = {"purchase_id": "bigint", "day": "date"}
 
     def __init__(self, tables: Tables, folder: str, settings: Settings, quiet_days: int = 30):
         super().__init__(tables, folder, settings)
-        self.table = self.keyed_table("active_days", self.ACTIVITY, ["activity_id"])
+        columns = self.KEYS | {"ends": "boolean"}
+        self.table = UpsertTable(self.spark, f"{self.folder}/active_days", columns, list(self.KEYS), ["ends"])
         self.quiet_days = quiet_days
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        day = F.to_date("logged_at")
-        return (
-            stream.where("activity_id IS NOT NULL AND logged_at IS NOT NULL")
-            .select("activity_id", *named(day=day, ended_on=F.when(enters(*v.PURCHASE_ENDINGS), day)))
-            .groupBy("activity_id")
-            .agg(F.sort_array(F.collect_set("day")).alias("active_days"), F.min("ended_on").alias("ended_on"))
-        )
+        days = named(purchase_id=F.col("activity_id"), day=F.to_date("logged_at"))
+        return stream.select(*days, enters(*v.PURCHASE_ENDINGS).alias("ends")).dropna(subset=list(self.KEYS))
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.has(batch_id):
-            # The state store moves on only when its batch is read to the end.
-            batch.write.format("noop").mode("append").save()
-        self.table.upsert(batch_id, batch)
+        tables = self.tables.reopened()
+        days = materialize(batch.groupBy(*self.KEYS).agg(F.bool_or("ends").alias("ends")), "days")
+        of_other_kinds = tables.activity.where(~matches("kind", "purchase")).select("activity_id")
+        others = relevant(of_other_kinds.toDF("purchase_id"), days, "purchase_id").join(
+            relevant(tables.purchase, days, "purchase_id"), "purchase_id", "left_anti"
+        )
+        self.table.upsert(batch_id, days.join(others, "purchase_id", "left_anti"))
 
     def result(self) -> DataFrame:
         """One row per silence. `resumed_on` is null for one that lasts until today."""
+        ended_on = F.min(F.when(F.col("ends"), F.col("day")))
         last_day = F.least("ended_on", F.lit(self.settings.current().today))
         resumed_on = F.get("days", F.col("position") + 1)
         quiet_days = F.datediff(F.coalesce(resumed_on, last_day), "quiet_since")
         return (
             self.table.read()
-            .withColumnRenamed("activity_id", "purchase_id")
+            .groupBy("purchase_id")
+            .agg(*named(active_days=F.sort_array(F.collect_list("day")), ended_on=ended_on))
             .join(self.tables.reopened().purchase, "purchase_id", "left_semi")
             .withColumn("days", F.filter("active_days", lambda day: day <= last_day))
             .select("*", F.posexplode_outer("days").alias("position", "quiet_since"))

@@ -26,3 +26,13 @@ def test_the_number_of_keys_decides_the_method_and_not_the_result(
     assert dict(marked) == {None: False, 1: True, 2: False, 2**40: True}
     kept.explain()
     assert step in capsys.readouterr().out
+
+
+def test_many_keys_reach_the_scan_as_a_few_ranges(cramped_spark, monkeypatch, capsys):
+    monkeypatch.setattr(key_sets, "MAX_RANGES", 3)
+    wanted = [-7, *range(1000, 2000, 2), *range(90_000, 90_300)]
+    table = materialize(cramped_spark.range(-10, 100_000))
+    found = key_sets.KeySet(frame(cramped_spark, id=wanted)).seek(table, "id")
+    assert sorted(own for (own,) in found.collect()) == wanted
+    found.explain("formatted")
+    assert "And(GreaterThanOrEqual(id,1000),LessThanOrEqual(id,1998))" in capsys.readouterr().out

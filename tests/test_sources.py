@@ -11,7 +11,7 @@ import pytest
 
 from tenderline.analytics.quality import check_references
 from tenderline.sources.scratch import materialize, materialize_all, scratch_scope, shared_folder
-from tenderline.sources.sinks import AppendTable, UpsertTable
+from tenderline.sources.sinks import AppendTable, GrowingTable, UpsertTable
 from tenderline.sources.tables import InputError, Tables
 from tests.support import arrow_table, frame, records, write_tables
 
@@ -96,7 +96,35 @@ def test_upserts_replace_rows_before_and_after_a_merge(spark, tmp_path):
         assert pairs(table) == expected
     table.upsert(0, frame(spark, key=[1], value=["replayed"]))
     assert pairs(table) == expected
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert len({Path(file).parent for file in table.read().inputFiles()}) < len(batches)
+
+
+def test_many_small_batches_leave_few_folders_and_never_rewrite_a_large_one(spark, tmp_path):
+    table = UpsertTable(spark, tmp_path, PAIR, ["key"], merge_every=3)
+    (tmp_path / "_notes.txt").write_text("not the table's")
+    table.upsert(0, spark.range(20_000, numPartitions=1).selectExpr("id AS key", "md5(string(id)) AS value"))
+    for batch_id in range(1, 25):
+        table.upsert(batch_id, frame(spark, key=[batch_id % 5], value=[str(batch_id)]))
+        assert len(list(tmp_path.iterdir())) <= 8
+    assert [pairs(table)[key] for key in range(5)] == ["20", "21", "22", "23", "24"]
+    assert (tmp_path / "_notes.txt").exists() and (tmp_path / "batch=000000000000").exists()
+    assert 20_000 < spark.read.parquet(str(tmp_path)).count() < 20_015
+
+
+def test_folders_of_an_earlier_run_are_hidden_and_not_removed(spark, tmp_path, monkeypatch):
+    def append(batch_id: int):
+        table = GrowingTable(spark, tmp_path, PAIR, merge_every=2)
+        table.append(batch_id, frame(spark, key=[0], value=["a"]))
+
+    append(0)
+    append(1)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(AppendTable, "retire", lambda *_: 1 / 0)
+        append(2)
+    assert GrowingTable(spark, tmp_path, PAIR).read().count() == 3
+    append(2)
+    assert spark.read.parquet(str(tmp_path)).count() == 3
+    assert len(list(tmp_path.glob("_retired-*"))) == 2
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):

@@ -1,5 +1,6 @@
 """A stream that is cut up, out of order and stopped twice ends where plain SQL does."""
 
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
@@ -7,14 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tenderline.operators.skew import DEFAULT_ROWS_PER_TASK, ROWS_PER_TASK_SETTING
 from tenderline.queries.defaults import SETTINGS
 from tenderline.queries.plain_sql import plain_sql
 from tenderline.sources.schemas import SCHEMAS
-from tenderline.sources.tables import Tables
+from tenderline.sources.tables import Tables, table_path
 from tenderline.streaming import landing, monitors
 from tenderline.streaming.job import read_stream
 from tenderline.streaming.refresh import RefreshJob
-from tests.support import assert_same, database, fetch, side_by_side
+from tests.support import arrow_table, assert_same, database, fetch, side_by_side, write_tables
 
 JOBS = {
     "stream_refresh": RefreshJob,
@@ -53,22 +55,54 @@ def run_with_interruptions(spark, folder: str, home: Path, name: str):
 
 
 @pytest.fixture(scope="module")
-def finished(selected_cases, cramped_spark, messy_dir, tmp_path_factory):
-    run = partial(run_with_interruptions, cramped_spark, messy_dir)
-    names = {case["name"]: tmp_path_factory.mktemp("stream") for case in selected_cases}
-    return side_by_side({name: partial(run, home, name) for name, home in names.items()})
+def finished(selected_cases, spark, cramped_spark, messy_dir, tmp_path_factory):
+    def prepared(size: str, name: str):
+        session = {"small": spark, "large": cramped_spark}[size]
+        return partial(run_with_interruptions, session, messy_dir, tmp_path_factory.mktemp("stream"), name)
 
+    cases = [(case["size"], case["name"]) for case in selected_cases if "name" in case]
+    return side_by_side({case: prepared(*case) for case in cases})
 
+
+@pytest.mark.parametrize("size", ["small", "large"])
 @pytest.mark.parametrize("name", JOBS)
-def test_interrupted_stream_gives_the_batch_result(finished, messy_dir, name):
+def test_interrupted_stream_gives_the_batch_result(finished, messy_dir, size, name):
     expected = fetch(database(messy_dir), plain_sql(name))
-    job = finished[name].result()
+    job = finished[size, name].result()
     assert_same(job.result().select(*expected.column_names).toArrow(), expected)
 
 
-@pytest.mark.parametrize("name", ["stream_log_ingest"])
-def test_ingest_stores_each_row_unchanged_and_by_date(finished, messy_dir, name):
-    job, columns = finished[name].result(), list(SCHEMAS["activity_log"])
+@pytest.mark.parametrize("size, name", [("large", "stream_log_ingest")])
+def test_ingest_stores_each_row_unchanged_and_by_date(finished, messy_dir, size, name):
+    job, columns = finished[size, name].result(), list(SCHEMAS["activity_log"])
     landed = job.accepted.read().select(columns).union(job.quarantine.read().select(columns))
     assert_same(landed.toArrow(), fetch(database(messy_dir), "SELECT DISTINCT * FROM activity_log"))
     assert len(list(Path(job.folder).glob("accepted/batch=*/log_date=2021-05-21"))) == 3
+
+
+@pytest.mark.parametrize("rows_per_task", [1, DEFAULT_ROWS_PER_TASK])
+def test_an_activity_that_arrives_after_its_log_rows_still_counts(spark, tmp_path, rows_per_task):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK_SETTING, str(rows_per_task))
+    sent = {"field_name": "StateId", "new_value": "975", "logged_at": datetime(2021, 1, 4)}
+
+    def arrivals(activities: dict[int, str], logged: list[int]) -> dict[str, list[dict]]:
+        return {
+            "activity": [{"activity_id": own, "kind": kind} for own, kind in activities.items()],
+            "purchase": [{"purchase_id": own} for own, kind in activities.items() if kind == "purchase"],
+            "activity_log": [sent | {"log_id": own, "activity_id": own} for own in logged],
+        }
+
+    folder = write_tables(tmp_path / "tables", arrivals({2: "request"}, logged=[1, 3]))
+    tables, log = Tables.from_parquet(session, folder), table_path(folder, "activity_log")
+    approvals = monitors.ApprovalTimesJob(tables, tmp_path / "approvals", SETTINGS)
+    silences = monitors.SilencesJob(tables, tmp_path / "silences", SETTINGS)
+    for job in (approvals, silences):
+        assert job.catch_up(read_stream(session, log, "activity_log")).isEmpty()
+
+    for name, rows in arrivals({1: "request", 3: "purchase"}, logged=[2]).items():
+        pq.write_table(arrow_table(name, rows), f"{table_path(folder, name)}/late.parquet")
+    for job, expected in [(approvals, [1, 2]), (silences, [3])]:
+        result = job.catch_up(read_stream(session, log, "activity_log"))
+        assert sorted(row[0] for row in result.collect()) == expected
+    assert sorted(row.purchase_id for row in silences.table.read().collect()) == [1, 3]
