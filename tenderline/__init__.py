@@ -1,6 +1,9 @@
 """Procurement timelines on Spark: what has happened to each purchase, and what happens next."""
 
+from tenderline.plans.committees import deliver_committee_dates
+from tenderline.plans.extracts import Extracts
 from tenderline.plans.refresh import ForecastError, RunResult, refresh, refresh_codes, refresh_days
+from tenderline.plans.replay import replay
 from tenderline.plans.timeline import statuses, timeline
 from tenderline.settings import Settings
 from tenderline.sources.history_store import HistoryStore
@@ -9,15 +12,18 @@ from tenderline.vocabulary import Card
 
 __all__ = [
     "Card",
+    "Extracts",
     "ForecastError",
     "HistoryStore",
     "InputError",
     "RunResult",
     "Settings",
     "Tables",
+    "deliver_committee_dates",
     "refresh",
     "refresh_codes",
     "refresh_days",
+    "replay",
     "statuses",
     "timeline",
 ]

@@ -14,7 +14,10 @@ from tenderline.functions.text import matches
 from tenderline.operators.changes import changed_since
 from tenderline.operators.headers import purchase_codes
 from tenderline.operators.history import SERIES, named_timeline
-from tenderline.plans.refresh import ForecastError, refresh, refresh_codes
+from tenderline.plans.committees import deliver_committee_dates
+from tenderline.plans.extracts import Extracts
+from tenderline.plans.refresh import ForecastError, refresh, refresh_codes, refresh_days
+from tenderline.plans.replay import replay
 from tenderline.plans.upkeep import compact
 from tenderline.queries.catalog import QUERIES
 from tenderline.queries.defaults import SETTINGS
@@ -70,24 +73,51 @@ def _check(options: Namespace) -> None:
     """Check the input tables, and quarantine rows whose references lead nowhere."""
     tables = _tables(options)
     input_profile(tables).show(truncate=False)
-    check_references(tables, options.quarantine, _settings(options).today.isoformat()).show(truncate=False)
+    check_references(tables, options.quarantine, _new_run_id()).show(truncate=False)
 
 
 def _refresh(options: Namespace) -> None:
     """Recompute timelines and append what changed to a history store."""
     tables, settings = _tables(options), _settings(options)
-    store = HistoryStore(tables.spark, options.store, tables.forecast_history)
-    run_id = options.run_id or f"{datetime.now():%Y-%m-%dT%H%M%S.%f}"
+    store, extracts = _store(tables, options)
+    run_id = options.run_id or _new_run_id()
     if options.code:
-        result = refresh_codes(tables, settings, store, run_id, options.code)
+        result = refresh_codes(tables, settings, store, run_id, options.code, extracts)
     else:
         chosen = changed_since(tables, options.changed_since) if options.changed_since else None
-        result = refresh(tables, settings, store, run_id, chosen)
+        result = refresh(tables, settings, store, run_id, chosen, extracts)
     result.summary().show(truncate=False)
     if options.strict:
         result.raise_on_error()
 
 
+def _daily(options: Namespace) -> None:
+    """Refresh a history store for each working day up to today that it has not had yet."""
+    tables, settings = _tables(options), _settings(options)
+    days = tables.calendar.working_days(options.since, settings.today)
+    if not days:
+        raise InputError(f"the calendar has no working day from {options.since} to {settings.today}")
+    store, _ = _store(tables, options)
+    appended = refresh_days(tables, settings, store, days)
+    appended.groupBy("run_date").count().orderBy("run_date").show(len(days))
+
+
+def _committee(options: Namespace) -> None:
+    """Add committee dates to a history store, and refresh the purchases that they belong to."""
+    tables = _tables(options)
+    store, extracts = _store(tables, options)
+    dates = tables.spark.read.parquet(options.dates)
+    tables.replace(forecast_history=dates).validate("forecast_history")
+    result = deliver_committee_dates(tables, _settings(options), store, options.delivery, dates, extracts)
+    result.summary().show(truncate=False)
+
+
+def _replay(options: Namespace) -> None:
+    """Write the timelines that the rules would have given on earlier days."""
+    replayed = replay(_tables(options), _settings(options), options.day, options.output)
+    replayed.groupBy("run_date").count().orderBy("run_date").show(len(options.day))
+
+
 def _show(options: Namespace) -> None:
     """Print the stored timeline of the purchase with a code."""
     tables = _tables(options)
@@ -108,10 +138,20 @@ def _stream(options: Namespace) -> None:
 
 def _compact(options: Namespace) -> None:
     """Write the history without its repeated versions as a new store."""
-    kept = compact(_history(_tables(options), options), options.output)
+    tables = _tables(options)
+    kept = compact(_history(tables, options), options.output, base=tables.forecast_history)
     print(f"{kept.count()} rows kept")
 
 
+def _new_run_id() -> str:
+    return f"{datetime.now():%Y-%m-%dT%H%M%S.%f}"
+
+
+def _store(tables: Tables, options: Namespace) -> tuple[HistoryStore, Extracts]:
+    store = HistoryStore(tables.spark, options.store, tables.forecast_history)
+    return store, Extracts(tables.spark, f"{store.path}/extracts")
+
+
 def _history(tables: Tables, options: Namespace) -> DataFrame:
     history = tables.forecast_history
     return HistoryStore(tables.spark, options.store, history).read() if options.store else history
@@ -145,6 +185,8 @@ def _parser() -> ArgumentParser:
     two_sources = ArgumentParser(add_help=False, parents=[inputs])
     two_sources.add_argument("--catalog", help="folder of the lot catalog, if it is not in --input")
     two_sources.add_argument("--card-state", help="Parquet table of card states that confirm sittings")
+    stored = ArgumentParser(add_help=False, parents=[two_sources])
+    stored.add_argument("--store", required=True, help="folder of the writable history")
 
     command(_list)
 
@@ -155,14 +197,24 @@ def _parser() -> ArgumentParser:
 
     command(_check, two_sources).add_argument("--quarantine", required=True, help="folder for orphan rows")
 
-    refreshing = command(_refresh, two_sources)
-    refreshing.add_argument("--store", required=True, help="folder of the writable history")
+    refreshing = command(_refresh, stored)
     refreshing.add_argument("--run-id", help="name of the run; a name that was used before is not run again")
     refreshing.add_argument("--strict", action="store_true", help="exit with 1 if any purchase has an error")
     chosen = refreshing.add_mutually_exclusive_group()
     chosen.add_argument("--code", action="append", help="only the purchase with this code; may be repeated")
     chosen.add_argument("--changed-since", type=datetime.fromisoformat, help="only purchases changed since")
 
+    daily = command(_daily, stored)
+    daily.add_argument("--since", type=date.fromisoformat, required=True, help="the first day to run for")
+
+    committee = command(_committee, stored)
+    committee.add_argument("--dates", required=True, help="Parquet table with the columns of the history")
+    committee.add_argument("--delivery", required=True, help="name of the delivery; repeat it to resume")
+
+    replaying = command(_replay, two_sources)
+    replaying.add_argument("day", nargs="+", type=date.fromisoformat)
+    replaying.add_argument("--output", required=True, help="folder of the table; days in it are skipped")
+
     show = command(_show, two_sources)
     show.add_argument("code")
     show.add_argument("--store", help="history store whose added rows are included")

@@ -54,6 +54,10 @@ class WorkCalendar:
         days = work_calendar.select("calendar_date", F.equal_null("calendar_date", "working_date"))
         return cls(dict(days.take(MAX_CALENDAR_DAYS + 1)))
 
+    def working_days(self, first: date, last: date) -> list[date]:
+        """The working days from `first` to `last`, in order."""
+        return sorted(day for day, is_worked in self._days if is_worked and first <= day <= last)
+
     def shared_by(self, build: Callable[["WorkCalendar"], Column]) -> Column:
         """The expression that `build` makes, holding the arrays once and not once per lookup."""
 

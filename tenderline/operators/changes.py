@@ -1,4 +1,4 @@
-"""Which purchases a change affects, and which rows a refresh of those purchases reads."""
+"""Which purchases a change affects."""
 
 from datetime import date
 
@@ -6,28 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderline.functions.dates import wall_clock
-from tenderline.operators.key_sets import KeySet, relevant
+from tenderline.operators.key_sets import KeySet
 from tenderline.operators.relational import union_all
-from tenderline.operators.skew import is_small, lookup
-from tenderline.sources.scratch import materialize_all
+from tenderline.operators.skew import lookup
 from tenderline.sources.tables import Tables
 
 # The rules read as far down as a checkpoint under a sub-stage.
 DEPENDENCY_DEPTH = 3
 
-# Beyond this share of all purchases, cutting the tables down costs more than it saves.
-MAX_NARROWED_SHARE = 0.5
-
-ACTIVITY_KEYS = {
-    "activity": "activity_id",
-    "activity_relation": "child_id",
-    "activity_record": "activity_id",
-    "activity_log": "activity_id",
-    "financial_value": "activity_id",
-    "request_reviewer": "request_id",
-    "forecast_history": "purchase_id",
-}
-
 
 def changed_since(tables: Tables, since: date) -> DataFrame:
     """The purchases with a change from the day or time `since` on, with a flag for each source."""
@@ -43,11 +29,12 @@ def changed_since(tables: Tables, since: date) -> DataFrame:
     for _ in range(DEPENDENCY_DEPTH):
         logged.append(handed_up(logged[-1]))
     exports = latest(tables.lot_export, "lot_entity_id", "created_at").toDF("lot_entity_id", "changed_at")
+    exported = lookup(tables.purchase, exports, "lot_entity_id", row_id="purchase_id")
     sources = {
         "by_log": union_all(logged),
         "by_money": latest(tables.financial_value, "activity_id", "changed_at"),
         "by_review": handed_up(latest(tables.request_reviewer, "request_id", "approved_at")),
-        "by_lot": lookup(tables.purchase, exports, "lot_entity_id").withColumnRenamed("purchase_id", "id"),
+        "by_lot": exported.withColumnRenamed("purchase_id", "id"),
     }
     changes = union_all(
         rows.select("id", "changed_at", F.lit(flag).alias("source")) for flag, rows in sources.items()
@@ -63,41 +50,5 @@ def changed_since(tables: Tables, since: date) -> DataFrame:
 def touched_by(tables: Tables, log: DataFrame) -> DataFrame:
     """The ids that rows of `log` are about, and their direct parents, as `purchase_id`."""
     logged = KeySet(log.select("activity_id"))
-    parents = logged.restrict(tables.activity_relation, "child_id").select("parent_id")
+    parents = logged.seek(tables.activity_relation, "child_id").select("parent_id")
     return logged.keys.union(parents).toDF("purchase_id")
-
-
-def narrowed(tables: Tables, purchase_ids: DataFrame) -> Tables:
-    """Tables that hold only the purchases in `purchase_ids` and give them the same timelines.
-
-    If those purchases depend on few enough activities, the large tables are cut down to them
-    before any shuffle. Otherwise the large tables are aggregated whole, as in a full run.
-    """
-    chosen = KeySet(purchase_ids.select("purchase_id")).restrict(tables.purchase, "purchase_id")
-    scope = None if is_small(tables.activity_log) else _dependencies(tables, chosen)
-    tables = tables.replace(purchase=chosen)
-    if scope is None:
-        return tables
-
-    cut = {name: scope.restrict(tables[name], key) for name, key in ACTIVITY_KEYS.items()}
-    # A run reads these two several times.
-    cut["activity"], cut["activity_relation"] = materialize_all(
-        activities=cut["activity"], edges=cut["activity_relation"].distinct()
-    )
-    lots = relevant(tables.lot_export, tables.purchase, "lot_entity_id")
-    return tables.replace(lot_export=lots, **cut)
-
-
-def _dependencies(tables: Tables, chosen: DataFrame) -> KeySet | None:
-    """The ids of the `chosen` purchases, their parents and what the rules read below them, if few."""
-    relation = tables.activity_relation
-    levels = [KeySet(chosen.select("purchase_id"))]
-    if levels[0].size > MAX_NARROWED_SHARE * tables.purchase.count():
-        return None
-    for _ in range(DEPENDENCY_DEPTH):
-        if not levels[-1].is_narrow:
-            return None
-        levels.append(KeySet(levels[-1].restrict(relation, "parent_id").select("child_id")))
-    parents = levels[0].restrict(relation, "child_id").select("parent_id").toDF("key")
-    scope = KeySet(union_all([parents, *(level.keys for level in levels)]))
-    return scope if scope.is_narrow else None

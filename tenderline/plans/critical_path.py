@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderline.plans.progress import cards_passed, is_on_main_line
 from tenderline.plans.timeline import case_files, entries, outcomes
 from tenderline.settings import Settings
 from tenderline.sources.tables import Tables
-from tenderline.vocabulary import FORECAST, Status
+from tenderline.vocabulary import FACT, FORECAST, Status
 
 
 def critical_paths(tables: Tables, settings: Settings) -> DataFrame:
@@ -16,12 +17,19 @@ def critical_paths(tables: Tables, settings: Settings) -> DataFrame:
     its `cause` says what holds it: 'overdue', 'work_in_progress', a 'fact', 'stored_fact' or
     'stored_forecast' of `after_card_id`, or other evidence such as a 'review_deadline'. Every later
     step has the cause 'forecast' and adds `workdays_added` to the one before.
+
+    The final forecast is the last on the main line. A purchase that has a fact beyond it has bypassed
+    that card, and has no path.
     """
 
     def extend_backwards(chain: Column, earlier: Column) -> Column:
         basis = F.get(chain, 0).basis
         is_its_anchor = (basis.source == "forecast") & (basis.card_id == earlier.card_id)
-        return F.when((F.size(chain) == 0) | is_its_anchor, F.array_prepend(chain, earlier)).otherwise(chain)
+        is_final = (F.size(chain) == 0) & is_on_main_line(earlier)
+        return F.when(is_final | is_its_anchor, F.array_prepend(chain, earlier)).otherwise(chain)
+
+    def furthest(date_type: int) -> Column:
+        return cards_passed("timeline", lambda entry: entry.date_type == date_type)
 
     # A card builds only on earlier ones, so one backward sweep finds the whole chain.
     forecasts = F.reverse(F.filter("timeline", lambda entry: entry.date_type == FORECAST))
@@ -30,6 +38,7 @@ def critical_paths(tables: Tables, settings: Settings) -> DataFrame:
     position, day, final = F.col("position"), F.col("step.estimated_date"), F.element_at("chain", -1)
     return (
         outcomes(case_files(tables, settings), entries(tables, settings, traced=True))
+        .where(furthest(FORECAST) > furthest(FACT))
         .select("purchase_id", "status", F.aggregate(forecasts, no_steps, extend_backwards).alias("chain"))
         .select("*", F.posexplode_outer("chain").alias("position", "step"))
         .where(position.isNotNull())

@@ -79,6 +79,7 @@ class Milestone:
         day = F.when(F.lit(self.moves_overdue), run.calendar.bump(due, run.today)).otherwise(due)
         values = self._dated(FORECAST, day)
         if run.traced:
+            values["anchor"] = self.forecast.basis()
             values["basis"] = choose((day != due, observed(day, "overdue")), otherwise=self.forecast).basis()
         forecast = run.entry(card, card_url=self.forecast_link, **values)
         return F.when(day.isNotNull(), forecast).otherwise(run.entry(card, error=self.no_forecast_error))
@@ -105,7 +106,7 @@ class Sitting:
 
         def entry(day: Column) -> Column:
             date_type = F.when(has_elapsed(day, run.today, run.is_confirmed(card)), FACT).otherwise(FORECAST)
-            dated = run.entry(card, date_type=date_type, estimated_date=day, basis=basis)
+            dated = run.entry(card, date_type=date_type, estimated_date=day, anchor=basis, basis=basis)
             return F.when(day.isNotNull(), dated).otherwise(run.entry(card, error=Error.MISSING_ANCHOR))
 
         return [using(self.scheduled.day, entry)]

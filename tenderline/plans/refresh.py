@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from tenderline.functions.columns import constant_array, named, or_zero
 from tenderline.functions.dates import wall_clock
 from tenderline.functions.text import fold
-from tenderline.operators.changes import narrowed
 from tenderline.operators.headers import purchase_codes
 from tenderline.operators.history import VALUES, same_values
 from tenderline.operators.key_sets import KeySet
 from tenderline.operators.relational import union_all
 from tenderline.plans.evidence import gather
+from tenderline.plans.extracts import Extracts
+from tenderline.plans.narrowing import narrowed
 from tenderline.plans.stored import stored_row
 from tenderline.plans.timeline import MESSAGES, STATUS_COLUMNS, case_files, entries, outcomes
 from tenderline.settings import Settings
@@ -74,16 +75,20 @@ def refresh(
     store: HistoryStore,
     run_id: str,
     purchase_ids: DataFrame | None = None,
+    extracts: Extracts | None = None,
 ) -> RunResult:
     """Refresh all purchases, or those in `purchase_ids`, against the history in `store`.
 
     `run_id` names the run. Calling again with the same id finishes a run that was stopped, and
     only reads back one that was not. A purchase with bad data gets a status and stops no other.
+    A job that refreshes some purchases again and again should bring `extracts`.
     """
 
     def work_out(history: DataFrame) -> DataFrame:
         inputs = tables.replace(forecast_history=history)
-        return _run_rows(inputs if purchase_ids is None else narrowed(inputs, purchase_ids), settings)
+        if purchase_ids is not None:
+            inputs = narrowed(inputs, purchase_ids, extracts, store.parts() if extracts else ())
+        return _run_rows(inputs, settings)
 
     return _run_once(store, run_id, work_out)
 
@@ -94,6 +99,7 @@ def refresh_codes(
     store: HistoryStore,
     run_id: str,
     codes: str | Iterable[str] | DataFrame,
+    extracts: Extracts | None = None,
 ) -> RunResult:
     """Refresh the purchases named by one code, several, or the `code` column of a DataFrame.
 
@@ -105,7 +111,7 @@ def refresh_codes(
         codes = tables.spark.range(1, numPartitions=1).select(F.explode(listed).alias("code"))
     wanted = KeySet(codes.select(fold("code").alias("code")))
     known = purchase_codes(tables).withColumn("code", fold("code"))
-    result = refresh(tables, settings, store, run_id, wanted.restrict(known, "code"))
+    result = refresh(tables, settings, store, run_id, wanted.restrict(known, "code"), extracts)
 
     found = result.status.withColumn("code", fold("code"))
     not_found = {

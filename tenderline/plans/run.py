@@ -33,7 +33,8 @@ ENTRY_FIELDS = {
     "deviation_days": "int",
     "error": "string",
 }
-TRACE_FIELDS = {"basis": "struct<card_id:int,source:string>"}
+# What a date was counted from, and what decided it. The two differ for an overdue forecast.
+TRACE_FIELDS = dict.fromkeys(["anchor", "basis"], "struct<card_id:int,source:string>")
 
 # Where the date of an earlier card is taken from, best first.
 PRECEDENCE = ("fact", "stored_fact", "forecast", "stored_forecast")

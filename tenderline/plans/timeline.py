@@ -30,9 +30,9 @@ MESSAGES = {
 }
 
 
-def timeline(tables: Tables, settings: Settings) -> DataFrame:
+def timeline(tables: Tables, settings: Settings, evidence: DataFrame | None = None) -> DataFrame:
     """One row per plan, forecast, fact or new marker, numbered by `seq` within its purchase."""
-    rows = _unfolded(case_files(tables, settings), entries(tables, settings))
+    rows = _unfolded(case_files(tables, settings, evidence), entries(tables, settings))
     return rows.where("error IS NULL").drop("error")
 
 
@@ -69,7 +69,7 @@ def case_files(
     """One row per purchase with all that `entries` reads: its evidence, stored cards, `gate` and `today`.
 
     Args:
-        evidence: What `gather` gave, if several runs share it.
+        evidence: What `gather` gave, if several runs share it or it has been adjusted.
         whole_rows: Keep the current history rows of the stored cards, and not only their dates.
     """
     evidence = gather(tables, settings) if evidence is None else evidence
@@ -82,7 +82,7 @@ def entries(tables: Tables, settings: Settings, traced: bool = False) -> Column:
     """The array of what a run writes for a row of `case_files`.
 
     An entry with an `error` ends the array; the entries before it stay, and no other purchase is
-    affected. `traced` gives each forecast the `basis` that it was derived from.
+    affected. `traced` gives each forecast the `anchor` and `basis` that it was derived from.
     """
     context, passed = RunContext.of(tables, settings, traced), F.col("gate")
     return (

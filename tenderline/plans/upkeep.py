@@ -1,5 +1,7 @@
 """Jobs that look after the stored history between refreshes."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +18,18 @@ from tenderline.vocabulary import MARKER_CARDS
 COMPACTED_COLUMNS = HISTORY_COLUMNS | {"merged_rows": "bigint", "is_current": "boolean"}
 
 
-def write_versions(store: HistoryStore, batch: str, writes: DataFrame) -> DataFrame:
-    """Add dated rows from another system, such as committee dates, and return those that were new.
+def write_versions(store: HistoryStore, batch: str, writes: DataFrame, keep_ids: bool = True) -> DataFrame:
+    """Add dated rows from another system, and return those that were new.
 
-    `writes` has the columns of the history and brings its own ids. A retried `batch` adds nothing.
+    `writes` has the columns of the history. Unless it is to `keep_ids`, the store gives it ones that
+    are free. A retried `batch` adds nothing.
     """
-    return store.append(batch, lambda history: new_versions(relevant(history, writes, "purchase_id"), writes))
+
+    def additions(history: DataFrame) -> DataFrame:
+        versions = new_versions(relevant(history, writes, "purchase_id"), writes)
+        return versions if keep_ids else versions.drop("history_id")
+
+    return store.append(batch, additions)
 
 
 def insert_markers(tables: Tables, settings: Settings, store: HistoryStore, batch: str) -> DataFrame:
@@ -34,17 +42,22 @@ def insert_markers(tables: Tables, settings: Settings, store: HistoryStore, batc
     return store.append(batch, missing)
 
 
-def compact(history: DataFrame, path: str) -> DataFrame:
+def compact(history: DataFrame, path: str, base: DataFrame | None = None) -> DataFrame:
     """Write `history` without its repeated versions as a new store at `path`, and return it.
 
-    The new store is complete and no longer reads a base. Rows without a purchase or a card go to
-    its table `set_aside`. The old history is only read, so a stop leaves it as it was, and calling
-    again finishes the job.
+    Rows without a purchase or a card go to its table `set_aside`. The old history is only read, so a
+    stop leaves it as it was, and calling again finishes the job.
+
+    Args:
+        base: The part of `history` that other systems go on appending to, with rising ids, if that is
+            not all of it. The new store reads only those rows of it that are added from now on.
     """
     spark = history.sparkSession
     set_aside = AppendTable(spark, f"{path}/set_aside", HISTORY_COLUMNS)
     set_aside.append(COMPACTED, history.where(~has_milestone()))
     kept = AppendTable(spark, f"{path}/history", COMPACTED_COLUMNS)
     if not kept.has(COMPACTED):
+        highest_id = F.coalesce(F.max("history_id"), F.lit(-(2**63))).alias("history_id")
+        HistoryStore(spark, path).absorbed.append(uuid4().hex, (base or history).agg(highest_id))
         kept.append(COMPACTED, compacted(history))
     return kept.read([COMPACTED])

@@ -1,19 +1,26 @@
 """What a run means for the people who have to act on it. Nothing here writes to the history."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderline.functions.columns import is_in, or_zero
-from tenderline.operators.amounts import money_total
+from tenderline.operators.amounts import MONEY, money_total
+from tenderline.operators.headers import gate
+from tenderline.plans.evidence import GATE_NEEDS, gather
+from tenderline.plans.progress import cards_passed, is_on_main_line, standing
 from tenderline.plans.rules import RULES
+from tenderline.plans.run import RunContext
 from tenderline.plans.timeline import by_card, case_files, entries, outcomes
 from tenderline.settings import Settings
 from tenderline.sources.tables import Tables
-from tenderline.vocabulary import FACT, FORECAST, MARKER_CARDS, SIDE_CARDS, Status
+from tenderline.vocabulary import APPROVAL_CARDS, COMMITTEE_CARDS, FACT, FORECAST, Card, Status
 
 
 def blockers(tables: Tables, settings: Settings) -> DataFrame:
-    """The failed purchases and their money by budget holder, card and error, with one example each."""
+    """The failed purchases and their money by budget holder, card and error, with one example each.
+
+    `blocker_rank` is 1 for the gap that stops the most purchases; the money breaks ties.
+    """
+    worst_first = Window.orderBy(F.desc("purchases"), F.desc("total_amount"))
     return (
         _results(tables, settings)
         .where(F.col("status") == Status.FAILED)
@@ -23,65 +30,106 @@ def blockers(tables: Tables, settings: Settings) -> DataFrame:
             money_total("amount").alias("total_amount"),
             F.min("purchase_id").alias("first_purchase_id"),
         )
+        .withColumn("blocker_rank", F.rank().over(worst_first))
     )
 
 
 def next_steps(tables: Tables, settings: Settings) -> DataFrame:
-    """For each purchase with work ahead, the furthest milestone that it has reached and the next one.
+    """For each unfinished purchase, the furthest milestone that it has reached and the next one.
+
+    A forecast that comes before the furthest fact was bypassed, and is not work ahead; a fact that is
+    dated after today is. Change requests run beside the main line and do not count.
 
-    A forecast that comes before the furthest fact was bypassed, and is not work ahead. Change
-    requests run beside the main line and do not count.
+    A purchase that has failed, or that waits for its price, is unfinished too. Its `steps_ahead` end
+    with the `blocking_card_id`, and `due_on` is null if that card is the next.
     """
 
-    def is_on_main_line(entry: Column) -> Column:
-        return entry.date_type.isin(FORECAST, FACT) & ~entry.card_id.isin(*SIDE_CARDS)
+    def is_step(entry: Column) -> Column:
+        return entry.error.isNotNull() | entry.date_type.isin(FORECAST, FACT) & is_on_main_line(entry)
 
-    fact_numbers = F.transform("steps", lambda step, place: F.when(step.date_type == FACT, place + 1))
-    reached, due = F.get("steps", F.col("passed") - 1), F.get("steps", "passed")
+    def has_happened(step: Column) -> Column:
+        return (step.date_type == FACT) & (step.estimated_date <= settings.today)
+
+    status, passed = F.col("status"), F.col("passed")
+    reached, due, steps_ahead = F.get("steps", passed - 1), F.get("steps", passed), F.size("steps") - passed
     return (
         _results(tables, settings)
-        .withColumn("steps", F.filter("timeline", is_on_main_line))
-        .withColumn("passed", or_zero(F.array_max(fact_numbers)))
+        .withColumn("steps", F.filter("entries", is_step))
+        .withColumn("passed", cards_passed("steps", has_happened))
+        .where((steps_ahead > 0) | ~status.isin(Status.OK, Status.EXCLUDED, Status.CANCELLED))
         .select(
             "purchase_id",
             "owner_code",
+            status,
             reached.card_id.alias("reached_card_id"),
             reached.estimated_date.alias("reached_on"),
             due.card_id.alias("next_card_id"),
             due.estimated_date.alias("due_on"),
-            (F.size("steps") - F.col("passed")).alias("steps_ahead"),
+            F.nullifzero(steps_ahead).alias("steps_ahead"),
+            F.col("card_id").alias("blocking_card_id"),
+            "error",
         )
-        .where("steps_ahead > 0")
     )
 
 
 def leftovers(tables: Tables, settings: Settings) -> DataFrame:
-    """The stored dates that a finished run does not bear out, but that later cards still build on.
+    """The stored dates that a run does not bear out, once for each card that it counts from them.
 
     The history never retracts a row. So a card goes on steering forecasts when it 'no_longer_applies',
-    and a fact beats every new forecast even once it has 'lost_its_evidence'.
+    and a fact beats every new forecast even once it has 'lost_its_evidence'. A failed purchase is
+    covered up to its error.
     """
-    ruled_cards = sorted(RULES.keys() - set(MARKER_CARDS))
-    stored_fact, stored_date = F.col("dates.fact"), F.coalesce("dates.fact", "dates.forecast")
-    now = F.try_element_at("written", "card_id")
-    has_lost_evidence = stored_fact.isNotNull() & (now.date_type == FORECAST)
-    reason = F.when(now.isNull(), "no_longer_applies").when(has_lost_evidence, "lost_its_evidence")
+
+    def rests_on_leftover(entry: Column) -> Column:
+        is_stored = entry.anchor.source.isin("stored_fact", "stored_forecast")
+        return is_stored & ~entry.anchor.card_id.isin(*COMMITTEE_CARDS)
+
+    card_id = F.col("steered.anchor.card_id")
+    stored, now = F.col("stored")[card_id], F.try_element_at(by_card(F.col("timeline")), card_id)
     return (
-        _results(tables, settings)
-        .where(F.col("status") == Status.OK)
-        .select("purchase_id", "stored", by_card(F.col("timeline")).alias("written"))
-        .select("*", F.explode("stored").alias("card_id", "dates"))
-        .where(is_in("card_id", ruled_cards) & stored_date.isNotNull() & reason.isNotNull())
+        _results(tables, settings, traced=True)
+        .withColumn("steered", F.explode(F.filter("timeline", rests_on_leftover)))
         .select(
             "purchase_id",
-            "card_id",
-            F.when(stored_fact.isNotNull(), FACT).otherwise(FORECAST).alias("date_type"),
-            stored_date.alias("stored_date"),
+            card_id.alias("card_id"),
+            F.when(stored.fact.isNotNull(), FACT).otherwise(FORECAST).alias("date_type"),
+            F.coalesce(stored.fact, stored.forecast).alias("stored_date"),
             now.estimated_date.alias("forecast_date"),
-            reason.alias("reason"),
+            F.when(now.isNull(), "no_longer_applies").otherwise("lost_its_evidence").alias("reason"),
+            F.col("steered.card_id").alias("steered_card_id"),
+            F.col("steered.estimated_date").alias("steered_date"),
+        )
+    )
+
+
+def bypassed(tables: Tables, settings: Settings) -> DataFrame:
+    """The approvals that were 'missing' or 'late' when an eligible purchase committed the buyer.
+
+    The draft contract is due by the signing, and every other approval by the notice or the signing,
+    whichever came first. Only evidence counts: neither forecasts, their errors nor the history.
+    """
+    context = RunContext.of(tables, settings)
+    needs = GATE_NEEDS.union(*(RULES[card].needs for card in APPROVAL_CARDS))
+    approvals = F.array_compact(F.array([standing(card, context).evidence for card in APPROVAL_CARDS]))
+    first_commitment, approved = F.least("publishing_date", "finish_date"), F.col("fact_date")
+    is_contract = F.col("card_id") == Card.DRAFT_CONTRACT
+    committed = F.when(is_contract, F.col("finish_date")).otherwise(first_commitment)
+    return (
+        gather(tables, settings, needs)
+        .where((first_commitment <= settings.today) & (gate(tables.codes, settings) == Status.ELIGIBLE))
+        .select("purchase_id", "publishing_date", "finish_date", "amount", F.inline(approvals))
+        .where((committed <= settings.today) & (approved.isNull() | (approved > committed)))
+        .select(
+            "purchase_id",
+            "card_id",
+            F.when(approved.isNull(), "missing").otherwise("late").alias("finding"),
+            committed.alias("committed_date"),
+            approved.alias("approved_date"),
+            F.datediff(approved, committed).alias("days_late"),
+            F.col("amount").cast(MONEY),
         )
     )
 
 
-def _results(tables: Tables, settings: Settings) -> DataFrame:
-    return outcomes(case_files(tables, settings), entries(tables, settings))
+def _results(tables: Tables, settings: Settings, traced: bool = False) -> DataFrame:
+    return outcomes(case_files(tables, settings), entries(tables, settings, traced))

@@ -21,3 +21,9 @@ RECENT = timedelta(days=7)
 def scratch_history(tables: Tables) -> HistoryStore:
     """A writable copy of the stored history that lasts as long as the application."""
     return HistoryStore(tables.spark, scratch_path(tables.spark, "history"), tables.forecast_history)
+
+
+def quarter_starts(today: date) -> list[date]:
+    """The first day of each quarter of the last year, and of this year so far."""
+    starts = (date(year, month, 1) for year in (today.year - 1, today.year) for month in (1, 4, 7, 10))
+    return [start for start in starts if start <= today]

@@ -1,21 +1,29 @@
 """Whole runs of the forecast."""
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderline.functions.columns import all_of, holds, is_in
 from tenderline.functions.dates import wall_clock
 from tenderline.operators.changes import changed_since
-from tenderline.operators.history import VERSION_COLUMNS
+from tenderline.operators.history import SERIES, VERSION_COLUMNS
+from tenderline.operators.skew import lookup
 from tenderline.plans import worklists
+from tenderline.plans.committees import deliver_committee_dates
 from tenderline.plans.critical_path import critical_paths
 from tenderline.plans.refresh import ForecastError, refresh, refresh_codes, refresh_days
+from tenderline.plans.replay import replay
 from tenderline.plans.timeline import gates, statuses, timeline
 from tenderline.plans.what_if import days_off_impact
-from tenderline.queries.defaults import RECENT, SETTINGS, scratch_history
+from tenderline.queries.defaults import RECENT, SETTINGS, quarter_starts, scratch_history
 from tenderline.settings import Settings
+from tenderline.sources.history_store import HistoryStore
+from tenderline.sources.scratch import scratch_path
 from tenderline.sources.tables import Tables
+from tenderline.vocabulary import COMMITTEE_CARDS
 
 WEEK_OFF = tuple(date(2021, 5, 31) + timedelta(days) for days in range(5))
 
@@ -92,6 +100,34 @@ def forecast_daily_reruns(
     return appended.select("run_date", *VERSION_COLUMNS)
 
 
+def committee_refresh(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
+    """Deliver this quarter's committee dates to a history refreshed without them, and return what follows.
+
+    `old_error` and `new_error` are the purchase's error before and after the delivery.
+    """
+    tables = Tables.from_parquet(spark, folder).validate()
+    is_recent = F.col("created_at") >= wall_clock(quarter_starts(settings.today)[-1])
+    is_delivery = holds(is_recent & is_in("card_id", COMMITTEE_CARDS) & all_of(map(F.isnotnull, SERIES)))
+    history = tables.forecast_history
+    store = HistoryStore(spark, scratch_path(spark, "history"), history.where(~is_delivery))
+    before = refresh(tables, settings, store, "before-delivery")
+    after = deliver_committee_dates(tables, settings, store, "this-quarter", history.where(is_delivery))
+    errors = after.status.selectExpr("purchase_id", "error AS new_error").join(
+        before.status.selectExpr("purchase_id", "error AS old_error"), "purchase_id"
+    )
+    described = lookup(after.appended, errors, "purchase_id", "left", row_id="history_id")
+    return described.select(*VERSION_COLUMNS, "old_error", "new_error")
+
+
+def forecast_replay(
+    spark: SparkSession, folder: str, settings: Settings = SETTINGS, days: Iterable[date] | None = None
+) -> DataFrame:
+    """The timelines that the rules would have given on earlier `days`, by default as each quarter began."""
+    tables = Tables.from_parquet(spark, folder).validate()
+    days = quarter_starts(settings.today) if days is None else days
+    return replay(tables, settings, days, scratch_path(spark, "replays"))
+
+
 def calendar_change_impact(
     spark: SparkSession,
     folder: str,
@@ -113,7 +149,7 @@ def forecast_blockers(spark: SparkSession, folder: str, settings: Settings = SET
 
 
 def next_milestone(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
-    """How far each unfinished purchase has come, what is due next and when."""
+    """How far each unfinished purchase has come, what is due next and when, or what blocks it."""
     return worklists.next_steps(Tables.from_parquet(spark, folder), settings)
 
 
@@ -122,6 +158,11 @@ def stale_milestones(spark: SparkSession, folder: str, settings: Settings = SETT
     return worklists.leftovers(Tables.from_parquet(spark, folder), settings)
 
 
+def bypassed_approvals(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
+    """The approvals that a purchase lacked, or got only later, when it was published or signed."""
+    return worklists.bypassed(Tables.from_parquet(spark, folder), settings)
+
+
 def _weekdays_after(day: date, count: int) -> list[date]:
     following = (day + timedelta(days) for days in range(1, 2 * count + 3))
     return [candidate for candidate in following if candidate.weekday() < 5][:count]

@@ -1,7 +1,5 @@
 """Reading and maintaining the versioned history."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from tenderline.operators.history import (
     named_timeline,
 )
 from tenderline.plans.upkeep import compact, insert_markers, write_versions
-from tenderline.queries.defaults import SETTINGS, scratch_history
+from tenderline.queries.defaults import SETTINGS, quarter_starts, scratch_history
 from tenderline.settings import Settings
 from tenderline.sources.history_store import HistoryStore
 from tenderline.sources.scratch import scratch_path
@@ -36,14 +34,14 @@ def last_estimate(spark: SparkSession, folder: str) -> DataFrame:
 def timeline_snapshots(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """Every timeline as it stood at the start of each quarter of this year and the last."""
     history = Tables.from_parquet(spark, folder).forecast_history
-    return estimates_as_of(history, _quarter_starts(settings.today))
+    return estimates_as_of(history, quarter_starts(settings.today))
 
 
 def history_append(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """Replay this quarter's writes onto the earlier history, and return those that changed it."""
     history = Tables.from_parquet(spark, folder).validate("forecast_history").forecast_history
     dated = history.dropna(subset=SERIES)
-    is_recent = holds(F.col("created_at") >= wall_clock(_quarter_starts(settings.today)[-1]))
+    is_recent = holds(F.col("created_at") >= wall_clock(quarter_starts(settings.today)[-1]))
     store = HistoryStore(spark, scratch_path(spark, "history"))
     store.append("earlier", lambda _: dated.where(~is_recent))
     appended = write_versions(store, "recent", dated.where(is_recent))
@@ -61,8 +59,3 @@ def history_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the history as a new table without unchanged or doubled versions."""
     history = Tables.from_parquet(spark, folder).validate("forecast_history").forecast_history
     return compact(history, scratch_path(spark, "compacted")).drop("created_at")
-
-
-def _quarter_starts(today: date) -> list[date]:
-    starts = (date(year, month, 1) for year in (today.year - 1, today.year) for month in (1, 4, 7, 10))
-    return [start for start in starts if start <= today]

@@ -11,12 +11,14 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+MAX_JOBS = 12
+
 
 def map_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Collection[Item]
 ) -> list[Result]:
     """The results of `work` on each of a few `items`. The jobs keep the caller's group and tags."""
-    with ThreadPoolExecutor(len(items)) as pool:
+    with ThreadPoolExecutor(MAX_JOBS) as pool:
         jobs = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items
         ]

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderline.operators.relational import union_all
 from tenderline.sources.schemas import SCHEMAS, TIMESTAMP, ddl
 from tenderline.sources.sinks import AppendTable
 
@@ -26,7 +27,7 @@ RUN_COLUMNS = {
     "versions": f"array<struct<{ddl(VERSION_FIELDS)}>>",
 }
 
-# A batch of this name holds all that came before it, and so takes the place of the base.
+# A batch of this name holds all that came before it, including the base up to some id.
 COMPACTED = "compacted"
 
 # The most tasks that may write one batch, and the rows that Spark can number within one task.
@@ -40,21 +41,29 @@ class HistoryStore:
     The folder holds two append-only Parquet tables. `history` has the added rows. `runs` has one
     row per purchase and run, with its status and the versions that it gained. A run is published
     in `runs` first, so after a stop its versions are added from there without being worked out
-    again, and exactly once.
+    again, and exactly once. A compacted store also has `absorbed`, with the highest id that the base
+    had by then. Only what other systems have added to the base since is still read from it.
     """
 
     def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None):
         self.path = str(path).rstrip("/")
         self.added = AppendTable(spark, f"{self.path}/history", HISTORY_COLUMNS)
         self.runs = AppendTable(spark, f"{self.path}/runs", RUN_COLUMNS)
+        self.absorbed = AppendTable(spark, f"{self.path}/absorbed", {"history_id": "bigint"})
         self._base = base
 
     def read(self) -> DataFrame:
         """The history as it stands now. Later appends do not change the returned DataFrame."""
-        batches = self.added.batches()
-        if self._base is None or COMPACTED in batches:
-            return self.added.read(batches)
-        return self._base.unionByName(self.added.read(batches)) if batches else self._base
+        return union_all(self.parts())
+
+    def parts(self) -> list[DataFrame]:
+        """What `read` consists of: the base as far as it counts, and the added rows."""
+        batches, base = self.added.batches(), self._base
+        if base is not None and COMPACTED in batches:
+            base = base.where(F.col("history_id") > self.absorbed.read().agg(F.max("history_id")).first()[0])
+        if base is None:
+            return [self.added.read(batches)]
+        return [base, self.added.read(batches)] if batches else [base]
 
     def append(self, batch: str, additions: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Add, once, the rows that `additions` makes of the present history, and return them.

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 
 from tenderline.operators.changes import touched_by
+from tenderline.plans.extracts import Extracts
 from tenderline.plans.refresh import refresh
+from tenderline.settings import Settings
 from tenderline.sources.history_store import HistoryStore
 from tenderline.sources.sinks import batch_name
+from tenderline.sources.tables import Tables
 from tenderline.streaming.job import StreamJob
 
 RUN_PREFIX = "stream-"
@@ -18,6 +21,10 @@ class RefreshJob(StreamJob):
     therefore causes one more refresh, which appends nothing if nothing has changed.
     """
 
+    def __init__(self, tables: Tables, folder: str, settings: Settings):
+        super().__init__(tables, folder, settings)
+        self.extracts = Extracts(self.spark, f"{self.folder}/extracts")
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where("activity_id IS NOT NULL").select("activity_id")
 
@@ -25,7 +32,7 @@ class RefreshJob(StreamJob):
         tables = self.tables.reopened()
         store = HistoryStore(self.spark, self.folder, tables.forecast_history)
         run_id = RUN_PREFIX + batch_name(batch_id)
-        refresh(tables, self.settings.current(), store, run_id, touched_by(tables, batch))
+        refresh(tables, self.settings.current(), store, run_id, touched_by(tables, batch), self.extracts)
 
     def result(self) -> DataFrame:
         """The history rows that the stream has appended."""

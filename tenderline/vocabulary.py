@@ -188,6 +188,21 @@ SITTING_CARDS = (Card.EXECUTIVE_REVIEW, Card.OVERSIGHT)
 # Change requests run beside the main line and say nothing about how far a purchase has come.
 SIDE_CARDS = (Card.EARLY_CHANGE, Card.LATE_CHANGE)
 
+# The approvals that a purchase needs before it may commit the buyer.
+APPROVAL_CARDS = (
+    Card.BACK_OFFICE,
+    Card.SPECIFICATION,
+    Card.CLASSIFIER_CHECK,
+    Card.PRICE_APPROVAL,
+    Card.DOCUMENTS,
+    Card.BUDGET_GROUP,
+    Card.MANAGEMENT,
+    Card.SCHEDULE_INCLUSION,
+    Card.EXAMINATION,
+    Card.MAYOR,
+    Card.DRAFT_CONTRACT,
+)
+
 # The cards that are measured against a plan.
 PLANNED_CARDS = (Card.NOTICE_PUBLISHED, Card.EXECUTION)
 

@@ -9,6 +9,7 @@ from tenderline.queries.catalog import QUERIES
 from tenderline.queries.defaults import SETTINGS
 from tenderline.queries.plain_sql import plain_sql
 from tenderline.settings import Settings
+from tenderline.sources.history_store import HistoryStore
 from tests.support import database
 
 EXAMPLE = Path(__file__).parent.parent / "settings.example.toml"
@@ -66,6 +67,20 @@ def test_a_stream_catches_up_and_stops(spark, run, tmp_path):
     assert spark.read.parquet(str(tmp_path / "alerts")).count() > 0
 
 
+def test_daily_runs_resume_on_a_named_store(spark, run, tmp_path):
+    runs = HistoryStore(spark, tmp_path).runs
+    assert run("daily", "--store", tmp_path, "--since", "2021-05-21") == 0
+    friday = runs.read().inputFiles()
+    assert run("daily", "--store", tmp_path, "--since", "2021-05-21", "--today", "2021-05-24") == 0
+    assert runs.batches() == ["2021-05-21", "2021-05-24"]
+    assert runs.read(["2021-05-21"]).inputFiles() == friday
+
+
+def test_every_check_quarantines_its_own_findings(run, tmp_path):
+    assert [run("check", "--quarantine", tmp_path) for _ in range(2)] == [0, 0]
+    assert len(list(tmp_path.glob("batch=*"))) == 2
+
+
 def test_missing_tables_are_reported(spark, tmp_path, capsys):
     assert main(["refresh", "--input", str(tmp_path), "--store", str(tmp_path / "store")]) == 1
     assert "table activity_log cannot be read" in capsys.readouterr().err

@@ -8,7 +8,7 @@ import pytest
 from tenderline.queries.defaults import SETTINGS
 from tenderline.queries.forecast import critical_path
 from tenderline.queries.plain_sql import plain_sql
-from tenderline.vocabulary import FACT, FORECAST
+from tenderline.vocabulary import FACT, FORECAST, SIDE_CARDS
 from tests.support import database, records
 
 
@@ -35,16 +35,18 @@ def timelines(messy_dir):
     return dated_cards(messy_dir, f"FROM ({plain_sql('forecast_timeline')}) ORDER BY seq")
 
 
-def test_a_path_consists_of_forecasts_and_ends_at_the_last_one(paths, timelines):
+def test_a_path_consists_of_forecasts_and_ends_at_the_last_card_if_that_is_open(paths, timelines):
     forecasts = {
         purchase: [(card, day) for card, (date_type, day) in cards.items() if date_type == FORECAST]
         for purchase, cards in timelines.items()
     }
-    assert paths.keys() == {purchase for purchase, open_cards in forecasts.items() if open_cards}
+    main_lines = {own: [card for card in cards if card not in SIDE_CARDS] for own, cards in timelines.items()}
+    unfinished = {own for own, line in main_lines.items() if timelines[own][line[-1]][0] == FORECAST}
+    assert paths.keys() == unfinished < {purchase for purchase, open_cards in forecasts.items() if open_cards}
     for purchase, steps in paths.items():
         visited = [(step["card_id"], step["estimated_date"]) for step in steps]
         assert visited == [forecast for forecast in forecasts[purchase] if forecast in visited]
-        assert visited[-1] == forecasts[purchase][-1]
+        assert visited[-1][0] == main_lines[purchase][-1]
         assert {(step["final_card_id"], step["final_date"]) for step in steps} == {visited[-1]}
 
 

@@ -1,14 +1,18 @@
 """Runs that write to the history. Each scenario has its own store, so they run side by side."""
 
-from datetime import date
+import os
+from datetime import date, datetime
 from functools import partial
+from pathlib import Path
+from shutil import copytree
 
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
-from tenderline import ForecastError, HistoryStore, Tables, refresh, refresh_codes, refresh_days
-from tenderline.operators.changes import narrowed
+from tenderline import Extracts, ForecastError, HistoryStore, Tables, refresh, refresh_codes, refresh_days
 from tenderline.operators.history import VERSION_COLUMNS, VERSION_ORDER, current_rows
+from tenderline.plans.narrowing import narrowed
 from tenderline.plans.refresh import DEFAULT_MESSAGE
 from tenderline.plans.upkeep import compact, insert_markers, write_versions
 from tenderline.queries.defaults import SETTINGS
@@ -96,6 +100,34 @@ def some_purchases_get_the_rows_of_a_full_run(tables, store, folder):
     assert_same(versions(refresh(tables, SETTINGS, store, "some", chosen).appended), expected)
 
 
+def extracts_read_each_file_once_and_give_the_rows_of_a_full_run(tables, store, folder):
+    folder = copytree(folder, Path(f"{store.path}-tables"))
+    spark, extracts = tables.spark, Extracts(tables.spark, f"{store.path}/extracts")
+    prepared = {"activity_type": 27, "element_code": 1022, "field_name": "StateId", "old_value": "413"}
+    log = folder / "activity_log.parquet"
+
+    def refreshed(run_id: str, owners: str):
+        opened = Tables.from_parquet(spark, folder)
+        reopened = HistoryStore(spark, store.path, opened.forecast_history)
+        chosen = opened.purchase.where(owners)
+        return versions(refresh(opened, SETTINGS, reopened, run_id, chosen, extracts).appended)
+
+    refreshed("first", "owner_code = 37")
+    seen = list(log.iterdir())
+    ids = tables.purchase.where("owner_code = 12").toArrow()["purchase_id"].to_pylist()
+    prepared["logged_at"] = datetime(2021, 9, 1)
+    arrivals = [prepared | {"log_id": -own, "activity_id": own} for own in ids]
+    pq.write_table(arrow_table("activity_log", arrivals), log / "arrived.parquet")
+    everything = fetch(database(folder), plain_sql("forecast_refresh"))
+    # The files that have been seen are corrupted on purpose, so that reading them again would fail.
+    for file in seen:
+        was = file.stat()
+        file.write_bytes(bytes(was.st_size))
+        os.utime(file, ns=(was.st_atime_ns, was.st_mtime_ns))
+    assert_same(refreshed("second", "owner_code = 12"), everything.filter(pc.field("purchase_id").isin(ids)))
+    assert refreshed("third", "owner_code = 12").num_rows == 0
+
+
 def unknown_codes_are_answered_and_raise_only_on_request(tables, store, folder):
     result = refresh_codes(tables, SETTINGS, store, "unknown", ["Nowhere", "NOWHERE ", None])
     (answer,) = records(result.status)
@@ -160,7 +192,16 @@ def a_compacted_store_stands_in_for_its_base(tables, store, folder):
     assert_same(*(current_rows(rows).drop(*VERSION_ORDER).toArrow() for rows in (renewed, store.read())))
 
 
+def a_compacted_store_sees_what_its_base_gains_later(tables, store, folder):
+    base = tables.forecast_history
+    kept = compact(base, store.path).count()
+    late = {"history_id": base.groupBy().max("history_id").first()[0] + 1, "purchase_id": 1, "card_id": 18}
+    grown = base.union(tables.spark.createDataFrame(arrow_table("forecast_history", [late])))
+    assert HistoryStore(tables.spark, store.path, grown).read().count() == kept + 1
+
+
 SCENARIOS = [
+    extracts_read_each_file_once_and_give_the_rows_of_a_full_run,
     each_day_builds_on_the_one_before,
     a_second_run_appends_nothing,
     a_stopped_run_is_finished_exactly_once,
@@ -172,8 +213,10 @@ SCENARIOS = [
     supplied_dates_become_versions_unless_unchanged,
     compaction_accounts_for_every_row_and_is_final,
     a_compacted_store_stands_in_for_its_base,
+    a_compacted_store_sees_what_its_base_gains_later,
 ]
 ON_LARGE_TABLES = [
+    extracts_read_each_file_once_and_give_the_rows_of_a_full_run,
     some_purchases_get_the_rows_of_a_full_run,
     one_code_refreshes_only_its_purchase,
     unknown_codes_are_answered_and_raise_only_on_request,

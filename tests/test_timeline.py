@@ -11,11 +11,12 @@ from itertools import count
 import pytest
 
 from tenderline.operators.history import named_timeline
+from tenderline.plans import worklists
 from tenderline.plans.critical_path import critical_paths
 from tenderline.plans.timeline import STATUS_COLUMNS, card_rows, case_files, entries, outcomes
 from tenderline.queries.defaults import SETTINGS
 from tenderline.sources.tables import Tables
-from tenderline.vocabulary import FACT, FORECAST, MILLION, PLAN, Card
+from tenderline.vocabulary import CHECKPOINT_TEMPLATE, FACT, FORECAST, MILLION, PLAN, Card
 from tests.dictionaries import DELETED_CONFIG, NAMELESS_STATE, calendar_rows, code_rows
 from tests.support import frame, records, write_tables
 
@@ -37,6 +38,11 @@ PURCHASES = {
     "needs a review it never gets": dict(price=5 * MILLION, placing_method=7, supplier_basis=1, type_group=1),
     "old fact": dict(stored=[(1, FACT, "05-03")]),
     "stale card": dict(stored=[(6, FORECAST, "08-02")]),
+    "stale card off the calendar": dict(stored=[(6, FORECAST, "2020-08-02")]),
+    "old fact and no plan": dict(stored=[(11, FACT, "06-20"), (29, FACT, "05-03")], limit_date=None),
+    "bidding": dict(publishing_date=date(2021, 5, 17), bids_close=datetime(2021, 6, 1, 12)),
+    "executed": dict(finish_date=date(2021, 3, 1), executed_on=date(2021, 4, 30)),
+    "signed without calendar": dict(finish_date=date(2021, 3, 1), calendar_code=None),
     "sits today": dict(placing_method=7, supplier_basis=9, stored=[(11, FACT, "05-19")]),
     "has sat today": dict(placing_method=7, supplier_basis=9, stored=[(11, FACT, "05-19")]),
     "no plan": dict(limit_date=None),
@@ -59,12 +65,12 @@ PURCHASES = {
         for offset in (-1, 0, 1)
     },
 }
-IDS = {name: 1000 + 2 * number for number, name in enumerate(PURCHASES)}
+IDS = {name: 1000 + 4 * number for number, name in enumerate(PURCHASES)}
 DAYS = calendar_rows(date(2021, 1, 1), date(2022, 12, 31), [date(2021, 6, 14)])
 
 
 def in_2021(text: str) -> date:
-    return date.fromisoformat(f"2021-{text}")
+    return date.fromisoformat(f"2021-{text}"[-10:])
 
 
 def purchase_rows(
@@ -75,6 +81,8 @@ def purchase_rows(
     state=413,
     schedule_end=None,
     stored=(),
+    bids_close=None,
+    executed_on=None,
     **own,
 ):
     usual = {
@@ -88,7 +96,7 @@ def purchase_rows(
         "duration_days": 90,
         "calendar_code": 2,
     }
-    yield "purchase", {"purchase_id": identity} | usual | own
+    yield "purchase", {"purchase_id": identity, "lot_entity_id": identity} | usual | own
     yield "activity", {"activity_id": identity, "kind": "purchase", "code": f"P-{identity}"}
     yield "activity", {"activity_id": identity + 1, "kind": "schedule", "schedule_end": schedule_end}
     yield "activity_relation", {"parent_id": identity + 1, "child_id": identity}
@@ -97,6 +105,15 @@ def purchase_rows(
         if value is not None:
             money = {"config_code": config, "money_value": Decimal(value)}
             yield "financial_value", {"activity_id": identity, "changed_at": datetime(2021, 5, 20, 9)} | money
+    if bids_close:
+        yield "lot_export", {"lot_entity_id": identity, "tender": {"request_end": bids_close}}
+    if executed_on:
+        stage, checkpoint = identity + 2, identity + 3
+        done = {"kind": "checkpoint", "template_code": CHECKPOINT_TEMPLATE, "fact_date": executed_on}
+        yield "activity", {"activity_id": stage, "kind": "stage"}
+        yield "activity", {"activity_id": checkpoint} | done
+        yield "activity_relation", {"parent_id": identity, "child_id": stage}
+        yield "activity_relation", {"parent_id": stage, "child_id": checkpoint}
     for card, date_type, day in stored:
         row = {"card_id": card, "date_type": date_type, "version_no": 1, "estimated_date": in_2021(day)}
         yield "forecast_history", {"purchase_id": identity} | row
@@ -202,6 +219,10 @@ def test_a_stored_card_counts_after_it_stopped_applying(results):
     assert dates(results["stale card"])[7] == in_2021("08-11")
 
 
+def test_documents_fall_back_to_the_next_anchor_when_one_is_off_the_calendar(results):
+    assert dates(results["stale card off the calendar"])[7] == in_2021("06-04")
+
+
 @pytest.mark.parametrize(
     "millions, card, below_at_above",
     [(3, 6, [0, 0, 1]), (3, 8, [0, 1, 1]), (3, 14, [0, 1, 1]), (10, 16, [0, 1, 1]), (500, 19, [0, 0, 1])],
@@ -247,7 +268,54 @@ def test_critical_path_follows_the_cards_that_drive_the_final_date(tables):
     assert chain("very large tender") == ("stored_forecast", 18, [19, 23, 26, 27, 30, 32])
     assert [step["workdays_added"] for step in paths[IDS["very large tender"]]] == [None, 6, 15, 7, 11, 64]
     assert {step["is_whole_timeline"] for step in paths[IDS["no plan"]]} == {False}
-    assert IDS["cancelled"] not in paths
+    assert chain("bidding") == ("fact", 26, [27, 30, 32])
+    assert not paths.keys() & {IDS["cancelled"], IDS["executed"], IDS["signed without calendar"]}
+
+
+def by_name(rows, *columns: str) -> dict:
+    names, found = {identity: name for name, identity in IDS.items()}, defaultdict(list)
+    for purchase_id, *values in rows.select("purchase_id", *columns).orderBy(*columns).collect():
+        found[names[purchase_id]].append(tuple(values))
+    return found
+
+
+def test_every_unfinished_purchase_has_its_next_step_or_its_blocker(tables):
+    columns = ("status", "reached_card_id", "next_card_id", "due_on", "steps_ahead", "blocking_card_id")
+    steps = by_name(worklists.next_steps(tables, SETTINGS), *columns)
+    assert steps["small tender"] == [("ok", None, 1, in_2021("05-25"), 14, None)]
+    assert steps["bidding"] == [("ok", 23, 26, in_2021("06-01"), 5, None)]
+    assert steps["no plan"] == [("failed", None, 1, in_2021("05-25"), 8, 23)]
+    assert steps["signed without calendar"] == [("failed", 30, 32, None, 1, 32)]
+    assert steps["deleted price"] == [("no_start", None, None, None, None, None)]
+    assert PURCHASES.keys() - steps.keys() == {"executed", "cancelled", "excluded type", "old schedule"}
+
+
+def test_stale_dates_are_listed_with_the_cards_that_they_steer(tables):
+    assert by_name(worklists.leftovers(tables, SETTINGS), "card_id", "reason", "steered_card_id") == {
+        "old fact": [(1, "lost_its_evidence", 4)],
+        "stale card": [(6, "no_longer_applies", 7)],
+        "old fact and no plan": [(11, "lost_its_evidence", 22)],
+        "sits today": [(11, "lost_its_evidence", 15)],
+        "has sat today": [(11, "lost_its_evidence", 15)],
+    }
+
+
+def test_blockers_are_ranked_by_purchases_and_then_by_money(tables):
+    ranked = worklists.blockers(tables, SETTINGS).select("blocker_rank", "card_id", "error", "purchases")
+    assert sorted(ranked.collect()) == [
+        (1, 23, "missing_plan", 2),
+        (1, 32, "missing_calendar_id", 2),
+        (3, 22, "missing_anchor", 1),
+        (4, 22, "missing_fact_event", 1),
+        (4, 32, "missing_anchor", 1),
+    ]
+
+
+def test_approvals_are_due_by_the_notice_and_the_draft_by_the_signing(tables):
+    found = by_name(worklists.bypassed(tables, SETTINGS), "card_id", "finding", "committed_date")
+    assert found["bidding"] == [(card, "missing", in_2021("05-17")) for card in (4, 7, 9, 10)]
+    assert found["executed"] == [(card, "missing", in_2021("03-01")) for card in (4, 7, 9, 10, 29)]
+    assert len(found) == 3
 
 
 def test_a_card_state_confirms_a_sitting_of_today(spark, tables):
