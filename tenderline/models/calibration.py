@@ -1,129 +1,219 @@
-"""Forecasts with a range, learned by replaying the past.
+"""Forecasts with a range, learned from how long milestones have really stayed open.
 
-The rules count with the days a step is allowed, and real steps take longer. This model looks at
-the purchases as they stood on many past days, and measures how many working days each open
-milestone then still took. It forecasts a milestone from those that were in the same situation:
-the same card, the same last finished card, and stalled or not. Milestones that are open to this
-day count as lasting at least this long (Kaplan-Meier), and each budget holder has its own pace.
+The rules count with the days a step is allowed, and real steps take longer. This model takes every
+past day of every purchase, and measures how long each milestone that was open on that day still took.
+It forecasts a milestone from those that were in the same situation: the same card, the same last
+finished card, and stalled or not. Milestones that are open to this day count as lasting at least this
+long (Kaplan-Meier), and each budget holder has its own pace.
+
+Waits are counted in working days. Execution alone lasts as long as the contract says, which can be
+beyond any calendar, so it is counted in calendar days from its planned end.
 """
 
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderline.functions.calendar import WorkCalendar
-from tenderline.functions.columns import all_of, holds, named, or_zero
+from tenderline.functions.columns import all_of, any_of, holds, named, or_zero, using
 from tenderline.operators.history import MILESTONE
 from tenderline.operators.skew import lookup
-from tenderline.plans.timeline import case_files, entries
+from tenderline.plans.progress import cards_passed, standing
+from tenderline.plans.replay import rewound
+from tenderline.plans.rules import RULES
+from tenderline.plans.run import RunContext
+from tenderline.plans.timeline import by_card, case_files, entries
 from tenderline.settings import Settings
 from tenderline.sources.scratch import materialize
 from tenderline.sources.tables import Tables
-from tenderline.vocabulary import FACT, FORECAST, SIDE_CARDS, Card
-
-REPLAY_EVERY_DAYS = 14
-REPLAYS = 52
-STALLED_AFTER_DAYS = 30
-MIN_OBSERVATIONS = 20
-PACE_PRIOR_WEIGHT = 50
+from tenderline.vocabulary import FACT, FORECAST, MARKER_CARDS, SIDE_CARDS, Card, Status
 
+DATED_CARDS = [card for card in Card if card in RULES and card not in MARKER_CARDS]
 QUANTILES = {"earliest": 0.1, "likely": 0.5, "latest": 0.9}
 SITUATION = ("card_id", "after_card_id", "is_stalled")
 
+# What is believed before anything has been seen: these multiples of the wait that the rule gives.
+RULE_MULTIPLES = {"earliest": 0.5, "likely": 1.0, "latest": 2.0}
+DAYS_PER_WORKDAY = 7 / 5
 
-def purchase_progress(tables: Tables, settings: Settings) -> DataFrame:
-    """One row per purchase with the `cards` of its timeline, each with a fact or a rule's date."""
 
-    def card(entry: Column) -> Column:
-        is_fact, day = entry.date_type == FACT, entry.estimated_date
-        dates = named(fact_date=F.when(is_fact, day), rule_date=F.when(~is_fact, day))
-        return F.struct(entry.card_id.alias("card_id"), *dates)
+@dataclass(frozen=True)
+class Calibration:
+    """How the past is read.
 
-    dated = F.filter(entries(tables, settings), lambda entry: entry.date_type.isin(FORECAST, FACT))
-    progress = (
-        case_files(tables, settings)
-        .withColumn("cards", F.transform(dated, card))
-        .select(
-            "purchase_id",
-            "owner_code",
-            "cards",
-            F.coalesce("last_plan_date", "contract_end_date", "execution_date").alias("planned_end"),
-            F.least("start_date", F.array_min("cards.fact_date")).alias("begun_on"),
-        )
-    )
-    return materialize(progress, "progress")
+    Attributes:
+        stalled_after_days: A purchase is stalled once no milestone has happened for longer than this.
+        prior_weight: A situation's range is blended with that of all like it, a card's with its rule's.
+            The wider view counts as this many observations, so it decides only where there are few.
+        pace_prior_weight: The observations at the usual pace that every budget holder starts with.
+    """
 
+    stalled_after_days: int = 30
+    prior_weight: float = 5.0
+    pace_prior_weight: float = 50.0
 
-def ranged_forecasts(progress: DataFrame, calendar: WorkCalendar, today: date) -> DataFrame:
-    """A likely date and an 80% range for every milestone of `progress` that has no fact.
 
-    `basis` is 'learned', or tells why the rule's date is given instead: 'bypassed' if a later
-    milestone has already happened, and 'too_few_observations' otherwise.
-    """
-    histogram = materialize(_waits(progress, calendar, today), "waits")
-    paces = _paces(histogram)
-    paced = lookup(progress, paces, "owner_code", "left")
-    waiting = _milestones_on(paced, F.lit([today])).where("fact_date IS NULL")
+def ranged_forecasts(
+    tables: Tables, settings: Settings, model: Calibration = Calibration(), evidence: DataFrame | None = None
+) -> DataFrame:
+    """A likely date and an 80% range for every forecast of the timelines.
 
-    def fits(candidate: Column) -> Column:
-        return all_of(~holds(candidate[name] != F.col(name)) for name in SITUATION[1:])
+    No date comes before the same date of a card that its rule can count from. `basis` says what a
+    range rests on most: it is 'learned' from the milestone's own situation, 'pooled' from others of
+    its card, or only the 'rule'. A milestone that a later one has 'bypassed' keeps the rule's date and
+    has no range. `observations` counts the spells that milestones have spent in its situation.
 
-    def date_at(quantile: str) -> Column:
-        workdays = F.round(F.col("learned")[quantile] * _pace()).cast("int")
-        reached = calendar.ordinal(F.col("origin")) + workdays
-        return calendar.workday(F.greatest(reached, calendar.ordinal(F.lit(today)) + 1))
-
-    # A planned end beyond the calendar cannot be counted from.
-    has_range = F.isnotnull("learned") & F.isnotnull("latest") & calendar.is_listed(F.col("origin"))
-    is_bypassed, rule_date = F.col("is_bypassed"), F.col("rule_date")
-    is_learned = has_range & ~is_bypassed
-    basis = F.when(is_learned, "learned").when(is_bypassed, "bypassed").otherwise("too_few_observations")
+    Args:
+        evidence: What `gather` gave, if it is not simply that of `tables`.
+    """
+    today, calendar = settings.today, tables.calendar
+    progress = purchase_progress(tables, settings, evidence).where(F.col("gate") == Status.ELIGIBLE)
+    waits = materialize(wait_counts(progress, calendar, today, model), "waits")
+    paces = materialize(_paces(waits, model), "paces")
+    ranges = _ranges(lookup(waits, paces, "owner_code", "left"))
+
+    paced = lookup(progress, paces, "owner_code", "left", row_id="purchase_id")
+    milestones = _situations(paced.withColumn("day", F.lit(today)), model)
+    estimates = _estimates(milestones.join(F.broadcast(ranges), "card_id", "left"), calendar, today, model)
+    context = RunContext.of(tables, settings)
+    anchors = {card: standing(card, context).anchors - set(SIDE_CARDS) for card in DATED_CARDS}
     return (
-        waiting.join(F.broadcast(_ranges(histogram, paces)), "card_id", "left")
-        .withColumn("learned", F.get(F.filter("ranges", fits), 0))
-        .withColumns({name: date_at(name) for name in QUANTILES})
+        estimates.groupBy("purchase_id", "contract_days")
+        .agg(F.sort_array(F.collect_list("estimate")).alias("estimates"))
+        .select("purchase_id", F.inline(_in_order(F.col("estimates"), anchors)))
+        .where("rule_date IS NOT NULL")
         .select(
             *MILESTONE,
-            rule_date,
-            *(F.when(is_learned, F.col(q)).otherwise(rule_date).alias(f"{q}_date") for q in QUANTILES),
-            basis.alias("basis"),
-            F.when(is_learned, F.col("learned.observations")).otherwise(0).alias("observations"),
+            "rule_date",
+            *named(earliest_date=F.col("earliest"), likely_date=F.coalesce("likely", "rule_date")),
+            *named(latest_date=F.col("latest")),
+            "basis",
+            "observations",
         )
     )
 
 
-def backtest(progress: DataFrame, calendar: WorkCalendar, cutoff: date, today: date) -> DataFrame:
-    """Forecast from the facts up to `cutoff` only, and score each card on those that followed.
+def backtest(
+    tables: Tables, settings: Settings, cutoff: date, model: Calibration = Calibration()
+) -> DataFrame:
+    """Forecast from the evidence as it stood when `cutoff` ended, and score each card on what followed.
 
-    A range is judged once it lies wholly before `today`; a milestone still open by then missed it.
+    `plans.replay` says what cannot be rewound. `forecasts` counts the ranges that are scored: those
+    that lie wholly in the past, which a milestone that is still open has missed. The others are
+    `unjudged` if they reach beyond today, and `abandoned` if their milestone will never happen, because
+    it was bypassed, no longer applies, or its purchase has left the forecast.
     """
+    then, evidence = rewound(tables, settings, cutoff + timedelta(1))
+    given = ranged_forecasts(then, replace(settings, today=cutoff), model, evidence)
+    now = _situations(purchase_progress(tables, settings).withColumn("day", F.lit(settings.today)), model)
+    fact, earliest, likely, latest = (F.col(f"{name}_date") for name in ("fact", *QUANTILES))
+    can_happen = fact.isNotNull() | (F.col("gate") == Status.ELIGIBLE) & ~F.col("is_bypassed")
+    is_abandoned = ~holds("can_happen")
+    is_scored = ~is_abandoned & (latest <= settings.today)
 
-    def as_known_then(card: Column) -> Column:
-        return card.withField("fact_date", F.when(card.fact_date <= cutoff, card.fact_date))
+    def mean(value: Column) -> Column:
+        return F.avg(F.when(is_scored, value.cast("double")))
 
-    begun = progress.where(F.col("begun_on") <= cutoff)
-    rewound = begun.withColumn("cards", F.transform("cards", as_known_then))
-    results = _milestones_on(progress, F.lit([today])).where("NOT is_bypassed")
-    fact, earliest, likely, latest = (F.col(f"{name}_date") for name in ("fact", *QUANTILES))
     return (
-        ranged_forecasts(rewound, calendar, cutoff)
-        .join(results.select(*MILESTONE, fact), list(MILESTONE))
-        .where((F.col("basis") == "learned") & (latest <= today))
+        given.where(latest.isNotNull())
+        .join(now.select(*MILESTONE, fact, can_happen.alias("can_happen")), list(MILESTONE), "left")
         .groupBy("card_id")
         .agg(
-            F.count("*").alias("forecasts"),
-            (F.count_if(fact < earliest) / F.count("*")).alias("share_early"),
-            (F.count_if(fact.between(earliest, latest)) / F.count("*")).alias("share_in_range"),
-            (F.count_if(fact <= likely) / F.count("*")).alias("share_by_likely_date"),
-            F.avg(F.abs(F.datediff(fact, likely))).alias("mean_abs_error"),
-            F.avg(F.datediff(latest, earliest)).alias("mean_range_days"),
+            F.count_if(is_scored).alias("forecasts"),
+            F.count_if(~is_abandoned & ~is_scored).alias("unjudged"),
+            F.count_if(is_abandoned).alias("abandoned"),
+            mean(holds(fact < earliest)).alias("share_early"),
+            mean(holds(fact.between(earliest, latest))).alias("share_in_range"),
+            mean(holds(fact <= likely)).alias("share_by_likely_date"),
+            mean(F.abs(F.datediff(fact, likely))).alias("mean_abs_error"),
+            mean(F.datediff(latest, earliest)).alias("mean_range_days"),
         )
     )
 
 
+def purchase_progress(tables: Tables, settings: Settings, evidence: DataFrame | None = None) -> DataFrame:
+    """One row per purchase with the `cards` that apply to it, each with its fact or its rule's date.
+
+    A fact counts even behind a gate or an error, where no card has a rule's date.
+    """
+
+    def dated(card: Column) -> Column:
+        entry = F.try_element_at("written", card.card_id)
+        fact, forecast = (F.when(entry.date_type == kind, entry.estimated_date) for kind in (FACT, FORECAST))
+        return card.withField("fact_date", F.coalesce(card.fact_date, fact)).withField("rule_date", forecast)
+
+    context = RunContext.of(tables, settings)
+    applying = F.array_compact(F.array([standing(card, context).evidence for card in DATED_CARDS]))
+    signed = F.coalesce("finish_date", F.lit(settings.today))
+    duration = F.when(F.col("duration_days").between(0, 36_500), F.col("duration_days"))
+    contract_end = tables.calendar.add_duration(signed, duration, F.col("calendar_code"))
+    contract_days = F.coalesce(F.datediff(contract_end, signed), (duration * DAYS_PER_WORKDAY).cast("int"))
+    agreed_end = F.coalesce("contract_end_date", F.date_add("finish_date", contract_days), "execution_date")
+    progress = (
+        case_files(tables, settings, evidence)
+        .withColumn("written", F.explode(F.array(by_card(entries(tables, settings)))))
+        .withColumn("cards", F.transform(applying, dated))
+        .select(
+            "purchase_id",
+            "owner_code",
+            "gate",
+            "cards",
+            or_zero(contract_days).alias("contract_days"),
+            F.coalesce("last_plan_date", agreed_end, signed).alias("planned_end"),
+            F.least("start_date", F.array_min("cards.fact_date")).alias("begun_on"),
+        )
+    )
+    return materialize(progress, "progress")
+
+
+def wait_counts(progress: DataFrame, calendar: WorkCalendar, today: date, model: Calibration) -> DataFrame:
+    """By budget holder and situation, on how many past days a milestone had so many `days` still to wait.
+
+    A situation lasts for a spell of days, over which the wait falls by one a day. So each spell is
+    counted as a range of waits, whatever its length or age. `spells` counts those that end at `days`.
+    """
+    now, day, fact = F.lit(today), F.col("day"), F.col("fact_date")
+    steps = F.array_append("cards.fact_date", F.col("begun_on"))
+    stalls = F.transform(steps, lambda step: F.date_add(step, model.stalled_after_days + 1))
+    turns = F.array_distinct(F.concat(steps, stalls, F.array("planned_end", now)))
+    spells = (
+        progress.withColumn("passed_today", _cards_passed(now))
+        .withColumn("turns", F.sort_array(F.filter(turns, lambda turn: turn.between(F.col("begun_on"), now))))
+        .select("*", F.posexplode_outer("turns").alias("turn", "day"))
+        .withColumn("last_day", F.date_sub(F.get("turns", F.col("turn") + 1), 1))
+        .where("last_day IS NOT NULL")
+    )
+
+    def clock(moment: Column) -> Column:
+        return F.when(_is_execution(), F.unix_date(moment)).otherwise(calendar.ordinal(moment))
+
+    # Ahead of its planned end, execution has one wait, which counts once that end has come.
+    is_awaiting_end = _is_execution() & ~F.col("is_stalled")
+    planned_end, end = F.col("planned_end"), clock(F.least(fact, now))
+    first = F.when(is_awaiting_end, clock(planned_end)).otherwise(clock(F.date_sub(day, 1)) + 1)
+    last = clock(F.when(is_awaiting_end, planned_end).otherwise(F.col("last_day")))
+    was_open = (F.col("position") >= F.col("passed")) & ~holds(fact <= day)
+    can_happen = fact.isNotNull() | (F.col("position") >= F.col("passed_today"))
+    edges = F.stack(F.lit(2), end - last, F.lit(1), end - first + 1, F.lit(-1)).alias("edge", "step")
+
+    group = ("owner_code", *SITUATION, "has_ended")
+    along = Window.partitionBy(*group).orderBy("edge")
+    return (
+        _situations(spells, model)
+        .where(was_open & can_happen & (first <= last) & ~(is_awaiting_end & (planned_end > now)))
+        .select(*group[:-1], holds(fact <= now).alias("has_ended"), edges)
+        .groupBy(*group, "edge")
+        .agg(*named(step=F.sum("step"), spells=F.count_if(F.col("step") > 0)))
+        .select("*", *named(count=F.sum("step").over(along), next_edge=F.lead("edge").over(along)))
+        .where("count > 0")
+        .withColumn("days", F.explode(F.sequence("edge", F.col("next_edge") - 1)))
+        .select(*group, "days", "count", F.expr("if(days = edge, spells, 0)").alias("spells"))
+    )
+
+
 def _is_execution() -> Column:
-    """Execution lasts as long as the contract says, so it is measured from its planned end."""
     return F.col("card_id") == Card.EXECUTION
 
 
@@ -132,82 +222,54 @@ def _pace() -> Column:
 
 
 def _cards_passed(day: Column) -> Column:
-    """How many of `cards` lie at or before the last one on the main line that was done by `day`."""
-
-    def place_if_done(card: Column, place: Column) -> Column:
-        return F.when((card.fact_date <= day) & ~card.card_id.isin(*SIDE_CARDS), place + 1).otherwise(0)
+    return cards_passed("cards", lambda card: card.fact_date <= day)
 
-    return F.array_max(F.transform("cards", place_if_done))
 
-
-def _milestones_on(progress: DataFrame, days: Column) -> DataFrame:
-    """Every milestone on each `day` of the array `days`, with the situation that it was in."""
-    day, passed, planned_end = F.col("day"), F.col("passed"), F.col("planned_end")
+def _situations(progress: DataFrame, model: Calibration) -> DataFrame:
+    """Every milestone, with the situation that it was in on the `day` of its row of `progress`."""
+    day, passed = F.col("day"), F.col("passed")
     last_step = F.greatest("begun_on", F.array_max(F.filter("cards.fact_date", lambda done: done <= day)))
-    is_idle = F.col("idle_days") > STALLED_AFTER_DAYS
+    is_idle = holds(F.datediff(day, last_step) > model.stalled_after_days)
+    is_stalled = F.when(_is_execution(), F.col("planned_end") <= day).otherwise(F.col("is_idle"))
     return (
-        progress.withColumn("day", F.explode(days))
-        .withColumns({"passed": _cards_passed(day), "idle_days": F.datediff(day, last_step)})
+        progress.withColumns({"passed": _cards_passed(day), "is_idle": is_idle})
         .withColumn("after_card_id", or_zero(F.get("cards", passed - 1).card_id))
-        .select("*", F.posexplode("cards").alias("position", "card"))
+        .select("*", F.posexplode_outer("cards").alias("position", "card"))
         .select("*", "card.*")
-        .withColumns(
-            {
-                "origin": F.when(_is_execution(), F.greatest(planned_end, day)).otherwise(day),
-                "is_stalled": F.when(_is_execution(), planned_end < day).otherwise(is_idle),
-                "is_bypassed": (F.col("position") < passed) & F.isnull("fact_date"),
-            }
-        )
+        .withColumn("is_stalled", is_stalled)
+        .withColumn("is_bypassed", (F.col("position") < passed) & F.isnull("fact_date"))
     )
 
 
-def _waits(progress: DataFrame, calendar: WorkCalendar, today: date) -> DataFrame:
-    """Count, by situation, the working `days` that milestones open on past days went on to take."""
-    now, fact, position = F.lit(today), F.col("fact_date"), F.col("position")
-    first, last = (F.lit(today - timedelta(back * REPLAY_EVERY_DAYS)) for back in (REPLAYS, 1))
-    replays = F.sequence(first, last, F.make_dt_interval(F.lit(REPLAY_EVERY_DAYS)))
-    finished_on = F.try_element_at("cards", F.lit(-1)).fact_date
-    under_way = F.filter(replays, lambda day: (day >= F.col("begun_on")) & ~holds(finished_on <= day))
-
-    was_open = (position >= F.col("passed")) & ~holds(fact <= F.col("day"))
-    can_happen = fact.isNotNull() | (position >= F.col("passed_today"))
-    days = calendar.ordinal(F.least(fact, now)) - calendar.ordinal(F.col("origin"))
-    return (
-        _milestones_on(progress.withColumn("passed_today", _cards_passed(now)), under_way)
-        .where(was_open & can_happen)
-        .groupBy("owner_code", *SITUATION, *named(days=days, has_ended=holds(fact <= now)))
-        .count()
-    )
-
-
-def _paces(histogram: DataFrame) -> DataFrame:
+def _paces(waits: DataFrame, model: Calibration) -> DataFrame:
     """How many times longer than others in the same situation each budget holder takes."""
     situation, count, log_days = Window.partitionBy(*SITUATION), F.col("count"), F.col("log_days")
     usual = F.sum(log_days).over(situation) / F.sum(count).over(situation)
+    trust = F.sum("spells") / (F.sum("spells") + model.pace_prior_weight)
     return (
-        histogram.where(F.col("has_ended") & ~_is_execution())
+        waits.where(F.col("has_ended") & ~_is_execution())
         .groupBy("owner_code", *SITUATION)
-        .agg(F.sum(F.log1p("days") * count).alias("log_days"), F.sum(count).alias("count"))
+        .agg(*named(log_days=F.sum(F.log1p("days") * count), count=F.sum(count), spells=F.sum("spells")))
         .withColumn("excess", log_days - count * usual)
         .groupBy("owner_code")
-        .agg(F.round(F.exp(F.sum("excess") / (F.sum(count) + PACE_PRIOR_WEIGHT)), 4).alias("pace"))
+        .agg(F.round(F.exp(trust * F.sum("excess") / F.sum(count)), 4).alias("pace"))
     )
 
 
-def _ranges(histogram: DataFrame, paces: DataFrame) -> DataFrame:
+def _ranges(paced_waits: DataFrame) -> DataFrame:
     """One row per card, with the quantiles of its wait at the usual pace in each situation.
 
-    The most specific situations come first, and a null in one stands for any value. There are at
-    most three situations per other card, so the result stays small whatever the data.
+    The widest situations come first, and a null in one stands for any value. There are at most three
+    situations per other card, so the result stays small whatever the data.
     """
     situation, days, count = Window.partitionBy(*SITUATION), F.col("days"), F.col("count")
     at_risk = F.sum("seen").over(situation.orderBy(days.desc()))
     coarser = [[*SITUATION[:size], "days"] for size in (3, 2, 1)]
+    ended = or_zero(F.sum(F.when(F.col("has_ended"), count)))
     curves = (
-        histogram.join(paces, "owner_code", "left")
-        .withColumn("days", F.round(days / _pace()))
+        paced_waits.withColumn("days", F.rint(days / _pace()))
         .groupingSets(coarser, *SITUATION, "days")
-        .agg(F.sum(count).alias("seen"), or_zero(F.sum(F.when(F.col("has_ended"), count))).alias("ended"))
+        .agg(*named(seen=F.sum(count), ended=ended, spells=F.sum("spells")))
         .withColumn("stayed", 1 - F.col("ended") / at_risk)
         .withColumn("share_ended", 1 - F.product("stayed").over(situation.orderBy(days)))
     )
@@ -219,8 +281,86 @@ def _ranges(histogram: DataFrame, paces: DataFrame) -> DataFrame:
     entry = F.struct(*SITUATION[1:], "observations", *QUANTILES)
     return (
         curves.groupBy(*SITUATION)
-        .agg(*named(observations=F.sum("ended"), **quantiles))
-        .where(F.col("observations") >= MIN_OBSERVATIONS)
+        .agg(*named(observations=F.sum("spells"), **quantiles))
         .groupBy("card_id")
-        .agg(F.sort_array(F.collect_list(entry), asc=False).alias("ranges"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("ranges"))
+    )
+
+
+def _estimates(milestones: DataFrame, calendar: WorkCalendar, today: date, model: Calibration) -> DataFrame:
+    """Add each milestone's own `estimate`: its waits, and its dates if no other card held it up."""
+
+    def fits(candidate: Column) -> Column:
+        return all_of(~holds(candidate[name] != F.col(name)) for name in SITUATION[1:])
+
+    def blend(wider: Column, narrower: Column) -> Column:
+        trust = narrower.observations / (narrower.observations + model.prior_weight)
+        return F.struct(named(**{q: wider[q] + trust * (narrower[q] - wider[q]) for q in QUANTILES}))
+
+    def date_at(quantile: str) -> Column:
+        days = F.round(F.col("waits")[quantile] * _pace()).cast("int")
+        workdays = F.greatest(days, F.lit(1))
+        beyond_calendar = F.date_add(now, F.ceil(workdays * DAYS_PER_WORKDAY).cast("int"))
+        worked = F.coalesce(calendar.after(workdays, now), beyond_calendar)
+        executed = F.greatest(F.date_add(F.greatest("planned_end", now), days), F.date_add(now, 1))
+        due = F.when(_is_execution(), executed).otherwise(worked)
+        return F.coalesce("fact_date", F.when(~is_bypassed, due))
+
+    now, is_bypassed = F.lit(today), F.col("is_bypassed")
+    done = F.filter("cards", lambda card: card.fact_date.isNotNull())
+    awaits_signing = _is_execution() & ~F.array_contains(done.card_id, Card.CONTRACT_SIGNED)
+    as_if_signed = {
+        "after_card_id": F.when(awaits_signing, Card.CONTRACT_SIGNED).otherwise(F.col("after_card_id")),
+        "is_stalled": F.col("is_stalled") & ~awaits_signing,
+    }
+    rule_wait = F.when(_is_execution(), 0).otherwise(or_zero(calendar.between(now, F.col("rule_date"))))
+    by_rule = F.struct(named(**{q: rule_wait * multiple for q, multiple in RULE_MULTIPLES.items()}))
+    card_seen, observations = (or_zero(F.get("fitting", level).observations) for level in (0, 2))
+    basis = (
+        F.when(is_bypassed, "bypassed")
+        .when(observations >= model.prior_weight, "learned")
+        .when(card_seen >= model.prior_weight, "pooled")
+        .otherwise("rule")
+    )
+    described = named(awaits_signing=awaits_signing, basis=basis, observations=observations)
+    dates = named(**{quantile: date_at(quantile) for quantile in QUANTILES})
+    return (
+        milestones.where(F.isnotnull("rule_date") | (F.col("fact_date") > now))
+        .withColumns(as_if_signed)
+        .withColumn("fitting", F.filter("ranges", fits))
+        .withColumn("waits", F.coalesce(F.aggregate("fitting", by_rule, blend), by_rule))
+        .withColumn("estimate", F.struct("position", "card_id", "rule_date", "waits", *described, *dates))
     )
+
+
+def _in_order(estimates: Column, anchors: dict[Card, frozenset[int]]) -> Column:
+    """Hold each card back to the dates of its anchors, and count an unsigned contract from its signing."""
+
+    def add(earlier: Column, own: Column) -> Column:
+        def is_anchor(other: Column) -> Column:
+            return any_of((own.card_id == card) & other.card_id.isin(*ids) for card, ids in anchors.items())
+
+        def held_back(before: Column) -> Column:
+            after_signing = _execution_dates(F.get(before, 0), own.waits)
+            moved, lower = own, F.lit(None)
+            for quantile in QUANTILES:
+                day = F.coalesce(F.when(own.awaits_signing, after_signing[quantile]), own[quantile])
+                lower = F.greatest(day, F.array_max(before[quantile]), lower)
+                moved = moved.withField(quantile, F.when(own[quantile].isNotNull(), lower))
+            return moved
+
+        return F.array_append(earlier, using(F.filter(earlier, is_anchor), held_back))
+
+    return F.aggregate(estimates, F.slice(estimates, 1, 0), add)
+
+
+def _execution_dates(signing: Column, overruns: Column) -> dict[str, Column]:
+    """Signing, duration and overrun added up. The two doubts are independent, so they add as squares."""
+    likely = F.date_add(signing.likely, F.col("contract_days") + F.round(overruns.likely).cast("int"))
+
+    def doubt(quantile: str) -> Column:
+        parts = F.datediff(signing[quantile], signing.likely), overruns[quantile] - overruns.likely
+        return F.round(F.hypot(*parts)).cast("int")
+
+    earliest, latest = F.date_sub(likely, doubt("earliest")), F.date_add(likely, doubt("latest"))
+    return {"earliest": earliest, "likely": likely, "latest": latest}

@@ -40,19 +40,15 @@ def approval_time_model(
 
 def calibrated_forecast(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """A likely date and an 80% range for every open milestone, learned from past facts."""
-    tables = Tables.from_parquet(spark, folder)
-    progress = calibration.purchase_progress(tables, settings)
-    return calibration.ranged_forecasts(progress, tables.calendar, settings.today)
+    return calibration.ranged_forecasts(Tables.from_parquet(spark, folder), settings)
 
 
 def calibration_backtest(
     spark: SparkSession, folder: str, settings: Settings = SETTINGS, days_back: int = 120
 ) -> DataFrame:
     """How often the ranges that would have been given `days_back` days ago held, by card."""
-    tables = Tables.from_parquet(spark, folder)
-    progress = calibration.purchase_progress(tables, settings)
     cutoff = settings.today - timedelta(days_back)
-    return calibration.backtest(progress, tables.calendar, cutoff, settings.today)
+    return calibration.backtest(Tables.from_parquet(spark, folder), settings, cutoff)
 
 
 def _new_year(settings: Settings) -> date:

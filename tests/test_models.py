@@ -2,13 +2,22 @@
 
 from datetime import date, timedelta
 from functools import partial
+from itertools import pairwise
+from statistics import median
 
 import pytest
 
+from tenderline.functions.calendar import WorkCalendar
 from tenderline.models import calibration, late_notice
+from tenderline.models.linear import saved_model
 from tenderline.queries.defaults import SETTINGS
 from tenderline.queries.plain_sql import plain_sql
-from tenderline.queries.predictions import approval_time_model, calibrated_forecast, late_notice_model
+from tenderline.queries.predictions import (
+    approval_time_model,
+    calibrated_forecast,
+    calibration_backtest,
+    late_notice_model,
+)
 from tenderline.sources.tables import Tables
 from tests.support import assert_same, database, fetch, side_by_side
 
@@ -30,6 +39,10 @@ APPROVAL_DAYS = f"""
 """
 
 
+def refuse_to_train():
+    raise AssertionError("the saved model was not used")
+
+
 def late_notices_rank_above_punctual_ones(spark, sample, messy, home):
     scored = late_notice_model(spark, sample).toArrow().to_pandas().dropna()
     is_late = scored.is_late.astype(bool)
@@ -48,6 +61,7 @@ def every_notice_is_scored_and_the_same_by_a_saved_model(spark, sample, messy, h
     )
     assert_same(scored.drop(["late_probability"]), expected)
     assert all(0 <= chance <= 1 for chance in scored["late_probability"].to_pylist())
+    saved_model(spark, home, refuse_to_train)
     assert_same(late_notice_model(spark, messy, model_path=home).toArrow(), scored)
 
 
@@ -77,18 +91,20 @@ def every_new_request_is_predicted_and_the_same_by_a_saved_model(spark, sample,
     expected = f"SELECT request_id, actual_days FROM ({APPROVAL_DAYS}) WHERE created_at >= '2021-01-01'"
     assert_same(predicted.drop(["predicted_days"]), fetch(database(messy), expected))
     assert all(0 <= days < 1000 for days in predicted["predicted_days"].to_pylist())
+    saved_model(spark, home, refuse_to_train)
     assert_same(approval_time_model(spark, messy, model_path=home).toArrow(), predicted)
 
 
 def about_four_in_five_ranges_hold(spark, sample, messy, home):
-    tables = Tables.from_parquet(spark, sample)
-    progress, today = calibration.purchase_progress(tables, SETTINGS), SETTINGS.today
-    scores = calibration.backtest(progress, tables.calendar, today - timedelta(120), today)
-    cards = scores.toArrow().to_pandas()
+    cards = calibration_backtest(spark, sample).toArrow().to_pandas()
     assert cards.forecasts.sum() >= 2000
+    assert cards.unjudged.sum() > 0 and cards.abandoned.sum() > 0
     overall = cards.mul(cards.forecasts, axis=0).sum() / cards.forecasts.sum()
     assert overall.share_in_range == pytest.approx(0.8, abs=0.06)
     assert overall.share_by_likely_date == pytest.approx(0.5, abs=0.06)
+    well_tried = cards[cards.forecasts >= 200]
+    assert len(well_tried) >= 5
+    assert list(well_tried.share_in_range) == pytest.approx([0.8] * len(well_tried), abs=0.1)
 
 
 def every_open_milestone_gets_an_ordered_range(spark, sample, messy, home):
@@ -98,15 +114,45 @@ def every_open_milestone_gets_an_ordered_range(spark, sample, messy, home):
         f"FROM ({plain_sql('forecast_timeline')}) WHERE date_type = 2"
     )
     assert_same(ranged.select(["purchase_id", "card_id", "rule_date"]), fetch(database(messy), expected))
-    assert set(ranged["basis"].to_pylist()) >= {"learned", "bypassed"}
+    assert set(ranged["basis"].to_pylist()) >= {"learned", "pooled", "bypassed"}
     for row in ranged.to_pylist():
-        assert row["earliest_date"] <= row["likely_date"] <= row["latest_date"]
-        assert row["basis"] != "learned" or row["earliest_date"] > SETTINGS.today
+        earliest, likely, latest = (row[f"{name}_date"] for name in calibration.QUANTILES)
+        if row["basis"] == "bypassed":
+            assert (earliest, likely, latest) == (None, row["rule_date"], None)
+        else:
+            assert SETTINGS.today < earliest <= likely <= latest
+
+
+def no_milestone_is_dated_before_one_that_it_follows(spark, sample, messy, home):
+    ranged = calibrated_forecast(spark, sample).where("basis != 'bypassed'").toArrow().to_pandas()
+    for earlier, later in pairwise([1, 4, 7, 9, 10, 11, 16, 22, 23, 26, 27, 30, 32]):
+        pairs = ranged[ranged.card_id == earlier].merge(ranged[ranged.card_id == later], on="purchase_id")
+        assert len(pairs) > 0
+        for name in calibration.QUANTILES:
+            assert (pairs[f"{name}_date_x"] <= pairs[f"{name}_date_y"]).all()
+    beyond_duration = (pairs.likely_date_y - pairs.likely_date_x) - (pairs.rule_date_y - pairs.rule_date_x)
+    assert abs(median(beyond_duration)) < timedelta(10)
+
+
+def every_past_day_counts_however_old_or_short_its_spell(spark, sample, messy, home):
+    calendar = WorkCalendar({date(2015, 1, 1) + timedelta(offset): True for offset in range(4000)})
+    cards = [(1, date(2015, 3, 4), None), (4, date(2015, 3, 5), None)]
+    progress = spark.createDataFrame(
+        [(7, cards, date(2015, 3, 1), date(2015, 1, 1))],
+        "owner_code int, cards array<struct<card_id: int, fact_date: date, rule_date: date>>, "
+        "begun_on date, planned_end date",
+    )
+    waits = calibration.wait_counts(progress, calendar, SETTINGS.today, calibration.Calibration())
+    found = waits.where("has_ended AND count = 1").select("card_id", "after_card_id", "days")
+    expected = [(1, 0, 1), (1, 0, 2), (1, 0, 3), (4, 0, 2), (4, 0, 3), (4, 0, 4), (4, 1, 1)]
+    assert sorted(found.collect()) == expected
 
 
 SCENARIOS = [
     about_four_in_five_ranges_hold,
     every_open_milestone_gets_an_ordered_range,
+    no_milestone_is_dated_before_one_that_it_follows,
+    every_past_day_counts_however_old_or_short_its_spell,
     late_notices_rank_above_punctual_ones,
     every_notice_is_scored_and_the_same_by_a_saved_model,
     the_scored_labels_play_no_role,
