@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderline.functions.columns import translate
+from tenderline.sources.scratch import source_bytes
 
 ROWS_PER_TASK_SETTING = "spark.tenderline.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
@@ -124,9 +125,7 @@ def rows_per_task(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether every table behind `rows` is about the load of one task, going by its file sizes."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
-    return max(sizes) <= rows_per_task(rows) * STORED_BYTES_PER_ROW
+    return max(source_bytes(rows)) <= rows_per_task(rows) * STORED_BYTES_PER_ROW
 
 
 def _salted(

@@ -12,6 +12,8 @@ from tenderline.sources.concurrency import map_concurrently
 from tenderline.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+COALESCING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+LIGHT_BYTES_PER_CORE = 8 << 20
 
 _application_folders: dict[str, str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -57,11 +59,26 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(frame: DataFrame, label: str = "table", compression: str | None = None) -> DataFrame:
     """Write `frame` and read it back, which cuts its lineage and tells Spark its true size."""
     path = scratch_path(frame.sparkSession, label)
-    frame.write.parquet(path, compression=compression)
+    _in_few_tasks(frame).write.parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def source_bytes(frame: DataFrame) -> list[int]:
+    """The stored size of each table behind `frame`. An unknown size is a huge one."""
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return [int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size())]
+
+
 def materialize_all(**frames: DataFrame) -> list[DataFrame]:
     """`materialize` independent `frames` at the same time, labelled by their keywords."""
     spark = next(iter(frames.values())).sparkSession
     return map_concurrently(spark, lambda label: materialize(frames[label], label), frames)
+
+
+def _in_few_tasks(frame: DataFrame) -> DataFrame:
+    """Where Spark does not merge small shuffle partitions, do not give a small table a file for each."""
+    spark = frame.sparkSession
+    if all(spark.conf.get(setting) == "true" for setting in COALESCING_SETTINGS):
+        return frame
+    cores = spark.sparkContext.defaultParallelism
+    return frame.coalesce(cores) if sum(source_bytes(frame)) <= cores * LIGHT_BYTES_PER_CORE else frame
