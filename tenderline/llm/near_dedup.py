@@ -3,18 +3,18 @@
 Equal sets are folded into one. The SuperMinHash signatures of the rest are cut into bands, and
 documents that agree in a band share a bucket. Every link is confirmed on the full sets.
 
-A bucket is never expanded into its pairs. Its members are compared with one of them, its hub, which
-settles most buckets of true copies at once. Where several groups remain, members that share too few
-shingles with other groups to have a link leave, which settles buckets that a common passage made.
-What is left meets new hubs, more each time, until every bucket holds one group. So the groups are
-exactly those that comparing all pairs of every bucket would give.
+A large bucket is not expanded into its pairs. Its members are compared with one of them, its hub,
+which settles most buckets of true copies at once. Buckets that still hold several groups come from
+common passages and near misses. Their documents are dealt anew by prefix filtering (Xiao et al.,
+2008), which loses no link, and meet more hubs with every pass until each bucket holds one group. So
+every link between documents that share a band is accounted for.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderline.functions.columns import named
@@ -23,11 +23,11 @@ from tenderline.llm.super_minhash import band_keys, set_digests, shingle_sets
 from tenderline.llm.tasks import Columns, map_slices
 from tenderline.llm.union_find import group_links
 from tenderline.operators.key_sets import KeySet
-from tenderline.operators.skew import lookup
+from tenderline.operators.skew import find_hot_keys, lookup
 from tenderline.sources.scratch import materialize
 
-HUB_GROWTH = 16
-MEMBER = ("bucket", "doc_id", "n_shingles", "component")
+HUB_GROWTH = 8
+MEMBER = ("bucket", "doc_id", "n_shingles", "n_shared", "component")
 
 
 @dataclass(frozen=True)
@@ -95,24 +95,25 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _settle_buckets(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The `root` of every `node` that is linked to a lower one."""
-    roots = sets.sparkSession.createDataFrame([], "node bigint, root bigint")
-    alone = sets.withColumn("component", F.col("doc_id")).withColumn("bucket", F.explode("buckets"))
-    members, lanes = _unsettled(alone), 1
-    while not members.isEmpty():
+    roots = sets.sparkSession.range(0).selectExpr("id AS node", "id AS root")
+    alone = sets.withColumns({"component": F.col("doc_id"), "n_shared": F.col("n_shingles")})
+    members, lanes = _unsettled(alone.withColumn("bucket", F.explode("buckets"))), 0
+    # A later pass may look at about as many pairs as the banding made rows.
+    affordable = similarity.bands * sets.count()
+    while outsiders := members.where("NOT is_insider").count():
+        lanes = max(HUB_GROWTH * lanes, affordable // outsiders) if lanes else 1
         texts = materialize(KeySet(members.select("doc_id")).restrict(texts, "doc_id"), "candidates")
-        if lanes == 1:
-            members = members.withColumn("n_shared", F.col("n_shingles"))
-        else:
-            members = _able_to_link(members, texts, similarity)
         hubs = _hubs(members, lanes)
         pairs = materialize(_pairs_with_hubs(members, hubs, similarity), "pairs")
         links = materialize(_confirmed(pairs, texts, similarity), "links")
+        waiting = members.join(hubs, ["bucket", "doc_id"], "left_anti")
         if not links.isEmpty():
             roots = group_links(links.union(roots.select("root", "node")))
-        waiting = members.join(hubs, ["bucket", "doc_id"], "left_anti")
-        relabelled = waiting.join(roots.toDF("doc_id", "root"), "doc_id", "left")
-        members = _unsettled(relabelled.withColumn("component", F.coalesce("root", "doc_id")))
-        lanes *= HUB_GROWTH
+            waiting = waiting.join(roots.toDF("doc_id", "root"), "doc_id", "left")
+            waiting = waiting.withColumn("component", F.coalesce("root", "doc_id"))
+        members = _unsettled(materialize(waiting.select(*MEMBER), "members"))
+        if lanes == 1:
+            members = _unsettled(_by_rare_shingles(members, texts, similarity))
     return roots
 
 
@@ -124,57 +125,68 @@ def _unsettled(members: DataFrame) -> DataFrame:
     """
     members = members.select(*MEMBER)
     buckets = members.groupBy("bucket").agg(
-        (F.min("component") != F.max("component")).alias("is_mixed"),
+        _is_mixed().alias("is_mixed"),
         F.count("*").alias("company"),
-        F.min("n_shingles").alias("fewest_shingles"),
-        F.max_by("component", F.xxhash64("doc_id")).alias("main_component"),
+        F.max_by("component", F.hash("doc_id")).alias("main_component"),
     )
     described = join_summary(members, buckets.where("is_mixed"), "bucket").select(
         *MEMBER,
-        "fewest_shingles",
+        "company",
         F.sum("company").over(Window.partitionBy("doc_id")).alias("centrality"),
         (F.col("component") == F.col("main_component")).alias("is_insider"),
     )
     return materialize(described, "members")
 
 
-def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Count as `n_shared` the shingles that other groups have too, and drop members with too few.
+def _by_rare_shingles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """New buckets for the documents of `members`: one per shingle that can be the rarest of a link.
 
-    A link to another group has at most that many common shingles, so no link is lost.
+    If a shingle is the rarest that two documents share, they share at most `n_shared`: itself and the
+    commoner ones that other groups have too. Where that is too few for a link, it makes no bucket.
     """
 
     def list_shingles(batch: pa.RecordBatch) -> Columns:
         sets = shingle_sets(batch["text"], similarity.shingle_words)
         owners = sets.owners
-        return sets.values.view(np.int64), batch["doc_id"].take(owners), batch["component"].take(owners)
+        labels = batch.drop_columns("text").take(owners)
+        return sets.values.view(np.int64), sets.sizes[owners], *labels.columns
+
+    labelled = members.select("doc_id", "component").distinct().join(texts, "doc_id")
+    schema = "bucket bigint, n_shingles bigint, doc_id bigint, component bigint"
+    shingles = materialize(map_slices(labelled, list_shingles, schema), "shingles")
+    spread = shingles.groupBy("bucket").agg(
+        *named(is_mixed=_is_mixed(), frequency=F.count("*"), fewest_shingles=F.min("n_shingles"))
+    )
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "bucket")
+    ranked = join_summary(shingles, spread.where("is_mixed"), "bucket")
+    ranked = ranked.withColumn("n_shared", F.least(F.row_number().over(commonest_first), "n_shingles"))
+    best_partner = F.greatest("n_shared", "fewest_shingles")
+    able = ranked.where(similarity.is_met(F.col("n_shared"), F.col("n_shingles"), best_partner))
+    return materialize(able.select(*MEMBER), "members")
+
 
-    labelled = texts.join(members.select("doc_id", "component").distinct(), "doc_id")
-    shingles = map_slices(labelled, list_shingles, "shingle bigint, doc_id bigint, component bigint")
-    spread = shingles.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("is_shared"))
-    shared = join_summary(shingles.drop("component"), spread.where("is_shared"), "shingle", "left_semi")
-    counted = members.join(shared.groupBy("doc_id").agg(F.count("*").alias("n_shared")), "doc_id")
-    n_shared, size = F.least("n_shared", "n_shingles"), F.col("n_shingles")
-    able = counted.where(similarity.is_met(n_shared, size, F.greatest(n_shared, "fewest_shingles")))
-    return materialize(able.withColumn("n_shared", n_shared), "members")
+def _is_mixed() -> Column:
+    return F.min("component") != F.max("component")
 
 
 def _hubs(members: DataFrame, lanes: int) -> DataFrame:
-    """Up to `lanes` central members of each bucket, found by an aggregate and so without sorting a bucket."""
-    lane = F.pmod(F.xxhash64("doc_id", F.lit(lanes)), F.lit(lanes))
+    """The most central member in each of a bucket's `lanes`, found without sorting the bucket."""
+    hashed = F.pmod(F.xxhash64("doc_id", F.lit(lanes)), F.lit(lanes))
+    lane = F.when(F.col("company") <= lanes, F.col("doc_id")).otherwise(hashed)
     best = F.max(F.struct("centrality", "doc_id", "component", "n_shingles", "n_shared", "is_insider"))
     hubs = members.groupBy("bucket", lane).agg(best.alias("hub"))
     return materialize(hubs.select("bucket", "hub.*"), "hubs")
 
 
 def _pairs_with_hubs(members: DataFrame, hubs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each hub `a` with the members `b` of its bucket that are in another group and of a fitting size."""
+    """Each hub with the members of its bucket that are in another group and of a fitting size, once."""
     meets = F.when(F.col("is_insider"), F.lit([False])).otherwise(F.lit([False, True]))
     sides = hubs.select("bucket", F.struct("*").alias("hub"), F.explode(meets).alias("is_insider"))
     met = lookup(members, sides, ["bucket", "is_insider"]).where("component != hub.component")
     most_shared = F.least("n_shared", "hub.n_shared")
     fitting = met.where(similarity.is_met(most_shared, F.col("n_shingles"), F.col("hub.n_shingles")))
-    return fitting.select(named(a=F.col("hub.doc_id"), b=F.col("doc_id"))).distinct()
+    ends = ("doc_id", "hub.doc_id")
+    return fitting.select(named(a=F.least(*ends), b=F.greatest(*ends))).distinct()
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -183,5 +195,6 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
         shared = np.array([len(np.intersect1d(*sets, assume_unique=True)) for sets in zip(left, right)])
         return batch.select(["a", "b"]).filter(similarity.is_met(shared, left.sizes, right.sizes)).columns
 
-    both = lookup(pairs, texts.toDF("a", "a_text"), "a", row_id="b").join(texts.toDF("b", "b_text"), "b")
+    one = lookup(pairs, texts.toDF("a", "a_text"), "a", row_id="b")
+    both = lookup(one, texts.toDF("b", "b_text"), "b", hot=find_hot_keys(pairs, "b"), row_id="a")
     return map_slices(both, confirm, "a bigint, b bigint")
