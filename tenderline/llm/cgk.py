@@ -121,20 +121,16 @@ class ItemIndex:
 
     def _tuned(self, width: int, tiles: list["Tile"], random: np.random.Generator) -> "WindowTables":
         """Add walks until enough copies of the tiles, each with all its allowed edits, are found."""
-        tried = [tiles[number] for number in random.integers(len(tiles), size=RECALL_TRIALS)]
-        copies = [tile.edited(random) for tile in tried]
+        tried = random.integers(len(tiles), size=RECALL_TRIALS)
+        copies = [tiles[number].edited(random) for number in tried]
         words = Ragged.of_sizes(np.concatenate(copies), [len(copy) for copy in copies])
-        known, owners = self._count_known_pairs(words), words.owners
-        originals = np.array([tile.item for tile in tried])
-        tables = WindowTables(width, tiles)
-        while tables.recall < self.tolerance.target_recall:
+        known, tables = self._count_known_pairs(words), WindowTables(width, tiles)
+        while not tables.walks or tables.recall < self.tolerance.target_recall:
             if tables.walks >= MAX_WALKS:
                 raise ValueError(f"{MAX_WALKS} walks do not reach the recall of {self.tolerance}")
             tables.add_walks(max(WALKS_PER_ROUND, tables.walks // 2), random)
-            is_found = np.zeros(RECALL_TRIALS, bool)
-            for starts, items in tables.candidates(words, known):
-                is_found[owners[starts][originals[owners[starts]] == items]] = True
-            tables.recall = is_found.mean()
+            tables.measure_recall(words, known, tried)
+        tables.fill()
         return tables
 
     def _pair_hashes(self, words: Ragged) -> np.ndarray:
@@ -211,6 +207,16 @@ class WindowTables:
         self._coins = np.concatenate([self._coins, coins], axis=1)
         self._samples = np.concatenate([self._samples, samples], axis=2)
 
+    def measure_recall(self, copies: Ragged, known_pairs: np.ndarray, tiles: np.ndarray) -> None:
+        """Set `recall` to the share of `copies` that would meet their own one of `tiles` in a bucket."""
+        is_found = np.zeros(len(copies), bool)
+        for _, rows, keys in self._hashed_windows(copies, known_pairs):
+            for end in (0, 1):
+                is_found[rows[(keys == self._hash(self._windows[2 * tiles[rows] + end])).any(axis=0)]] = True
+        self.recall = is_found.mean()
+
+    def fill(self) -> None:
+        """Put the tiles into their buckets, once all walks have been added."""
         numbers = _in_parts(np.arange(len(self._windows)), self._coins.size)
         keys = np.concatenate([self._hash(self._windows[part]) for part in numbers], axis=1).ravel()
         order = keys.argsort()
@@ -218,6 +224,11 @@ class WindowTables:
 
     def candidates(self, words: Ragged, known_pairs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The starts of the windows of `words` that share a bucket with an item, and that item."""
+        for starts, _, keys in self._hashed_windows(words, known_pairs):
+            yield from self._looked_up(keys.T.ravel(), np.repeat(starts, len(keys)))
+
+    def _hashed_windows(self, words: Ragged, known_pairs: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The start, row and keys of every window that has enough known pairs to be a match."""
         count, pairs = len(words.values), self.width - 1
         in_window = known_pairs[pairs : pairs + count] - known_pairs[:count]
         starts = np.flatnonzero(in_window >= self._min_known_pairs)
@@ -225,12 +236,16 @@ class WindowTables:
         last_words = np.minimum(starts + pairs, words.bounds[rows + 1] - 1)
         within_text = known_pairs[last_words] - known_pairs[starts] >= self._min_known_pairs
         for starts, rows in _in_parts(np.stack([starts, rows])[:, within_text], self._coins.size):
-            keys = self._hash(np.pad(_cut(words, rows, starts, self.width), ((0, 0), (0, 1)))).ravel()
-            firsts = np.searchsorted(self._keys, keys)
-            hits = np.flatnonzero(self._keys.take(firsts, mode="clip") == keys)
-            sizes = np.searchsorted(self._keys, keys[hits], "right") - firsts[hits]
-            items = self._items[ranges(firsts[hits], sizes)]
-            found = np.unique(np.repeat(starts[hits % len(starts)], sizes) << 32 | items)
+            yield starts, rows, self._hash(np.pad(_cut(words, rows, starts, self.width), ((0, 0), (0, 1))))
+
+    def _looked_up(self, keys: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        firsts = np.searchsorted(self._keys, keys)
+        hits = np.flatnonzero(self._keys.take(firsts, mode="clip") == keys)
+        sizes = np.searchsorted(self._keys, keys[hits], "right") - firsts[hits]
+        # Items made from one template can fill a bucket, so only so many buckets are opened at once.
+        buckets = np.stack([starts[hits], firsts[hits], sizes])
+        for starts, firsts, sizes in _in_parts(buckets, sizes.max(initial=1)):
+            found = np.unique(np.repeat(starts, sizes) << 32 | self._items[ranges(firsts, sizes)])
             yield found >> 32, found & 0xFFFFFFFF
 
     def _hash(self, windows: np.ndarray) -> np.ndarray:

@@ -65,6 +65,13 @@ def test_recall_at_the_most_edits_allowed(length):
         assert closest == plain_distance(items[item].split(), texts[row].split())
 
 
+def test_all_items_of_one_template_are_found():
+    template = prose(Random(4), 30)
+    items = [f"{template} number {number}" for number in range(2000)]
+    _, found, edits = ItemIndex(pa.array(items), Tolerance()).search(pa.array([items[7]]))
+    assert dict(zip(found, edits)) == dict.fromkeys(range(2000), 1) | {7: 0}
+
+
 def test_a_higher_target_takes_more_walks():
     items = pa.array([prose(Random(seed), 40) for seed in range(50)])
     low, high = (ItemIndex(items, Tolerance(target_recall=target)).tables[0] for target in (0.5, 0.999))
