@@ -15,6 +15,7 @@ from tenderline.llm.tasks import Columns, map_slices
 from tenderline.llm.word_vectors import VectorShape, fit_word_vectors, pool
 from tenderline.operators.relational import pick_one
 from tenderline.sources.folders import Folder
+from tenderline.sources.scratch import materialize
 
 MAX_EXAMPLES = 20_000
 MODEL_FILE = "quality_model.npz"
@@ -80,8 +81,7 @@ def fit_quality_model(
 
     texts = id_and_text(docs)
     usable = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.avg("label").alias("label"))
-    present = usable.join(texts, "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    chosen = _sample(materialize(usable.join(texts, "doc_id", "left_semi"), "labels"), max_examples)
     schema = "doc_id bigint, label double, features binary"
     described = map_slices(texts.join(F.broadcast(chosen), "doc_id"), describe, schema)
     examples = pick_one(described, ["doc_id"], ["features"]).toArrow().sort_by("doc_id")
@@ -91,3 +91,10 @@ def fit_quality_model(
     width = pool(pa.array([""]), vectors).size
     network = fit_network(features.reshape(-1, width), examples["label"].to_numpy(), training)
     return QualityModel(vectors, network)
+
+
+def _sample(labels: DataFrame, size: int) -> DataFrame:
+    """The `size` labels with the lowest hashes. All but twice that many are ruled out before ranking."""
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    likely = labels.where(draw * labels.count() <= 2 * size + 100)
+    return likely.orderBy(draw, "doc_id").limit(size)
