@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderline.functions.columns import constant_array, is_in, named
-from tenderline.llm.frames import packed, text_or_empty, with_offsets
+from tenderline.llm.frames import packed, text_or_empty
+from tenderline.llm.offsets import with_offsets
 from tenderline.sources.scratch import materialize
 from tenderline.sources.sinks import AppendTable, batch_name
 

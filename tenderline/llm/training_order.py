@@ -26,7 +26,8 @@ from tenderline.functions.columns import or_zero
 from tenderline.llm.arrays import Ragged, ranges, utf8
 from tenderline.llm.byte_pairs import BytePairTokenizer
 from tenderline.llm.feistel import FeistelPermutation
-from tenderline.llm.frames import id_and_text, releasing_shuffles, with_offsets
+from tenderline.llm.frames import id_and_text
+from tenderline.llm.offsets import releasing_shuffles, with_offsets
 from tenderline.llm.tasks import Columns, map_partitions, map_slices
 from tenderline.llm.word_cache import TOKENIZER_SLICE_BYTES
 from tenderline.sources.folders import Folder
