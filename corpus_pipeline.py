@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderline.llm import decontamination, quality_rules, sentence_pieces
-from tenderline.llm.frames import releasing_shuffles
 from tenderline.llm.line_dedup import drop_repeated_lines
 from tenderline.llm.near_dedup import drop_near_duplicates
 from tenderline.llm.queries import PIECE_MODEL_FILE, read_table, vocabulary_path
@@ -61,11 +60,10 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     `output` folder they last, and a second run on it starts after the last stage that was completed.
     """
     output = output or scratch_path(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    docs, folder = read_table(spark, sf_dir, "documents"), Folder(spark, output)
     for name, stage in STAGES:
-        folder = Folder(spark, output)
         if not folder.holds(name):
-            with scratch_scope(spark), releasing_shuffles(spark), folder.publishing(name) as draft:
+            with scratch_scope(spark), folder.publishing(name) as draft:
                 stage(spark, docs, sf_dir).write.parquet(draft)
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
