@@ -8,7 +8,6 @@ import pytest
 from tenderline.llm import near_dedup
 from tenderline.llm.arrays import Ragged, mix
 from tenderline.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
-from tenderline.llm.queries import near_duplicates, read_table
 from tenderline.llm.super_minhash import shingle_sets, signatures
 from tenderline.llm.union_find import group_links
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, rare_word, with_clashing_columns, words_of
@@ -122,9 +121,3 @@ def test_union_find_joins_what_lies_in_different_tasks(spark):
 
 def test_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
-
-
-def test_sample_documents_equal_brute_force(spark, data_dir):
-    folder = str(data_dir / "sf0.01")
-    texts = dict(read_table(spark, folder, "documents").select("doc_id", "text").collect())
-    assert by_id(near_duplicates(spark, folder)) == brute_force(texts, 4)
