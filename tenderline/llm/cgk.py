@@ -83,16 +83,33 @@ def passage_distances(items: np.ndarray, regions: np.ndarray) -> np.ndarray:
     return distances.min(axis=1)
 
 
+class PairFilter:
+    """A bit for each of some pairs of neighbouring words. It may claim a pair wrongly, but misses none."""
+
+    def __init__(self, pairs: np.ndarray):
+        self._bits = max(16, (32 * len(pairs)).bit_length())
+        is_set = np.zeros(1 << self._bits, bool)
+        is_set[self._places(pairs)] = True
+        self._packed = np.packbits(is_set, bitorder="little")
+
+    def has(self, pairs: np.ndarray) -> np.ndarray:
+        """1 for each of `pairs` that is in the filter, else 0."""
+        places = self._places(pairs)
+        return self._packed[places >> 3] >> (places & 7).astype(np.uint8) & 1
+
+    def _places(self, pairs: np.ndarray) -> np.ndarray:
+        return (pairs >> (64 - self._bits)).view(np.int64)
+
+
 class ItemIndex:
     """The hash tables of a bounded set of items. Items without a word match nothing."""
 
     def __init__(self, texts: pa.Array, tolerance: Tolerance):
         self.tolerance = tolerance
         self.items = symbols_of(texts)
-        self._pair_bits = max(16, (32 * len(self.items.values)).bit_length())
-        known_pairs = np.zeros(1 << self._pair_bits, bool)
-        known_pairs[self._pair_hashes(self.items)] = True
-        self._known_pairs = np.packbits(known_pairs, bitorder="little")
+        pairs = _pairs(self.items.values)
+        self._of_any_item = PairFilter(pairs)
+        self._of_own_item = PairFilter(pairs + _salt(self.items.owners[:-1]))
 
         by_width = defaultdict(list)
         for item, words in enumerate(self.items):
@@ -133,13 +150,9 @@ class ItemIndex:
         tables.fill()
         return tables
 
-    def _pair_hashes(self, words: Ragged) -> np.ndarray:
-        return ((words.values[:-1] * GOLDEN + words.values[1:]) >> (64 - self._pair_bits)).view(np.int64)
-
     def _count_known_pairs(self, words: Ragged) -> np.ndarray:
         """How many pairs of neighbours ahead of each word also occur in an item, or hash like one."""
-        hashes = self._pair_hashes(words)
-        is_known = self._known_pairs[hashes >> 3] >> (hashes & 7).astype(np.uint8) & 1
+        is_known = self._of_any_item.has(_pairs(words.values))
         return running_sum(np.pad(is_known, (0, LONGEST_TILE))).astype(np.int32)
 
     def _verified(self, words: Ragged, starts: np.ndarray, items: np.ndarray) -> Iterator[np.ndarray]:
@@ -153,9 +166,18 @@ class ItemIndex:
             width = 3 * length + 2 * edits
             for _, rows, items, anchors in _in_parts(candidates[:, candidates[0] == length], width):
                 regions = _cut(words, rows, anchors - length - edits, width)
-                originals = _cut(self.items, items, self.items.bounds[items], length)
-                distances = passage_distances(originals, regions)
-                yield np.stack([rows, items, distances])[:, distances <= edits]
+                hopeful = self._most_own_pairs(regions, items, length + edits) >= length - 1 - 2 * edits
+                if hopeful.any():
+                    rows, items = rows[hopeful], items[hopeful]
+                    originals = _cut(self.items, items, self.items.bounds[items], length)
+                    distances = passage_distances(originals, regions[hopeful])
+                    yield np.stack([rows, items, distances])[:, distances <= edits]
+
+    def _most_own_pairs(self, regions: np.ndarray, items: np.ndarray, span: int) -> np.ndarray:
+        """The most pairs of its item that any `span` words of a region hold. Far cheaper than aligning."""
+        is_own = self._of_own_item.has(_pairs(regions) + _salt(items)[:, None])
+        so_far = np.pad(is_own, ((0, 0), (1, 0))).cumsum(axis=1)
+        return (so_far[:, span:] - so_far[:, :-span]).max(axis=1)
 
 
 @dataclass(frozen=True)
@@ -257,6 +279,14 @@ class WindowTables:
         return keys.reshape(-1, len(windows))
 
 
+def _pairs(words: np.ndarray) -> np.ndarray:
+    return words[..., :-1] * GOLDEN + words[..., 1:]
+
+
+def _salt(items: np.ndarray) -> np.ndarray:
+    return mix(items.astype(np.uint64))
+
+
 def _cut(words: Ragged, rows: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     """`width` words from each of the `starts`, with zeros for those that lie outside its row."""
     places = starts[:, None] + np.arange(width)
