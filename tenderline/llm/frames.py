@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tenderline.operators.skew import lookup
 from tenderline.sources.scratch import materialize
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java's patterns, white space is the space and the five controls from tab to carriage return.
+WORD = r"\S+"
 
 
 def text_or_empty() -> Column:

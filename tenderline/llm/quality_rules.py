@@ -7,13 +7,15 @@ and one over the language's most common words, which shows keyword lists and wro
 Everything is a column expression, and no document is shuffled.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from math import log
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderline.functions.columns import holds, named, using
+from tenderline.functions.columns import holds, named, or_zero, using
 from tenderline.llm.frames import WORD, packed, text_or_empty, words_of
 from tenderline.operators.skew import lookup
 from tenderline.sources.scratch import materialize
@@ -31,6 +33,7 @@ CHARACTER_CLASSES = (
 )
 
 REPEAT_WINDOW = 3
+START_BITS = 31
 SHARE_STEPS = 1000
 MAX_BROADCAST_LANGUAGES = 10_000
 
@@ -135,9 +138,10 @@ def _judged(docs: DataFrame, carried: str, references: DataFrame, rules: Quality
         texts = texts.join(F.broadcast(references), "language", "left")
     else:
         texts = lookup(texts, references, "language", "left")
+    text, words = F.col("text"), F.col("words")
+    keyed = texts.withColumn("words", words_of(text)).withColumn("window_keys", _window_keys(words))
     # Behind a generator the measures are computed once, however many filters come to use them.
-    measures = using(words_of(F.col("text")), lambda words: _measures(F.col("text"), words, rules))
-    measured = texts.select(carried, F.inline(F.array(measures)))
+    measured = keyed.select(carried, F.inline(F.array(_measures(text, words, rules))))
 
     n_words = F.col("n_words")
     repeats_itself = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
@@ -158,11 +162,10 @@ def _measures(text: Column, words: Column, rules: QualityRules) -> Column:
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")),
         "n_dup_lines": using(F.sort_array(lines), _count_equal_neighbours),
-        "n_repeat_words": _count_repeat_words(words),
+        "n_repeat_words": _count_repeat_words(words, F.col("window_keys")),
     }
-    common = F.transform("common_words", lambda word: n_words - F.size(F.array_remove(words, word)))
     class_distance = jensen_shannon_distance(_class_counts(text), F.col("class_counts"))
-    word_distance = jensen_shannon_distance(_with_rest(common, n_words), F.col("word_counts"))
+    word_distance = jensen_shannon_distance(_with_rest(_count_common(words), n_words), F.col("word_counts"))
     return F.struct(
         *(count.cast("bigint").alias(name) for name, count in counts.items()),
         F.when(F.length(text) >= rules.min_class_chars, class_distance).alias("class_distance"),
@@ -170,37 +173,75 @@ def _measures(text: Column, words: Column, rules: QualityRules) -> Column:
     )
 
 
+def _count_common(words: Column) -> Column:
+    """How often each of `common_words` occurs. Most words are too long to be compared with any."""
+
+    def short_words(longest: Column) -> Column:
+        return F.filter(words, lambda word: F.octet_length(word) <= longest)
+
+    def counts(short: Column) -> Column:
+        return F.transform("common_words", lambda word: F.size(short) - F.size(F.array_remove(short, word)))
+
+    return using(using(F.array_max(F.transform("common_words", F.octet_length)), short_words), counts)
+
+
 def _count_equal_neighbours(ordered: Column) -> Column:
     return F.size(F.filter(ordered, lambda value, place: value == F.get(ordered, place - 1)))
 
 
-def _count_repeat_words(words: Column) -> Column:
-    """Sorting brings equal windows together, so a long text costs no more than its sort."""
-    n_windows = F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0))
+def _window_keys(words: Column) -> Column:
+    """For each window a number, with a hash of its words above its start. Sorted, twins stand together."""
+    count = F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0))
+    windows = F.arrays_zip(*(F.slice(words, 1 + step, count) for step in range(REPEAT_WINDOW)))
+    keys = F.transform(windows, lambda window, start: F.shiftleft(F.xxhash64(window), START_BITS) + start)
+    return F.sort_array(keys)
 
-    def window(first: Column, start: Column) -> Column:
-        phrase = F.concat_ws(" ", first, *(words[start + step] for step in range(1, REPEAT_WINDOW)))
-        return F.struct(named(phrase=phrase, start=start))
 
-    def repeated(ordered: Column) -> Column:
-        def has_twin(own: Column, place: Column) -> Column:
-            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
-            return (own["phrase"] == before["phrase"]) | (own["phrase"] == after["phrase"])
+def _count_repeat_words(words: Column, window_keys: Column) -> Column:
+    """Only the few windows that share a hash are compared by their words."""
+
+    def spelled(key: Column) -> Column:
+        start = key.bitwiseAND(2**START_BITS - 1).cast("int")
+        phrase = F.array_join(F.slice(words, start + 1, REPEAT_WINDOW), " ")
+        return F.struct(named(phrase=phrase, start=start))
 
-        return F.filter(ordered, has_twin)
+    def repeated_starts(ordered: Column) -> Column:
+        return F.array_distinct(_twins(ordered, lambda one, other: one["phrase"] == other["phrase"])["start"])
 
-    windows = using(F.sort_array(F.transform(F.slice(words, 1, n_windows), window)), repeated)
-    covered = F.transform(windows["start"], lambda start: F.sequence(start, start + (REPEAT_WINDOW - 1)))
+    suspects = _twins(window_keys, lambda one, other: F.shiftright(one.bitwiseXOR(other), START_BITS) == 0)
+    starts = using(F.sort_array(F.transform(F.array_distinct(suspects), spelled)), repeated_starts)
+    covered = F.transform(starts, lambda start: F.sequence(start, start + (REPEAT_WINDOW - 1)))
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
-def _class_counts(text: Column, classes: tuple[str, ...] = CHARACTER_CLASSES) -> Column:
-    """Each class is counted by taking it out, which leaves little for the next pattern to read."""
+def _twins(ordered: Column, are_twins: Callable[[Column, Column], Column]) -> Column:
+    """Both elements of every two neighbours that `are_twins`."""
+    following = F.slice(ordered, 2, F.size(ordered))
+    pairs = F.zip_with(ordered, following, lambda a, b: F.when(are_twins(a, b), F.array(a, b)))
+    return F.flatten(F.array_compact(pairs))
+
+
+def _class_counts(text: Column) -> Column:
+    """Spaces and a to z make up most texts. They are taken out first, without a look at Unicode's tables."""
+
+    def beyond_spaces(unspaced: Column) -> Column:
+        def beyond_letters(rest: Column) -> Column:
+            whole, shorter, shortest = map(F.octet_length, (text, unspaced, rest))
+            plain = F.array(shorter - shortest, whole - shorter)
+            return F.zip_with(_count_each(rest, CHARACTER_CLASSES), plain, lambda n, more: n + or_zero(more))
+
+        return using(F.regexp_replace(unspaced, f"[{ascii_lowercase}]+", ""), beyond_letters)
+
+    return using(F.replace(text, F.lit(" ")), beyond_spaces)
+
+
+def _count_each(text: Column, classes: tuple[str, ...]) -> Column:
+    """Each class is counted by taking it out, which leaves less for the next pattern to read."""
     if not classes:
         return F.array(F.length(text))
     return using(
         F.regexp_replace(text, f"[{classes[0]}]+", ""),
-        lambda rest: F.concat(F.array(F.length(text) - F.length(rest)), _class_counts(rest, classes[1:])),
+        lambda rest: F.concat(F.array(F.length(text) - F.length(rest)), _count_each(rest, classes[1:])),
     )
 
 
