@@ -53,8 +53,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     `component_id` is the lowest id that links lead to, and that document is the one kept. Words are
     split at ASCII white space, with A to Z folded. A text with fewer words than a shingle is one
-    shingle. A null or wordless text, or a row with a null id, is linked with nothing and kept. Rows
-    that share an id count as one document with the links of all its texts.
+    shingle. A null or wordless text, or a row with a null id, is linked with nothing and kept. Repeated
+    rows get the same result. Different texts under one id are each grouped, and their groups may merge.
     """
     texts = id_and_text(docs)
     sketches = materialize(_sketches(texts, similarity), "sketches")
@@ -74,7 +74,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One document of each group, with all its columns. Of rows that share a kept id, one stays."""
+    """One document of each group, with all its columns. Of an id whose rows are all kept, one stays."""
     groups = near_duplicate_groups(docs, similarity).groupBy("doc_id")
     verdicts = groups.agg(*named(kept=F.bool_and("kept"), copies=F.count("*")))
     doubtful = materialize(verdicts.where("NOT kept OR copies > 1"), "verdicts")
