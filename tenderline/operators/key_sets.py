@@ -13,7 +13,7 @@ from tenderline.sources.scratch import materialize
 
 MAX_LISTED_KEYS = 500
 MAX_BROADCAST_KEYS = 2_000_000
-MAX_RANGES = 48
+MAX_RANGES = 96
 RANGE_CELLS = 10_000
 
 
@@ -40,12 +40,14 @@ class KeySet:
     def seek(self, rows: DataFrame, column: str) -> DataFrame:
         """Like `restrict`, for a table that is more or less sorted by `column`.
 
-        Ids that are too many to list are covered by a few ranges, which still reach the scan.
+        Ids are also given as a few ranges. Parquet skips the pages between those, which it does
+        neither for a long list nor for a join.
         """
-        if self._is_listed or not isinstance(self._listed[0], int) or is_small(rows):
-            return self.restrict(rows, column)
+        found = self.restrict(rows, column)
+        if not self._listed or not isinstance(self._listed[0], int) or is_small(rows):
+            return found
         near = " OR ".join(f"`{column}` >= {low} AND `{column}` <= {high}" for low, high in self._ranges)
-        return self.restrict(rows.where(near), column)
+        return found.where(near)
 
     def exclude(self, rows: DataFrame, column: str) -> DataFrame:
         """The `rows` whose `column` is null or not in this set."""
@@ -63,13 +65,19 @@ class KeySet:
     @cached_property
     def _ranges(self) -> list[tuple[int, int]]:
         """Ranges that hold all keys and leave out the widest gaps between them."""
+        spans = sorted(zip(self._listed, self._listed) if self._is_listed else self._occupied_cells())
+        cuts = nlargest(MAX_RANGES - 1, range(1, len(spans)), lambda at: spans[at][0] - spans[at - 1][1])
+        bounds = [0, *sorted(cuts), len(spans)]
+        return [(spans[first][0], spans[end - 1][1]) for first, end in pairwise(bounds)]
+
+    def _occupied_cells(self) -> list[tuple[int, int]]:
+        """The lowest and highest key in each of at most a fixed number of equal stretches."""
+        if self.size <= RANGE_CELLS:
+            return self.keys.select("key", "key").collect()
         extremes = F.min("key"), F.max("key")
         lowest, highest = self.keys.agg(*extremes).first()
         cell = F.expr(f"key DIV {(highest - lowest) // RANGE_CELLS + 1}")
-        cells = sorted(self.keys.groupBy(cell).agg(*extremes).collect())
-        cuts = nlargest(MAX_RANGES - 1, range(1, len(cells)), lambda at: cells[at][1] - cells[at - 1][2])
-        bounds = [0, *sorted(cuts), len(cells)]
-        return [(cells[first][1], cells[end - 1][2]) for first, end in pairwise(bounds)]
+        return [(low, high) for _, low, high in self.keys.groupBy(cell).agg(*extremes).collect()]
 
     def _joined(self, rows: DataFrame, keys: DataFrame, column: str, how: str) -> DataFrame:
         if self.is_narrow:

@@ -50,13 +50,13 @@ class AppendTable:
             raise ValueError(f"a batch name may hold letters, digits and '_.-' only: {batch!r}")
         return self._folder.holds(BATCH_PREFIX + batch)
 
-    def append(self, batch: str, rows: DataFrame) -> None:
-        """Publish `rows` as `batch`, unless that has been done."""
+    def append(self, batch: str, rows: DataFrame, **options: int) -> None:
+        """Publish `rows` as `batch`, unless that has been done. `options` go to the Parquet writer."""
         if self.has(batch):
             return
         typed = rows.select([F.col(name).cast(data_type) for name, data_type in self.columns.items()])
         with self._folder.publishing(BATCH_PREFIX + batch) as draft:
-            typed.write.partitionBy(self._partition_by).parquet(draft)
+            typed.write.options(**options).partitionBy(self._partition_by).parquet(draft)
 
     def size(self, batch: str) -> int:
         """The bytes that `batch` takes on disk."""
@@ -91,6 +91,7 @@ class GrowingTable:
     """
 
     MERGED = "-from-"
+    WRITER_OPTIONS: Mapping[str, int] = {}
 
     def __init__(
         self,
@@ -119,7 +120,7 @@ class GrowingTable:
         Older batches may be merged, after which what was read from them has to be read again.
         """
         if not self.has(batch_id):
-            self._table.append(batch_name(batch_id), rows)
+            self._table.append(batch_name(batch_id), rows, **self.WRITER_OPTIONS)
             self._merge(self._live_batches()[:-1])
         for batch in set(self._table.batches()) - set(self._live_batches()):
             self._table.retire(batch)
@@ -147,8 +148,9 @@ class GrowingTable:
         for start in range(len(batches) - self._merge_every + 1):
             if sizes[start] <= sum(sizes[start + 1 :]):
                 first, last = self._span(batches[start])[0], self._span(batches[-1])[1]
+                name = batch_name(last) + self.MERGED + batch_name(first)
                 rows = self._combined(self._table.read_with_batch(batches[start:]))
-                self._table.append(batch_name(last) + self.MERGED + batch_name(first), self._arranged(rows))
+                self._table.append(name, self._arranged(rows), **self.WRITER_OPTIONS)
                 return
 
     def _span(self, batch: str) -> tuple[int, int]:
@@ -171,10 +173,12 @@ class UpsertTable(GrowingTable):
     """A table with one row per key, in which the row that is highest by `rank` wins.
 
     By default that is the row of the latest batch. A batch writes only its own rows, and readers
-    pick the winner of each key. Files are sorted by key, so a filter on the first key skips most
-    of them.
+    pick the winner of each key. Files are sorted by key and have short pages, so a filter on the
+    first key skips most of them.
     """
 
+    WRITER_OPTIONS = {"parquet.page.row.count.limit": 1000}
+
     def __init__(
         self,
         spark: SparkSession,
