@@ -42,8 +42,10 @@ def group_links(links: DataFrame) -> DataFrame:
 
     The roots themselves get no row.
     """
-    forests = map_partitions(links.select("a", "b").hint("rebalance", "a"), _contract, "a bigint, b bigint")
-    return connected_components(forests)
+    # The more links a task sees, the fewer passes of joins are left, so each gets as many as it can hold.
+    tasks = 1 + links.count() // NODES_IN_MEMORY
+    dealt = links.select("a", "b").hint("rebalance", "a").coalesce(tasks)
+    return connected_components(map_partitions(dealt, _contract, "a bigint, b bigint"))
 
 
 def _contract(batches: Iterable[pa.RecordBatch]) -> Iterable[Columns]:

@@ -111,7 +111,8 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert kept.dtypes == docs.dtypes
 
 
-def test_union_find_joins_what_lies_in_different_tasks(spark):
+def test_union_find_joins_what_lies_in_different_tasks(spark, monkeypatch):
+    monkeypatch.setattr("tenderline.llm.union_find.NODES_IN_MEMORY", 20)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     path = Random(4).sample(range(200), 200)
