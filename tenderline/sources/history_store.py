@@ -1,13 +1,14 @@
 """The writable milestone history."""
 
 from collections.abc import Callable
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderline.operators.relational import union_all
 from tenderline.sources.schemas import SCHEMAS, TIMESTAMP, ddl
-from tenderline.sources.sinks import AppendTable
+from tenderline.sources.sinks import MERGE_EVERY, AppendTable
 
 HISTORY_COLUMNS = SCHEMAS["forecast_history"]
 VERSION_FIELDS = {
@@ -52,8 +53,14 @@ class HistoryStore:
         self.absorbed = AppendTable(spark, f"{self.path}/absorbed", {"history_id": "bigint"})
         self._base = base
 
+    def beside(self, base: DataFrame) -> "HistoryStore":
+        """The same store with a newer reading of its base."""
+        store = copy(self)
+        store._base = base
+        return store
+
     def read(self) -> DataFrame:
-        """The history as it stands now. Later appends do not change the returned DataFrame."""
+        """The history as it stands now. Later appends do not change it; after `merge_runs`, read again."""
         return union_all(self.parts())
 
     def parts(self) -> list[DataFrame]:
@@ -92,9 +99,15 @@ class HistoryStore:
     def finish_runs(self) -> None:
         """Add the versions of every recorded run that is not in the history yet."""
         for run_id in sorted(set(self.runs.batches()) - set(self.added.batches())):
-            run = self.runs.read([run_id])
-            rows = run.select("purchase_id", "created_at", F.inline("versions"))
-            self.added.append(run_id, self._with_new_ids(rows))
+            if not self.added.has(run_id):
+                rows = self.runs.read([run_id]).select("purchase_id", "created_at", F.inline("versions"))
+                self.added.append(run_id, self._with_new_ids(rows))
+
+    def merge_runs(self, series: str, merge_every: int = MERGE_EVERY) -> None:
+        """Keep the numbered runs of `series` in few folders. No row changes, and none counts as new again."""
+        self.finish_runs()
+        for table in (self.added, self.runs):
+            table.merge(series, merge_every, lambda rows: rows.orderBy("purchase_id"))
 
     def _with_new_ids(self, rows: DataFrame) -> DataFrame:
         """Number `rows` above every id in use, without a shuffle.
@@ -107,10 +120,10 @@ class HistoryStore:
         return rows.withColumn("history_id", row_in_task * MAX_TASKS + turn + (self._highest_id() + 1))
 
     def _highest_id(self) -> int:
-        """The highest id in use. That of one added batch lets the scan skip all older files."""
+        """The highest id in use. That of the last batch with any rows lets the scan skip older files."""
 
         def highest(rows: DataFrame, known: int) -> int:
             return rows.where(F.col("history_id") > known).agg(F.max("history_id")).first()[0] or known
 
-        last_batch = self.added.batches()[-1:]
-        return highest(self.read(), highest(self.added.read(last_batch), 0) if last_batch else 0)
+        of_batches = (highest(self.added.read([batch]), 0) for batch in reversed(self.added.batches()))
+        return highest(self.read(), next(filter(None, of_batches), 0))

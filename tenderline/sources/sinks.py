@@ -6,6 +6,7 @@ A published folder is never changed, and goes only once a merged one holds all i
 
 import re
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,29 @@ from tenderline.sources.schemas import ddl
 
 BATCH_PREFIX = "batch="
 BATCH_NAME = re.compile(r"[A-Za-z0-9_.-]+")
+NUMBERED_NAME = re.compile(r"(?P<series>.*?)(?P<last>\d{12})(?:-from-(?P<first>\d{12}))?")
+
+MERGE_EVERY = 8
+
+
+class Span(NamedTuple):
+    """The numbers of a series that a batch holds. A batch without a number is a series of its own."""
+
+    batch: str
+    series: str
+    first: int = -1
+    last: int = -1
+
+    @classmethod
+    def of(cls, batch: str) -> "Span":
+        """The span that the name `batch` states."""
+        if match := NUMBERED_NAME.fullmatch(batch):
+            return cls(batch, match["series"], int(match["first"] or match["last"]), int(match["last"]))
+        return cls(batch, batch)
+
+    def reaches(self, other: "Span") -> bool:
+        """Whether this span holds the last number of `other`."""
+        return self.series == other.series and self.first <= other.last <= self.last
 
 
 class AppendTable:
@@ -40,23 +64,42 @@ class AppendTable:
         self._partition_by = list(partition_by)
 
     def batches(self) -> list[str]:
-        """The names of the published batches, sorted."""
-        names = self._folder.names()
-        return [name.removeprefix(BATCH_PREFIX) for name in names if name.startswith(BATCH_PREFIX)]
+        """The names of the published batches, sorted, without those that a merged one includes."""
+        return sorted(span.batch for span in _outermost(self._spans()))
 
     def has(self, batch: str) -> bool:
-        """Whether `batch` has been published."""
+        """Whether `batch` has been published, even if it has been merged since."""
         if not BATCH_NAME.fullmatch(batch):
             raise ValueError(f"a batch name may hold letters, digits and '_.-' only: {batch!r}")
-        return self._folder.holds(BATCH_PREFIX + batch)
+        wanted = Span.of(batch)
+        return self._folder.holds(BATCH_PREFIX + batch) or any(span.reaches(wanted) for span in self._spans())
 
     def append(self, batch: str, rows: DataFrame, **options: int) -> None:
         """Publish `rows` as `batch`, unless that has been done. `options` go to the Parquet writer."""
-        if self.has(batch):
-            return
-        typed = rows.select([F.col(name).cast(data_type) for name, data_type in self.columns.items()])
-        with self._folder.publishing(BATCH_PREFIX + batch) as draft:
-            typed.write.options(**options).partitionBy(self._partition_by).parquet(draft)
+        if not self.has(batch):
+            self._publish(batch, rows, options)
+
+    def merge(
+        self, series: str, merge_every: int, rewrite: Callable[[DataFrame], DataFrame], **options: int
+    ) -> None:
+        """Keep the batches that are named `series` and a rising `batch_name` in few folders.
+
+        Once `merge_every` folders have gathered of which the oldest is no larger than the rest, one with
+        the `rewrite` of their rows takes their place. Sizes at least double from folder to folder, so a
+        row is rewritten a logarithmic number of times, and a large old folder is left alone until as much
+        again has arrived. So is the latest batch, which a stream may be given a second time.
+        """
+        older = [span for span in _outermost(self._spans()) if span.series == series][:-1]
+        sizes = [self.size(span.batch) for span in older] if len(older) >= merge_every else []
+        for start in range(len(sizes) - merge_every + 1):
+            if sizes[start] <= sum(sizes[start + 1 :]):
+                name = f"{series}{batch_name(older[-1].last)}-from-{batch_name(older[start].first)}"
+                rows = self.read_with_batch([span.batch for span in older[start:]])
+                self._publish(name, rewrite(rows), options)
+                break
+        spans = self._spans()
+        for span in set(spans) - set(_outermost(spans)):
+            self.retire(span.batch)
 
     def size(self, batch: str) -> int:
         """The bytes that `batch` takes on disk."""
@@ -81,16 +124,19 @@ class AppendTable:
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self._folder.path)
         return reader.parquet(*paths)
 
+    def _publish(self, batch: str, rows: DataFrame, options: Mapping[str, int]) -> None:
+        typed = rows.select([F.col(name).cast(data_type) for name, data_type in self.columns.items()])
+        with self._folder.publishing(BATCH_PREFIX + batch) as draft:
+            typed.write.options(**options).partitionBy(self._partition_by).parquet(draft)
+
+    def _spans(self) -> list[Span]:
+        names = self._folder.names()
+        return [Span.of(name.removeprefix(BATCH_PREFIX)) for name in names if name.startswith(BATCH_PREFIX)]
 
-class GrowingTable:
-    """A table that a stream adds numbered batches to, in a number of folders that stays small.
 
-    Once `merge_every` folders have gathered of which the oldest is no larger than the rest, they are
-    rewritten as one. Sizes at least double from folder to folder, so a row is rewritten a logarithmic
-    number of times, and a large old folder is left alone until as much again has arrived.
-    """
+class GrowingTable:
+    """A table that a stream adds numbered batches to, which `AppendTable.merge` keeps in few folders."""
 
-    MERGED = "-from-"
     WRITER_OPTIONS: Mapping[str, int] = {}
 
     def __init__(
@@ -99,7 +145,7 @@ class GrowingTable:
         path: str,
         columns: Mapping[str, str],
         partition_by: Sequence[str] = (),
-        merge_every: int = 8,
+        merge_every: int = MERGE_EVERY,
     ):
         self.columns = dict(columns)
         self._table = AppendTable(spark, path, columns, partition_by)
@@ -108,7 +154,7 @@ class GrowingTable:
 
     def next_batch_id(self) -> int:
         """One more than the id of the last batch stored."""
-        return 1 + max((self._span(batch)[1] for batch in self._table.batches()), default=-1)
+        return 1 + max((Span.of(batch).last for batch in self._table.batches()), default=-1)
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch with this id, or a later one, has been stored."""
@@ -121,9 +167,11 @@ class GrowingTable:
         """
         if not self.has(batch_id):
             self._table.append(batch_name(batch_id), rows, **self.WRITER_OPTIONS)
-            self._merge(self._live_batches()[:-1])
-        for batch in set(self._table.batches()) - set(self._live_batches()):
-            self._table.retire(batch)
+        self._table.merge("", self._merge_every, self._rewritten, **self.WRITER_OPTIONS)
+
+    def stored(self) -> DataFrame:
+        """The rows of all folders, before those that belong together are combined."""
+        return self._table.read()
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that the latest batch, which has this id, brought."""
@@ -131,43 +179,19 @@ class GrowingTable:
 
     def read(self, restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The present rows. `restrict` may drop whole keys as the folders are scanned."""
-        live = self._live_batches()
+        live = self._table.batches()
         rows = restrict(self._table.read_with_batch(live))
         return (self._combined(rows) if len(live) > 1 else rows).select(*self.columns)
 
+    def _rewritten(self, rows: DataFrame) -> DataFrame:
+        return self._arranged(self._combined(rows))
+
     def _combined(self, rows: DataFrame) -> DataFrame:
         return rows
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", *self._partition_by)
 
-    def _merge(self, batches: list[str]) -> None:
-        if len(batches) < self._merge_every:
-            return
-        sizes = [self._table.size(batch) for batch in batches]
-        for start in range(len(batches) - self._merge_every + 1):
-            if sizes[start] <= sum(sizes[start + 1 :]):
-                first, last = self._span(batches[start])[0], self._span(batches[-1])[1]
-                name = batch_name(last) + self.MERGED + batch_name(first)
-                rows = self._combined(self._table.read_with_batch(batches[start:]))
-                self._table.append(name, self._arranged(rows), **self.WRITER_OPTIONS)
-                return
-
-    def _span(self, batch: str) -> tuple[int, int]:
-        """The ids of the first and the last batch that a folder holds."""
-        last, _, first = batch.partition(self.MERGED)
-        return int(first or last), int(last)
-
-    def _live_batches(self) -> list[str]:
-        """The folders that no other one includes, oldest first."""
-        spans = {batch: self._span(batch) for batch in self._table.batches()}
-        live, reached = [], -1
-        for batch, (_, last) in sorted(spans.items(), key=lambda item: (item[1][0], -item[1][1])):
-            if last > reached:
-                live.append(batch)
-                reached = last
-        return live
-
 
 class UpsertTable(GrowingTable):
     """A table with one row per key, in which the row that is highest by `rank` wins.
@@ -186,7 +210,7 @@ class UpsertTable(GrowingTable):
         columns: Mapping[str, str],
         keys: Sequence[str],
         rank: Sequence[str] = ("batch",),
-        merge_every: int = 8,
+        merge_every: int = MERGE_EVERY,
     ):
         super().__init__(spark, path, columns, merge_every=merge_every)
         self._keys = list(keys)
@@ -206,3 +230,12 @@ class UpsertTable(GrowingTable):
 def batch_name(batch_id: int) -> str:
     """The name of a numbered batch, padded so that names sort as the numbers do."""
     return f"{batch_id:012d}"
+
+
+def _outermost(spans: Sequence[Span]) -> list[Span]:
+    """The spans that no other one includes, oldest first within each series."""
+    kept: list[Span] = []
+    for span in sorted(spans, key=lambda span: (span.series, span.first, -span.last)):
+        if not (kept and kept[-1].reaches(span)):
+            kept.append(span)
+    return kept

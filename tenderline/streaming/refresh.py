@@ -7,7 +7,7 @@ from tenderline.plans.extracts import Extracts
 from tenderline.plans.refresh import refresh
 from tenderline.settings import Settings
 from tenderline.sources.history_store import HistoryStore
-from tenderline.sources.sinks import batch_name
+from tenderline.sources.sinks import MERGE_EVERY, batch_name
 from tenderline.sources.tables import Tables
 from tenderline.streaming.job import StreamJob
 
@@ -18,11 +18,15 @@ class RefreshJob(StreamJob):
     """Refreshes the purchases that log rows touch, in the `HistoryStore` at `folder`.
 
     A log row is only a notice: the rules read the complete tables. A late or repeated row
-    therefore causes one more refresh, which appends nothing if nothing has changed.
+    therefore causes one more refresh, which appends nothing if nothing has changed. The runs of earlier
+    batches are merged by size, so a batch opens few folders however old the stream is.
     """
 
+    merge_every = MERGE_EVERY
+
     def __init__(self, tables: Tables, folder: str, settings: Settings):
         super().__init__(tables, folder, settings)
+        self.store = HistoryStore(self.spark, self.folder)
         self.extracts = Extracts(self.spark, f"{self.folder}/extracts")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -30,11 +34,12 @@ class RefreshJob(StreamJob):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         tables = self.tables.reopened()
-        store = HistoryStore(self.spark, self.folder, tables.forecast_history)
+        store = self.store.beside(tables.forecast_history)
         run_id = RUN_PREFIX + batch_name(batch_id)
         refresh(tables, self.settings.current(), store, run_id, touched_by(tables, batch), self.extracts)
+        store.merge_runs(RUN_PREFIX, self.merge_every)
 
     def result(self) -> DataFrame:
         """The history rows that the stream has appended."""
-        added = HistoryStore(self.spark, self.folder).added
+        added = self.store.added
         return added.read([batch for batch in added.batches() if batch.startswith(RUN_PREFIX)])

@@ -11,7 +11,7 @@ import pytest
 
 from tenderline.analytics.quality import check_references
 from tenderline.sources.scratch import materialize, materialize_all, scratch_scope, shared_folder
-from tenderline.sources.sinks import AppendTable, GrowingTable, UpsertTable
+from tenderline.sources.sinks import AppendTable, GrowingTable, UpsertTable, batch_name
 from tenderline.sources.tables import InputError, Tables
 from tests.support import arrow_table, frame, records, write_tables
 
@@ -127,6 +127,18 @@ def test_folders_of_an_earlier_run_are_hidden_and_not_removed(spark, tmp_path, m
     assert len(list(tmp_path.glob("_retired-*"))) == 2
 
 
+def test_a_merged_series_is_not_appended_again_and_other_batches_stay(spark, tmp_path):
+    table = AppendTable(spark, tmp_path, PAIR)
+    names = ["nightly", f"other-{batch_name(1)}", *(f"stream-{batch_name(number)}" for number in range(3))]
+    for value in ("first", "retried"):
+        for key, name in enumerate(names):
+            table.append(name, frame(spark, key=[key], value=[value]))
+            table.merge("stream-", 2, lambda rows: rows)
+    assert table.batches() == [*names[:2], f"{names[3]}-from-{batch_name(0)}", names[4]]
+    assert pairs(table) == dict.fromkeys(range(5), "first")
+    assert not table.has(f"other-{batch_name(0)}")
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     (file,) = materialize(spark.range(1).coalesce(1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

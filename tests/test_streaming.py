@@ -80,6 +80,25 @@ def test_ingest_stores_each_row_unchanged_and_by_date(finished, messy_dir, size,
     assert len(list(Path(job.folder).glob("accepted/batch=*/log_date=2021-05-21"))) == 3
 
 
+def test_a_long_refresh_stream_keeps_its_store_in_few_folders(spark, messy_dir, tmp_path):
+    class Eager(RefreshJob):
+        merge_every = 2
+
+    log, inbox = pq.read_table(f"{messy_dir}/activity_log.parquet").sort_by("activity_id"), tmp_path / "inbox"
+    inbox.mkdir()
+    sixth = log.num_rows // 6 + 1
+    for part in range(6):
+        pq.write_table(log.slice(part * sixth, sixth), inbox / f"{part}.parquet")
+    job = Eager(Tables.from_parquet(spark, messy_dir), tmp_path / "job", SETTINGS)
+    appended = job.catch_up(read_stream(spark, inbox, job.source, maxFilesPerTrigger=1))
+
+    expected = fetch(database(messy_dir), plain_sql("stream_refresh"))
+    assert_same(appended.select(*expected.column_names).toArrow(), expected)
+    assert appended.select("history_id").distinct().count() == expected.num_rows
+    for table in ("history", "runs"):
+        assert len(list((tmp_path / "job" / table).iterdir())) < 6
+
+
 @pytest.mark.parametrize("rows_per_task", [1, DEFAULT_ROWS_PER_TASK])
 def test_an_activity_that_arrives_after_its_log_rows_still_counts(spark, tmp_path, rows_per_task):
     session = spark.newSession()
