@@ -13,10 +13,18 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tenderline.llm.arrays import GOLDEN, Ragged, alphabet, hash_words, mix, ranges, running_sum
 
-WORDS = alphabet(bytes(byte for byte in range(128) if not chr(byte).isalnum()), fold_case=True)
+WORDS = alphabet(bytes(byte for byte in range(128) if not chr(byte).isalnum()), fold_case=False)
+
+# Scripts that are written without spaces, so that each character has to count as a word.
+UNSPACED_LETTER = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+NON_ASCII_SEPARATOR = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
+
+# Small letters that come back as others after being written in capitals.
+CASE_FOLDS = {"ß": "ss", "ı": "i", "ς": "σ"}
 
 # An item is looked for with the widest of these windows that it fills. A longer one is cut into tiles.
 WINDOW_WIDTHS = (1, 2, 3, 4, 5, 6, 8, 10, 12, 15, 20, 25, 30, 40, 50)
@@ -52,8 +60,12 @@ class Tolerance:
 
 
 def symbols_of(texts: pa.Array) -> Ragged:
-    """A number for every word, without regard to ASCII case or punctuation. Zero is left for padding."""
-    words = hash_words(texts, WORDS)
+    """A number for every word, whatever its case, punctuation or Unicode form. Zero is left for padding."""
+    folded = pc.utf8_lower(pc.utf8_normalize(texts, "NFKD"))
+    for letter, replacement in CASE_FOLDS.items():
+        folded = pc.replace_substring(folded, letter, replacement)
+    spaced = pc.replace_substring_regex(folded, f"({UNSPACED_LETTER})|{NON_ASCII_SEPARATOR}", r" \1 ")
+    words = hash_words(spaced, WORDS)
     return Ragged(words.values | 1, words.bounds)
 
 

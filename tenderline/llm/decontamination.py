@@ -26,8 +26,9 @@ def find_leaks(
 ) -> DataFrame:
     """One row per `doc_id` and quoted `item_id`, with the word `edits` of the closest passage found.
 
-    `benchmark` has an `item_id` and a `text`. Words compare without ASCII case and punctuation.
-    Every match is confirmed by its exact edit distance. Null and wordless texts, on either side,
+    `benchmark` has an `item_id` and a `text`. Words compare without regard to case, punctuation or
+    Unicode form, and in scripts without spaces each character is a word. Bytes that are no UTF-8 part
+    words. Every match is confirmed by its exact edit distance. Null and wordless texts, on either side,
     match nothing. Items with one text count as the one with the lowest id, and rows that share a
     `doc_id`, or have none, as one document.
 
@@ -35,10 +36,10 @@ def find_leaks(
         block_bytes: About how much benchmark text is indexed at once. The index is ten times as large.
     """
     items = benchmark.where(F.length("text") > 0).groupBy("text").agg(F.min("item_id").alias("item_id"))
-    items = materialize(items, "items")
+    items = materialize(_well_formed(items), "items")
     blocks = max(1, ceil(items.agg(or_zero(F.sum(F.octet_length("text")))).first()[0] / block_bytes))
     block_of_item = F.pmod(F.xxhash64("text"), F.lit(blocks))
-    texts = id_and_text(docs)
+    texts = _well_formed(id_and_text(docs))
     found = [_search(texts, items.where(block_of_item == block), tolerance) for block in range(blocks)]
     return union_all(found).groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
 
@@ -63,6 +64,10 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     return clean if leaks.where("doc_id IS NULL").isEmpty() else clean.where("doc_id IS NOT NULL")
 
 
+def _well_formed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("text", F.make_valid_utf8("text"))
+
+
 def _search(texts: DataFrame, block: DataFrame, tolerance: Tolerance) -> DataFrame:
     items = block.toArrow().sort_by("text")
     ids, item_texts = (items[name].combine_chunks() for name in ("item_id", "text"))

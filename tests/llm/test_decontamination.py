@@ -1,4 +1,5 @@
 import re
+import unicodedata
 from random import Random
 
 import numpy as np
@@ -101,6 +102,26 @@ def test_planted_passages_are_found_and_near_misses_are_not(spark, block_bytes):
     assert flags[2] == {"doc_id": 2, "contaminated": True, "n_items": 2, "item_id": 0, "edits": 0}
 
 
+@pytest.mark.parametrize(
+    "item, quoted",
+    [
+        ("Wie groß ist Österreich?", "Frage: WIE GROSS IST ÖSTERREICH"),
+        ("ποιος είναι αυτός", "ΠΟΙΟΣ ΕΊΝΑΙ ΑΥΤΌΣ;"),
+        ("où est l'été final", unicodedata.normalize("NFD", "«Où\u00a0est l’été—ﬁnal»")),
+        ("中国的首都是哪里", "请问中国的首都是哪里呢"),
+    ],
+)
+def test_case_typography_and_missing_spaces_hide_no_quotation(item, quoted):
+    texts = pa.array([None, item[: len(item) // 2], quoted])
+    assert set(zip(*ItemIndex(pa.array([item]), Tolerance()).search(texts))) == {(2, 0, 0)}
+
+
+def test_bytes_that_are_no_utf8_only_part_words(spark):
+    # The text is corrupted on purpose.
+    docs = spark.sql("SELECT 1 AS doc_id, concat('what is', string(X'FF'), 'the answer') AS text")
+    assert find_leaks(docs, benchmark(spark, ["What is the answer?"])).collect() == [(1, 0, 0)]
+
+
 def test_filter_handles_repeated_rows_null_ids_and_extra_columns(spark):
     item = prose(Random(3), 20)
     texts = [item, item, "clean", "clean", item]
