@@ -20,8 +20,23 @@ UNKNOWN_PENALTY = 10.0
 PROBE = " A  ﬁ\tＡ é "
 
 
+def log_probabilities(scores: np.ndarray) -> np.ndarray:
+    """The scores of a model's pieces as numbers that can be added along a path.
+
+    Those of a unigram model are such already. A BPE model has whole numbers, which only give the order
+    of its merges; their sum would favour many early fragments over one whole word. Merges were learnt
+    from the most frequent down, so Zipf's law turns that order into probabilities.
+    """
+    if (scores != np.rint(scores)).any():
+        return scores
+    weights = np.empty(len(scores))
+    weights[np.argsort(-scores, kind="stable")] = 1 / np.arange(1, len(scores) + 1)
+    # With single precision, as in a model file, sums are exact and equal paths stay tied.
+    return np.log(weights / weights.sum()).astype(np.float32)
+
+
 class Vocabulary:
-    """The pieces of a model as a trie over bytes, with their scores and what they decode to.
+    """The pieces of a model as a trie over bytes, with their log probabilities and what they decode to.
 
     The model must be lossless, which means that it has byte pieces and does not normalise its input,
     and none of its pieces may run on from a word into the next.
@@ -45,7 +60,9 @@ class Vocabulary:
         if any(b" " in spelling.lstrip(b" ") for spelling in spellings.values()):
             raise ValueError("the model has pieces that span words")
 
-        self.unknown_score = self.scores[list(spellings)].min() - UNKNOWN_PENALTY
+        ordinary = list(spellings)
+        self.scores[ordinary] = log_probabilities(self.scores[ordinary])
+        self.unknown_score = self.scores[ordinary].min() - UNKNOWN_PENALTY
         surfaces = spellings | {piece: bytes([byte]) for byte, piece in enumerate(self.byte_pieces.tolist())}
         surfaces[processor.unk_id()] = processor.decode([processor.unk_id()]).encode()
         self.surfaces = pa.array([surfaces.get(piece, b"") for piece in ids], pa.large_binary())

@@ -1,8 +1,8 @@
 """The n best SentencePiece segmentations of whole documents, and decoding them again.
 
-A segmentation scores the sum of its pieces' scores in the model. For a unigram model these are log
-probabilities and the best is the model's usual encoding. For a BPE model they are merge priorities,
-so the best favours early merges and may differ from what merging greedily gives.
+A segmentation scores the sum of its pieces' log probabilities. A unigram model states them, and the
+best is its usual encoding. For a BPE model they are derived from the order of the merges. The best is
+then about as short as what merging greedily gives, and the same for most words but not for all.
 
 No piece spans two words, so a document's lattice is a chain of small ones. The forward pass runs
 once for each distinct word. The n best paths can differ from the best in at most the n - 1 words

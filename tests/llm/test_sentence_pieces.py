@@ -1,9 +1,12 @@
 from collections import defaultdict
+from math import log
 from random import Random
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from tenderline.llm.lattice import log_probabilities
 from tenderline.llm.queries import PIECE_MODEL_FILE, vocabulary_path
 from tenderline.llm.sentence_pieces import PieceModel, decode, encode, segmentations
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
@@ -24,6 +27,13 @@ def processor(model):
     return SentencePieceProcessor(model_proto=model.content)
 
 
+@pytest.fixture(scope="module")
+def zipf_scores(processor) -> dict[int, float]:
+    by_merge_order = sorted(range(259, 32000), key=lambda piece: -processor.get_score(piece))
+    total = sum(1 / rank for rank in range(1, len(by_merge_order) + 1))
+    return {piece: float(np.float32(-log(rank * total))) for rank, piece in enumerate(by_merge_order, 1)}
+
+
 @pytest.fixture(scope="module")
 def ranked(spark, model):
     found = defaultdict(list)
@@ -33,10 +43,8 @@ def ranked(spark, model):
     return found
 
 
-def test_scores_equal_keeping_the_n_best_at_every_character(ranked, processor):
-    pieces = list(range(259, 32000))
-    spellings = [spelling.replace("▁", " ") for spelling in processor.id_to_piece(pieces)]
-    scores = dict(zip(spellings, processor.get_score(pieces)))
+def test_scores_equal_keeping_the_n_best_at_every_character(ranked, processor, zipf_scores):
+    scores = {processor.id_to_piece(piece).replace("▁", " "): score for piece, score in zipf_scores.items()}
     unknown = min(scores.values()) - 10
     for text in filter(None, TEXTS):
         spelled, best = f" {text}", [[0.0]]
@@ -49,13 +57,22 @@ def test_scores_equal_keeping_the_n_best_at_every_character(ranked, processor):
         assert [row["score"] for row in ranked[text]] == best[-1]
 
 
-def test_segmentations_are_distinct_score_as_stated_and_decode_in_sentencepiece(ranked, processor):
+def test_segmentations_are_distinct_score_as_stated_and_decode_in_sentencepiece(ranked, processor, zipf_scores):
     for text in filter(None, TEXTS):
         assert len({tuple(row["ids"]) for row in ranked[text]}) == len(ranked[text])
         for row in ranked[text]:
             assert processor.decode(row["ids"]) == text
             if not any(map(processor.is_byte, row["ids"])):
-                assert sum(map(processor.get_score, row["ids"])) == row["score"]
+                assert sum(map(zipf_scores.get, row["ids"])) == row["score"]
+
+
+def test_ordinary_words_are_cut_as_sentencepiece_cuts_them(spark, model, processor):
+    text = "The international committee published its decision about the contract yesterday."
+    assert encode(documents(spark, [text]), model).first()["ids"] == processor.encode(text)
+
+
+def test_the_log_probabilities_of_a_unigram_model_are_used_as_they_are():
+    assert log_probabilities(np.array([-3.25, -2.0, -7.5])).tolist() == [-3.25, -2.0, -7.5]
 
 
 def test_null_and_empty_texts(ranked):
