@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderline.functions.columns import any_of, named, null
+from tenderline.functions.columns import any_of, named
 from tenderline.llm.byte_pairs import BytePairTokenizer
 from tenderline.llm.frames import text_or_empty
 from tenderline.llm.tasks import Columns, map_partitions
@@ -14,23 +14,57 @@ from tenderline.llm.word_cache import TOKENIZER_SLICE_BYTES
 from tenderline.operators.key_sets import KeySet
 from tenderline.operators.relational import pick_one, union_all
 from tenderline.sources.scratch import materialize, scratch_scope
-from tenderline.sources.sinks import AppendTable
+from tenderline.sources.sinks import MERGE_EVERY, GrowingTable, UpsertTable
 
 GROUP = ("source", "lang", "tokenizer")
 MEASURES = ("n_docs", "n_bytes", "n_tokens")
 COLUMNS = {"doc_id": "bigint"} | dict.fromkeys(GROUP, "string") | dict.fromkeys(MEASURES, "bigint")
 
 
+class Entries(GrowingTable):
+    """Rows at three `level`s: signed entries by document, their sums by group, and names of commits.
+
+    When folders merge, entries that cancel each other go and all names stay.
+    """
+
+    WRITER_OPTIONS = UpsertTable.WRITER_OPTIONS
+
+    def __init__(self, spark: SparkSession, path: str, merge_every: int):
+        columns = COLUMNS | {"commit": "string", "level": "string"}
+        super().__init__(spark, path, columns, ["level"], merge_every)
+
+    def level(self, level: str) -> DataFrame:
+        """The rows of one level as they are stored, not yet added up."""
+        return self.stored().where(F.col("level") == level)
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        sums = _net(rows, "level", "doc_id", *GROUP)
+        return sums.unionByName(rows.where("level = 'commit'"), allowMissingColumns=True)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy("level", "doc_id")
+
+
 class TokenLedger:
     """A table of signed entries, whose sums are the present counts.
 
     A batch holds one entry for each document that it changed, and their sums by group. Both are
-    published together under the batch's name, so a batch that is sent twice, or again after a crash,
+    published together with the batch's name, so a batch that is sent twice, or again after a crash,
     counts once. Totals read only the sums; a change reads only the entries of its own documents.
+
+    Old batches are netted and merged by size, `merge_every` or more at a time, so the ledger stays in
+    few folders however long it is kept. Ask for totals anew after each commit.
     """
 
-    def __init__(self, spark: SparkSession, path: str, tokenizers: Sequence[BytePairTokenizer]):
-        self._table = AppendTable(spark, path, COLUMNS | {"level": "string"}, partition_by=["level"])
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        tokenizers: Sequence[BytePairTokenizer],
+        merge_every: int = MERGE_EVERY,
+    ):
+        self._spark = spark
+        self._entries = Entries(spark, path, merge_every)
         self._tokenizers = {tokenizer.version: tokenizer for tokenizer in tokenizers}
 
     def commit(self, batch: str, upserts: DataFrame | None = None, deletes: DataFrame | None = None) -> bool:
@@ -44,33 +78,37 @@ class TokenLedger:
             deletes: The `doc_id` of documents that leave, under every tokenizer. Unknown ids change
                 nothing. An id that is also upserted is deleted first.
         """
-        if self._table.has(batch):
+        if self.has(batch):
             return False
-        with scratch_scope(self._table.spark):
-            stored = self._level("document")
+        with scratch_scope(self._spark):
+            stored = self._entries.level("document").select(*COLUMNS)
             entries = [stored.where("false")]
             touched = [changes.select("doc_id") for changes in (upserts, deletes) if changes is not None]
             if upserts is not None:
                 entries.append(self._count(upserts))
-            if touched and self._table.batches():
-                affected = KeySet(union_all(touched)).restrict(stored, "doc_id")
+            if touched and self._entries.has(0):
+                affected = KeySet(union_all(touched)).seek(stored, "doc_id")
                 entries.append(self._retractions(affected, deletes))
-            documents = materialize(_net(union_all(entries), "doc_id", *GROUP), "entries")
-            sums = _net(documents, *GROUP).withColumns({"doc_id": null("bigint"), "level": F.lit("group")})
-            rows = documents.withColumn("level", F.lit("document")).unionByName(sums)
-            self._table.append(batch, rows.sortWithinPartitions("level", "doc_id"))
+            self._publish(batch, materialize(_net(union_all(entries), "doc_id", *GROUP), "entries"))
         return True
 
+    def has(self, batch: str) -> bool:
+        """Whether a batch of this name has been committed."""
+        return not self._entries.level("commit").where(F.col("commit") == batch).isEmpty()
+
     def totals(self, by: Sequence[str] = GROUP) -> DataFrame:
         """`n_docs`, `n_bytes` and `n_tokens` of every group that has a document."""
-        return _net(self._level("group"), *by)
+        return _net(self._entries.level("group"), *by)
 
     def documents(self) -> DataFrame:
         """The present counts of each document under each tokenizer."""
-        return _net(self._level("document"), "doc_id", *GROUP)
+        return _net(self._entries.level("document"), "doc_id", *GROUP)
 
-    def _level(self, level: str) -> DataFrame:
-        return self._table.read().where(F.col("level") == level).drop("level")
+    def _publish(self, batch: str, documents: DataFrame) -> None:
+        rows = self._spark.range(1, numPartitions=1).select(named(commit=F.lit(batch), level=F.lit("commit")))
+        for level, entries in {"document": documents, "group": _net(documents, *GROUP)}.items():
+            rows = rows.unionByName(entries.withColumn("level", F.lit(level)), allowMissingColumns=True)
+        self._entries.append(self._entries.next_batch_id(), rows.sortWithinPartitions("level", "doc_id"))
 
     def _count(self, docs: DataFrame) -> DataFrame:
         tokenizers = self._tokenizers

@@ -57,6 +57,18 @@ def test_a_batch_counts_once_even_after_a_crash(spark, tmp_path, tokenizers, mon
     assert totals(ledger) == recount({None: ("no id", "web", "en")}, tokenizers[:1])
 
 
+def test_merged_batches_keep_their_names_and_counts_in_few_folders(spark, tmp_path, tokenizers):
+    ledger, corpus = TokenLedger(spark, str(tmp_path), tokenizers[:1], merge_every=2), {}
+    for day in range(7):
+        revised = {day % 3: (prose(Random(day), 20), f"crawl-{day % 2}", None)}
+        corpus |= revised
+        ledger.commit(f"day {day}", table(spark, revised))
+    assert len(list(tmp_path.iterdir())) <= 4
+    assert not any(ledger.commit(f"day {day}", deletes=table(spark, corpus)) for day in range(7))
+    assert totals(ledger) == recount(corpus, tokenizers[:1])
+    assert ledger.documents().count() == len(corpus)
+
+
 def test_a_new_tokenizer_is_added_beside_the_old_and_deletes_reach_both(spark, tmp_path, tokenizers):
     docs = documents(spark, ["short", "the longer version", "the longer version"], doc_id=[1, 1, 1])
     for number, tokenizer in enumerate(tokenizers):
