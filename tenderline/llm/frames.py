@@ -17,6 +17,11 @@ def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def valid_text(column: str = "text") -> Column:
+    """A text that Python can decode: null is empty, and bytes that are no UTF-8 are U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
+
+
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

@@ -10,11 +10,12 @@ from threading import Lock
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tenderline.llm.arrays import running_sum
+from tenderline.llm.arrays import Ragged, running_sum
 from tenderline.sources.folders import Folder
 from tenderline.sources.scratch import application_folder
 
@@ -23,6 +24,8 @@ SLICE_BYTES = 1 << 20
 # What a row counts for beyond its texts, so that a slice of empty texts is bounded too.
 ROW_BYTES = 64
 
+TEXT_TYPES = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
+
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 _supplied_applications: set[str] = set()
@@ -56,17 +59,42 @@ def map_slices(
     return map_partitions(rows, lambda slices: map(work, slices), schema, slice_bytes)
 
 
+def map_beside(
+    rows: DataFrame,
+    keep: Sequence[str],
+    inputs: Sequence[Column],
+    work: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+) -> DataFrame:
+    """The columns to `keep`, and those of `schema`, which `work` makes of the `inputs` row for row."""
+    numbered = [column.alias(f"input_{place}") for place, column in enumerate(inputs)]
+    given = rows.select(F.struct(*keep).alias("kept"), *numbered)
+
+    def beside(batch: pa.RecordBatch) -> Columns:
+        return batch["kept"], *work(batch.drop_columns("kept"))
+
+    made = map_slices(given, beside, f"{given.select('kept').schema.toDDL()}, {schema}")
+    return made.select("kept.*", *made.columns[1:])
+
+
 def _slices(batch: pa.RecordBatch, slice_bytes: int) -> Iterator[pa.RecordBatch]:
-    sizes = np.full(len(batch), ROW_BYTES)
-    for column in batch.columns:
-        if column.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
-            sizes += pc.binary_length(column).fill_null(0).to_numpy()
-        elif pa.types.is_list(column.type):
-            sizes += 4 * column.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+    sizes = sum(map(_row_bytes, batch.columns), np.full(len(batch), ROW_BYTES))
     _, starts = np.unique(running_sum(sizes)[:-1] // slice_bytes, return_index=True)
     return (batch.slice(start, end - start) for start, end in pairwise([*starts, len(batch)]))
 
 
+def _row_bytes(column: pa.Array) -> np.ndarray:
+    if column.type in TEXT_TYPES:
+        return pc.binary_length(column).fill_null(0).to_numpy().astype(np.int64)
+    if not pa.types.is_list(column.type):
+        return np.zeros(len(column), np.int64)
+    lengths = column.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+    if column.type.value_type not in TEXT_TYPES:
+        return 4 * lengths
+    elements = _row_bytes(column.flatten())
+    return Ragged.of_sizes(elements, lengths).sums(elements)
+
+
 def _supply_package(spark: SparkSession) -> None:
     """Send the library to the executors, once, so that they need not have it installed."""
     context, package = spark.sparkContext, Path(__file__).parents[1]
