@@ -1,4 +1,4 @@
-"""The two deduplication queries stated a second time, by brute force, in plain SQL for DuckDB."""
+"""The queries that SQL can express, stated a second time, by brute force, in plain SQL for DuckDB."""
 
 from importlib.resources import files
 
@@ -6,3 +6,5 @@ FOLDER = files(__package__) / "sql"
 
 DEDUPLICATED_LINES = (FOLDER / "deduplicated_lines.sql").read_text(encoding="utf-8")
 NEAR_DUPLICATES = (FOLDER / "near_duplicates.sql").read_text(encoding="utf-8")
+INFILLING_DIGESTS = (FOLDER / "infilling_digests.sql").read_text(encoding="utf-8")
+TOP_COLLOCATIONS = (FOLDER / "top_collocations.sql").read_text(encoding="utf-8")

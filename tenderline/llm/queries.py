@@ -14,12 +14,15 @@ from tenderline.functions.columns import named, null
 from tenderline.llm import decontamination, quality_rules, sentence_pieces, sharding
 from tenderline.llm.byte_pairs import BytePairTokenizer
 from tenderline.llm.chat import rotate_perspectives
+from tenderline.llm.collocations import collocations
+from tenderline.llm.fill_in_middle import Infilling, digests, rearrange
 from tenderline.llm.line_dedup import dedup_lines
 from tenderline.llm.near_dedup import Similarity, near_duplicate_groups
 from tenderline.llm.quality_classifier import fit_quality_model
+from tenderline.llm.seekable import compress_texts
 from tenderline.llm.sentence_pieces import PieceModel
 from tenderline.llm.training_order import read_index, write_training_order
-from tenderline.sources.scratch import scratch_path
+from tenderline.sources.scratch import materialize, scratch_path
 
 RANK_FILES = ("byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.tiktoken")
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -32,8 +35,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def vocabulary_path(name: str, tokenizer_dir: str | None = None) -> Path:
-    """Where the vocabulary file `name` is."""
-    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+    """Where the vocabulary file `name` is. Raises `FileNotFoundError` if that is not known."""
+    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not folder or not Path(folder, name).is_file():
+        raise FileNotFoundError(f"set TOKENIZER_DIR to the folder that holds {name}; it is {folder!r}")
+    return Path(folder, name)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,6 +103,18 @@ def piece_segmentations(spark: SparkSession, folder: str, tokenizer_dir: str | N
     return sentence_pieces.encode(read_table(spark, folder, "documents"), model)
 
 
+def infilling_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all texts as seekable frames, make a fill-in-the-middle example of each, and verify it."""
+    docs, infilling = read_table(spark, folder, "documents"), Infilling()
+    stored = materialize(compress_texts(docs, infilling.sentinels), "frames", compression="none")
+    return digests(rearrange(stored, infilling), infilling).withColumnRenamed("n_units", "n")
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two to four words that hold together best in each language."""
+    return collocations(read_table(spark, folder, "documents"))
+
+
 def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation rendered once for each participant, with that one as the assistant."""
     return rotate_perspectives(read_table(spark, folder, "conversations"))

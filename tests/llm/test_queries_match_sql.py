@@ -7,6 +7,8 @@ from tests.support import assert_same, fetch
 STATEMENTS = {
     queries.deduplicated_lines: plain_sql.DEDUPLICATED_LINES,
     queries.near_duplicates: plain_sql.NEAR_DUPLICATES,
+    queries.infilling_digests: plain_sql.INFILLING_DIGESTS,
+    queries.top_collocations: plain_sql.TOP_COLLOCATIONS,
 }
 
 
