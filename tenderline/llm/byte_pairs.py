@@ -1,8 +1,9 @@
 """Byte-level BPE tokenizers, read from tiktoken rank files."""
 
+import re
 from base64 import b64decode
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cache, lru_cache
 from hashlib import sha256
 from pathlib import Path
 
@@ -15,6 +16,10 @@ from tenderline.llm.word_cache import WordCache, split_before_spaces
 # How the GPT-2 family splits text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The piece that this pattern makes of a long run of white space, on which tiktoken's matcher runs out
+# of stack. Unlike Python, it does not count the four separator controls as white space.
+LONG_BLANK = re.compile(r"([^\S\x1c-\x1f]{256,}(?![\S\x1c-\x1f]))")
+
 
 @dataclass(frozen=True)
 class BytePairTokenizer:
@@ -38,13 +43,13 @@ class BytePairTokenizer:
         """The first id after those of the vocabulary. No text is encoded to it."""
         return 1 + max(map(int, self.ranks.split()[1::2]))
 
-    def encoding(self) -> tiktoken.Encoding:
+    def encoding(self, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
         """The same tokenizer as a tiktoken object, for single texts and for decoding."""
         ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, self.ranks.splitlines())}
-        return tiktoken.Encoding(self.name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        return tiktoken.Encoding(self.name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, texts: pa.Array) -> Ragged:
-        """The token ids of each text. A null text has none."""
+        """The token ids of each whole text, however long its words or blanks are. A null text has none."""
         words, bounds = split_before_spaces(texts)
         tokens = from_lists(_cache(self).get(words))
         return Ragged(tokens.values, tokens.bounds[bounds])
@@ -52,7 +57,13 @@ class BytePairTokenizer:
 
 @lru_cache(maxsize=3)
 def _cache(tokenizer: BytePairTokenizer) -> WordCache:
-    encode = tokenizer.encoding().encode_ordinary
+    usual, unsplit = tokenizer.encoding(), cache(lambda: tokenizer.encoding(r"\s+"))
+
+    def encode(word: str) -> list[int]:
+        ids = []
+        for place, part in enumerate(LONG_BLANK.split(word)):
+            ids += (unsplit() if place % 2 else usual).encode_ordinary(part)
+        return ids
 
     def encode_words(words: pa.Array) -> pa.Array:
         ids = [encode(word.decode(errors="replace")) for word in words.to_numpy(zero_copy_only=False)]

@@ -100,9 +100,10 @@ def write_training_order(
     """Write `docs` to the folder `path`, in the order that `key` chooses.
 
     The files depend only on the ids, the texts and these settings, and not on how `docs` is
-    partitioned. Every row is written, repeated ones too; a null or empty text is just its end mark.
-    No documents give no shards. Calling again after a failure completes the folder, and a folder that
-    was begun for other documents or settings is refused.
+    partitioned. Every row is written, repeated ones too; a null or empty text is just its end mark, and
+    a long one runs on over as many sequences as it fills. Other columns are ignored, and no documents give
+    no shards. Calling again after a failure completes the folder, and a folder that was begun for other
+    documents or settings is refused.
 
     Args:
         passes: The shards are written in so many steps. Each shuffles only its own share of the

@@ -1,11 +1,13 @@
 """Small corpora for the tests. All their texts are made up."""
 
 import re
+from base64 import b64encode
 from collections.abc import Iterable
 from random import Random
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from xxhash import xxh64_intdigest
 
 COMMON_WORDS = {
     "en": "the of and to a in is that it for was on with as".split(),
@@ -47,6 +49,30 @@ def rare_word(random: Random) -> str:
     return "".join(random.choices(SYLLABLES, k=random.randint(2, 4)))
 
 
+def unbroken_texts(size: int) -> list[str]:
+    """Texts of about `size` bytes that a tokenizer has to take as a single word."""
+    noise = b64encode(Random(0).randbytes(size * 3 // 4)).decode()
+    return [f"a{' ' * size}b", "\n" * size, "=" * size, noise, "中国的首都是哪里" * (size // 24)]
+
+
+def spark_hash(*values: int | str | None) -> int:
+    """Spark's `xxhash64` of whole numbers and texts."""
+    digest = 42
+    for value in values:
+        if value is not None:
+            content = value.encode() if isinstance(value, str) else value.to_bytes(8, "little", signed=True)
+            digest = xxh64_intdigest(content, digest)
+    return digest - (digest >> 63 << 64)
+
+
+def split_mix(value: int) -> int:
+    """The number that the SplitMix64 generator gives next in the state `value`."""
+    value = (value + 0x9E3779B97F4A7C15) % 2**64
+    value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+    value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+    return value ^ value >> 31
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from tenderline.llm.arrays import WHITESPACE, alphabet, hash_words
 from tenderline.llm.tasks import map_slices
 from tenderline.llm.word_cache import WordCache
-from tests.llm.support import ODD_TEXTS, documents, words_of
+from tests.llm.support import ODD_TEXTS, documents, unbroken_texts, words_of
 
 TEXTS = st.lists(st.none() | st.text(" \n\t\x0b\x00aaAb's1.é  漢", max_size=60), max_size=6)
 EXAMPLES = settings(deadline=None, database=None, derandomize=True, max_examples=300)
@@ -36,6 +36,20 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizers):
     check()
 
 
+def test_long_blanks_get_the_tokens_of_the_whole_text(tokenizers):
+    runs = [blank * 700 for blank in (" ", "\n", " \t", "\u3000\u0085", "\x1c ")]
+    texts = [before + run + after for run in runs for before in ("", "a") for after in ("", "b", "\x1c", "'s")]
+    for tokenizer in tokenizers:
+        found = [ids.tolist() for ids in tokenizer.encode(pa.array(texts))]
+        assert found == tokenizer.encoding().encode_ordinary_batch(texts)
+
+
+def test_unbroken_megabytes_are_encoded_whole(tokenizers):
+    texts = unbroken_texts(2_000_000)
+    encoded = [ids.tolist() for ids in tokenizers[0].encode(pa.array(texts))]
+    assert tokenizers[0].encoding().decode_batch(encoded) == texts
+
+
 def test_a_full_cache_keeps_its_words_and_still_answers_for_others():
     asked = []
 
