@@ -1,15 +1,18 @@
 """The lattice of all ways to cut texts into the pieces of a SentencePiece vocabulary, and its best paths."""
 
-import heapq
+from array import array
+from bisect import insort
 from collections.abc import Iterator
 from itertools import count, pairwise
+from math import inf
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from tenderline.llm.arrays import Ragged, ranges, running_sum, utf8
+from tenderline.llm.arrays import Ragged, ranges, utf8
 
 SPACE_MARK = "▁"
 
@@ -19,6 +22,20 @@ UNKNOWN_PENALTY = 10.0
 # Any normalisation rule, and any squeezing of white space, changes this text.
 PROBE = " A  ﬁ\tＡ é "
 
+# Edges are listed for so many bytes at a time, and only the best few into each byte are kept.
+BLOCK_BYTES = 1 << 15
+
+# Up to this depth, enough texts advance together to make an array operation per byte worth its cost.
+LOCKSTEP_BYTES = 64
+
+
+class Segmentation(NamedTuple):
+    """A path through a lattice: what it loses against the best, its pieces, and the byte each ends at."""
+
+    loss: float
+    pieces: array
+    ends: array
+
 
 def log_probabilities(scores: np.ndarray) -> np.ndarray:
     """The scores of a model's pieces as numbers that can be added along a path.
@@ -60,7 +77,7 @@ class Vocabulary:
         if any(b" " in spelling.lstrip(b" ") for spelling in spellings.values()):
             raise ValueError("the model has pieces that span words")
 
-        ordinary = list(spellings)
+        ordinary, self.longest_piece = list(spellings), max(map(len, spellings.values()))
         self.scores[ordinary] = log_probabilities(self.scores[ordinary])
         self.unknown_score = self.scores[ordinary].min() - UNKNOWN_PENALTY
         surfaces = spellings | {piece: bytes([byte]) for byte, piece in enumerate(self.byte_pieces.tolist())}
@@ -97,59 +114,107 @@ class Vocabulary:
 class Lattice:
     """The lattices of several non-empty texts, after the forward Viterbi pass.
 
-    An edge is a piece from byte `start` up to byte `end`. Its `loss` is how far the best path that
-    ends with it falls short of the best path to the same byte. So a whole path scores its text's
-    `best_scores` less the losses of its edges.
+    An edge is a piece that ends at a byte. Its loss is how far the best path that ends with it falls
+    short of the best path to the same byte. So a whole path scores its text's `best_scores` less the
+    losses of its edges. The `n_best` paths can use only the `n_best` edges into a byte that lose least,
+    the longer first among equals, and only those are kept: 14 bytes each.
     """
 
-    def __init__(self, vocabulary: Vocabulary, texts: pa.Array):
-        self.texts = utf8(texts)
-        self.starts, self.ends, self.pieces, scores = _edges(vocabulary, self.texts)
-        size = len(self.texts.values)
-
-        # All texts advance together, one byte a step. Entry 0 stands for the beginning of each.
-        depths = ranges(0, self.texts.sizes)
-        origins = np.where(depths[self.starts] == 0, 0, self.starts)
-        steps = depths.astype(np.min_scalar_type(depths.max(initial=0)))[self.ends - 1]
-        forward = np.concatenate([[0.0], np.full(size, -np.inf)])
-        for edges in Ragged.of_sizes(steps.argsort(kind="stable"), np.bincount(steps)):
-            np.maximum.at(forward, self.ends[edges], forward[origins[edges]] + scores[edges])
+    def __init__(self, vocabulary: Vocabulary, texts: pa.Array, n_best: int = 2):
+        self.texts, self.n_best = utf8(texts), n_best
+        size, width = len(self.texts.values), min(n_best, vocabulary.longest_piece + 1)
+        self.losses = np.full((size + 1, width), np.inf)
+        self.lengths, self.pieces = (np.zeros((size + 1, width), kind) for kind in (np.uint16, np.int32))
+
+        # Entry 0 stands for the beginning of every text.
+        forward, depths = np.concatenate([[0.0], np.full(size, -np.inf)]), ranges(0, self.texts.sizes)
+        for first in range(0, size, BLOCK_BYTES):
+            starts, ends, pieces, scores = _edges_of_block(vocabulary, self.texts, first)
+            origins = np.where(depths[starts] == 0, 0, starts)
+            _advance(forward, origins, ends, scores, depths[ends - 1])
+            losses = forward[ends] - (forward[origins] + scores)
+            order = np.lexsort((starts, losses, ends))
+            ranks = ranges(0, np.bincount(ends - first))
+            kept = order[ranks < width]
+            cells = ends[kept], ranks[ranks < width]
+            self.losses[cells], self.pieces[cells] = losses[kept], pieces[kept]
+            self.lengths[cells] = ends[kept] - starts[kept]
         self.best_scores = forward[self.texts.bounds[1:]]
-        self.losses = forward[self.ends] - (forward[origins] + scores)
 
     def best_paths(self) -> tuple[Ragged, np.ndarray]:
         """The pieces of each text's best path, and what its second best loses; infinity if it has none.
 
         Among equal paths, the one whose last pieces are longest is the best.
         """
-        size = len(self.texts.values)
-        lossless = np.flatnonzero(self.losses == 0)
-        best_start = np.full(size + 1, size)
-        np.minimum.at(best_start, self.ends[lossless], self.starts[lossless])
-
-        is_on_path = np.zeros(size + 1, bool)
-        beginnings, places = self.texts.bounds[:-1], self.texts.bounds[1:]
-        while len(places):
-            is_on_path[places] = True
-            places = best_start[places]
-            beginnings, places = beginnings[places > beginnings], places[places > beginnings]
-
-        arriving = np.flatnonzero(is_on_path[self.ends])
-        is_taken = self.starts[arriving] == best_start[self.ends[arriving]]
-        taken, passed_over = arriving[is_taken], arriving[~is_taken]
-        piece_ending = np.zeros(size + 1, np.int32)
-        piece_ending[self.ends[taken]] = self.pieces[taken]
-        margins = np.full(len(self.texts), np.inf)
-        np.minimum.at(margins, self.texts.owners[self.starts[passed_over]], self.losses[passed_over])
-        return Ragged(piece_ending[is_on_path], np.cumsum(is_on_path)[self.texts.bounds]), margins
-
-    def ranked_paths(self) -> Iterator[Iterator[tuple[float, list[tuple[int, int]]]]]:
-        """For each text, its paths from best to worst: their loss, and each piece with its first byte."""
-        order = self.ends.argsort(kind="stable")
-        edges = list(zip(*(column[order].tolist() for column in (self.losses, self.starts, self.pieces))))
-        bounds = running_sum(np.bincount(self.ends, minlength=len(self.texts.values) + 1)).tolist()
-        arriving = [edges[first:last] for first, last in pairwise(bounds)]
-        return (_search_backwards(arriving, *span) for span in pairwise(self.texts.bounds.tolist()))
+        is_on_path = np.zeros(len(self.lengths), bool)
+        is_on_path[self.texts.bounds] = True
+        # Each step goes back twice as many pieces as the one before.
+        back = np.arange(len(self.lengths)) - self.lengths[:, 0]
+        while not is_on_path[reached := back[is_on_path]].all():
+            is_on_path[reached] = True
+            back = back[back]
+        is_on_path[0] = False
+        paths = Ragged(self.pieces[is_on_path, 0], np.cumsum(is_on_path)[self.texts.bounds])
+        return paths, np.minimum.reduceat(self.losses[is_on_path, 1], paths.bounds[:-1])
+
+    def ranked_paths(self) -> Iterator[Iterator[Segmentation]]:
+        """For each text, up to `n_best` of its paths from best to worst."""
+        return (self._search_backwards(*span) for span in pairwise(self.texts.bounds.tolist()))
+
+    def _search_backwards(self, beginning: int, end: int) -> Iterator[Segmentation]:
+        """A* from the end of a text to its beginning.
+
+        The heuristic for the part still ahead is its forward Viterbi score, which is exact. Ranking by it
+        plus the score so far is ranking by the losses so far. So the best partial path stays the best as it
+        takes the lossless edges to the beginning, and the frontier needs no more of the detours on its way
+        than paths are still wanted. Ties go to the detour nearest the beginning.
+        """
+        losses, lengths, pieces = (cells.ravel().data for cells in (self.losses, self.lengths, self.pieces))
+        width, arrival = self.losses.shape[1], count()
+        frontier = [(0.0, end, next(arrival), array("q"), 0, [])]
+        for still_wanted in reversed(range(self.n_best)):
+            if not frontier:
+                return
+            lost, place, _, parent, shared_edges, detour = frontier.pop(0)
+            path, affordable = parent[:shared_edges] + array("q", detour), inf if still_wanted else -inf
+            while place > beginning:
+                best = place * width
+                for edge in range(best + 1, best + width):
+                    if losses[edge] == inf or lost + losses[edge] > affordable:
+                        break
+                    entry = lost + losses[edge], place - lengths[edge], next(arrival), path, len(path), [edge]
+                    insort(frontier, entry)
+                    if len(frontier) > still_wanted:
+                        affordable = frontier.pop()[0]
+                path.append(best)
+                place -= lengths[best]
+            ends = array("q", (edge // width - beginning for edge in reversed(path)))
+            yield Segmentation(lost, array("i", (pieces[edge] for edge in reversed(path))), ends)
+
+
+def _advance(
+    forward: np.ndarray, origins: np.ndarray, ends: np.ndarray, scores: np.ndarray, depths: np.ndarray
+) -> None:
+    """Raise the `forward` score at the end of each edge to what the edge reaches, nearer ends first."""
+    steps = np.minimum(depths, LOCKSTEP_BYTES).astype(np.uint8)
+    by_step = Ragged.of_sizes(steps.argsort(kind="stable"), np.bincount(steps, minlength=LOCKSTEP_BYTES + 1))
+    *shallow, deep = by_step
+    for edges in filter(len, shallow):
+        np.maximum.at(forward, ends[edges], forward[origins[edges]] + scores[edges])
+    deep, best = deep[ends[deep].argsort(kind="stable")], forward.data
+    for origin, end, score in zip(origins[deep].data, ends[deep].data, scores[deep].data):
+        if best[origin] + score > best[end]:
+            best[end] = best[origin] + score
+
+
+def _edges_of_block(vocabulary: Vocabulary, texts: Ragged, first: int) -> tuple[np.ndarray, ...]:
+    """The `_edges` whose last byte is one of the `BLOCK_BYTES` from `first` on."""
+    margin = vocabulary.longest_piece + 4
+    low, high = max(0, first - margin), first + BLOCK_BYTES + margin
+    around = Ragged(texts.values[low:high], np.unique(texts.bounds.clip(low, high)) - low)
+    starts, ends, pieces, scores = _edges(vocabulary, around)
+    is_inside = (ends + low > first) & (ends + low <= first + BLOCK_BYTES)
+    return starts[is_inside] + low, ends[is_inside] + low, pieces[is_inside], scores[is_inside]
 
 
 def _edges(vocabulary: Vocabulary, texts: Ragged) -> tuple[np.ndarray, ...]:
@@ -171,27 +236,3 @@ def _edges(vocabulary: Vocabulary, texts: Ragged) -> tuple[np.ndarray, ...]:
         np.concatenate([pieces, vocabulary.byte_pieces[texts.values[loose]]]),
         np.concatenate([vocabulary.scores[pieces], vocabulary.unknown_score * begins_character[loose]]),
     )
-
-
-def _search_backwards(arriving: list[list[tuple]], beginning: int, end: int) -> Iterator[tuple[float, list]]:
-    """A* from the end of a text to its beginning.
-
-    The heuristic for the part still ahead is its forward Viterbi score, which is exact. Ranking by
-    it plus the score so far is ranking by the losses so far, so paths arrive in order and none is
-    begun in vain. Ties go to the path nearest the beginning, which keeps many equal paths from all
-    being explored side by side.
-    """
-    arrival = count()
-    frontier = [(0.0, end, next(arrival), None)]
-    while frontier:
-        lost, place, _, suffix = heapq.heappop(frontier)
-        if place > beginning:
-            for loss, start, piece in arriving[place]:
-                longer = (start - beginning, piece), suffix
-                heapq.heappush(frontier, (lost + loss, start, next(arrival), longer))
-            continue
-        path = []
-        while suffix:
-            step, suffix = suffix
-            path.append(step)
-        yield lost, path

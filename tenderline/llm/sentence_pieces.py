@@ -9,10 +9,11 @@ once for each distinct word. The n best paths can differ from the best in at mos
 whose second choice costs least, so the backward search runs over only those.
 """
 
+from array import array
 from bisect import bisect_right
 from dataclasses import dataclass, field
 from functools import lru_cache, partial
-from itertools import islice
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from tenderline.functions.columns import named
 from tenderline.llm.arrays import Ragged, from_lists, utf8
 from tenderline.llm.frames import id_and_text
-from tenderline.llm.lattice import Lattice, Vocabulary
+from tenderline.llm.lattice import Lattice, Segmentation, Vocabulary
 from tenderline.llm.tasks import Columns, map_slices
 from tenderline.llm.word_cache import TOKENIZER_SLICE_BYTES, WordCache, split_before_spaces
 
@@ -53,7 +54,12 @@ def encode(docs: DataFrame, model: PieceModel, n_best: int = 4) -> DataFrame:
     """One row per row of `docs`, with its `n_best` highest-scoring segmentations.
 
     A character without a piece becomes its bytes. So does a literal "▁", which would otherwise decode
-    as a space. An empty text has no ids, and a null text has null ids; both score 0.
+    as a space. An empty text has no ids, and a null text has null ids; both score 0. Texts and words of
+    any length are encoded whole, in memory that is a fixed multiple of the longest. Repeated rows are
+    encoded alike, no rows give none, and only `doc_id` and `text` are read.
+
+    Of segmentations with equal scores, the best is the one whose last pieces are longest. The others
+    follow by where their last departure from a better one begins, the nearest to the start first.
 
     Returns:
         `doc_id`; the `ids` and `score` of the best segmentation; the next best as `alternatives`, fewer
@@ -134,7 +140,7 @@ def _cheapest(margins: Ragged, count: int) -> Ragged:
     """The places, in order, of up to `count` words of each document whose second choice loses least."""
     chosen = []
     for first, row in zip(margins.bounds.tolist(), margins):
-        places = np.sort(row.argpartition(count)[:count]) if len(row) > count else np.arange(len(row))
+        places = np.sort(row.argsort(kind="stable")[:count])
         chosen.append(first + places[row[places] < np.inf])
     return Ragged.of_sizes(np.concatenate(chosen), [len(places) for places in chosen])
 
@@ -147,22 +153,21 @@ def _runners_up(
     documents = np.flatnonzero(first_ids.sizes)
     joined = Ragged(spelled.values, spelled.bounds[np.unique(first_ids.bounds)])
     alternatives = [[] for _ in scores]
-    for document, paths in zip(documents.tolist(), Lattice(vocabulary, joined.to_binary()).ranked_paths()):
+    lattice = Lattice(vocabulary, joined.to_binary(), n_best)
+    for document, paths in zip(documents.tolist(), lattice.ranked_paths()):
         own = slice(*first_ids.bounds[document : document + 2])
-        word_starts = (spelled.bounds[own] - spelled.bounds[own.start]).tolist()
-        (_, best), *others = [(loss, _by_word(path, word_starts)) for loss, path in islice(paths, n_best)]
-        for loss, other in others:
-            versions = zip(first_ids.values[own].tolist(), best, other)
+        word_bounds = (spelled.bounds[own.start : own.stop + 1] - spelled.bounds[own.start]).tolist()
+        best = _by_word(next(paths), word_bounds)
+        for other in paths:
+            versions = zip(first_ids.values[own].tolist(), best, _by_word(other, word_bounds))
             changes = [(start, len(old), new) for start, old, new in versions if new != old]
-            alternatives[document].append((scores[document] - loss, changes))
+            alternatives[document].append((scores[document] - other.loss, changes))
     return alternatives
 
 
-def _by_word(path: list[tuple[int, int]], word_starts: list[int]) -> list[list[int]]:
-    pieces = [[] for _ in word_starts]
-    for start, piece in path:
-        pieces[bisect_right(word_starts, start) - 1].append(piece)
-    return pieces
+def _by_word(path: Segmentation, word_bounds: list[int]) -> list[array]:
+    firsts = (bisect_right(path.ends, bound) for bound in word_bounds)
+    return [path.pieces[first:end] for first, end in pairwise(firsts)]
 
 
 def _spell(vocabulary: Vocabulary, ids: pa.ListArray) -> pa.Array:

@@ -1,15 +1,18 @@
+import tracemalloc
 from collections import defaultdict
 from math import log
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from tenderline.llm.lattice import log_probabilities
+from tenderline.llm import lattice
+from tenderline.llm.lattice import Lattice, Vocabulary, log_probabilities
 from tenderline.llm.queries import PIECE_MODEL_FILE, vocabulary_path
 from tenderline.llm.sentence_pieces import PieceModel, decode, encode, segmentations
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, by_id, documents, prose, unbroken_texts, with_clashing_columns
 from tests.support import frame, records
 
 N_BEST = 6
@@ -87,6 +90,38 @@ def test_round_trip_of_long_odd_and_repeated_texts(spark, model, n_best):
     assert [row["text"] for _, row in sorted(by_id(decode(encoded, model)).items())] == texts
 
 
+def test_unbroken_texts_are_encoded_whole(spark, model):
+    texts = unbroken_texts(300_000)
+    ranks = segmentations(encode(documents(spark, texts).repartition(5), model, n_best=3))
+    decoded = decode(ranks, model).collect()
+    assert set(decoded) == set(enumerate(texts))
+    # No piece joins two line ends or two of these Chinese characters, so each has one segmentation.
+    assert [decoded.count(row) for row in enumerate(texts)] == [3, 1, 3, 3, 1]
+
+
+def test_the_search_takes_a_small_multiple_of_an_unbroken_text(model, monkeypatch):
+    monkeypatch.setattr(lattice, "BLOCK_BYTES", 512)
+    vocabulary, texts = Vocabulary(model.content), pa.array(["=" * 50_000])
+    tracemalloc.start()
+    (paths,) = map(list, Lattice(vocabulary, texts, 4).ranked_paths())
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(paths) == 4 and peak < 150 * 50_000
+
+
+def test_where_the_blocks_end_changes_no_path(model, monkeypatch):
+    vocabulary, texts = Vocabulary(model.content), pa.array([text[:300] for text in TEXTS if text])
+    whole = [list(paths) for paths in Lattice(vocabulary, texts, N_BEST).ranked_paths()]
+    monkeypatch.setattr(lattice, "BLOCK_BYTES", 7)
+    assert [list(paths) for paths in Lattice(vocabulary, texts, N_BEST).ranked_paths()] == whole
+
+
+def test_equal_alternatives_come_in_the_order_of_the_text(spark, model):
+    alternatives = encode(documents(spark, ["the " * 40]), model).first()["alternatives"]
+    assert len({each["score"] for each in alternatives}) == 1
+    assert [[change["start"] for change in each["changes"]] for each in alternatives] == [[0], [1], [2]]
+
+
 def test_decoding_agrees_with_sentencepiece_and_skips_what_it_cannot_spell(spark, model, processor):
     framed = processor.encode("Hello,  wörld\n🙂", add_bos=True, add_eos=True)
     usual = [framed, [*processor.encode("a"), processor.unk_id(), processor.piece_to_id("<0xFF>")]]
