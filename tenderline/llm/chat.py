@@ -10,11 +10,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderline.functions.columns import named, or_zero
-from tenderline.llm.frames import join_summary, text_or_empty
+from tenderline.functions.columns import named
+from tenderline.llm.frames import text_or_empty
+from tenderline.operators.sequences import in_sequence
+from tenderline.operators.skew import HotKeys, find_hot_keys, lookup
+from tenderline.sources.scratch import materialize
 
 SYSTEM = "system"
 NAMELESS = "unknown"
+TURN_ORDER = ("is_last", "turn", "speaker", "text")
 
 
 @dataclass(frozen=True)
@@ -37,61 +41,78 @@ def rotate_perspectives(
     turns: DataFrame,
     speaker: str = "role",
     template: ChatTemplate = ChatTemplate(),
-    turns_per_part: int = 512,
+    turns_per_segment: int = 2048,
 ) -> DataFrame:
     """One row for each participant of each conversation in `turns`, which has `conv_id`, `turn` and `text`.
 
-    A conversation is cut wherever its turn numbers pass a multiple of `turns_per_part`, so that no row
-    and no task has to hold an endless one, and each part is rendered for those who speak in it. A
-    part that ties in `turn` make twice that long is cut at every turn, and a turn into pieces.
+    Every participant gets the whole dialogue. So that no row or task has to hold an endless one, a
+    rendering of more than `turns_per_segment` turns is returned in numbered segments, whose texts and
+    masks, joined in order, are exactly that rendering. They are not examples of their own.
 
     Turns stand by number, those without one last, and ties by speaker and text. Repeated rows count
     once. A null text is an empty turn, a null or blank speaker is "unknown", and turns without a
-    `conv_id` form one conversation. A part with only system turns has one row with a null perspective.
+    `conv_id` form one conversation. One with only system turns is rendered once, with a null perspective.
+    No turns give no rows, and other columns are ignored.
 
     Returns:
-        `conv_id`, and the `first_turn`, `last_turn`, `piece` and `n_turns` of the part; the participant
-        as `perspective`; the rendered `text`; `turn_mask`, whether each turn is trained on; and
-        `loss_spans`, the characters from `start` up to `end` of those turns' texts and end marks.
+        `conv_id`; the participant as `perspective`; the `segment`, from 0, of `n_segments`, with its
+        `first_turn`, `last_turn` and `n_turns`; the rendered `text`; `turn_mask`, whether each turn is
+        trained on; and `loss_spans`, the characters from `start` up to `end` of those turns' texts and
+        end marks.
     """
     name = F.trim(F.regexp_replace(_escaped(F.col(speaker).cast("string"), template), r"\s+", " "))
     rows = turns.select(
-        "conv_id",
+        F.struct("conv_id").alias("conversation"),
+        F.col("turn").isNull().alias("is_last"),
         F.col("turn").cast("bigint"),
         F.coalesce(F.nullif(name, F.lit("")), F.lit(NAMELESS)).alias("speaker"),
         _escaped(text_or_empty(), template).alias("text"),
     )
-    turn = F.struct(F.col("turn").isNull().alias("is_last"), "turn", "speaker", "text")
-    parts = (
-        _in_parts(rows.distinct(), turns_per_part)
-        .groupBy("conv_id", "stretch", "crowded_turn", "piece")
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    )
-    participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
-    views = parts.select("conv_id", "piece", "turns", F.explode_outer(participants).alias("perspective"))
-    end = F.lit(template.end)
+    sizes = rows.groupBy("conversation").count()
+    long = materialize(sizes.where(F.col("count") > turns_per_segment).drop("count"), "conversations")
+    hot = find_hot_keys(rows, "conversation")
+    views = _whole_views(lookup(rows, long, "conversation", "left_anti", hot))
+    if not long.isEmpty():
+        long_turns = materialize(lookup(rows, long, "conversation", "left_semi", hot).distinct(), "turns")
+        views = views.unionByName(_segmented_views(long_turns, turns_per_segment, hot))
+
+    end, opening = F.lit(template.end), F.when(F.col("segment") > 0, template.separator).otherwise("")
     rendered = F.transform("turns", lambda turn: F.concat(_header(turn, template), turn["text"], end))
     return views.select(
-        "conv_id",
+        "conversation.conv_id",
+        "perspective",
+        "segment",
+        "n_segments",
         *named(first_turn=F.array_min("turns.turn"), last_turn=F.array_max("turns.turn")),
-        "piece",
         F.size("turns").alias("n_turns"),
-        "perspective",
-        F.array_join(rendered, template.separator).alias("text"),
+        F.concat(opening, F.array_join(rendered, template.separator)).alias("text"),
         F.transform("turns", _is_own).alias("turn_mask"),
-        _loss_spans(template).alias("loss_spans"),
+        _loss_spans(F.length(opening), template).alias("loss_spans"),
     )
 
 
-def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add the `stretch` of turn numbers and, where that is crowded, the `crowded_turn` and its `piece`."""
-    stretches = rows.withColumn("stretch", or_zero(F.expr(f"turn DIV {turns_per_part}")))
-    keyed = stretches.withColumn("key", F.struct("conv_id", "stretch"))
-    crowded = keyed.groupBy("key").count().where(F.col("count") > 2 * turns_per_part)
-    counted = join_summary(keyed, crowded, "key", "left")
-    piece = F.pmod(F.xxhash64("speaker", "text"), F.ceil(F.col("count") / turns_per_part))
-    crowded_turn = F.when(F.col("count").isNotNull(), F.col("turn"))
-    return counted.withColumns({"crowded_turn": crowded_turn, "piece": or_zero(piece).cast("int")})
+def _whole_views(rows: DataFrame) -> DataFrame:
+    """The `turns` of each conversation, once for each `perspective`."""
+    participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
+    views = named(segment=F.lit(0), n_segments=F.lit(1), perspective=F.explode_outer(participants))
+    return rows.groupBy("conversation").agg(_ordered_turns()).select("*", *views)
+
+
+def _segmented_views(rows: DataFrame, turns_per_segment: int, hot: HotKeys) -> DataFrame:
+    """Like `_whole_views`, cut by rank. A participant also gets the segments in which they are silent."""
+    ranked = in_sequence(rows, ["conversation"], TURN_ORDER, lambda part, by: by.walk(part, position="rank"), hot)
+    segment = F.expr(f"(rank - 1) DIV {turns_per_segment}").alias("segment")
+    segments = ranked.groupBy("conversation", segment).agg(_ordered_turns())
+
+    lengths = rows.groupBy("conversation").agg(F.ceil(F.count("*") / turns_per_segment).alias("n_segments"))
+    speakers = rows.where(F.col("speaker") != SYSTEM).selectExpr("conversation", "speaker AS perspective")
+    views = lengths.join(speakers.distinct(), "conversation", "left")
+    numbered = views.withColumn("segment", F.explode(F.sequence(F.lit(0), F.col("n_segments") - 1)))
+    return segments.join(numbered.hint("merge"), ["conversation", "segment"])
+
+
+def _ordered_turns() -> Column:
+    return F.sort_array(F.collect_set(F.struct(*TURN_ORDER))).alias("turns")
 
 
 def _escaped(text: Column, template: ChatTemplate) -> Column:
@@ -110,7 +131,7 @@ def _header(turn: Column, template: ChatTemplate) -> Column:
     )
 
 
-def _loss_spans(template: ChatTemplate) -> Column:
+def _loss_spans(offset: Column, template: ChatTemplate) -> Column:
     def advance(state: Column, turn: Column) -> Column:
         start = state["place"] + F.length(_header(turn, template))
         end = start + F.length(turn["text"]) + len(template.end)
@@ -118,5 +139,5 @@ def _loss_spans(template: ChatTemplate) -> Column:
         spans = F.when(_is_own(turn), grown).otherwise(state["spans"])
         return F.struct(named(place=end + len(template.separator), spans=spans))
 
-    nothing = F.struct(named(place=F.lit(0), spans=F.array().cast("array<struct<start: int, end: int>>")))
+    nothing = F.struct(named(place=offset, spans=F.array().cast("array<struct<start: int, end: int>>")))
     return F.aggregate("turns", nothing, advance, lambda state: state["spans"])

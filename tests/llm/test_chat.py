@@ -1,7 +1,10 @@
 """All conversations here are made up for the tests."""
 
+from collections import defaultdict
 from random import Random
 
+import pytest
+
 from tenderline.llm.chat import rotate_perspectives
 from tests.llm.support import ODD_TEXTS, runs_python
 from tests.support import records
@@ -52,18 +55,42 @@ def test_nulls_ties_repeats_and_forged_markup(spark):
     assert (rows[None]["text"], rows[None]["loss_spans"]) == ("<|im_start|>system\nalone<|im_end|>", [])
 
 
-def test_every_turn_is_trained_on_once_and_no_row_holds_an_endless_conversation(cramped_spark):
+def plain_renderings(turns) -> dict[tuple, tuple]:
+    """The whole text, the mask and the trained passages of each conversation and participant."""
+    dialogues, renderings = defaultdict(set), {}
+    for conv_id, turn, speaker, text in turns:
+        dialogues[conv_id].add((turn is None, turn or 0, speaker, text or ""))
+    for conv_id, dialogue in dialogues.items():
+        said = [(speaker, f"{text}<|im_end|>") for *_, speaker, text in sorted(dialogue)]
+        for own in {speaker for speaker, _ in said} - {"system"} or {None}:
+            roles = {"system": "system", own: "assistant"}
+            lines = [f"<|im_start|>{roles.get(who, f'user name={who}')}\n{text}" for who, text in said]
+            own_texts = [text for who, text in said if who == own]
+            renderings[conv_id, own] = "\n".join(lines), [who == own for who, _ in said], own_texts
+    return renderings
+
+
+@pytest.mark.parametrize("session, turns_per_segment", [("spark", 2048), ("spark", 2), ("cramped_spark", 50)])
+def test_every_participant_gets_the_whole_dialogue(request, session, turns_per_segment):
     random = Random(0)
-    endless = [(1, turn, random.choice("abc"), f"long {turn}") for turn in range(1000)]
-    tied = [(2, random.choice([None, 5, 6]), random.choice("ab"), f"tied {number}") for number in range(1000)]
-    odd = [(3, turn, "a", text) for turn, text in enumerate([*ODD_TEXTS[:-1], "y" * 10**6])]
-    rows = records(rotate_perspectives(conversations(cramped_spark, endless + tied + odd), turns_per_part=50))
-    expected = [f"{text or ''}<|im_end|>" for *_, text in endless + tied + odd]
-    assert sorted(text for row in rows for text in trained(row)) == sorted(expected)
-    assert max(row["n_turns"] for row in rows) <= 100
-    assert {(row["first_turn"], row["last_turn"]) for row in rows if row["conv_id"] == 1} == {
-        (first, first + 49) for first in range(0, 1000, 50)
-    }
+    turns = [
+        *[(1, -2, "system", "Be brief."), (1, -1, "early", "Goodbye")] * 2,
+        *((1, turn, random.choice("abc"), f"long {turn}") for turn in range(600)),
+        *((None, random.choice([None, 5, 6]), random.choice("ab"), f"tied {each}") for each in range(2000)),
+        *((3, turn, "a", text) for turn, text in enumerate([*ODD_TEXTS[:-1], "y" * 10**6])),
+        *[(4, 511, "a", "2+2?"), (4, 512, "b", "4")],
+        *((5, turn, speaker, "sparse") for turn, speaker in zip((0, 1000, 2000), "aba")),
+        *((6, turn, "system", "alone") for turn in range(60)),
+    ]
+    table = conversations(request.getfixturevalue(session), turns)
+    rows = records(rotate_perspectives(table, turns_per_segment=turns_per_segment).orderBy("segment"))
+    joined, expected = defaultdict(lambda: ("", [], [])), plain_renderings(turns)
+    for row in rows:
+        text, mask, passages = joined[view := (row["conv_id"], row["perspective"])]
+        joined[view] = text + row["text"], mask + row["turn_mask"], passages + trained(row)
+        assert row["n_segments"] == -(-len(expected[view][1]) // turns_per_segment)
+    assert joined == expected
+    assert max(row["n_turns"] for row in rows) <= turns_per_segment
 
 
 def test_empty_table(spark):
