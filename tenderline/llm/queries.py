@@ -77,6 +77,7 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
         "text_crc32",
         *named(law=F.lit("bytes"), shard=F.col("shard"), slot=F.col("position"), grown_shard=null("int")),
         "virtual_slot",
+        "is_split",
         F.lit(slot_map.version).alias("map_version"),
     )
 

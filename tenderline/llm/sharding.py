@@ -3,20 +3,21 @@
 A document hashes to one of a fixed number of virtual slots, and a small versioned map assigns the
 slots to shards. Rebalancing edits the map, so only the documents of the slots that move are moved.
 
-The hash is that of the text, which keeps equal texts in one shard. A slot that grows too heavy to be
-placed whole is marked as split, and its documents are then hashed over all slots by their ids.
+The hash is that of the text, which keeps equal texts in one shard. The map also names the few groups
+of equal texts that are large: one that shares its slot with another is pinned to a free one, and only
+one that no shard has room for is split, by hashing its documents over all slots by their ids.
 """
 
 import heapq
 from bisect import bisect_left, insort
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tenderline.functions.columns import constant_array, is_in, named
+from tenderline.functions.columns import constant_array, is_in, named, translate
 from tenderline.llm.frames import packed, text_or_empty
 from tenderline.llm.offsets import with_offsets
 from tenderline.sources.scratch import materialize
@@ -24,39 +25,51 @@ from tenderline.sources.sinks import AppendTable, batch_name
 
 VIRTUAL_SLOTS = 4096
 
-# A slot is split when it holds more than this part of an even shard.
-SPLIT_SHARE = 0.5
+# A group of equal texts is large when it holds more than this part of an even shard.
+LARGE_SHARE = 0.1
 
 
 @dataclass(frozen=True)
 class SlotMap:
-    """The shard of every virtual slot, and the slots whose documents are hashed by id."""
+    """The shard of every virtual slot, and by the hash of their text the groups that are placed otherwise."""
 
     version: int
     n_shards: int
     shard_of: tuple[int, ...]
     split: frozenset[int] = frozenset()
+    pinned: dict[int, int] = field(default_factory=dict)
 
     def locate(self, records: DataFrame) -> DataFrame:
-        """Rows of `measure` with their `virtual_slot` and `shard`."""
-        slotted = records.withColumn("virtual_slot", _virtual_slot(len(self.shard_of), self.split))
+        """Rows of `measure` with their `virtual_slot` and `shard`, and whether their group `is_split`."""
+        slots, is_split = F.lit(len(self.shard_of)), is_in(_text_hash(), sorted(self.split))
+        by_text = F.coalesce(translate(_text_hash(), self.pinned, "int"), F.pmod(_text_hash(), slots))
+        slot = F.when(is_split, F.pmod(F.xxhash64("doc_id", "text_crc32"), slots)).otherwise(by_text)
+        slotted = records.withColumns({"is_split": is_split, "virtual_slot": slot.cast("int")})
         return slotted.withColumn("shard", constant_array(self.shard_of, "int")[F.col("virtual_slot")])
 
+    def slots_of(self, text_hash: int) -> range:
+        """The slots that the documents with this text can be in."""
+        slot = self.pinned.get(text_hash, text_hash % len(self.shard_of))
+        return range(len(self.shard_of)) if text_hash in self.split else range(slot, slot + 1)
+
     def moved_slots(self, earlier: "SlotMap") -> list[int]:
         """The slots of the `earlier` map whose documents have to be placed anew."""
-        changed = {slot for slot, shard in enumerate(self.shard_of) if shard != earlier.shard_of[slot]}
-        return sorted(changed | (self.split - earlier.split))
+        moved = {slot for slot, shard in enumerate(self.shard_of) if shard != earlier.shard_of[slot]}
+        for text_hash in {*self.split, *self.pinned, *earlier.split, *earlier.pinned}:
+            if self.slots_of(text_hash) != earlier.slots_of(text_hash):
+                moved.update(earlier.slots_of(text_hash))
+        return sorted(moved)
 
 
 class SlotMapStore:
     """Every version of a slot map. A version appears whole and is never changed."""
 
     COLUMNS = {
-        "virtual_slot": "int",
-        "shard": "int",
-        "is_split": "boolean",
         "n_shards": "int",
-        "bytes": "bigint",
+        "shard_of": "array<int>",
+        "bytes": "array<bigint>",
+        "split": "array<bigint>",
+        "pinned": "map<bigint,int>",
     }
 
     def __init__(self, spark: SparkSession, path: str, virtual_slots: int = VIRTUAL_SLOTS):
@@ -69,45 +82,48 @@ class SlotMapStore:
 
     def load(self, version: int) -> SlotMap:
         """The map with this version number."""
-        slots = self._table.read([batch_name(version)]).toArrow().sort_by("virtual_slot").to_pydict()
-        split = frozenset(np.flatnonzero(slots["is_split"]).tolist())
-        return SlotMap(version, slots["n_shards"][0], tuple(slots["shard"]), split)
+        stored = self._table.read([batch_name(version)]).first()
+        return SlotMap(version, stored.n_shards, tuple(stored.shard_of), frozenset(stored.split), stored.pinned)
 
     def rebalance(self, records: DataFrame, n_shards: int, tolerance: float = 0.01) -> SlotMap:
         """Store and return the next version, which evens out the rows of `measure` over `n_shards`.
 
         Slots stay where the latest version has them, except for those of removed shards, empty ones,
-        and as many as it takes to bring the shards within `tolerance` of each other.
+        and as many as it takes to bring the shards within `tolerance` of each other. Without any rows,
+        the slots are dealt evenly.
         """
         versions = self.versions()
         latest = self.load(versions[-1]) if versions else SlotMap(0, 0, (-1,) * self._virtual_slots)
-        slots, split = len(latest.shard_of), latest.split
-        if not 0 < n_shards <= slots:
-            raise ValueError(f"{slots} virtual slots cannot make {n_shards} shards")
-        loads = _slot_bytes(records, slots, split)
-        heavy = frozenset(np.flatnonzero(loads > SPLIT_SHARE * loads.sum() / n_shards).tolist())
-        if not heavy <= split:
-            split |= heavy
-            loads = _slot_bytes(records, slots, split)
+        if not 0 < n_shards <= len(latest.shard_of):
+            raise ValueError(f"{len(latest.shard_of)} virtual slots cannot make {n_shards} shards")
+        by_text = SlotMap(latest.version + 1, n_shards, latest.shard_of)
+        loads = _slot_bytes(records, by_text)
+        even = loads.sum() / n_shards
+        large = _large_groups(by_text.locate(records), loads, LARGE_SHARE * even)
+        slot_map = _with_large_groups(by_text, large, room=(1 + tolerance) * even)
+        if slot_map != by_text:
+            loads = _slot_bytes(records, slot_map)
 
         shard_of = balance(loads.tolist(), latest.shard_of, n_shards, tolerance)
-        is_split = [slot in split for slot in range(slots)]
-        columns = [range(slots), shard_of, is_split, [n_shards] * slots, loads]
-        rows = self._table.spark.createDataFrame(pa.table(columns, names=list(self.COLUMNS)))
-        self._table.append(batch_name(latest.version + 1), rows.coalesce(1))
-        return SlotMap(latest.version + 1, n_shards, tuple(shard_of), split)
+        pins = constant_array(slot_map.pinned, "bigint"), constant_array(slot_map.pinned.values(), "int")
+        lists = {"shard_of": shard_of, "bytes": loads.tolist(), "split": sorted(slot_map.split)}
+        arrays = {name: constant_array(values, "bigint") for name, values in lists.items()}
+        row = named(n_shards=F.lit(n_shards), pinned=F.map_from_arrays(*pins), **arrays)
+        self._table.append(batch_name(slot_map.version), self._table.spark.range(1, numPartitions=1).select(row))
+        return replace(slot_map, shard_of=tuple(shard_of))
 
 
 def measure(docs: DataFrame) -> DataFrame:
     """One narrow row per row of `docs`: `doc_id`, `size` and `text_crc32`. The texts are read once.
 
-    The size is the UTF-8 bytes of the text and one for its separator. A null text counts as empty.
+    The size is the UTF-8 bytes of the text and one for its separator. A null text counts as empty,
+    and other columns are ignored.
     """
     return materialize(docs.select("doc_id", *_measures()), "sizes")
 
 
 def assign(records: DataFrame, slot_map: SlotMap) -> DataFrame:
-    """Rows of `measure` with their `virtual_slot`, `shard` and gapless `position` in the shard.
+    """Rows of `measure` with the columns of `SlotMap.locate` and a gapless `position` in the shard.
 
     Repeated rows get positions of their own.
     """
@@ -168,14 +184,39 @@ def _measures() -> list[Column]:
     return named(size=F.octet_length(content).cast("bigint") + 1, text_crc32=F.crc32(content))
 
 
-def _virtual_slot(slots: int, split: frozenset[int]) -> Column:
-    by_text = F.pmod(F.xxhash64("text_crc32", "size"), F.lit(slots))
-    by_id = F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(slots))
-    return F.when(is_in(by_text, sorted(split)), by_id).otherwise(by_text).cast("int")
+def _text_hash() -> Column:
+    return F.xxhash64("text_crc32", "size")
 
 
-def _slot_bytes(records: DataFrame, slots: int, split: frozenset[int]) -> np.ndarray:
-    filled = records.groupBy(_virtual_slot(slots, split)).agg(F.sum("size")).toArrow()
-    loads = np.zeros(slots, np.int64)
+def _slot_bytes(records: DataFrame, slot_map: SlotMap) -> np.ndarray:
+    filled = slot_map.locate(records).groupBy("virtual_slot").agg(F.sum("size")).toArrow()
+    loads = np.zeros(len(slot_map.shard_of), np.int64)
     loads[filled[0].to_numpy()] = filled[1].to_numpy()
     return loads
+
+
+def _large_groups(located: DataFrame, loads: np.ndarray, least_bytes: float) -> list[Row]:
+    """The groups above `least_bytes`, largest first. They are few, and lie in slots at least as heavy."""
+    if not (heavy := np.flatnonzero(loads > least_bytes).tolist()):
+        return []
+    sizes = named(bytes=F.sum("size"), is_divisible=F.min("doc_id") < F.max("doc_id"))
+    groups = located.where(is_in("virtual_slot", heavy)).groupBy(_text_hash().alias("text_hash")).agg(*sizes)
+    large = groups.where(F.col("bytes") > least_bytes).collect()
+    return sorted(large, key=lambda group: (-group.bytes, group.text_hash))
+
+
+def _with_large_groups(slot_map: SlotMap, groups: list[Row], room: float) -> SlotMap:
+    """Deal the `groups` to shards of this `room`. Split those left over, and give each other its own slot."""
+    slots, filled = len(slot_map.shard_of), [0] * slot_map.n_shards
+    split, pinned, taken = set(), {}, set()
+    for group in groups:
+        if group.is_divisible and filled[0] + group.bytes > room:
+            split.add(group.text_hash)
+            continue
+        heapq.heapreplace(filled, filled[0] + group.bytes)
+        home = group.text_hash % slots
+        onwards = (slot % slots for slot in range(home, home + slots))
+        taken.add(free := next((slot for slot in onwards if slot not in taken), home))
+        if free != home:
+            pinned[group.text_hash] = free
+    return replace(slot_map, split=frozenset(split), pinned=pinned)

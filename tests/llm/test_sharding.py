@@ -5,7 +5,7 @@ from random import Random
 import pytest
 
 from tenderline.llm.sharding import SlotMapStore, assign, balance, measure, write_shards
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, by_id, documents, prose, spark_hash, with_clashing_columns
 from tests.support import records
 
 HOT_TEXT = prose(Random(0), 50)
@@ -37,6 +37,26 @@ def test_shards_are_even_and_gapless_although_one_text_is_a_third(spark, sizes,
     assert {text for text, shards in homes.items() if shards > 1} == {HOT_TEXT}
 
 
+@pytest.mark.parametrize(
+    "copies, n_split", [([6000], 1), ([2500], 0), ([6000, 5900, 5800, 5700, 5600], 1), ([1000] * 24, 0)]
+)
+def test_only_groups_without_room_are_split_and_the_map_places_every_row(spark, tmp_path, copies, n_split):
+    texts = [f"pair {number:05d}" for number in range(6000)] * 2
+    texts += [f"large {number:04d}" for number, count in enumerate(copies) for _ in range(count)]
+    sizes, store = measure(documents(spark, texts)), SlotMapStore(spark, str(tmp_path), virtual_slots=128)
+    slot_map = store.rebalance(sizes, 4)
+    rows = records(slot_map.locate(sizes).orderBy("doc_id"))
+    homes = Counter(text for text, _ in {(text, row["shard"]) for text, row in zip(texts, rows)})
+    scattered = {text for text, shards in homes.items() if shards > 1}
+    assert scattered == {text for text, row in zip(texts, rows) if row["is_split"]}
+    assert len(scattered) == n_split and spread(rows) < 1.03
+    assert store.load(1) == slot_map and (len(copies) < 24 or slot_map.pinned)
+    for doc_id, (text, row) in enumerate(zip(texts, rows)):
+        crc = zlib.crc32(text.encode())
+        key = spark_hash(doc_id, crc) if text in scattered else spark_hash(crc, len(text) + 1)
+        assert row["shard"] == slot_map.shard_of[slot_map.pinned.get(key, key % 128)]
+
+
 def test_rebalancing_moves_little_and_keeps_every_version(spark, sizes, tmp_path):
     maps = [SlotMapStore(spark, str(tmp_path)).rebalance(sizes, shards) for shards in (8, 8, 9, 7)]
     store = SlotMapStore(spark, str(tmp_path))
