@@ -20,17 +20,21 @@ from tenderline.sources.scratch import materialize
 
 BLOCK_BYTES = 8 << 20
 
+# An item with fewer words, such as the answer "True", turns up in clean texts by chance.
+MIN_EVIDENCE_WORDS = 8
+
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """One row per `doc_id` and quoted `item_id`, with the word `edits` of the closest passage found.
+    """One row per `doc_id` and quoted `item_id`, with its `item_words` and the closest passage's `edits`.
 
     `benchmark` has an `item_id` and a `text`. Words compare without regard to case, punctuation or
     Unicode form, and in scripts without spaces each character is a word. Bytes that are no UTF-8 part
     words. Every match is confirmed by its exact edit distance. Null and wordless texts, on either side,
     match nothing. Items with one text count as the one with the lowest id, and rows that share a
-    `doc_id`, or have none, as one document.
+    `doc_id`, or have none, as one document. Texts are searched whole, other columns are ignored, and an
+    empty table on either side gives no rows. Items of any length are listed, however short.
 
     Args:
         block_bytes: About how much benchmark text is indexed at once. The index is ten times as large.
@@ -41,27 +45,37 @@ def find_leaks(
     block_of_item = F.pmod(F.xxhash64("text"), F.lit(blocks))
     texts = _well_formed(id_and_text(docs))
     found = [_search(texts, items.where(block_of_item == block), tolerance) for block in range(blocks)]
-    return union_all(found).groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
+    closest = named(edits=F.min("edits"), item_words=F.max("item_words"))
+    return union_all(found).groupBy("doc_id", "item_id").agg(*closest)
+
 
+def flag_documents(docs: DataFrame, leaks: DataFrame, min_words: int = MIN_EVIDENCE_WORDS) -> DataFrame:
+    """One row per row of `docs`: whether it is `contaminated`, by `n_items`, and its closest item.
 
-def flag_documents(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """One row per row of `docs`: whether it is `contaminated`, by `n_items`, and its closest item."""
-    closest = F.min(F.struct("edits", "item_id"))
-    by_document = leaks.groupBy(F.col("doc_id").alias("leaking_id"))
-    summaries = by_document.agg(*named(n_items=F.count("*"), closest=closest))
+    Items of fewer than `min_words` are no evidence. They are counted as `n_short_items`, and are the
+    closest item only of a document that quotes no other. Ties go to the lowest `item_id`.
+    """
+    is_short = F.col("item_words") < min_words
+    summaries = leaks.groupBy(F.col("doc_id").alias("leaking_id")).agg(
+        *named(n_items=F.count_if(~is_short), n_short_items=F.count_if(is_short)),
+        F.min(F.struct(is_short, "edits", "item_id", "item_words")).alias("closest"),
+    )
     flagged = docs.select("doc_id").join(summaries, F.col("doc_id").eqNullSafe(F.col("leaking_id")), "left")
+    n_items = or_zero("n_items")
     return flagged.select(
         "doc_id",
-        *named(contaminated=F.col("n_items").isNotNull(), n_items=or_zero("n_items")),
+        *named(contaminated=n_items > 0, n_items=n_items, n_short_items=or_zero("n_short_items")),
         "closest.item_id",
         "closest.edits",
+        "closest.item_words",
     )
 
 
-def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
+def drop_contaminated(docs: DataFrame, leaks: DataFrame, min_words: int = MIN_EVIDENCE_WORDS) -> DataFrame:
     """The rows of `docs`, with all their columns, that `flag_documents` finds clean."""
-    clean = sift(docs, KeySet(leaks.select("doc_id")).exclude)
-    return clean if leaks.where("doc_id IS NULL").isEmpty() else clean.where("doc_id IS NOT NULL")
+    evidence = leaks.where(F.col("item_words") >= min_words)
+    clean = sift(docs, KeySet(evidence.select("doc_id")).exclude)
+    return clean if evidence.where("doc_id IS NULL").isEmpty() else clean.where("doc_id IS NOT NULL")
 
 
 def _well_formed(rows: DataFrame) -> DataFrame:
@@ -76,9 +90,9 @@ def _search(texts: DataFrame, block: DataFrame, tolerance: Tolerance) -> DataFra
     def search(batch: pa.RecordBatch) -> Columns:
         index, item_ids = shared.value
         rows, found, edits = index.search(batch["text"])
-        return batch["doc_id"].take(rows), item_ids.take(found), edits
+        return batch["doc_id"].take(rows), item_ids.take(found), edits, index.items.sizes[found]
 
-    schema = f"doc_id bigint, item_id {dict(block.dtypes)['item_id']}, edits int"
+    schema = f"doc_id bigint, item_id {dict(block.dtypes)['item_id']}, edits int, item_words int"
     leaks = materialize(map_slices(texts, search, schema, slice_bytes=2 << 20), "leaks")
     shared.destroy()
     return leaks

@@ -96,10 +96,34 @@ def test_planted_passages_are_found_and_near_misses_are_not(spark, block_bytes):
     ]
     docs = documents(spark, texts).coalesce(1)
     leaks = find_leaks(docs, benchmark(spark, [*items, items[0], None, "", "?!"]), block_bytes=block_bytes)
-    assert sorted(leaks.collect()) == [(0, 0, 0), (1, 1, 0), (2, 0, 0), (2, 2, 2)]
+    assert sorted(leaks.collect()) == [(0, 0, 0, 30), (1, 1, 0, 30), (2, 0, 0, 30), (2, 2, 2, 30)]
     flags = by_id(flag_documents(docs, leaks))
     assert [doc_id for doc_id in range(len(texts)) if flags[doc_id]["contaminated"]] == [0, 1, 2]
-    assert flags[2] == {"doc_id": 2, "contaminated": True, "n_items": 2, "item_id": 0, "edits": 0}
+    closest = {"item_id": 0, "edits": 0, "item_words": 30}
+    assert flags[2] == {"doc_id": 2, "contaminated": True, "n_items": 2, "n_short_items": 0} | closest
+
+
+def test_leaks_equal_aligning_every_document_with_every_item(spark):
+    random = Random(5)
+    items = [prose(random, words) for words in range(8, 44, 3)]
+    quotes = [edited(random, item, edits) for item in items for edits in range(len(item.split()) // 2)]
+    texts = [f"{prose(random, 15)} {quote} {prose(random, 15)}" for quote in quotes]
+    aligned = [
+        (doc_id, item_id, plain_distance(item.split(), text.split()), len(item.split()))
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+    ]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, items), Tolerance(target_recall=0.999))
+    assert sorted(leaks.collect()) == [pair for pair in aligned if 5 * pair[2] <= pair[3]]
+
+
+def test_short_items_are_reported_but_condemn_no_document(spark):
+    item = prose(Random(6), 20)
+    docs = documents(spark, ["This is true of most texts.", f"true {item.replace(' ', ' odd ', 1)}"])
+    leaks = find_leaks(docs, benchmark(spark, ["True", item]))
+    flags = sorted(flag_documents(docs, leaks).collect())
+    assert flags == [(0, False, 0, 1, 0, 0, 1), (1, True, 1, 1, 1, 1, 20)]
+    assert list(by_id(drop_contaminated(docs, leaks))) == [0]
 
 
 @pytest.mark.parametrize(
@@ -119,7 +143,7 @@ def test_case_typography_and_missing_spaces_hide_no_quotation(item, quoted):
 def test_bytes_that_are_no_utf8_only_part_words(spark):
     # The text is corrupted on purpose.
     docs = spark.sql("SELECT 1 AS doc_id, concat('what is', string(X'FF'), 'the answer') AS text")
-    assert find_leaks(docs, benchmark(spark, ["What is the answer?"])).collect() == [(1, 0, 0)]
+    assert find_leaks(docs, benchmark(spark, ["What is the answer?"])).collect() == [(1, 0, 0, 4)]
 
 
 def test_filter_handles_repeated_rows_null_ids_and_extra_columns(spark):
