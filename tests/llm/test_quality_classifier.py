@@ -1,3 +1,5 @@
+from collections import defaultdict
+from math import exp, log1p
 from random import Random
 
 import numpy as np
@@ -5,11 +7,12 @@ import pyarrow as pa
 import pytest
 
 from tenderline.llm import quality_classifier
+from tenderline.llm.arrays import hash_words
 from tenderline.llm.network import Training, fit_network, fit_temperature
 from tenderline.llm.quality_classifier import QualityModel, fit_quality_model
 from tenderline.llm.queries import quality_scores, read_table
-from tenderline.llm.word_vectors import fit_word_vectors, pool
-from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
+from tenderline.llm.word_vectors import WORDS, VectorShape, fit_word_vectors, pool
+from tests.llm.support import ODD_TEXTS, documents, prose, split_mix, with_clashing_columns, words_of
 from tests.support import records
 
 BRIEF = Training(steps=300)
@@ -19,6 +22,47 @@ def labels(spark, rows):
     return spark.createDataFrame(rows, "doc_id bigint, label int")
 
 
+def plain_features(texts: list[str], shape: VectorShape) -> list[list[float]]:
+    """Random indexing and pooling, one word at a time."""
+    hashes = [[int(hash_words(pa.array([word]), WORDS).values[0]) for word in words_of(text)] for text in texts]
+    rows = [[(word >> 32) * shape.rows >> 32 for word in words] for words in hashes]
+    sums = defaultdict(lambda: np.zeros(shape.dimensions))
+    for words, own_rows in zip(hashes, rows):
+        for place, row in enumerate(own_rows):
+            near = range(len(words))[max(0, place - shape.window) : place + shape.window + 1]
+            for other in {*near} - {place}:
+                draws = split_mix(words[other]) >> (0 if other > place else 32)
+                sums[row][draws % 2**16 * shape.dimensions >> 16] += 1
+                sums[row][(draws >> 16) % 2**16 * shape.dimensions >> 16] -= 1
+    directions = {row: total / np.linalg.norm(total) for row, total in sums.items() if total.any()}
+    centre = sum(directions.values()) / len(directions)
+    vectors = {row: (each - centre) / np.linalg.norm(each - centre) for row, each in directions.items()}
+
+    def pooled(own_rows: list[int]) -> list[float]:
+        own = np.array([vectors.get(row, 0 * centre) for row in own_rows])
+        stammer = sum(left @ right for left, right in zip(own, own[1:])) / len(own)
+        return [*own.mean(0), *own.std(0), np.linalg.norm(own.mean(0)), stammer, log1p(len(own))]
+
+    return list(map(pooled, rows))
+
+
+def test_scores_equal_indexing_pooling_and_scoring_in_plain_python(spark):
+    texts, shape = [prose(Random(words), words) for words in (*range(5, 45), 9000)], VectorShape(512, 16)
+    docs = documents(spark, texts).repartition(3)
+    model = fit_quality_model(docs, labels(spark, [(own, own // 20) for own in range(40)]), shape, BRIEF)
+    features, network = plain_features(texts, shape), model.network
+    assert pool(pa.array(texts), model.vectors) == pytest.approx(np.array(features), abs=1e-4)
+
+    def plain_score(inputs: list[float]) -> float:
+        scaled = [(value - centre) / scale for value, centre, scale in zip(inputs, network.centre, network.scale)]
+        units = zip(network.hidden_weights.T, network.hidden_bias, network.output_weights)
+        logit = sum(out * max(0, weights @ scaled + bias) for weights, bias, out in units)
+        return 1 / (1 + exp(-(logit + network.output_bias.item()) / network.temperature))
+
+    scores = [score for _, score in sorted(model.score(docs).collect())]
+    assert scores == pytest.approx(list(map(plain_score, features)), abs=1e-3)
+
+
 def test_words_with_the_same_neighbours_get_the_same_vector_however_partitioned(spark):
     texts = [prose(Random(seed), 50) for seed in range(30)]
     docs = documents(spark, [*texts, "my old cat eats fish", "my old dog eats fish", *ODD_TEXTS])

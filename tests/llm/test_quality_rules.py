@@ -1,6 +1,8 @@
 from collections import Counter
-from math import log2, sqrt
+from math import log, log2, sqrt
 from random import Random
+from statistics import median
+from unicodedata import category
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +74,46 @@ def test_distance(spark, left, right, distance):
     assert found == pytest.approx(distance)
 
 
+def plain_classes(text: str) -> list[float]:
+    def kind(character: str) -> int:
+        named = category(character)
+        is_blank = named[0] == "Z" or character in "\t\n\v\f\r"
+        is_prose_mark = character in ".,;:!?'\"()" or named in ("Pd", "Pi", "Pf")
+        is_small = named in ("Ll", "Lo", "Lm") or named[0] == "M"
+        return [is_small, is_blank, is_prose_mark, named in ("Lu", "Lt"), named[0] == "N", True].index(True)
+
+    counts = Counter(map(kind, text))
+    return [counts[place] / len(text) for place in range(6)]
+
+
+def plain_distance(left: list[float], right: list[float]) -> float:
+    shares = [(p / sum(left), q / sum(right)) for p, q in zip(left, right)]
+    return sqrt(abs(sum(own * log2(2 * own / sum(pair)) for pair in shares for own in pair if own) / 2))
+
+
+def test_references_distances_and_verdicts_equal_plain_python(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    docs, found = read_table(spark, folder, "documents").collect(), by_id(quality_verdicts(spark, folder))
+    for lang in {doc.lang for doc in docs}:
+        texts = {doc.doc_id: doc.text for doc in docs if doc.lang == lang}
+        seen = Counter(word for text in texts.values() for word in words_of(text))
+        common = sorted(seen, key=lambda word: (-seen[word], word.encode()))[:16]
+        classes = {doc_id: plain_classes(text) for doc_id, text in texts.items()}
+        typical = [median(round(1000 * share) for share in shares) for shares in zip(*classes.values())]
+
+        def histogram(counts: Counter, common=common) -> list[int]:
+            return [*(counts[word] for word in common), counts.total() - sum(counts[word] for word in common)]
+
+        for doc_id, text in texts.items():
+            n_words, *_, n_repeated = plain_counts(text)
+            by_class = plain_distance(classes[doc_id], typical) if len(text) >= 200 else None
+            by_word = plain_distance(histogram(Counter(words_of(text))), histogram(seen))
+            is_usual = (by_class or 0) <= 0.3 and by_word**2 <= 0.3**2 + 2 / log(2) / n_words
+            kept = n_words >= 50 and 2 * n_repeated <= n_words and is_usual
+            measured = [found[doc_id][name] for name in ("class_distance", "word_distance", "kept")]
+            assert measured == pytest.approx([by_class, by_word if n_words >= 50 else None, kept])
+
+
 def test_each_histogram_rejects_its_kind_of_junk(spark, references):
     random = Random(2)
     # Made-up junk of four kinds, after two good texts.

@@ -1,5 +1,7 @@
+import struct
 import zlib
 from collections import Counter
+from hashlib import sha512
 from random import Random
 
 import numpy as np
@@ -8,7 +10,7 @@ import pytest
 from tenderline.llm.feistel import FeistelPermutation
 from tenderline.llm.training_order import read_index, read_sequences, write_training_order
 from tenderline.sources.sinks import AppendTable
-from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, documents, prose, spark_hash, split_mix, with_clashing_columns
 from tests.support import records
 
 TEXTS = [*ODD_TEXTS, "twice", "twice", *(prose(Random(words), words) for words in (*range(40), 3000))]
@@ -60,6 +62,29 @@ def test_the_shards_decode_to_exactly_the_documents(written, tokenizers):
     assert Counter(texts) == Counter(text or "" for text in TEXTS)
 
 
+def plain_slot(sequence: int, size: int, key: str) -> int:
+    side = next(2**bits for bits in range(1, 33) if 4**bits >= size)
+    left, right = divmod(sequence, side)
+    for round_key in struct.unpack("<8Q", sha512(key.encode()).digest()):
+        left, right = right, left ^ split_mix(right ^ round_key) % side
+    landed = right * side + left
+    return landed if landed < size else plain_slot(landed, size, key)
+
+
+def test_the_shards_equal_packing_and_permuting_in_plain_python(written, tokenizers):
+    encode, end = tokenizers[0].encoding().encode_ordinary, tokenizers[0].end_of_text
+
+    def place(row: tuple) -> tuple[int, int]:
+        return spark_hash(spark_hash(*row), row[0]) % 2**16, spark_hash(*row)
+
+    in_order = sorted(zip(IDS, TEXTS), key=place)
+    stream = [token for _, text in in_order for token in (*encode(text or ""), end)]
+    stream += [end] * (-len(stream) % 32)
+    sequences = [struct.pack("<32H", *stream[start : start + 32]) for start in range(0, len(stream), 32)]
+    slots = {plain_slot(number, len(sequences), "seed"): packed for number, packed in enumerate(sequences)}
+    assert b"".join(shard_bytes(written[0])) == b"".join(slots[slot] for slot in range(len(sequences)))
+
+
 def test_the_index_locates_every_slot_at_a_fixed_stride(spark, written):
     folder, layout = written
     shards, index = shard_bytes(folder), records(read_index(spark, str(folder)).orderBy("slot"))
