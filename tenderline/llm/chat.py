@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tenderline.functions.columns import named
 from tenderline.llm.frames import text_or_empty
-from tenderline.operators.sequences import in_sequence
+from tenderline.operators.sequences import Sequencer, in_sequence
 from tenderline.operators.skew import HotKeys, find_hot_keys, lookup
 from tenderline.sources.scratch import materialize
 
@@ -100,7 +100,11 @@ def _whole_views(rows: DataFrame) -> DataFrame:
 
 def _segmented_views(rows: DataFrame, turns_per_segment: int, hot: HotKeys) -> DataFrame:
     """Like `_whole_views`, cut by rank. A participant also gets the segments in which they are silent."""
-    ranked = in_sequence(rows, ["conversation"], TURN_ORDER, lambda part, by: by.walk(part, position="rank"), hot)
+
+    def with_ranks(part: DataFrame, sequencer: Sequencer) -> DataFrame:
+        return sequencer.walk(part, position="rank")
+
+    ranked = in_sequence(rows, ["conversation"], TURN_ORDER, with_ranks, hot)
     segment = F.expr(f"(rank - 1) DIV {turns_per_segment}").alias("segment")
     segments = ranked.groupBy("conversation", segment).agg(_ordered_turns())
 

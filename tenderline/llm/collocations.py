@@ -151,7 +151,8 @@ def _bars(tree: DataFrame, top: int, further: int) -> DataFrame:
         F.max(F.when(F.col("is_open"), F.col("bound"))).alias("open_bound"),
     )
     at_least = F.sum("phrases").over(Window.partitionBy("lang").orderBy(F.desc("score")))
-    bar, lower_bar = (or_zero(F.max(F.when(F.col("rank") >= rank, F.col("score")))) for rank in (top, further))
+    scores = (F.when(F.col("rank") >= rank, F.col("score")) for rank in (top, further))
+    bar, lower_bar = (or_zero(F.max(score)) for score in scores)
     bars = named(bar=bar, lower_bar=lower_bar, best_open_bound=F.max("open_bound"))
     return steps.withColumn("rank", at_least).groupBy("lang").agg(*bars)
 

@@ -43,7 +43,8 @@ def fingerprint_texts(
         compared = [column for other in theirs for column in (other, *compare(own, other))]
         return pc.utf8_length(batch.column(0)), own, *compared
 
-    added = [f"{name}_fingerprint string, {name}_likeness double, {name}_passages {PASSAGES}" for name in others]
+    kinds = ("fingerprint string", "likeness double", f"passages {PASSAGES}")
+    added = [f"{name}_{kind}" for name in others for kind in kinds]
     schema = ", ".join(["n_chars bigint, fingerprint string", *added])
     return map_beside(rows, keep, [valid_text(name) for name in ("text", *others)], work, schema)
 

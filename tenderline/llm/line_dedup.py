@@ -50,13 +50,16 @@ def dedup_lines(docs: DataFrame, length: RunLength = RunLength()) -> DataFrame:
     )
 
 
-def drop_repeated_lines(docs: DataFrame, length: RunLength = RunLength()) -> DataFrame:
-    """`docs` with all their columns and the texts of `dedup_lines`. Those that lose every word go."""
+def drop_repeated_lines(
+    docs: DataFrame, length: RunLength = RunLength(), min_words_left: int = 1
+) -> DataFrame:
+    """`docs` with all their columns and the texts of `dedup_lines`. Those cut below `min_words_left` go."""
     # The packed row leaves its text behind, which would otherwise be shuffled twice.
     rows = packed(docs, "doc_id", "text").withColumn("row", _with_text(F.lit("")))
     marked = _with_repeated_lines(rows, length)
     rewritten = marked.select("row", "repeated_lines", F.explode(F.array(_remaining_text())).alias("text"))
-    left = rewritten.where(F.col("repeated_lines").isNull() | F.col("text").rlike(WORD))
+    is_long_enough = F.col("text").rlike(rf"^(?>\s*{WORD}){{{min_words_left}}}")
+    left = rewritten.where(F.col("repeated_lines").isNull() | is_long_enough)
     return left.select(_with_text(F.col("text")).alias("row")).select("row.*")
 
 

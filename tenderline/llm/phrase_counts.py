@@ -118,7 +118,8 @@ def count_pairs(texts: DataFrame, frequent_words: PhraseFilter, min_count: int)
     shared = texts.sparkSession.sparkContext.broadcast(frequent_words)
 
     def choose(words: Words) -> Iterator[tuple[np.ndarray, int]]:
-        starts, is_frequent = words.phrase_starts(2), shared.value.has(words.hashes(words.phrase_starts(1), 1))
+        is_frequent = shared.value.has(words.hashes(words.phrase_starts(1), 1))
+        starts = words.phrase_starts(2)
         yield starts[is_frequent[starts] & is_frequent[starts + 1]], 2
 
     pairs = materialize(_counted(texts, choose).where(F.col("count") >= min_count), "pairs")
@@ -127,7 +128,11 @@ def count_pairs(texts: DataFrame, frequent_words: PhraseFilter, min_count: int)
 
 
 def count_extensions(
-    texts: DataFrame, stems: PhraseFilter, sizes: Collection[int], frequent_pairs: PhraseFilter, min_count: int
+    texts: DataFrame,
+    stems: PhraseFilter,
+    sizes: Collection[int],
+    frequent_pairs: PhraseFilter,
+    min_count: int,
 ) -> DataFrame:
     """The `count` of every `phrase` that reaches `min_count` and adds a word to either end of a stem.
 

@@ -13,7 +13,6 @@ from bisect import bisect_left, insort
 from dataclasses import dataclass, field, replace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,8 +81,8 @@ class SlotMapStore:
 
     def load(self, version: int) -> SlotMap:
         """The map with this version number."""
-        stored = self._table.read([batch_name(version)]).first()
-        return SlotMap(version, stored.n_shards, tuple(stored.shard_of), frozenset(stored.split), stored.pinned)
+        row = self._table.read([batch_name(version)]).first()
+        return SlotMap(version, row.n_shards, tuple(row.shard_of), frozenset(row.split), row.pinned)
 
     def rebalance(self, records: DataFrame, n_shards: int, tolerance: float = 0.01) -> SlotMap:
         """Store and return the next version, which evens out the rows of `measure` over `n_shards`.
@@ -109,7 +108,8 @@ class SlotMapStore:
         lists = {"shard_of": shard_of, "bytes": loads.tolist(), "split": sorted(slot_map.split)}
         arrays = {name: constant_array(values, "bigint") for name, values in lists.items()}
         row = named(n_shards=F.lit(n_shards), pinned=F.map_from_arrays(*pins), **arrays)
-        self._table.append(batch_name(slot_map.version), self._table.spark.range(1, numPartitions=1).select(row))
+        one_row = self._table.spark.range(1, numPartitions=1)
+        self._table.append(batch_name(slot_map.version), one_row.select(row))
         return replace(slot_map, shard_of=tuple(shard_of))
 
 

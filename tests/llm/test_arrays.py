@@ -1,5 +1,7 @@
 """The whole-batch text routines agree with doing one text at a time."""
 
+from itertools import product
+
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -38,7 +40,7 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizers):
 
 def test_long_blanks_get_the_tokens_of_the_whole_text(tokenizers):
     runs = [blank * 700 for blank in (" ", "\n", " \t", "\u3000\u0085", "\x1c ")]
-    texts = [before + run + after for run in runs for before in ("", "a") for after in ("", "b", "\x1c", "'s")]
+    texts = ["".join(parts) for parts in product(("", "a"), runs, ("", "b", "\x1c", "'s"))]
     for tokenizer in tokenizers:
         found = [ids.tolist() for ids in tokenizer.encode(pa.array(texts))]
         assert found == tokenizer.encoding().encode_ordinary_batch(texts)

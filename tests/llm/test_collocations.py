@@ -1,5 +1,6 @@
 import re
 from collections import Counter, defaultdict
+from functools import partial
 from random import Random
 
 import pytest
@@ -77,7 +78,7 @@ SEARCHES = [
 @pytest.fixture(scope="module")
 def results(selected_cases, spark):
     searches = [case["search"] for case in selected_cases]
-    return side_by_side({search: lambda search=search: mined(spark, corpus(0), search) for search in searches})
+    return side_by_side({search: partial(mined, spark, corpus(0), search) for search in searches})
 
 
 @pytest.mark.parametrize("search", SEARCHES, ids=str)

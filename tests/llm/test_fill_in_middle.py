@@ -80,7 +80,8 @@ def test_a_cut_opens_one_frame_and_the_frames_are_a_zstandard_stream(spark):
 
 def test_null_ids_repeated_rows_and_bytes_that_are_no_utf8(spark):
     # The last text is corrupted on purpose.
-    docs = spark.sql("VALUES (NULL, 'a b'), (-5, 'c d e'), (-5, 'c d e'), (9, string(X'61FF')) t(doc_id, text)")
+    rows = "(NULL, 'a b'), (-5, 'c d e'), (-5, 'c d e'), (9, string(X'61FF'))"
+    docs = spark.sql(f"VALUES {rows} docs (doc_id, text)")
     examples = rearrange(compress_texts(docs, SENTINELS), Infilling(percent=100))
     nameless, first, second, corrupted = records(digests(examples).orderBy("doc_id"))
     assert (nameless["form"], nameless["n_units"]) == ("plain", 3)

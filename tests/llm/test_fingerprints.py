@@ -68,7 +68,8 @@ def test_a_passage_of_the_guaranteed_length_is_found_wherever_it_stands():
     quotes = [prose(random, 40)[: 2 * syncmers.k - syncmers.s - 1] for _ in range(300)]
     shifts = [random.randrange(100) for _ in quotes]
     _, passages = compared(quotes, ["#" * shift + quote + "%" * 9 for quote, shift in zip(quotes, shifts)])
-    assert [{each["other_start"] - each["start"] for each in own} for own in passages] == [{s} for s in shifts]
+    found = [{each["other_start"] - each["start"] for each in own} for own in passages]
+    assert found == [{shift} for shift in shifts]
 
 
 def test_likeness_follows_the_share_that_is_kept():

@@ -18,13 +18,14 @@ TEXTS = {
     1: f"{CLEAN[1]}\n{FOOTER}",
     **dict(enumerate([prose(RANDOM, 150).upper(), *ODD_TEXTS], start=100)),
     200: CLEAN[2],
+    201: f"{CLEAN[2]}\n{prose(RANDOM, 49)}",
     300: f"{CLEAN[3]} and one more",
     400: f"{prose(RANDOM, 100)} {ITEM.replace(' ', ' changed ', 2)} {prose(RANDOM, 100)}",
     None: prose(RANDOM, 150),
 }
 REMOVED = {
     "quality_rules": set(range(100, 101 + len(ODD_TEXTS))),
-    "line_dedup": {200},
+    "line_dedup": {200, 201},
     "near_dedup": {300},
     "decontamination": {400},
 }
@@ -72,5 +73,17 @@ def test_a_second_run_repeats_no_stage(spark, finished, monkeypatch):
     assert corpus_pipeline.run(spark, folder, output).inputFiles() == result.inputFiles()
 
 
+def test_an_output_that_was_begun_with_other_input_is_refused(spark, finished, tmp_path):
+    with pytest.raises(FileExistsError, match="other documents"):
+        corpus_pipeline.run(spark, write_tables(spark, tmp_path, [(1, CLEAN[1])]), finished[1])
+
+
+def test_a_missing_vocabulary_is_reported_before_any_stage(spark, finished, tmp_path, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(FileNotFoundError, match="set TOKENIZER_DIR"):
+        corpus_pipeline.run(spark, finished[0], str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
 def test_empty_table(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).collect() == []

@@ -24,7 +24,7 @@ def labels(spark, rows):
 
 def plain_features(texts: list[str], shape: VectorShape) -> list[list[float]]:
     """Random indexing and pooling, one word at a time."""
-    hashes = [[int(hash_words(pa.array([word]), WORDS).values[0]) for word in words_of(text)] for text in texts]
+    hashes = [hash_words(pa.array(words_of(text)), WORDS).values.tolist() for text in texts]
     rows = [[(word >> 32) * shape.rows >> 32 for word in words] for words in hashes]
     sums = defaultdict(lambda: np.zeros(shape.dimensions))
     for words, own_rows in zip(hashes, rows):
@@ -54,7 +54,7 @@ def test_scores_equal_indexing_pooling_and_scoring_in_plain_python(spark):
     assert pool(pa.array(texts), model.vectors) == pytest.approx(np.array(features), abs=1e-4)
 
     def plain_score(inputs: list[float]) -> float:
-        scaled = [(value - centre) / scale for value, centre, scale in zip(inputs, network.centre, network.scale)]
+        scaled = (inputs - network.centre) / network.scale
         units = zip(network.hidden_weights.T, network.hidden_bias, network.output_weights)
         logit = sum(out * max(0, weights @ scaled + bias) for weights, bias, out in units)
         return 1 / (1 + exp(-(logit + network.output_bias.item()) / network.temperature))

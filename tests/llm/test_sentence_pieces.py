@@ -60,7 +60,7 @@ def test_scores_equal_keeping_the_n_best_at_every_character(ranked, processor, z
         assert [row["score"] for row in ranked[text]] == best[-1]
 
 
-def test_segmentations_are_distinct_score_as_stated_and_decode_in_sentencepiece(ranked, processor, zipf_scores):
+def test_paths_are_distinct_score_as_stated_and_decode_in_sentencepiece(ranked, processor, zipf_scores):
     for text in filter(None, TEXTS):
         assert len({tuple(row["ids"]) for row in ranked[text]}) == len(ranked[text])
         for row in ranked[text]:
