@@ -56,23 +56,23 @@ def checkpoint_counts(tables: Tables) -> DataFrame:
     return counted.fillna({"checkpoint_count": 0, "open_count": 0, "is_complete": False})
 
 
-def execution_dates(tables: Tables) -> DataFrame:
+def execution_dates(edges: DataFrame) -> DataFrame:
     """Per `purchase_id`: `last_plan_date`, and `completed_date` once all checkpoints are done.
 
-    Seeing a checkpoint twice changes neither, so each stage is reduced to one row and handed up.
-    The work grows with the edges and not with the paths.
+    `edges` are the `typed_edges`. Seeing a checkpoint twice changes neither date, so each stage is reduced
+    to one row and handed up. The work grows with the edges and not with the paths.
     """
-    stages = _stages(tables, "id")
-    latest = [F.max(column).alias(column) for column in ("is_open", "fact_date", "plan_date")]
+    to_stages = edges.where("child_kind = 'stage'").selectExpr("parent_id", "parent_kind", "child_id AS id")
+    hot = find_hot_keys(to_stages, "id")
 
-    def handed_up(children: DataFrame) -> DataFrame:
-        edges = tables.hierarchy.to_parents(children, "id", "parent")
-        return edges.groupBy("parent").agg(*latest).withColumnRenamed("parent", "id")
+    def by_parent(dated: DataFrame) -> DataFrame:
+        latest = [F.max(column).alias(column) for column in ("is_open", "fact_date", "plan_date")]
+        return dated.groupBy(F.col("parent_id").alias("id")).agg(*latest)
 
-    checkpoints = _checkpoints(tables, "id").withColumn("is_open", F.isnull("fact_date"))
-    nearest = handed_up(checkpoints).join(stages, "id")
-    above = handed_up(nearest).join(stages, "id")
-    return handed_up(nearest.unionByName(above)).select(
+    to_checkpoints = edges.where("parent_kind = 'stage' AND child_kind = 'checkpoint'")
+    nearest = by_parent(to_checkpoints.withColumn("is_open", F.isnull("fact_date")))
+    above = by_parent(lookup(to_stages.where("parent_kind = 'stage'"), nearest, "id", hot=hot))
+    return by_parent(lookup(to_stages, nearest.unionByName(above), "id", hot=hot)).select(
         F.col("id").alias("purchase_id"),
         F.when(~F.col("is_open"), F.col("fact_date")).alias("completed_date"),
         F.col("plan_date").alias("last_plan_date"),

@@ -3,9 +3,11 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tenderline.functions.text import matches
+from tenderline.functions.text import fold, matches
 from tenderline.operators.skew import HotKeys, find_hot_keys, lookup
+from tenderline.vocabulary import CHECKPOINT_TEMPLATE
 
 
 class Hierarchy:
@@ -45,6 +47,29 @@ class Hierarchy:
         return self._edges.withColumnsRenamed({"parent_id": parent, "child_id": child})
 
 
+def typed_edges(relation: DataFrame, activity: DataFrame) -> DataFrame:
+    """The edges that the rules follow, with the kinds of both ends, from one scan of `relation`.
+
+    They lead from a schedule, with its `schedule_end`; to a request or a stage; or from a stage to an
+    execution checkpoint, with its dates. The kind of any other end is null. Both joins read their sides
+    straight from a shuffle, so adaptive execution splits their hot keys without another scan to find them.
+    """
+    is_followed = matches("kind", "request", "stage") | (F.col("template_code") == CHECKPOINT_TEMPLATE)
+    children = of_kind(activity, "request", "stage", "checkpoint").where(is_followed)
+    children = children.select("activity_id", fold("kind").alias("child_kind"), "plan_date", "fact_date")
+    parents = of_kind(activity, "schedule", "stage")
+    parents = parents.select("activity_id", fold("kind").alias("parent_kind"), "schedule_end")
+    return (
+        relation.where("parent_id IS NOT NULL AND child_id IS NOT NULL")
+        .join(children.withColumnRenamed("activity_id", "child_id"), "child_id", "left")
+        .join(parents.withColumnRenamed("activity_id", "parent_id"), "parent_id", "left")
+        .where(
+            "parent_kind = 'schedule' OR child_kind IN ('request', 'stage') "
+            "OR parent_kind = 'stage' AND child_kind = 'checkpoint'"
+        )
+    )
+
+
 def of_kind(activity: DataFrame, *kinds: str) -> DataFrame:
     """The activities of one of `kinds`."""
     return activity.where(matches("kind", *kinds))

@@ -31,12 +31,13 @@ def lot_summaries(lots: DataFrame) -> DataFrame:
 def with_lots(purchases: DataFrame, lots: DataFrame) -> DataFrame:
     """Every purchase with the summary of its lots.
 
-    Purchases may share a lot. The many that have none go around the join.
+    Purchases may share a lot. The many that have none are spread by their own id, and match nothing.
     """
-    has_lot = F.col("lot_entity_id").isNotNull()
-    summaries = lot_summaries(lots)
-    joined = lookup(purchases.where(has_lot), summaries, "lot_entity_id", "left", row_id="purchase_id")
-    return joined.unionByName(purchases.where(~has_lot), allowMissingColumns=True)
+    keys, has_lot = ["lot_key", "has_lot"], F.isnotnull("lot_entity_id")
+    keyed = purchases.withColumns({"lot_key": F.coalesce("lot_entity_id", "purchase_id"), "has_lot": has_lot})
+    summaries = lot_summaries(lots).where(has_lot).withColumn("has_lot", has_lot)
+    by_key = summaries.withColumnRenamed("lot_entity_id", "lot_key")
+    return lookup(keyed, by_key, keys, "left", row_id="purchase_id").drop(*keys)
 
 
 def examination_status_no(codes: CodeBook) -> Column:

@@ -17,9 +17,11 @@ from tenderline.operators import headers, requests
 from tenderline.operators.amounts import amounts
 from tenderline.operators.checkpoints import execution_dates
 from tenderline.operators.events import Event, event_digest
+from tenderline.operators.hierarchy import Hierarchy, typed_edges
 from tenderline.operators.lots import with_lots
 from tenderline.operators.relational import attach
 from tenderline.settings import Settings
+from tenderline.sources.scratch import materialize
 from tenderline.sources.tables import Tables
 from tenderline.vocabulary import Card, StateName
 
@@ -61,7 +63,11 @@ ALL_NEEDS = frozenset({*Source, *Event, *Request})
 
 
 def gather(tables: Tables, settings: Settings, needs: Collection[Need] = ALL_NEEDS) -> DataFrame:
-    """Every purchase with the evidence in `needs`. Tables that are not needed are not opened."""
+    """Every purchase with the evidence in `needs`. Tables that are not needed are not opened.
+
+    Checkpoints lie several edges away. If they are needed, the edges are typed and written once, and
+    schedules and requests are found in that table too.
+    """
     own_events = {need for need in needs if isinstance(need, Event)}
     kinds = {need for need in needs if isinstance(need, Request)}
     # Of a specification's request only the link is used.
@@ -69,15 +75,16 @@ def gather(tables: Tables, settings: Settings, needs: Collection[Need] = ALL_NEE
     events = own_events | {Event.AGREED, Event.AGREED_AS_REQUEST} if needs_progress else own_events
     digest = event_digest(tables, settings, events) if events else None
 
-    summaries = []
+    summaries, edges = [], None
+    if Source.CHECKPOINTS in needs:
+        edges = materialize(typed_edges(tables.activity_relation, tables.activity), "edges")
+        summaries.append(execution_dates(edges))
     if Source.CODE in needs:
         summaries.append(headers.purchase_codes(tables))
     if Source.STATE in needs:
         summaries.append(headers.purchase_states(tables))
     if Source.SCHEDULE in needs:
-        summaries.append(headers.schedules(tables).select("purchase_id", "schedule_end"))
-    if Source.CHECKPOINTS in needs:
-        summaries.append(execution_dates(tables))
+        summaries.append(_schedule_ends(tables, edges))
     if Source.AMOUNTS in needs:
         summaries.append(amounts(tables.financial_value, tables.codes))
     if Source.SITTINGS in needs and tables.card_state is not None:
@@ -86,12 +93,19 @@ def gather(tables: Tables, settings: Settings, needs: Collection[Need] = ALL_NEE
         summaries.append(digest.withColumnRenamed("activity_id", "purchase_id"))
     if kinds:
         candidates = _with_progress(tables, digest) if needs_progress else requests.live_requests(tables)
-        summaries.append(_newest_requests(tables, candidates, kinds))
+        summaries.append(_newest_requests(tables, edges, candidates, kinds))
 
     rows = with_lots(tables.purchase, tables.lot_export) if Source.LOTS in needs else tables.purchase
     return attach(rows, "purchase_id", *summaries)
 
 
+def _schedule_ends(tables: Tables, edges: DataFrame | None) -> DataFrame:
+    if edges is None:
+        return headers.schedules(tables).select("purchase_id", "schedule_end")
+    scheduled = edges.where("parent_kind = 'schedule'").groupBy(F.col("child_id").alias("purchase_id"))
+    return scheduled.agg(F.max("schedule_end").alias("schedule_end"))
+
+
 def _confirmed_sittings(card_state: DataFrame) -> DataFrame:
     return (
         card_state.where(is_in("card_id", v.SITTING_CARDS))
@@ -114,7 +128,9 @@ def _with_progress(tables: Tables, digest: DataFrame) -> DataFrame:
     return attach(requests.live_requests(tables), "request_id", agreements, reviews)
 
 
-def _newest_requests(tables: Tables, candidates: DataFrame, kinds: Collection[Request]) -> DataFrame:
+def _newest_requests(
+    tables: Tables, edges: DataFrame | None, candidates: DataFrame, kinds: Collection[Request]
+) -> DataFrame:
     """Per purchase, the array that `Request.newest` reads, and for changes `has_other_open_request`."""
     codes = tables.codes
     of_card = requests.card_threads(codes)
@@ -139,8 +155,9 @@ def _newest_requests(tables: Tables, candidates: DataFrame, kinds: Collection[Re
         F.max_by(request, F.when(is_of_kind[kind], F.col("request_id"))) if kind in kinds else F.lit(None)
         for kind in Request
     ]
+    hierarchy = tables.hierarchy if edges is None else Hierarchy(edges.where("child_kind = 'request'"))
     return (
-        tables.hierarchy.to_parents(candidates, "request_id", "purchase_id")
+        hierarchy.to_parents(candidates, "request_id", "purchase_id")
         .groupBy("purchase_id")
         .agg(*named(requests=F.array(newest), has_other_open_request=F.bool_or(is_other_open)))
     )

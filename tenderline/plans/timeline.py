@@ -4,7 +4,7 @@ No rule reads another purchase, so once the evidence is gathered the cards need
 """
 
 from collections.abc import Collection
-from functools import lru_cache
+from functools import lru_cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from tenderline.plans.rules import RULES
 from tenderline.plans.run import Chain, RunContext, chain
 from tenderline.plans.stored import with_stored
 from tenderline.settings import Settings
+from tenderline.sources.concurrency import together
 from tenderline.sources.tables import Tables
 from tenderline.vocabulary import FACT, FORECAST, Card, Error, Status
 
@@ -32,13 +33,13 @@ MESSAGES = {
 
 def timeline(tables: Tables, settings: Settings, evidence: DataFrame | None = None) -> DataFrame:
     """One row per plan, forecast, fact or new marker, numbered by `seq` within its purchase."""
-    rows = _unfolded(case_files(tables, settings, evidence), entries(tables, settings))
+    rows = _unfolded(*_cases_and_entries(tables, settings, evidence))
     return rows.where("error IS NULL").drop("error")
 
 
 def statuses(tables: Tables, settings: Settings) -> DataFrame:
     """How a run ends for each purchase: 'ok', 'failed', or the gate that stopped it."""
-    return outcomes(case_files(tables, settings), entries(tables, settings)).select(*STATUS_COLUMNS)
+    return outcomes(*_cases_and_entries(tables, settings)).select(*STATUS_COLUMNS)
 
 
 def gates(tables: Tables, settings: Settings) -> DataFrame:
@@ -122,6 +123,12 @@ def by_card(written: Column) -> Column:
     return F.map_from_entries(F.transform(dated, lambda entry: F.struct(entry.card_id, entry)))
 
 
+def _cases_and_entries(tables: Tables, settings: Settings, evidence: DataFrame | None = None) -> list:
+    """The rules are stated while Spark is busy with the first part of the evidence."""
+    steps = partial(case_files, tables, settings, evidence), partial(entries, tables, settings)
+    return together(tables.spark, *steps)
+
+
 @lru_cache(maxsize=16)
 def _chained(cards: frozenset[Card], context: RunContext) -> Chain:
     """Stating all rules takes seconds, which a stream should not spend on every batch."""

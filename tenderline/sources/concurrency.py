@@ -3,7 +3,7 @@
 from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -23,3 +23,8 @@ def map_concurrently(
             pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items
         ]
     return [job.result() for job in jobs]
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent `steps`, which run at the same time."""
+    return map_concurrently(spark, lambda step: step(), steps)

@@ -40,9 +40,7 @@ def test_a_whole_run_reads_the_large_tables_once_and_stays_in_the_jvm(shuffling_
     plan = explained(rows, capsys)
     for table in ("activity_log", "forecast_history", "request_reviewer", "financial_value"):
         assert scans(plan)[table] == 1
-    assert scans(plan)["activity_record"] == 1
-    # Purchases are read in two disjoint parts: with a lot and without.
-    assert scans(plan)["purchase"] == 2 and "IsNull(lot_entity_id)" in plan
+    assert scans(plan)["activity_record"] == scans(plan)["purchase"] == 1
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition|Window", plan)
 
 
@@ -73,7 +71,7 @@ def test_one_scan_of_the_log_serves_a_purchase_and_its_requests(shuffling_spark,
     assert scans(explained(rows, capsys))["activity_log"] == 1
 
 
-def test_a_run_on_large_tables_broadcasts_nothing_and_scans_the_log_once(spark, messy_dir, capsys):
+def test_a_run_on_large_tables_broadcasts_nothing_and_scans_log_and_edges_once(spark, messy_dir, capsys):
     session = without_broadcasts(spark)
     session.conf.set(ROWS_PER_TASK_SETTING, "40")
     tables, rows_read = Tables.from_parquet(session, messy_dir), spark.sparkContext.accumulator(0)
@@ -83,12 +81,13 @@ def test_a_run_on_large_tables_broadcasts_nothing_and_scans_the_log_once(spark,
             rows_read.add(len(batch))
             yield batch
 
-    log = tables.activity_log
-    rows = timeline(tables.replace(activity_log=log.mapInArrow(counted, log.schema)), SETTINGS)
+    watched = {name: tables[name] for name in ("activity_log", "activity_relation")}
+    counting = {name: rows.mapInArrow(counted, rows.schema) for name, rows in watched.items()}
+    rows = timeline(tables.replace(**counting), SETTINGS)
     rows.collect()
     plan = explained(rows, capsys)
     assert "_salt" in plan and "Broadcast" not in plan
-    assert rows_read.value == log.count()
+    assert rows_read.value == sum(rows.count() for rows in watched.values())
     assert scans(plan)["forecast_history"] == scans(plan)["activity_record"] == 1
 
 
