@@ -37,7 +37,7 @@ ENTRY_FIELDS = {
 TRACE_FIELDS = dict.fromkeys(["anchor", "basis"], "struct<card_id:int,source:string>")
 
 # Where the date of an earlier card is taken from, best first.
-PRECEDENCE = ("fact", "stored_fact", "forecast", "stored_forecast")
+PRECEDENCE = ("pinned", "fact", "stored_fact", "forecast", "stored_forecast")
 
 
 @dataclass(frozen=True)
@@ -76,7 +76,15 @@ RuleFunction = Callable[["Run"], Statement]
 class Run:
     """What a rule can see beside the evidence: `today`, the cards before its own and the stored ones."""
 
-    def __init__(self, context: RunContext, calendar: WorkCalendar, earlier: Column, stored_cards: set[int]):
+    def __init__(
+        self,
+        context: RunContext,
+        calendar: WorkCalendar,
+        earlier: Column,
+        stored_cards: set[int],
+        pin: Column | None = None,
+    ):
+        self._pin = pin
         self.codes = context.codes
         self.calendar = calendar
         self.traced = context.traced
@@ -109,6 +117,8 @@ class Run:
             entry = self._earlier[self._last_place[card]]
             day = entry.estimated_date
             days |= {"fact": F.when(entry.date_type == FACT, day), "forecast": day}
+        if self._pin is not None:
+            days["pinned"] = F.when(self._pin.card_id == card, self._pin.day)
         sources = [name for name in PRECEDENCE if name in days]
 
         def basis() -> Column:
@@ -166,14 +176,17 @@ class Chain:
     stored_cards: frozenset[int]
 
 
-def chain(rules: Mapping[Card, RuleFunction], context: RunContext) -> Chain:
-    """String `rules` together in the order given."""
+def chain(rules: Mapping[Card, RuleFunction], context: RunContext, pin: Column | None = None) -> Chain:
+    """String `rules` together in the order given.
+
+    A `pin` is a struct of a `card_id` and the `day` that later cards are to take for it, whatever it has.
+    """
     statements: dict[Card, Statement] = {}
     stored_cards: set[int] = set()
 
     def fold(calendar: WorkCalendar) -> Column:
         def add_card(earlier: Column, step: Column) -> Column:
-            run, written = Run(context, calendar, earlier, stored_cards), []
+            run, written = Run(context, calendar, earlier, stored_cards, pin), []
             for card, rule in rules.items():
                 statements[card] = rule(run)
                 written.append(run.add(card, statements[card]))
