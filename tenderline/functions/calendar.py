@@ -48,6 +48,9 @@ class WorkCalendar:
     def __hash__(self) -> int:
         return hash(self._days)
 
+    def __repr__(self) -> str:
+        return f"WorkCalendar({dict(sorted(self._days))})"
+
     @classmethod
     def read(cls, work_calendar: DataFrame) -> "WorkCalendar":
         """Index the `work_calendar` table, in which a working day is its own `working_date`."""

@@ -1,11 +1,14 @@
 """Which purchases a change affects."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderline.functions.dates import wall_clock
+from tenderline.functions.text import fold
+from tenderline.operators.hierarchy import of_kind
 from tenderline.operators.key_sets import KeySet
 from tenderline.operators.relational import union_all
 from tenderline.operators.skew import lookup
@@ -14,6 +17,19 @@ from tenderline.sources.tables import Tables
 # The rules read as far down as a checkpoint under a sub-stage.
 DEPENDENCY_DEPTH = 3
 
+# How many edges above the id in a column a purchase can lie whose evidence the row is part of.
+EDGES_UP = {
+    ("activity", "activity_id"): DEPENDENCY_DEPTH,
+    ("activity_relation", "parent_id"): DEPENDENCY_DEPTH - 1,
+    ("activity_log", "activity_id"): 1,
+    ("activity_record", "activity_id"): 1,
+    ("request_reviewer", "request_id"): 1,
+    ("activity_relation", "child_id"): 0,
+    ("financial_value", "activity_id"): 0,
+    ("purchase", "purchase_id"): 0,
+    ("card_state", "purchase_id"): 0,
+}
+
 
 def changed_since(tables: Tables, since: date) -> DataFrame:
     """The purchases with a change from the day or time `since` on, with a flag for each source."""
@@ -49,6 +65,38 @@ def changed_since(tables: Tables, since: date) -> DataFrame:
 
 def touched_by(tables: Tables, log: DataFrame) -> DataFrame:
     """The ids that rows of `log` are about, and their direct parents, as `purchase_id`."""
-    logged = KeySet(log.select("activity_id"))
-    parents = logged.seek(tables.activity_relation, "child_id").select("parent_id")
-    return logged.keys.union(parents).toDF("purchase_id")
+    return _with_parents(tables, log.select("activity_id"))
+
+
+def reached_by(tables: Tables, differences: Mapping[str, DataFrame]) -> DataFrame:
+    """As `purchase_id`, ids among which are all purchases whose evidence the `differences` can change.
+
+    `differences` holds, by table, the rows that it has gained or lost; a changed row is one of each. The
+    present edges are enough to follow: of a path that is gone, the highest lost edge can still be reached.
+    """
+
+    def through(name: str, column: str, values: DataFrame, found: str) -> DataFrame:
+        return tables.find(name, column, KeySet(values)).select(F.col(found).alias("purchase_id"))
+
+    reached = []
+    for edges_up in range(DEPENDENCY_DEPTH, -1, -1):
+        starts = [start for start, up in EDGES_UP.items() if up == edges_up and start[0] in differences]
+        reached += [differences[name].select(F.col(column).alias("purchase_id")) for name, column in starts]
+        if reached and edges_up:
+            reached = [_with_parents(tables, union_all(reached))]
+    if "activity" in differences:
+        schedules = of_kind(differences["activity"], "schedule").select("activity_id")
+        reached.append(through("activity_relation", "parent_id", schedules, "child_id"))
+    if "lot_export" in differences:
+        lots = differences["lot_export"].select("lot_entity_id")
+        reached.append(through("purchase", "lot_entity_id", lots, "purchase_id"))
+    if "user_account" in differences:
+        accounts = differences["user_account"].select(fold("account"))
+        reached.append(through("activity_log", "account", accounts, "activity_id"))
+    return union_all(reached)
+
+
+def _with_parents(tables: Tables, ids: DataFrame) -> DataFrame:
+    children = KeySet(ids)
+    parents = tables.find("activity_relation", "child_id", children).select("parent_id")
+    return children.keys.union(parents).toDF("purchase_id")

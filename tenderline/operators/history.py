@@ -7,7 +7,7 @@ nulls lowest, and then the highest id.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderline.functions.codes import CodeBook
@@ -23,6 +23,7 @@ SERIES = (*MILESTONE, "date_type")
 VERSION_ORDER = ("version_no", "history_id")
 VALUES = ("estimated_date", "card_url", "indication", "deviation_days")
 VERSION_COLUMNS = (*SERIES, "version_no", *VALUES)
+CURRENT_COLUMNS = (*SERIES, *VERSION_ORDER, *VALUES)
 
 
 def has_milestone() -> Column:
@@ -124,6 +125,32 @@ def new_versions(history: DataFrame, writes: DataFrame) -> DataFrame:
     return changes.withColumn("version_no", version_no).select("history_id", *VERSION_COLUMNS, "created_at")
 
 
+def change_feed(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """One row for each `commit_no` of `arrived` and each series whose current values it changes.
+
+    `earlier` holds at least the current rows from before. The `change_type` is 'insert' for a new series,
+    and else 'update', with the date that was current as `old_date`. Versions that arrive late, and
+    changes that a commit undoes itself, give no row. A series enters the window as one row per commit.
+    """
+    rows = arrived.unionByName(earlier.select(*CURRENT_COLUMNS), allowMissingColumns=True)
+    before = Window.partitionBy(*SERIES).orderBy("commit_no").rowsBetween(Window.unboundedPreceding, -1)
+    old, new = F.col("old"), F.col("new")
+    return (
+        rows.where(has_milestone())
+        .groupBy(*SERIES, "commit_no")
+        .agg(current_row(F.lit(True)).alias("new"))
+        .withColumn("old", F.max(new).over(before))
+        .where(F.isnotnull("commit_no") & (old.isNull() | (new > old) & ~same_values(new, old)))
+        .select(
+            "commit_no",
+            *SERIES,
+            F.when(old.isNull(), "insert").otherwise("update").alias("change_type"),
+            *(f"new.{column}" for column in ("history_id", "version_no", *VALUES)),
+            old.estimated_date.alias("old_date"),
+        )
+    )
+
+
 def compacted(history: DataFrame) -> DataFrame:
     """The history without rows that repeat the one before, with versions renumbered from 1.
 

@@ -1,5 +1,6 @@
 """Cut large tables down to the keys that a small piece of work is about."""
 
+from bisect import bisect_left
 from functools import cached_property
 from heapq import nlargest
 from itertools import pairwise
@@ -27,57 +28,74 @@ class KeySet:
     def __init__(self, values: DataFrame):
         self.keys = materialize(values.toDF("key").dropna().distinct(), "keys")
         self._listed = [key for (key,) in self.keys.take(MAX_LISTED_KEYS + 1)]
-        self._is_listed = len(self._listed) <= MAX_LISTED_KEYS
-        self.size = len(self._listed) if self._is_listed else self.keys.count()
+        self.is_listed = len(self._listed) <= MAX_LISTED_KEYS
+        self.size = len(self._listed) if self.is_listed else self.keys.count()
         self.is_narrow = self.size <= MAX_BROADCAST_KEYS
 
     def restrict(self, rows: DataFrame, column: str) -> DataFrame:
         """The `rows` whose `column` is in this set."""
-        if self._is_listed:
+        if self.is_listed:
             return rows.where(is_in(column, self._listed))
         return self._joined(rows, self.keys.toDF(column), column, "left_semi")
 
-    def seek(self, rows: DataFrame, column: str) -> DataFrame:
+    def seek(self, rows: DataFrame, column: str, most_ranges: int | None = None) -> DataFrame:
         """Like `restrict`, for a table that is more or less sorted by `column`.
 
-        Ids are also given as a few ranges. Parquet skips the pages between those, which it does
-        neither for a long list nor for a join.
+        Ids and texts are also given as a few ranges. Parquet skips the pages between those, which it
+        does neither for a long list nor for a join.
         """
         found = self.restrict(rows, column)
-        if not self._listed or not isinstance(self._listed[0], int) or is_small(rows):
+        if is_small(rows) or not self._spans:
             return found
-        near = " OR ".join(f"`{column}` >= {low} AND `{column}` <= {high}" for low, high in self._ranges)
+        ranges = (map(_literal, span) for span in self._ranges(most_ranges or MAX_RANGES))
+        near = " OR ".join(f"`{column}` >= {low} AND `{column}` <= {high}" for low, high in ranges)
         return found.where(near)
 
+    def may_lie_between(self, low: int | str, high: int | str) -> bool:
+        """False only if no key is from `low` to `high`."""
+        if self._spans is None:
+            return True
+        at = bisect_left(self._spans, low, key=lambda span: span[1])
+        return at < len(self._spans) and self._spans[at][0] <= high
+
     def exclude(self, rows: DataFrame, column: str) -> DataFrame:
         """The `rows` whose `column` is null or not in this set."""
-        if self._is_listed:
+        if self.is_listed:
             return rows.where(~holds(is_in(column, self._listed)))
         return self._joined(rows, self.keys.toDF(column), column, "left_anti")
 
     def mark(self, rows: DataFrame, column: str, flag: str) -> DataFrame:
         """All `rows`, with a `flag` that tells whether their `column` is in this set."""
-        if self._is_listed:
+        if self.is_listed:
             return rows.withColumn(flag, holds(is_in(column, self._listed)))
         flags = self.keys.toDF(column).withColumn(flag, F.lit(True))
         return self._joined(rows, flags, column, "left").fillna({flag: False})
 
+    def _ranges(self, most: int) -> list[tuple]:
+        """Ranges that hold all keys. Those of ids leave out the widest gaps between them."""
+        spans = self._spans
+        if isinstance(spans[0][0], int):
+            widest = nlargest(most - 1, range(1, len(spans)), lambda at: spans[at][0] - spans[at - 1][1])
+            cuts = sorted(widest)
+        else:
+            cuts = range(0, len(spans), -(-len(spans) // most))[1:]
+        return [(spans[first][0], spans[end - 1][1]) for first, end in pairwise([0, *cuts, len(spans)])]
+
     @cached_property
-    def _ranges(self) -> list[tuple[int, int]]:
-        """Ranges that hold all keys and leave out the widest gaps between them."""
-        spans = sorted(zip(self._listed, self._listed) if self._is_listed else self._occupied_cells())
-        cuts = nlargest(MAX_RANGES - 1, range(1, len(spans)), lambda at: spans[at][0] - spans[at - 1][1])
-        bounds = [0, *sorted(cuts), len(spans)]
-        return [(spans[first][0], spans[end - 1][1]) for first, end in pairwise(bounds)]
-
-    def _occupied_cells(self) -> list[tuple[int, int]]:
-        """The lowest and highest key in each of at most a fixed number of equal stretches."""
+    def _spans(self) -> list[tuple] | None:
+        """The lowest and highest key in each of a bounded number of stretches, in order; None if unknown."""
+        if not all(isinstance(key, int | str) for key in self._listed):
+            return None
+        if self.is_listed:
+            return sorted(zip(self._listed, self._listed))
         if self.size <= RANGE_CELLS:
-            return self.keys.select("key", "key").collect()
+            return sorted(self.keys.select("key", "key").collect())
+        if isinstance(self._listed[0], str):
+            return None
         extremes = F.min("key"), F.max("key")
         lowest, highest = self.keys.agg(*extremes).first()
         cell = F.expr(f"key DIV {(highest - lowest) // RANGE_CELLS + 1}")
-        return [(low, high) for _, low, high in self.keys.groupBy(cell).agg(*extremes).collect()]
+        return sorted((low, high) for _, low, high in self.keys.groupBy(cell).agg(*extremes).collect())
 
     def _joined(self, rows: DataFrame, keys: DataFrame, column: str, how: str) -> DataFrame:
         if self.is_narrow:
@@ -91,3 +109,7 @@ def relevant(rows: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     So this is only for `rows` that are then joined to `batch`, where the others change nothing.
     """
     return rows if is_small(rows) else KeySet(batch.select(column)).seek(rows, column)
+
+
+def _literal(key: int | str) -> str:
+    return str(key) if isinstance(key, int) else f"string(X'{key.encode().hex()}')"

@@ -31,3 +31,10 @@ def attach(rows: DataFrame, key: str, *summaries: DataFrame) -> DataFrame:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of `frames`, with columns matched by name."""
     return reduce(lambda left, right: left.unionByName(right), frames)
+
+
+def differing_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each row, once, of which the two do not hold equally many. Null equals null."""
+    signed = before.withColumn("_sign", F.lit(-1)).unionByName(after.withColumn("_sign", F.lit(1)))
+    net = signed.groupBy(*before.columns).agg(F.sum("_sign").alias("_sign"))
+    return net.where("_sign != 0").drop("_sign")

@@ -1,5 +1,7 @@
 """Take in the committee dates that another system supplies, and carry them through to later cards."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from tenderline.operators.history import SERIES, of_cards
@@ -34,18 +36,16 @@ def deliver_committee_dates(
     Returns:
         The status of each refreshed purchase, and as `appended` the dates with all that followed.
     """
+    usable = of_cards(dates, *COMMITTEE_CARDS).dropna(subset=SERIES)
 
     def carry_through(name: str) -> RunResult:
-        versions = store.added.read([DATES_PREFIX + name])
+        """The dates of a delivery that has been committed are only read back."""
+        versions = write_versions(store, DATES_PREFIX + name, usable, keep_ids=False)
         followed = refresh(tables, settings, store, REFRESH_PREFIX + name, versions, extracts)
-        return RunResult(followed.status, versions.unionByName(followed.appended))
+        return replace(followed, appended=versions.unionByName(followed.appended))
 
-    refreshed = set(store.runs.batches())
-    for batch in store.added.batches():
-        name = batch.removeprefix(DATES_PREFIX)
-        if name != batch and REFRESH_PREFIX + name not in refreshed:
+    refreshed = set(store.commits(REFRESH_PREFIX))
+    for name in (commit.removeprefix(DATES_PREFIX) for commit in store.commits(DATES_PREFIX)):
+        if REFRESH_PREFIX + name not in refreshed:
             carry_through(name)
-
-    usable = of_cards(dates, *COMMITTEE_CARDS).dropna(subset=SERIES)
-    write_versions(store, DATES_PREFIX + delivery, usable, keep_ids=False)
     return carry_through(delivery)

@@ -1,100 +1,205 @@
-"""The part of the log and the history that a refresh reads, kept in small tables that are sorted by id.
+"""What refreshes read, kept from one to the next so that each pays only for what has changed.
 
-Both grow only by appending, in the order of arrival, so finding a few purchases in them means reading
-them whole. An extract takes in each of their files once. After that a refresh reads the new files,
-and of the extract only the pages with its own ids.
+    input files ──► copies, sorted by id ──► one row of evidence, and the current stored rows, per purchase
+
+Catching up compares the lists of files, takes new ones into the copies and retracts those that have been
+changed or removed. The rows that differ lead to the purchases that they can reach, and only the evidence
+of those is gathered again, from the few pages of the copies that hold it. A refresh then reads no input
+table at all: a full one scans two narrow tables, and a partial one looks its purchases up in them.
 """
 
-import zlib
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
-from urllib.parse import unquote
+from collections.abc import Callable
+from datetime import timedelta
+from hashlib import sha256
+from threading import Lock
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tenderline.functions.columns import named
-from tenderline.operators.events import EVENT_COLUMNS, Event, possible_events
-from tenderline.operators.history import SERIES, VALUES, VERSION_ORDER, has_milestone
+from tenderline.functions.text import fold, matches
+from tenderline.operators.changes import reached_by
+from tenderline.operators.events import EVENT_COLUMNS, RESTRICTED_FLAGS, Event, possible_events
+from tenderline.operators.history import CURRENT_COLUMNS, SERIES, VERSION_ORDER, current_rows, has_milestone
 from tenderline.operators.key_sets import KeySet
 from tenderline.operators.relational import pick_one, union_all
-from tenderline.sources.schemas import SCHEMAS
-from tenderline.sources.scratch import materialize
-from tenderline.sources.sinks import GrowingTable, UpsertTable
-
-FILE_COLUMNS = {"path": "string", "length": "bigint", "modified_micros": "bigint"}
-
-
-class Extract:
-    """The highest row by `rank` of each of the `keys`, over all files that its sources have had."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        columns: Mapping[str, str],
-        keys: Sequence[str],
-        rank: Sequence[str],
-        select: Callable[[DataFrame], DataFrame],
-    ):
-        self.spark = spark
-        self._rows = UpsertTable(spark, f"{path}/rows", columns, keys, rank)
-        self._files = GrowingTable(spark, f"{path}/files", FILE_COLUMNS)
-        self._keys, self._rank, self._select = keys, rank, select
-
-    def read(self, sources: Sequence[DataFrame], ids: KeySet) -> DataFrame:
-        """Catch up with `sources`, and return the rows whose first key is one of `ids`.
-
-        A source is a scan of files, perhaps filtered. One that reads no files is used as it is.
-        """
-        files = [source.inputFiles() for source in sources]
-        if stored := [(source, paths) for source, paths in zip(sources, files) if paths]:
-            self._catch_up(stored)
-        others = [self._selected(source) for source, paths in zip(sources, files) if not paths]
-        seek = partial(ids.seek, column=self._keys[0])
-        return union_all([self._rows.read(seek), *map(seek, others)])
-
-    def _catch_up(self, sources: Sequence[tuple[DataFrame, list[str]]]) -> None:
-        """Files count as seen only after their rows are stored. Reading one twice changes nothing."""
-        listed = union_all(self._described(number, paths) for number, (_, paths) in enumerate(sources))
-        unseen = materialize(listed.join(self._files.read(), list(FILE_COLUMNS), "left_anti"), "files")
-        oldest = unseen.groupBy("source").min("modified_micros").take(len(sources))
-        if not oldest:
-            return
-        modified = F.col("_metadata.file_modification_time")
-        news = (sources[at][0].where(modified >= F.timestamp_micros(F.lit(time))) for at, time in oldest)
-        latest = pick_one(union_all(map(self._selected, news)), self._keys, self._rank)
-        self._rows.upsert(self._rows.next_batch_id(), latest.repartitionByRange(*self._keys))
-        self._files.append(self._files.next_batch_id(), unseen)
-
-    def _selected(self, source: DataFrame) -> DataFrame:
-        return self._select(source).select(*self._rows.columns)
-
-    def _described(self, source: int, paths: list[str]) -> DataFrame:
-        files = self.spark.read.format("binaryFile").load([unquote(path) for path in paths])
-        modified = F.unix_micros("modificationTime")
-        return files.select("path", "length", *named(modified_micros=modified, source=F.lit(source)))
+from tenderline.plans.evidence import Request, gather
+from tenderline.plans.narrowing import narrowed
+from tenderline.settings import Settings
+from tenderline.sources.commits import CommitLog, Draft, Snapshot, Table
+from tenderline.sources.concurrency import together
+from tenderline.sources.copies import Copy, follow, is_up_to_date
+from tenderline.sources.history_store import HistoryStore
+from tenderline.sources.scratch import scratch_scope
+from tenderline.sources.tables import Tables
 
+Differences = dict[str, Callable[[], DataFrame]]
 
-class Extracts:
-    """The extracts under `path`, which belong to one set of input tables and one history store.
 
-    Attributes:
-        log: The last time that each activity had each kind of row that the rules ask about.
-        history: The current row of each series.
-    """
+def _last_events(log: DataFrame) -> DataFrame:
+    return possible_events(log).groupBy("origin", *EVENT_COLUMNS).agg(F.max("logged_at").alias("logged_at"))
+
+
+def _approvals(log: DataFrame) -> DataFrame:
+    restricted = log.where(matches("field_name", *RESTRICTED_FLAGS))
+    return restricted.select("origin", fold("account").alias("account"), "activity_id").distinct()
+
+
+def _codes(activity: DataFrame) -> DataFrame:
+    return activity.select("origin", fold("code").alias("code"), "activity_id").dropna()
+
+
+def _last_versions(history: DataFrame) -> DataFrame:
+    versions = history.where(has_milestone()).select("origin", *CURRENT_COLUMNS)
+    return pick_one(versions, ["origin", *SERIES], VERSION_ORDER)
+
+
+def _edges(relation: DataFrame) -> DataFrame:
+    return relation.dropna().distinct()
+
+
+# The first copy of a table holds all that the rules read of it. Further ones only lead back to ids.
+COPIES = (
+    Copy("purchase", "purchase_id"),
+    Copy("purchase", "lot_entity_id", lambda rows: rows.select("origin", "lot_entity_id", "purchase_id")),
+    Copy("activity", "activity_id"),
+    Copy("activity", "code", _codes),
+    Copy("activity_relation", "parent_id", _edges),
+    Copy("activity_relation", "child_id", _edges),
+    Copy("activity_record", "activity_id", lambda rows: rows.where("is_last")),
+    Copy("activity_log", "activity_id", _last_events),
+    Copy("activity_log", "account", _approvals),
+    Copy("financial_value", "activity_id"),
+    Copy("request_reviewer", "request_id", lambda rows: rows.drop("user_id")),
+    Copy("lot_export", "lot_entity_id"),
+    Copy("user_account", "user_id"),
+    Copy("forecast_history", "purchase_id", _last_versions),
+    Copy("card_state", "purchase_id"),
+)
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    """For each purchase, what the last commit that worked it out has left."""
+    last_commit = F.max("commit_no").over(Window.partitionBy("purchase_id"))
+    return rows.withColumn("last_commit", last_commit).where("commit_no = last_commit").drop("last_commit")
 
-    def __init__(self, spark: SparkSession, path: str):
-        def typed(table: str, *names: str) -> dict[str, str]:
-            return {name: SCHEMAS[table][name] for name in names}
 
-        # Rules that ask about other events start an extract of their own.
-        log_path = f"{path}/log-{zlib.crc32(repr(list(Event)).encode()):08x}"
-        columns = typed("activity_log", *EVENT_COLUMNS, "logged_at")
-        self.log = Extract(spark, log_path, columns, EVENT_COLUMNS, ["logged_at"], possible_events)
-        columns = typed("forecast_history", *SERIES, *VERSION_ORDER, *VALUES)
-        self.history = Extract(spark, f"{path}/history", columns, SERIES, VERSION_ORDER, _of_milestones)
+EVIDENCE = Table("evidence", "purchase_id", combine=_latest)
+STORED = Table("stored", "purchase_id", combine=_latest)
 
 
-def _of_milestones(history: DataFrame) -> DataFrame:
-    return history.where(has_milestone())
+class ExtractedTables(Tables):
+    """The input tables as the extracts had them at `commit_no`, as far as the rules read them."""
+
+    def __init__(self, snapshot: Snapshot, originals: Tables):
+        self.commit_no = snapshot.manifest.commit_no
+        self.edition = snapshot.manifest.notes.get("edition")
+        self._snapshot = snapshot
+
+        def read(name: str) -> DataFrame:
+            copy = next((copy for copy in COPIES if copy.source == name), None)
+            return copy.read(snapshot).drop("origin") if copy else originals[name]
+
+        given = {} if originals.card_state is None else {"card_state": read("card_state")}
+        super().__init__(originals.spark, read, given=given)
+        self._indexes = {"code_list": originals.codes}
+
+    def find(self, name: str, column: str, keys: KeySet) -> DataFrame:
+        return Copy(name, column).read(self._snapshot, keys).drop("origin")
+
+    def evidence(self, purchases: KeySet | None = None) -> DataFrame:
+        """What `gather` gives for all purchases, or for some."""
+        return _derived(self._snapshot, EVIDENCE, purchases)
+
+    def stored(self, purchases: KeySet | None = None) -> DataFrame:
+        """The current rows of `forecast_history` for all purchases, or for some."""
+        return _derived(self._snapshot, STORED, purchases)
+
+    def reached_since(self, commit_no: int) -> DataFrame:
+        """The `purchase_id`s, with repeats, that the differences found after that commit can reach."""
+
+        def reached(table: Table) -> DataFrame:
+            parts = [part for part in self._snapshot.parts(table) if part.last > commit_no]
+            rows = self._snapshot.read(table, parts)
+            return rows.where(F.col("commit_no") > commit_no).select("purchase_id")
+
+        return union_all(map(reached, (EVIDENCE, STORED)))
+
+
+class Extracts:
+    """The extracts under `path`. They belong to one set of input tables, and can always be made anew."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        # Rules that ask about other events or requests start extracts of their own.
+        self._log = CommitLog(spark, f"{path}/rules-{digest_of(list(Event), list(Request))}")
+        self._writing = Lock()
+
+    @classmethod
+    def of(cls, store: HistoryStore) -> "Extracts":
+        """The extracts in the folder of `store`."""
+        return cls(store.spark, f"{store.path}/extracts")
+
+    def catch_up(self, tables: Tables, settings: Settings) -> ExtractedTables:
+        """Take in what has changed in the files of `tables`, in one commit, and return the result."""
+        copies = [copy for copy in COPIES if copy.source != "card_state" or tables.card_state is not None]
+        with self._writing, scratch_scope(tables.spark):
+            with self._log.commit() as draft:
+                differences = follow(draft, tables, copies)
+                copied, in_history = ExtractedTables(draft, tables), differences.pop("forecast_history", None)
+                together(
+                    tables.spark,
+                    lambda: _update_evidence(draft, copied, settings, differences),
+                    lambda: in_history and _update_stored(draft, copied, in_history),
+                )
+            return ExtractedTables(self._log.latest(), tables)
+
+    def stored(self, tables: Tables, purchases: KeySet | None = None) -> DataFrame | None:
+        """`ExtractedTables.stored` for a reader, who may not catch up; None if that would be needed."""
+        snapshot = self._log.latest()
+        is_usable = is_up_to_date(snapshot, tables, "forecast_history")
+        return _derived(snapshot, STORED, purchases) if is_usable else None
+
+    def superseded(self, patience: timedelta | None = None) -> list[str]:
+        """The folders that can be deleted; see `CommitLog.superseded`."""
+        return self._log.superseded(patience)
+
+
+def digest_of(*values: object) -> str:
+    """A short name for `values` that is the same in every process."""
+    return sha256(repr(values).encode()).hexdigest()[:16]
+
+
+def _derived(snapshot: Snapshot, table: Table, purchases: KeySet | None) -> DataFrame:
+    rows = snapshot.read(table, keys=purchases)
+    latest = _latest(rows) if len(snapshot.parts(table)) > 1 else rows
+    return latest.where("is_row").drop("is_row", "commit_no")
+
+
+def _update_evidence(draft: Draft, tables: Tables, settings: Settings, differences: Differences) -> None:
+    """The dictionaries and the rights in the settings reach every purchase, and begin a new `edition`."""
+    notes, basis = draft.manifest.notes, digest_of(tables.codes, settings.rights, tables.card_state is None)
+    if notes.get("basis") != basis:
+        notes.update(basis=basis, edition=uuid4().hex)
+        draft.drop(EVIDENCE)
+        _replace(draft, EVIDENCE, gather(tables, settings))
+    elif differences:
+        rows = dict(zip(differences, together(tables.spark, *differences.values())))
+        if (reached := KeySet(reached_by(tables, rows))).size:
+            _replace(draft, EVIDENCE, gather(narrowed(tables, reached), settings), rows.get("purchase"))
+
+
+def _update_stored(draft: Draft, tables: Tables, difference: Callable[[], DataFrame]) -> None:
+    if not draft.parts(STORED):
+        _replace(draft, STORED, current_rows(tables.forecast_history))
+    elif (purchases := KeySet(difference().select("purchase_id"))).size:
+        versions = tables.find("forecast_history", "purchase_id", purchases)
+        _replace(draft, STORED, current_rows(versions), purchases.keys.toDF("purchase_id"))
+
+
+def _replace(draft: Draft, table: Table, rows: DataFrame, cleared: DataFrame | None = None) -> None:
+    """Let `rows` replace all earlier ones of their purchases, and of those `cleared`, which may get none."""
+    rows = rows.withColumn("is_row", F.lit(True))
+    if cleared is not None:
+        rows = rows.unionByName(cleared.select("purchase_id"), allowMissingColumns=True)
+    draft.add(table, rows.withColumn("commit_no", F.lit(draft.manifest.commit_no)))
+    draft.merge(table)

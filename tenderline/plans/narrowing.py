@@ -1,14 +1,10 @@
-"""Which rows a refresh of some purchases reads."""
-
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+"""Which rows the evidence of some purchases is gathered from."""
 
 from tenderline.operators.changes import DEPENDENCY_DEPTH
-from tenderline.operators.key_sets import KeySet, relevant
+from tenderline.operators.key_sets import KeySet
 from tenderline.operators.relational import union_all
 from tenderline.operators.skew import is_small
-from tenderline.plans.extracts import Extracts
+from tenderline.sources.concurrency import map_concurrently
 from tenderline.sources.scratch import materialize, materialize_all
 from tenderline.sources.tables import Tables
 
@@ -16,56 +12,42 @@ from tenderline.sources.tables import Tables
 MAX_NARROWED_SHARE = 0.5
 
 
-def narrowed(
-    tables: Tables,
-    purchase_ids: DataFrame,
-    extracts: Extracts | None = None,
-    history_parts: Sequence[DataFrame] = (),
-) -> Tables:
-    """Tables that hold only the purchases in `purchase_ids` and give them the same timelines.
-
-    If those purchases depend on few enough activities, each large table is cut down to them in one
-    scan and before any shuffle. Otherwise the large tables are aggregated whole, as in a full run.
+def narrowed(tables: Tables, purchase_ids: KeySet) -> Tables:
+    """Tables that hold only the purchases in `purchase_ids` and give them the same evidence.
 
-    Args:
-        extracts: Where to look up the log and the history, instead of scanning them.
-        history_parts: The tables whose union is the history, for `extracts` to catch up with.
+    If those purchases depend on few enough activities, each large table is cut down to them before any
+    shuffle. Otherwise the large tables are aggregated whole, as in a full run.
     """
-    chosen = KeySet(purchase_ids.select("purchase_id")).restrict(tables.purchase, "purchase_id")
+    chosen = tables.find("purchase", "purchase_id", purchase_ids)
     whole = tables.replace(purchase=chosen)
     if is_small(tables.activity_log):
         return whole
     chosen = materialize(chosen, "purchases")
     purchases = KeySet(chosen.select("purchase_id"))
-    if purchases.size > MAX_NARROWED_SHARE * tables.purchase.count():
+    if not purchases.is_listed and purchases.size > MAX_NARROWED_SHARE * tables.purchase.count():
         return whole
 
-    levels, edges = [purchases], [purchases.seek(tables.activity_relation, "child_id")]
-    for _ in range(DEPENDENCY_DEPTH):
+    levels, edges = [purchases], [tables.find("activity_relation", "child_id", purchases)]
+    while len(edges) <= DEPENDENCY_DEPTH:
         if not levels[-1].is_narrow:
             return whole
-        edges.append(materialize(levels[-1].seek(tables.activity_relation, "parent_id"), "edges"))
-        levels.append(KeySet(edges[-1].select("child_id")))
+        edges.append(materialize(tables.find("activity_relation", "parent_id", levels[-1]), "edges"))
+        if len(levels) < DEPENDENCY_DEPTH:
+            levels.append(KeySet(edges[-1].select("child_id")))
     relation = materialize(union_all(edges).distinct(), "edges")
-    nearby = KeySet(purchases.keys.union(levels[1].keys))
-    related = KeySet(purchases.keys.union(relation.selectExpr("stack(2, parent_id, child_id)")))
+    ends = relation.selectExpr("stack(2, parent_id, child_id)")
+    wanted = [levels[1].keys.union(purchases.keys), ends.union(purchases.keys), chosen[["lot_entity_id"]]]
+    nearby, related, lots = map_concurrently(tables.spark, KeySet, wanted)
     if not related.is_narrow:
         return whole
 
-    if extracts:
-        log = extracts.log.read([tables.activity_log], nearby)
-        history = extracts.history.read(history_parts or [tables.forecast_history], purchases)
-    else:
-        log = nearby.seek(tables.activity_log, "activity_id")
-        history = purchases.seek(tables.forecast_history, "purchase_id")
-    cut = {
-        "activity": related.seek(tables.activity, "activity_id"),
-        "activity_record": nearby.seek(tables.activity_record, "activity_id"),
-        "activity_log": log,
-        "financial_value": purchases.seek(tables.financial_value, "activity_id"),
-        "request_reviewer": levels[1].seek(tables.request_reviewer, "request_id"),
-        "lot_export": relevant(tables.lot_export, chosen, "lot_entity_id"),
-        "forecast_history": history,
+    searches = {
+        "activity": ("activity_id", related),
+        "activity_record": ("activity_id", nearby),
+        "activity_log": ("activity_id", nearby),
+        "financial_value": ("activity_id", purchases),
+        "request_reviewer": ("request_id", levels[1]),
+        "lot_export": ("lot_entity_id", lots),
     }
-    written = dict(zip(cut, materialize_all(**cut)))
-    return tables.replace(purchase=chosen, activity_relation=relation, **written)
+    cut = materialize_all(**{name: tables.find(name, *search) for name, search in searches.items()})
+    return tables.replace(purchase=chosen, activity_relation=relation, **dict(zip(searches, cut)))

@@ -9,22 +9,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderline.functions.columns import constant_array, named, or_zero
-from tenderline.functions.dates import wall_clock
 from tenderline.functions.text import fold
-from tenderline.operators.headers import purchase_codes
 from tenderline.operators.history import VALUES, same_values
 from tenderline.operators.key_sets import KeySet
 from tenderline.operators.relational import union_all
+from tenderline.operators.skew import is_small
 from tenderline.plans.evidence import gather
-from tenderline.plans.extracts import Extracts
+from tenderline.plans.extracts import ExtractedTables, Extracts
 from tenderline.plans.narrowing import narrowed
 from tenderline.plans.stored import stored_row
 from tenderline.plans.timeline import MESSAGES, STATUS_COLUMNS, case_files, entries, outcomes
 from tenderline.settings import Settings
-from tenderline.sources.history_store import HistoryStore
+from tenderline.sources.concurrency import together
+from tenderline.sources.history_store import HistorySnapshot, HistoryStore, WorkOut
 from tenderline.sources.scratch import materialize
 from tenderline.sources.tables import Tables
-from tenderline.vocabulary import Error, Status
+from tenderline.vocabulary import Error, Reason, Status
 
 DEFAULT_MESSAGE = "The forecast could not be made"
 
@@ -50,10 +50,17 @@ class ForecastError(RuntimeError):
 
 @dataclass(frozen=True)
 class RunResult:
-    """What a run left in the store: a `status` row per purchase, and the `appended` history rows."""
+    """What a run left in the store.
+
+    Attributes:
+        status: One row per purchase.
+        appended: The rows that the history gained.
+        explained: The versions that the run made, each with its `reason` and the `old_date` it replaces.
+    """
 
     status: DataFrame
     appended: DataFrame
+    explained: DataFrame
 
     def summary(self) -> DataFrame:
         """The number of purchases and of appended rows, by status and error."""
@@ -74,23 +81,26 @@ def refresh(
     settings: Settings,
     store: HistoryStore,
     run_id: str,
-    purchase_ids: DataFrame | None = None,
+    purchase_ids: DataFrame | Callable[[Tables], DataFrame] | None = None,
     extracts: Extracts | None = None,
 ) -> RunResult:
     """Refresh all purchases, or those in `purchase_ids`, against the history in `store`.
 
     `run_id` names the run. Calling again with the same id finishes a run that was stopped, and
     only reads back one that was not. A purchase with bad data gets a status and stops no other.
-    A job that refreshes some purchases again and again should bring `extracts`.
+
+    Args:
+        purchase_ids: Rows with a `purchase_id`, or a function that finds them in the tables as they are read.
+        extracts: For a job that refreshes again and again. With them a run sees the files of the tables as
+            they are when it starts, and reads only what has changed since the last.
     """
 
-    def work_out(history: DataFrame) -> DataFrame:
-        inputs = tables.replace(forecast_history=history)
-        if purchase_ids is not None:
-            inputs = narrowed(inputs, purchase_ids, extracts, store.parts() if extracts else ())
-        return _run_rows(inputs, settings)
+    def work_out(history: HistorySnapshot) -> DataFrame:
+        inputs = inputs_of(tables, settings, history, extracts)
+        chosen = purchase_ids(inputs) if callable(purchase_ids) else purchase_ids
+        return run_rows(inputs, settings, history, chosen)
 
-    return _run_once(store, run_id, work_out)
+    return run_once(store, run_id, work_out)
 
 
 def refresh_codes(
@@ -110,9 +120,11 @@ def refresh_codes(
         listed = constant_array([codes] if isinstance(codes, str) else codes, "string")
         codes = tables.spark.range(1, numPartitions=1).select(F.explode(listed).alias("code"))
     wanted = KeySet(codes.select(fold("code").alias("code")))
-    known = purchase_codes(tables).withColumn("code", fold("code"))
-    result = refresh(tables, settings, store, run_id, wanted.restrict(known, "code"), extracts)
 
+    def named_purchases(inputs: Tables) -> DataFrame:
+        return inputs.find("activity", "code", wanted).select(F.col("activity_id").alias("purchase_id"))
+
+    result = refresh(tables, settings, store, run_id, named_purchases, extracts)
     found = result.status.withColumn("code", fold("code"))
     not_found = {
         "status": Status.NOT_FOUND,
@@ -140,25 +152,64 @@ def refresh_days(tables: Tables, settings: Settings, store: HistoryStore, days:
         return materialize(gather(tables, settings), "evidence")
 
     def run_day(day: date) -> DataFrame:
-        def work_out(history: DataFrame) -> DataFrame:
-            gathered = evidence()
-            return _run_rows(tables.replace(forecast_history=history), replace(settings, today=day), gathered)
+        def work_out(history: HistorySnapshot) -> DataFrame:
+            inputs = tables.replace(forecast_history=history.contenders())
+            purchases = case_files(inputs, replace(settings, today=day), evidence(), whole_rows=True)
+            return refreshed(purchases, entries(inputs, settings))
 
-        appended = _run_once(store, day.isoformat(), work_out).appended
+        appended = run_once(store, day.isoformat(), work_out).appended
         return appended.select(F.lit(day).alias("run_date"), "*")
 
     return union_all([run_day(day) for day in sorted(set(days))])
 
 
-def _run_once(store: HistoryStore, run_id: str, work_out: Callable[[DataFrame], DataFrame]) -> RunResult:
-    run = store.record_run(run_id, work_out)
+def run_once(store: HistoryStore, run_id: str, work_out: WorkOut) -> RunResult:
+    """Commit the run that `work_out` makes of the history, unless `store` has it, and read it back."""
+    run, appended = store.record_run(run_id, work_out)
     status = run.select(*STATUS_COLUMNS, F.size("versions").cast("bigint").alias("rows_appended"))
-    return RunResult(status, store.added.read([run_id]))
-
-
-def _run_rows(tables: Tables, settings: Settings, evidence: DataFrame | None = None) -> DataFrame:
-    results = outcomes(case_files(tables, settings, evidence, whole_rows=True), entries(tables, settings))
-    return results.select(*STATUS_COLUMNS, *named(created_at=wall_clock(settings.today), versions=_changes()))
+    return RunResult(status, appended, run.select("purchase_id", F.inline("versions")))
+
+
+def inputs_of(
+    tables: Tables, settings: Settings, history: HistorySnapshot, extracts: Extracts | None
+) -> Tables:
+    """What a run reads. Tables that are about the load of one task are cheaper to read than to extract."""
+    inputs = tables.replace(forecast_history=history.base)
+    if extracts is None:
+        return inputs
+    inputs = inputs.reopened()
+    return inputs if is_small(inputs.activity_log) else extracts.catch_up(inputs, settings)
+
+
+def stored_cases(
+    inputs: Tables, settings: Settings, history: HistorySnapshot, chosen: DataFrame | None = None
+) -> DataFrame:
+    """The `case_files`, with whole stored rows, of all purchases or of the `purchase_id`s in `chosen`."""
+    purchases = None if chosen is None else KeySet(chosen.select("purchase_id"))
+    if isinstance(inputs, ExtractedTables):
+        evidence, base = inputs.evidence(purchases), inputs.stored(purchases)
+    elif purchases is None:
+        evidence, base = gather(inputs, settings), inputs.forecast_history
+    else:
+        evidence = gather(narrowed(inputs, purchases), settings)
+        base = inputs.find("forecast_history", "purchase_id", purchases)
+    stored = inputs.replace(forecast_history=history.contenders(purchases, base))
+    return case_files(stored, settings, evidence, whole_rows=True)
+
+
+def run_rows(
+    inputs: Tables, settings: Settings, history: HistorySnapshot, chosen: DataFrame | None = None
+) -> DataFrame:
+    """What a refresh of the `stored_cases` records."""
+    steps = (lambda: stored_cases(inputs, settings, history, chosen)), (lambda: entries(inputs, settings))
+    return refreshed(*together(inputs.spark, *steps))
+
+
+def refreshed(purchases: DataFrame, written: Column, earlier_versions: Column | None = None) -> DataFrame:
+    """The status of each of the `stored_cases`, and the versions that its `entries` add to the history."""
+    versions = _changes() if earlier_versions is None else F.concat(earlier_versions, _changes())
+    recorded = named(created_at=F.col("today").cast("timestamp_ntz"), versions=versions)
+    return outcomes(purchases, written).select(*STATUS_COLUMNS, *recorded)
 
 
 def _changes() -> Column:
@@ -185,7 +236,8 @@ def _changes() -> Column:
         entry = change.entry
         version_no = F.try_add(or_zero(change.old.version_no), change.step)
         series = named(card_id=entry.card_id, date_type=entry.date_type, version_no=version_no)
-        return F.struct(*series, *(entry[column].alias(column) for column in VALUES))
+        why = named(reason=F.lit(Reason.REFRESHED), old_date=change.old.estimated_date)
+        return F.struct(*series, *(entry[column].alias(column) for column in VALUES), *why)
 
     compared = F.transform("timeline", in_context)
     return F.transform(F.filter(compared, lambda row: ~same_values(row.last_entry, row.old)), as_version)

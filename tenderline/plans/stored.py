@@ -22,14 +22,11 @@ def with_stored(
     if not cards:
         return purchases
     values = VALUES if whole_rows else ["estimated_date"]
-    plan, forecast, fact = (current_row(F.col("date_type") == t, values) for t in (PLAN, FORECAST, FACT))
-    entry = {"fact": fact.estimated_date, "forecast": forecast.estimated_date}
-    if whole_rows:
-        entry["rows"] = F.array(plan, forecast, fact)
+    rows = (current_row(F.col("date_type") == date_type, values) for date_type in (PLAN, FORECAST, FACT))
     timelines = (
         of_cards(history, *sorted(cards))
         .groupBy(*MILESTONE)
-        .agg(F.struct(named(**entry)).alias("entry"))
+        .agg(entry_of(*rows, whole_rows).alias("entry"))
         # A purchase has at most one row per card by now, so combining before this shuffle gains nothing.
         .repartition("purchase_id")
         .groupBy("purchase_id")
@@ -38,6 +35,12 @@ def with_stored(
     return attach(purchases, "purchase_id", timelines)
 
 
+def entry_of(plan: Column, forecast: Column, fact: Column, whole_rows: bool = True) -> Column:
+    """The entry of a card that has these current rows."""
+    dates = named(fact=fact.estimated_date, forecast=forecast.estimated_date)
+    return F.struct(*dates, F.array(plan, forecast, fact).alias("rows")) if whole_rows else F.struct(dates)
+
+
 def stored_card(card_id: Column | int) -> Column:
     """The entry of a card; null if the history has no row for it."""
     return F.col("stored")[card_id]

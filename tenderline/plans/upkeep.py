@@ -1,21 +1,30 @@
 """Jobs that look after the stored history between refreshes."""
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderline.functions.dates import wall_clock
 from tenderline.operators.history import compacted, has_milestone, new_versions
-from tenderline.operators.key_sets import relevant
+from tenderline.operators.key_sets import KeySet
+from tenderline.plans.extracts import Extracts
 from tenderline.plans.timeline import card_rows
 from tenderline.settings import Settings
-from tenderline.sources.history_store import COMPACTED, HISTORY_COLUMNS, HistoryStore
-from tenderline.sources.sinks import AppendTable
+from tenderline.sources.history_store import HistorySnapshot, HistoryStore
 from tenderline.sources.tables import Tables
 from tenderline.vocabulary import MARKER_CARDS
 
-COMPACTED_COLUMNS = HISTORY_COLUMNS | {"merged_rows": "bigint", "is_current": "boolean"}
+
+def standing_rows(
+    tables: Tables, store: HistoryStore, purchases: KeySet | None = None, as_of: int | None = None
+) -> DataFrame:
+    """Rows that give the same timelines and estimates as the whole history of `store`, and are far fewer.
+
+    They are the current rows that the store and its extracts keep. Nothing is written, so this can be read
+    while a job is running.
+    """
+    history = store.snapshot(as_of)
+    base = Extracts.of(store).stored(tables.replace(forecast_history=history.base), purchases)
+    return history.contenders(purchases, base)
 
 
 def write_versions(store: HistoryStore, batch: str, writes: DataFrame, keep_ids: bool = True) -> DataFrame:
@@ -25,8 +34,8 @@ def write_versions(store: HistoryStore, batch: str, writes: DataFrame, keep_ids:
     are free. A retried `batch` adds nothing.
     """
 
-    def additions(history: DataFrame) -> DataFrame:
-        versions = new_versions(relevant(history, writes, "purchase_id"), writes)
+    def additions(history: HistorySnapshot) -> DataFrame:
+        versions = new_versions(history.contenders_for(writes), writes)
         return versions if keep_ids else versions.drop("history_id")
 
     return store.append(batch, additions)
@@ -35,8 +44,8 @@ def write_versions(store: HistoryStore, batch: str, writes: DataFrame, keep_ids:
 def insert_markers(tables: Tables, settings: Settings, store: HistoryStore, batch: str) -> DataFrame:
     """Give all purchases the information cards that they lack, and return the rows added."""
 
-    def missing(history: DataFrame) -> DataFrame:
-        markers = card_rows(tables.replace(forecast_history=history), settings, MARKER_CARDS)
+    def missing(history: HistorySnapshot) -> DataFrame:
+        markers = card_rows(tables.replace(forecast_history=history.contenders()), settings, MARKER_CARDS)
         return markers.withColumns({"version_no": F.lit(1), "created_at": wall_clock(settings.today)})
 
     return store.append(batch, missing)
@@ -45,19 +54,12 @@ def insert_markers(tables: Tables, settings: Settings, store: HistoryStore, batc
 def compact(history: DataFrame, path: str, base: DataFrame | None = None) -> DataFrame:
     """Write `history` without its repeated versions as a new store at `path`, and return it.
 
-    Rows without a purchase or a card go to its table `set_aside`. The old history is only read, so a
+    Rows without a purchase or a card are `set_aside` in it. The old history is only read, so a
     stop leaves it as it was, and calling again finishes the job.
 
     Args:
         base: The part of `history` that other systems go on appending to, with rising ids, if that is
             not all of it. The new store reads only those rows of it that are added from now on.
     """
-    spark = history.sparkSession
-    set_aside = AppendTable(spark, f"{path}/set_aside", HISTORY_COLUMNS)
-    set_aside.append(COMPACTED, history.where(~has_milestone()))
-    kept = AppendTable(spark, f"{path}/history", COMPACTED_COLUMNS)
-    if not kept.has(COMPACTED):
-        highest_id = F.coalesce(F.max("history_id"), F.lit(-(2**63))).alias("history_id")
-        HistoryStore(spark, path).absorbed.append(uuid4().hex, (base or history).agg(highest_id))
-        kept.append(COMPACTED, compacted(history))
-    return kept.read([COMPACTED])
+    store = HistoryStore(history.sparkSession, path)
+    return store.absorb(compacted(history), history.where(~has_milestone()), base or history)

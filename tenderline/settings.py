@@ -38,6 +38,11 @@ class Settings:
         values = {name: tuple(value) if isinstance(value, list) else value for name, value in stated.items()}
         return cls(**{"today": date.today(), "follows_clock": "today" not in stated} | values)
 
+    @property
+    def rights(self) -> tuple[tuple[str | int, ...], ...]:
+        """Who may do what, which is all of these settings that the evidence depends on."""
+        return self.chair_accounts, self.planner_accounts, self.planner_groups, self.classifier_groups
+
     def current(self) -> "Settings":
         """These settings for a run that starts now."""
         return replace(self, today=date.today()) if self.follows_clock else self

@@ -13,20 +13,22 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._glob_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._root = self._hadoop_path(self.path)
         self._file_system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._published: set[str] = set()
+        self._own: set[str] = set()
 
     @property
     def uri(self) -> str:
         """The full address of the folder, with its file system."""
         return self._file_system.makeQualified(self._root).toUri().toString()
 
-    def names(self) -> list[str]:
-        """What the folder holds, sorted; nothing if it does not exist yet."""
+    def names(self, beginning: str = "") -> list[str]:
+        """What the folder holds, sorted; nothing if it does not exist yet. `beginning` is a glob pattern."""
         if not self._file_system.exists(self._root):
             return []
-        return sorted(item.getPath().getName() for item in self._file_system.listStatus(self._root))
+        items = self._file_system.listStatus(self._root, self._glob_filter(f"{beginning}*"))
+        return sorted(item.getPath().getName() for item in items)
 
     def holds(self, name: str) -> bool:
         """Whether the folder holds `name`."""
@@ -40,6 +42,18 @@ class Folder:
         """The bytes of all files under `name`."""
         return self._file_system.getContentSummary(self._child(name)).getLength()
 
+    def read(self, name: str) -> bytes:
+        """The content of the small file `name`."""
+        with closing(self._file_system.open(self._child(name))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def create(self, name: str, content: bytes) -> None:
+        """Write the new file `name` in place. After a stop, it may hold only the beginning of `content`."""
+        if self.holds(name):
+            raise FileExistsError(f"{self.path}/{name} exists; is another writer running?")
+        with closing(self._file_system.create(self._child(name), False)) as stream:
+            stream.write(content)
+
     def write(self, name: str, content: bytes) -> str:
         """Write the new file `name`, which appears whole or not at all, and return its path."""
         with self.publishing(name) as draft:
@@ -53,15 +67,20 @@ class Folder:
         draft = f"_draft-{uuid4().hex}"
         yield f"{self.path}/{draft}"
         self.publish(draft, name)
-        self._published.add(name)
+        self._own.add(name)
+
+    def reserve(self, prefix: str) -> str:
+        """A name that nothing has yet. What is written under it can be removed with `retire`."""
+        self._own.add(name := f"{prefix}{uuid4().hex}")
+        return name
 
     def retire(self, name: str) -> None:
         """Hide `name` from readers, and remove it if it was written through this very object.
 
         What an earlier run wrote stays on disk, under a name that begins with `_retired-`.
         """
-        if name in self._published:
-            self._published.remove(name)
+        if name in self._own:
+            self._own.remove(name)
             self._file_system.delete(self._child(name), True)
         else:
             self.publish(name, f"_retired-{uuid4().hex}")

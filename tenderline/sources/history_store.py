@@ -1,21 +1,29 @@
-"""The writable milestone history."""
+"""The writable milestone history, which grows in numbered commits and can be read while it does."""
 
 from collections.abc import Callable
 from copy import copy
+from dataclasses import dataclass, replace
+from datetime import timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderline.operators.relational import union_all
+from tenderline.operators.history import CURRENT_COLUMNS, change_feed, current_rows
+from tenderline.operators.key_sets import KeySet
+from tenderline.operators.skew import is_small
+from tenderline.sources.commits import CommitLog, Draft, Snapshot, Table
+from tenderline.sources.concurrency import together
 from tenderline.sources.schemas import SCHEMAS, TIMESTAMP, ddl
-from tenderline.sources.sinks import MERGE_EVERY, AppendTable
+from tenderline.sources.sinks import MERGE_EVERY
 
 HISTORY_COLUMNS = SCHEMAS["forecast_history"]
+COMMIT_COLUMNS = {"commit_no": "int", "commit_name": "string"}
 VERSION_FIELDS = {
     name: data_type
     for name, data_type in HISTORY_COLUMNS.items()
     if name not in ("history_id", "purchase_id", "created_at")
-}
+} | {"reason": "string", "old_date": "date"}
 RUN_COLUMNS = {
     "purchase_id": "bigint",
     "code": "string",
@@ -28,30 +36,114 @@ RUN_COLUMNS = {
     "versions": f"array<struct<{ddl(VERSION_FIELDS)}>>",
 }
 
-# A batch of this name holds all that came before it, including the base up to some id.
+ADDED = Table("history", "purchase_id", HISTORY_COLUMNS | COMMIT_COLUMNS, is_clustered=False)
+RUNS = Table("runs", "purchase_id", RUN_COLUMNS | COMMIT_COLUMNS, is_clustered=False)
+CURRENT = Table(
+    "current", "purchase_id", {name: HISTORY_COLUMNS[name] for name in CURRENT_COLUMNS}, combine=current_rows
+)
+SET_ASIDE = Table("set_aside", "history_id", HISTORY_COLUMNS, is_clustered=False)
+
+# The commit of this name holds all that came before it, including the base up to some id.
 COMPACTED = "compacted"
+COMPACTED_ROWS = replace(ADDED, columns=ADDED.columns | {"merged_rows": "bigint", "is_current": "boolean"})
 
-# The most tasks that may write one batch, and the rows that Spark can number within one task.
+# The most tasks that may write one commit, and the rows that Spark can number within one task.
 MAX_TASKS = 2**20
 MAX_ROWS_IN_TASK = 2**33
 
 
+@dataclass(frozen=True)
+class HistorySnapshot:
+    """The history up to `commit_no`. Neither later commits nor merges change or break what is read from it.
+
+    The `base` belongs to other systems, and counts as having been there before the first commit.
+    """
+
+    tables: Snapshot
+    commit_no: int
+    base: DataFrame
+
+    @property
+    def notes(self) -> dict[str, Any]:
+        """What jobs remember with the history. Changes made while a commit is worked out go with it."""
+        return self.tables.manifest.notes
+
+    def rows(self) -> DataFrame:
+        """Every version."""
+        return self.base.unionByName(self.added().select(*HISTORY_COLUMNS))
+
+    def added(self, since: int = 0) -> DataFrame:
+        """The versions of the commits after `since`, with their `commit_no` and `commit_name`."""
+        return self._committed(ADDED, since)
+
+    def runs(self, since: int = 0) -> DataFrame:
+        """For each run among the commits after `since`, every purchase's status and new versions."""
+        return self._committed(RUNS, since)
+
+    def set_aside(self) -> DataFrame:
+        """The rows without a purchase or a card that compaction has taken out."""
+        return self.tables.read(SET_ASIDE)
+
+    def contenders(self, purchases: KeySet | None = None, base: DataFrame | None = None) -> DataFrame:
+        """Rows among which are all current ones of all purchases, or of some, and few older versions.
+
+        Args:
+            base: Stands in for the base, and is already cut down to the `purchases`.
+        """
+        kept = [part for part in self.tables.parts(CURRENT) if part.last <= self.commit_no]
+        if base is None:
+            base = self.base if purchases is None else purchases.seek(self.base, "purchase_id")
+        rows, taken_in = base.select(*CURRENT_COLUMNS), kept[-1].last if kept else 0
+        if kept:
+            rows = rows.union(self.tables.read(CURRENT, kept, purchases))
+        if taken_in < self.commit_no:
+            rows = rows.union(self._committed(ADDED, taken_in, purchases).select(*CURRENT_COLUMNS))
+        return rows
+
+    def contenders_for(self, rows: DataFrame) -> DataFrame:
+        """At least the `contenders` of the purchases that `rows` name. A small history stays whole."""
+        everything = self.contenders()
+        return everything if is_small(everything) else self.contenders(KeySet(rows.select("purchase_id")))
+
+    def current(self, purchases: KeySet | None = None) -> DataFrame:
+        """The current row of every series of all purchases, or of some."""
+        return current_rows(self.contenders(purchases))
+
+    def changes(self, since: int = 0) -> DataFrame:
+        """What each commit after `since` did to the current rows, as `change_feed` describes it.
+
+        A consumer that has applied these asks next for the changes since this snapshot's `commit_no`.
+        """
+        arrived = self.added(since)
+        return change_feed(replace(self, commit_no=since).contenders_for(arrived), arrived)
+
+    def _committed(self, table: Table, since: int, purchases: KeySet | None = None) -> DataFrame:
+        begun = (part for part in self.tables.parts(table) if part.first <= self.commit_no)
+        parts = [part for part in begun if part.last > since]
+        rows = self.tables.read(table, parts, purchases)
+        return rows.where(F.col("commit_no").between(since + 1, self.commit_no))
+
+
+WorkOut = Callable[[HistorySnapshot], DataFrame]
+
+
 class HistoryStore:
     """A writable copy of a history that copies nothing: new rows are kept beside a read-only base.
 
-    The folder holds two append-only Parquet tables. `history` has the added rows. `runs` has one
-    row per purchase and run, with its status and the versions that it gained. A run is published
-    in `runs` first, so after a stop its versions are added from there without being worked out
-    again, and exactly once. A compacted store also has `absorbed`, with the highest id that the base
-    had by then. Only what other systems have added to the base since is still read from it.
+    Each commit has a name, under which it happens once however often it is tried, and a number, from 1.
+    The versions of a run and its statuses appear together. The store also keeps the current row of each
+    series that it has added to, sorted by purchase, so that neither runs nor readers go through old
+    versions. A compacted store reads only those rows of the base that have been added to it since.
     """
 
-    def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, base: DataFrame | None = None, merge_every: int = MERGE_EVERY
+    ):
+        self.spark = spark
         self.path = str(path).rstrip("/")
-        self.added = AppendTable(spark, f"{self.path}/history", HISTORY_COLUMNS)
-        self.runs = AppendTable(spark, f"{self.path}/runs", RUN_COLUMNS)
-        self.absorbed = AppendTable(spark, f"{self.path}/absorbed", {"history_id": "bigint"})
+        self._log = CommitLog(spark, self.path)
         self._base = base
+        self._merge_every = merge_every
 
     def beside(self, base: DataFrame) -> "HistoryStore":
         """The same store with a newer reading of its base."""
@@ -59,71 +151,124 @@ class HistoryStore:
         store._base = base
         return store
 
-    def read(self) -> DataFrame:
-        """The history as it stands now. Later appends do not change it; after `merge_runs`, read again."""
-        return union_all(self.parts())
+    def snapshot(self, as_of: int | None = None) -> HistorySnapshot:
+        """The history as it stands now, or as it stood after the commit numbered `as_of`."""
+        tables = self._log.latest()
+        if as_of is not None and not 0 <= as_of <= tables.manifest.commit_no:
+            raise ValueError(f"there is no commit {as_of}; the last is {tables.manifest.commit_no}")
+        return self._snapshot_of(tables, tables.manifest.commit_no if as_of is None else as_of)
 
-    def parts(self) -> list[DataFrame]:
-        """What `read` consists of: the base as far as it counts, and the added rows."""
-        batches, base = self.added.batches(), self._base
-        if base is not None and COMPACTED in batches:
-            base = base.where(F.col("history_id") > self.absorbed.read().agg(F.max("history_id")).first()[0])
-        if base is None:
-            return [self.added.read(batches)]
-        return [base, self.added.read(batches)] if batches else [base]
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """Every version of that `snapshot`."""
+        return self.snapshot(as_of).rows()
 
-    def append(self, batch: str, additions: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Add, once, the rows that `additions` makes of the present history, and return them.
+    def commits(self, prefix: str = "") -> list[str]:
+        """The names of the commits that begin with `prefix`, oldest first."""
+        return self._log.names(prefix)
 
-        Rows that come without a `history_id` are given one.
-        """
-        self.finish_runs()
-        if not self.added.has(batch):
-            rows = additions(self.read())
-            self.added.append(batch, rows if "history_id" in rows.columns else self._with_new_ids(rows))
-        return self.added.read([batch])
+    def superseded(self, patience: timedelta | None = None) -> list[str]:
+        """The folders that can be deleted without losing a row of any commit; see `CommitLog.superseded`."""
+        return self._log.superseded(patience)
 
-    def record_run(self, run_id: str, work_out: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Store, once, the `RUN_COLUMNS` that `work_out` makes of the present history, and return them.
+    def append(self, name: str, additions: WorkOut) -> DataFrame:
+        """Commit, once, the rows that `additions` makes of the present history, and return them.
 
-        The versions of the run are added to the history.
+        Rows that come without a `history_id` are given one. A commit without rows still takes its number.
         """
-        self.finish_runs()
-        if not self.runs.has(run_id):
-            if self.added.has(run_id):
-                raise ValueError(f"the history already has a batch named {run_id!r}")
-            self.runs.append(run_id, work_out(self.read()))
-            self.finish_runs()
-        return self.runs.read([run_id])
-
-    def finish_runs(self) -> None:
-        """Add the versions of every recorded run that is not in the history yet."""
-        for run_id in sorted(set(self.runs.batches()) - set(self.added.batches())):
-            if not self.added.has(run_id):
-                rows = self.runs.read([run_id]).select("purchase_id", "created_at", F.inline("versions"))
-                self.added.append(run_id, self._with_new_ids(rows))
-
-    def merge_runs(self, series: str, merge_every: int = MERGE_EVERY) -> None:
-        """Keep the numbered runs of `series` in few folders. No row changes, and none counts as new again."""
-        self.finish_runs()
-        for table in (self.added, self.runs):
-            table.merge(series, merge_every, lambda rows: rows.orderBy("purchase_id"))
-
-    def _with_new_ids(self, rows: DataFrame) -> DataFrame:
-        """Number `rows` above every id in use, without a shuffle.
-
-        The tasks take turns along the ids, so even one that is retried cannot repeat another's.
+
+        def write(draft: Draft, before: HistorySnapshot) -> None:
+            rows = additions(before)
+            if "history_id" not in rows.columns:
+                rows = _with_new_ids(rows, _highest_id(before))
+            draft.add(ADDED, _stamped(rows, draft))
+
+        after = self._commit_once(name, write)
+        return after.added(after.commit_no - 1).select(*HISTORY_COLUMNS)
+
+    def record_run(self, run_id: str, work_out: WorkOut) -> tuple[DataFrame, DataFrame]:
+        """Commit, once, the `RUN_COLUMNS` that `work_out` makes of the present history, and their versions.
+
+        Returns both, the versions as the rows that they have become in the history.
         """
-        task = F.spark_partition_id()
-        turn = F.when(task < MAX_TASKS, task).otherwise(F.raise_error("too many tasks for one batch"))
-        row_in_task = F.monotonically_increasing_id() % MAX_ROWS_IN_TASK
-        return rows.withColumn("history_id", row_in_task * MAX_TASKS + turn + (self._highest_id() + 1))
 
-    def _highest_id(self) -> int:
-        """The highest id in use. That of the last batch with any rows lets the scan skip older files."""
+        def write(draft: Draft, before: HistorySnapshot) -> None:
+            part, highest_id = together(
+                draft.spark,
+                lambda: draft.add(RUNS, _stamped(work_out(before), draft)),
+                lambda: _highest_id(before),
+            )
+            rows = draft.read(RUNS, [part]).select("purchase_id", "created_at", F.inline("versions"))
+            draft.add(ADDED, _stamped(_with_new_ids(rows, highest_id), draft))
+
+        after = self._commit_once(run_id, write)
+        return after.runs(after.commit_no - 1), after.added(after.commit_no - 1).select(*HISTORY_COLUMNS)
+
+    def absorb(self, compacted: DataFrame, set_aside: DataFrame, base: DataFrame) -> DataFrame:
+        """Begin, once, with the `compacted` rows of a history that includes `base`, and return them."""
+
+        def write(draft: Draft, before: HistorySnapshot) -> None:
+            if before.commit_no:
+                raise FileExistsError(f"{self.path} already holds a history")
+            before.notes["absorbed_id"] = base.agg(F.max("history_id")).first()[0]
+            draft.add(SET_ASIDE, set_aside)
+            draft.add(COMPACTED_ROWS, _stamped(compacted, draft))
+
+        tables = self._commit_once(COMPACTED, write).tables
+        return tables.read(COMPACTED_ROWS).where("commit_no = 1").drop(*COMMIT_COLUMNS)
+
+    def update_current(self) -> None:
+        """Take the latest commits into the current rows. A commit does so first if they are large."""
+        with self._log.commit(is_numbered=False) as draft:
+            self._take_in(draft, even_if_few=True)
+
+    def _commit_once(self, name: str, write: Callable[[Draft, HistorySnapshot], None]) -> HistorySnapshot:
+        if (commit_no := self._log.find(name)) is None:
+            with self._log.commit(is_numbered=False) as draft:
+                self._take_in(draft, even_if_few=False)
+                for table in (ADDED, RUNS):
+                    draft.merge(table, self._merge_every)
+            with self._log.commit(name) as draft:
+                commit_no = draft.manifest.commit_no
+                write(draft, self._snapshot_of(draft, commit_no - 1))
+        return self.snapshot(commit_no)
+
+    def _take_in(self, draft: Draft, even_if_few: bool) -> None:
+        last = draft.manifest.commit_no
+        taken_in = max((part.last for part in draft.parts(CURRENT)), default=0)
+        if taken_in == last:
+            return
+        arrived = self._snapshot_of(draft, last).added(taken_in)
+        if even_if_few or not is_small(arrived):
+            draft.add(CURRENT, current_rows(arrived), commits=range(taken_in + 1, last + 1))
+            draft.merge(CURRENT, self._merge_every)
+
+    def _snapshot_of(self, tables: Snapshot, commit_no: int) -> HistorySnapshot:
+        base = tables.read(SET_ASIDE, parts=[]) if self._base is None else self._base
+        if (absorbed_id := tables.manifest.notes.get("absorbed_id")) is not None:
+            base = base.where(F.col("history_id") > absorbed_id)
+        return HistorySnapshot(tables, commit_no, base)
+
+
+def _stamped(rows: DataFrame, draft: Draft) -> DataFrame:
+    manifest = draft.manifest
+    return rows.withColumns({"commit_no": F.lit(manifest.commit_no), "commit_name": F.lit(manifest.name)})
+
+
+def _with_new_ids(rows: DataFrame, highest_id: int) -> DataFrame:
+    """Number `rows` above every id in use, without a shuffle.
+
+    The tasks take turns along the ids, so even one that is retried cannot repeat another's.
+    """
+    task = F.spark_partition_id()
+    turn = F.when(task < MAX_TASKS, task).otherwise(F.raise_error("too many tasks for one commit"))
+    row_in_task = F.monotonically_increasing_id() % MAX_ROWS_IN_TASK
+    return rows.withColumn("history_id", row_in_task * MAX_TASKS + turn + (highest_id + 1))
 
-        def highest(rows: DataFrame, known: int) -> int:
-            return rows.where(F.col("history_id") > known).agg(F.max("history_id")).first()[0] or known
 
-        of_batches = (highest(self.added.read([batch]), 0) for batch in reversed(self.added.batches()))
-        return highest(self.read(), next(filter(None, of_batches), 0))
+def _highest_id(history: HistorySnapshot) -> int:
+    """The highest id in use. The one noted last time lets the scan skip all that was there by then."""
+    known, noted_at = history.notes.get("highest_id", (0, 0))
+    ids = history.base.select("history_id").union(history.added(noted_at).select("history_id"))
+    highest = ids.where(F.col("history_id") > known).agg(F.max("history_id")).first()[0] or known
+    history.notes["highest_id"] = highest, history.commit_no
+    return highest

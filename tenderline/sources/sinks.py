@@ -17,7 +17,7 @@ from tenderline.sources.folders import Folder
 from tenderline.sources.schemas import ddl
 
 BATCH_PREFIX = "batch="
-BATCH_NAME = re.compile(r"[A-Za-z0-9_.-]+")
+BATCH_NAME = re.compile(r"[A-Za-z0-9_-][A-Za-z0-9_.-]*")
 NUMBERED_NAME = re.compile(r"(?P<series>.*?)(?P<last>\d{12})(?:-from-(?P<first>\d{12}))?")
 
 MERGE_EVERY = 8
@@ -69,9 +69,7 @@ class AppendTable:
 
     def has(self, batch: str) -> bool:
         """Whether `batch` has been published, even if it has been merged since."""
-        if not BATCH_NAME.fullmatch(batch):
-            raise ValueError(f"a batch name may hold letters, digits and '_.-' only: {batch!r}")
-        wanted = Span.of(batch)
+        wanted = Span.of(check_name(batch))
         return self._folder.holds(BATCH_PREFIX + batch) or any(span.reaches(wanted) for span in self._spans())
 
     def append(self, batch: str, rows: DataFrame, **options: int) -> None:
@@ -84,19 +82,15 @@ class AppendTable:
     ) -> None:
         """Keep the batches that are named `series` and a rising `batch_name` in few folders.
 
-        Once `merge_every` folders have gathered of which the oldest is no larger than the rest, one with
-        the `rewrite` of their rows takes their place. Sizes at least double from folder to folder, so a
-        row is rewritten a logarithmic number of times, and a large old folder is left alone until as much
-        again has arrived. So is the latest batch, which a stream may be given a second time.
+        When `merge_start` finds that due, one folder with the `rewrite` of their rows takes the place of
+        several. The latest batch is left alone, because a stream may be given it a second time.
         """
         older = [span for span in _outermost(self._spans()) if span.series == series][:-1]
         sizes = [self.size(span.batch) for span in older] if len(older) >= merge_every else []
-        for start in range(len(sizes) - merge_every + 1):
-            if sizes[start] <= sum(sizes[start + 1 :]):
-                name = f"{series}{batch_name(older[-1].last)}-from-{batch_name(older[start].first)}"
-                rows = self.read_with_batch([span.batch for span in older[start:]])
-                self._publish(name, rewrite(rows), options)
-                break
+        if (start := merge_start(sizes, merge_every)) is not None:
+            name = f"{series}{batch_name(older[-1].last)}-from-{batch_name(older[start].first)}"
+            rows = self.read_with_batch([span.batch for span in older[start:]])
+            self._publish(name, rewrite(rows), options)
         spans = self._spans()
         for span in set(spans) - set(_outermost(spans)):
             self.retire(span.batch)
@@ -232,6 +226,24 @@ def batch_name(batch_id: int) -> str:
     return f"{batch_id:012d}"
 
 
+def check_name(batch: str) -> str:
+    """`batch`, if it is fit to be the name of a folder."""
+    if not BATCH_NAME.fullmatch(batch):
+        raise ValueError(f"a name may hold letters, digits and '_.-' only, and not begin with '.': {batch!r}")
+    return batch
+
+
+def merge_start(sizes: Sequence[int], merge_every: int) -> int | None:
+    """From which on the folders of these `sizes`, oldest first, are to be merged; None if none are yet.
+
+    They are once `merge_every` have gathered of which the oldest is no larger than the rest. Sizes at least
+    double from folder to folder, so a row is rewritten a logarithmic number of times, and a large old
+    folder is left alone until as much again has arrived.
+    """
+    starts = range(len(sizes) - merge_every + 1)
+    return next((start for start in starts if sizes[start] <= sum(sizes[start + 1 :])), None)
+
+
 def _outermost(spans: Sequence[Span]) -> list[Span]:
     """The spans that no other one includes, oldest first within each series."""
     kept: list[Span] = []

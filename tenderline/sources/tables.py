@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenderline.functions.calendar import WorkCalendar
 from tenderline.functions.codes import CodeBook
+from tenderline.functions.text import fold
 from tenderline.operators.hierarchy import Hierarchy
+from tenderline.operators.key_sets import KeySet
 from tenderline.sources.concurrency import map_concurrently
 from tenderline.sources.schemas import OPTIONAL_SCHEMAS, SCHEMAS, ddl, source_of
 
@@ -28,6 +30,7 @@ class Tables:
         read: Opens a table, by name, under its declared schema.
         inspect: Opens a table under the schema it is stored with, if that can differ.
         given: DataFrames that stand in for stored tables, or supply the optional ones.
+        locate: Gives the path of a table, by name, if the tables are plain folders of files.
     """
 
     def __init__(
@@ -36,8 +39,10 @@ class Tables:
         read: Reader,
         inspect: Reader | None = None,
         given: Mapping[str, DataFrame] | None = None,
+        locate: Callable[[str], str] | None = None,
     ):
         self.spark = spark
+        self._locate = locate
         self._read = read
         self._inspect = inspect or read
         self._given = dict(given or {})
@@ -58,6 +63,7 @@ class Tables:
             spark,
             read=lambda name: declared(spark.read.schema(ddl(SCHEMAS[name])).parquet(path(name)), name),
             inspect=lambda name: spark.read.parquet(path(name)),
+            locate=path,
         )
 
     @classmethod
@@ -100,16 +106,27 @@ class Tables:
         """Joins along the edges in `activity_relation`."""
         return self._indexed("activity_relation", Hierarchy)
 
+    def location(self, name: str) -> str | None:
+        """The path of table `name`, if its rows are exactly those of the files there."""
+        return self._locate(name) if self._locate and name not in self._given else None
+
+    def find(self, name: str, column: str, keys: KeySet) -> DataFrame:
+        """The rows of table `name` whose `column`, folded if it is text, is one of `keys`."""
+        if SCHEMAS[name][column] == "string":
+            return keys.restrict(self[name].withColumn(column, fold(column)), column)
+        return keys.seek(self[name], column)
+
     def replace(self, **frames: DataFrame) -> "Tables":
         """The same tables with some of them exchanged for `frames`."""
-        other = Tables(self.spark, self._read, self._inspect, self._given | frames)
+        frames = {name: frame for name, frame in frames.items() if frame is not self._opened.get(name)}
+        other = Tables(self.spark, self._read, self._inspect, self._given | frames, self._locate)
         other._opened = self._opened | frames
-        other._indexes = {name: index for name, index in self._indexes.items() if name not in frames}
+        other._indexes = {name: index for name, index in dict(self._indexes).items() if name not in frames}
         return other
 
     def reopened(self) -> "Tables":
         """The same tables opened afresh, so that a long-running job sees files added since."""
-        return Tables(self.spark, self._read, self._inspect, self._given)
+        return Tables(self.spark, self._read, self._inspect, self._given, self._locate)
 
     def validate(self, *names: str) -> "Tables":
         """Check the stored schemas of `names`, or of all tables, and raise one `InputError`.

@@ -1,6 +1,9 @@
 """Keep the milestone history current as changes arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tenderline.operators.changes import touched_by
 from tenderline.plans.extracts import Extracts
@@ -17,17 +20,17 @@ RUN_PREFIX = "stream-"
 class RefreshJob(StreamJob):
     """Refreshes the purchases that log rows touch, in the `HistoryStore` at `folder`.
 
-    A log row is only a notice: the rules read the complete tables. A late or repeated row
-    therefore causes one more refresh, which appends nothing if nothing has changed. The runs of earlier
-    batches are merged by size, so a batch opens few folders however old the stream is.
+    A log row is only a notice: the rules read the complete tables as they are when its batch starts,
+    so also after their files have been corrected or removed. A late or repeated row causes one more
+    refresh, which appends nothing if nothing has changed. Each batch is one commit of the store.
     """
 
     merge_every = MERGE_EVERY
 
     def __init__(self, tables: Tables, folder: str, settings: Settings):
         super().__init__(tables, folder, settings)
-        self.store = HistoryStore(self.spark, self.folder)
-        self.extracts = Extracts(self.spark, f"{self.folder}/extracts")
+        self.store = HistoryStore(self.spark, self.folder, merge_every=self.merge_every)
+        self.extracts = Extracts.of(self.store)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where("activity_id IS NOT NULL").select("activity_id")
@@ -36,10 +39,8 @@ class RefreshJob(StreamJob):
         tables = self.tables.reopened()
         store = self.store.beside(tables.forecast_history)
         run_id = RUN_PREFIX + batch_name(batch_id)
-        refresh(tables, self.settings.current(), store, run_id, touched_by(tables, batch), self.extracts)
-        store.merge_runs(RUN_PREFIX, self.merge_every)
+        refresh(tables, self.settings.current(), store, run_id, partial(touched_by, log=batch), self.extracts)
 
     def result(self) -> DataFrame:
         """The history rows that the stream has appended."""
-        added = self.store.added
-        return added.read([batch for batch in added.batches() if batch.startswith(RUN_PREFIX)])
+        return self.store.snapshot().added().where(F.col("commit_name").startswith(RUN_PREFIX))

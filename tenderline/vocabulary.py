@@ -237,3 +237,11 @@ class Error(StrEnum):
     MISSING_FACT_EVENT = auto()
     MISSING_PLAN = auto()
     MISSING_CALENDAR_ID = auto()
+
+
+class Reason(StrEnum):
+    """Why a version was added to the history."""
+
+    REFRESHED = auto()
+    NOT_APPLICABLE = auto()
+    EVIDENCE_GONE = auto()

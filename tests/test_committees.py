@@ -49,8 +49,8 @@ def test_a_date_delivered_after_compaction_releases_the_later_cards(spark, tmp_p
         assert main([*command, "--input", folder]) == 0
 
     before, after = (HistoryStore(spark, path) for path in (old, new))
-    assert before.runs.read().select("card_id", "error").collect() == [(19, "missing_anchor")]
-    assert after.runs.read().select("status").collect() == [("ok",)]
+    assert before.snapshot().runs().select("card_id", "error").collect() == [(19, "missing_anchor")]
+    assert after.snapshot().runs().select("status").collect() == [("ok",)]
     released = after.read().where("card_id IN (19, 23) AND date_type = 2").select("card_id", "estimated_date")
     assert dict(released.collect()) == {19: date(2021, 8, 9), 23: date(2021, 8, 17)}
     assert after.read().groupBy("history_id").count().where("count > 1").isEmpty()

@@ -1,6 +1,7 @@
 """Runs that write to the history. Each scenario has its own store, so they run side by side."""
 
 import os
+from contextlib import contextmanager
 from datetime import date, datetime
 from functools import partial
 from pathlib import Path
@@ -12,6 +13,7 @@ import pytest
 
 from tenderline import Extracts, ForecastError, HistoryStore, Tables, refresh, refresh_codes, refresh_days
 from tenderline.operators.history import VERSION_COLUMNS, VERSION_ORDER, current_rows
+from tenderline.operators.key_sets import KeySet
 from tenderline.plans.narrowing import narrowed
 from tenderline.plans.refresh import DEFAULT_MESSAGE
 from tenderline.plans.upkeep import compact, insert_markers, write_versions
@@ -58,10 +60,14 @@ def a_second_run_appends_nothing(tables, store, folder):
 
 
 def a_stopped_run_is_finished_exactly_once(tables, store, folder):
-    def crash(batch, rows):
-        raise Stop
-
-    store.added.append = crash
+    @contextmanager
+    def crashing(*name, commit=store._log.commit, **options):
+        with commit(*name, **options) as draft:
+            yield draft
+            if name:
+                raise Stop
+
+    store._log.commit = crashing
     with pytest.raises(Stop):
         refresh_days(tables, SETTINGS, store, RUN_DAYS[:2])
     assert store.read().count() == tables.forecast_history.count()
@@ -70,7 +76,7 @@ def a_stopped_run_is_finished_exactly_once(tables, store, folder):
     for _ in range(2):
         appended = refresh_days(tables, SETTINGS, reopened, RUN_DAYS[:2])
     assert_same(appended.select("run_date", *VERSION_COLUMNS).toArrow(), expected_days(folder, RUN_DAYS[:2]))
-    assert reopened.added.read().count() == appended.count()
+    assert reopened.snapshot().added().count() == appended.count()
     assert reopened.read().groupBy("history_id").count().where("count > 1").isEmpty()
 
 
@@ -88,13 +94,13 @@ def one_code_refreshes_only_its_purchase(tables, store, folder):
 
     result = refresh_codes(tables, SETTINGS, store, "one", code.swapcase() + "  ").raise_on_error()
     assert [(row["purchase_id"], row["return_code"]) for row in records(result.status)] == [(purchase_id, 0)]
-    assert_same(versions(store.added.read()), everything.filter(pc.field("purchase_id") == purchase_id))
+    assert_same(versions(store.snapshot().added()), everything.filter(pc.field("purchase_id") == purchase_id))
 
 
 def some_purchases_get_the_rows_of_a_full_run(tables, store, folder):
     everything = fetch(database(folder), plain_sql("forecast_refresh"))
     chosen = tables.purchase.where("owner_code = 12").select("purchase_id")
-    assert narrowed(tables, chosen).activity.count() < tables.activity.count() * 0.6
+    assert narrowed(tables, KeySet(chosen)).activity.count() < tables.activity.count() * 0.6
 
     expected = everything.filter(pc.field("purchase_id").isin(chosen.toArrow()["purchase_id"].to_pylist()))
     assert_same(versions(refresh(tables, SETTINGS, store, "some", chosen).appended), expected)
@@ -172,14 +178,15 @@ def supplied_dates_become_versions_unless_unchanged(tables, store, folder):
 
     for batch, rows in [("monday", writes(1, 1, 1, 2, 1))] * 2 + [("tuesday", writes(10, 1, 3))]:
         write_versions(store, batch, rows)
-    written = sorted((row["version_no"], row["estimated_date"].day) for row in records(store.added.read()))
+    added = records(store.snapshot().added())
+    written = sorted((row["version_no"], row["estimated_date"].day) for row in added)
     assert written == [(1, 1), (2, 2), (3, 1), (4, 3)]
 
 
 def compaction_accounts_for_every_row_and_is_final(tables, store, folder):
     history = tables.forecast_history
     kept = compact(history, store.path)
-    set_aside = tables.spark.read.parquet(f"{store.path}/set_aside")
+    set_aside = store.snapshot().set_aside()
     assert kept.groupBy().sum("merged_rows").first()[0] + set_aside.count() == history.count()
     again = compact(HistoryStore(tables.spark, store.path).read(), f"{store.path}-again")
     assert_same(versions(again), versions(kept))

@@ -1,6 +1,6 @@
 """A stream that is cut up, out of order and stopped twice ends where plain SQL does."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -95,8 +95,9 @@ def test_a_long_refresh_stream_keeps_its_store_in_few_folders(spark, messy_dir,
     expected = fetch(database(messy_dir), plain_sql("stream_refresh"))
     assert_same(appended.select(*expected.column_names).toArrow(), expected)
     assert appended.select("history_id").distinct().count() == expected.num_rows
+    superseded = set(job.store.superseded(timedelta(0)))
     for table in ("history", "runs"):
-        assert len(list((tmp_path / "job" / table).iterdir())) < 6
+        assert len(set(map(str, (tmp_path / "job" / table).iterdir())) - superseded) < 6
 
 
 @pytest.mark.parametrize("rows_per_task", [1, DEFAULT_ROWS_PER_TASK])
