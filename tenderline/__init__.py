@@ -1,9 +1,12 @@
 """Procurement timelines on Spark: what has happened to each purchase, and what happens next."""
 
 from tenderline.plans.committees import deliver_committee_dates
+from tenderline.plans.corrections import reconcile
 from tenderline.plans.extracts import Extracts
 from tenderline.plans.refresh import ForecastError, RunResult, refresh, refresh_codes, refresh_days
 from tenderline.plans.replay import replay
+from tenderline.plans.retraction import retract
+from tenderline.plans.slack import slack
 from tenderline.plans.timeline import statuses, timeline
 from tenderline.settings import Settings
 from tenderline.sources.history_store import HistoryStore
@@ -20,10 +23,13 @@ __all__ = [
     "Settings",
     "Tables",
     "deliver_committee_dates",
+    "reconcile",
     "refresh",
     "refresh_codes",
     "refresh_days",
     "replay",
+    "retract",
+    "slack",
     "statuses",
     "timeline",
 ]

@@ -5,7 +5,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -14,11 +14,14 @@ from tenderline.functions.text import matches
 from tenderline.operators.changes import changed_since
 from tenderline.operators.headers import purchase_codes
 from tenderline.operators.history import SERIES, named_timeline
+from tenderline.operators.key_sets import KeySet
 from tenderline.plans.committees import deliver_committee_dates
+from tenderline.plans.corrections import reconcile
 from tenderline.plans.extracts import Extracts
 from tenderline.plans.refresh import ForecastError, refresh, refresh_codes, refresh_days
 from tenderline.plans.replay import replay
-from tenderline.plans.upkeep import compact
+from tenderline.plans.retraction import retract
+from tenderline.plans.upkeep import compact, standing_rows
 from tenderline.queries.catalog import QUERIES
 from tenderline.queries.defaults import SETTINGS
 from tenderline.session import build_session
@@ -60,13 +63,9 @@ def _list(options: Namespace) -> None:
 def _query(options: Namespace) -> None:
     """Run a ready-made query."""
     query = QUERIES[options.name]
-    offered = {"settings": _settings(options), "model_path": options.model}
+    offered = {"settings": _settings(options), "model_path": options.model, "store_path": options.store}
     parameters = {name: offered[name] for name in inspect.signature(query).parameters if name in offered}
-    rows = query(build_session(), options.input, **parameters)
-    if options.output:
-        rows.write.parquet(options.output)
-    else:
-        rows.show(truncate=False)
+    _put_out(query(build_session(), options.input, **parameters), options)
 
 
 def _check(options: Namespace) -> None:
@@ -91,6 +90,22 @@ def _refresh(options: Namespace) -> None:
         result.raise_on_error()
 
 
+def _reconcile(options: Namespace) -> None:
+    """Find what the source has added, corrected or deleted, and refresh the purchases that it reaches."""
+    tables = _tables(options)
+    store, extracts = _store(tables, options)
+    result = reconcile(tables, _settings(options), store, options.run_id or _new_run_id(), extracts)
+    result.summary().show(truncate=False)
+
+
+def _retract(options: Namespace) -> None:
+    """Withdraw stored dates that the evidence no longer supports, and refresh their purchases."""
+    tables = _tables(options)
+    store, extracts = _store(tables, options)
+    result = retract(tables, _settings(options), store, options.run_id or _new_run_id(), extracts)
+    result.explained.groupBy("reason").count().orderBy("reason").show()
+
+
 def _daily(options: Namespace) -> None:
     """Refresh a history store for each working day up to today that it has not had yet."""
     tables, settings = _tables(options), _settings(options)
@@ -121,12 +136,35 @@ def _replay(options: Namespace) -> None:
 def _show(options: Namespace) -> None:
     """Print the stored timeline of the purchase with a code."""
     tables = _tables(options)
-    chosen = purchase_codes(tables).where(matches("code", options.code))
-    history = _history(tables, options).join(chosen, "purchase_id", "left_semi")
+    chosen = KeySet(purchase_codes(tables).where(matches("code", options.code)).select("purchase_id"))
+    if options.store:
+        history = standing_rows(tables, _store(tables, options)[0], chosen, options.as_of)
+    else:
+        history = tables.find("forecast_history", "purchase_id", chosen)
     timeline = named_timeline(history, tables.codes, tables.card_state)
     timeline.orderBy(*SERIES).show(options.rows, truncate=False)
 
 
+def _commits(options: Namespace) -> None:
+    """List the numbers and names of the commits of a history store."""
+    for commit_no, name in enumerate(HistoryStore(build_session(), options.store).commits(), 1):
+        print(commit_no, name)
+
+
+def _changes(options: Namespace) -> None:
+    """Tell what the commits of a history store after a given one changed in the current timelines."""
+    history = _store(_tables(options), options)[0].snapshot()
+    _put_out(history.changes(options.since), options)
+    print(f"up to commit {history.commit_no}")
+
+
+def _superseded(options: Namespace) -> None:
+    """List the folders of a history store and its extracts that can be deleted."""
+    store, patience = HistoryStore(build_session(), options.store), timedelta(hours=options.hours)
+    for path in (*store.superseded(patience), *Extracts.of(store).superseded(patience)):
+        print(path)
+
+
 def _stream(options: Namespace) -> None:
     """Start or resume a streaming job."""
     tables = _tables(options)
@@ -143,6 +181,13 @@ def _compact(options: Namespace) -> None:
     print(f"{kept.count()} rows kept")
 
 
+def _put_out(rows: DataFrame, options: Namespace) -> None:
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        rows.show(truncate=False)
+
+
 def _new_run_id() -> str:
     return f"{datetime.now():%Y-%m-%dT%H%M%S.%f}"
 
@@ -187,6 +232,10 @@ def _parser() -> ArgumentParser:
     two_sources.add_argument("--card-state", help="Parquet table of card states that confirm sittings")
     stored = ArgumentParser(add_help=False, parents=[two_sources])
     stored.add_argument("--store", required=True, help="folder of the writable history")
+    named_run = ArgumentParser(add_help=False, parents=[stored])
+    named_run.add_argument("--run-id", help="name of the run; a name that was used before is not run again")
+    store_alone = ArgumentParser(add_help=False)
+    store_alone.add_argument("--store", required=True, help="folder of the writable history")
 
     command(_list)
 
@@ -194,16 +243,19 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--output", help="new folder for the result; default: print the first rows")
     query.add_argument("--model", help="folder in which a prediction saves its model, or finds it")
+    query.add_argument("--store", help="lasting history for a query that reads or writes one")
 
     command(_check, two_sources).add_argument("--quarantine", required=True, help="folder for orphan rows")
 
-    refreshing = command(_refresh, stored)
-    refreshing.add_argument("--run-id", help="name of the run; a name that was used before is not run again")
+    refreshing = command(_refresh, named_run)
     refreshing.add_argument("--strict", action="store_true", help="exit with 1 if any purchase has an error")
     chosen = refreshing.add_mutually_exclusive_group()
     chosen.add_argument("--code", action="append", help="only the purchase with this code; may be repeated")
     chosen.add_argument("--changed-since", type=datetime.fromisoformat, help="only purchases changed since")
 
+    command(_reconcile, named_run)
+    command(_retract, named_run)
+
     daily = command(_daily, stored)
     daily.add_argument("--since", type=date.fromisoformat, required=True, help="the first day to run for")
 
@@ -218,8 +270,18 @@ def _parser() -> ArgumentParser:
     show = command(_show, two_sources)
     show.add_argument("code")
     show.add_argument("--store", help="history store whose added rows are included")
+    show.add_argument("--as-of", type=int, help="number of the last commit of the store to include")
     show.add_argument("--rows", type=int, default=200, help="the most rows to print")
 
+    command(_commits, store_alone)
+
+    changes = command(_changes, stored)
+    changes.add_argument("--since", type=int, default=0, help="number of the last commit already seen")
+    changes.add_argument("--output", help="new folder for the changes; default: print the first rows")
+
+    superseded = command(_superseded, store_alone)
+    superseded.add_argument("--hours", type=float, default=24, help="the longest that any reader takes")
+
     stream = command(_stream, two_sources)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--folder", required=True, help="folder of the job's checkpoint and tables")

@@ -1,10 +1,15 @@
 """What the ready-made queries use unless they are told otherwise."""
 
 from datetime import date, timedelta
+from functools import cache
+from uuid import uuid4
 
+from pyspark.sql import SparkSession
+
+from tenderline.plans.extracts import Extracts
 from tenderline.settings import Settings
 from tenderline.sources.history_store import HistoryStore
-from tenderline.sources.scratch import scratch_path
+from tenderline.sources.scratch import application_folder, scratch_path
 from tenderline.sources.tables import Tables
 
 SETTINGS = Settings(
@@ -23,7 +28,26 @@ def scratch_history(tables: Tables) -> HistoryStore:
     return HistoryStore(tables.spark, scratch_path(tables.spark, "history"), tables.forecast_history)
 
 
+def open_history(tables: Tables, store_path: str | None) -> HistoryStore:
+    """The lasting history at `store_path`, or without one a `scratch_history`."""
+    if store_path is None:
+        return scratch_history(tables)
+    return HistoryStore(tables.spark, store_path, tables.forecast_history)
+
+
+def open_extracts(spark: SparkSession, folder: str, store_path: str | None) -> Extracts:
+    """The extracts of that lasting history, or else those that the application keeps of `folder`."""
+    if store_path is None:
+        return _application_extracts(spark, folder)
+    return Extracts.of(HistoryStore(spark, store_path))
+
+
 def quarter_starts(today: date) -> list[date]:
     """The first day of each quarter of the last year, and of this year so far."""
     starts = (date(year, month, 1) for year in (today.year - 1, today.year) for month in (1, 4, 7, 10))
     return [start for start in starts if start <= today]
+
+
+@cache
+def _application_extracts(spark: SparkSession, folder: str) -> Extracts:
+    return Extracts(spark, f"{application_folder(spark)}/extracts-{uuid4().hex}")

@@ -1,4 +1,8 @@
-"""Whole runs of the forecast."""
+"""Whole runs of the forecast.
+
+Those that write do so to a copy of the history that ends with the application, or to the lasting one at
+`store_path`. There each runs once a day, and a second call returns what the first appended.
+"""
 
 from collections.abc import Iterable
 from datetime import date, timedelta
@@ -16,9 +20,17 @@ from tenderline.plans.committees import deliver_committee_dates
 from tenderline.plans.critical_path import critical_paths
 from tenderline.plans.refresh import ForecastError, refresh, refresh_codes, refresh_days
 from tenderline.plans.replay import replay
+from tenderline.plans.slack import slack
 from tenderline.plans.timeline import gates, statuses, timeline
 from tenderline.plans.what_if import days_off_impact
-from tenderline.queries.defaults import RECENT, SETTINGS, quarter_starts, scratch_history
+from tenderline.queries.defaults import (
+    RECENT,
+    SETTINGS,
+    open_extracts,
+    open_history,
+    quarter_starts,
+    scratch_history,
+)
 from tenderline.settings import Settings
 from tenderline.sources.history_store import HistoryStore
 from tenderline.sources.scratch import scratch_path
@@ -43,27 +55,37 @@ def forecast_status(spark: SparkSession, folder: str, settings: Settings = SETTI
     return statuses(Tables.from_parquet(spark, folder), settings)
 
 
-def forecast_refresh(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
+def forecast_refresh(
+    spark: SparkSession, folder: str, settings: Settings = SETTINGS, store_path: str | None = None
+) -> DataFrame:
     """Refresh every purchase in a copy of the history, and return the versions that it gained."""
     tables = Tables.from_parquet(spark, folder).validate()
-    result = refresh(tables, settings, scratch_history(tables), settings.today.isoformat())
+    store = open_history(tables, store_path)
+    extracts = Extracts.of(store) if store_path else None
+    result = refresh(tables, settings, store, settings.today.isoformat(), extracts=extracts)
     return result.appended.select(*VERSION_COLUMNS)
 
 
-def forecast_incremental(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
+def forecast_incremental(
+    spark: SparkSession, folder: str, settings: Settings = SETTINGS, store_path: str | None = None
+) -> DataFrame:
     """Refresh only the purchases that changed recently, and return the versions that the history gained."""
     tables = Tables.from_parquet(spark, folder).validate()
+    store, extracts = open_history(tables, store_path), open_extracts(spark, folder, store_path)
     changed = changed_since(tables, settings.today - RECENT)
-    result = refresh(tables, settings, scratch_history(tables), "recent-changes", changed)
+    result = refresh(tables, settings, store, f"recent-changes-{settings.today}", changed, extracts)
     return result.appended.select(*VERSION_COLUMNS)
 
 
-def forecast_by_code(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
+def forecast_by_code(
+    spark: SparkSession, folder: str, settings: Settings = SETTINGS, store_path: str | None = None
+) -> DataFrame:
     """Refresh by the codes of all recently logged activities, and answer each without raising."""
     tables = Tables.from_parquet(spark, folder).validate()
+    store, extracts = open_history(tables, store_path), open_extracts(spark, folder, store_path)
     recent = tables.activity_log.where(F.col("logged_at") >= wall_clock(settings.today - RECENT))
     codes = tables.activity.join(recent.select("activity_id").distinct(), "activity_id", "left_semi")
-    result = refresh_codes(tables, settings, scratch_history(tables), "recent-codes", codes)
+    result = refresh_codes(tables, settings, store, f"recent-codes-{settings.today}", codes, extracts)
     return result.status.select(
         "code", "purchase_id", "status", "card_id", "error", "return_code", "rows_appended", "message"
     )
@@ -143,6 +165,11 @@ def critical_path(spark: SparkSession, folder: str, settings: Settings = SETTING
     return critical_paths(Tables.from_parquet(spark, folder), settings)
 
 
+def milestone_slack(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
+    """The last day on which each open milestone can happen without making its purchase's notice late."""
+    return slack(Tables.from_parquet(spark, folder), settings)
+
+
 def forecast_blockers(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """Which gaps in the data stop the most forecasts and the most money, by budget holder."""
     return worklists.blockers(Tables.from_parquet(spark, folder), settings)

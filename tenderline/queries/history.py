@@ -1,5 +1,8 @@
 """Reading and maintaining the versioned history."""
 
+from datetime import date
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,26 +12,29 @@ from tenderline.operators.history import (
     SERIES,
     VERSION_COLUMNS,
     estimates_as_of,
+    has_milestone,
     last_estimates,
     named_timeline,
 )
-from tenderline.plans.upkeep import compact, insert_markers, write_versions
-from tenderline.queries.defaults import SETTINGS, quarter_starts, scratch_history
+from tenderline.plans.extracts import Extracts
+from tenderline.plans.retraction import retract
+from tenderline.plans.upkeep import compact, insert_markers, standing_rows, write_versions
+from tenderline.queries.defaults import SETTINGS, open_history, quarter_starts, scratch_history
 from tenderline.settings import Settings
 from tenderline.sources.history_store import HistoryStore
 from tenderline.sources.scratch import scratch_path
 from tenderline.sources.tables import Tables
 
 
-def current_timeline(spark: SparkSession, folder: str) -> DataFrame:
+def current_timeline(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
     """Every purchase's current timeline as it is stored, with card names and tabs."""
     tables = Tables.from_parquet(spark, folder)
-    return named_timeline(tables.forecast_history, tables.codes)
+    return named_timeline(_stored(tables, store_path), tables.codes)
 
 
-def last_estimate(spark: SparkSession, folder: str) -> DataFrame:
+def last_estimate(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
     """The date that later milestones build on: each card's newest fact, else its newest forecast."""
-    return last_estimates(Tables.from_parquet(spark, folder).forecast_history)
+    return last_estimates(_stored(Tables.from_parquet(spark, folder), store_path))
 
 
 def timeline_snapshots(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
@@ -48,6 +54,33 @@ def history_append(spark: SparkSession, folder: str, settings: Settings = SETTIN
     return appended.select("history_id", *VERSION_COLUMNS)
 
 
+def history_change_feed(
+    spark: SparkSession, folder: str, settings: Settings = SETTINGS, store_path: str | None = None
+) -> DataFrame:
+    """Publish the history in commits, this year's month by month, and return what each of them changed."""
+    history = Tables.from_parquet(spark, folder).validate("forecast_history").forecast_history
+    year, created_at = settings.today.year, F.col("created_at")
+    begun = [created_at >= wall_clock(date(year, month, 1)) for month in range(1, settings.today.month + 1)]
+    months = [this & ~following for this, following in pairwise(begun)]
+    periods = [created_at.isNull() | ~begun[0], *months, begun[-1]]
+    store = HistoryStore(spark, store_path or scratch_path(spark, "history"))
+    for month, period in enumerate(periods):
+        rows = history.where(has_milestone() & period)
+        store.append(f"{year}-{month:02d}" if month else f"before-{year}", lambda _: rows)
+        store.update_current()
+    return store.snapshot().changes()
+
+
+def history_retraction(
+    spark: SparkSession, folder: str, settings: Settings = SETTINGS, store_path: str | None = None
+) -> DataFrame:
+    """Withdraw the stored dates that the evidence no longer supports, and redo what rested on them."""
+    tables = Tables.from_parquet(spark, folder).validate()
+    store = open_history(tables, store_path)
+    extracts = Extracts.of(store) if store_path else None
+    return retract(tables, settings, store, f"retraction-{settings.today}", extracts).explained
+
+
 def marker_cards(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """Insert the information cards that purchases lack into a copy of the history."""
     tables = Tables.from_parquet(spark, folder).validate("purchase", "forecast_history", "code_list")
@@ -59,3 +92,8 @@ def history_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the history as a new table without unchanged or doubled versions."""
     history = Tables.from_parquet(spark, folder).validate("forecast_history").forecast_history
     return compact(history, scratch_path(spark, "compacted")).drop("created_at")
+
+
+def _stored(tables: Tables, store_path: str | None) -> DataFrame:
+    """The history table, or with a lasting store the current rows that it keeps of both."""
+    return standing_rows(tables, open_history(tables, store_path)) if store_path else tables.forecast_history

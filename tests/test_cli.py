@@ -49,7 +49,7 @@ def test_a_prediction_keeps_its_model_where_it_is_told(run, tmp_path):
 def test_a_strict_refresh_fails_and_keeps_what_it_wrote(spark, run, tmp_path, capsys):
     assert run("refresh", "--store", tmp_path, "--settings", EXAMPLE, "--strict") == 1
     assert "failed; first purchase" in capsys.readouterr().err
-    assert spark.read.parquet(str(tmp_path / "history")).count() > 0
+    assert HistoryStore(spark, tmp_path).read().count() > 0
 
 
 def test_show_prints_the_timeline_of_one_code(run, data_dir, capsys):
@@ -68,12 +68,24 @@ def test_a_stream_catches_up_and_stops(spark, run, tmp_path):
 
 
 def test_daily_runs_resume_on_a_named_store(spark, run, tmp_path):
-    runs = HistoryStore(spark, tmp_path).runs
+    store = HistoryStore(spark, tmp_path)
     assert run("daily", "--store", tmp_path, "--since", "2021-05-21") == 0
-    friday = runs.read().inputFiles()
+    friday = store.snapshot().runs().inputFiles()
     assert run("daily", "--store", tmp_path, "--since", "2021-05-21", "--today", "2021-05-24") == 0
-    assert runs.batches() == ["2021-05-21", "2021-05-24"]
-    assert runs.read(["2021-05-21"]).inputFiles() == friday
+    assert store.commits() == ["2021-05-21", "2021-05-24"]
+    assert store.snapshot(as_of=1).runs().inputFiles() == friday
+
+
+def test_a_store_is_reconciled_repaired_and_followed(spark, run, tmp_path, capsys):
+    store = str(tmp_path / "store")
+    for command in ("reconcile", "retract"):
+        assert run(command, "--store", store, "--run-id", command) == 0
+    assert run("changes", "--store", store, "--since", 1, "--output", tmp_path / "changes") == 0
+    assert main(["commits", "--store", store]) == main(["superseded", "--store", store, "--hours", "0"]) == 0
+    assert capsys.readouterr().out.endswith("up to commit 2\n1 reconcile\n2 retract\n")
+    changes = spark.read.parquet(str(tmp_path / "changes"))
+    withdrawn = changes.where("estimated_date IS NULL AND date_type IS NOT NULL")
+    assert withdrawn.select("commit_no", "change_type").distinct().collect() == [(2, "update")]
 
 
 def test_every_check_quarantines_its_own_findings(run, tmp_path):
