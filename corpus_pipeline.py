@@ -1,9 +1,12 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, encode.
 
 Each stage takes a session, the documents that the stage before kept, and the folder of the input
-tables. All but the last return the columns of `documents`.
+tables. All but the last return the columns of `documents`, with any others that they are given.
+Every stage reads whole texts of any length, and makes an empty table of an empty one.
 """
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,36 +14,57 @@ from tenderline.llm import decontamination, quality_rules, sentence_pieces
 from tenderline.llm.line_dedup import drop_repeated_lines
 from tenderline.llm.near_dedup import drop_near_duplicates
 from tenderline.llm.queries import PIECE_MODEL_FILE, read_table, vocabulary_path
+from tenderline.sources.copies import list_files
 from tenderline.sources.folders import Folder
 from tenderline.sources.scratch import scratch_path, scratch_scope
+from tenderline.sources.tables import table_path
+
+INPUTS_FILE = "inputs.sha256"
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repeat themselves or do not look like their language."""
+    """Drop documents that are too short, repeat themselves or do not look like their language.
+
+    Null and empty texts are too short. Repeated rows share their verdict, a null `lang` is a language of
+    its own, and other nulls do not matter.
+    """
     return quality_rules.drop_rejected(docs, quality_rules.language_references(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the runs of lines that have appeared before, and the documents that held nothing else."""
-    shortened = drop_repeated_lines(docs)
+    """Delete the runs of lines that have appeared before, and the documents that are too short without them.
+
+    The lowest id keeps a run. Repeated rows are one document, and a null id or text leaves a row as it is.
+    """
+    shortened = drop_repeated_lines(docs, min_words_left=quality_rules.QualityRules().min_words)
     if "n_chars" not in docs.columns:
         return shortened
     return shortened.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of documents that share at least 80% of their five-word shingles."""
+    """Keep one of each group of documents that share at least 80% of their five-word shingles.
+
+    That is the lowest id, and one of its rows if they repeat. Rows without an id or a word all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that quote an item of the `benchmark` table."""
+    """Drop documents that quote an item of the `benchmark` table, unless it is too short to be evidence.
+
+    Null and empty texts quote nothing. Rows that share an id, or have none, stay or go together.
+    """
     leaks = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
     return decontamination.drop_contaminated(docs, leaks)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document its best SentencePiece segmentations, checked by decoding."""
+    """Give each document its best SentencePiece segmentations, checked by decoding.
+
+    Every row gives one, repeated or not. A null text has null ids and an empty one has none. Equal
+    segmentations stand in the order that `sentence_pieces.encode` states.
+    """
     return sentence_pieces.encode(docs, sentence_pieces.PieceModel.load(vocabulary_path(PIECE_MODEL_FILE)))
 
 
@@ -58,12 +82,26 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
     Every stage is written as Parquet to a folder of its name, and read from there by the next. With an
     `output` folder they last, and a second run on it starts after the last stage that was completed.
+    Raises `FileExistsError` if that folder was begun with other input files.
     """
+    inputs = _digest_of_inputs(spark, sf_dir)
     output = output or scratch_path(spark, "corpus")
     docs, folder = read_table(spark, sf_dir, "documents"), Folder(spark, output)
+    if not folder.holds(INPUTS_FILE):
+        folder.write(INPUTS_FILE, inputs)
+    if folder.read(INPUTS_FILE) != inputs:
+        raise FileExistsError(f"{output} was begun with other documents, benchmark or vocabulary")
     for name, stage in STAGES:
         if not folder.holds(name):
             with scratch_scope(spark), folder.publishing(name) as draft:
                 stage(spark, docs, sf_dir).write.parquet(draft)
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+def _digest_of_inputs(spark: SparkSession, sf_dir: str) -> bytes:
+    """It reads the vocabulary, so that a missing one is noticed before any stage has run."""
+    digest = sha256(vocabulary_path(PIECE_MODEL_FILE).read_bytes())
+    docs, items = (list_files(spark, table_path(sf_dir, name)) for name in ("documents", "benchmark"))
+    digest.update(str(docs.union(items).agg(F.bit_xor("file_id")).first()[0]).encode())
+    return digest.hexdigest().encode()
