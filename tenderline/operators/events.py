@@ -88,9 +88,12 @@ def event_digest(tables: Tables, settings: Settings, events: Collection[Event] =
 
 
 def possible_events(log: DataFrame) -> DataFrame:
-    """The rows that `event_digest` can use, with their text folded. It gives the same on these alone."""
-    texts = {name: fold(name) for name in ("field_name", "old_value", "new_value", "account")}
-    return log.where(F.isnotnull("activity_id") & _could_be(Event)).withColumns(texts)
+    """The rows that `event_digest` can use, with only what it uses of them. It gives the same on these."""
+    has_author = matches("field_name", *RESTRICTED_FLAGS) | Event.CHAIR_DECIDED.value.condition()
+    used = {name: fold(name) for name in ("field_name", "old_value", "new_value")}
+    used["account"] = F.when(has_author, fold("account"))
+    used["logged_at"] = F.to_date("logged_at").cast("timestamp_ntz")
+    return log.where(F.isnotnull("activity_id") & _could_be(Event)).withColumns(used)
 
 
 def last_days(log: DataFrame, key: str, **patterns: LogPattern) -> DataFrame:

@@ -32,11 +32,12 @@ from tenderline.sources.sinks import MERGE_EVERY, batch_name, check_name, merge_
 # How long a reader may take with one manifest.
 READER_PATIENCE = timedelta(days=1)
 
-# Short pages that need no dictionary, so that finding a key reads little beside its own rows.
+# Short pages and dictionaries, so that finding a key reads little beside its own rows.
 CLUSTERED_OPTIONS = {
-    "parquet.page.row.count.limit": 256,
-    "parquet.enable.dictionary": False,
+    "parquet.page.row.count.limit": 1000,
+    "parquet.dictionary.page.size": 32 << 10,
     "parquet.writer.version": "v2",
+    "compression": "zstd",
 }
 CLUSTERED_RANGES = 256
 KEY_RANGES_FILE = "_key-ranges.json"
@@ -272,8 +273,8 @@ def _manifest_file(number: int) -> str:
 
 def _clustering_writer(rows: DataFrame, key: str) -> DataFrameWriter:
     """It sorts by `key` across all files. The rows of a hot key are spread over several."""
-    ordered = rows.repartitionByRange(key, F.xxhash64(*rows.columns)).sortWithinPartitions(key)
-    return ordered.write.options(**CLUSTERED_OPTIONS)
+    ranges = rows.repartitionByRange(key, F.xxhash64(*rows.columns))
+    return ranges.sortWithinPartitions(key, *rows.columns).write.options(**CLUSTERED_OPTIONS)
 
 
 def _key_ranges(rows: DataFrame, key: str) -> bytes:
