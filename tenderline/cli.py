@@ -30,10 +30,11 @@ from tenderline.sources.history_store import HistoryStore
 from tenderline.sources.tables import InputError, Tables, table_path
 from tenderline.streaming import landing, monitors
 from tenderline.streaming.job import read_stream
-from tenderline.streaming.refresh import RefreshJob
+from tenderline.streaming.refresh import ReconcileJob, RefreshJob
 
 STREAM_JOBS = {
     "refresh": RefreshJob,
+    "reconcile": ReconcileJob,
     "ingest": landing.LogIngestJob,
     "field-values": landing.FieldValuesJob,
     "daily-transitions": monitors.DailyTransitionsJob,
@@ -112,8 +113,8 @@ def _daily(options: Namespace) -> None:
     days = tables.calendar.working_days(options.since, settings.today)
     if not days:
         raise InputError(f"the calendar has no working day from {options.since} to {settings.today}")
-    store, _ = _store(tables, options)
-    appended = refresh_days(tables, settings, store, days)
+    store, extracts = _store(tables, options)
+    appended = refresh_days(tables, settings, store, days, extracts)
     appended.groupBy("run_date").count().orderBy("run_date").show(len(days))
 
 

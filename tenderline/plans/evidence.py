@@ -21,6 +21,7 @@ from tenderline.operators.hierarchy import Hierarchy, typed_edges
 from tenderline.operators.lots import with_lots
 from tenderline.operators.relational import attach
 from tenderline.settings import Settings
+from tenderline.sources.concurrency import together
 from tenderline.sources.scratch import materialize
 from tenderline.sources.tables import Tables
 from tenderline.vocabulary import Card, StateName
@@ -73,12 +74,13 @@ def gather(tables: Tables, settings: Settings, needs: Collection[Need] = ALL_NEE
     # Of a specification's request only the link is used.
     needs_progress = bool(kinds - {Request.SPECIFICATION})
     events = own_events | {Event.AGREED, Event.AGREED_AS_REQUEST} if needs_progress else own_events
-    digest = event_digest(tables, settings, events) if events else None
+    digest, edges = together(
+        tables.spark,
+        lambda: event_digest(tables, settings, events) if events else None,
+        lambda: _shared_edges(tables) if Source.CHECKPOINTS in needs else None,
+    )
 
-    summaries, edges = [], None
-    if Source.CHECKPOINTS in needs:
-        edges = materialize(typed_edges(tables.activity_relation, tables.activity), "edges")
-        summaries.append(execution_dates(edges))
+    summaries = [] if edges is None else [execution_dates(edges)]
     if Source.CODE in needs:
         summaries.append(headers.purchase_codes(tables))
     if Source.STATE in needs:
@@ -99,6 +101,10 @@ def gather(tables: Tables, settings: Settings, needs: Collection[Need] = ALL_NEE
     return attach(rows, "purchase_id", *summaries)
 
 
+def _shared_edges(tables: Tables) -> DataFrame:
+    return materialize(typed_edges(tables.activity_relation, tables.activity), "edges")
+
+
 def _schedule_ends(tables: Tables, edges: DataFrame | None) -> DataFrame:
     if edges is None:
         return headers.schedules(tables).select("purchase_id", "schedule_end")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tenderline.functions.columns import constant_array, named, or_zero
 from tenderline.functions.text import fold
-from tenderline.operators.history import VALUES, same_values
+from tenderline.operators.history import VALUES, current_rows, same_values
 from tenderline.operators.key_sets import KeySet
 from tenderline.operators.relational import union_all
 from tenderline.operators.skew import is_small
@@ -22,7 +22,7 @@ from tenderline.plans.timeline import MESSAGES, STATUS_COLUMNS, case_files, entr
 from tenderline.settings import Settings
 from tenderline.sources.concurrency import together
 from tenderline.sources.history_store import HistorySnapshot, HistoryStore, WorkOut
-from tenderline.sources.scratch import materialize
+from tenderline.sources.scratch import materialize_all
 from tenderline.sources.tables import Tables
 from tenderline.vocabulary import Error, Reason, Status
 
@@ -140,21 +140,31 @@ def refresh_codes(
     return replace(result, status=answers.withColumn("return_code", return_code))
 
 
-def refresh_days(tables: Tables, settings: Settings, store: HistoryStore, days: Iterable[date]) -> DataFrame:
+def refresh_days(
+    tables: Tables,
+    settings: Settings,
+    store: HistoryStore,
+    days: Iterable[date],
+    extracts: Extracts | None = None,
+) -> DataFrame:
     """Refresh once for each of `days`, in order, and return the appended rows with `run_date`.
 
-    Each day builds on the history that the one before left. Days that are done are skipped, and
-    the evidence is gathered once for all the others.
+    Each day builds on the history that the one before left. Days that are done are skipped, and for all
+    the others the evidence and the current rows of the base are worked out once.
     """
 
     @cache
-    def evidence() -> DataFrame:
-        return materialize(gather(tables, settings), "evidence")
+    def common() -> list[DataFrame]:
+        inputs = inputs_of(tables, settings, store.snapshot(), extracts)
+        if isinstance(inputs, ExtractedTables):
+            return [inputs.evidence(), inputs.stored()]
+        return materialize_all(evidence=gather(inputs, settings), base=current_rows(inputs.forecast_history))
 
     def run_day(day: date) -> DataFrame:
         def work_out(history: HistorySnapshot) -> DataFrame:
-            inputs = tables.replace(forecast_history=history.contenders())
-            purchases = case_files(inputs, replace(settings, today=day), evidence(), whole_rows=True)
+            evidence, base = common()
+            inputs = tables.replace(forecast_history=history.contenders(base=base))
+            purchases = case_files(inputs, replace(settings, today=day), evidence, whole_rows=True)
             return refreshed(purchases, entries(inputs, settings))
 
         appended = run_once(store, day.isoformat(), work_out).appended
@@ -173,12 +183,13 @@ def run_once(store: HistoryStore, run_id: str, work_out: WorkOut) -> RunResult:
 def inputs_of(
     tables: Tables, settings: Settings, history: HistorySnapshot, extracts: Extracts | None
 ) -> Tables:
-    """What a run reads. Tables that are about the load of one task are cheaper to read than to extract."""
+    """What a run reads. Extracts would not pay for a log that is small, or has no files to follow."""
     inputs = tables.replace(forecast_history=history.base)
     if extracts is None:
         return inputs
     inputs = inputs.reopened()
-    return inputs if is_small(inputs.activity_log) else extracts.catch_up(inputs, settings)
+    is_worth_it = inputs.location("activity_log") and not is_small(inputs.activity_log)
+    return extracts.catch_up(inputs, settings) if is_worth_it else inputs
 
 
 def stored_cases(

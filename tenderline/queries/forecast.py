@@ -101,7 +101,7 @@ def forecast_strict(spark: SparkSession, folder: str, settings: Settings = SETTI
     except ForecastError as raised:
         failures, purchase_id, card_id = raised.failures, raised.purchase_id, raised.card_id
         error, message = raised.error, str(raised)
-    return store.added.read().agg(
+    return store.snapshot().added().agg(
         F.lit(failures > 0).alias("raised"),
         F.lit(failures).cast("bigint").alias("failures"),
         F.lit(purchase_id).cast("bigint").alias("purchase_id"),

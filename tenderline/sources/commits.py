@@ -273,7 +273,8 @@ def _manifest_file(number: int) -> str:
 
 def _clustering_writer(rows: DataFrame, key: str) -> DataFrameWriter:
     """It sorts by `key` across all files. The rows of a hot key are spread over several."""
-    ranges = rows.repartitionByRange(key, F.xxhash64(*rows.columns))
+    order = key, F.xxhash64(*rows.columns)
+    ranges = rows.repartition(1) if is_small(rows) else rows.repartitionByRange(*order)
     return ranges.sortWithinPartitions(key, *rows.columns).write.options(**CLUSTERED_OPTIONS)
 
 

@@ -20,6 +20,7 @@ from tenderline.operators.key_sets import KeySet
 from tenderline.operators.relational import differing_rows, union_all
 from tenderline.sources.commits import Draft, Snapshot, Table
 from tenderline.sources.concurrency import map_concurrently
+from tenderline.sources.schemas import OPTIONAL_SCHEMAS, SCHEMAS
 from tenderline.sources.scratch import materialize
 from tenderline.sources.tables import InputError, Tables
 
@@ -67,7 +68,8 @@ class Change(NamedTuple):
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The `file_id` of each file of the table at `path`, and when it was `modified`. None is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select(named(file_id=_file_id(), modified=F.unix_micros("_metadata.file_modification_time")))
+    described = named(file_id=_file_id(), modified=F.unix_micros("_metadata.file_modification_time"))
+    return files.select(described).coalesce(spark.sparkContext.defaultParallelism)
 
 
 def follow(draft: Draft, tables: Tables, copies: Collection[Copy]) -> dict[str, Callable[[], DataFrame]]:
@@ -134,7 +136,8 @@ def _changes(files: DataFrame) -> list[Change]:
 def _new_rows(draft: Draft, tables: Tables, change: Change, files: DataFrame) -> DataFrame:
     """The rows of the new files with their `origin`. The filters spare Spark opening the other files."""
     file_id = _file_id() if tables.location(change.source) else _commit_no(draft)
-    rows = tables[change.source].withColumn("origin", _origin(file_id, draft))
+    columns = (SCHEMAS | OPTIONAL_SCHEMAS)[change.source]
+    rows = tables[change.source].select(*columns, _origin(file_id, draft).alias("origin"))
     if not change.new:
         return rows.where("false")
     oldest = F.timestamp_micros(F.lit(change.oldest_new))

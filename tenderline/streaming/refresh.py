@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderline.operators.changes import touched_by
+from tenderline.plans.corrections import reconcile
 from tenderline.plans.extracts import Extracts
 from tenderline.plans.refresh import refresh
 from tenderline.settings import Settings
@@ -38,9 +39,24 @@ class RefreshJob(StreamJob):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         tables = self.tables.reopened()
         store = self.store.beside(tables.forecast_history)
-        run_id = RUN_PREFIX + batch_name(batch_id)
-        refresh(tables, self.settings.current(), store, run_id, partial(touched_by, log=batch), self.extracts)
+        self.run(tables, store, RUN_PREFIX + batch_name(batch_id), batch)
+
+    def run(self, tables: Tables, store: HistoryStore, run_id: str, notices: DataFrame) -> None:
+        """Commit what a batch of `notices` calls for."""
+        touched = partial(touched_by, log=notices)
+        refresh(tables, self.settings.current(), store, run_id, touched, self.extracts)
 
     def result(self) -> DataFrame:
         """The history rows that the stream has appended."""
         return self.store.snapshot().added().where(F.col("commit_name").startswith(RUN_PREFIX))
+
+
+class ReconcileJob(RefreshJob):
+    """Leaves the history after each batch as a full refresh would, whichever purchases the notices name.
+
+    So corrections, and changes that are never logged, reach their purchases with the next batch, and the
+    first batch of a day moves all overdue forecasts.
+    """
+
+    def run(self, tables: Tables, store: HistoryStore, run_id: str, notices: DataFrame) -> None:
+        reconcile(tables, self.settings.current(), store, run_id, self.extracts)

@@ -25,7 +25,7 @@ from tenderline.sources.commits import CommitLog
 from tenderline.sources.copies import Copy, follow
 from tenderline.sources.scratch import materialize
 from tenderline.streaming.job import read_stream
-from tenderline.streaming.refresh import RefreshJob
+from tenderline.streaming.refresh import ReconcileJob, RefreshJob
 from tests.support import arrow_table, assert_same, database, fetch, side_by_side, write_tables
 
 # For each table, an edit of a few rows that only its own way of reaching purchases can find.
@@ -122,6 +122,19 @@ def a_stream_sees_replaced_files_of_the_log_and_the_history(spark, folder):
         rewrite(folder, "forecast_history", "FROM rows WHERE false")
 
 
+def a_reconciling_stream_carries_corrections_to_purchases_that_no_notice_names(spark, folder):
+    inbox = Path(f"{folder}-inbox")
+    inbox.mkdir()
+    for batch in range(2):
+        tables, store = opened(spark, folder)
+        expected = fetch(with_history(folder, store), plain_sql("forecast_refresh"))
+        pq.write_table(arrow_table("activity_log", [{"log_id": 1}]), inbox / f"{batch}.parquet")
+        ReconcileJob(tables, store.path, SETTINGS).catch_up(read_stream(spark, inbox, "activity_log"))
+        assert expected.num_rows > 0
+        assert_same(store.snapshot().added(since=batch).select(*VERSION_COLUMNS).toArrow(), expected)
+        rewrite(folder, "financial_value", EDITS["financial_value"])
+
+
 def a_repeated_full_refresh_reads_neither_the_tables_nor_old_versions(spark, folder):
     def refreshed(days: int):
         tables, store = opened(spark, folder)
@@ -155,6 +168,7 @@ SCENARIOS = [
     (another_day_calendar_or_dictionary_reaches_every_purchase, "small"),
     (what_was_taken_in_before_a_stop_or_written_by_others_is_not_forgotten, "small"),
     (a_stream_sees_replaced_files_of_the_log_and_the_history, "small"),
+    (a_reconciling_stream_carries_corrections_to_purchases_that_no_notice_names, "small"),
 ]
 
 
