@@ -41,6 +41,7 @@ def dedup_lines(docs: DataFrame, length: RunLength = RunLength()) -> DataFrame:
 
     Repeated rows are one document and get the same result. Different texts under one id are ordered
     by their hash. A row with a null id or a null text stays as it is, and a null text has no lines.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty one.
     """
     return _with_repeated_lines(docs.select("doc_id", "text"), length).select(
         "doc_id",

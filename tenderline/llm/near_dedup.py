@@ -55,6 +55,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     split at ASCII white space, with A to Z folded. A text with fewer words than a shingle is one
     shingle. A null or wordless text, or a row with a null id, is linked with nothing and kept. Repeated
     rows get the same result. Different texts under one id are each grouped, and their groups may merge.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty one.
     """
     texts = id_and_text(docs)
     sketches = materialize(_sketches(texts, similarity), "sketches")

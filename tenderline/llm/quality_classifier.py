@@ -31,7 +31,8 @@ class QualityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per row of `docs`: `doc_id`, and as `score` the chance that its whole text is good.
 
-        Null and wordless texts all get the score of a text that says nothing.
+        Null and wordless texts all get the score of a text that says nothing. Equal texts score alike,
+        other columns are ignored, and an empty table gives an empty one.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
 

@@ -104,7 +104,8 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
 def assess(docs: DataFrame, references: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """One row per row of `docs`, repeated ones included, with its measures and whether it is `kept`.
 
-    Reads `doc_id`, `text` and `lang`. A null text counts as empty, and so fails for its length.
+    Reads only `doc_id`, `text` and `lang`, and every text whole. A null text counts as empty, and so fails
+    for its length. An empty table gives an empty one.
 
     Returns:
         `n_words`; `word_chars`, the characters in them; `n_symbols`; `n_dup_lines`, the lines with a

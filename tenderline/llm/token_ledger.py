@@ -54,6 +54,8 @@ class TokenLedger:
 
     Old batches are netted and merged by size, `merge_every` or more at a time, so the ledger stays in
     few folders however long it is kept. Ask for totals anew after each commit.
+
+    Texts of any length are counted whole, other columns are ignored, and an empty batch changes no total.
     """
 
     def __init__(
