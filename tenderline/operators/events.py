@@ -96,6 +96,11 @@ def possible_events(log: DataFrame) -> DataFrame:
     return log.where(F.isnotnull("activity_id") & _could_be(Event)).withColumns(used)
 
 
+def approvals(log: DataFrame) -> DataFrame:
+    """The rows for which `event_digest` looks up the author's rights, with their `account` folded."""
+    return log.where(matches("field_name", *RESTRICTED_FLAGS)).withColumn("account", fold("account"))
+
+
 def last_days(log: DataFrame, key: str, **patterns: LogPattern) -> DataFrame:
     """The latest day of each of `patterns`, per activity that has any, with its id as `key`."""
     conditions = {name: pattern.condition() for name, pattern in patterns.items()}

@@ -17,9 +17,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tenderline.functions.text import fold, matches
+from tenderline.functions.text import fold
 from tenderline.operators.changes import reached_by
-from tenderline.operators.events import EVENT_COLUMNS, RESTRICTED_FLAGS, Event, possible_events
+from tenderline.operators.events import EVENT_COLUMNS, Event, approvals, possible_events
 from tenderline.operators.history import CURRENT_COLUMNS, SERIES, VERSION_ORDER, current_rows, has_milestone
 from tenderline.operators.key_sets import KeySet
 from tenderline.operators.relational import pick_one, union_all
@@ -40,9 +40,8 @@ def _last_events(log: DataFrame) -> DataFrame:
     return possible_events(log).groupBy("origin", *EVENT_COLUMNS).agg(F.max("logged_at").alias("logged_at"))
 
 
-def _approvals(log: DataFrame) -> DataFrame:
-    restricted = log.where(matches("field_name", *RESTRICTED_FLAGS))
-    return restricted.select("origin", fold("account").alias("account"), "activity_id").distinct()
+def _authors(log: DataFrame) -> DataFrame:
+    return approvals(log).select("origin", "account", "activity_id").distinct()
 
 
 def _codes(activity: DataFrame) -> DataFrame:
@@ -68,11 +67,11 @@ COPIES = (
     Copy("activity_relation", "child_id", _edges),
     Copy("activity_record", "activity_id", lambda rows: rows.where("is_last")),
     Copy("activity_log", "activity_id", _last_events),
-    Copy("activity_log", "account", _approvals),
+    Copy("activity_log", "account", _authors),
     Copy("financial_value", "activity_id"),
     Copy("request_reviewer", "request_id", lambda rows: rows.drop("user_id")),
     Copy("lot_export", "lot_entity_id"),
-    Copy("user_account", "user_id"),
+    Copy("user_account", "account", lambda rows: rows.withColumn("account", fold("account"))),
     Copy("forecast_history", "purchase_id", _last_versions),
     Copy("card_state", "purchase_id"),
 )

@@ -1,6 +1,7 @@
 """Which rows the evidence of some purchases is gathered from."""
 
 from tenderline.operators.changes import DEPENDENCY_DEPTH
+from tenderline.operators.events import approvals
 from tenderline.operators.key_sets import KeySet
 from tenderline.operators.relational import union_all
 from tenderline.operators.skew import is_small
@@ -49,5 +50,11 @@ def narrowed(tables: Tables, purchase_ids: KeySet) -> Tables:
         "request_reviewer": ("request_id", levels[1]),
         "lot_export": ("lot_entity_id", lots),
     }
-    cut = materialize_all(**{name: tables.find(name, *search) for name, search in searches.items()})
-    return tables.replace(purchase=chosen, activity_relation=relation, **dict(zip(searches, cut)))
+    if tables.card_state is not None:
+        searches["card_state"] = "purchase_id", purchases
+    found = {name: tables.find(name, *search) for name, search in searches.items()}
+    cut = dict(zip(found, materialize_all(**found)))
+    if not is_small(tables.user_account):
+        authors = KeySet(approvals(cut["activity_log"]).select("account"))
+        cut["user_account"] = materialize(tables.find("user_account", "account", authors), "users")
+    return tables.replace(purchase=chosen, activity_relation=relation, **cut)

@@ -86,7 +86,7 @@ def refresh(
 ) -> RunResult:
     """Refresh all purchases, or those in `purchase_ids`, against the history in `store`.
 
-    `run_id` names the run. Calling again with the same id finishes a run that was stopped, and
+    `run_id` names the run. Calling again with the same id redoes a run that was stopped, and
     only reads back one that was not. A purchase with bad data gets a status and stops no other.
 
     Args:

@@ -51,14 +51,15 @@ class Table:
         key: The column by which rows are looked up.
         columns: Their names and types. By default, those of the rows that were written last.
         is_clustered: Whether every part is sorted by key, and not only the merged ones.
-        combine: What a merge keeps of the rows of several parts.
+        combine: What a merge keeps, if later rows can replace earlier ones. Such a table is merged as soon
+            as the later parts outweigh an earlier one, so it stays within twice its largest part.
     """
 
     name: str
     key: str
     columns: Mapping[str, str] | None = None
     is_clustered: bool = True
-    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
 
 @dataclass(frozen=True)
@@ -159,11 +160,12 @@ class Draft(Snapshot):
     def merge(self, table: Table, merge_every: int = MERGE_EVERY) -> None:
         """Replace the newest parts of `table` by one, if `merge_start` finds that due."""
         parts = self.parts(table)
-        if (start := merge_start([part.size for part in parts], merge_every)) is not None:
-            merged = parts[start:]
-            commits = range(merged[0].first, merged[-1].last + 1)
-            rows = table.combine(self.read(table, merged))
-            self.add(replace(table, is_clustered=True), rows, merged, commits)
+        start = merge_start([part.size for part in parts], 2 if table.combine else merge_every)
+        if start is None:
+            return
+        rows, commits = self.read(table, parts[start:]), range(parts[start].first, parts[-1].last + 1)
+        merged = table.combine(rows) if table.combine else rows
+        self.add(replace(table, is_clustered=True), merged, parts[start:], commits)
 
 
 class CommitLog:

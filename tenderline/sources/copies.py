@@ -97,7 +97,8 @@ def follow(draft: Draft, tables: Tables, copies: Collection[Copy]) -> dict[str,
     read = files.where(F.col("source").isin(*changes) & (F.col("standing") != GONE))
     if moved := read.join(_listed(draft, tables, changes), ["source", "file_id"], "left_anti").first():
         raise InputError(f"a file of table {moved.source} changed while it was read; run again")
-    return {copy.source: difference for copy, difference in reversed(list(zip(behind, differences)))}
+    first_copies = {source: [copy.source for copy in behind].index(source) for source in changes}
+    return {source: differences[place] for source, place in first_copies.items()}
 
 
 def is_up_to_date(snapshot: Snapshot, tables: Tables, source: str) -> bool:
@@ -106,22 +107,22 @@ def is_up_to_date(snapshot: Snapshot, tables: Tables, source: str) -> bool:
     return bool(is_followed) and not _changes(_compared_files(snapshot, tables, [source]))
 
 
-def _listed(draft: Snapshot, tables: Tables, sources: Collection[str]) -> DataFrame:
+def _listed(snapshot: Snapshot, tables: Tables, sources: Collection[str]) -> DataFrame:
     def files_of(source: str) -> DataFrame:
         if path := tables.location(source):
-            return list_files(draft.spark, path).withColumn("source", F.lit(source))
-        unseen = named(file_id=_commit_no(draft), modified=null("bigint"), source=F.lit(source))
-        return draft.spark.range(1, numPartitions=1).select(unseen)
+            return list_files(snapshot.spark, path).withColumn("source", F.lit(source))
+        unseen = named(file_id=_commit_no(snapshot), modified=null("bigint"), source=F.lit(source))
+        return snapshot.spark.range(1, numPartitions=1).select(unseen)
 
-    return union_all(map_concurrently(draft.spark, files_of, sources))
+    return union_all(map_concurrently(snapshot.spark, files_of, sources))
 
 
-def _compared_files(draft: Snapshot, tables: Tables, sources: Collection[str]) -> DataFrame:
+def _compared_files(snapshot: Snapshot, tables: Tables, sources: Collection[str]) -> DataFrame:
     """Each file that is there or was, with its `standing`. One that comes back gets another origin."""
-    seen = draft.read(FILES).where(F.col("source").isin(*sources) & (F.col("standing") != GONE))
-    listed = _listed(draft, tables, sources).withColumn("is_there", F.lit(True))
+    seen = snapshot.read(FILES).where(F.col("source").isin(*sources) & (F.col("standing") != GONE))
+    listed = _listed(snapshot, tables, sources).withColumn("is_there", F.lit(True))
     standing = F.when(F.isnull("is_there"), GONE).when(F.isnull("origin"), NEW).otherwise(KEPT)
-    described = {"standing": standing, "origin": F.coalesce("origin", _origin(F.col("file_id"), draft))}
+    described = {"standing": standing, "origin": F.coalesce("origin", _origin(F.col("file_id"), snapshot))}
     return listed.join(seen, ["source", "file_id"], "full").withColumns(described)
 
 
@@ -176,9 +177,9 @@ def _file_id() -> Column:
     return F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
 
 
-def _origin(file_id: Column, draft: Snapshot) -> Column:
-    return F.xxhash64(file_id, _commit_no(draft))
+def _origin(file_id: Column, snapshot: Snapshot) -> Column:
+    return F.xxhash64(file_id, _commit_no(snapshot))
 
 
-def _commit_no(draft: Snapshot) -> Column:
-    return F.lit(draft.manifest.commit_no).cast("bigint")
+def _commit_no(snapshot: Snapshot) -> Column:
+    return F.lit(snapshot.manifest.commit_no).cast("bigint")

@@ -14,8 +14,9 @@ from tenderline.operators.key_sets import KeySet
 from tenderline.operators.skew import is_small
 from tenderline.sources.commits import CommitLog, Draft, Snapshot, Table
 from tenderline.sources.concurrency import together
+from tenderline.sources.folders import Folder
 from tenderline.sources.schemas import SCHEMAS, TIMESTAMP, ddl
-from tenderline.sources.sinks import MERGE_EVERY
+from tenderline.sources.sinks import BATCH_PREFIX, MERGE_EVERY
 
 HISTORY_COLUMNS = SCHEMAS["forecast_history"]
 COMMIT_COLUMNS = {"commit_no": "int", "commit_name": "string"}
@@ -144,6 +145,8 @@ class HistoryStore:
         self._log = CommitLog(spark, self.path)
         self._base = base
         self._merge_every = merge_every
+        if Folder(spark, f"{self.path}/{ADDED.name}").names(BATCH_PREFIX):
+            raise FileExistsError(f"{self.path} has no manifests; append its table `history` to a new store")
 
     def beside(self, base: DataFrame) -> "HistoryStore":
         """The same store with a newer reading of its base."""

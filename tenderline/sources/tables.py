@@ -112,7 +112,7 @@ class Tables:
 
     def find(self, name: str, column: str, keys: KeySet) -> DataFrame:
         """The rows of table `name` whose `column`, folded if it is text, is one of `keys`."""
-        if SCHEMAS[name][column] == "string":
+        if (SCHEMAS | OPTIONAL_SCHEMAS)[name][column] == "string":
             return keys.restrict(self[name].withColumn(column, fold(column)), column)
         return keys.seek(self[name], column)
 

@@ -154,6 +154,12 @@ def test_a_name_cannot_leave_the_store(spark, tmp_path, name):
         HistoryStore(spark, tmp_path).append(name, lambda _: versions(spark, 1))
 
 
+def test_a_store_of_plain_batches_is_not_taken_for_an_empty_one(spark, tmp_path):
+    (tmp_path / "history" / "batch=nightly").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="no manifests"):
+        HistoryStore(spark, tmp_path)
+
+
 def test_a_writer_removes_only_superseded_parts_of_its_own(spark, tmp_path):
     def rewrite(log: CommitLog) -> Path:
         with log.commit() as draft:

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from tenderline import Extracts, HistoryStore, InputError, Tables, reconcile, refresh
+from tenderline import Extracts, HistoryStore, InputError, Tables, reconcile, refresh, timeline
 from tenderline.operators.changes import reached_by
 from tenderline.operators.history import VERSION_COLUMNS
 from tenderline.operators.relational import differing_rows
@@ -135,6 +135,18 @@ def a_reconciling_stream_carries_corrections_to_purchases_that_no_notice_names(s
         rewrite(folder, "financial_value", EDITS["financial_value"])
 
 
+def a_confirmed_sitting_reaches_only_its_purchase(spark, folder):
+    tables, store = opened(spark, folder)
+    monday = replace(SETTINGS, today=date(2021, 5, 24))
+    sittings = timeline(tables, monday).where("card_id = 14 AND estimated_date = '2021-05-24'")
+    confirmed = materialize(sittings.selectExpr("purchase_id", "card_id", "2 AS state_id").limit(1))
+    reconcile(tables.replace(card_state=confirmed.limit(0)), monday, store, "morning")
+    result = reconcile(tables.replace(card_state=confirmed), monday, store, "evening")
+    assert result.status.count() == 1
+    facts = result.appended.where("date_type = 3").select("purchase_id", "card_id")
+    assert facts.collect() == confirmed.drop("state_id").collect()
+
+
 def a_repeated_full_refresh_reads_neither_the_tables_nor_old_versions(spark, folder):
     def refreshed(days: int):
         tables, store = opened(spark, folder)
@@ -165,6 +177,7 @@ SCENARIOS = [
     (corrections_of_every_table_are_found_and_reach_few_purchases, "large"),
     (a_stream_sees_replaced_files_of_the_log_and_the_history, "large"),
     (a_repeated_full_refresh_reads_neither_the_tables_nor_old_versions, "large"),
+    (a_confirmed_sitting_reaches_only_its_purchase, "large"),
     (another_day_calendar_or_dictionary_reaches_every_purchase, "small"),
     (what_was_taken_in_before_a_stop_or_written_by_others_is_not_forgotten, "small"),
     (a_stream_sees_replaced_files_of_the_log_and_the_history, "small"),

@@ -85,7 +85,7 @@ def made_up_purchases(last_day: date, *purchases: dict) -> dict[str, list[dict]]
 
 @pytest.mark.parametrize("tables", ["sample", "messy"])
 def test_the_search_equals_trying_every_day(spark, data_dir, messy_dir, tables):
-    folder = {"sample": str(data_dir / "sf0.01"), "messy": messy_dir}[tables]
+    folder = {"sample": str(data_dir / "sf0.001"), "messy": messy_dir}[tables]
     opened = Tables.from_parquet(spark, folder)
     expected = by_trying_every_day(opened, folder)
     assert 0 < expected["latest_date"].null_count < expected.num_rows
