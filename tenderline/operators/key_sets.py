@@ -22,12 +22,14 @@ class KeySet:
     """The distinct values of a single column, counted so that they can be used in the cheapest way.
 
     A few become a filter, which lets a scan skip files. A set that `is_narrow` is broadcast, so no
-    table is shuffled for it. A larger one is joined.
+    table is shuffled for it. A larger one is joined. If they are few and already `known`, no job is run.
     """
 
-    def __init__(self, values: DataFrame):
-        self.keys = materialize(values.toDF("key").dropna().distinct(), "keys")
-        self._listed = [key for (key,) in self.keys.take(MAX_LISTED_KEYS + 1)]
+    def __init__(self, values: DataFrame, known: list | None = None):
+        self.keys, self._listed = values.toDF("key").dropna().distinct(), known
+        if known is None:
+            self.keys = materialize(self.keys, "keys")
+            self._listed = [key for (key,) in self.keys.take(MAX_LISTED_KEYS + 1)]
         self.is_listed = len(self._listed) <= MAX_LISTED_KEYS
         self.size = len(self._listed) if self.is_listed else self.keys.count()
         self.is_narrow = self.size <= MAX_BROADCAST_KEYS

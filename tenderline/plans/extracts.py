@@ -8,7 +8,6 @@ of those is gathered again, from the few pages of the copies that hold it. A ref
 table at all: a full one scans two narrow tables, and a partial one looks its purchases up in them.
 """
 
-from collections.abc import Callable
 from datetime import timedelta
 from hashlib import sha256
 from threading import Lock
@@ -28,13 +27,11 @@ from tenderline.plans.narrowing import narrowed
 from tenderline.settings import Settings
 from tenderline.sources.commits import CommitLog, Draft, Snapshot, Table
 from tenderline.sources.concurrency import together
-from tenderline.sources.copies import Copy, follow, is_up_to_date
+from tenderline.sources.copies import Copy, Difference, follow, is_up_to_date
 from tenderline.sources.history_store import HistoryStore
 from tenderline.sources.scratch import scratch_scope
 from tenderline.sources.tables import Tables
 
-Differences = dict[str, Callable[[], DataFrame]]
-
 
 def _last_events(log: DataFrame) -> DataFrame:
     return possible_events(log).groupBy("origin", *EVENT_COLUMNS).agg(F.max("logged_at").alias("logged_at"))
@@ -174,7 +171,9 @@ def _derived(snapshot: Snapshot, table: Table, purchases: KeySet | None) -> Data
     return latest.where("is_row").drop("is_row", "commit_no")
 
 
-def _update_evidence(draft: Draft, tables: Tables, settings: Settings, differences: Differences) -> None:
+def _update_evidence(
+    draft: Draft, tables: Tables, settings: Settings, differences: dict[str, Difference]
+) -> None:
     """The dictionaries and the rights in the settings reach every purchase, and begin a new `edition`."""
     notes, basis = draft.manifest.notes, digest_of(tables.codes, settings.rights, tables.card_state is None)
     if notes.get("basis") != basis:
@@ -187,7 +186,7 @@ def _update_evidence(draft: Draft, tables: Tables, settings: Settings, differenc
             _replace(draft, EVIDENCE, gather(narrowed(tables, reached), settings), rows.get("purchase"))
 
 
-def _update_stored(draft: Draft, tables: Tables, difference: Callable[[], DataFrame]) -> None:
+def _update_stored(draft: Draft, tables: Tables, difference: Difference) -> None:
     if not draft.parts(STORED):
         _replace(draft, STORED, current_rows(tables.forecast_history))
     elif (purchases := KeySet(difference().select("purchase_id"))).size:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderline.functions.columns import is_in, named, null
-from tenderline.operators.key_sets import KeySet
+from tenderline.operators.key_sets import MAX_LISTED_KEYS, KeySet
 from tenderline.operators.relational import differing_rows, union_all
 from tenderline.sources.commits import Draft, Snapshot, Table
 from tenderline.sources.concurrency import map_concurrently
@@ -35,6 +35,8 @@ NEW, KEPT, GONE = "new", "kept", "gone"
 # With more retracted files than this, or than are left, a copy is rewritten without their rows.
 MAX_RETRACTED_FILES = 5_000
 
+Difference = Callable[[], DataFrame]
+
 
 @dataclass(frozen=True)
 class Copy:
@@ -72,7 +74,7 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return files.select(described).coalesce(spark.sparkContext.defaultParallelism)
 
 
-def follow(draft: Draft, tables: Tables, copies: Collection[Copy]) -> dict[str, Callable[[], DataFrame]]:
+def follow(draft: Draft, tables: Tables, copies: Collection[Copy]) -> dict[str, Difference]:
     """Bring the `copies` in `draft` up to date with the files that `tables` consist of now.
 
     Returns:
@@ -87,11 +89,17 @@ def follow(draft: Draft, tables: Tables, copies: Collection[Copy]) -> dict[str,
         return {}
     files = draft.read(FILES, [draft.add(FILES, files, replacing=draft.parts(FILES))])
     opened, behind = tables.reopened(), [copy for copy in copies if copy.source in changes]
+    touched = files.where(F.col("standing") != KEPT).take(MAX_LISTED_KEYS + 1)
+
+    def origins(source: str, standing: str) -> KeySet:
+        own = files.where((F.col("source") == source) & (F.col("standing") == standing)).select("origin")
+        listed = [file.origin for file in touched if (file.source, file.standing) == (source, standing)]
+        return KeySet(own, listed if len(touched) <= MAX_LISTED_KEYS else None)
 
-    def catch_up(copy: Copy) -> Callable[[], DataFrame]:
-        own_files = files.where(F.col("source") == copy.source)
-        arrivals = copy.reduce(_new_rows(draft, opened, changes[copy.source], own_files))
-        return _take_in(draft, copy, arrivals, changes[copy.source], own_files)
+    def catch_up(copy: Copy) -> Difference:
+        change = changes[copy.source]
+        arrivals = copy.reduce(_new_rows(draft, opened, change, origins(copy.source, NEW)))
+        return _take_in(draft, copy, arrivals, origins(copy.source, GONE), change.kept)
 
     differences = map_concurrently(draft.spark, catch_up, behind)
     read = files.where(F.col("source").isin(*changes) & (F.col("standing") != GONE))
@@ -134,43 +142,30 @@ def _changes(files: DataFrame) -> list[Change]:
     return [Change(*row) for row in by_table.where("new + gone > 0").collect()]
 
 
-def _new_rows(draft: Draft, tables: Tables, change: Change, files: DataFrame) -> DataFrame:
-    """The rows of the new files with their `origin`. The filters spare Spark opening the other files."""
-    file_id = _file_id() if tables.location(change.source) else _commit_no(draft)
-    columns = (SCHEMAS | OPTIONAL_SCHEMAS)[change.source]
-    rows = tables[change.source].select(*columns, _origin(file_id, draft).alias("origin"))
-    if not change.new:
-        return rows.where("false")
-    oldest = F.timestamp_micros(F.lit(change.oldest_new))
+def _new_rows(draft: Draft, tables: Tables, change: Change, new: KeySet) -> DataFrame:
+    """The rows of the `new` files with their `origin`. The filters spare Spark opening the other files."""
+    rows, file_id = tables[change.source], _commit_no(draft)
     if tables.location(change.source):
-        rows = rows.where(F.col("_metadata.file_modification_time") >= oldest)
-    return _origins(files, NEW).restrict(rows, "origin").select(rows.columns)
+        oldest = F.timestamp_micros(F.lit(change.oldest_new).cast("bigint"))
+        rows, file_id = rows.where(F.col("_metadata.file_modification_time") >= oldest), _file_id()
+    columns = (SCHEMAS | OPTIONAL_SCHEMAS)[change.source]
+    return new.restrict(rows.select(*columns, _origin(file_id, draft).alias("origin")), "origin")
 
 
-def _take_in(
-    draft: Draft, copy: Copy, arrivals: DataFrame, change: Change, files: DataFrame
-) -> Callable[[], DataFrame]:
+def _take_in(draft: Draft, copy: Copy, arrivals: DataFrame, gone: KeySet, kept: int) -> Difference:
     table, notes = copy.table, draft.manifest.notes
-    earlier_parts, retracted = draft.parts(table), notes.get(table.name, [])
-    before = copy.read(draft) if earlier_parts else arrivals.where("false")
-    gone = _origins(files, GONE) if change.gone else None
-    if len(retracted) + change.gone >= min(change.kept, MAX_RETRACTED_FILES):
+    before = copy.read(draft) if draft.parts(table) else arrivals.where("false")
+    retracted = notes.pop(table.name, [])
+    if len(retracted) + gone.size < min(kept, MAX_RETRACTED_FILES):
+        notes[table.name] = retracted + [origin for (origin,) in gone.keys.take(gone.size)]
+    else:
         draft.drop(table)
-        notes.pop(table.name, None)
-        if change.kept:
-            draft.add(table, gone.exclude(before, "origin").select(before.columns) if gone else before)
-    elif gone:
-        notes[table.name] = [*retracted, *(origin for (origin,) in gone.keys.take(change.gone))]
+        if kept:
+            draft.add(table, gone.exclude(before, "origin"))
     gained = draft.read(table, [draft.add(table, arrivals)]).drop("origin")
     draft.merge(table)
-    if gone is None:
-        return lambda: gained
     lost = gone.restrict(before, "origin").drop("origin")
-    return lambda: materialize(differing_rows(lost, gained), "differences")
-
-
-def _origins(files: DataFrame, standing: str) -> KeySet:
-    return KeySet(files.where(F.col("standing") == standing).select("origin"))
+    return lambda: materialize(differing_rows(lost, gained), "differences") if gone.size else gained
 
 
 def _file_id() -> Column:
