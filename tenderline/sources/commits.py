@@ -36,7 +36,6 @@ READER_PATIENCE = timedelta(days=1)
 CLUSTERED_OPTIONS = {
     "parquet.page.row.count.limit": 1000,
     "parquet.dictionary.page.size": 32 << 10,
-    "parquet.writer.version": "v2",
     "compression": "zstd",
 }
 CLUSTERED_RANGES = 256
