@@ -39,6 +39,10 @@ CLUSTERED_OPTIONS = {
     "compression": "zstd",
 }
 CLUSTERED_RANGES = 256
+
+# A lookup jumps from page to page, so Spark's 64 KB of read-ahead would be wasted. A mounted file system
+# takes its buffer size only when it is opened anew.
+LOOKUP_OPTIONS = {"io.file.buffer.size": 2048, "fs.file.impl.disable.cache": True}
 KEY_RANGES_FILE = "_key-ranges.json"
 
 
@@ -110,7 +114,8 @@ class Snapshot:
         paths = [f"{self._folder.path}/{path}" for part in chosen for path in self._paths(part, keys)]
         schema = ddl(table.columns) if table.columns else self.manifest.schemas[table.name]
         if paths:
-            rows = self.spark.read.schema(schema).parquet(*paths)
+            options = {} if keys is None or not keys.is_listed else LOOKUP_OPTIONS
+            rows = self.spark.read.schema(schema).options(**options).parquet(*paths)
         else:
             rows = self.spark.range(1).select(F.from_json(F.lit("{}"), schema).alias("row"))
             rows = rows.select("row.*").where("false")
