@@ -6,12 +6,13 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tenderline.analytics.quality import check_references, input_profile
 from tenderline.functions.text import matches
-from tenderline.operators.changes import changed_since
+from tenderline.operators.changes import ids_changed_since
 from tenderline.operators.headers import purchase_codes
 from tenderline.operators.history import SERIES, named_timeline
 from tenderline.operators.key_sets import KeySet
@@ -84,7 +85,8 @@ def _refresh(options: Namespace) -> None:
     if options.code:
         result = refresh_codes(tables, settings, store, run_id, options.code, extracts)
     else:
-        chosen = changed_since(tables, options.changed_since) if options.changed_since else None
+        since = options.changed_since
+        chosen = partial(ids_changed_since, dated=tables, since=since) if since else None
         result = refresh(tables, settings, store, run_id, chosen, extracts)
     result.summary().show(truncate=False)
     if options.strict:

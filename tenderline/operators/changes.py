@@ -63,24 +63,47 @@ def changed_since(tables: Tables, since: date) -> DataFrame:
     )
 
 
+def ids_changed_since(tables: Tables, dated: Tables, since: date) -> DataFrame:
+    """As `purchase_id`, ids among which the purchases are exactly those of `changed_since`.
+
+    Of the `dated` tables only an id and a time are read. The edges and lots that lead on from there are
+    looked up in `tables`, so with extracts neither they nor the purchases are scanned.
+    """
+
+    def recent(name: str, key: str, time: str) -> DataFrame:
+        return dated[name].where(F.col(time) >= wall_clock(since)).select(key).toDF("purchase_id")
+
+    ids = recent("activity_log", "activity_id", "logged_at")
+    for _ in range(DEPENDENCY_DEPTH - 1):
+        ids = _with_parents(tables, ids)
+    ids = _with_parents(tables, ids.union(recent("request_reviewer", "request_id", "approved_at")))
+    lots = KeySet(recent("lot_export", "lot_entity_id", "created_at"))
+    exported = tables.find("purchase", "lot_entity_id", lots).select("purchase_id")
+    return union_all([ids, exported, recent("financial_value", "activity_id", "changed_at")])
+
+
 def touched_by(tables: Tables, log: DataFrame) -> DataFrame:
     """The ids that rows of `log` are about, and their direct parents, as `purchase_id`."""
     return _with_parents(tables, log.select("activity_id"))
 
 
-def reached_by(tables: Tables, differences: Mapping[str, DataFrame]) -> DataFrame:
+def reached_by(
+    tables: Tables, differences: Mapping[str, DataFrame], most_edges: int = DEPENDENCY_DEPTH
+) -> DataFrame:
     """As `purchase_id`, ids among which are all purchases whose evidence the `differences` can change.
 
     `differences` holds, by table, the rows that it has gained or lost; a changed row is one of each. The
     present edges are enough to follow: of a path that is gone, the highest lost edge can still be reached.
+    Rows that are known to matter only to nearer purchases are followed up no more than `most_edges`.
     """
 
     def through(name: str, column: str, values: DataFrame, found: str) -> DataFrame:
         return tables.find(name, column, KeySet(values)).select(F.col(found).alias("purchase_id"))
 
+    distances = {start: min(up, most_edges) for start, up in EDGES_UP.items() if start[0] in differences}
     reached = []
-    for edges_up in range(DEPENDENCY_DEPTH, -1, -1):
-        starts = [start for start, up in EDGES_UP.items() if up == edges_up and start[0] in differences]
+    for edges_up in range(most_edges, -1, -1):
+        starts = [start for start, up in distances.items() if up == edges_up]
         reached += [differences[name].select(F.col(column).alias("purchase_id")) for name, column in starts]
         if reached and edges_up:
             reached = [_with_parents(tables, union_all(reached))]

@@ -15,6 +15,7 @@ from tenderline import vocabulary as v
 from tenderline.functions.columns import any_of, is_in, named
 from tenderline.operators import headers, requests
 from tenderline.operators.amounts import amounts
+from tenderline.operators.changes import DEPENDENCY_DEPTH
 from tenderline.operators.checkpoints import execution_dates
 from tenderline.operators.events import Event, event_digest
 from tenderline.operators.hierarchy import Hierarchy, typed_edges
@@ -62,6 +63,32 @@ Need = Source | Event | Request
 GATE_NEEDS = frozenset({Source.CODE, Source.STATE, Source.SCHEDULE, Source.AMOUNTS})
 ALL_NEEDS = frozenset({*Source, *Event, *Request})
 
+# The evidence that the rows of each table go into, largest table first.
+FED_BY: dict[str, frozenset[Need]] = {
+    "activity_log": frozenset({*Event, *Request}),
+    "activity_record": frozenset({Source.STATE, *Request}),
+    "request_reviewer": frozenset(Request),
+    "activity_relation": frozenset({Source.SCHEDULE, Source.CHECKPOINTS, *Request}),
+    "activity": frozenset({Source.CODE, Source.SCHEDULE, Source.CHECKPOINTS, *Request}),
+    "financial_value": frozenset({Source.AMOUNTS}),
+    "lot_export": frozenset({Source.LOTS}),
+    "user_account": frozenset(Event),
+    "card_state": frozenset({Source.SITTINGS}),
+}
+
+
+def tables_behind(tables: Tables, needs: Collection[Need]) -> list[str]:
+    """The names of the tables, beside `purchase`, that `gather` may read for `needs`."""
+    behind = [name for name, fed in FED_BY.items() if not fed.isdisjoint(needs)]
+    return [name for name in behind if name != "card_state" or tables.card_state is not None]
+
+
+def edges_down(needs: Collection[Need]) -> int:
+    """How many edges below a purchase the rows behind `needs` can lie."""
+    if Source.CHECKPOINTS in needs:
+        return DEPENDENCY_DEPTH
+    return 1 if any(isinstance(need, Request) for need in needs) else 0
+
 
 def gather(tables: Tables, settings: Settings, needs: Collection[Need] = ALL_NEEDS) -> DataFrame:
     """Every purchase with the evidence in `needs`. Tables that are not needed are not opened.

@@ -4,8 +4,8 @@
 
 Catching up compares the lists of files, takes new ones into the copies and retracts those that have been
 changed or removed. The rows that differ lead to the purchases that they can reach, and only the evidence
-of those is gathered again, from the few pages of the copies that hold it. A refresh then reads no input
-table at all: a full one scans two narrow tables, and a partial one looks its purchases up in them.
+that they can change there is gathered again, from the few pages of the copies that hold it. A refresh then
+reads no input table at all: a full one scans two narrow tables, and a partial one looks its purchases up.
 """
 
 from datetime import timedelta
@@ -17,13 +17,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderline.functions.text import fold
-from tenderline.operators.changes import reached_by
 from tenderline.operators.events import EVENT_COLUMNS, Event, approvals, possible_events
 from tenderline.operators.history import CURRENT_COLUMNS, SERIES, VERSION_ORDER, current_rows, has_milestone
 from tenderline.operators.key_sets import KeySet
 from tenderline.operators.relational import pick_one, union_all
 from tenderline.plans.evidence import Request, gather
-from tenderline.plans.narrowing import narrowed
+from tenderline.plans.patching import regathered
 from tenderline.settings import Settings
 from tenderline.sources.commits import CommitLog, Draft, Snapshot, Table
 from tenderline.sources.concurrency import together
@@ -172,7 +171,7 @@ def _derived(snapshot: Snapshot, table: Table, purchases: KeySet | None) -> Data
 
 
 def _update_evidence(
-    draft: Draft, tables: Tables, settings: Settings, differences: dict[str, Difference]
+    draft: Draft, tables: ExtractedTables, settings: Settings, differences: dict[str, Difference]
 ) -> None:
     """The dictionaries and the rights in the settings reach every purchase, and begin a new `edition`."""
     notes, basis = draft.manifest.notes, digest_of(tables.codes, settings.rights, tables.card_state is None)
@@ -182,8 +181,8 @@ def _update_evidence(
         _replace(draft, EVIDENCE, gather(tables, settings))
     elif differences:
         rows = dict(zip(differences, together(tables.spark, *differences.values())))
-        if (reached := KeySet(reached_by(tables, rows))).size:
-            _replace(draft, EVIDENCE, gather(narrowed(tables, reached), settings), rows.get("purchase"))
+        if (evidence := regathered(tables, settings, rows, tables.evidence)) is not None:
+            _replace(draft, EVIDENCE, evidence, rows.get("purchase"))
 
 
 def _update_stored(draft: Draft, tables: Tables, difference: Difference) -> None:

@@ -1,10 +1,15 @@
 """Which rows the evidence of some purchases is gathered from."""
 
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
+
 from tenderline.operators.changes import DEPENDENCY_DEPTH
 from tenderline.operators.events import approvals
 from tenderline.operators.key_sets import KeySet
 from tenderline.operators.relational import union_all
 from tenderline.operators.skew import is_small
+from tenderline.plans.evidence import ALL_NEEDS, Need, Source, edges_down, tables_behind
 from tenderline.sources.concurrency import map_concurrently
 from tenderline.sources.scratch import materialize, materialize_all
 from tenderline.sources.tables import Tables
@@ -14,47 +19,54 @@ MAX_NARROWED_SHARE = 0.5
 
 
 def narrowed(tables: Tables, purchase_ids: KeySet) -> Tables:
-    """Tables that hold only the purchases in `purchase_ids` and give them the same evidence.
+    """Tables that hold only the purchases in `purchase_ids` and give them the same evidence."""
+    return narrowed_to(tables, tables.find("purchase", "purchase_id", purchase_ids))
+
 
-    If those purchases depend on few enough activities, each large table is cut down to them before any
-    shuffle. Otherwise the large tables are aggregated whole, as in a full run.
+def narrowed_to(tables: Tables, chosen: DataFrame, needs: Collection[Need] = ALL_NEEDS) -> Tables:
+    """Tables that hold only the `chosen` rows of `purchase`, and give them the same evidence for `needs`.
+
+    If those purchases depend on few enough activities, each table behind `needs` is cut down to them
+    before any shuffle. Otherwise the tables are aggregated whole, as in a full run.
     """
-    chosen = tables.find("purchase", "purchase_id", purchase_ids)
-    whole = tables.replace(purchase=chosen)
-    if is_small(tables.activity_log):
+    whole, read = tables.replace(purchase=chosen), tables_behind(tables, needs)
+    if all(is_small(tables[name]) for name in read):
         return whole
     chosen = materialize(chosen, "purchases")
     purchases = KeySet(chosen.select("purchase_id"))
     if not purchases.is_listed and purchases.size > MAX_NARROWED_SHARE * tables.purchase.count():
         return whole
 
-    levels, edges = [purchases], [tables.find("activity_relation", "child_id", purchases)]
-    while len(edges) <= DEPENDENCY_DEPTH:
+    levels = [purchases]
+    edges = [tables.find("activity_relation", "child_id", purchases)] if Source.SCHEDULE in needs else []
+    for _ in range(edges_down(needs)):
         if not levels[-1].is_narrow:
             return whole
         edges.append(materialize(tables.find("activity_relation", "parent_id", levels[-1]), "edges"))
         if len(levels) < DEPENDENCY_DEPTH:
             levels.append(KeySet(edges[-1].select("child_id")))
-    relation = materialize(union_all(edges).distinct(), "edges")
-    ends = relation.selectExpr("stack(2, parent_id, child_id)")
-    wanted = [levels[1].keys.union(purchases.keys), ends.union(purchases.keys), chosen[["lot_entity_id"]]]
-    nearby, related, lots = map_concurrently(tables.spark, KeySet, wanted)
+
+    cut, nearby, related = {"purchase": chosen}, purchases, purchases
+    if edges:
+        cut["activity_relation"] = materialize(union_all(edges).distinct(), "edges")
+        ends = cut["activity_relation"].selectExpr("stack(2, parent_id, child_id)")
+        wanted = [union_all(level.keys for level in levels[:2]), ends.union(purchases.keys)]
+        nearby, related = map_concurrently(tables.spark, KeySet, wanted)
     if not related.is_narrow:
         return whole
 
     searches = {
-        "activity": ("activity_id", related),
-        "activity_record": ("activity_id", nearby),
-        "activity_log": ("activity_id", nearby),
-        "financial_value": ("activity_id", purchases),
-        "request_reviewer": ("request_id", levels[1]),
-        "lot_export": ("lot_entity_id", lots),
+        "activity": lambda: ("activity_id", related),
+        "activity_record": lambda: ("activity_id", nearby),
+        "activity_log": lambda: ("activity_id", nearby),
+        "financial_value": lambda: ("activity_id", purchases),
+        "request_reviewer": lambda: ("request_id", levels[1]),
+        "lot_export": lambda: ("lot_entity_id", KeySet(chosen.select("lot_entity_id"))),
+        "card_state": lambda: ("purchase_id", purchases),
     }
-    if tables.card_state is not None:
-        searches["card_state"] = "purchase_id", purchases
-    found = {name: tables.find(name, *search) for name, search in searches.items()}
-    cut = dict(zip(found, materialize_all(**found)))
-    if not is_small(tables.user_account):
+    found = {name: tables.find(name, *search()) for name, search in searches.items() if name in read}
+    cut.update(zip(found, materialize_all(**found)))
+    if "user_account" in read and not is_small(tables.user_account):
         authors = KeySet(approvals(cut["activity_log"]).select("account"))
         cut["user_account"] = materialize(tables.find("user_account", "account", authors), "users")
-    return tables.replace(purchase=chosen, activity_relation=relation, **cut)
+    return tables.replace(**cut)

@@ -6,13 +6,14 @@ Those that write do so to a copy of the history that ends with the application,
 
 from collections.abc import Iterable
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderline.functions.columns import all_of, holds, is_in
 from tenderline.functions.dates import wall_clock
-from tenderline.operators.changes import changed_since
+from tenderline.operators.changes import ids_changed_since
 from tenderline.operators.history import SERIES, VERSION_COLUMNS
 from tenderline.operators.skew import lookup
 from tenderline.plans import worklists
@@ -72,7 +73,7 @@ def forecast_incremental(
     """Refresh only the purchases that changed recently, and return the versions that the history gained."""
     tables = Tables.from_parquet(spark, folder).validate()
     store, extracts = open_history(tables, store_path), open_extracts(spark, folder, store_path)
-    changed = changed_since(tables, settings.today - RECENT)
+    changed = partial(ids_changed_since, dated=tables, since=settings.today - RECENT)
     result = refresh(tables, settings, store, f"recent-changes-{settings.today}", changed, extracts)
     return result.appended.select(*VERSION_COLUMNS)
 
