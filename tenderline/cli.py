@@ -162,7 +162,7 @@ def _changes(options: Namespace) -> None:
 
 
 def _superseded(options: Namespace) -> None:
-    """List the folders of a history store and its extracts that can be deleted."""
+    """List the folders of a history store and its extracts, or of a streaming job, that can be deleted."""
     store, patience = HistoryStore(build_session(), options.store), timedelta(hours=options.hours)
     for path in (*store.superseded(patience), *Extracts.of(store).superseded(patience)):
         print(path)
@@ -177,6 +177,12 @@ def _stream(options: Namespace) -> None:
     job.start(stream, options.every).awaitTermination()
 
 
+def _result(options: Namespace) -> None:
+    """Read what a streaming job has committed so far, even while it runs."""
+    job = STREAM_JOBS[options.job](_tables(options), options.folder, _settings(options))
+    _put_out(job.result(), options)
+
+
 def _compact(options: Namespace) -> None:
     """Write the history without its repeated versions as a new store."""
     tables = _tables(options)
@@ -285,11 +291,13 @@ def _parser() -> ArgumentParser:
     superseded = command(_superseded, store_alone)
     superseded.add_argument("--hours", type=float, default=24, help="the longest that any reader takes")
 
-    stream = command(_stream, two_sources)
-    stream.add_argument("job", choices=STREAM_JOBS)
-    stream.add_argument("--folder", required=True, help="folder of the job's checkpoint and tables")
+    job = ArgumentParser(add_help=False, parents=[two_sources])
+    job.add_argument("job", choices=STREAM_JOBS)
+    job.add_argument("--folder", required=True, help="folder of the job's checkpoint and tables")
+    stream = command(_stream, job)
     stream.add_argument("--every", help="time between batches, as '1 minute'; default: catch up and stop")
     stream.add_argument("--files-per-batch", type=int, default=1000)
+    command(_result, job).add_argument("--output", help="new folder for it; default: print the first rows")
 
     compacting = command(_compact, two_sources)
     compacting.add_argument("--store", help="history store whose added rows are included")

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tenderline.operators.key_sets import KeySet
+from tenderline.operators.relational import union_all
 from tenderline.operators.skew import is_small
 from tenderline.sources.folders import Folder
 from tenderline.sources.schemas import ddl
@@ -44,6 +45,7 @@ CLUSTERED_RANGES = 256
 # takes its buffer size only when it is opened anew.
 LOOKUP_OPTIONS = {"io.file.buffer.size": 2048, "fs.file.impl.disable.cache": True}
 KEY_RANGES_FILE = "_key-ranges.json"
+RANGED_TYPES = ("int", "bigint", "string")
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,7 @@ class Table:
         is_clustered: Whether every part is sorted by key, and not only the merged ones.
         combine: What a merge keeps, if later rows can replace earlier ones. Such a table is merged as soon
             as the later parts outweigh an earlier one, so it stays within twice its largest part.
+        is_divided: Whether a part has a subfolder for each value of the key instead of being sorted by it.
     """
 
     name: str
@@ -63,6 +66,7 @@ class Table:
     columns: Mapping[str, str] | None = None
     is_clustered: bool = True
     combine: Callable[[DataFrame], DataFrame] | None = None
+    is_divided: bool = False
 
 
 @dataclass(frozen=True)
@@ -113,7 +117,11 @@ class Snapshot:
         chosen = self.parts(table) if parts is None else parts
         paths = [f"{self._folder.path}/{path}" for part in chosen for path in self._paths(part, keys)]
         schema = ddl(table.columns) if table.columns else self.manifest.schemas[table.name]
-        if paths:
+        if paths and table.is_divided:
+            # Spark discovers subfolders under one root at a time, and lists their column last.
+            rows = union_all(self.spark.read.schema(schema).parquet(path) for path in paths)
+            rows = rows.select(*(table.columns or rows.columns))
+        elif paths:
             options = {} if keys is None or not keys.is_listed else LOOKUP_OPTIONS
             rows = self.spark.read.schema(schema).options(**options).parquet(*paths)
         else:
@@ -145,12 +153,12 @@ class Draft(Snapshot):
             self.manifest.schemas[table.name] = ddl(dict(rows.dtypes))
         folder = self._folder.reserve(f"{table.name}/{batch_name(self.manifest.number)}-")
         self._written.add(folder)
-        writer = _clustering_writer(rows, table.key) if table.is_clustered else rows.write
-        writer.parquet(f"{self._folder.path}/{folder}")
+        _writer(rows, table).parquet(f"{self._folder.path}/{folder}")
 
         first, last = (commits[0], commits[-1]) if commits else (self.manifest.commit_no,) * 2
         part = Part(folder, first, last, self._folder.size(folder), has_key_ranges=False)
-        if table.is_clustered and not is_small(written := self.read(table, [part])):
+        is_sorted, key_type = table.is_clustered and not table.is_divided, dict(rows.dtypes)[table.key]
+        if is_sorted and key_type in RANGED_TYPES and not is_small(written := self.read(table, [part])):
             self._folder.create(f"{folder}/{KEY_RANGES_FILE}", _key_ranges(written, table.key))
             part = replace(part, has_key_ranges=True)
         kept = [older for older in self.parts(table) if older not in replacing]
@@ -277,6 +285,12 @@ def _manifest_file(number: int) -> str:
     return f"manifests/{batch_name(number)}.json"
 
 
+def _writer(rows: DataFrame, table: Table) -> DataFrameWriter:
+    if table.is_divided:
+        return rows.hint("rebalance", table.key).write.partitionBy(table.key)
+    return _clustering_writer(rows, table.key) if table.is_clustered else rows.write
+
+
 def _clustering_writer(rows: DataFrame, key: str) -> DataFrameWriter:
     """It sorts by `key` across all files. The rows of a hot key are spread over several."""
     order = key, F.xxhash64(*rows.columns)

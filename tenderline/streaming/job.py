@@ -7,17 +7,14 @@ the keys that a batch touches.
 
 import posixpath
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tenderline.operators.key_sets import KeySet
 from tenderline.settings import Settings
 from tenderline.sources.folders import Folder
 from tenderline.sources.schemas import SCHEMAS, ddl
 from tenderline.sources.scratch import scratch_scope
-from tenderline.sources.sinks import UpsertTable
 from tenderline.sources.tables import Tables, declared
 
 
@@ -48,10 +45,6 @@ class StreamJob(ABC):
         self.spark = tables.spark
         self.folder = str(folder).rstrip("/")
 
-    def keyed_table(self, name: str, columns: Mapping[str, str], keys: Sequence[str]) -> UpsertTable:
-        """The job's table `name`."""
-        return UpsertTable(self.spark, f"{self.folder}/{name}", columns, keys)
-
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job."""
         return stream
@@ -84,13 +77,3 @@ class StreamJob(ABC):
         """Work through all that has arrived, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
-
-
-def accumulate(evidence: UpsertTable, batch_id: int, rows: DataFrame, key: str) -> DataFrame:
-    """Add `rows` to `evidence`, and return all that it holds on the values of `key` they touch."""
-    evidence.upsert(batch_id, rows.distinct())
-    added = evidence.read_batch(batch_id)
-    if batch_id == 0:
-        return added
-    touched = KeySet(added.select(key))
-    return evidence.read(lambda stored: touched.seek(stored, key))

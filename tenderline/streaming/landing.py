@@ -1,7 +1,5 @@
 """Turn the arriving log into clean tables."""
 
-from functools import cache, partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,11 +7,10 @@ from tenderline.functions.text import fold
 from tenderline.operators.key_sets import KeySet
 from tenderline.operators.relational import pick_one
 from tenderline.operators.skew import is_small
-from tenderline.settings import Settings
+from tenderline.sources.commits import Draft, Snapshot, Table
+from tenderline.sources.concurrency import together
 from tenderline.sources.schemas import SCHEMAS, TIMESTAMP
-from tenderline.sources.sinks import GrowingTable, UpsertTable
-from tenderline.sources.tables import Tables
-from tenderline.streaming.job import StreamJob
+from tenderline.streaming.committing import CommittingJob, keyed_table, present_rows, upsert
 
 LANDED_COLUMNS = SCHEMAS["activity_log"] | {"log_date": "date"}
 FIELD_COLUMNS = {
@@ -26,7 +23,7 @@ FIELD_COLUMNS = {
 }
 
 
-class LogIngestJob(StreamJob):
+class LogIngestJob(CommittingJob):
     """Lands each log row once, divided by date: in `accepted`, or in `quarantine` with a reason.
 
     Copies may arrive any time apart, so they are found in the landed tables and not in a state
@@ -34,40 +31,44 @@ class LogIngestJob(StreamJob):
     search to the dates of the batch.
     """
 
-    def __init__(self, tables: Tables, folder: str, settings: Settings):
-        super().__init__(tables, folder, settings)
-        self.accepted = GrowingTable(self.spark, f"{folder}/accepted", LANDED_COLUMNS, ["log_date"])
-        with_reason = LANDED_COLUMNS | {"outcome": "string"}
-        self.quarantine = GrowingTable(self.spark, f"{folder}/quarantine", with_reason, ["log_date"])
+    ACCEPTED = Table("accepted", "log_date", LANDED_COLUMNS, is_divided=True)
+    QUARANTINE = Table("quarantine", "log_date", LANDED_COLUMNS | {"outcome": "string"}, is_divided=True)
+    TABLES = ACCEPTED, QUARANTINE
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("log_date", F.to_date("logged_at"))
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        dates, ids = (cache(partial(KeySet, batch.select(column))) for column in ("log_date", "log_id"))
-
-        def not_landed(rows: DataFrame) -> DataFrame:
-            """One copy of each of `rows` that is in neither table. Both steps share one shuffle by id."""
-            landed = self.accepted.read().unionByName(self.quarantine.read().drop("outcome"))
-            if not is_small(landed):
-                dated, undated = dates().restrict(landed, "log_date"), landed.where("log_date IS NULL")
-                landed = ids().seek(dated.unionByName(undated), "log_id")
-            unseen = rows.dropDuplicates(["log_id"]).join(landed, "log_id", "left_anti")
-            return unseen.hint("rebalance", "log_date")
-
-        # The quarantine is settled first, and the rest is accepted. So a retry cannot lose a row
-        # whose activity has become known in the meantime.
-        if not self.quarantine.has(batch_id):
-            self.quarantine.append(batch_id, not_landed(self._refused(batch)))
-        self.accepted.append(batch_id, not_landed(batch))
-
-    def result(self) -> DataFrame:
-        """The number of landed rows per day and outcome."""
-        accepted = self.accepted.read().select("log_date", F.lit("accepted").alias("outcome"))
-        landed = accepted.unionByName(self.quarantine.read().select("log_date", "outcome"))
-        return landed.groupBy("log_date", "outcome").agg(F.count("*").alias("log_rows"))
+    def apply(self, batch: DataFrame, draft: Draft) -> None:
+        judged, landed = self._with_outcomes(batch), self._landed_ids(batch, draft)
 
-    def _refused(self, batch: DataFrame) -> DataFrame:
+        def land(table: Table, rows: DataFrame) -> None:
+            """Dropping copies and dropping what has landed before share one shuffle by id."""
+            draft.add(table, rows.dropDuplicates(["log_id"]).join(landed, "log_id", "left_anti"))
+
+        together(
+            self.spark,
+            lambda: land(self.ACCEPTED, judged.where("outcome IS NULL")),
+            lambda: land(self.QUARANTINE, judged.where("outcome IS NOT NULL")),
+        )
+
+    def report(self, stored: Snapshot) -> DataFrame:
+        """The number of landed rows per day and outcome."""
+        return self.landed(stored).groupBy("log_date", "outcome").agg(F.count("*").alias("log_rows"))
+
+    def landed(self, stored: Snapshot) -> DataFrame:
+        """The rows of both tables, with their `outcome`."""
+        accepted = stored.read(self.ACCEPTED).withColumn("outcome", F.lit("accepted"))
+        return accepted.unionByName(stored.read(self.QUARANTINE))
+
+    def _landed_ids(self, batch: DataFrame, stored: Snapshot) -> DataFrame:
+        landed = self.landed(stored)
+        if not is_small(landed):
+            dated = KeySet(batch.select("log_date")).restrict(landed, "log_date")
+            possible = dated.unionByName(landed.where("log_date IS NULL"))
+            landed = KeySet(batch.select("log_id")).seek(possible, "log_id")
+        return landed.select("log_id")
+
+    def _with_outcomes(self, batch: DataFrame) -> DataFrame:
         logged = KeySet(batch.select("activity_id"))
         known = logged.seek(self.tables.reopened().activity, "activity_id").select("activity_id")
         unknown = KeySet(logged.keys.join(known.toDF("key"), "key", "left_anti"))
@@ -78,10 +79,10 @@ class LogIngestJob(StreamJob):
             .when(F.col("is_unknown"), "unknown_activity")
         )
         checked = unknown.mark(batch, "activity_id", "is_unknown")
-        return checked.select(*LANDED_COLUMNS, outcome.alias("outcome")).where("outcome IS NOT NULL")
+        return checked.select(*LANDED_COLUMNS, outcome.alias("outcome"))
 
 
-class FieldValuesJob(StreamJob):
+class FieldValuesJob(CommittingJob):
     """Keeps the present value of every field of every activity.
 
     The table ranks changes by their time and not by their arrival, so a late row never wins and
@@ -90,17 +91,15 @@ class FieldValuesJob(StreamJob):
 
     KEYS = ("activity_id", "field_name")
     RANK = ("logged_at", "log_id")
-
-    def __init__(self, tables: Tables, folder: str, settings: Settings):
-        super().__init__(tables, folder, settings)
-        self.table = UpsertTable(self.spark, f"{folder}/field_values", FIELD_COLUMNS, self.KEYS, self.RANK)
+    VALUES = keyed_table("field_values", FIELD_COLUMNS, KEYS, RANK)
+    TABLES = (VALUES,)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         changes = stream.withColumns({"field_name": fold("field_name"), "current_value": F.col("new_value")})
         return changes.dropna(subset=self.KEYS).select(*FIELD_COLUMNS)
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch_id, pick_one(batch, self.KEYS, self.RANK))
+    def apply(self, batch: DataFrame, draft: Draft) -> None:
+        upsert(draft, self.VALUES, pick_one(batch, self.KEYS, self.RANK))
 
-    def result(self) -> DataFrame:
-        return self.table.read()
+    def report(self, stored: Snapshot) -> DataFrame:
+        return present_rows(stored, self.VALUES)

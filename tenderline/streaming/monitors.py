@@ -14,49 +14,46 @@ from tenderline.operators.key_sets import relevant
 from tenderline.operators.sequences import with_previous
 from tenderline.operators.skew import lookup
 from tenderline.settings import Settings
+from tenderline.sources.commits import Draft, Snapshot
 from tenderline.sources.schemas import TIMESTAMP
 from tenderline.sources.scratch import materialize
-from tenderline.sources.sinks import UpsertTable
 from tenderline.sources.tables import Tables
-from tenderline.streaming.job import StreamJob, accumulate
+from tenderline.streaming.committing import CommittingJob, accumulate, keyed_table, present_rows, upsert
 from tenderline.vocabulary import State
 
 
-class DailyTransitionsJob(StreamJob):
+class DailyTransitionsJob(CommittingJob):
     """Counts the entries into each state per day and budget holder.
 
     Distinct counts cannot be added up, so the days that a batch touches are counted again.
     """
 
     GROUP = {"log_date": "date", "owner_code": "int", "state_code": "int"}
-
-    def __init__(self, tables: Tables, folder: str, settings: Settings):
-        super().__init__(tables, folder, settings)
-        entry = self.GROUP | {"log_id": "bigint", "purchase_id": "bigint"}
-        count = self.GROUP | {"entries": "bigint", "purchases": "bigint"}
-        self.entries = self.keyed_table("entries", entry, ["log_date", "log_id"])
-        self.counts = self.keyed_table("counts", count, list(self.GROUP))
+    ENTRY = GROUP | {"log_id": "bigint", "purchase_id": "bigint"}
+    ENTRIES = keyed_table("entries", ENTRY, ["log_date", "log_id"], is_searched=True)
+    COUNTS = keyed_table("counts", GROUP | {"entries": "bigint", "purchases": "bigint"}, list(GROUP))
+    TABLES = ENTRIES, COUNTS
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return listed_state_entries(stream, self.tables.codes.states.codes).select(
             "log_id", "state_code", *named(purchase_id=F.col("activity_id"), log_date=F.to_date("logged_at"))
         )
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, draft: Draft) -> None:
         purchases = relevant(self.tables.reopened().purchase, batch, "purchase_id")
         owners = purchases.select("purchase_id", "owner_code")
         owned = lookup(batch, owners, "purchase_id", row_id="log_id")
-        entries = accumulate(self.entries, batch_id, owned, "log_date")
+        entries = accumulate(draft, self.ENTRIES, owned)
         counts = entries.groupBy(*self.GROUP).agg(
             F.count("*").alias("entries"), F.count_distinct("purchase_id").alias("purchases")
         )
-        self.counts.upsert(batch_id, counts)
+        upsert(draft, self.COUNTS, counts)
 
-    def result(self) -> DataFrame:
-        return self.counts.read()
+    def report(self, stored: Snapshot) -> DataFrame:
+        return present_rows(stored, self.COUNTS)
 
 
-class ApprovalTimesJob(StreamJob):
+class ApprovalTimesJob(CommittingJob):
     """Pairs each request's first submission with the first decision at or after it.
 
     All submissions and decisions are kept, since a late submission can revive an early decision.
@@ -72,18 +69,16 @@ class ApprovalTimesJob(StreamJob):
         "outcome": "string",
         "turnaround_days": "int",
     }
-
-    def __init__(self, tables: Tables, folder: str, settings: Settings):
-        super().__init__(tables, folder, settings)
-        self.events = self.keyed_table("events", self.EVENT, ["request_id", "log_id"])
-        self.times = self.keyed_table("times", self.TURNAROUND, ["request_id"])
+    EVENTS = keyed_table("events", EVENT, ["request_id", "log_id"], is_searched=True)
+    TIMES = keyed_table("times", TURNAROUND, ["request_id"])
+    TABLES = EVENTS, TIMES
 
     def transform(self, stream: DataFrame) -> DataFrame:
         events = listed_state_entries(stream, [State.ON_AGREEMENT, *self.OUTCOMES])
         return events.withColumnRenamed("activity_id", "request_id")
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        events = accumulate(self.events, batch_id, batch, "request_id")
+    def apply(self, batch: DataFrame, draft: Draft) -> None:
+        events = accumulate(draft, self.EVENTS, batch)
         is_sent = F.col("state_code") == State.ON_AGREEMENT
         sent = events.where(is_sent).groupBy("request_id").agg(F.min("logged_at").alias("sent_at"))
         is_decision = ~is_sent & (F.col("logged_at") >= F.col("sent_at"))
@@ -100,14 +95,14 @@ class ApprovalTimesJob(StreamJob):
                 F.datediff(F.to_date("decision.logged_at"), F.to_date("sent_at")).alias("turnaround_days"),
             )
         )
-        self.times.upsert(batch_id, times)
+        upsert(draft, self.TIMES, times)
 
-    def result(self) -> DataFrame:
+    def report(self, stored: Snapshot) -> DataFrame:
         requests = ids_of_kind(self.tables.reopened().activity, "request", "request_id")
-        return self.times.read().join(requests, "request_id", "left_semi")
+        return present_rows(stored, self.TIMES).join(requests, "request_id", "left_semi")
 
 
-class SilencesJob(StreamJob):
+class SilencesJob(CommittingJob):
     """Finds the stretches of more than `quiet_days` in which nothing was logged on a purchase.
 
     The job keeps one row per purchase and active day, however many log rows that day has. Silences
@@ -116,34 +111,34 @@ class SilencesJob(StreamJob):
     """
 
     KEYS = {"purchase_id": "bigint", "day": "date"}
+    ACTIVE_DAYS = keyed_table("active_days", KEYS | {"ends": "boolean"}, list(KEYS), ["ends"])
+    TABLES = (ACTIVE_DAYS,)
 
     def __init__(self, tables: Tables, folder: str, settings: Settings, quiet_days: int = 30):
         super().__init__(tables, folder, settings)
-        columns = self.KEYS | {"ends": "boolean"}
-        self.table = UpsertTable(self.spark, f"{self.folder}/active_days", columns, list(self.KEYS), ["ends"])
         self.quiet_days = quiet_days
 
     def transform(self, stream: DataFrame) -> DataFrame:
         days = named(purchase_id=F.col("activity_id"), day=F.to_date("logged_at"))
         return stream.select(*days, enters(*v.PURCHASE_ENDINGS).alias("ends")).dropna(subset=list(self.KEYS))
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, draft: Draft) -> None:
         tables = self.tables.reopened()
         days = materialize(batch.groupBy(*self.KEYS).agg(F.bool_or("ends").alias("ends")), "days")
         of_other_kinds = tables.activity.where(~matches("kind", "purchase")).select("activity_id")
         others = relevant(of_other_kinds.toDF("purchase_id"), days, "purchase_id").join(
             relevant(tables.purchase, days, "purchase_id"), "purchase_id", "left_anti"
         )
-        self.table.upsert(batch_id, days.join(others, "purchase_id", "left_anti"))
+        upsert(draft, self.ACTIVE_DAYS, days.join(others, "purchase_id", "left_anti"))
 
-    def result(self) -> DataFrame:
+    def report(self, stored: Snapshot) -> DataFrame:
         """One row per silence. `resumed_on` is null for one that lasts until today."""
         ended_on = F.min(F.when(F.col("ends"), F.col("day")))
         last_day = F.least("ended_on", F.lit(self.settings.current().today))
         resumed_on = F.get("days", F.col("position") + 1)
         quiet_days = F.datediff(F.coalesce(resumed_on, last_day), "quiet_since")
         return (
-            self.table.read()
+            present_rows(stored, self.ACTIVE_DAYS)
             .groupBy("purchase_id")
             .agg(*named(active_days=F.sort_array(F.collect_list("day")), ended_on=ended_on))
             .join(self.tables.reopened().purchase, "purchase_id", "left_semi")
@@ -154,7 +149,7 @@ class SilencesJob(StreamJob):
         )
 
 
-class SlipAlertsJob(StreamJob):
+class SlipAlertsJob(CommittingJob):
     """Raises an alert when a notice or execution forecast falls behind its plan.
 
     A forecast that stays late alerts once. A version that arrives out of order can raise or
@@ -171,25 +166,22 @@ class SlipAlertsJob(StreamJob):
     }
     ALERT = VERSION | {"previous_date": "date", "deviation_days": "int"}
     FORECAST = VERSION | {"version_no": "int", "indication": "int", "deviation_days": "int"}
-
-    def __init__(self, tables: Tables, folder: str, settings: Settings):
-        super().__init__(tables, folder, settings)
-        keys, verdict = ["purchase_id", "history_id"], self.ALERT | {"is_raised": "boolean"}
-        self.forecasts = self.keyed_table("forecasts", self.FORECAST, keys)
-        self.alerts = self.keyed_table("alerts", verdict, keys)
+    FORECASTS = keyed_table("forecasts", FORECAST, ["purchase_id", "history_id"], is_searched=True)
+    ALERTS = keyed_table("alerts", ALERT | {"is_raised": "boolean"}, ["purchase_id", "history_id"])
+    TABLES = FORECASTS, ALERTS
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return dated_forecasts(of_cards(stream, *v.PLANNED_CARDS)).select(*self.FORECAST)
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        forecasts = accumulate(self.forecasts, batch_id, batch, "purchase_id")
+    def apply(self, batch: DataFrame, draft: Draft) -> None:
+        forecasts = accumulate(draft, self.FORECASTS, batch)
         verdicts = (
             with_previous(forecasts, MILESTONE, VERSION_ORDER, ["estimated_date", "indication"])
             .where(F.col("indication") == v.LATER_THAN_PLAN)
             .withColumn("previous_date", F.col("previous.estimated_date"))
             .withColumn("is_raised", ~F.equal_null("previous.indication", "indication"))
         )
-        self.alerts.upsert(batch_id, verdicts)
+        upsert(draft, self.ALERTS, verdicts)
 
-    def result(self) -> DataFrame:
-        return self.alerts.read().where("is_raised").select(*self.ALERT)
+    def report(self, stored: Snapshot) -> DataFrame:
+        return present_rows(stored, self.ALERTS).where("is_raised").select(*self.ALERT)

@@ -63,7 +63,8 @@ def test_show_prints_the_timeline_of_one_code(run, data_dir, capsys):
 
 
 def test_a_stream_catches_up_and_stops(spark, run, tmp_path):
-    assert run("stream", "slip-alerts", "--folder", tmp_path) == 0
+    assert run("stream", "slip-alerts", "--folder", tmp_path / "job") == 0
+    assert run("result", "slip-alerts", "--folder", tmp_path / "job", "--output", tmp_path / "alerts") == 0
     assert spark.read.parquet(str(tmp_path / "alerts")).count() > 0
 
 

@@ -75,9 +75,9 @@ def test_interrupted_stream_gives_the_batch_result(finished, messy_dir, size, na
 @pytest.mark.parametrize("size, name", [("large", "stream_log_ingest")])
 def test_ingest_stores_each_row_unchanged_and_by_date(finished, messy_dir, size, name):
     job, columns = finished[size, name].result(), list(SCHEMAS["activity_log"])
-    landed = job.accepted.read().select(columns).union(job.quarantine.read().select(columns))
+    landed = job.landed(job.log.latest()).select(columns)
     assert_same(landed.toArrow(), fetch(database(messy_dir), "SELECT DISTINCT * FROM activity_log"))
-    assert len(list(Path(job.folder).glob("accepted/batch=*/log_date=2021-05-21"))) == 3
+    assert len(list(Path(job.folder).glob("accepted/*/log_date=2021-05-21"))) == 3
 
 
 def test_a_long_refresh_stream_keeps_its_store_in_few_folders(spark, messy_dir, tmp_path):
@@ -125,4 +125,5 @@ def test_an_activity_that_arrives_after_its_log_rows_still_counts(spark, tmp_pat
     for job, expected in [(approvals, [1, 2]), (silences, [3])]:
         result = job.catch_up(read_stream(session, log, "activity_log"))
         assert sorted(row[0] for row in result.collect()) == expected
-    assert sorted(row.purchase_id for row in silences.table.read().collect()) == [1, 3]
+    active_days = silences.log.latest().read(silences.ACTIVE_DAYS)
+    assert sorted(row.purchase_id for row in active_days.collect()) == [1, 3]
