@@ -6,7 +6,8 @@ anchors cover, and 1 for equal texts. So it falls in proportion to what has been
 at all if passages have only moved.
 
 A null text counts as empty, and bytes that are no UTF-8 as U+FFFD. A text too short for an anchor is
-like nothing but its copies. Texts are read whole, in memory that is a fixed multiple of the longest.
+like nothing but its copies. Texts are read whole, a stretch at a time. The worst is a run of one
+character, all of whose positions are anchors: it takes about 60 bytes of memory for each.
 Every function gives one row per row, repeated or not, reads only the columns that it is told to, and
 shuffles nothing.
 """

@@ -6,18 +6,27 @@ k - s consecutive k-mers at least one is an anchor, so neighbouring anchors alwa
 """
 
 from base64 import b64decode, b64encode
+from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import sha256
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 from tenderline.llm.arrays import GOLDEN, Ragged, mix, running_sum, utf8
 
 HEADER = np.dtype([("k", "u1"), ("s", "u1"), ("n_chars", "<u4"), ("digest", "S8")])
 ANCHOR = np.dtype([("gap", "u1"), ("hash", "<u4")])
 
+# What a compressed fingerprint begins with. It is no character of base64.
+COMPRESSED = "~"
+
+# How many code points or anchors are worked on at a time.
+STRETCH = 1 << 18
+
 # The two multipliers with which MurmurHash3 finishes a 32-bit hash.
 NARROW_MIXERS = np.uint32(0x85EBCA6B), np.uint32(0xC2B2AE35)
 
@@ -40,55 +49,78 @@ class Syncmers:
     def anchors(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
         """Where the anchors of each text start, and the hash of each."""
         points = np.frombuffer(utf8(texts).values.tobytes().decode().encode("utf-32-le"), "<u4")
-        bounds, last = running_sum(pc.utf8_length(texts).fill_null(0).to_numpy()), self.k - self.s
-        inner = window_hashes(np.pad(points, (0, self.k)), self.s)
+        bounds = running_sum(pc.utf8_length(texts).fill_null(0).to_numpy())
+        counts, starts, hashes = np.zeros(len(texts), np.int64), [], []
+        for stretch in _stretches(len(points)):
+            places, own_hashes = self._closed(points[stretch.start : stretch.stop + self.k - 1])
+            places += stretch.start
+            rows = Ragged(places, np.searchsorted(places, bounds)).owners
+            is_inside = places + self.k <= bounds[rows + 1]
+            counts += np.bincount(rows[is_inside], minlength=len(texts))
+            starts.append((places - bounds[rows])[is_inside].astype(np.int32))
+            hashes.append(own_hashes[is_inside])
+        return Ragged.of_sizes(np.concatenate(starts), counts), np.concatenate(hashes)
+
+    def fingerprints(self, texts: pa.Array) -> pa.Array:
+        """For each text, in base64, a `HEADER` and then an `ANCHOR` with its distance from the one before.
+
+        Anchors that take more bytes than their text has code points repeat themselves, and are compressed.
+        """
+        coded = texts.fill_null("").dictionary_encode()
+        _, firsts = np.unique(utf8(coded.dictionary).bounds[:-1] // STRETCH, return_index=True)
+        groups = (coded.dictionary[first:end] for first, end in pairwise([*firsts, len(coded.dictionary)]))
+        written = [fingerprint for group in groups for fingerprint in self._written(group)]
+        return pa.array(written, pa.string()).take(coded.indices)
+
+    def _closed(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and hashes of the closed syncmers that lie wholly within `points`."""
+        last, inner = self.k - self.s, window_hashes(np.pad(points, (0, self.k)), self.s)
         lowest = _window_minima(inner, last + 1)
         starts = np.flatnonzero((lowest == inner[: len(lowest)]) | (lowest == inner[last:]))
-        starts = starts[: np.searchsorted(starts, len(points))]
-        rows = Ragged(starts, np.searchsorted(starts, bounds)).owners
-        is_inside = starts + self.k <= bounds[rows + 1]
-        starts, rows = starts[is_inside], rows[is_inside]
-
+        starts = starts[starts + self.k <= len(points)]
         hashes = np.zeros(len(starts), np.uint64)
         for offset in (*range(0, last, self.s), last):
             hashes = hashes * GOLDEN + inner[starts + offset]
-        return Ragged(starts - bounds[rows], np.searchsorted(starts, bounds)), mix(hashes) >> 32
+        return starts, (mix(hashes) >> 32).astype(np.uint32)
 
-    def fingerprints(self, texts: pa.Array) -> pa.Array:
-        """For each text, in base64, a `HEADER` and then an `ANCHOR` with its distance from the one before."""
-        coded = texts.fill_null("").dictionary_encode()
-        starts, hashes = self.anchors(coded.dictionary)
+    def _written(self, texts: pa.Array) -> Iterator[bytes]:
+        starts, hashes = self.anchors(texts)
         anchors, firsts = np.empty(len(hashes), ANCHOR), starts.bounds[:-1][starts.sizes > 0]
-        anchors["hash"], anchors["gap"] = hashes, np.diff(starts.values, prepend=0)
+        anchors["hash"], anchors["gap"][1:] = hashes, np.diff(starts.values)
         anchors["gap"][firsts] = starts.values[firsts]
 
         headers = np.empty(len(starts), HEADER)
-        headers["k"], headers["s"], headers["n_chars"] = self.k, self.s, pc.utf8_length(coded.dictionary)
-        headers["digest"] = [sha256(content).digest() for content in utf8(coded.dictionary)]
-        parts = zip(headers, Ragged(anchors, starts.bounds))
-        written = [b64encode(header.tobytes() + own.tobytes()) for header, own in parts]
-        return pa.array(written, pa.string()).take(coded.indices)
+        headers["k"], headers["s"], headers["n_chars"] = self.k, self.s, pc.utf8_length(texts)
+        headers["digest"] = [sha256(content).digest() for content in utf8(texts)]
+        crowded = starts.sizes * ANCHOR.itemsize > headers["n_chars"]
+        for header, own, is_crowded in zip(headers, Ragged(anchors, starts.bounds), crowded):
+            packed = header.tobytes() + own.tobytes()
+            if is_crowded:
+                yield COMPRESSED.encode() + b64encode(zstandard.compress(packed))
+            else:
+                yield b64encode(packed)
 
 
 class Anchors:
     """What a batch of fingerprints holds: their `headers`, and the row, start and key of every anchor."""
 
     def __init__(self, fingerprints: pa.Array):
-        contents = [b64decode(fingerprint) for fingerprint in fingerprints.to_numpy(zero_copy_only=False)]
-        self.headers = np.frombuffer(b"".join(content[: HEADER.itemsize] for content in contents), HEADER)
-        listed = np.frombuffer(b"".join(content[HEADER.itemsize :] for content in contents), ANCHOR)
-        counts = [(len(content) - HEADER.itemsize) // ANCHOR.itemsize for content in contents]
-        anchors, passed = Ragged.of_sizes(listed, counts), running_sum(listed["gap"].astype(np.int64))
-        self.rows = anchors.owners
-        self.starts = passed[1:] - passed[anchors.bounds[self.rows]]
-        self.keys = self.rows << 32 | listed["hash"]
-
-    def covered(self, chosen: np.ndarray) -> np.ndarray:
-        """How many code points of each text lie in the `chosen` anchors, which are in order."""
-        rows = self.rows[chosen]
-        widths = self.headers["k"][rows]
-        to_next = np.where(np.diff(rows, append=-1) == 0, np.diff(self.starts[chosen], append=0), widths)
-        return np.bincount(rows, np.minimum(to_next, widths), len(self.headers))
+        self.headers, anchors = _unpacked(fingerprints)
+        # A key is a hash below its row, so one array serves as both.
+        halves = np.empty((len(anchors.values), 2), "<u4")
+        halves[:, 0] = anchors.values["hash"]
+        halves[:, 1] = np.repeat(np.arange(len(anchors), dtype=np.uint32), anchors.sizes)
+        self.keys, self.rows = halves.view("<i8").ravel(), halves[:, 1]
+        passed = np.cumsum(np.pad(anchors.values["gap"], (1, 0)), dtype=np.int32)
+        self.starts = passed[1:]
+        self.starts -= np.repeat(passed[anchors.bounds[:-1]], anchors.sizes)
+
+    def covered(self, is_chosen: np.ndarray) -> np.ndarray:
+        """How many code points of each text lie in the chosen anchors."""
+        rows, starts, widths = self.rows[is_chosen], self.starts[is_chosen], self.headers["k"]
+        own = widths[rows]
+        np.minimum(np.diff(starts), own[:-1], out=own[:-1], where=rows[1:] == rows[:-1], casting="unsafe")
+        return sum(np.bincount(rows[part], own[part], len(widths)) for part in _stretches(len(rows)))
 
 
 def compare(fingerprints: pa.Array, others: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
@@ -96,11 +128,13 @@ def compare(fingerprints: pa.Array, others: pa.Array) -> tuple[np.ndarray, pa.Li
     left, right = Anchors(fingerprints), Anchors(others)
     if (left.headers[["k", "s"]] != right.headers[["k", "s"]]).any():
         raise ValueError("fingerprints made with different syncmers cannot be compared")
-    own, partners = _matches(left.keys, right.keys)
-    covered = left.covered(own) + right.covered(np.sort(partners))
+    is_matched, partners = _matches(left.keys, right.keys)
+    is_partner = np.zeros(len(right.keys), bool)
+    is_partner[partners] = True
+    covered = left.covered(is_matched) + right.covered(is_partner)
     lengths = left.headers["n_chars"].astype(np.int64) + right.headers["n_chars"]
     likeness = np.where(left.headers == right.headers, 1.0, covered / np.maximum(lengths, 1))
-    return likeness, _passages(left, own, right.starts[partners])
+    return likeness, _passages(left, is_matched, right.starts[partners])
 
 
 def window_hashes(points: np.ndarray, width: int) -> np.ndarray:
@@ -123,26 +157,50 @@ def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _matches(keys: np.ndarray, other_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pair the n-th occurrence of a key with its n-th on the other side, so repeats never multiply."""
-    order, other_order = keys.argsort(kind="stable"), other_keys.argsort(kind="stable")
-    ranked, other_ranked = keys[order], np.append(other_keys[other_order], np.iinfo(np.int64).max)
-    occurrence = np.arange(len(keys)) - np.searchsorted(ranked, ranked)
-    places = np.searchsorted(other_ranked, ranked) + occurrence
-    is_found = other_ranked.take(places, mode="clip") == ranked
-    partners = np.full(len(keys), -1)
-    partners[order[is_found]] = other_order[places[is_found]]
-    return np.flatnonzero(partners >= 0), partners[partners >= 0]
+def _stretches(length: int) -> Iterator[slice]:
+    """Slices that add up to `length`; an empty one if that is 0."""
+    return (slice(first, min(first + STRETCH, length)) for first in range(0, max(length, 1), STRETCH))
+
+
+def _unpacked(fingerprints: pa.Array) -> tuple[np.ndarray, Ragged]:
+    """The `HEADER` and the `ANCHOR`s of each fingerprint."""
+
+    def opened(fingerprint: str) -> memoryview:
+        packed = b64decode(fingerprint.removeprefix(COMPRESSED))
+        return memoryview(zstandard.decompress(packed) if fingerprint.startswith(COMPRESSED) else packed)
 
+    contents = list(map(opened, fingerprints.to_numpy(zero_copy_only=False)))
+    headers = np.frombuffer(b"".join(content[: HEADER.itemsize] for content in contents), HEADER)
+    listed = np.frombuffer(b"".join(content[HEADER.itemsize :] for content in contents), ANCHOR)
+    counts = [(len(content) - HEADER.itemsize) // ANCHOR.itemsize for content in contents]
+    return headers, Ragged.of_sizes(listed, counts)
 
-def _passages(anchors: Anchors, matched: np.ndarray, other_starts: np.ndarray) -> pa.ListArray:
+
+def _matches(keys: np.ndarray, other_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which `keys` have a partner, and where each of those lies among `other_keys`.
+
+    The n-th occurrence of a key is paired with its n-th on the other side, so repeats never multiply.
+    """
+    order, other_order = keys.argsort(kind="stable"), other_keys.argsort(kind="stable")
+    partners = np.full(len(keys), -1, np.int32)
+    for stretch in _stretches(len(keys)):
+        ranked = keys[order[stretch]]
+        occurrence = np.arange(stretch.start, stretch.stop) - np.searchsorted(keys, ranked, sorter=order)
+        places = np.searchsorted(other_keys, ranked, sorter=other_order) + occurrence
+        tried = np.flatnonzero(places < len(other_keys))
+        found = tried[other_keys[other_order[places[tried]]] == ranked[tried]]
+        partners[order[stretch][found]] = other_order[places[found]]
+    return partners >= 0, partners[partners >= 0]
+
+
+def _passages(anchors: Anchors, is_matched: np.ndarray, other_starts: np.ndarray) -> pa.ListArray:
     """Chain the matches that touch each other and are shifted by the same distance."""
-    rows, starts = anchors.rows[matched], anchors.starts[matched]
+    rows, starts = anchors.rows[is_matched], anchors.starts[is_matched]
     ends, shifts = starts + anchors.headers["k"][rows], other_starts - starts
-    is_break = np.ones(len(matched) + 1, bool)
+    is_break = np.ones(len(rows) + 1, bool)
     is_break[1:-1] = (rows[1:] != rows[:-1]) | (shifts[1:] != shifts[:-1]) | (starts[1:] > ends[:-1])
     firsts, lasts = np.flatnonzero(is_break[:-1]), np.flatnonzero(is_break[1:])
-    columns = [starts[firsts], other_starts[firsts], ends[lasts] - starts[firsts]]
-    passages = pa.StructArray.from_arrays(columns, ["start", "other_start", "length"])
+    columns = np.array([starts[firsts], other_starts[firsts], ends[lasts] - starts[firsts]], np.int64)
+    passages = pa.StructArray.from_arrays(list(columns), ["start", "other_start", "length"])
     bounds = np.searchsorted(rows[firsts], np.arange(len(anchors.headers) + 1))
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), passages)

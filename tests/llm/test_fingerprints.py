@@ -1,3 +1,4 @@
+import tracemalloc
 from collections import defaultdict
 from itertools import pairwise
 from random import Random
@@ -78,6 +79,28 @@ def test_likeness_follows_the_share_that_is_kept():
     assert compared([text] * 5, edits)[0] == pytest.approx([0, 0.25, 0.5, 0.75, 1], abs=0.01)
 
 
+@pytest.mark.parametrize("stretch", [7, 32, 33, 500])
+def test_the_length_of_a_stretch_changes_nothing(monkeypatch, stretch):
+    def worked_out():
+        others = [text and text[len(text) // 3 :] + text[:50] for text in TEXTS]
+        return Syncmers().fingerprints(pa.array(TEXTS)).to_pylist(), compared(TEXTS, others)
+
+    at_once = worked_out()
+    monkeypatch.setattr("tenderline.llm.syncmers.STRETCH", stretch)
+    assert worked_out() == at_once
+
+
+@pytest.mark.parametrize("unit", ["=", "ab", "漢字🙂"])
+def test_a_long_repetition_has_a_short_fingerprint_and_is_compared_in_little_memory(unit):
+    text = unit * (3_000_000 // len(unit))
+    tracemalloc.start()
+    likeness, _ = compared([text], [text[:2_400_000]])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert likeness == pytest.approx([8 / 9], abs=0.001) and peak < 55 * len(text)
+    assert len(Syncmers().fingerprints(pa.array([text]))[0].as_py()) < len(text) / 100
+
+
 def test_fingerprints_of_other_syncmers_are_refused():
     with pytest.raises(ValueError, match="different syncmers"):
         compare(*(syncmers.fingerprints(pa.array(["text"])) for syncmers in (Syncmers(), Syncmers(9, 3))))
