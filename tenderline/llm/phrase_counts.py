@@ -2,9 +2,11 @@
 
 Texts are folded from A-Z to a-z and cut at punctuation and line ends into pieces, and those at spaces
 and tabs into words. No phrase reaches beyond its piece. Each task adds up its own occurrences before
-the shuffle, so the commonest phrase weighs no more there than any other.
+the shuffle, so the commonest phrase weighs no more there than any other. A long text is counted in
+stretches, so the memory of a task does not grow with its words.
 """
 
+import re
 from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -22,6 +24,7 @@ from tenderline.sources.scratch import materialize
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 ENDS_PIECE = bytes(byte in PIECE_ENDS for byte in range(256))
 WORDS = alphabet(b" \t" + PIECE_ENDS, fold_case=True)
+IN_WORD = b"[^ \t%s]" % PIECE_ENDS
 
 COUNTING_SLICE_BYTES = 4 << 20
 BITS_PER_PHRASE = 16
@@ -47,15 +50,15 @@ class Words:
         piece_ends = np.flatnonzero(np.frombuffer(content.translate(ENDS_PIECE), bool))
         opens_piece = np.zeros(len(starts) + 1, bool)
         opens_piece[first_words] = opens_piece[np.searchsorted(starts, piece_ends)] = True
-        self._piece_of = np.cumsum(opens_piece)
+        self._piece_of = np.cumsum(opens_piece, dtype=np.int32)
         languages = batch["lang"].dictionary_encode()
         self._languages = languages.dictionary
         self._language_of = np.repeat(languages.indices.to_numpy(), np.diff(first_words))
 
     def phrase_starts(self, size: int) -> np.ndarray:
         """The words at which a phrase of `size` words begins."""
-        places = np.arange(len(self.numbers) - size + 1)
-        return places[self._piece_of[places] == self._piece_of[places + size - 1]]
+        last_pieces = self._piece_of[size - 1 : len(self.numbers)]
+        return np.flatnonzero(self._piece_of[: len(last_pieces)] == last_pieces)
 
     def hashes(self, starts: np.ndarray, size: int) -> np.ndarray:
         """A hash of each of the phrases at `starts`."""
@@ -108,7 +111,7 @@ class PhraseFilter:
 
 def count_words(texts: DataFrame, min_count: int) -> DataFrame:
     """The `count` of each word, as `phrase`, per `lang`. Those below `min_count` are pooled under null."""
-    counts = _counted(texts, lambda words: [(words.phrase_starts(1), 1)])
+    counts = _counted(texts, lambda words: [(words.phrase_starts(1), 1)], 1)
     frequent = F.when(F.col("count") >= min_count, F.col("phrase")).alias("phrase")
     return materialize(counts.groupBy("lang", frequent).agg(F.sum("count").alias("count")), "words")
 
@@ -122,7 +125,7 @@ def count_pairs(texts: DataFrame, frequent_words: PhraseFilter, min_count: int)
         starts = words.phrase_starts(2)
         yield starts[is_frequent[starts] & is_frequent[starts + 1]], 2
 
-    pairs = materialize(_counted(texts, choose).where(F.col("count") >= min_count), "pairs")
+    pairs = materialize(_counted(texts, choose, 2).where(F.col("count") >= min_count), "pairs")
     shared.destroy()
     return pairs
 
@@ -143,24 +146,53 @@ def count_extensions(
 
     def choose(words: Words) -> Iterator[tuple[np.ndarray, int]]:
         wanted, possible = shared.value
+        pairs, opens_frequent_pair = words.phrase_starts(2), np.zeros(len(words.numbers), bool)
+        opens_frequent_pair[pairs] = possible.has(words.hashes(pairs, 2))
         for size in sizes:
             starts = words.phrase_starts(size + 1)
             for place in range(size):
-                starts = starts[possible.has(words.hashes(starts + place, 2))]
+                starts = starts[opens_frequent_pair[starts + place]]
             heads, tails = (wanted.has(words.hashes(starts + skipped, size)) for skipped in (0, 1))
             yield starts[heads | tails], size + 1
 
-    extensions = materialize(_counted(texts, choose).where(F.col("count") >= min_count), "extensions")
+    counts = _counted(texts, choose, max(sizes) + 1)
+    extensions = materialize(counts.where(F.col("count") >= min_count), "extensions")
     shared.destroy()
     return extensions
 
 
-def _counted(texts: DataFrame, choose: Callable[[Words], Iterable[tuple[np.ndarray, int]]]) -> DataFrame:
+def stretches(batch: pa.RecordBatch, most_words: int, size: int) -> Iterator[tuple[pa.RecordBatch, int]]:
+    """Batches whose phrases of up to `most_words`, each taken with its sign, add up to those of `batch`.
+
+    Its last text is cut between words after every `size` bytes or so. A stretch runs on for the words that
+    complete its phrases, and what lies wholly in those is taken off again, since the next stretch has it too.
+    """
+    text = memoryview(batch["text"][-1].as_buffer())
+    if len(text) <= size:
+        yield batch, 1
+        return
+    if len(batch) > 1:
+        yield batch[:-1], 1
+    ending, start = re.compile(rb"%s*+((?:[ \t]++%s++){0,%d})" % (IN_WORD, IN_WORD, most_words - 1)), 0
+    while start < len(text):
+        cut, end = ending.match(text, start + size).span(1)
+        for first, sign in ((start, 1), (cut, -1)):
+            yield pa.record_batch({"lang": batch["lang"][-1:], "text": [str(text[first:end], "utf-8")]}), sign
+        start = cut
+
+
+def _counted(
+    texts: DataFrame, choose: Callable[[Words], Iterable[tuple[np.ndarray, int]]], most_words: int
+) -> DataFrame:
+    slice_bytes = COUNTING_SLICE_BYTES
+
     def tallies(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for words in map(Words, slices):
-            yield from (words.tally(starts, size) for starts, size in choose(words) if len(starts))
+        for stretch, sign in (each for batch in slices for each in stretches(batch, most_words, slice_bytes)):
+            words = Words(stretch)
+            counted = (words.tally(starts, size) for starts, size in choose(words) if len(starts))
+            yield from ((languages, phrases, sign * counts) for languages, phrases, counts in counted)
 
-    partial = map_partitions(texts, tallies, "lang string, phrase string, count bigint", COUNTING_SLICE_BYTES)
+    partial = map_partitions(texts, tallies, "lang string, phrase string, count bigint", slice_bytes)
     return partial.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
 
 

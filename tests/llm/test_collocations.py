@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 from functools import partial
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,6 +93,28 @@ def test_overfull_filters_and_salted_joins_change_nothing(cramped_spark, monkeyp
     assert mined(cramped_spark, rows, search) == plain_collocations(rows, search)
 
 
+def test_texts_that_are_counted_in_stretches_give_the_same_list(spark, monkeypatch):
+    monkeypatch.setattr(phrase_counts, "COUNTING_SLICE_BYTES", 300)
+    rows, search = [*corpus(3), ("la", "la " * 2000)], Search(top=30, min_count=4)
+    assert mined(spark, rows, search) == plain_collocations(rows, search)
+
+
+def test_stretches_add_up_to_their_text_wherever_they_are_cut():
+    def counts(text: str, words: int, size: int) -> Counter:
+        found, batch = Counter(), pa.record_batch({"lang": ["de", "en"], "text": ["a b c d", text]})
+        for stretch, sign in phrase_counts.stretches(batch, words, size):
+            own = phrase_counts.Words(stretch)
+            if len(starts := own.phrase_starts(words)):
+                for lang, phrase, count in zip(*own.tally(starts, words)):
+                    found[lang.as_py(), phrase.as_py()] += sign * count
+        return found
+
+    text = f"a b a b a b\t é🙂 漢字.c d,e{' ' * 30}f {'g' * 30} h i j\nk "
+    for words in (1, 2, 4):
+        whole = counts(text, words, 1000)
+        assert whole and all(counts(text, words, size) == whole for size in range(1, 40))
+
+
 def test_bounds_hold_for_all_descendants_and_spare_most_of_the_tree(spark):
     texts, search = table(spark, corpus(2)).where("lang = 'en'").select("lang", "text"), Search(5, 3)
     words = phrase_counts.count_words(texts, search.min_count).dropna()
