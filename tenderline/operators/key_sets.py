@@ -44,10 +44,12 @@ class KeySet:
         """Like `restrict`, for a table that is more or less sorted by `column`.
 
         Ids and texts are also given as a few ranges. Parquet skips the pages between those, which it
-        does neither for a long list nor for a join.
+        does neither for a long list nor for a join. `most_ranges` is for a table that is known to be
+        sorted. That packs so tightly that listed keys get their ranges even if it has few bytes.
         """
         found = self.restrict(rows, column)
-        if is_small(rows) or not self._spans:
+        is_worth_it = (most_ranges and self.is_listed) or not is_small(rows)
+        if not (is_worth_it and self._spans):
             return found
         ranges = (map(_literal, span) for span in self._ranges(most_ranges or MAX_RANGES))
         near = " OR ".join(f"`{column}` >= {low} AND `{column}` <= {high}" for low, high in ranges)

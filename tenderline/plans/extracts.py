@@ -79,7 +79,7 @@ def _latest(rows: DataFrame) -> DataFrame:
     return rows.withColumn("last_commit", last_commit).where("commit_no = last_commit").drop("last_commit")
 
 
-EVIDENCE = Table("evidence", "purchase_id", combine=_latest)
+EVIDENCE = Table("evidence", "purchase_id", combine=_latest, page_rows=200)
 STORED = Table("stored", "purchase_id", combine=_latest)
 
 

@@ -27,10 +27,11 @@ def narrowed_to(tables: Tables, chosen: DataFrame, needs: Collection[Need] = ALL
     """Tables that hold only the `chosen` rows of `purchase`, and give them the same evidence for `needs`.
 
     If those purchases depend on few enough activities, each table behind `needs` is cut down to them
-    before any shuffle. Otherwise the tables are aggregated whole, as in a full run.
+    before any shuffle. Otherwise, or if small tables do not repay a walk along the edges, they are
+    aggregated whole, as in a full run.
     """
     whole, read = tables.replace(purchase=chosen), tables_behind(tables, needs)
-    if all(is_small(tables[name]) for name in read):
+    if edges_down(needs) and all(is_small(tables[name]) for name in read):
         return whole
     chosen = materialize(chosen, "purchases")
     purchases = KeySet(chosen.select("purchase_id"))

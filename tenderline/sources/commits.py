@@ -33,17 +33,13 @@ from tenderline.sources.sinks import MERGE_EVERY, batch_name, check_name, merge_
 # How long a reader may take with one manifest.
 READER_PATIENCE = timedelta(days=1)
 
-# Short pages and dictionaries, so that finding a key reads little beside its own rows.
-CLUSTERED_OPTIONS = {
-    "parquet.page.row.count.limit": 1000,
-    "parquet.dictionary.page.size": 32 << 10,
-    "compression": "zstd",
-}
+# Short dictionaries, so that finding a key reads little beside its own pages.
+CLUSTERED_OPTIONS = {"parquet.dictionary.page.size": 32 << 10, "compression": "zstd"}
 CLUSTERED_RANGES = 256
 
 # A lookup jumps from page to page, so Spark's 64 KB of read-ahead would be wasted. A mounted file system
 # takes its buffer size only when it is opened anew.
-LOOKUP_OPTIONS = {"io.file.buffer.size": 2048, "fs.file.impl.disable.cache": True}
+LOOKUP_OPTIONS = {"io.file.buffer.size": 512, "fs.file.impl.disable.cache": True}
 KEY_RANGES_FILE = "_key-ranges.json"
 RANGED_TYPES = ("int", "bigint", "string")
 
@@ -59,6 +55,7 @@ class Table:
         combine: What a merge keeps, if later rows can replace earlier ones. Such a table is merged as soon
             as the later parts outweigh an earlier one, so it stays within twice its largest part.
         is_divided: Whether a part has a subfolder for each value of the key instead of being sorted by it.
+        page_rows: How many rows of a sorted part are read to find one. A wide table wants fewer.
     """
 
     name: str
@@ -67,6 +64,7 @@ class Table:
     is_clustered: bool = True
     combine: Callable[[DataFrame], DataFrame] | None = None
     is_divided: bool = False
+    page_rows: int = 1000
 
 
 @dataclass(frozen=True)
@@ -126,7 +124,7 @@ class Snapshot:
             rows = self.spark.read.schema(schema).options(**options).parquet(*paths)
         else:
             rows = self.spark.range(1).select(F.from_json(F.lit("{}"), schema).alias("row"))
-            rows = rows.select("row.*").where("false")
+            return rows.select("row.*").where("false")
         return rows if keys is None else keys.seek(rows, table.key, CLUSTERED_RANGES)
 
     def _paths(self, part: Part, keys: KeySet | None) -> list[str]:
@@ -288,7 +286,9 @@ def _manifest_file(number: int) -> str:
 def _writer(rows: DataFrame, table: Table) -> DataFrameWriter:
     if table.is_divided:
         return rows.hint("rebalance", table.key).write.partitionBy(table.key)
-    return _clustering_writer(rows, table.key) if table.is_clustered else rows.write
+    if table.is_clustered:
+        return _clustering_writer(rows, table.key).option("parquet.page.row.count.limit", table.page_rows)
+    return rows.write
 
 
 def _clustering_writer(rows: DataFrame, key: str) -> DataFrameWriter:
