@@ -17,6 +17,10 @@ MAX_BROADCAST_KEYS = 2_000_000
 MAX_RANGES = 96
 RANGE_CELLS = 10_000
 
+# Many keys leave most pages to be read, and each row of those is compared with the ranges. More ranges than
+# these make the scan's generated code too long for the JVM to compile, which slows all of its stage.
+MAX_JOINED_RANGES = 4
+
 
 class KeySet:
     """The distinct values of a single column, counted so that they can be used in the cheapest way.
@@ -45,13 +49,16 @@ class KeySet:
 
         Ids and texts are also given as a few ranges. Parquet skips the pages between those, which it
         does neither for a long list nor for a join. `most_ranges` is for a table that is known to be
-        sorted. That packs so tightly that listed keys get their ranges even if it has few bytes.
+        sorted. That packs so tightly that listed keys get their ranges even if it has few bytes. Keys that
+        are too many to list skip only their very widest gaps.
         """
         found = self.restrict(rows, column)
         is_worth_it = (most_ranges and self.is_listed) or not is_small(rows)
         if not (is_worth_it and self._spans):
             return found
-        ranges = (map(_literal, span) for span in self._ranges(most_ranges or MAX_RANGES))
+        most = most_ranges or MAX_RANGES
+        most = most if self.is_listed else min(most, MAX_JOINED_RANGES)
+        ranges = (map(_literal, span) for span in self._ranges(most))
         near = " OR ".join(f"`{column}` >= {low} AND `{column}` <= {high}" for low, high in ranges)
         return found.where(near)
 

@@ -36,3 +36,13 @@ def test_many_keys_reach_the_scan_as_a_few_ranges(cramped_spark, monkeypatch, ca
     assert sorted(own for (own,) in found.collect()) == wanted
     found.explain("formatted")
     assert "And(GreaterThanOrEqual(id,1000),LessThanOrEqual(id,1998))" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("count, ranges", [(400, 256), (2000, 4), (20_000, 4)])
+def test_rows_are_compared_with_many_ranges_only_for_few_keys(cramped_spark, capsys, count, ranges):
+    table = materialize(cramped_spark.range(100_000))
+    found = key_sets.KeySet(cramped_spark.range(0, 5 * count, 5)).seek(table, "id", most_ranges=256)
+    found.explain("formatted")
+    conditions = [line for line in capsys.readouterr().out.splitlines() if line.startswith("Condition")]
+    assert max(condition.count(">=") for condition in conditions) == ranges
+    assert sorted(own for (own,) in found.collect()) == list(range(0, 5 * count, 5))
