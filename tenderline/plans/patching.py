@@ -41,12 +41,17 @@ def regathered(
     structural = {name: rows for name, rows in differences.items() if name in STRUCTURE}
     others = {name: rows for name, rows in differences.items() if name not in STRUCTURE}
     rebuilt = KeySet(reached_by(tables, structural)) if structural else None
+    needs = affected_needs(others)
+    if rebuilt and not rebuilt.is_listed and edges_down(needs):
+        # So many whole rows take a pass over all tables. Patching requests would read the largest again.
+        ids = rebuilt.keys.union(reached_by(tables, others, edges_down(needs)))
+        return gather(narrowed(tables, KeySet(ids)), settings)
 
     def whole_rows() -> DataFrame | None:
         return gather(narrowed(tables, rebuilt), settings) if rebuilt and rebuilt.size else None
 
     def patched_rows() -> DataFrame | None:
-        if not (needs := affected_needs(others)):
+        if not needs:
             return None
         ids = reached_by(tables, others, edges_down(needs))
         reached = KeySet(rebuilt.exclude(ids, "purchase_id") if rebuilt else ids)
