@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tenderline.operators.key_sets import KeySet
 from tenderline.operators.relational import union_all
-from tenderline.operators.skew import is_small
+from tenderline.operators.skew import find_hot_keys, is_small
 from tenderline.sources.folders import Folder
 from tenderline.sources.schemas import ddl
 from tenderline.sources.sinks import MERGE_EVERY, batch_name, check_name, merge_start
@@ -43,6 +43,8 @@ LOOKUP_OPTIONS = {"io.file.buffer.size": 512, "fs.file.impl.disable.cache": True
 KEY_RANGES_FILE = "_key-ranges.json"
 RANGED_TYPES = ("int", "bigint", "string")
 
+Reduction = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -62,7 +64,7 @@ class Table:
     key: str
     columns: Mapping[str, str] | None = None
     is_clustered: bool = True
-    combine: Callable[[DataFrame], DataFrame] | None = None
+    combine: Reduction | None = None
     is_divided: bool = False
     page_rows: int = 1000
 
@@ -142,20 +144,34 @@ class Draft(Snapshot):
         self._written = written
 
     def add(
-        self, table: Table, rows: DataFrame, replacing: Sequence[Part] = (), commits: range | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        replacing: Sequence[Part] = (),
+        commits: range | None = None,
+        condense: Reduction | None = None,
     ) -> Part:
-        """Write `rows` as the newest part of `table`. By default they count as those of this commit."""
+        """Write `rows` as the newest part of `table`. By default they count as those of this commit.
+
+        Args:
+            condense: An aggregation to apply first, grouped by the key and any other columns. It shares the
+                shuffle that sorts the table, unless a hot key has to shrink before any shuffle.
+        """
+        is_sorted = table.is_clustered and not table.is_divided
+        is_ranged = bool(condense and is_sorted and not is_small(rows) and not find_hot_keys(rows, table.key))
+        if condense:
+            rows = condense(rows.repartitionByRange(table.key) if is_ranged else rows)
         if table.columns:
             rows = rows.select([F.col(name).cast(data_type) for name, data_type in table.columns.items()])
         else:
             self.manifest.schemas[table.name] = ddl(dict(rows.dtypes))
         folder = self._folder.reserve(f"{table.name}/{batch_name(self.manifest.number)}-")
         self._written.add(folder)
-        _writer(rows, table).parquet(f"{self._folder.path}/{folder}")
+        _writer(rows, table, is_ranged).parquet(f"{self._folder.path}/{folder}")
 
         first, last = (commits[0], commits[-1]) if commits else (self.manifest.commit_no,) * 2
         part = Part(folder, first, last, self._folder.size(folder), has_key_ranges=False)
-        is_sorted, key_type = table.is_clustered and not table.is_divided, dict(rows.dtypes)[table.key]
+        key_type = dict(rows.dtypes)[table.key]
         if is_sorted and key_type in RANGED_TYPES and not is_small(written := self.read(table, [part])):
             self._folder.create(f"{folder}/{KEY_RANGES_FILE}", _key_ranges(written, table.key))
             part = replace(part, has_key_ranges=True)
@@ -283,19 +299,19 @@ def _manifest_file(number: int) -> str:
     return f"manifests/{batch_name(number)}.json"
 
 
-def _writer(rows: DataFrame, table: Table) -> DataFrameWriter:
+def _writer(rows: DataFrame, table: Table, is_ranged: bool) -> DataFrameWriter:
     if table.is_divided:
         return rows.hint("rebalance", table.key).write.partitionBy(table.key)
-    if table.is_clustered:
-        return _clustering_writer(rows, table.key).option("parquet.page.row.count.limit", table.page_rows)
-    return rows.write
+    if not table.is_clustered:
+        return rows.write
+    ranges = rows if is_ranged else _in_ranges(rows, table.key)
+    writer = ranges.sortWithinPartitions(table.key, *rows.columns).write.options(**CLUSTERED_OPTIONS)
+    return writer.option("parquet.page.row.count.limit", table.page_rows)
 
 
-def _clustering_writer(rows: DataFrame, key: str) -> DataFrameWriter:
-    """It sorts by `key` across all files. The rows of a hot key are spread over several."""
-    order = key, F.xxhash64(*rows.columns)
-    ranges = rows.repartition(1) if is_small(rows) else rows.repartitionByRange(*order)
-    return ranges.sortWithinPartitions(key, *rows.columns).write.options(**CLUSTERED_OPTIONS)
+def _in_ranges(rows: DataFrame, key: str) -> DataFrame:
+    """Each task gets one range of `key`. The rows of a hot key are spread over several."""
+    return rows.repartition(1) if is_small(rows) else rows.repartitionByRange(key, F.xxhash64(*rows.columns))
 
 
 def _key_ranges(rows: DataFrame, key: str) -> bytes:

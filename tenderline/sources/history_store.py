@@ -242,7 +242,7 @@ class HistoryStore:
             return
         arrived = self._snapshot_of(draft, last).added(taken_in)
         if even_if_few or not is_small(arrived):
-            draft.add(CURRENT, current_rows(arrived), commits=range(taken_in + 1, last + 1))
+            draft.add(CURRENT, arrived, commits=range(taken_in + 1, last + 1), condense=current_rows)
             draft.merge(CURRENT, self._merge_every)
 
     def _snapshot_of(self, tables: Snapshot, commit_no: int) -> HistorySnapshot:

@@ -1,12 +1,81 @@
 """Large tables are not shuffled or gathered twice where once gives the same rows."""
 
-from tenderline import Tables
+from itertools import pairwise
+
+import pytest
+from pyspark.sql import functions as F
+
+from tenderline import HistoryStore, Tables
 from tenderline.operators import key_sets
 from tenderline.operators.changes import reached_by
+from tenderline.operators.history import current_rows
+from tenderline.operators.skew import ROWS_PER_TASK_SETTING
 from tenderline.plans import patching
 from tenderline.plans.evidence import gather
 from tenderline.queries.defaults import SETTINGS
+from tenderline.sources import commits
+from tenderline.sources.history_store import CURRENT
 from tenderline.sources.scratch import materialize
+from tests.support import assert_same
+
+
+@pytest.fixture(scope="module")
+def session(spark):
+    """A session in which a few kilobytes are a large table, and are written as several files."""
+    own = spark.newSession()
+    own.conf.set(ROWS_PER_TASK_SETTING, "100")
+    own.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return own
+
+
+@pytest.fixture
+def written(monkeypatch) -> dict:
+    """By table, the rows of the part that was written last."""
+    parts, writer = {}, commits._writer
+
+    def watched(rows, table, *others):
+        parts[table.name] = rows
+        return writer(rows, table, *others)
+
+    monkeypatch.setattr(commits, "_writer", watched)
+    return parts
+
+
+def shuffles(rows, capsys) -> list[str]:
+    rows.explain()
+    return [step.partition("partitioning")[0] for step in capsys.readouterr().out.split("Exchange ")[1:]]
+
+
+def versions(spark, purchases: int):
+    """A history with repeated and missing version numbers, and some rows without a card or a date type."""
+    rows = spark.range(6000).selectExpr(
+        "id AS history_id",
+        f"id % {purchases} AS purchase_id",
+        "int(nullif(id % 3, 0)) AS card_id",
+        "if(id % 7 = 0, NULL, 2) AS date_type",
+        "int(nullif(id % 11 DIV 4, 0)) AS version_no",
+        "date_from_unix_date(int(id)) AS estimated_date",
+        "string(NULL) AS card_url",
+        "int(NULL) AS indication",
+        "int(NULL) AS deviation_days",
+        "CAST(NULL AS timestamp_ntz) AS created_at",
+    )
+    return materialize(rows)
+
+
+@pytest.mark.parametrize("purchases, first_shuffle", [(500, "range"), (2, "hash")])
+def test_current_rows_are_picked_while_sorting_unless_a_purchase_is_hot(
+    session, tmp_path, written, capsys, purchases, first_shuffle
+):
+    history, store = versions(session, purchases), HistoryStore(session, tmp_path)
+    store.append("load", lambda _: history)
+    store.update_current()
+    assert shuffles(written["current"], capsys) == [first_shuffle]
+    kept = store.snapshot().tables.read(CURRENT)
+    assert_same(kept.toArrow(), current_rows(history).toArrow())
+    files = kept.groupBy("_metadata.file_name").agg(F.min("purchase_id"), F.max("purchase_id")).collect()
+    spans = sorted((low, high) for _, low, high in files)
+    assert len(spans) > 1 and all(earlier[1] <= later[0] for earlier, later in pairwise(spans))
 
 
 def test_widespread_corrections_gather_the_evidence_once(spark, messy_dir, monkeypatch):
