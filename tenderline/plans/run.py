@@ -37,7 +37,7 @@ ENTRY_FIELDS = {
 TRACE_FIELDS = dict.fromkeys(["anchor", "basis"], "struct<card_id:int,source:string>")
 
 # Where the date of an earlier card is taken from, best first.
-PRECEDENCE = ("pinned", "fact", "stored_fact", "forecast", "stored_forecast")
+PRECEDENCE = ("fact", "stored_fact", "forecast", "stored_forecast")
 
 
 @dataclass(frozen=True)
@@ -76,15 +76,7 @@ RuleFunction = Callable[["Run"], Statement]
 class Run:
     """What a rule can see beside the evidence: `today`, the cards before its own and the stored ones."""
 
-    def __init__(
-        self,
-        context: RunContext,
-        calendar: WorkCalendar,
-        earlier: Column,
-        stored_cards: set[int],
-        pin: Column | None = None,
-    ):
-        self._pin = pin
+    def __init__(self, context: RunContext, calendar: WorkCalendar, earlier: Column, stored_cards: set[int]):
         self.codes = context.codes
         self.calendar = calendar
         self.traced = context.traced
@@ -111,21 +103,13 @@ class Run:
     def estimate(self, card: Card) -> Estimate:
         """The date that later cards build on. Any fact, new or stored, beats any forecast."""
         self._stored_cards.add(card)
-        stored = stored_card(card)
-        days = {"stored_fact": stored.fact, "stored_forecast": stored.forecast}
-        if card in self._last_place:
-            entry = self._earlier[self._last_place[card]]
-            day = entry.estimated_date
-            days |= {"fact": F.when(entry.date_type == FACT, day), "forecast": day}
-        if self._pin is not None:
-            days["pinned"] = F.when(self._pin.card_id == card, self._pin.day)
-        sources = [name for name in PRECEDENCE if name in days]
+        days = known_days(card, self._earlier[self._last_place[card]] if card in self._last_place else None)
 
         def basis() -> Column:
-            source = F.coalesce(*(F.when(days[name].isNotNull(), name) for name in sources))
+            source = F.coalesce(*(F.when(day.isNotNull(), name) for name, day in days.items()))
             return F.struct(named(card_id=F.lit(card), source=source))
 
-        return Estimate(F.coalesce(*(days[name] for name in sources)), basis)
+        return Estimate(F.coalesce(*days.values()), basis)
 
     def has_any(self, cards: Collection[int]) -> Column:
         """Whether the history, or this run so far, has a row for one of `cards`."""
@@ -176,17 +160,24 @@ class Chain:
     stored_cards: frozenset[int]
 
 
-def chain(rules: Mapping[Card, RuleFunction], context: RunContext, pin: Column | None = None) -> Chain:
-    """String `rules` together in the order given.
+def known_days(card: Column | Card, entry: Column | None) -> dict[str, Column]:
+    """The dates that the history and a run's `entry`, if any, have for `card`, in order of `PRECEDENCE`."""
+    stored = stored_card(card)
+    days = {"stored_fact": stored.fact, "stored_forecast": stored.forecast}
+    if entry is not None:
+        day = entry.estimated_date
+        days |= {"fact": F.when(entry.date_type == FACT, day), "forecast": day}
+    return {name: days[name] for name in PRECEDENCE if name in days}
 
-    A `pin` is a struct of a `card_id` and the `day` that later cards are to take for it, whatever it has.
-    """
+
+def chain(rules: Mapping[Card, RuleFunction], context: RunContext) -> Chain:
+    """String `rules` together in the order given."""
     statements: dict[Card, Statement] = {}
     stored_cards: set[int] = set()
 
     def fold(calendar: WorkCalendar) -> Column:
         def add_card(earlier: Column, step: Column) -> Column:
-            run, written = Run(context, calendar, earlier, stored_cards, pin), []
+            run, written = Run(context, calendar, earlier, stored_cards), []
             for card, rule in rules.items():
                 statements[card] = rule(run)
                 written.append(run.add(card, statements[card]))

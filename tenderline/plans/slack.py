@@ -2,7 +2,8 @@
 
 The rules cannot be inverted, since they snap to weekly and half-monthly slots and take the latest of
 several cards. So they are run forwards, with one card pinned to a day, and that day is searched for.
-The search happens inside each purchase's row: no day is enumerated and nothing more is shuffled.
+The search happens inside each purchase's row: no day is enumerated and nothing more is shuffled. A trial
+starts from the dates of the ordinary run, and applies only the rules of the later cards that can still move.
 """
 
 from functools import lru_cache
@@ -11,19 +12,24 @@ from itertools import takewhile
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderline.functions.calendar import MAX_CALENDAR_DAYS
-from tenderline.functions.columns import constant_array, named, using
+from tenderline.functions.calendar import MAX_CALENDAR_DAYS, WorkCalendar
+from tenderline.functions.columns import constant_array, named, nth, null, using
+from tenderline.plans.estimates import Estimate, observed
 from tenderline.plans.rules import RULES
-from tenderline.plans.run import RunContext, chain
+from tenderline.plans.run import Run, RunContext, known_days
 from tenderline.plans.stored import stored_card
 from tenderline.plans.timeline import by_card, case_files, entries
 from tenderline.settings import Settings
 from tenderline.sources.tables import Tables
-from tenderline.vocabulary import COMMITTEE_CARDS, FORECAST, MARKER_CARDS, Card
+from tenderline.vocabulary import COMMITTEE_CARDS, FORECAST, MARKER_CARDS, SITTING_CARDS, Card
 
 NOTICE = Card.NOTICE_PUBLISHED
 EARLIER_CARDS = [card for card in takewhile(lambda card: card != NOTICE, Card) if card not in MARKER_CARDS]
 
+# A trial holds a date for each of these. The committees have no rule, and go first so that all can read them.
+RULED_CARDS = [card for card in (*EARLIER_CARDS, NOTICE) if card in RULES]
+TRIAL_CARDS = [*COMMITTEE_CARDS, *RULED_CARDS]
+
 # A later day never gives an earlier notice, except within so many working days of the calendar's end.
 # There the tender documents can run off it, and are then counted from an earlier card instead.
 UNORDERED_LAST_DAYS = 32
@@ -38,58 +44,129 @@ def slack(tables: Tables, settings: Settings) -> DataFrame:
     is judged alone, while the others follow their rules. `slack_days` counts the working days from the
     forecast to the latest date, and is negative if the forecast is already too late.
     """
-    calendar, card_id = tables.calendar, F.col("card_id")
+    ordinal, card_id = tables.calendar.ordinal, F.col("card_id")
     notice, own, stored = F.col("dates")[NOTICE], F.col("dates")[card_id], stored_card(card_id)
     forecast = F.when(card_id.isin(*COMMITTEE_CARDS), stored.forecast)
     forecast = forecast.when(own.date_type == FORECAST, own.estimated_date)
+    cards = constant_array(TRIAL_CARDS, "int")
+    latest_date = _latest_date(RunContext.of(tables, settings))
     return (
         case_files(tables, settings)
         .where("publishing_date IS NULL AND limit_date IS NOT NULL")
         .withColumn("dates", F.explode(F.array(by_card(entries(tables, settings)))))
         .where(notice.date_type == FORECAST)
-        .withColumn("card_id", F.explode(constant_array(EARLIER_CARDS, "int")))
-        .where(forecast.isNotNull() & stored.fact.isNull())
-        .withColumn("latest_date", F.explode(F.array(_latest_date(RunContext.of(tables, settings)))))
+        .select("*", F.inline(F.array(_starting_point(cards))))
+        .select("*", F.posexplode(cards).alias("place", "card_id"))
+        .where((card_id != NOTICE) & forecast.isNotNull() & stored.fact.isNull())
+        .withColumns({"forecast_date": forecast, "notice_date": notice.estimated_date})
+        .withColumn("latest_date", F.explode(F.array(latest_date)))
         .select(
             "purchase_id",
             "card_id",
-            forecast.alias("forecast_date"),
+            "forecast_date",
             "latest_date",
-            (calendar.ordinal(F.col("latest_date")) - calendar.ordinal(forecast)).alias("slack_days"),
-            notice.estimated_date.alias("notice_date"),
+            (ordinal(F.col("latest_date")) - ordinal(F.col("forecast_date"))).alias("slack_days"),
+            "notice_date",
             "limit_date",
         )
     )
 
 
+class _Trial(Run):
+    """A run in which the rules build on an array of the `days` of the `TRIAL_CARDS`, and write no links."""
+
+    def __init__(self, context: RunContext, calendar: WorkCalendar, days: Column):
+        super().__init__(context, calendar, F.array(), set())
+        self._days = days
+
+    def estimate(self, card: Card) -> Estimate:
+        return observed(self._days[TRIAL_CARDS.index(card)], "trial")
+
+    def link(self, code: Column | str, view: str = "") -> Column:
+        return null("string")
+
+
+def _starting_point(cards: Column) -> Column:
+    """The `days` that the ordinary run takes for `cards`, and the places of those that are `movable`.
+
+    Whether a card applies, and any fact but that of a sitting, follow from the evidence alone.
+    """
+
+    def place_if_movable(card: Column, place: Column) -> Column:
+        entry = F.col("dates")[card]
+        return F.when((entry.date_type == FORECAST) | entry.card_id.isin(*SITTING_CARDS), place)
+
+    days = F.transform(cards, lambda card: _day_taken(card, F.col("dates")[card]))
+    return F.struct(named(days=days, movable=F.array_compact(F.transform(cards, place_if_movable))))
+
+
 @lru_cache(maxsize=4)
 def _latest_date(context: RunContext) -> Column:
+    return context.calendar.shared_by(lambda calendar: _search(context, calendar))
+
+
+def _search(context: RunContext, calendar: WorkCalendar) -> Column:
     """Narrow down the ordinals of working days: `low` is in time or is today, and none above `high` is.
 
-    The highest is tried first, which settles every card that the notice does not wait for.
+    The ordinary run has already tried the forecast. If that is in time, the highest day is tried first, which
+    settles every card that the notice does not wait for. Else the lowest settles each that cannot save it.
     """
-    calendar, limit = context.calendar, F.col("limit_date")
-    rules = {card: RULES[card].state for card in (*EARLIER_CARDS, NOTICE) if card in RULES}
-    today = calendar.ordinal(F.col("today"))
+    limit, forecast = F.col("limit_date"), F.col("forecast_date")
+    today, due = calendar.ordinal(F.col("today")), calendar.ordinal(forecast)
     last = F.when(calendar.is_listed(limit), calendar.ordinal(limit)).otherwise(today)
+    is_on_course = F.col("notice_date") <= limit
+
+    def is_unordered(ordinal: Column) -> Column:
+        return calendar.workday(ordinal + UNORDERED_LAST_DAYS).isNull()
 
     def narrow(days: Column, step: Column) -> Column:
-        def tried(pin: Column) -> Column:
-            reached = F.try_element_at(chain(rules, context, pin).entries, F.lit(-1))
-            is_in_time = (reached.card_id == NOTICE) & (reached.estimated_date <= limit)
-            above, below = _between(pin.ordinal, days.high), _between(days.low, pin.ordinal - 1)
-            return F.when(is_in_time, above).otherwise(below)
-
-        is_unordered = calendar.workday(days.high + UNORDERED_LAST_DAYS).isNull()
-        middle = F.shiftright(days.low + days.high + 1, 1)
-        ordinal = F.when((step == 0) | is_unordered, days.high).otherwise(middle)
-        pin = F.struct(named(card_id=F.col("card_id"), day=calendar.workday(ordinal), ordinal=ordinal))
-        return F.when(days.low < days.high, using(pin, tried)).otherwise(days)
+        def tried(ordinal: Column) -> Column:
+            is_in_time = _notice_with(calendar.workday(ordinal), context, calendar) <= limit
+            return F.when(is_in_time, _between(ordinal, days.high)).otherwise(_between(days.low, ordinal - 1))
+
+        ordinal = (
+            F.when(is_unordered(days.high) | (step == 0) & is_on_course, days.high)
+            .when(step == 0, days.low + 1)
+            .otherwise(F.shiftright(days.low + days.high + 1, 1))
+        )
+        return F.when(days.low < days.high, using(ordinal, tried)).otherwise(days)
 
+    was_tried = (calendar.workday(due) == forecast) & (today < due) & (due <= last)
+    start = (
+        F.when(was_tried & is_on_course, _between(due, last))
+        .when(was_tried & ~is_unordered(last), _between(today, due - 1))
+        .otherwise(_between(today, last))
+    )
     steps = constant_array(range(1 + UNORDERED_LAST_DAYS + MAX_CALENDAR_DAYS.bit_length()), "int")
-    found = F.aggregate(steps, _between(today, last), narrow, lambda days: F.when(days.low > today, days.low))
+    found = F.aggregate(steps, start, narrow, lambda days: F.when(days.low > today, days.low))
     return calendar.workday(found)
 
 
+def _notice_with(pinned: Column, context: RunContext, calendar: WorkCalendar) -> Column:
+    """The notice's forecast if later cards take the day `pinned` for the row's own; null if one fails."""
+
+    def move(days: Column, place: Column) -> Column:
+        trial, card = _Trial(context, calendar, days), constant_array(TRIAL_CARDS, "int")[place]
+        written = [RULES[ruled].state(trial).entries(ruled, trial)[-1] for ruled in RULED_CARDS]
+
+        def moved(entry: Column) -> Column:
+            day = F.when(card == NOTICE, entry.estimated_date).otherwise(_day_taken(card, entry))
+            return F.when(entry.error.isNull(), _with_day(days, place, day))
+
+        is_reached = (place > F.col("place")) & days.isNotNull()
+        return F.when(is_reached, using(nth(place, written, len(COMMITTEE_CARDS)), moved)).otherwise(days)
+
+    start = _with_day(F.col("days"), F.col("place"), pinned)
+    return F.aggregate("movable", start, move, lambda days: days[TRIAL_CARDS.index(NOTICE)])
+
+
+def _day_taken(card: Column, entry: Column) -> Column:
+    return F.coalesce(*known_days(card, entry).values())
+
+
+def _with_day(days: Column, place: Column, day: Column) -> Column:
+    return F.concat(F.slice(days, 1, place), F.array(day), F.slice(days, place + 2, len(TRIAL_CARDS)))
+
+
 def _between(low: Column, high: Column) -> Column:
     return F.struct(named(low=low, high=high))

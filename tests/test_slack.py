@@ -118,3 +118,14 @@ def test_limits_near_the_end_of_the_calendar_where_later_can_be_in_time_again(sp
     ]
     tables = Tables.from_parquet(spark, folder := write_tables(tmp_path, rows))
     assert_same(slack(tables, SETTINGS).toArrow(), by_trying_every_day(tables, folder))
+
+
+def test_a_trial_does_not_repeat_the_whole_run(spark, messy_dir, capsys):
+    """Only the one ordinary run that the search starts from builds links."""
+
+    def links_built(rows) -> int:
+        rows.explain("formatted")
+        return capsys.readouterr().out.count(SETTINGS.link_prefix)
+
+    tables = Tables.from_parquet(spark, messy_dir)
+    assert 0 < links_built(slack(tables, SETTINGS)) == links_built(timeline(tables, SETTINGS))
