@@ -44,9 +44,13 @@ def _codes(activity: DataFrame) -> DataFrame:
     return activity.select("origin", fold("code").alias("code"), "activity_id").dropna()
 
 
-def _last_versions(history: DataFrame) -> DataFrame:
-    versions = history.where(has_milestone()).select("origin", *CURRENT_COLUMNS)
-    return pick_one(versions, ["origin", *SERIES], VERSION_ORDER)
+def _versions(history: DataFrame) -> DataFrame:
+    return history.where(has_milestone()).select("origin", *CURRENT_COLUMNS)
+
+
+def _last_versions(versions: DataFrame) -> DataFrame:
+    # A sort is fast only as far as its first column tells rows apart, and a file's rows share their origin.
+    return pick_one(versions, [*SERIES, "origin"], VERSION_ORDER).select(versions.columns)
 
 
 def _edges(relation: DataFrame) -> DataFrame:
@@ -68,7 +72,7 @@ COPIES = (
     Copy("request_reviewer", "request_id", lambda rows: rows.drop("user_id")),
     Copy("lot_export", "lot_entity_id"),
     Copy("user_account", "account", lambda rows: rows.withColumn("account", fold("account"))),
-    Copy("forecast_history", "purchase_id", _last_versions),
+    Copy("forecast_history", "purchase_id", _versions, _last_versions),
     Copy("card_state", "purchase_id"),
 )
 

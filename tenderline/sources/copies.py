@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tenderline.functions.columns import is_in, named, null
 from tenderline.operators.key_sets import MAX_LISTED_KEYS, KeySet
 from tenderline.operators.relational import differing_rows, union_all
-from tenderline.sources.commits import Draft, Snapshot, Table
+from tenderline.sources.commits import Draft, Reduction, Snapshot, Table
 from tenderline.sources.concurrency import map_concurrently
 from tenderline.sources.schemas import OPTIONAL_SCHEMAS, SCHEMAS
 from tenderline.sources.scratch import materialize
@@ -40,11 +40,15 @@ Difference = Callable[[], DataFrame]
 
 @dataclass(frozen=True)
 class Copy:
-    """The input table `source`, sorted by `key`. `reduce` may drop what is never used, but not `origin`."""
+    """The input table `source`, sorted by `key`. `reduce` may drop what is never used, but not `origin`.
+
+    `condense` may then merge rows of the same `key` and `origin`, as `Draft.add` describes.
+    """
 
     source: str
     key: str
-    reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    reduce: Reduction = lambda rows: rows
+    condense: Reduction | None = None
 
     @property
     def table(self) -> Table:
@@ -162,7 +166,7 @@ def _take_in(draft: Draft, copy: Copy, arrivals: DataFrame, gone: KeySet, kept:
         draft.drop(table)
         if kept:
             draft.add(table, gone.exclude(before, "origin"))
-    gained = draft.read(table, [draft.add(table, arrivals)]).drop("origin")
+    gained = draft.read(table, [draft.add(table, arrivals, condense=copy.condense)]).drop("origin")
     draft.merge(table)
     lost = gone.restrict(before, "origin").drop("origin")
     return lambda: materialize(differing_rows(lost, gained), "differences") if gone.size else gained

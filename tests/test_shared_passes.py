@@ -12,8 +12,10 @@ from tenderline.operators.history import current_rows
 from tenderline.operators.skew import ROWS_PER_TASK_SETTING
 from tenderline.plans import patching
 from tenderline.plans.evidence import gather
+from tenderline.plans.extracts import COPIES
 from tenderline.queries.defaults import SETTINGS
 from tenderline.sources import commits
+from tenderline.sources.copies import follow
 from tenderline.sources.history_store import CURRENT
 from tenderline.sources.scratch import materialize
 from tests.support import assert_same
@@ -93,3 +95,12 @@ def test_widespread_corrections_gather_the_evidence_once(spark, messy_dir, monke
     found = patching.regathered(tables, SETTINGS, differences, lambda ids: ids.seek(evidence, "purchase_id"))
     assert len(gathered) == 1
     assert found.toArrow().sort_by("purchase_id").to_pylist() == expected.sort_by("purchase_id").to_pylist()
+
+
+def test_the_history_is_copied_in_one_shuffle(session, messy_dir, tmp_path, written, capsys):
+    tables = Tables.from_parquet(session, messy_dir).replace(forecast_history=versions(session, 500))
+    (copy,) = (copy for copy in COPIES if copy.source == "forecast_history")
+    with commits.CommitLog(session, str(tmp_path)).commit() as draft:
+        follow(draft, tables, [copy])
+    assert shuffles(written[copy.table.name], capsys) == ["range"]
+    assert_same(copy.read(draft).drop("origin").toArrow(), current_rows(tables.forecast_history).toArrow())
