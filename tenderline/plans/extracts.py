@@ -191,7 +191,7 @@ def _update_evidence(
 
 def _update_stored(draft: Draft, tables: Tables, difference: Difference) -> None:
     if not draft.parts(STORED):
-        _replace(draft, STORED, current_rows(tables.forecast_history))
+        draft.add(STORED, tables.forecast_history, condense=lambda rows: _stamped(current_rows(rows), draft))
     elif (purchases := KeySet(difference().select("purchase_id"))).size:
         versions = tables.find("forecast_history", "purchase_id", purchases)
         _replace(draft, STORED, current_rows(versions), purchases.keys.toDF("purchase_id"))
@@ -199,8 +199,12 @@ def _update_stored(draft: Draft, tables: Tables, difference: Difference) -> None
 
 def _replace(draft: Draft, table: Table, rows: DataFrame, cleared: DataFrame | None = None) -> None:
     """Let `rows` replace all earlier ones of their purchases, and of those `cleared`, which may get none."""
+    draft.add(table, _stamped(rows, draft, cleared))
+    draft.merge(table)
+
+
+def _stamped(rows: DataFrame, draft: Draft, cleared: DataFrame | None = None) -> DataFrame:
     rows = rows.withColumn("is_row", F.lit(True))
     if cleared is not None:
         rows = rows.unionByName(cleared.select("purchase_id"), allowMissingColumns=True)
-    draft.add(table, rows.withColumn("commit_no", F.lit(draft.manifest.commit_no)))
-    draft.merge(table)
+    return rows.withColumn("commit_no", F.lit(draft.manifest.commit_no))

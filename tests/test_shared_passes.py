@@ -12,7 +12,7 @@ from tenderline.operators.history import current_rows
 from tenderline.operators.skew import ROWS_PER_TASK_SETTING
 from tenderline.plans import patching
 from tenderline.plans.evidence import gather
-from tenderline.plans.extracts import COPIES
+from tenderline.plans.extracts import COPIES, Extracts
 from tenderline.queries.defaults import SETTINGS
 from tenderline.sources import commits
 from tenderline.sources.copies import follow
@@ -104,3 +104,10 @@ def test_the_history_is_copied_in_one_shuffle(session, messy_dir, tmp_path, writ
         follow(draft, tables, [copy])
     assert shuffles(written[copy.table.name], capsys) == ["range"]
     assert_same(copy.read(draft).drop("origin").toArrow(), current_rows(tables.forecast_history).toArrow())
+
+
+def test_the_first_stored_rows_take_one_shuffle(session, messy_dir, tmp_path, written, capsys):
+    tables = Tables.from_parquet(session, messy_dir).replace(forecast_history=versions(session, 500))
+    extracted = Extracts(session, str(tmp_path)).catch_up(tables, SETTINGS)
+    assert shuffles(written["stored"], capsys) == ["range"]
+    assert_same(extracted.stored().toArrow(), current_rows(tables.forecast_history).toArrow())
