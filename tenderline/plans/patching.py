@@ -14,7 +14,7 @@ from tenderline.operators.events import Event
 from tenderline.operators.key_sets import KeySet
 from tenderline.operators.relational import union_all
 from tenderline.plans.evidence import FED_BY, Need, edges_down, gather
-from tenderline.plans.narrowing import narrowed, narrowed_to
+from tenderline.plans.narrowing import MAX_NARROWED_SHARE, narrowed, narrowed_to
 from tenderline.settings import Settings
 from tenderline.sources.concurrency import together
 from tenderline.sources.schemas import SCHEMAS
@@ -41,21 +41,19 @@ def regathered(
     structural = {name: rows for name, rows in differences.items() if name in STRUCTURE}
     others = {name: rows for name, rows in differences.items() if name not in STRUCTURE}
     rebuilt = KeySet(reached_by(tables, structural)) if structural else None
-    needs = affected_needs(others)
-    if rebuilt and not rebuilt.is_listed and edges_down(needs):
-        # So many whole rows take a pass over all tables. Patching requests would read the largest again.
-        ids = rebuilt.keys.union(reached_by(tables, others, edges_down(needs)))
-        return gather(narrowed(tables, KeySet(ids)), settings)
+    needs, reached = affected_needs(others), None
+    if needs:
+        ids = reached_by(tables, others, edges_down(needs))
+        reached = KeySet(rebuilt.exclude(ids, "purchase_id") if rebuilt else ids)
+    if rebuilt and not rebuilt.is_listed and edges_down(needs) and _are_most_purchases(tables, reached):
+        # Such a patch would aggregate the largest tables whole, and the whole rows would read them again.
+        return gather(narrowed(tables, KeySet(rebuilt.keys.union(reached.keys))), settings)
 
     def whole_rows() -> DataFrame | None:
         return gather(narrowed(tables, rebuilt), settings) if rebuilt and rebuilt.size else None
 
     def patched_rows() -> DataFrame | None:
-        if not needs:
-            return None
-        ids = reached_by(tables, others, edges_down(needs))
-        reached = KeySet(rebuilt.exclude(ids, "purchase_id") if rebuilt else ids)
-        return _patched(tables, settings, earlier(reached), needs) if reached.size else None
+        return _patched(tables, settings, earlier(reached), needs) if reached and reached.size else None
 
     found = [rows for rows in together(tables.spark, whole_rows, patched_rows) if rows is not None]
     return union_all(found) if found else None
@@ -74,6 +72,11 @@ def affected_needs(differences: Mapping[str, DataFrame]) -> set[Need]:
     return {need for name, rows in differences.items() for need in fed_by(name, rows)}
 
 
+def _are_most_purchases(tables: Tables, ids: KeySet) -> bool:
+    purchases = KeySet(tables.find("purchase", "purchase_id", ids).select("purchase_id"))
+    return not purchases.is_listed and purchases.size > MAX_NARROWED_SHARE * tables.purchase.count()
+
+
 def _patched(tables: Tables, settings: Settings, earlier: DataFrame, needs: set[Need]) -> DataFrame:
     earlier = materialize(earlier, "evidence")
     fresh = gather(narrowed_to(tables, earlier.select(*SCHEMAS["purchase"]), needs), settings, needs)

@@ -91,6 +91,7 @@ def test_widespread_corrections_gather_the_evidence_once(spark, messy_dir, monke
     assert 2 < differences["purchase"].count() < expected.num_rows < evidence.count()
 
     monkeypatch.setattr(key_sets, "MAX_LISTED_KEYS", 2)
+    monkeypatch.setattr(patching, "MAX_NARROWED_SHARE", 0)
     monkeypatch.setattr(patching, "gather", lambda *given: gathered.append(given) or gather(*given))
     found = patching.regathered(tables, SETTINGS, differences, lambda ids: ids.seek(evidence, "purchase_id"))
     assert len(gathered) == 1
