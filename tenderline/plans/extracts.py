@@ -36,8 +36,8 @@ def _last_events(log: DataFrame) -> DataFrame:
     return possible_events(log).groupBy("origin", *EVENT_COLUMNS).agg(F.max("logged_at").alias("logged_at"))
 
 
-def _authors(log: DataFrame) -> DataFrame:
-    return approvals(log).select("origin", "account", "activity_id").distinct()
+def _authors(events: DataFrame) -> DataFrame:
+    return approvals(events).select("origin", "account", "activity_id").distinct()
 
 
 def _codes(activity: DataFrame) -> DataFrame:
@@ -57,6 +57,8 @@ def _edges(relation: DataFrame) -> DataFrame:
     return relation.dropna().distinct()
 
 
+LOGGED_EVENTS = Copy("activity_log", "activity_id", _last_events)
+
 # The first copy of a table holds all that the rules read of it. Further ones only lead back to ids.
 COPIES = (
     Copy("purchase", "purchase_id"),
@@ -66,8 +68,8 @@ COPIES = (
     Copy("activity_relation", "parent_id", _edges),
     Copy("activity_relation", "child_id", _edges),
     Copy("activity_record", "activity_id", lambda rows: rows.where("is_last")),
-    Copy("activity_log", "activity_id", _last_events),
-    Copy("activity_log", "account", _authors),
+    LOGGED_EVENTS,
+    Copy("activity_log", "account", _authors, made_from=LOGGED_EVENTS),
     Copy("financial_value", "activity_id"),
     Copy("request_reviewer", "request_id", lambda rows: rows.drop("user_id")),
     Copy("lot_export", "lot_entity_id"),

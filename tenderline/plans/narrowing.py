@@ -18,9 +18,9 @@ from tenderline.sources.tables import Tables
 MAX_NARROWED_SHARE = 0.5
 
 
-def narrowed(tables: Tables, purchase_ids: KeySet) -> Tables:
-    """Tables that hold only the purchases in `purchase_ids` and give them the same evidence."""
-    return narrowed_to(tables, tables.find("purchase", "purchase_id", purchase_ids))
+def narrowed(tables: Tables, purchase_ids: KeySet, needs: Collection[Need] = ALL_NEEDS) -> Tables:
+    """Tables that hold only the purchases in `purchase_ids` and give them the same evidence for `needs`."""
+    return narrowed_to(tables, tables.find("purchase", "purchase_id", purchase_ids), needs)
 
 
 def narrowed_to(tables: Tables, chosen: DataFrame, needs: Collection[Need] = ALL_NEEDS) -> Tables:

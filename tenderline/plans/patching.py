@@ -13,7 +13,7 @@ from tenderline.operators.changes import reached_by
 from tenderline.operators.events import Event
 from tenderline.operators.key_sets import KeySet
 from tenderline.operators.relational import union_all
-from tenderline.plans.evidence import FED_BY, Need, edges_down, gather
+from tenderline.plans.evidence import FED_BY, Need, Source, edges_down, gather
 from tenderline.plans.narrowing import MAX_NARROWED_SHARE, narrowed, narrowed_to
 from tenderline.settings import Settings
 from tenderline.sources.concurrency import together
@@ -40,8 +40,18 @@ def regathered(
     """
     structural = {name: rows for name, rows in differences.items() if name in STRUCTURE}
     others = {name: rows for name, rows in differences.items() if name not in STRUCTURE}
+    needs = affected_needs(others)
+    if structural.keys() == {"purchase"}:
+        touched = KeySet(reached_by(tables, differences, edges_down(needs)))
+        if not touched.size:
+            return None
+        if _are_known_once(tables, touched, known := earlier(touched)):
+            # Beside its own columns, an edit of a purchase can change only which lots belong to it.
+            needs.add(Source.LOTS)
+            return _overlaid(known, gather(narrowed(tables, touched, needs), settings, needs))
+
     rebuilt = KeySet(reached_by(tables, structural)) if structural else None
-    needs, reached = affected_needs(others), None
+    reached = None
     if needs:
         ids = reached_by(tables, others, edges_down(needs))
         reached = KeySet(rebuilt.exclude(ids, "purchase_id") if rebuilt else ids)
@@ -77,8 +87,18 @@ def _are_most_purchases(tables: Tables, ids: KeySet) -> bool:
     return not purchases.is_listed and purchases.size > MAX_NARROWED_SHARE * tables.purchase.count()
 
 
+def _are_known_once(tables: Tables, ids: KeySet, evidence: DataFrame) -> bool:
+    """Whether each purchase among `ids` has exactly one row of `evidence` to be patched."""
+    single = evidence.groupBy("purchase_id").count().where("count = 1")
+    return tables.find("purchase", "purchase_id", ids).join(single, "purchase_id", "left_anti").isEmpty()
+
+
 def _patched(tables: Tables, settings: Settings, earlier: DataFrame, needs: set[Need]) -> DataFrame:
     earlier = materialize(earlier, "evidence")
     fresh = gather(narrowed_to(tables, earlier.select(*SCHEMAS["purchase"]), needs), settings, needs)
+    return _overlaid(earlier, fresh)
+
+
+def _overlaid(earlier: DataFrame, fresh: DataFrame) -> DataFrame:
     unchanged = earlier.drop(*fresh.drop("purchase_id").columns)
     return fresh.join(unchanged, "purchase_id").select(earlier.columns)

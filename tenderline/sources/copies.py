@@ -42,13 +42,15 @@ Difference = Callable[[], DataFrame]
 class Copy:
     """The input table `source`, sorted by `key`. `reduce` may drop what is never used, but not `origin`.
 
-    `condense` may then merge rows of the same `key` and `origin`, as `Draft.add` describes.
+    `condense` may then merge rows of the same `key` and `origin`, as `Draft.add` describes. A copy that is
+    `made_from` another reduces the rows which that one takes in, and does not open the files again.
     """
 
     source: str
     key: str
     reduce: Reduction = lambda rows: rows
     condense: Reduction | None = None
+    made_from: "Copy | None" = None
 
     @property
     def table(self) -> Table:
@@ -92,7 +94,8 @@ def follow(draft: Draft, tables: Tables, copies: Collection[Copy]) -> dict[str,
     if not changes:
         return {}
     files = draft.read(FILES, [draft.add(FILES, files, replacing=draft.parts(FILES))])
-    opened, behind = tables.reopened(), [copy for copy in copies if copy.source in changes]
+    opened = tables.reopened()
+    behind = [copy for copy in copies if copy.source in changes and not copy.made_from]
     touched = files.where(F.col("standing") != KEPT).take(MAX_LISTED_KEYS + 1)
 
     def origins(source: str, standing: str) -> KeySet:
@@ -101,9 +104,12 @@ def follow(draft: Draft, tables: Tables, copies: Collection[Copy]) -> dict[str,
         return KeySet(own, listed if len(touched) <= MAX_LISTED_KEYS else None)
 
     def catch_up(copy: Copy) -> Difference:
-        change = changes[copy.source]
+        change, gone = changes[copy.source], origins(copy.source, GONE)
         arrivals = copy.reduce(_new_rows(draft, opened, change, origins(copy.source, NEW)))
-        return _take_in(draft, copy, arrivals, origins(copy.source, GONE), change.kept)
+        taken_in, difference = _take_in(draft, copy, arrivals, gone, change.kept)
+        for further in (other for other in copies if other.made_from == copy):
+            _take_in(draft, further, further.reduce(taken_in), gone, change.kept)
+        return difference
 
     differences = map_concurrently(draft.spark, catch_up, behind)
     read = files.where(F.col("source").isin(*changes) & (F.col("standing") != GONE))
@@ -156,7 +162,10 @@ def _new_rows(draft: Draft, tables: Tables, change: Change, new: KeySet) -> Data
     return new.restrict(rows.select(*columns, _origin(file_id, draft).alias("origin")), "origin")
 
 
-def _take_in(draft: Draft, copy: Copy, arrivals: DataFrame, gone: KeySet, kept: int) -> Difference:
+def _take_in(
+    draft: Draft, copy: Copy, arrivals: DataFrame, gone: KeySet, kept: int
+) -> tuple[DataFrame, Difference]:
+    """Returns the `arrivals` as they have been written, and how the copy differs from what it was."""
     table, notes = copy.table, draft.manifest.notes
     before = copy.read(draft) if draft.parts(table) else arrivals.where("false")
     retracted = notes.pop(table.name, [])
@@ -166,10 +175,10 @@ def _take_in(draft: Draft, copy: Copy, arrivals: DataFrame, gone: KeySet, kept:
         draft.drop(table)
         if kept:
             draft.add(table, gone.exclude(before, "origin"))
-    gained = draft.read(table, [draft.add(table, arrivals, condense=copy.condense)]).drop("origin")
+    taken_in = draft.read(table, [draft.add(table, arrivals, condense=copy.condense)])
     draft.merge(table)
-    lost = gone.restrict(before, "origin").drop("origin")
-    return lambda: materialize(differing_rows(lost, gained), "differences") if gone.size else gained
+    lost, gained = gone.restrict(before, "origin").drop("origin"), taken_in.drop("origin")
+    return taken_in, lambda: materialize(differing_rows(lost, gained), "differences") if gone.size else gained
 
 
 def _file_id() -> Column:

@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderline.sources.schemas import EXAMINATION, SCHEMAS, TIMESTAMP
@@ -52,6 +53,18 @@ def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def counting(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same `rows`, and a count of how many of them all jobs have read."""
+    rows_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema), rows_read
+
+
 def write_tables(folder: Path, rows: Mapping[str, list[dict]], files: int = 1) -> str:
     """Write all input tables to `folder`. Those that `rows` does not name are empty."""
     for name in SCHEMAS:
