@@ -57,6 +57,7 @@ def _edges(relation: DataFrame) -> DataFrame:
     return relation.dropna().distinct()
 
 
+EDGES = Copy("activity_relation", "parent_id", _edges)
 LOGGED_EVENTS = Copy("activity_log", "activity_id", _last_events)
 
 # The first copy of a table holds all that the rules read of it. Further ones only lead back to ids.
@@ -65,8 +66,8 @@ COPIES = (
     Copy("purchase", "lot_entity_id", lambda rows: rows.select("origin", "lot_entity_id", "purchase_id")),
     Copy("activity", "activity_id"),
     Copy("activity", "code", _codes),
-    Copy("activity_relation", "parent_id", _edges),
-    Copy("activity_relation", "child_id", _edges),
+    EDGES,
+    Copy("activity_relation", "child_id", made_from=EDGES),
     Copy("activity_record", "activity_id", lambda rows: rows.where("is_last")),
     LOGGED_EVENTS,
     Copy("activity_log", "account", _authors, made_from=LOGGED_EVENTS),

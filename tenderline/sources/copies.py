@@ -27,7 +27,7 @@ from tenderline.sources.tables import InputError, Tables
 FILES = Table(
     "files",
     "file_id",
-    {"source": "string", "file_id": "bigint", "origin": "bigint", "standing": "string"},
+    {"source": "string", "file_id": "bigint", "origin": "bigint", "standing": "string", "modified": "bigint"},
     is_clustered=False,
 )
 NEW, KEPT, GONE = "new", "kept", "gone"
@@ -90,10 +90,13 @@ def follow(draft: Draft, tables: Tables, copies: Collection[Copy]) -> dict[str,
     sources = list(dict.fromkeys(copy.source for copy in copies))
     files = _compared_files(draft, tables, sources)
     uncopied = {copy.source: Change(copy.source) for copy in copies if not draft.parts(copy.table)}
-    changes = uncopied | {change.source: change for change in _changes(files)}
-    if not changes:
+    # Where there is sure to be a change, the files are compared only once, as their list is written.
+    must_change = bool(uncopied) or not all(map(tables.location, sources))
+    found = [] if must_change else _changes(files)
+    if not (must_change or found):
         return {}
     files = draft.read(FILES, [draft.add(FILES, files, replacing=draft.parts(FILES))])
+    changes = uncopied | {change.source: change for change in found or _changes(files)}
     opened = tables.reopened()
     behind = [copy for copy in copies if copy.source in changes and not copy.made_from]
     touched = files.where(F.col("standing") != KEPT).take(MAX_LISTED_KEYS + 1)
@@ -141,7 +144,7 @@ def _compared_files(snapshot: Snapshot, tables: Tables, sources: Collection[str]
     listed = _listed(snapshot, tables, sources).withColumn("is_there", F.lit(True))
     standing = F.when(F.isnull("is_there"), GONE).when(F.isnull("origin"), NEW).otherwise(KEPT)
     described = {"standing": standing, "origin": F.coalesce("origin", _origin(F.col("file_id"), snapshot))}
-    return listed.join(seen, ["source", "file_id"], "full").withColumns(described)
+    return listed.join(seen.drop("modified"), ["source", "file_id"], "full").withColumns(described)
 
 
 def _changes(files: DataFrame) -> list[Change]:

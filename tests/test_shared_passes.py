@@ -14,7 +14,7 @@ from tenderline.plans import patching
 from tenderline.plans.evidence import gather
 from tenderline.plans.extracts import COPIES, Extracts
 from tenderline.queries.defaults import SETTINGS
-from tenderline.sources import commits
+from tenderline.sources import commits, copies
 from tenderline.sources.copies import follow
 from tenderline.sources.history_store import CURRENT
 from tenderline.sources.scratch import materialize
@@ -112,3 +112,27 @@ def test_the_first_stored_rows_take_one_shuffle(session, messy_dir, tmp_path, wr
     extracted = Extracts(session, str(tmp_path)).catch_up(tables, SETTINGS)
     assert shuffles(written["stored"], capsys) == ["range"]
     assert_same(extracted.stored().toArrow(), current_rows(tables.forecast_history).toArrow())
+
+
+def test_files_are_compared_once_where_a_change_is_certain(spark, messy_dir, tmp_path, monkeypatch):
+    counted, changes = [], copies._changes
+    monkeypatch.setattr(copies, "_changes", lambda files: counted.append(files) or changes(files))
+    tables, log = Tables.from_parquet(spark, messy_dir), commits.CommitLog(spark, str(tmp_path))
+    followed = [copy for copy in COPIES if copy.source in ("financial_value", "lot_export")]
+    for given in (tables, tables.replace(financial_value=tables.financial_value.limit(0))):
+        with log.commit() as draft:
+            differences = follow(draft, given, followed)
+        assert set(counted[-1].inputFiles()) == set(draft.read(copies.FILES).inputFiles())
+    assert list(differences) == ["financial_value"]
+    assert_same(differences["financial_value"]().toArrow(), tables.financial_value.distinct().toArrow())
+
+
+def test_repeated_and_null_edges_are_dropped_once(session, messy_dir, tmp_path, written, capsys):
+    edges = session.sql("VALUES (1L, 2L), (1, 2), (1, NULL), (NULL, 2), (2, 2)").toDF("parent_id", "child_id")
+    tables = Tables.from_parquet(session, messy_dir).replace(activity_relation=edges)
+    followed = [copy for copy in COPIES if copy.source == "activity_relation"]
+    with commits.CommitLog(session, str(tmp_path)).commit() as draft:
+        follow(draft, tables, followed)
+    assert shuffles(written["activity_relation-by-child_id"], capsys) == [], "only the writer may shuffle"
+    for copy in followed:
+        assert sorted(copy.read(draft).drop("origin").collect()) == [(1, 2), (2, 2)]
