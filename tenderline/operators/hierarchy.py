@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderline.functions.text import fold, matches
@@ -47,18 +47,24 @@ class Hierarchy:
         return self._edges.withColumnsRenamed({"parent_id": parent, "child_id": child})
 
 
-def typed_edges(relation: DataFrame, activity: DataFrame) -> DataFrame:
+def typed_edges(relation: DataFrame, activity: DataFrame, *carried: str) -> DataFrame:
     """The edges that the rules follow, with the kinds of both ends, from one scan of `relation`.
 
     They lead from a schedule, with its `schedule_end`; to a request or a stage; or from a stage to an
     execution checkpoint, with its dates. The kind of any other end is null. Both joins read their sides
     straight from a shuffle, so adaptive execution splits their hot keys without another scan to find them.
+
+    Further columns of `activity` can be `carried` for both ends, as `parent_<name>` and `child_<name>`.
     """
+
+    def of_end(end: str) -> list[Column]:
+        return [fold("kind").alias(f"{end}_kind"), *(F.col(name).alias(f"{end}_{name}") for name in carried)]
+
     is_followed = matches("kind", "request", "stage") | (F.col("template_code") == CHECKPOINT_TEMPLATE)
     children = of_kind(activity, "request", "stage", "checkpoint").where(is_followed)
-    children = children.select("activity_id", fold("kind").alias("child_kind"), "plan_date", "fact_date")
+    children = children.select("activity_id", *of_end("child"), "plan_date", "fact_date")
     parents = of_kind(activity, "schedule", "stage")
-    parents = parents.select("activity_id", fold("kind").alias("parent_kind"), "schedule_end")
+    parents = parents.select("activity_id", *of_end("parent"), "schedule_end")
     return (
         relation.where("parent_id IS NOT NULL AND child_id IS NOT NULL")
         .join(children.withColumnRenamed("activity_id", "child_id"), "child_id", "left")

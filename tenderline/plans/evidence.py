@@ -90,11 +90,13 @@ def edges_down(needs: Collection[Need]) -> int:
     return 1 if any(isinstance(need, Request) for need in needs) else 0
 
 
-def gather(tables: Tables, settings: Settings, needs: Collection[Need] = ALL_NEEDS) -> DataFrame:
+def gather(
+    tables: Tables, settings: Settings, needs: Collection[Need] = ALL_NEEDS, edges: DataFrame | None = None
+) -> DataFrame:
     """Every purchase with the evidence in `needs`. Tables that are not needed are not opened.
 
     Checkpoints lie several edges away. If they are needed, the edges are typed and written once, and
-    schedules and requests are found in that table too.
+    schedules and requests are found in that table too. Runs that share their `typed_edges` pass `edges`.
     """
     own_events = {need for need in needs if isinstance(need, Event)}
     kinds = {need for need in needs if isinstance(need, Request)}
@@ -104,7 +106,7 @@ def gather(tables: Tables, settings: Settings, needs: Collection[Need] = ALL_NEE
     digest, edges = together(
         tables.spark,
         lambda: event_digest(tables, settings, events) if events else None,
-        lambda: _shared_edges(tables) if Source.CHECKPOINTS in needs else None,
+        lambda: _shared_edges(tables) if edges is None and Source.CHECKPOINTS in needs else edges,
     )
 
     summaries = [] if edges is None else [execution_dates(edges)]

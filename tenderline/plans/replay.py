@@ -4,24 +4,27 @@ Only what carries a date can be rewound. A purchase's type, method and plans, th
 activities, review deadlines, and users' rights stay as they are now.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderline import vocabulary as v
-from tenderline.functions.columns import holds, named
+from tenderline.functions.columns import first_match, holds, named, null
 from tenderline.functions.dates import wall_clock
-from tenderline.functions.log import enters, is_state_change, sets_flag
+from tenderline.functions.log import enters, sets_flag
 from tenderline.functions.text import matches
+from tenderline.operators.events import EVENT_COLUMNS, possible_events
+from tenderline.operators.hierarchy import typed_edges
+from tenderline.operators.history import SERIES, VERSION_ORDER
 from tenderline.plans.evidence import gather
 from tenderline.plans.run import ENTRY_FIELDS
 from tenderline.plans.timeline import timeline
 from tenderline.settings import Settings
-from tenderline.sources.concurrency import map_concurrently
-from tenderline.sources.scratch import materialize, scratch_scope
+from tenderline.sources.concurrency import together
+from tenderline.sources.scratch import materialize, materialize_by, scratch_scope
 from tenderline.sources.sinks import AppendTable
 from tenderline.sources.tables import Tables
 
@@ -57,23 +60,26 @@ def replay(tables: Tables, settings: Settings, days: Iterable[date], path: str)
     days = sorted(set(days))
     if missing := [day for day in days if not replays.has(day.isoformat())]:
         with scratch_scope(tables.spark):
-            # The whole log, with its free text, is read once however many days there are.
-            telling = tables.activity_log.where(is_state_change() | matches("field_name", *v.FLAGS))
-            source = tables.replace(activity_log=materialize(telling, "log"))
-
-            def replay_day(day: date) -> None:
-                then, evidence = rewound(source, settings, day)
-                rows = timeline(then, replace(settings, today=day), evidence)
+            for day, then, evidence in _rewound_to_each(tables, settings, missing):
+                # Spark plans a query again after each stage, so the long rules are kept apart from the joins.
+                rows = timeline(then, replace(settings, today=day), materialize(evidence, "evidence"))
                 replays.append(day.isoformat(), rows.withColumn("run_date", F.lit(day)))
-
-            # The first day states the rules, which the others then share.
-            replay_day(missing[0])
-            map_concurrently(tables.spark, replay_day, missing[1:])
     return replays.read([day.isoformat() for day in days])
 
 
-def rewound(tables: Tables, settings: Settings, day: date) -> tuple[Tables, DataFrame]:
-    """The tables as they stood when `day` began, and the evidence that a run would have gathered."""
+def rewound(
+    tables: Tables,
+    settings: Settings,
+    day: date,
+    last_logged: DataFrame | None = None,
+    edges: DataFrame | None = None,
+) -> tuple[Tables, DataFrame]:
+    """The tables as they stood when `day` began, and the evidence that a run would have gathered.
+
+    Args:
+        last_logged: The states and flags of several days, if they have been worked out together.
+        edges: The `typed_edges` of all time with the `created_at` of their ends, if several days share them.
+    """
     midnight = wall_clock(day)
 
     def if_past(moment: Column, limit: Column | date = midnight) -> Column:
@@ -84,7 +90,9 @@ def rewound(tables: Tables, settings: Settings, day: date) -> tuple[Tables, Data
         return examination.withField("conclusion_times", times)
 
     past = {name: tables[name].where(F.col(column) < midnight) for name, column in CREATED.items()}
-    last_logged = _last_logged(past["activity_log"], tables.codes.states.codes)
+    if last_logged is None:
+        last_logged = _last_logged(tables.activity_log, tables.codes.states.codes, [day])
+    last_logged = last_logged.where(F.col("run_date") == day)
     outcomes = ("publishing_date", "final_protocol_date", "finish_date")
     past["purchase"] = (
         tables.purchase.join(last_logged, F.col("purchase_id") == F.col("activity_id"), "left")
@@ -97,6 +105,8 @@ def rewound(tables: Tables, settings: Settings, day: date) -> tuple[Tables, Data
         F.col("activity_id").alias("record_id"), "activity_id", "state_code", F.lit(True).alias("is_last")
     )
     past["activity"] = past["activity"].withColumn("fact_date", if_past(F.col("fact_date"), day))
+    if edges is not None:
+        edges = _edges_before(edges, midnight).withColumn("fact_date", if_past(F.col("fact_date"), day))
     examinations = F.transform("examinations", concluded_so_far)
     past["lot_export"] = past["lot_export"].withColumn("examinations", examinations)
     verdict = F.when(F.col("approved_at") >= midnight, v.WAITING).otherwise(F.col("verdict"))
@@ -106,15 +116,77 @@ def rewound(tables: Tables, settings: Settings, day: date) -> tuple[Tables, Data
     then = tables.replace(**past)
     # Purchases can share a lot, so its tender is hidden from each purchase and not in the catalog.
     bids_close = F.when(F.isnotnull("publishing_date"), F.col("bids_close_date"))
-    return then, gather(then, settings).withColumn("bids_close_date", bids_close)
+    return then, gather(then, settings, edges=edges).withColumn("bids_close_date", bids_close)
+
 
+def _rewound_to_each(
+    tables: Tables, settings: Settings, days: Sequence[date]
+) -> Iterator[tuple[date, Tables, DataFrame]]:
+    """Each of the sorted `days` with what `rewound` gives for it.
+
+    The log, the history and the edges are reduced beforehand, however many days there are. A day then
+    opens only its own states, and the events and versions that came before it.
+    """
+
+    def by_first_day(name: str, rows: DataFrame, *columns: str) -> DataFrame:
+        seen = _with_first_day(rows.select(*columns, CREATED[name]), CREATED[name], days)
+        return materialize_by(seen, "first_day", name)
+
+    log, history, state_codes = tables.activity_log, tables.forecast_history, tables.codes.states.codes
+    dated_edges = typed_edges(tables.activity_relation, tables.activity, "created_at")
+    events, versions, last_logged, edges, _ = together(
+        tables.spark,
+        lambda: by_first_day("activity_log", possible_events(log), *EVENT_COLUMNS),
+        lambda: by_first_day("forecast_history", history, *SERIES, *VERSION_ORDER, "estimated_date"),
+        lambda: _last_logged(log, state_codes, days),
+        lambda: materialize_by(dated_edges, "child_kind", "edges"),
+        # Once loaded, the calendar is handed on to the tables of every day.
+        lambda: tables.calendar,
+    )
+    for day in days:
+        is_seen = F.col("first_day") <= day
+        source = tables.replace(activity_log=events.where(is_seen), forecast_history=versions.where(is_seen))
+        yield day, *rewound(source, settings, day, last_logged, edges)
 
-def _last_logged(log: DataFrame, state_codes: list[int]) -> DataFrame:
-    """Per activity, the last listed state that it entered, and whether the last row on each flag sets it."""
+
+def _with_first_day(rows: DataFrame, created: str, days: Sequence[date]) -> DataFrame:
+    """The `rows` that were `created` before one of the sorted `days`, with the `first_day` that sees them."""
+    first_day = first_match((F.col(created) < wall_clock(day), F.lit(day)) for day in days)
+    return rows.where(F.col(created) < wall_clock(days[-1])).withColumn("first_day", first_day)
+
+
+def _edges_before(edges: DataFrame, midnight: Column) -> DataFrame:
+    """The edges from the schedules, and those to the children, that existed before `midnight`."""
+    parent_kind, has_parent = F.col("parent_kind"), F.col("parent_created_at") < midnight
+    scheduled = edges.where(has_parent & (parent_kind == "schedule")).withColumn("child_kind", null("string"))
+    from_stage = F.when(has_parent & (parent_kind == "stage"), "stage")
+    to_children = edges.where(F.col("child_created_at") < midnight).withColumn("parent_kind", from_stage)
+    return scheduled.unionByName(to_children)
+
+
+def _last_logged(log: DataFrame, state_codes: list[int], days: Sequence[date]) -> DataFrame:
+    """Per activity, the last listed state that it entered, and whether the last row on each flag sets it.
+
+    There is a row for each of the sorted `days`, as `run_date`, from the first that knows of either. However
+    busy an activity is, it enters the window as at most one row per day.
+    """
 
     def last(value: Column, among: Column) -> Column:
         return F.max_by(value, F.when(among, F.struct("logged_at", "log_id")))
 
-    flags = {flag: last(sets_flag(flag), matches("field_name", flag)) for flag in APPROVAL_FLAGS.values()}
-    state_code = last(F.col("new_value").try_cast("int"), enters(*state_codes))
-    return materialize(log.groupBy("activity_id").agg(*named(state_code=state_code, **flags)), "states")
+    def is_covered(day: Column) -> Column:
+        return (day >= F.col("first_day")) & ~holds(day >= F.col("next_day"))
+
+    flags, is_move = APPROVAL_FLAGS.values(), enters(*state_codes)
+    latest = {flag: last(holds(sets_flag(flag)), matches("field_name", flag)) for flag in flags}
+    latest["state_code"] = last(F.col("new_value").try_cast("int"), is_move)
+    so_far = Window.partitionBy("activity_id").orderBy("first_day")
+    carried = {name: F.last(name, ignorenulls=True).over(so_far) for name in latest}
+    states = (
+        _with_first_day(log.where(is_move | matches("field_name", *flags)), "logged_at", days)
+        .groupBy("activity_id", "first_day")
+        .agg(*named(**latest))
+        .withColumns(carried | {"next_day": F.lead("first_day").over(so_far)})
+        .select("activity_id", *latest, F.explode(F.filter(F.lit(list(days)), is_covered)).alias("run_date"))
+    )
+    return materialize_by(states, "run_date", "states")

@@ -63,6 +63,13 @@ def materialize(frame: DataFrame, label: str = "table", compression: str | None
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def materialize_by(frame: DataFrame, column: str, label: str = "table") -> DataFrame:
+    """`materialize` with a folder for each of the few values of `column`, which filters on it can skip."""
+    path = scratch_path(frame.sparkSession, label)
+    _in_few_tasks(frame).write.parquet(path, partitionBy=column)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
+
+
 def source_bytes(frame: DataFrame) -> list[int]:
     """The stored size of each table behind `frame`. An unknown size is a huge one."""
     sources = frame._jdf.queryExecution().analyzed().collectLeaves()

@@ -8,7 +8,7 @@ import pytest
 from tenderline import Tables, replay
 from tenderline.queries.defaults import SETTINGS
 from tenderline.queries.plain_sql import plain_sql
-from tests.support import assert_same, database, fetch
+from tests.support import assert_same, counting, database, fetch
 
 REWIND = """
     DELETE FROM activity WHERE (created_at < {day}) IS NOT TRUE;
@@ -68,3 +68,15 @@ def test_replayed_days_match_and_are_written_once(spark, data_dir, messy_dir, tm
 
     again = replay(Tables.from_parquet(spark, "/nowhere"), SETTINGS, days, str(tmp_path))
     assert sorted(again.inputFiles()) == sorted(replayed.inputFiles())
+
+
+def test_more_days_take_no_more_passes_over_the_log_the_history_or_the_edges(spark, messy_dir, tmp_path):
+    """Every row of those tables comes twice, and the first day lies before all of them."""
+    tables = Tables.from_parquet(spark, messy_dir)
+    days = [date(1900, 1, 1), date(2021, 5, 10), date(2021, 5, 24)]
+    passes = {"activity_log": 2, "forecast_history": 1, "activity_relation": 1}
+    counted = {name: counting(tables[name].union(tables[name])) for name in passes}
+    watched = tables.replace(**{name: rows for name, (rows, _) in counted.items()})
+    replayed = replay(watched, SETTINGS, days, str(tmp_path))
+    assert_same(replayed.toArrow(), pa.concat_tables(expected_on(messy_dir, day) for day in days))
+    assert {name: read.value / (2 * tables[name].count()) for name, (_, read) in counted.items()} == passes
