Work out evidence and dates once in committee_refresh

Symptom: The refresh after a delivery gathered all evidence again, although only the history had changed.
Evidence: On the large input every evidence table was scanned for both refreshes, and the dates were filtered out of 2.8 M history rows three times.
Fix: Write both once and reuse them in the run; tables can hold their evidence until an input other than the history is replaced.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2466 -> 1615 s, shuffle 5.15 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 5.12 -> 3.06 GB, longest task 44 -> 17 s, peak JVM execution memory of a task 679 -> 621 MB; at 6 GB of input CPU 8375 -> 6551 s, shuffle 33.80 -> 26.62 GB, spill 1.29 -> 1.17 GB, read 29.38 -> 19.52 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 877 -> 872 MB; with hot keys, at 1 GB of input CPU 2098 -> 1636 s, shuffle 4.51 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 2.99 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 709 -> 579 MB.

@@ -3,13 +3,16 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tenderline.operators.history import SERIES, of_cards
+from tenderline.operators.skew import is_small
 from tenderline.plans.extracts import Extracts
 from tenderline.plans.refresh import RunResult, refresh
 from tenderline.plans.upkeep import write_versions
 from tenderline.settings import Settings
-from tenderline.sources.history_store import HistoryStore
+from tenderline.sources.history_store import HISTORY_COLUMNS, HistoryStore
+from tenderline.sources.scratch import materialize
 from tenderline.sources.tables import Tables
 from tenderline.vocabulary import COMMITTEE_CARDS
 
@@ -37,6 +40,9 @@ def deliver_committee_dates(
         The status of each refreshed purchase, and as `appended` the dates with all that followed.
     """
     usable = of_cards(dates, *COMMITTEE_CARDS).dropna(subset=SERIES)
+    delivered = [commit.removeprefix(DATES_PREFIX) for commit in store.commits(DATES_PREFIX)]
+    if delivery not in delivered and not is_small(usable):
+        usable = _read_once(usable)
 
     def carry_through(name: str) -> RunResult:
         """The dates of a delivery that has been committed are only read back."""
@@ -45,7 +51,16 @@ def deliver_committee_dates(
         return replace(followed, appended=versions.unionByName(followed.appended))
 
     refreshed = set(store.commits(REFRESH_PREFIX))
-    for name in (commit.removeprefix(DATES_PREFIX) for commit in store.commits(DATES_PREFIX)):
+    for name in delivered:
         if REFRESH_PREFIX + name not in refreshed:
             carry_through(name)
     return carry_through(delivery)
+
+
+def _read_once(dates: DataFrame) -> DataFrame:
+    """Writing `dates` takes three passes over them, and they may be a small part of a large table.
+
+    The filter on the cards is stated again, so that Spark applies it to the history they are joined to.
+    """
+    typed = [F.col(name).cast(kind) for name, kind in HISTORY_COLUMNS.items() if name in dates.columns]
+    return of_cards(materialize(dates.select(typed), "dates"), *COMMITTEE_CARDS)

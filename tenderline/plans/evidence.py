@@ -77,6 +77,28 @@ FED_BY: dict[str, frozenset[Need]] = {
 }
 
 
+class GatheredTables(Tables):
+    """Tables that hold the `evidence` of their purchases, as `gather` gave it under some `rights`.
+
+    It is forgotten when they are reopened, or when any table but the history is replaced.
+    """
+
+    def __init__(self, tables: Tables, rights: tuple, evidence: DataFrame):
+        vars(self).update(vars(tables))
+        self.rights = rights
+        self.evidence = evidence
+
+    def replace(self, **frames: DataFrame) -> Tables:
+        other = super().replace(**frames)
+        is_still_valid = frames.keys() <= {"forecast_history"}
+        return GatheredTables(other, self.rights, self.evidence) if is_still_valid else other
+
+
+def gathered(tables: Tables, settings: Settings) -> GatheredTables:
+    """`tables` with their evidence written once, for a job that refreshes several times on the same input."""
+    return GatheredTables(tables, settings.rights, materialize(gather(tables, settings), "evidence"))
+
+
 def tables_behind(tables: Tables, needs: Collection[Need]) -> list[str]:
     """The names of the tables, beside `purchase`, that `gather` may read for `needs`."""
     behind = [name for name, fed in FED_BY.items() if not fed.isdisjoint(needs)]
@@ -98,6 +120,8 @@ def gather(
     Checkpoints lie several edges away. If they are needed, the edges are typed and written once, and
     schedules and requests are found in that table too. Runs that share their `typed_edges` pass `edges`.
     """
+    if isinstance(tables, GatheredTables) and tables.rights == settings.rights and needs == ALL_NEEDS:
+        return tables.evidence
     own_events = {need for need in needs if isinstance(need, Event)}
     kinds = {need for need in needs if isinstance(need, Request)}
     # Of a specification's request only the link is used.

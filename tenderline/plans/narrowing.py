@@ -9,7 +9,7 @@ from tenderline.operators.events import approvals
 from tenderline.operators.key_sets import KeySet
 from tenderline.operators.relational import union_all
 from tenderline.operators.skew import is_small
-from tenderline.plans.evidence import ALL_NEEDS, Need, Source, edges_down, tables_behind
+from tenderline.plans.evidence import ALL_NEEDS, GatheredTables, Need, Source, edges_down, tables_behind
 from tenderline.sources.concurrency import map_concurrently
 from tenderline.sources.scratch import materialize, materialize_all
 from tenderline.sources.tables import Tables
@@ -20,7 +20,12 @@ MAX_NARROWED_SHARE = 0.5
 
 def narrowed(tables: Tables, purchase_ids: KeySet, needs: Collection[Need] = ALL_NEEDS) -> Tables:
     """Tables that hold only the purchases in `purchase_ids` and give them the same evidence for `needs`."""
-    return narrowed_to(tables, tables.find("purchase", "purchase_id", purchase_ids), needs)
+    chosen = tables.find("purchase", "purchase_id", purchase_ids)
+    if isinstance(tables, GatheredTables) and needs == ALL_NEEDS:
+        # Nothing is left to gather, so the evidence is cut down instead of the tables behind it.
+        evidence = purchase_ids.restrict(tables.evidence, "purchase_id")
+        return GatheredTables(tables.replace(purchase=chosen), tables.rights, evidence)
+    return narrowed_to(tables, chosen, needs)
 
 
 def narrowed_to(tables: Tables, chosen: DataFrame, needs: Collection[Need] = ALL_NEEDS) -> Tables:

@@ -19,6 +19,7 @@ from tenderline.operators.skew import lookup
 from tenderline.plans import worklists
 from tenderline.plans.committees import deliver_committee_dates
 from tenderline.plans.critical_path import critical_paths
+from tenderline.plans.evidence import gathered
 from tenderline.plans.refresh import ForecastError, refresh, refresh_codes, refresh_days
 from tenderline.plans.replay import replay
 from tenderline.plans.slack import slack
@@ -133,8 +134,9 @@ def committee_refresh(spark: SparkSession, folder: str, settings: Settings = SET
     is_delivery = holds(is_recent & is_in("card_id", COMMITTEE_CARDS) & all_of(map(F.isnotnull, SERIES)))
     history = tables.forecast_history
     store = HistoryStore(spark, scratch_path(spark, "history"), history.where(~is_delivery))
-    before = refresh(tables, settings, store, "before-delivery")
-    after = deliver_committee_dates(tables, settings, store, "this-quarter", history.where(is_delivery))
+    shared = gathered(tables, settings)
+    before = refresh(shared, settings, store, "before-delivery")
+    after = deliver_committee_dates(shared, settings, store, "this-quarter", history.where(is_delivery))
     errors = after.status.selectExpr("purchase_id", "error AS new_error").join(
         before.status.selectExpr("purchase_id", "error AS old_error"), "purchase_id"
     )

@@ -1,5 +1,6 @@
 """Supplied committee dates reach the cards that wait for them. The purchase here is made up."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -9,13 +10,15 @@ import pytest
 from tenderline import HistoryStore, Tables, deliver_committee_dates, refresh
 from tenderline.cli import main
 from tenderline.operators.history import VERSION_COLUMNS
-from tenderline.plans import committees
+from tenderline.operators.key_sets import KeySet
+from tenderline.plans import committees, evidence
+from tenderline.plans.narrowing import narrowed
 from tenderline.queries.defaults import SETTINGS
 from tenderline.queries.forecast import committee_refresh
 from tenderline.queries.plain_sql import plain_sql
 from tenderline.vocabulary import FORECAST, MILLION
 from tests.dictionaries import calendar_rows, code_rows
-from tests.support import arrow_table, assert_same, database, fetch, write_tables
+from tests.support import arrow_table, assert_same, counting, database, fetch, write_tables
 
 PRICE = {"config_code": 1, "money_value": Decimal(600 * MILLION), "changed_at": datetime(2021, 5, 20)}
 VERY_LARGE_PURCHASE = {
@@ -95,3 +98,40 @@ def test_the_query_equals_its_three_steps_in_plain_sql(cramped_spark, messy_dir)
     )
     assert set(expected["card_id"].to_pylist()) > {17, 18}
     assert_same(committee_refresh(cramped_spark, messy_dir).toArrow(), expected)
+
+
+def test_both_refreshes_of_the_query_share_one_pass_over_the_log(spark, tmp_path, monkeypatch):
+    passes, digest = [], evidence.event_digest
+    monkeypatch.setattr(evidence, "event_digest", lambda *given: passes.append(given) or digest(*given))
+    dated = {"history_id": 1, "estimated_date": date(2021, 7, 20), "created_at": datetime(2021, 5, 3)}
+    folder = write_tables(tmp_path, VERY_LARGE_PURCHASE | {"forecast_history": [SITTING | dated]})
+    released = committee_refresh(spark, folder).where("card_id = 19").select("old_error", "new_error")
+    assert released.collect() == [("missing_anchor", None)]
+    assert len(passes) == 1
+
+
+def test_a_large_source_of_dates_is_read_once(cramped_spark, messy_dir, tmp_path, monkeypatch):
+    tables = Tables.from_parquet(cramped_spark, messy_dir)
+    store = HistoryStore(cramped_spark, tmp_path, tables.forecast_history)
+    dates, rows_read = counting(tables.forecast_history)
+    monkeypatch.setattr(committees, "refresh", lambda *_: 1 / 0)
+    for _ in range(2):
+        with pytest.raises(ZeroDivisionError):
+            deliver_committee_dates(tables, SETTINGS, store, "july", dates)
+    assert rows_read.value == tables.forecast_history.count()
+
+
+def test_held_evidence_keeps_odd_ids_and_serves_only_the_same_input(spark, tmp_path):
+    purchases = [{"purchase_id": purchase_id} for purchase_id in (1, 1, 2, None)]
+    tables = Tables.from_parquet(spark, write_tables(tmp_path, VERY_LARGE_PURCHASE | {"purchase": purchases}))
+    shared = evidence.gathered(tables, SETTINGS)
+    assert_same(shared.evidence.select("purchase_id").toArrow(), tables.purchase[["purchase_id"]].toArrow())
+    for ids, expected in ((spark.range(2), [(1,), (1,)]), (spark.range(0), [])):
+        found = evidence.gather(narrowed(shared, KeySet(ids)), SETTINGS)
+        assert found.select("purchase_id").collect() == expected
+
+    other_history = shared.replace(forecast_history=tables.forecast_history.limit(0))
+    other_money = shared.replace(financial_value=tables.financial_value.limit(0))
+    assert evidence.gather(other_history, SETTINGS) is shared.evidence
+    assert evidence.gather(other_money, SETTINGS) is not shared.evidence
+    assert evidence.gather(shared, replace(SETTINGS, chair_accounts=("other",))) is not shared.evidence
